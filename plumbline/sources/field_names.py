@@ -1,0 +1,30 @@
+"""Providers' own names for the standard fields."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from plumbline.functions.records import first_match
+from plumbline.operators.joins import lookup
+
+
+def mapped_name(field: Column, fold_case: bool = False) -> Column:
+    """On a catalogue row, the provider's name for a standard field; unlisted fields keep theirs."""
+    entry = first_match("field_map", lambda entry: entry["field"] == field)
+    name = F.coalesce(entry["own_name"], field)
+    return F.lower(name) if fold_case else name
+
+
+def with_own_names(
+    files: DataFrame, providers: DataFrame, fields: Iterable[str], fold_case: bool = False
+) -> DataFrame:
+    """Prepare landed files for :func:`own_name`. Names are resolved per provider, not per record."""
+    names = F.struct(*[mapped_name(F.lit(field), fold_case).alias(field) for field in fields])
+    catalog = providers.select("provider", names.alias("own_names"))
+    return lookup(files, catalog, ["provider"], spread_by=["file_path"])
+
+
+def own_name(field: str) -> Column:
+    """The name under which a file's provider sends ``field``; unknown providers use ``field``."""
+    return F.coalesce(F.col("own_names")[field], F.lit(field))
