@@ -4,12 +4,11 @@ A plain cast is too forgiving for a monitor: it takes ``' 12 '``, ``'1e3'``, ``'
 ``'12d'`` for numbers. These readers check the shape first and give null for anything else.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from plumbline.functions.logic import ColumnOrName, column
+from plumbline.functions.records import first_match
 
 _WHOLE = r"-?[0-9]+"
 _DECIMAL = r"-?[0-9]+(\.[0-9]+)?"
@@ -17,17 +16,21 @@ _INSTANT = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z"
 
 # Spark's JSON reader respells fractions from 1e7 up and below 1e-3 when it hands them over as
 # text: 12345678.5 arrives as 1.23456785E7.
-_RESPELLED = r"-?[1-9]\.[0-9]+E([7-9]|-[4-9]|-?[0-9]{2,3})"
+_RESPELLED = r"-?[1-9]\.[0-9]+[Ee]([7-9]|-[4-9]|-?[0-9]{2,3})"
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 CORRUPT = "_corrupt_record"
 MARK_CORRUPT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
 
+def matches_whole(text: ColumnOrName, pattern: str) -> Column:
+    """Whether a regular expression matches all of a text, a final line feed included."""
+    return column(text).rlike(rf"\A(?:{pattern})\z")
+
+
 def read_as(text: ColumnOrName, pattern: str, data_type: str) -> Column:
     """Cast a text that ``pattern`` matches as a whole; null if it does not or the cast fails."""
-    text = column(text)
-    return F.when(text.rlike(rf"\A(?:{pattern})\z"), text.try_cast(data_type))
+    return F.when(matches_whole(text, pattern), column(text).try_cast(data_type))
 
 
 def read_whole(text: ColumnOrName, data_type: str = "int") -> Column:
@@ -50,9 +53,14 @@ def read_instant(text: ColumnOrName) -> Column:
     return read_as(text, _INSTANT, "timestamp")
 
 
-def using(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with a costly ``value`` computed once however often ``body`` names it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+def computed_once(value: Column) -> Column:
+    """Mark a costly column so that later filters on it do not compute it again.
+
+    Spark pushes a filter below a projection by copying the projected expression into it, once per
+    mention. It cannot push one through an explode, so this explodes a list of one element. Use it
+    as a whole column of ``select`` or ``withColumn``.
+    """
+    return F.explode(F.array(value))
 
 
 def read_json(text: ColumnOrName, data_type: str) -> Column:
@@ -64,7 +72,5 @@ def read_json(text: ColumnOrName, data_type: str) -> Column:
     """
     framed = F.concat(F.lit('{"body":'), column(text), F.lit(',"ended":true}'))
     schema = f"body {data_type}, ended boolean, {CORRUPT} string"
-    return using(
-        F.from_json(framed, schema, STRICT_JSON | MARK_CORRUPT),
-        lambda parsed: F.when(parsed["ended"] & parsed[CORRUPT].isNull(), parsed["body"]),
-    )
+    parsed = F.array(F.from_json(framed, schema, STRICT_JSON | MARK_CORRUPT))
+    return first_match(parsed, lambda outer: outer["ended"] & outer[CORRUPT].isNull())["body"]

@@ -18,23 +18,20 @@ def first_match(items: ColumnOrName, test: Callable[[Column], Column]) -> Column
     return F.get(F.filter(items, test), 0)
 
 
-def open_record(fields: Column, fold_case: bool = False) -> Column:
-    """Prepare a parsed JSON map for :func:`field_value`, optionally with lower-cased names.
+def field_names(record: ColumnOrName, fold_case: bool = False) -> Column:
+    """The names in a parsed JSON map for :func:`field_value`, last first, optionally lower-cased.
 
-    Names may repeat, the more so once their case is folded, and a Spark map cannot be rebuilt
-    with repeated keys. The record therefore holds names and values as two lists, last field
-    first, so that the last of equal names is the one found.
+    Names may repeat, the more so once their case is folded, and a Spark map cannot be rebuilt with
+    repeated keys. They are therefore kept as a list beside the map.
     """
-    names = F.reverse(F.map_keys(fields))
-    if fold_case:
-        names = F.transform(names, lambda name: F.lower(name))
-    return F.struct(names.alias("names"), F.reverse(F.map_values(fields)).alias("texts"))
+    names = F.reverse(F.map_keys(record))
+    return F.transform(names, lambda name: F.lower(name)) if fold_case else names
 
 
-def field_value(record: ColumnOrName, name: Column) -> Column:
-    """The text that an open record holds under ``name``; null if the field is absent."""
-    record = column(record)
-    return F.get(record["texts"], F.array_position(record["names"], name).cast("int") - 1)
+def field_value(record: ColumnOrName, names: ColumnOrName, name: Column) -> Column:
+    """The last value of a parsed JSON map whose entry in ``names`` is ``name``; else null."""
+    from_end = F.array_position(names, name).cast("int")
+    return F.get(F.map_values(record), F.array_size(names) - from_end)
 
 
 def set_fields(record: Column, texts: Mapping[str, Column]) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.logic import ColumnOrName, column
-from plumbline.functions.parsing import STRICT_JSON, read_json, read_json_number
+from plumbline.functions.parsing import STRICT_JSON, computed_once, read_json, read_json_number
 from plumbline.functions.records import replace_fields, set_fields, without_repeated_names
 from plumbline.functions.text import non_empty
 from plumbline.functions.times import iso_text
@@ -46,8 +46,7 @@ def stored_records(facts: DataFrame) -> DataFrame:
     """
     fields = _IDENTITY_FIELDS | CANONICAL_FIELDS
     record_type = f"struct<{', '.join(f'{field}: string' for field in fields.values())}>"
-    # Exploding a list of one keeps later filters from being pushed down to parse again.
-    parsed = F.explode(F.array(read_json("rawjson", record_type)))
+    parsed = computed_once(read_json("rawjson", record_type))
     return (
         filter_publishable(facts, "still_open")
         .select(*LISTING, "rawjson", parsed.alias("record"))

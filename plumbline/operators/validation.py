@@ -1,49 +1,74 @@
-"""Validation of open records against rules that are themselves data."""
+"""Validation of records against declared rules, grouped into gates."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.logic import ColumnOrName, fails, first_label
-from plumbline.functions.parsing import read_json_number, using
-from plumbline.functions.records import field_value
-from plumbline.functions.text import non_empty
+from plumbline.functions.logic import any_of, fails, first_label
+from plumbline.functions.parsing import matches_whole, read_json_number
+from plumbline.functions.text import first_non_empty
+
+
+@dataclass(frozen=True)
+class Rule:
+    """What a gate requires of a field's lower-cased text, besides that it is not empty.
+
+    Attributes:
+        allowed: The only values that it may have.
+        minimum: It must be a number of at least this.
+        pattern: A regular expression that must match all of it.
+    """
+
+    gate: str
+    field: str
+    allowed: tuple[str, ...] | None = None
+    minimum: float | None = None
+    pattern: str | None = None
+
+    def is_broken(self, text: Column) -> Column:
+        """Whether a lower-cased text breaks the rule; never null."""
+        met = text != ""
+        if self.allowed is not None:
+            met &= text.isin(list(self.allowed))
+        if self.minimum is not None:
+            met &= read_json_number(text) >= self.minimum
+        if self.pattern is not None:
+            met &= matches_whole(text, self.pattern)
+        return fails(met)
 
 
 def validate_contract(
-    df: DataFrame, record: ColumnOrName, rules: ColumnOrName, gates: Sequence[str]
+    df: DataFrame, gates: Sequence[str], rules: Mapping[Rule, Column], text_of: Callable[[str], Column]
 ) -> DataFrame:
-    """Pass each record through ``gates`` in turn, adding ``rejected_by`` and ``broken_fields``.
+    """Pass each row through ``gates`` in turn, adding ``rejected_by`` and ``broken_fields``.
 
-    ``rules`` is an array of ``struct<gate, field, name, allowed, minimum, pattern>``, so every row
-    may bring its own. A rule reads the record under ``name`` and is reported as ``field``. It is
-    broken if the lower-cased value is empty, not in ``allowed``, not a number of at least
-    ``minimum`` or not wholly matched by ``pattern``; a null setting is no test. Both new columns
-    are null for an accepted record, and a record without rules is accepted.
+    ``rules`` maps each rule to a test for the rows that it applies to, and ``text_of`` reads a
+    field. ``broken_fields`` names the fields that failed the rejecting gate, sorted and joined by
+    commas. Both new columns are null for an accepted row.
     """
+    fields = sorted({rule.field for rule in rules})
+    texts = {field: f"_text_{index}" for index, field in enumerate(fields)}
+    breaches = defaultdict(list)
+    for rule, applies in rules.items():
+        breaches[rule.gate, rule.field].append(applies & rule.is_broken(F.col(texts[rule.field])))
 
-    def is_broken(rule: Column) -> Column:
-        return using(F.lower(field_value(record, rule["name"])), lambda text: _breaks(text, rule))
+    def broken_fields(gate: str) -> Column:
+        tested = [field for field in fields if (gate, field) in breaches]
+        named = F.array(*[F.when(any_of(breaches[gate, field]), field) for field in tested])
+        # Compacting takes this step out of whole-stage code generation, where many rules would make
+        # one method that is too large for the JVM to compile.
+        return F.array_join(F.array_compact(named.cast("array<string>")), ",")
 
-    broken = F.col("_broken")
-    rejected_by = first_label({gate: F.array_contains(broken["gate"], gate) for gate in gates})
-    deciding = F.filter(broken, lambda rule: rule["gate"] == F.col("rejected_by"))
-    fields = F.sort_array(F.array_distinct(deciding["field"]))
+    broken = {gate: f"_broken_{index}" for index, gate in enumerate(gates)}
     return (
-        df.withColumn("_broken", F.filter(rules, is_broken))
-        .withColumn("rejected_by", rejected_by)
-        .withColumn("broken_fields", F.when(F.col("rejected_by").isNotNull(), fields))
-        .drop("_broken")
-    )
-
-
-def _breaks(text: Column, rule: Column) -> Column:
-    allowed, minimum, pattern = rule["allowed"], rule["minimum"], rule["pattern"]
-    whole_pattern = F.concat(F.lit(r"\A(?:"), pattern, F.lit(r")\z"))
-    return fails(
-        non_empty(text)
-        & (allowed.isNull() | F.array_contains(allowed, text))
-        & (minimum.isNull() | (read_json_number(text) >= minimum))
-        & (pattern.isNull() | F.regexp_like(text, whole_pattern))
+        df.select("*", *[F.lower(text_of(field)).alias(name) for field, name in texts.items()])
+        .withColumns({name: broken_fields(gate) for gate, name in broken.items()})
+        .select(
+            *df.columns,
+            first_label({gate: F.col(name) != "" for gate, name in broken.items()}).alias("rejected_by"),
+            first_non_empty(*broken.values()).alias("broken_fields"),
+        )
     )

@@ -21,12 +21,7 @@ from plumbline.operators.ranking import latest_per_key
 from plumbline.operators.reconcile import reconcile_fields
 from plumbline.operators.sets import presence
 from plumbline.run import DEFAULTS, Options, Run
-from plumbline.sources.envelopes import (
-    ENVELOPE_FIELDS,
-    envelope_records,
-    gated_envelopes,
-    real_raw_files,
-)
+from plumbline.sources.envelopes import ENVELOPE_FIELDS, envelope_records, real_raw_files
 from plumbline.sources.feeds import ARRIVAL
 
 _STAGE_FIELDS = ["display_address", "city", "listing_price", "listing_status"]
@@ -34,9 +29,8 @@ _STAGE_FIELDS = ["display_address", "city", "listing_price", "listing_status"]
 
 def _last_envelopes(run: Run, fields: Sequence[str], outcomes: Sequence[str] = ()) -> DataFrame:
     """Each listing's last envelope; with ``outcomes``, only if the gates gave it one of them."""
-    decode = gated_envelopes if outcomes else envelope_records
     columns = [*LISTING, *ARRIVAL, *fields, *(["outcome"] if outcomes else [])]
-    envelopes = decode(run.table("landed_files"), run.table("providers"))
+    envelopes = envelope_records(run.table("landed_files"), run.table("providers"), gated=bool(outcomes))
     last = latest_per_key(run.screen(envelopes, columns, keep=has_key()), LISTING, ARRIVAL)
     if outcomes:
         last = last.where(F.col("outcome").isin(*outcomes))
@@ -50,7 +44,8 @@ def landing_validation(spark: SparkSession, data_dir: str, options: Options = DE
     carry the fields that broke its rules.
     """
     run = Run(spark, data_dir, options, "landing_validation")
-    envelopes = gated_envelopes(real_raw_files(run.table("landed_files")), run.table("providers"))
+    files = real_raw_files(run.table("landed_files"))
+    envelopes = envelope_records(files, run.table("providers"), gated=True)
     identity, verdict = ["file_path", "record_no", "provider"], ["outcome", "broken_fields"]
     records = run.screen(envelopes, [*identity, *ENVELOPE_FIELDS, *verdict], by=["outcome"])
     return records.select(*identity, "listing_id", *verdict)

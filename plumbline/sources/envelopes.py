@@ -4,13 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.logic import any_of
-from plumbline.functions.parsing import read_instant, read_json_number
-from plumbline.functions.records import field_value, open_record
+from plumbline.functions.parsing import computed_once, read_instant, read_json_number
+from plumbline.functions.records import field_names, field_value
 from plumbline.functions.times import utc_day
-from plumbline.operators.joins import lookup
 from plumbline.operators.validation import validate_contract
-from plumbline.sources.field_names import mapped_name, own_name, with_own_names
 from plumbline.sources.pages import REJECTION, json_arrays, page_records
+from plumbline.sources.provider_formats import ProviderFormats
 
 # Standard column names and the envelope fields behind them.
 ENVELOPE_FIELDS = {
@@ -51,53 +50,37 @@ def real_raw_files(files: DataFrame) -> DataFrame:
     )
 
 
-def envelope_records(files: DataFrame, providers: DataFrame) -> DataFrame:
+def envelope_records(files: DataFrame, providers: DataFrame, gated: bool = False) -> DataFrame:
     """One typed row per envelope, under standard names, plus one per unreadable file.
 
-    Field names match in any case. Column ``data`` holds the whole open record, for rules about
-    fields that have no column.
+    Field names match in any case. With ``gated``, envelopes also pass through their provider's basic
+    gate and then its mark gate. That adds ``broken_fields`` and ``outcome``, which is accepted,
+    rejected_basic or rejected_mark, and null for an unreadable file.
     """
+    formats = ProviderFormats(providers)
 
-    def folded(envelope: Column) -> Column:
-        data = open_record(envelope["data"], fold_case=True)
-        return F.struct(data.alias("data"), envelope["meta"]["flow"].alias("flow"))
+    def text_of(field: str) -> Column:
+        return field_value("record.data", "names", formats.own_name(field, fold_case=True))
 
-    named = with_own_names(raw_files(files), providers, ENVELOPE_FIELDS.values(), fold_case=True)
-    pages = json_arrays(named, _ENVELOPE).withColumn("records", F.transform("records", folded))
-    values = {
-        name: field_value("record.data", own_name(field)) for name, field in ENVELOPE_FIELDS.items()
-    }
+    envelopes = page_records(json_arrays(raw_files(files), _ENVELOPE)).withColumn(
+        "names", computed_once(field_names("record.data", fold_case=True))
+    )
+    values = {name: text_of(field) for name, field in ENVELOPE_FIELDS.items()}
     values["listing_price"] = read_json_number(values["listing_price"], "decimal(18,2)")
     values["mls_update_date"] = read_instant(values["mls_update_date"])
-    return page_records(pages).select(
+    if gated:
+        envelopes = validate_contract(envelopes, GATES, formats.rules(), text_of)
+        outcome = F.coalesce(F.concat(F.lit("rejected_"), "rejected_by"), F.lit("accepted"))
+        is_envelope = F.col("record_no").isNotNull()
+        values["outcome"] = F.when(is_envelope, outcome)
+        values["broken_fields"] = F.when(is_envelope, F.col("broken_fields"))
+    return envelopes.select(
         "file_path",
         "record_no",
         "provider",
         "landed_at",
         utc_day("landed_at").alias("landed_day"),
-        "record.flow",
+        "record.meta.flow",
         *[value.alias(name) for name, value in values.items()],
-        "record.data",
         *REJECTION,
     )
-
-
-def gated_envelopes(files: DataFrame, providers: DataFrame) -> DataFrame:
-    """:func:`envelope_records`, passed through their provider's basic gate and then its mark gate.
-
-    ``outcome`` is accepted, rejected_basic or rejected_mark, and null for an unreadable file.
-    ``broken_fields`` names the fields that failed the rejecting gate, sorted and joined by commas.
-    """
-
-    def with_name(rule: Column) -> Column:
-        return rule.withField("name", mapped_name(rule["field"], fold_case=True))
-
-    rules = providers.select("provider", F.transform("gates", with_name).alias("rules"))
-    envelopes = lookup(envelope_records(files, providers), rules, ["provider"], spread_by=["file_path"])
-    outcome = F.coalesce(F.concat(F.lit("rejected_"), "rejected_by"), F.lit("accepted"))
-    return (
-        validate_contract(envelopes, "data", "rules", GATES)
-        .withColumn("outcome", F.when(F.col("record_no").isNotNull(), outcome))
-        .withColumn("broken_fields", F.array_join("broken_fields", ","))
-        .drop("data", "rules", "rejected_by")
-    )

@@ -10,11 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.logic import holds
-from plumbline.functions.parsing import read_instant, read_json_number, read_number, read_whole
-from plumbline.functions.records import field_value, length, open_record
+from plumbline.functions.parsing import computed_once, read_instant, read_json_number, read_number, read_whole
+from plumbline.functions.records import field_names, field_value, length
 from plumbline.functions.text import blank_to_null
 from plumbline.operators.sets import union_feeds
-from plumbline.sources.field_names import own_name, with_own_names
 from plumbline.sources.pages import (
     REJECTION,
     json_pages,
@@ -23,6 +22,7 @@ from plumbline.sources.pages import (
     width_of_header,
     xml_pages,
 )
+from plumbline.sources.provider_formats import ProviderFormats
 
 # Where a record came from. The last three also give the order in which records arrived.
 ORIGIN = ["provider", "feed_class", "landed_at", "file_path", "record_no"]
@@ -98,8 +98,8 @@ def _texts_type(fields: Mapping[str, str], *others: str) -> str:
     return f"struct<{', '.join([*(f'{name}: string' for name in fields.values()), *others])}>"
 
 
-def _at(position: Column | int) -> Column:
-    return blank_to_null(F.get("record", position))
+def _at(position: Column | int, fields: str = "record") -> Column:
+    return F.get(fields, position)
 
 
 def _typed(records: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
@@ -147,12 +147,12 @@ def xml_listings(files: DataFrame) -> DataFrame:
     if one of them is no number.
     """
     pages = xml_pages(feed_files(files, "property").where(~_is_json()))
-    shift = _listing_width() - len(LISTING_FIELDS)
-    text = {name: _at(shift + index) for index, name in enumerate(LISTING_FIELDS)}
+    aligned = F.slice("record", F.when(is_income(), INCOME_UNITS).otherwise(1), len(LISTING_FIELDS))
+    text = {name: _at(index, "aligned") for index, name in enumerate(LISTING_FIELDS)}
     units = sum(read_number(F.coalesce(_at(unit), F.lit("0"))) for unit in range(INCOME_UNITS))
     declared_photos = read_whole(text["declared_photos"])
     return _typed(
-        page_records(pages, width_at_least(_listing_width())),
+        page_records(pages, width_at_least(_listing_width())).withColumn("aligned", computed_once(aligned)),
         text
         | {
             "living_area": F.when(is_income(), units).otherwise(read_number(text["living_area"])),
@@ -182,26 +182,23 @@ def agent_records(files: DataFrame) -> DataFrame:
     return _typed(by_name, named).unionByName(_typed(by_position, placed))
 
 
-def _header_records(pages: DataFrame) -> DataFrame:
-    return page_records(xml_pages(pages), width_of_header)
-
-
-def _under_header(name: Column | str) -> Column:
-    return _at(F.array_position("header", name).cast("int") - 1)
+def _named_records(files: DataFrame, names: Mapping[str, Column | str]) -> DataFrame:
+    """Pick fields out of XML rows by their header, which is searched once per page."""
+    places = [F.array_position("header", name).cast("int") - 1 for name in names.values()]
+    pages = xml_pages(files).withColumn("places", F.array(*places))
+    fields = {name: _at(F.get("places", index)) for index, name in enumerate(names)}
+    return _typed(page_records(pages, width_of_header), fields)
 
 
 def open_house_records(files: DataFrame, providers: DataFrame) -> DataFrame:
     """The open-house records of both formats, read under each provider's own field names."""
-    pages = with_own_names(feed_files(files, "open_house"), providers, OPEN_HOUSE_FIELDS.values())
-    names = {name: own_name(field) for name, field in OPEN_HOUSE_FIELDS.items()}
+    pages, formats = feed_files(files, "open_house"), ProviderFormats(providers)
+    names = {name: formats.own_name(field) for name, field in OPEN_HOUSE_FIELDS.items()}
     from_json = _typed(
         page_records(json_pages(pages.where(_is_json()), "map<string, string>")),
-        {name: field_value(open_record(F.col("record")), own) for name, own in names.items()},
-    )
-    from_xml = _typed(
-        _header_records(pages.where(~_is_json())),
-        {name: _under_header(own) for name, own in names.items()},
+        {name: field_value("record", field_names("record"), own) for name, own in names.items()},
     )
+    from_xml = _named_records(pages.where(~_is_json()), names)
     return from_json.unionByName(from_xml).withColumns(
         {name: read_instant(name) for name in ("starts_at", "ends_at")}
     )
@@ -209,23 +206,19 @@ def open_house_records(files: DataFrame, providers: DataFrame) -> DataFrame:
 
 def media_records(files: DataFrame) -> DataFrame:
     """One record per photo of the media feed."""
-    return _typed(
-        _header_records(feed_files(files, "media")),
-        {name: _under_header(field) for name, field in MEDIA_FIELDS.items()},
-    )
+    return _named_records(feed_files(files, "media"), MEDIA_FIELDS)
 
 
 def history_records(files: DataFrame) -> DataFrame:
     """The records of history pulls."""
-    return _typed(
-        _header_records(feed_files(files, "history")),
-        {name: _under_header(field) for name, field in HISTORY_FIELDS.items()},
-    ).withColumns({"updated_at": read_instant("updated_at"), "price": read_number("price")})
+    records = _named_records(feed_files(files, "history"), HISTORY_FIELDS)
+    return records.withColumns({"updated_at": read_instant("updated_at"), "price": read_number("price")})
 
 
 def header_fields(files: DataFrame, *entities: str) -> DataFrame:
     """One row per field of the XML rows that go by their header, whatever their columns are."""
-    records = _header_records(feed_files(files, *entities).where(F.col("file_format") == "xml"))
+    pages = xml_pages(feed_files(files, *entities).where(F.col("file_format") == "xml"))
+    records = page_records(pages, width_of_header)
     fields = F.when(F.col("reject_reason").isNull(), F.col("record"))
     return records.select("*", F.posexplode_outer(fields).alias("_index", "_text")).select(
         "file_path",
@@ -234,7 +227,7 @@ def header_fields(files: DataFrame, *entities: str) -> DataFrame:
         "provider",
         "entity",
         F.get("header", "_index").alias("field_name"),
-        blank_to_null("_text").alias("field_value"),
+        F.col("_text").alias("field_value"),
         *REJECTION,
     )
 

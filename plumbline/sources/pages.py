@@ -18,10 +18,12 @@ from plumbline.functions.parsing import (
     CORRUPT,
     MARK_CORRUPT,
     STRICT_JSON,
+    computed_once,
     read_json,
     read_whole,
 )
 from plumbline.functions.records import length
+from plumbline.functions.text import blank_to_null
 
 REJECTION = ["reject_reason", "rejected_text"]
 
@@ -112,8 +114,8 @@ def _tab_fields(text: Column) -> Column:
 def xml_pages(files: DataFrame) -> DataFrame:
     """One row per page of tab-separated ``COLUMNS`` and ``DATA`` elements.
 
-    Adds ``declared_total``, ``header``, ``records`` (lists of field texts) and ``page_fault``.
-    Exactly one framing tab is removed at each end of a text, so empty outer fields survive.
+    Adds ``declared_total``, ``header``, ``records`` (lists of fields, null if empty) and
+    ``page_fault``. Exactly one framing tab is removed at each end of a text, so empty outer fields survive.
     """
     page = F.col("_page")
     fault = first_label(
@@ -123,7 +125,8 @@ def xml_pages(files: DataFrame) -> DataFrame:
             "error_reply": page["COLUMNS"].isNull(),
         }
     )
-    records = F.when(F.col("page_fault").isNull(), F.transform(page["DATA"], _tab_fields))
+    rows = F.transform(page["DATA"], lambda text: F.transform(_tab_fields(text), blank_to_null))
+    records = F.when(F.col("page_fault").isNull(), rows)
     return (
         files.withColumn("_page", F.from_xml("payload", _XML_PAGE, _XML_OPTIONS))
         .withColumn("page_fault", fault)
@@ -154,7 +157,7 @@ def page_records(pages: DataFrame, row_check: RowCheck | None = None) -> DataFra
     row_fault = row_text = F.lit(None).cast("string")
     if row_check is not None:
         row_fault = row_check(record)
-        row_text = F.when(row_fault.isNotNull(), F.array_join(record, "\t"))
+        row_text = F.when(row_fault.isNotNull(), F.array_join(record, "\t", ""))
     # The reason depends on the exploded index, so a filter on it stays above the explode instead
     # of being pushed down to parse the payload a second time.
     reason = F.when(index.isNull(), F.col("page_fault")).otherwise(row_fault)
@@ -183,8 +186,7 @@ def csv_records(files: DataFrame, fields: Sequence[str]) -> DataFrame:
             F.posexplode(lines).alias("record_no", "_line"),
         )
         .where((number > 0) | F.col("_blank"))
-        # Exploding a list of one keeps later filters from being pushed down to parse again.
-        .withColumn("_row", F.explode(F.array(parsed)))
+        .withColumn("_row", computed_once(parsed))
         .select(
             *_carried(files),
             F.when(number > 0, number).alias("record_no"),

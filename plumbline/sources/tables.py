@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,8 +10,8 @@ from plumbline.operators.sets import union_feeds
 from plumbline.sources.schemas import SCHEMAS, SERVING_LISTINGS
 from plumbline.storage import join_path
 
-# One scan per provider goes into a single plan, which stops being practical long before this.
-MAX_PROVIDER_TABLES = 5_000
+# The catalogue is configuration: it shapes query plans, which stops being practical beyond this.
+MAX_PROVIDERS = 5_000
 
 
 def read_table(
@@ -46,6 +46,14 @@ def of_providers(table: DataFrame, providers: Sequence[str]) -> DataFrame:
     return table
 
 
+def catalog_rows(providers: DataFrame, *columns: str) -> list[Row]:
+    """Fetch columns of the provider catalogue, refusing one that is implausibly large."""
+    rows = providers.select(*columns).take(MAX_PROVIDERS + 1)
+    if len(rows) > MAX_PROVIDERS:
+        raise ValueError(f"the catalogue has more than {MAX_PROVIDERS} providers")
+    return rows
+
+
 def scan_documents(spark: SparkSession, path: str, schema: str = SERVING_LISTINGS) -> DataFrame:
     """Read a document collection exported as JSON lines.
 
@@ -60,9 +68,9 @@ def scan_provider_tables(catalog: DataFrame, read: Callable[[str], DataFrame]) -
     ``read`` turns a ``market_name`` into that market's table; see :func:`parquet_tables` and
     :func:`jdbc_tables`. Tables are combined by column name, and a column that one lacks is null.
     """
-    markets = catalog.select("provider", "market_name").take(MAX_PROVIDER_TABLES + 1)
-    if not 0 < len(markets) <= MAX_PROVIDER_TABLES:
-        raise ValueError(f"the catalogue must name 1 to {MAX_PROVIDER_TABLES} providers")
+    markets = catalog_rows(catalog, "provider", "market_name")
+    if not markets:
+        raise ValueError("the catalogue names no provider to load")
     return union_feeds(
         read(market).withColumn("provider", F.lit(provider)) for provider, market in markets
     )

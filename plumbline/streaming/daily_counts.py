@@ -10,7 +10,7 @@ from plumbline.functions.times import day_of_millis
 from plumbline.listings.predictions import lacks_price, with_curve_faults
 from plumbline.operators.summaries import count_where
 from plumbline.run import DEFAULTS, Options, Run
-from plumbline.sources.envelopes import GATES, gated_envelopes, real_raw_files
+from plumbline.sources.envelopes import GATES, envelope_records, real_raw_files
 from plumbline.sources.sinks import read_stored
 from plumbline.streaming.queries import append_to, follow_appends, keep_totals, run_queries
 
@@ -32,7 +32,7 @@ def stream_landing_validation(
     run = Run(spark, data_dir, options, "stream_landing_validation")
     files = real_raw_files(run.stream("landed_files", files_per_batch))
     outcome = F.col("outcome")
-    records = gated_envelopes(files, run.table("providers")).withColumn(
+    records = envelope_records(files, run.table("providers"), gated=True).withColumn(
         "disposition", F.when(outcome == "accepted", "accepted").otherwise("quarantined")
     )
     counts_path, records_path = run.path("daily_counts"), run.path("records")
