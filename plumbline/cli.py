@@ -64,6 +64,7 @@ def build_parser() -> argparse.ArgumentParser:
     common.add_argument("--as-of", type=datetime.fromisoformat, help="ISO time, UTC; default: now")
     common.add_argument("--providers", nargs="+", default=(), help="provider codes; default: all")
     common.add_argument("--show", type=int, default=20, help="result rows to print")
+    common.add_argument("--no-result", action="store_true", help="write only the job's own tables")
     common.add_argument("--master", help="Spark master; default: that of spark-submit")
 
     parser = argparse.ArgumentParser(
@@ -99,9 +100,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     spark = build_session(arguments.master)
     result = job(spark, arguments.data, options, **values)
-    stored = Run(spark, arguments.data, options, arguments.job).write("result", result)
+    if not arguments.no_result:
+        result = Run(spark, arguments.data, options, arguments.job).write("result", result)
     if arguments.show > 0:
-        stored.show(arguments.show, truncate=40)
+        result.show(arguments.show, truncate=40)
 
     verdict = read_verdict(spark, arguments.output, arguments.job)
     if verdict is None:

@@ -18,6 +18,11 @@ def as_utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def start_of_day(moment: datetime) -> datetime:
+    """00:00 of the instant's UTC day."""
+    return as_utc(moment).replace(hour=0, minute=0, second=0, microsecond=0)
+
+
 def epoch_seconds(moment: datetime) -> int:
     """Whole seconds since 1970-01-01 UTC."""
     return int(as_utc(moment).timestamp())

@@ -1,5 +1,6 @@
 """The mirror: a relational copy of the provider feeds that keeps every version of a listing."""
 
+from collections.abc import Mapping
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -82,15 +83,18 @@ def provider_rules() -> dict[str, Column]:
     }
 
 
-def judged_mirror(mirror: DataFrame, providers: DataFrame) -> DataFrame:
+def judged_mirror(
+    mirror: DataFrame, providers: DataFrame, extra_rules: Mapping[str, Column] | None = None
+) -> DataFrame:
     """:func:`current_mirror` with the outcome of the eligibility rules.
 
     ``failed_rule`` names the first unmet rule. The catalogue holds two versions of each provider's
     on-market statuses, so there are two of each flag: ``on_market_v1`` and ``on_market_v2`` test
     the status alone, and ``eligible_v1`` and ``eligible_v2`` also need every rule to be met.
+    ``extra_rules`` are tested last, for exceptions that the catalogue's lists cannot express.
     """
     lists = ["single_types", "multi_types", "excluded_origins", "statuses_v1", "statuses_v2"]
-    rules = base_rules() | provider_rules()
+    rules = base_rules() | provider_rules() | dict(extra_rules or {})
     flags = {}
     for version in ("v1", "v2"):
         on_market = holds(F.array_contains(f"statuses_{version}", F.col("listing_status")))

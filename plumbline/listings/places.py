@@ -48,6 +48,6 @@ def assign_neighborhood(listings: DataFrame, places: DataFrame) -> DataFrame:
     """Per listing, how many neighborhoods contain it and the one with the smallest ``place_id``."""
     polygons = places.where(
         (F.col("kind") == "neighborhood") & (F.col("geo_level") == NEIGHBORHOOD_LEVEL)
-    ).withColumnsRenamed({"geom": "ring", "place_name": "neighborhood"})
+    ).select("place_id", F.col("place_name").alias("neighborhood"), F.col("geom").alias("ring"))
     points = listings.withColumnsRenamed({"longitude": "x", "latitude": "y"})
-    return containing_polygons(points, polygons, LISTING, ["place_id", "neighborhood"])
+    return containing_polygons(points, polygons, LISTING, "place_id")

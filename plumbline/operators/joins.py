@@ -12,7 +12,7 @@ from plumbline.functions.logic import any_of
 LookupKind = Literal["left", "inner", "left_semi", "left_anti"]
 
 # Session settings and their defaults.
-BROADCAST_BYTES = ("spark.plumbline.broadcastBytes", 16 * 1024 * 1024)
+BROADCAST_BYTES = ("spark.plumbline.broadcastBytes", 10 * 1024 * 1024)
 HOT_KEY_ROWS = ("spark.plumbline.hotKeyRows", 50_000)
 
 _MAX_HOT_KEYS = 10_000

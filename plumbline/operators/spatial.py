@@ -14,30 +14,37 @@ _CELL = ["_grid", "_column", "_row"]
 
 
 def containing_polygons(
-    points: DataFrame, polygons: DataFrame, keys: Sequence[str], order: Sequence[str]
+    points: DataFrame, polygons: DataFrame, keys: Sequence[str], polygon_id: str
 ) -> DataFrame:
-    """For each point, how many polygons strictly contain it and which of them comes first.
+    """For each point, how many polygons strictly contain it and which of them has the smallest id.
 
-    ``points`` has one row per ``keys`` with ``x`` and ``y``; ``polygons`` has a ``ring``. The
-    result has ``keys``, ``matches`` and the ``order`` columns of the smallest match. Unusable
-    rings and coordinates match nothing.
+    ``points`` has one row per ``keys`` with ``x`` and ``y``; ``polygons`` has one per ``polygon_id``
+    with a ``ring``. The result has ``keys``, ``matches`` and the first match's other columns.
+    Unusable rings and coordinates match nothing.
 
-    Each polygon is filed in the grid whose cells are a quarter to the whole of its own extent, so
-    it covers at most 25 cells whether it is a block or a continent. A point visits one cell per
-    grid in use and is tested only against polygons whose bounding box holds it.
+    Each polygon's bounding box is filed in the grid whose cells are a quarter to the whole of its
+    extent, so it covers at most 25 cells whether it is a block or a continent. A point visits one
+    cell per grid in use, and fetches the edges only of polygons whose box holds it.
     """
-    cells = _polygon_cells(polygons, order)
+    details = [name for name in polygons.columns if name not in (polygon_id, "ring")]
+    usable = polygons.where(is_polygon("ring"))
+    boxes = _boxes(usable, polygon_id)
     # Grids are powers of four within the range of a double, so there are only a few of them.
-    grids = [row["_grid"] for row in cells.select("_grid").distinct().collect()] or [0]
+    grids = [row["_grid"] for row in boxes.select("_grid").distinct().collect()] or [0]
+    cells = boxes.withColumn("_column", _cells("_west", "_east")).withColumn("_row", _cells("_south", "_north"))
 
     x, y = F.col("x"), F.col("y")
     visits = points.select(*keys, x, y, F.explode(F.lit(grids)).alias("_grid")).withColumns(
         {"_column": F.when(is_finite(x), _cell(x)), "_row": F.when(is_finite(y), _cell(y))}
     )
     in_box = x.between(F.col("_west"), F.col("_east")) & y.between(F.col("_south"), F.col("_north"))
-    match = F.when(in_box & encloses("_edges", x, y), F.struct(*order))
+    candidates = lookup(visits, cells, _CELL, spread_by=keys).select(
+        *keys, x, y, F.when(in_box, F.col(polygon_id)).alias(polygon_id)
+    )
+    outlines = usable.select(polygon_id, *details, ring_edges("ring").alias("_edges"))
+    match = F.when(encloses("_edges", x, y), F.struct(polygon_id, *details))
     return (
-        lookup(visits, cells, _CELL, spread_by=keys)
+        lookup(candidates, outlines, [polygon_id], spread_by=keys)
         .select(*keys, match.alias("_match"))
         .groupBy(*keys)
         .agg(F.count("_match").cast("int").alias("matches"), F.min("_match").alias("_first"))
@@ -49,20 +56,18 @@ def _cell(coordinate: Column) -> Column:
     return F.floor(coordinate / F.pow(_GRID_STEP, "_grid"))
 
 
-def _polygon_cells(polygons: DataFrame, order: Sequence[str]) -> DataFrame:
-    west, east, south, north = (F.col(name) for name in ("_west", "_east", "_south", "_north"))
-    extent = F.greatest(east - west, north - south, F.lit(_SMALLEST_EXTENT))
-    return (
-        polygons.where(is_polygon("ring"))
-        .select(
-            *order,
-            ring_edges("ring").alias("_edges"),
-            F.array_min("ring.x").alias("_west"),
-            F.array_max("ring.x").alias("_east"),
-            F.array_min("ring.y").alias("_south"),
-            F.array_max("ring.y").alias("_north"),
-        )
-        .withColumn("_grid", F.floor(F.log(_GRID_STEP, extent)).cast("int"))
-        .withColumn("_column", F.explode(F.sequence(_cell(west), _cell(east))))
-        .withColumn("_row", F.explode(F.sequence(_cell(south), _cell(north))))
+def _cells(low: str, high: str) -> Column:
+    return F.explode(F.sequence(_cell(F.col(low)), _cell(F.col(high))))
+
+
+def _boxes(polygons: DataFrame, polygon_id: str) -> DataFrame:
+    boxes = polygons.select(
+        polygon_id,
+        F.array_min("ring.x").alias("_west"),
+        F.array_max("ring.x").alias("_east"),
+        F.array_min("ring.y").alias("_south"),
+        F.array_max("ring.y").alias("_north"),
     )
+    width, height = F.col("_east") - F.col("_west"), F.col("_north") - F.col("_south")
+    extent = F.greatest(width, height, F.lit(_SMALLEST_EXTENT))
+    return boxes.withColumn("_grid", F.floor(F.log(_GRID_STEP, extent)).cast("int"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.logic import all_of, any_of, first_label, holds, percent
 from plumbline.functions.text import null_to_blank
-from plumbline.operators.sets import tagged_union
+from plumbline.operators.sets import tagged_union, union_feeds
 
 TOTAL = "ALL"
 
@@ -161,4 +161,6 @@ def estimate_overlap(
 
     sketch = F.col("_sketch")
     estimates = {name: estimate(F.when(F.col("_store") == name, sketch)) for name in stores}
-    return totalled(sketches, [[group], []], estimates | {union_name: estimate(sketch)})
+    # A row without a group keeps the total from vanishing when all the stores are empty.
+    seeded = union_feeds([sketches, sketches.sparkSession.range(1, numPartitions=1).select()])
+    return totalled(seeded, [[group], []], estimates | {union_name: estimate(sketch)}).dropna(subset=group)

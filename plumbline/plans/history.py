@@ -1,7 +1,7 @@
 """Jobs about versions, copies and the upkeep of stored tables."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime, time, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,11 +73,11 @@ def findings_store(
     """
     run = Run(spark, data_dir, options, "findings_store")
     for days in days_back:
-        day = run.as_of.date() - timedelta(days=days)
-        loaded = in_window("dw_update_time", end=datetime.combine(day, time.min, UTC))
+        day = start_of_day(run.as_of) - timedelta(days=days)
+        loaded = in_window("dw_update_time", end=day)
         facts = explained_facts(run.table("fact_listings").where(loaded), run.table("places"))
         findings = facts.select(*LISTING, F.explode("hold_backs").alias("reason"))
-        write_table(findings, partition_path(run.path("findings"), run_id=day.isoformat()))
+        write_table(findings, partition_path(run.path("findings"), run_id=f"{day:%Y-%m-%d}"))
     stored = read_stored(spark, run.path("findings"), _HOLD_BACK_FINDINGS)
     return rollup_findings(stored, ["run_id"], ["reason", "provider"])
 

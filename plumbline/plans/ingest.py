@@ -1,20 +1,29 @@
 """Jobs that turn landed files and exports into typed tables."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.functions.text import blank_to_null
-from plumbline.functions.times import utc_day
+from plumbline.functions.times import in_window, start_of_day, utc_day
 from plumbline.listings.regions import REGION
 from plumbline.listings.serving import project_documents
 from plumbline.operators.ranking import number_rows
+from plumbline.operators.sets import distinct_rows, union_feeds
 from plumbline.operators.summaries import for_every
 from plumbline.run import DEFAULTS, Options, Run
-from plumbline.sources.envelopes import ENVELOPE_FIELDS, envelope_records, raw_files, real_raw_files
-from plumbline.sources.feeds import LISTING_FIELDS, header_fields, json_listings, xml_listings
-from plumbline.sources.portal import PORTAL_FIELDS, portal_records
+from plumbline.sources.envelopes import (
+    ENVELOPE_FIELDS,
+    envelope_records,
+    envelope_tallies,
+    raw_files,
+    real_raw_files,
+)
+from plumbline.sources.feeds import LISTING_FIELDS, header_fields, json_listings, page_tallies, xml_listings
+from plumbline.sources.landing import scan_landing_folder
+from plumbline.sources.portal import PORTAL_FIELDS, portal_records, portal_tallies
 from plumbline.sources.schemas import MIRROR_PROPERTIES
 from plumbline.sources.tables import of_providers, parquet_tables, scan_documents, scan_provider_tables
 
@@ -75,20 +84,63 @@ def portal_csv_ingest(spark: SparkSession, data_dir: str, options: Options = DEF
     return run.screen(rows, [*_RECORD, *REGION, *PORTAL_FIELDS, "outcome"], by=["region_type"])
 
 
-def raw_envelope_ingest(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+def raw_envelope_ingest(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS, *, since: datetime | None = None
+) -> DataFrame:
     """Load the raw envelopes of all providers into one typed table with standard field names.
 
-    Writes ``records`` by provider and landing day, with unreadable files in quarantine. The files
-    are first sorted into even ranges, so a busy day is shared among tasks and a quiet one is not
-    scattered over many small files.
+    Writes ``records`` by provider and landing day, with unreadable files in quarantine. With
+    ``since``, only that day and the later ones are loaded again, and the earlier ones stay.
+
+    The files are first sorted into even ranges, so a busy day is shared among tasks and a quiet one
+    is not scattered over many small files.
     """
     run = Run(spark, data_dir, options, "raw_envelope_ingest")
-    files = raw_files(run.table("landed_files")).repartitionByRange(
-        run.write_tasks, "provider", "landed_at", "file_path"
+    files = (
+        raw_files(run.table("landed_files"))
+        .where(in_window("landed_at", since and start_of_day(since), closed="left"))
+        .repartitionByRange(run.write_tasks, "provider", "landed_at", "file_path")
     )
     by = ["provider", "landed_day"]
+    columns = [*_RECORD, *by, "flow", *ENVELOPE_FIELDS]
     envelopes = envelope_records(files, run.table("providers"))
-    return run.screen(envelopes, [*_RECORD, *by, "flow", *ENVELOPE_FIELDS], by=by)
+    return run.screen(envelopes, columns, by=by, keep_other_partitions=since is not None)
+
+
+def quarantine_report(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Count, per channel, entity and provider, the landed files and rows that cannot be decoded.
+
+    The checks set such input aside and carry on, so a provider whose format has changed shows here
+    first. Covers all feed pages, raw listing files and portal exports.
+    """
+    run = Run(spark, data_dir, options, "quarantine_report")
+    files, source = run.table("landed_files"), ["channel", "entity", "provider"]
+    tallies = union_feeds([page_tallies(files), envelope_tallies(files), portal_tallies(files)])
+    return (
+        tallies.fillna({"provider": ""})
+        .groupBy(*source)
+        .agg(
+            F.count("*").alias("files"),
+            F.count("page_fault").alias("unreadable_files"),
+            F.sum("received").alias("records"),
+            F.coalesce(F.sum("rejected"), F.lit(0)).alias("rejected_rows"),
+        )
+    )
+
+
+def landing_folder_load(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS, *, landing_dir: str
+) -> DataFrame:
+    """Pack a folder of landed JSON, XML and CSV files into the table that the other jobs read.
+
+    Writes ``landed_files.parquet`` by channel, entity and format, so that each decoder later opens
+    only its own files, and returns the number of files of each kind. The folder's layout is
+    described in :mod:`plumbline.sources.landing`.
+    """
+    run = Run(spark, data_dir, options, "landing_folder_load")
+    kind = ["channel", "entity", "file_format"]
+    stored = run.write("landed_files.parquet", scan_landing_folder(spark, landing_dir), by=kind)
+    return distinct_rows(stored, kind, "files")
 
 
 def landing_file_selection(

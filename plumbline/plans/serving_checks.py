@@ -204,3 +204,16 @@ def zip_coverage_check(spark: SparkSession, data_dir: str, options: Options = DE
     counts = totalled(zips, [["provider"], []], {"zips": F.count("*"), "misaligned": F.count_if(misaligned)})
     totals = run.write("totals", counts.withColumn("misaligned_pct", percent("misaligned", "zips")))
     return lookup(zips, totals.select("provider", "misaligned_pct"), ["provider"])
+
+
+def idle_coverage_zips(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """List the zips that are in service but have no indexed listing of any provider.
+
+    This is the other direction of :func:`zip_coverage_check`. ``documents`` counts what the store
+    holds there in any state: many suggest lost indexing, none a zip that no feed covers.
+    """
+    run = Run(spark, data_dir, options, "idle_coverage_zips")
+    documents = project_documents(run.table("serving_listings", all_providers=True))
+    counts = count_where(documents, ["zip_code"], {"documents": F.lit(True), "indexed": is_indexed()})
+    in_service = zip_coverage(run.table("places")).where(F.col("coverage_flag") & non_empty("zip_code"))
+    return for_every(in_service, counts, "zip_code").where(F.col("indexed") == 0).select("zip_code", "documents")

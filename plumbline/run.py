@@ -48,11 +48,6 @@ class Options:
 DEFAULTS = Options()
 
 
-def disposition() -> Column:
-    """The folder that a decoded row is filed under: decoded or quarantined."""
-    return F.when(is_rejected(), "quarantined").otherwise("decoded")
-
-
 class Run:
     """One execution of a job: it reads the input tables and owns the job's output folder."""
 
@@ -96,9 +91,11 @@ class Run:
         """An input table as a stream."""
         return stream_table(self.spark, self.data_dir, name, self.options.providers, files_per_batch)
 
-    def write(self, name: str, df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    def write(
+        self, name: str, df: DataFrame, by: Sequence[str] = (), keep_other_partitions: bool = False
+    ) -> DataFrame:
         """Write an output table and return its stored rows, so that nothing is computed twice."""
-        write_table(df, self.path(name), by)
+        write_table(df, self.path(name), by, keep_other_partitions)
         return read_stored(self.spark, self.path(name), df.schema, by)
 
     def screen(
@@ -107,6 +104,7 @@ class Run:
         columns: Sequence[str],
         keep: Column | None = None,
         by: Sequence[str] = (),
+        keep_other_partitions: bool = False,
     ) -> DataFrame:
         """Store a decoder's output and return ``columns`` of the good records that pass ``keep``.
 
@@ -115,9 +113,10 @@ class Run:
         with its reason.
         """
         stored_columns = dict.fromkeys(["file_path", "record_no", *columns, *by, *REJECTION])
+        disposition = F.when(is_rejected(), "quarantined").otherwise("decoded")
         rows = decoded if keep is None else decoded.where(keep | is_rejected())
-        rows = rows.select(*stored_columns, disposition().alias("disposition"))
-        stored = self.write("records", rows, ["disposition", *by])
+        rows = rows.select(*stored_columns, disposition.alias("disposition"))
+        stored = self.write("records", rows, ["disposition", *by], keep_other_partitions)
         return stored.where(F.col("disposition") == "decoded").select(*columns)
 
     def conclude(self, stored: DataFrame, passed: Column, **figures: Column) -> bool:

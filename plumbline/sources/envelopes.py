@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.logic import any_of
 from plumbline.functions.parsing import computed_once, read_instant, read_json_number
-from plumbline.functions.records import field_names, field_value
+from plumbline.functions.records import field_names, field_value, length
 from plumbline.functions.times import utc_day
 from plumbline.operators.validation import validate_contract
 from plumbline.sources.pages import REJECTION, json_arrays, page_records
@@ -50,6 +50,12 @@ def real_raw_files(files: DataFrame) -> DataFrame:
     )
 
 
+def envelope_tallies(files: DataFrame) -> DataFrame:
+    """One row per raw listing file with ``page_fault`` and the number of envelopes ``received``."""
+    arrays = json_arrays(raw_files(files), "struct<meta: struct<flow: string>>")
+    return arrays.withColumn("received", length("records")).drop("records")
+
+
 def envelope_records(files: DataFrame, providers: DataFrame, gated: bool = False) -> DataFrame:
     """One typed row per envelope, under standard names, plus one per unreadable file.
 

@@ -233,7 +233,7 @@ def header_fields(files: DataFrame, *entities: str) -> DataFrame:
 
 
 def page_tallies(files: DataFrame) -> DataFrame:
-    """One row per feed page with ``page_fault``, ``declared_total`` and ``received`` records.
+    """One row per feed page with ``page_fault``, ``declared_total``, ``received`` and ``rejected``.
 
     Records are counted inside their page, without being exploded or having their fields read.
     """
@@ -248,8 +248,11 @@ def page_tallies(files: DataFrame) -> DataFrame:
         return fault.isNull()
 
     from_json = json_pages(pages.where(_is_json()), "struct<ListingId: string>")
-    from_xml = xml_pages(pages.where(~_is_json())).withColumn("records", F.filter("records", is_good))
+    from_xml = xml_pages(pages.where(~_is_json()))
+    good = ((from_json, F.col("records")), (from_xml, F.filter("records", is_good)))
     return union_feeds(
-        decoded.withColumn("received", length("records")).drop("records", "header")
-        for decoded in (from_json, from_xml)
+        decoded.withColumn("received", length(records))
+        .withColumn("rejected", length("records") - F.col("received"))
+        .drop("records", "header")
+        for decoded, records in good
     )

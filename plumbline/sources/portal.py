@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.logic import fails, first_label
 from plumbline.functions.parsing import read_whole
-from plumbline.sources.pages import csv_records
+from plumbline.sources.pages import csv_records, is_rejected
 
 # The export's columns, in order.
 PORTAL_FIELDS = [
@@ -45,3 +45,17 @@ def portal_records(files: DataFrame) -> DataFrame:
     return csv_records(portal_files(files), PORTAL_FIELDS).withColumns(
         {"days_on_market": read_whole("days_on_market"), "outcome": outcome}
     )
+
+
+def portal_tallies(files: DataFrame) -> DataFrame:
+    """One row per export with ``page_fault`` and its numbers of lines ``received`` and ``rejected``."""
+    is_line = F.col("record_no").isNotNull()
+    return (
+        portal_records(files)
+        .groupBy("file_path", "channel", "entity", "provider")
+        .agg(
+            F.max(F.when(~is_line, F.col("reject_reason"))).alias("page_fault"),
+            F.count_if(~is_rejected()).alias("received"),
+            F.count_if(is_rejected() & is_line).alias("rejected"),
+        )
+    )

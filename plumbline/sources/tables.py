@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from plumbline.operators.sets import union_feeds
 from plumbline.sources.schemas import SCHEMAS, SERVING_LISTINGS
-from plumbline.storage import join_path
+from plumbline.storage import is_file, join_path
 
 # The catalogue is configuration: it shapes query plans, which stops being practical beyond this.
 MAX_PROVIDERS = 5_000
@@ -33,8 +33,11 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A stream takes a single file only if it is named by a glob.
-    return of_providers(reader.parquet(join_path(data_dir, f"{{{name}}}.parquet")), providers)
+    path = join_path(data_dir, f"{name}.parquet")
+    if is_file(spark, path):
+        # A stream takes a single file only if it is named by a glob.
+        path = join_path(data_dir, f"{{{name}}}.parquet")
+    return of_providers(reader.parquet(path), providers)
 
 
 def of_providers(table: DataFrame, providers: Sequence[str]) -> DataFrame:

@@ -26,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists and is not a folder."""
+    file_system, located = _locate(spark, path)
+    return file_system.exists(located) and file_system.getFileStatus(located).isFile()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, located = _locate(spark, path)
