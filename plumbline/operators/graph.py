@@ -72,7 +72,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     scratch = Scratch(edges.sparkSession, "components")
     edges = scratch.keep(_between_different_nodes(edges))
-    labels = edges.toDF("node", "component").limit(0)
     phases = []
     while not edges.isEmpty():
         hooks = edges.groupBy("high").agg(F.min("low")).toDF("node", "target")
@@ -80,8 +79,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         phases.append(roots)
         collapsed = relabel(relabel(edges, "high", roots), "low", roots)
         edges = scratch.keep(_between_different_nodes(collapsed))
+    labels = phases.pop() if phases else edges.toDF("node", "component")
     for roots in reversed(phases):
-        labels = relabel(roots, "component", labels).unionByName(labels)
+        labels = scratch.keep(relabel(roots, "component", labels).unionByName(labels))
     return labels
 
 

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.functions.times import in_window
+from plumbline.functions.times import in_window, start_of_day
 from plumbline.listings.duplicates import chain_roots, home_groups
 from plumbline.listings.keys import LISTING, keyed
 from plumbline.listings.mirror import VERSION_ORDER

@@ -1,14 +1,51 @@
-"""Every job returns what its SQL statement says, on the sample tables."""
+"""Every job returns what its SQL statement says.
+
+The comparison runs on the sample tables, on a damaged copy of them and on empty tables. The
+damaged copy is processed the way huge tables are, in another time zone and without ANSI mode.
+"""
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
 from plumbline.catalog import JOBS, sql_statements
-from tests.helpers import assert_matches_sql
+from tests.damage import write_damaged_copy
+from tests.helpers import AT_SCALE, assert_matches_sql, settings
+from tests.world import World
 
 STATEMENTS = sql_statements()
 
+UNUSUAL_SESSION = AT_SCALE | {
+    "spark.sql.session.timeZone": "America/Los_Angeles",
+    "spark.sql.ansi.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+}
+
+
+@pytest.fixture(scope="module", params=["sample", "damaged", "empty"])
+def comparisons(request, spark, samples, tmp_path_factory) -> Iterator[dict[str, Future]]:
+    """Runs the selected comparisons side by side, since one small job cannot keep the cores busy."""
+    data_dir: Path = samples / "sf0.01"
+    if request.param == "damaged":
+        data_dir = write_damaged_copy(samples / "sf0.001", tmp_path_factory.mktemp("damaged"))
+    elif request.param == "empty":
+        world = World(spark, tmp_path_factory.mktemp("empty"))
+        world.add_catalog()
+        data_dir = world.data_dir
+
+    def compare(name: str) -> None:
+        assert_matches_sql(JOBS[name](spark, str(data_dir)), data_dir, STATEMENTS[name])
+
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    names = [case["name"] for case in selected if case["comparisons"] == request.param]
+    with settings(spark, UNUSUAL_SESSION if request.param == "damaged" else {}):
+        pool = ThreadPoolExecutor(6)
+        yield {name: pool.submit(compare, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_sql(spark, samples, name):
-    data_dir = samples / "sf0.01"
-    assert_matches_sql(JOBS[name](spark, str(data_dir)), data_dir, STATEMENTS[name])
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()
