@@ -4,6 +4,8 @@ A plain cast is too forgiving for a monitor: it takes ``' 12 '``, ``'1e3'``, ``'
 ``'12d'`` for numbers. These readers check the shape first and give null for anything else.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -63,6 +65,12 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def texts_type(fields: Iterable[str], *others: str) -> str:
+    """A struct type in which ``fields`` are text, so that no value can fail the parse of its record."""
+    members = [*(f"{name}: string" for name in fields), *others]
+    return f"struct<{', '.join(members)}>"
+
+
 def read_json(text: ColumnOrName, data_type: str) -> Column:
     """Parse a text that is exactly one valid JSON value of ``data_type``; otherwise null.
 

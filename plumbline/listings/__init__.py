@@ -1,6 +1,6 @@
 """The listing rules: what counts as current, eligible, publishable or live in each store.
 
 Each definition is written once here and shared by every job. Functions take and return DataFrames
-or columns and do no I/O. Rows are judged *before* a listing's latest row is picked, so that a flag
-or a count crosses the shuffle instead of the columns and lists behind it.
+or columns. Rows are tested *before* a listing's latest row is picked, so that a flag or a count
+crosses the shuffle instead of the columns and lists behind it.
 """

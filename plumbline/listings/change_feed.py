@@ -4,19 +4,22 @@ Replaying such a feed through a test deployment exercises every provider and sub
 of the real shape that cannot be taken for real listings.
 """
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.logic import ColumnOrName, column
-from plumbline.functions.parsing import STRICT_JSON, computed_once, read_json, read_json_number
+from plumbline.functions.parsing import STRICT_JSON, read_json, read_json_number, texts_type
 from plumbline.functions.records import replace_fields, set_fields, without_repeated_names
 from plumbline.functions.text import non_empty
 from plumbline.functions.times import iso_text
 from plumbline.listings.keys import LISTING
-from plumbline.listings.warehouse import filter_publishable
+from plumbline.listings.warehouse import current_facts, publishing_modes
+from plumbline.operators.joins import lookup_by_keys
 from plumbline.operators.ranking import first_per_key
+from plumbline.storage import Scratch
 
 ID_PREFIX = "Test"
 MASKED_NUMBER = "0000"
@@ -39,19 +42,18 @@ CANONICAL_FIELDS = {
 _IDENTITY_FIELDS = {"own_id": "ListingId", "subtype": "PropertySubType", "address": "UnparsedAddress"}
 
 
-def stored_records(facts: DataFrame) -> DataFrame:
-    """The provider records of open listings, with their fields under canonical names.
+def stored_records(facts: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """The open listings with their ``rawjson``, and a column for each of its ``fields``.
 
-    Listings whose stored JSON is unreadable or has no id are skipped.
+    Listings whose stored JSON is unreadable or has no id are skipped. The fields are lifted out
+    before the latest row is picked, so the JSON itself is shuffled only if the caller reads it.
     """
-    fields = _IDENTITY_FIELDS | CANONICAL_FIELDS
-    record_type = f"struct<{', '.join(f'{field}: string' for field in fields.values())}>"
-    parsed = computed_once(read_json("rawjson", record_type))
+    record_type = texts_type(dict.fromkeys(["ListingId", *fields.values()]))
+    record = F.when(publishing_modes()["still_open"], read_json("rawjson", record_type))
     return (
-        filter_publishable(facts, "still_open")
-        .select(*LISTING, "rawjson", parsed.alias("record"))
-        .select(*LISTING, "rawjson", *[F.col("record")[f].alias(name) for name, f in fields.items()])
-        .where(non_empty("own_id"))
+        current_facts(facts.withColumn("record", record))
+        .where(non_empty("record.ListingId"))
+        .select(*LISTING, "rawjson", *[F.col("record")[field].alias(name) for name, field in fields.items()])
     )
 
 
@@ -63,9 +65,14 @@ def mask_address(address: ColumnOrName) -> Column:
 
 
 def masked_representatives(facts: DataFrame) -> DataFrame:
-    """Per provider and subtype, the stored record with the smallest id, its id and address masked."""
-    candidates = stored_records(facts).where(non_empty("subtype"))
-    return first_per_key(candidates, ["provider", "subtype"], ["listing_id"]).withColumns(
+    """Per provider and subtype, the stored record with the smallest id, its id and address masked.
+
+    The listings are chosen on their subtype alone; whole records are then fetched for just those.
+    """
+    candidates = stored_records(facts, {"subtype": "PropertySubType"}).where(non_empty("subtype"))
+    chosen = first_per_key(candidates, ["provider", "subtype"], ["listing_id"]).select(*LISTING)
+    keys = Scratch(facts.sparkSession, "representatives").keep(chosen.toDF("provider", "mlsid"))
+    return stored_records(lookup_by_keys(facts, keys), _IDENTITY_FIELDS | CANONICAL_FIELDS).withColumns(
         {"listing_id": F.concat(F.lit(ID_PREFIX), "own_id"), "address": mask_address("address")}
     )
 

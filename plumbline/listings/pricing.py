@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 _NAMES = ["city", "county", "zipcode", "housetype"]
 FEATURES = [*_NAMES, "beds", "baths", "sqft", "built"]
 
-_HASHED_WEIGHTS = 2**16
+_HASHED_WEIGHTS = 2**14
 
 # The pull of each weight towards 0, expressed as a number of listings.
 _PRIOR_LISTINGS = 0.5

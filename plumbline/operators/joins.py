@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
@@ -13,11 +13,14 @@ LookupKind = Literal["left", "inner", "left_semi", "left_anti"]
 
 # Session settings and their defaults.
 BROADCAST_BYTES = ("spark.plumbline.broadcastBytes", 10 * 1024 * 1024)
-HOT_KEY_ROWS = ("spark.plumbline.hotKeyRows", 50_000)
+HOT_KEY_ROWS = ("spark.plumbline.hotKeyRows", 10_000)
 
 _MAX_HOT_KEYS = 10_000
 _MAX_PARTS = 10_000
 
+# Key frequencies are estimated from about this many rows per part.
+_COUNTED_PER_PART = 100
+
 
 def _setting(df: DataFrame, setting: tuple[str, int]) -> int:
     name, default = setting
@@ -72,23 +75,35 @@ def salted_join(
     on = list(on)
     if spread_by is None:
         spread_by = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    part_rows = _setting(rows, HOT_KEY_ROWS)
-    hot_keys = F.broadcast(
-        rows.groupBy(*on)
-        .agg(F.ceil(F.count("*") / part_rows).alias("_parts"))
-        .where(F.col("_parts") > 1)
-        .orderBy(F.desc("_parts"), *on)
-        .limit(_MAX_HOT_KEYS)
-    )
+    spread = F.xxhash64(*spread_by)
+    hot_keys = F.broadcast(_hot_keys(rows, on, spread))
     parts = F.least(F.coalesce("_parts", F.lit(1)), F.lit(_MAX_PARTS))
     keyless = any_of(F.col(key).isNull() for key in on)
-    part = F.pmod(F.xxhash64(*spread_by), F.when(keyless, _MAX_PARTS).otherwise(parts))
+    part = F.pmod(spread, F.when(keyless, _MAX_PARTS).otherwise(parts))
     every_part = F.explode(F.sequence(F.lit(0), parts - 1))
     split = rows.join(hot_keys, on, "left").withColumn("_part", part).drop("_parts")
     replicated = table.join(hot_keys, on, "left").withColumn("_part", every_part).drop("_parts")
     return split.join(replicated, [*on, "_part"], how).drop("_part")
 
 
+def _hot_keys(rows: DataFrame, on: Sequence[str], spread: Column) -> DataFrame:
+    """The most frequent keys that need more than one part, with their number of ``_parts``.
+
+    The list decides only how the join is balanced, never what it returns, so an estimate is enough.
+    Spark pushes the thinning filter down to the scans, which makes the count cheap.
+    """
+    part_rows = _setting(rows, HOT_KEY_ROWS)
+    weight = max(part_rows // _COUNTED_PER_PART, 1)
+    return (
+        rows.where(F.pmod(spread, weight) == 0)
+        .groupBy(*on)
+        .agg(F.ceil(F.count("*") * weight / part_rows).alias("_parts"))
+        .where(F.col("_parts") > 1)
+        .orderBy(F.desc("_parts"), *on)
+        .limit(_MAX_HOT_KEYS)
+    )
+
+
 def lookup_by_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``table`` whose key is among the distinct ``keys``, with their repeats."""
     return lookup(table, keys, keys.columns, "left_semi").select(*table.columns)

@@ -31,7 +31,9 @@ def containing_polygons(
     boxes = _boxes(usable, polygon_id)
     # Grids are powers of four within the range of a double, so there are only a few of them.
     grids = [row["_grid"] for row in boxes.select("_grid").distinct().collect()] or [0]
-    cells = boxes.withColumn("_column", _cells("_west", "_east")).withColumn("_row", _cells("_south", "_north"))
+    cells = boxes.withColumn("_column", _cells("_west", "_east")).withColumn(
+        "_row", _cells("_south", "_north")
+    )
 
     x, y = F.col("x"), F.col("y")
     visits = points.select(*keys, x, y, F.explode(F.lit(grids)).alias("_grid")).withColumns(

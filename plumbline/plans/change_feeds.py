@@ -2,9 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumbline.functions.text import null_to_blank
 from plumbline.listings.change_feed import derive_change_feed, expected_rows, stored_records
-from plumbline.listings.keys import LISTING
 from plumbline.operators.summaries import profile_categories
 from plumbline.run import DEFAULTS, Options, Run
 from plumbline.sources.sinks import write_json_envelopes, write_json_lines
@@ -22,10 +20,8 @@ def category_profile(spark: SparkSession, data_dir: str, options: Options = DEFA
     ``first_id`` is an example to look at, and shows what a change feed has to cover.
     """
     run = Run(spark, data_dir, options, "category_profile")
-    sources = {"mls_status": "status", "property_type": "housetype", "subtype": "subtype"}
-    records = stored_records(run.table("fact_listings")).select(
-        *LISTING, *[null_to_blank(source).alias(name) for name, source in sources.items()]
-    )
+    fields = {"mls_status": "MlsStatus", "property_type": "PropertyType", "subtype": "PropertySubType"}
+    records = stored_records(run.table("fact_listings"), fields).fillna("", list(fields))
     profile = profile_categories(records, ["provider"], _PROFILES, "listing_id")
     return profile.withColumnRenamed("members", "listings")
 

@@ -57,7 +57,9 @@ def provider_alias_resolution(
     portal = accepted(portal_records(run.table("landed_files", all_providers=True)))
     uses = {
         "portal": portal.select(null_to_blank("source_name").alias("spelling")),
-        "mirror": run.table("mirror_properties").select(null_to_blank("originatingsystemname").alias("spelling")),
+        "mirror": run.table("mirror_properties").select(
+            null_to_blank("originatingsystemname").alias("spelling")
+        ),
     }
     spellings = distinct_rows(tagged_union(uses, "seen_in"), ["seen_in", "spelling"], "row_count")
     return resolve_provider(spellings, providers, "spelling")

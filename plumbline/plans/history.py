@@ -104,7 +104,11 @@ def listing_purge(spark: SparkSession, data_dir: str, options: Options = DEFAULT
         "rows_after": (snapshot, F.count("*")),
         "listings_removed": (lookup_by_keys(records, deleted), F.count_distinct("property_id")),
     }
-    counts = union_feeds(rows.groupBy(*group).agg(count.alias(name)) for name, (rows, count) in figures.items())
+    counts = union_feeds(
+        rows.groupBy(*group).agg(count.alias(name)) for name, (rows, count) in figures.items()
+    )
     totals = counts.fillna(0).groupBy(*group).agg(*[F.sum(name).alias(name) for name in figures])
     removed = F.col("rows_before") - F.col("rows_after")
-    return totals.select(*group, "rows_before", removed.alias("rows_removed"), "rows_after", "listings_removed")
+    return totals.select(
+        *group, "rows_before", removed.alias("rows_removed"), "rows_after", "listings_removed"
+    )

@@ -27,6 +27,8 @@ from plumbline.operators.sets import flag_keys, union_feeds
 from plumbline.operators.summaries import Limits, count_where, for_every, reconcile_verdict
 from plumbline.run import DEFAULTS, Options, Run
 
+_NO_DRIFT = ("match", "target_only")
+
 
 def _eligible(run: Run) -> DataFrame:
     return eligible_listings(run.table("mirror_properties"), run.table("providers"), "v2")
@@ -92,13 +94,18 @@ def mirror_vs_serving_verdict(
         .groupBy("provider")
         .agg(
             F.count_if(outcome != "surplus").alias("source_count"),
-            *[F.count_if(outcome == name).alias(name) for name in ("matched", "masked", "missing", "surplus")],
+            *[
+                F.count_if(outcome == name).alias(name)
+                for name in ("matched", "masked", "missing", "surplus")
+            ],
             F.count("document_id").alias("keyless"),
             F.sum(F.greatest(documents - 1, F.lit(0))).alias("duplicates"),
         )
     )
     summary = for_every(run.roster(), counts, "provider")
-    return run.summarize(summary.withColumn("verdict", reconcile_verdict(max_count)), F.col("verdict") != "fail")
+    return run.summarize(
+        summary.withColumn("verdict", reconcile_verdict(max_count)), F.col("verdict") != "fail"
+    )
 
 
 def remarks_funnel(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -178,13 +185,15 @@ def mirror_photo_drift(spark: SparkSession, data_dir: str, options: Options = DE
     """Classify how each live listing's photo count differs from the mirror's.
 
     ``low_source`` marks differences where the provider itself has just one or two photos. Writes
-    ``listings``, ``counts`` per provider and outcome, and a ``summary`` in which a provider passes
-    if none is missing photos and the totals agree over the listings of both stores.
+    ``listings``, the drifting ones as ``findings``, ``counts`` per provider and outcome, and a
+    ``summary`` in which a provider passes if none is missing photos and the totals agree over the
+    listings of both stores.
     """
     run = Run(spark, data_dir, options, "mirror_photo_drift")
     live = newest_documents(run.table("serving_listings"), is_live_from_feed())
     listings = run.write("listings", _photo_drift(run, live))
     outcome, photos = F.col("outcome"), ["source_photos", "served_photos"]
+    run.write("findings", listings.where(~outcome.isin(*_NO_DRIFT)))
     counts = run.write(
         "counts",
         listings.groupBy("provider", "outcome").agg(
@@ -212,4 +221,4 @@ def photo_spot_check(
     run = Run(spark, data_dir, options, "photo_spot_check")
     newest = newest_n_per_provider(run.table("serving_listings"), per_provider)
     drift = _photo_drift(run, newest, "recency_rank")
-    return run.report(drift.where(~F.col("outcome").isin("match", "target_only")))
+    return run.report(drift.where(~F.col("outcome").isin(*_NO_DRIFT)))

@@ -216,4 +216,6 @@ def idle_coverage_zips(spark: SparkSession, data_dir: str, options: Options = DE
     documents = project_documents(run.table("serving_listings", all_providers=True))
     counts = count_where(documents, ["zip_code"], {"documents": F.lit(True), "indexed": is_indexed()})
     in_service = zip_coverage(run.table("places")).where(F.col("coverage_flag") & non_empty("zip_code"))
-    return for_every(in_service, counts, "zip_code").where(F.col("indexed") == 0).select("zip_code", "documents")
+    return for_every(in_service, counts, "zip_code").where(F.col("indexed") == 0).select(
+        "zip_code", "documents"
+    )

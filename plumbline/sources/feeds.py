@@ -10,7 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.logic import holds
-from plumbline.functions.parsing import computed_once, read_instant, read_json_number, read_number, read_whole
+from plumbline.functions.parsing import (
+    computed_once,
+    read_instant,
+    read_json_number,
+    read_number,
+    read_whole,
+    texts_type,
+)
 from plumbline.functions.records import field_names, field_value, length
 from plumbline.functions.text import blank_to_null
 from plumbline.operators.sets import union_feeds
@@ -94,10 +101,6 @@ def _is_json() -> Column:
     return F.col("file_format") == "json"
 
 
-def _texts_type(fields: Mapping[str, str], *others: str) -> str:
-    return f"struct<{', '.join([*(f'{name}: string' for name in fields.values()), *others])}>"
-
-
 def _at(position: Column | int, fields: str = "record") -> Column:
     return F.get(fields, position)
 
@@ -120,7 +123,7 @@ def json_listings(files: DataFrame) -> DataFrame:
     fields = LISTING_FIELDS | JSON_ONLY_FIELDS
     pages = json_pages(
         feed_files(files, "property").where(_is_json()),
-        _texts_type(fields, "Media: array<struct<>>"),
+        texts_type(fields.values(), "Media: array<struct<>>"),
     )
     text = {name: F.col("record")[field] for name, field in fields.items()}
     agent_key = F.coalesce(text.pop("preferred_agent_key"), text["agent_key"])
@@ -175,7 +178,7 @@ def listing_records(files: DataFrame) -> DataFrame:
 def agent_records(files: DataFrame) -> DataFrame:
     """The agent records of both formats, with ``''`` as null."""
     pages = feed_files(files, "agent")
-    by_name = page_records(json_pages(pages.where(_is_json()), _texts_type(AGENT_FIELDS)))
+    by_name = page_records(json_pages(pages.where(_is_json()), texts_type(AGENT_FIELDS.values())))
     by_position = page_records(xml_pages(pages.where(~_is_json())), width_at_least(len(AGENT_FIELDS)))
     named = {name: blank_to_null(F.col("record")[field]) for name, field in AGENT_FIELDS.items()}
     placed = {name: _at(index) for index, name in enumerate(AGENT_FIELDS)}

@@ -14,7 +14,10 @@ import pyarrow.parquet as pq
 # Per table: the columns that are never null, and those in which equal rows must be copies.
 GUARANTEES = {
     "places": (["place_id", "kind"], ["place_id"]),
-    "landed_files": (["file_path", "channel", "entity", "file_format", "landed_at", "payload"], ["file_path"]),
+    "landed_files": (
+        ["file_path", "channel", "entity", "file_format", "landed_at", "payload"],
+        ["file_path"],
+    ),
     "mirror_properties": (["provider"], ["provider", "property_id", "mls_update_date", "last_update_date"]),
     "open_houses": (["provider", "store"], []),
     "contacts": (["contact_id", "kind", "provider"], ["contact_id", "kind", "provider", "mls_update_date"]),

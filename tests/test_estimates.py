@@ -23,9 +23,13 @@ from tests.world import AS_OF, NOON, document, fact, minutes, mirror_row, tracki
 
 def test_small_overlaps_are_exact(world):
     assert rows(world.run(approx_store_overlap)) == bag(("ALL", 0, 0, 0, 0))
-    world.add("mirror_properties", *map(mirror_row, ["1", "1", "2", "", None]), mirror_row("1", provider="elm"))
+    world.add(
+        "mirror_properties", *map(mirror_row, ["1", "1", "2", "", None]), mirror_row("1", provider="elm")
+    )
     world.add("serving_listings", document("2"), document("3"), document("4", provider=None))
-    assert rows(world.run(approx_store_overlap)) == bag(("oak", 2, 0, 2, 3), ("elm", 1, 0, 0, 1), ("ALL", 3, 0, 2, 4))
+    assert rows(world.run(approx_store_overlap)) == bag(
+        ("oak", 2, 0, 2, 3), ("elm", 1, 0, 0, 1), ("ALL", 3, 0, 2, 4)
+    )
 
 
 def test_large_overlaps_are_close_and_unmoved_by_repeats(spark):
@@ -53,7 +57,12 @@ def test_latency_quantiles_are_within_a_hundredth_of_their_rank(world):
         timed = {f"{stage}_timestamp": NOON + minutes(at) for stage, at in zip(STAGES, stamps, strict=True)}
         tracked.append(tracking_row(str(number), **timed))
     unstamped = dict.fromkeys(f"{stage}_timestamp" for stage in STAGES[::2])
-    world.add("metadata_tracking", *tracked, tracking_row("0", last_update_date=None), tracking_row("gaps", **unstamped))
+    world.add(
+        "metadata_tracking",
+        *tracked,
+        tracking_row("0", last_update_date=None),
+        tracking_row("gaps", **unstamped),
+    )
 
     found = world.run(stage_latency_quantiles).collect()
     assert {row.stage for row in found} == set(exact)
@@ -76,7 +85,9 @@ def test_the_price_model_beats_the_median_on_held_out_listings(spark, samples, t
     assert verdict["passed"] and verdict["held_out_error"] == pytest.approx(error, rel=0.05)
 
     folder = tmp_path / "asking_price_baseline"
-    reloaded = estimate_prices(spark.read.parquet(str(folder / "homes")), PipelineModel.load(str(folder / "model")))
+    reloaded = estimate_prices(
+        spark.read.parquet(str(folder / "homes")), PipelineModel.load(str(folder / "model"))
+    )
     assert rows(reloaded, "estimated_price") == bag(*((home.estimated_price,) for home in homes))
 
 
@@ -89,11 +100,16 @@ def test_held_out_prices_do_not_move_the_model_and_odd_homes_get_an_estimate(wor
     world.add("fact_listings", *(fact(listing_id, **features) for listing_id, features in odd.items()))
     assert set(rows(world.run(asking_price_baseline), "held_out", "estimated_price")) == {(True, 30_000.0)}
 
-    world.add("fact_listings", *(fact(f"{n}1", sqft=1_000 * n, listingprice=Decimal(300_000 * n)) for n in range(1, 5)))
+    world.add(
+        "fact_listings",
+        *(fact(f"{n}1", sqft=1_000 * n, listingprice=Decimal(300_000 * n)) for n in range(1, 5)),
+    )
     before = dict(world.run(asking_price_baseline).select("listing_id", "estimated_price").collect())
     assert len(before) == 7 and all(0 < estimate < math.inf for estimate in before.values())
 
     repriced = {"listingprice": Decimal(9_000_000), "modificationtimestamp": AS_OF}
-    world.add("fact_listings", *(fact(listing_id, **features, **repriced) for listing_id, features in odd.items()))
+    world.add(
+        "fact_listings", *(fact(listing_id, **features, **repriced) for listing_id, features in odd.items())
+    )
     after = dict(world.run(asking_price_baseline).select("listing_id", "estimated_price").collect())
     assert after == pytest.approx(before)

@@ -20,7 +20,11 @@ from tests.world import (
 
 def test_missing_listings_come_with_every_reason(world):
     world.add_catalog()
-    not_expected = [feed_record("C1"), feed_record("2", StandardStatus="Closed"), feed_record("3", LivingArea=None)]
+    not_expected = [
+        feed_record("C1"),
+        feed_record("2", StandardStatus="Closed"),
+        feed_record("3", LivingArea=None),
+    ]
     world.add(
         "landed_files",
         json_page(*map(feed_record, ["fine", "absent", "held", "held", "hidden", ""]), *not_expected),
@@ -45,15 +49,25 @@ def test_missing_listings_come_with_every_reason(world):
         ("edge", "missing", "unexplained"),
         ("extra", "surplus", None),
     )
-    assert world.verdict(job) == {"job": job.__name__, "as_of": "2024-01-31T00:00:00Z", "passed": False, "findings": 5}
+    assert world.verdict(job) == {
+        "job": job.__name__,
+        "as_of": "2024-01-31T00:00:00Z",
+        "passed": False,
+        "findings": 5,
+    }
 
     last_hour = world.run(job, lookback=timedelta(hours=1), grace=timedelta(0))
-    assert rows(last_hour, "listing_id") == rows(world.output(job, "findings/provider=oak"), "listing_id") == bag(("fresh",))
+    assert rows(last_hour, "listing_id") == bag(("fresh",))
+    assert rows(world.output(job, "findings/provider=oak"), "listing_id") == bag(("fresh",))
 
 
 def test_only_a_missing_agent_fails_the_roster(world):
     job = feed_checks.agent_roster_check
-    world.add("contacts", contact("1", full_name="Sam Vale", email="", office_name="A & B"), contact("2", full_name="Left"))
+    world.add(
+        "contacts",
+        contact("1", full_name="Sam Vale", email="", office_name="A & B"),
+        contact("2", full_name="Left"),
+    )
     world.add("landed_files", xml_page(["any"], ["Sam Vale", "", "", "", "A & B"], entity="agent"))
     assert rows(world.run(job), "full_name", "outcome") == bag(("Left", "surplus"))
     assert world.verdict(job)["passed"]
@@ -64,10 +78,20 @@ def test_only_a_missing_agent_fails_the_roster(world):
 
 
 def test_an_agent_key_needs_an_active_agent_of_its_own_provider(world):
-    world.add("contacts", contact("1"), contact("2", is_active=None), contact("3", "office"), contact("3", provider="elm"))
+    world.add(
+        "contacts",
+        contact("1"),
+        contact("2", is_active=None),
+        contact("3", "office"),
+        contact("3", provider="elm"),
+    )
     keys = {"a": "1", "b": "2", "c": "3", "d": "3", "e": ""}
-    world.add("landed_files", json_page(*(feed_record(each, ListAgentKeyNumeric=key) for each, key in keys.items())))
-    assert rows(world.run(feed_checks.feed_orphan_agents)) == bag(("oak", "2", 1, True), ("oak", "3", 2, False))
+    world.add(
+        "landed_files", json_page(*(feed_record(each, ListAgentKeyNumeric=key) for each, key in keys.items()))
+    )
+    assert rows(world.run(feed_checks.feed_orphan_agents)) == bag(
+        ("oak", "2", 1, True), ("oak", "3", 2, False)
+    )
 
 
 def test_a_page_that_lands_twice_does_not_complete_its_pull(world):
@@ -82,7 +106,10 @@ def test_a_page_that_lands_twice_does_not_complete_its_pull(world):
     )
     job = feed_audits.feed_pull_completeness
     assert rows(world.run(job)) == bag(
-        (1, 2, 0, 1, 2, 1, "short"), (2, 3, 1, 2, 2, 2, "complete"), (3, 1, 1, 0, None, 0, "failed"), (4, 1, 0, 1, 1, 2, "excess")
+        (1, 2, 0, 1, 2, 1, "short"),
+        (2, 3, 1, 2, 2, 2, "complete"),
+        (3, 1, 1, 0, None, 0, "failed"),
+        (4, 1, 0, 1, 1, 2, "excess"),
     )
     assert rows(world.output(job, "findings"), "pull_id") == bag((1,), (3,))
 
@@ -91,11 +118,15 @@ def test_income_records_replace_residential_ones_whatever_their_time(world):
     world.add(
         "landed_files",
         json_page(feed_record("1", ListPrice=None), feed_class="income", landed_at=NOON - minutes(60)),
-        json_page(feed_record("1"), feed_record("2", ListPrice=1), feed_record("2", ListPrice=2), feed_class=None),
+        json_page(
+            feed_record("1"), feed_record("2", ListPrice=1), feed_record("2", ListPrice=2), feed_class=None
+        ),
     )
     for _ in range(2):
         merged = world.run(feed_audits.feed_precedence_merge)
-        assert rows(merged, "listing_id", "feed_class", "price", "replaced") == bag(("1", "income", None, 1), ("2", None, 2.0, 1))
+        assert rows(merged, "listing_id", "feed_class", "price", "replaced") == bag(
+            ("1", "income", None, 1), ("2", None, 2.0, 1)
+        )
 
 
 def test_scope_drops_are_counted_and_kept_records_written(world):
@@ -111,7 +142,9 @@ def test_scope_drops_are_counted_and_kept_records_written(world):
     assert rows(world.run(job), "outcome", "records", "listings") == bag(
         ("kept", 2, 1), ("price", 1, 1), ("status", 1, 1), ("not_comparable", 1, 1)
     )
-    assert rows(world.output(job, "records/disposition=decoded/outcome=kept"), "listing_id") == bag(*[("kept",)] * 2)
+    assert rows(world.output(job, "records/disposition=decoded/outcome=kept"), "listing_id") == bag(
+        *[("kept",)] * 2
+    )
 
 
 def test_a_backfill_rerun_replaces_only_its_own_range(world):
@@ -123,12 +156,17 @@ def test_a_backfill_rerun_replaces_only_its_own_range(world):
         return datetime(2023, month, day, tzinfo=UTC)
 
     job = feed_audits.monthly_backfill
-    world.add("landed_files", history(("early", "02-14", ""), ("1", "03-01", "SOLD"), ("2", "03-20", ""), ("3", "04-02", "")))
+    world.add(
+        "landed_files",
+        history(("early", "02-14", ""), ("1", "03-01", "SOLD"), ("2", "03-20", ""), ("3", "04-02", "")),
+    )
     counts = world.run(job, start=at(2, 15), end=at(4, 23))
     assert rows(counts, "slice_start", "slice_end", "records", "off_market") == bag(
         (at(2, 15), at(3, 1), 0, 0), (at(3, 1), at(4, 1), 2, 1), (at(4, 1), at(4, 23), 1, 0)
     )
 
     world.add("landed_files", history(("late", "03-25", ""), ("outside", "04-03", "")))
-    assert rows(world.run(job, start=at(3, 10), end=at(4, 1)), "slice_start", "records") == bag((at(3, 10), 2))
+    assert rows(world.run(job, start=at(3, 10), end=at(4, 1)), "slice_start", "records") == bag(
+        (at(3, 10), 2)
+    )
     assert rows(world.output(job, "history"), "listing_id") == bag(("1",), ("2",), ("3",), ("late",))

@@ -46,8 +46,19 @@ def test_instants_need_the_exact_format(spark):
 
 
 def test_json_must_be_one_whole_value(spark):
-    damaged = ['{"a": "x"', '{"a": "x"} tail', '{"a": "x"}}', '{"a": "x"}{"a": "y"}', "{'a': 'x'}", "[]", "", None]
-    assert_reads(spark, read_json("text", "struct<a: string>"), {' {"a": "x"}\n': {"a": "x"}} | dict.fromkeys(damaged))
+    damaged = [
+        '{"a": "x"',
+        '{"a": "x"} tail',
+        '{"a": "x"}}',
+        '{"a": "x"}{"a": "y"}',
+        "{'a': 'x'}",
+        "[]",
+        "",
+        None,
+    ]
+    assert_reads(
+        spark, read_json("text", "struct<a: string>"), {' {"a": "x"}\n': {"a": "x"}} | dict.fromkeys(damaged)
+    )
 
 
 def test_local_times(spark):
@@ -66,7 +77,9 @@ def test_local_times(spark):
 def test_clock_texts(spark):
     one_pm = dict.fromkeys(["13:00", "13:00:59", "1:00PM", "01:00PM", "1:00 pm"], 780)
     unreadable = dict.fromkeys(["25:00", "13:60", "13:00PM", "0:30AM", "noon", "1", "", None])
-    assert_reads(spark, read_clock("text"), one_pm | {"12:30AM": 30, "12:30PM": 750, "9:05": 545} | unreadable)
+    assert_reads(
+        spark, read_clock("text"), one_pm | {"12:30AM": 30, "12:30PM": 750, "9:05": 545} | unreadable
+    )
 
 
 def test_time_labels_show_a_shared_half_of_the_day_once(spark):
@@ -112,7 +125,9 @@ def test_days_ignore_the_session_zone_and_daylight_saving(spark):
 
 
 def test_text_clean_up(spark):
-    assert_reads(spark, squeeze_spaces("text"), {"  1   Main St ": "1 Main St", "\ta\t\tb": "\ta\t\tb", None: None})
+    assert_reads(
+        spark, squeeze_spaces("text"), {"  1   Main St ": "1 Main St", "\ta\t\tb": "\ta\t\tb", None: None}
+    )
     assert_reads(spark, first_non_empty("text", F.lit("next")), {"": "next", None: "next", " ": " "})
 
 

@@ -46,7 +46,8 @@ def test_a_long_chain_and_a_long_loop_take_few_passes(spark, monkeypatch):
     loop = [(10_000 + node, 10_000 + (node + 1) % 2_000) for node in range(2_000)]
     followed = follow_pointers(frame(spark, "node int, target int", chain + loop))
     assert rows(followed) == bag(
-        *((node, 3_000, 3_000 - node, False) for node, _ in chain), *((node, None, None, True) for node, _ in loop)
+        *((node, 3_000, 3_000 - node, False) for node, _ in chain),
+        *((node, None, None, True) for node, _ in loop),
     )
     assert len(passes) <= 5
 

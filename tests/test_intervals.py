@@ -22,8 +22,17 @@ def test_slices_are_clipped_and_leave_no_gap():
 
 def test_a_slice_holds_its_start_but_not_its_end(spark):
     tick = timedelta(microseconds=1)
-    starts = {START - tick: None, START: START, FEBRUARY - tick: NEW_YEAR, FEBRUARY: FEBRUARY, END: None, None: None}
-    assert evaluate(spark, slice_start("at", START, END), "at timestamp", list(zip(starts))) == list(starts.values())
+    starts = {
+        START - tick: None,
+        START: START,
+        FEBRUARY - tick: NEW_YEAR,
+        FEBRUARY: FEBRUARY,
+        END: None,
+        None: None,
+    }
+    assert evaluate(spark, slice_start("at", START, END), "at timestamp", list(zip(starts))) == list(
+        starts.values()
+    )
 
 
 @pytest.mark.parametrize("width", [1, 7, 1_000])
@@ -33,7 +42,9 @@ def test_uncovered_points_match_trying_every_span(spark, width):
     lows = [chance.randint(-60, 60) for _ in range(25)]
     spans = [(chance.choice("abz"), low, low + chance.randint(-3, 16)) for low in lows]
     expected = {
-        (key, at) for key, at in points if not any(key == own and low <= at <= high for own, low, high in spans)
+        (key, at)
+        for key, at in points
+        if not any(key == own and low <= at <= high for own, low, high in spans)
     }
     found = uncovered_points(
         frame(spark, "key string, at bigint", points),

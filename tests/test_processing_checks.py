@@ -24,7 +24,11 @@ from tests.world import (
 def test_an_untouched_row_neither_counts_nor_hides_an_older_one(world):
     untouched = dict.fromkeys(["is_app_primary", *(f"{stage}_timestamp" for stage in STAGES)])
     world.add_catalog()
-    world.add("mirror_properties", *map(mirror_row, ["fine", "missing", "broken"]), mirror_row("lost", city="springvale"))
+    world.add(
+        "mirror_properties",
+        *map(mirror_row, ["fine", "missing", "broken"]),
+        mirror_row("lost", city="springvale"),
+    )
     world.add(
         "metadata_tracking",
         tracking_row("fine"),
@@ -33,7 +37,9 @@ def test_an_untouched_row_neither_counts_nor_hides_an_older_one(world):
     )
     job = tracking_checks.mirror_vs_tracking_audit
     assert rows(world.run(job), "listing_id", "outcome", "null_marks") == bag(
-        ("missing", "missing", None), ("lost", "unknown_city", None), ("broken", "broken", "is_app_primary,enrichment_timestamp")
+        ("missing", "missing", None),
+        ("lost", "unknown_city", None),
+        ("broken", "broken", "is_app_primary,enrichment_timestamp"),
     )
     assert rows(world.run(job, start=NOON)) == bag()
     assert world.verdict(job)["passed"]
@@ -56,11 +62,20 @@ def test_stage_order_flags(world):
 
 
 def test_each_provider_is_held_to_its_own_rules(world):
-    own_rules = {"gates": [{"gate": "mark", "field": "pool"}], "field_map": [{"field": "pool", "own_name": "X_Pool"}]}
+    own_rules = {
+        "gates": [{"gate": "mark", "field": "pool"}],
+        "field_map": [{"field": "pool", "own_name": "X_Pool"}],
+    }
     world.add("providers", provider("oak"), provider("elm", **own_rules))
-    records = [envelope("1", x_pool=False), envelope("2", zip_code="90001-1"), envelope("3", state="NV", listing_price=5)]
+    records = [
+        envelope("1", x_pool=False),
+        envelope("2", zip_code="90001-1"),
+        envelope("3", state="NV", listing_price=5),
+    ]
     world.add("landed_files", *(raw_file(*records, provider=code) for code in ("oak", "elm")))
-    world.add("landed_files", raw_file({"data": None}, provider=None), raw_file(*records, file_path="a_TEST.json"))
+    world.add(
+        "landed_files", raw_file({"data": None}, provider=None), raw_file(*records, file_path="a_TEST.json")
+    )
     job = stage_checks.landing_validation
     assert rows(world.run(job), "provider", "listing_id", "outcome", "broken_fields") == bag(
         ("oak", "1", "accepted", None),
@@ -78,7 +93,9 @@ def test_a_stage_is_recomputed_from_the_last_envelope_only(world):
     world.add("places", place(3, place_name="SPRINGVALE"))
     world.add(
         "landed_files",
-        raw_file(envelope("rejected later"), envelope("tidied", listing_price=1), landed_at=NOON - minutes(1)),
+        raw_file(
+            envelope("rejected later"), envelope("tidied", listing_price=1), landed_at=NOON - minutes(1)
+        ),
         raw_file(
             envelope("rejected later", state="NV"),
             envelope("tidied", display_address=" 1  Main St ", city="SPRINGVALE"),

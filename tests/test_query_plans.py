@@ -21,12 +21,17 @@ IN_FULL = {"spark.sql.maxMetadataStringLength": "10000", "spark.sql.debug.maxToS
 def shuffled_columns(df):
     """The column names that enter each shuffle."""
     formatted = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
-    return [set(re.findall(r"(\w+)#", line)) for line in re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", formatted)]
+    return [
+        set(re.findall(r"(\w+)#", line))
+        for line in re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", formatted)
+    ]
 
 
 def test_filters_on_decoded_records_do_not_parse_again(world):
     world.add_catalog()
-    files, providers = (read_table(world.spark, str(world.data_dir), name) for name in ("landed_files", "providers"))
+    files, providers = (
+        read_table(world.spark, str(world.data_dir), name) for name in ("landed_files", "providers")
+    )
     decoders = [
         (listing_records(files), is_comparable()),
         (envelope_records(files, providers, gated=True), has_key()),
@@ -51,7 +56,15 @@ def test_provider_choice_and_nested_columns_reach_the_scan(world):
 def test_rules_are_judged_before_the_shuffle(world):
     world.add_catalog()
     assert shuffled_columns(world.run(JOBS["mirror_eligibility"])) == [
-        {"provider", "listing_id", "mls_update_date", "last_update_date", "failed_rule", "eligible_v1", "eligible_v2"}
+        {
+            "provider",
+            "listing_id",
+            "mls_update_date",
+            "last_update_date",
+            "failed_rule",
+            "eligible_v1",
+            "eligible_v2",
+        }
     ]
 
 

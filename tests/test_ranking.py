@@ -13,7 +13,9 @@ from tests.helpers import AT_SCALE, bag, frame, plan, rows, settings
 
 
 def test_null_times_lose_both_ways(spark):
-    versions = frame(spark, "key string, at int, seq int", [("a", None, 9), ("a", 1, 1), ("a", 2, None), ("a", 2, 1)])
+    versions = frame(
+        spark, "key string, at int, seq int", [("a", None, 9), ("a", 1, 1), ("a", 2, None), ("a", 2, 1)]
+    )
     assert rows(latest_per_key(versions, ["key"], ["at", "seq"])) == bag(("a", 2, 1))
     assert rows(earliest_per_key(versions, ["key"], ["at", "seq"])) == bag(("a", 1, 1))
 
@@ -66,4 +68,6 @@ def test_a_later_frame_replaces_the_whole_record(spark):
 
 def test_versions_are_counted_and_undated_ones_come_last(spark):
     versions = frame(spark, "key string, at int", [("a", None), ("a", 2), ("a", 1), ("a", 2)])
-    assert rows(order_versions(versions, ["key"], ["at"])) == bag(("a", 1, 1, 1), ("a", 2, 2, 2), ("a", None, 1, 3))
+    assert rows(order_versions(versions, ["key"], ["at"])) == bag(
+        ("a", 1, 1, 1), ("a", 2, 2, 2), ("a", None, 1, 3)
+    )

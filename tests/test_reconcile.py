@@ -25,7 +25,9 @@ def keys(spark, values):
 
 def test_the_mask_excuses_only_missing_keys(spark):
     labelled = reconcile_keys(keys(spark, "abc"), keys(spark, "aad"), ["key"], keys(spark, "acdz"))
-    assert rows(labelled) == bag(("a", "matched", 2), ("b", "missing", 0), ("c", "masked", 0), ("d", "surplus", 1))
+    assert rows(labelled) == bag(
+        ("a", "matched", 2), ("b", "missing", 0), ("c", "masked", 0), ("d", "surplus", 1)
+    )
 
 
 @pytest.mark.parametrize("seed", range(3))
@@ -34,7 +36,11 @@ def test_key_comparisons_agree_with_sets_in_both_directions(spark, seed):
     one, other = (chance.choices("abcdefghijklmnop", k=14) for _ in range(2))
     for source, target in ((one, other), (other, one), (one, one)):
         left, right = keys(spark, source).repartition(seed + 1), keys(spark, target)
-        outcomes = {"matched": {*source} & {*target}, "missing": {*source} - {*target}, "surplus": {*target} - {*source}}
+        outcomes = {
+            "matched": {*source} & {*target},
+            "missing": {*source} - {*target},
+            "surplus": {*target} - {*source},
+        }
         expected = [(key, outcome, target.count(key)) for outcome, found in outcomes.items() for key in found]
         assert rows(reconcile_keys(left, right, ["key"])) == bag(*expected)
         assert rows(keys_except(left.distinct(), right, ["key"])) == bag(*zip(outcomes["missing"]))
@@ -64,14 +70,19 @@ def test_fields_tell_null_from_empty(spark):
     actual = frame(spark, schema, [("same", None, None), ("both", "", 2), ("new", None, None)])
     led = bag(("both", "name", None, ""), ("both", "n", "1", "2"), ("gone", "missing", None, None))
     assert rows(reconcile_fields(expected, actual, ["key"], ["name", "n"], surplus=False)) == led
-    assert rows(reconcile_fields(expected, actual, ["key"], ["name", "n"])) == led + bag(("new", "surplus", None, None))
+    assert rows(reconcile_fields(expected, actual, ["key"], ["name", "n"])) == led + bag(
+        ("new", "surplus", None, None)
+    )
 
 
 def test_multisets_with_the_same_members_can_differ(spark):
     source = frame(spark, "key string, value int", [("a", 1), ("a", 1), ("a", 2), ("b", None), ("c", 1)])
     target = frame(spark, "key string, value int", [("a", 1), ("a", 2), ("a", 2), ("b", None), ("d", None)])
     assert rows(reconcile_multisets(source, target, ["key"], ["value"])) == bag(
-        ("a", 3, 3, False, False), ("b", 1, 1, True, True), ("c", 1, 0, False, False), ("d", 0, 1, False, False)
+        ("a", 3, 3, False, False),
+        ("b", 1, 1, True, True),
+        ("c", 1, 0, False, False),
+        ("d", 0, 1, False, False),
     )
 
 

@@ -43,7 +43,9 @@ def strictly_inside(point, ring):
 @pytest.mark.parametrize("path", [{}, AT_SCALE], ids=["broadcast", "shuffled"])
 def test_polygons_of_any_shape_and_size(spark, path):
     chance = random.Random(11)
-    tangled = [[(chance.randint(-6, 6), chance.randint(-6, 6)) for _ in range(corners)] for corners in (3, 5, 8, 12)]
+    tangled = [
+        [(chance.randint(-6, 6), chance.randint(-6, 6)) for _ in range(corners)] for corners in (3, 5, 8, 12)
+    ]
     concave = [(-5, -5), (-1, -5), (-1, -1), (-3, -4), (-5, -1)]
     vast = [(1, -10**6), (10**6, 0), (1, 10**6)]
     rings = [concave, SQUARE, SQUARE[::-1], [(0, 0), (1, 1), (2, 2)], *tangled, vast]
@@ -59,6 +61,15 @@ def test_polygons_of_any_shape_and_size(spark, path):
 
 def test_unusable_rings_and_coordinates_match_nothing(spark):
     nan, far = float("nan"), float("inf")
-    rings = [None, [], SQUARE[:2], [*SQUARE, None], [*SQUARE, (None, 1)], [*SQUARE, (nan, 1)], [(1, 1)] * 3, SQUARE]
+    rings = [
+        None,
+        [],
+        SQUARE[:2],
+        [*SQUARE, None],
+        [*SQUARE, (None, 1)],
+        [*SQUARE, (nan, 1)],
+        [(1, 1)] * 3,
+        SQUARE,
+    ]
     points = [(2, 2), (None, 2), (2, None), (nan, 2), (far, -far), (1e300, 1e300)]
     assert rows(locate(spark, points, rings)) == bag((0, 1, 7), *((n, 0, None) for n in range(1, 6)))

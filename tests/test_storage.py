@@ -89,7 +89,9 @@ def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
     def session(master):
-        return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+        return SimpleNamespace(
+            conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        )
 
     assert shared_folder(session("local[2]"))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

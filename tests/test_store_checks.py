@@ -26,7 +26,9 @@ from tests.world import (
 def test_the_gate_takes_providers_and_limits(world):
     world.add_catalog(provider("oak"), provider("silent"))
     world.add("fact_listings", *map(fact, ["fine", "fine too", "bare", "lost"]))
-    world.add("serving_listings", *map(document, ["fine", "fine too", "extra"]), document("bare", assets=None))
+    world.add(
+        "serving_listings", *map(document, ["fine", "fine too", "extra"]), document("bare", assets=None)
+    )
     job = serving_checks.serving_alignment_gate
     assert rows(world.run(job, max_ratio_pct=75)) == bag(
         ("oak", 4, 1, 1, 1, 75.0, True), ("silent", 0, 0, 0, 0, None, False), ("ALL", 4, 1, 1, 1, 75.0, False)
@@ -51,14 +53,18 @@ def test_the_newest_indexed_document_speaks_for_a_listing(world):
         document("2", document_id="a"),
         document("2", document_id="b", listing_status="PENDING"),
     )
-    assert rows(world.run(serving_checks.warehouse_vs_serving_listings)) == bag(("oak", "2", "status", "Active", "PENDING"))
+    assert rows(world.run(serving_checks.warehouse_vs_serving_listings)) == bag(
+        ("oak", "2", "status", "Active", "PENDING")
+    )
 
 
 def test_a_listing_without_delivered_photos_expects_none(world):
     world.add("fact_listings", fact("1", listingkeynumeric=1))
     world.add("dim_photos", photo(1, provider="elm"), photo(1, delivery_code=404), photo(1, mediaurl=None))
     world.add("serving_listings", document("1"))
-    assert rows(world.run(serving_checks.warehouse_vs_serving_photos)) == bag(("oak", "1", "too_many", 0, 3, 3))
+    assert rows(world.run(serving_checks.warehouse_vs_serving_photos)) == bag(
+        ("oak", "1", "too_many", 0, 3, 3)
+    )
 
 
 def test_contacts_come_from_the_latest_active_versions(world):
@@ -70,7 +76,9 @@ def test_contacts_come_from_the_latest_active_versions(world):
         contact("a", full_name="Inactive", is_active=False, mls_update_date=AS_OF),
         contact("o", "office"),
     )
-    world.add("fact_listings", fact("1", agentkeynumeric="a", officekeynumeric="o"), fact("2", agentkeynumeric="a"))
+    world.add(
+        "fact_listings", fact("1", agentkeynumeric="a", officekeynumeric="o"), fact("2", agentkeynumeric="a")
+    )
     world.add("serving_listings", document("1"), document("2"))
     assert rows(world.run(serving_checks.warehouse_vs_serving_contacts)) == bag(
         ("oak", "1", "agent_phone", "555-0100", ""), ("oak", "2", "surplus", None, None)
@@ -79,10 +87,19 @@ def test_contacts_come_from_the_latest_active_versions(world):
 
 def test_one_providers_zips_do_not_count_against_another(world):
     flags = [("1", False), ("1", True), ("2", None), ("3", True), ("idle", True)]
-    world.add("places", *(place(n, kind="zip", place_name=code, is_enabled=flag) for n, (code, flag) in enumerate(flags)))
+    world.add(
+        "places",
+        *(place(n, kind="zip", place_name=code, is_enabled=flag) for n, (code, flag) in enumerate(flags)),
+    )
     listed = [("1", True), ("1", None), ("2", False), ("3", False), ("4", True)]
-    world.add("serving_listings", *(document(None, zip_code=code, in_service_area=flag) for code, flag in listed))
-    world.add("serving_listings", document("x", provider="elm", zip_code="1"), document("y", zip_code="idle", to_index=False))
+    world.add(
+        "serving_listings", *(document(None, zip_code=code, in_service_area=flag) for code, flag in listed)
+    )
+    world.add(
+        "serving_listings",
+        document("x", provider="elm", zip_code="1"),
+        document("y", zip_code="idle", to_index=False),
+    )
     job = serving_checks.zip_coverage_check
     assert rows(world.run(job), "provider", "zip_code", "outcome", "misaligned_pct") == bag(
         ("oak", "1", "aligned", 75.0),
@@ -105,9 +122,13 @@ def test_portal_rows_are_matched_by_id_within_their_region(world):
     )
     world.add("serving_listings", document("found", provider=None, listing_status=None))
     world.add("fact_listings", fact("held", is_filter=True), fact("held", provider="elm", zipcode=None))
-    assert rows(world.run(portal_checks.portal_missing_trace), "region_key", "listing_id", "warehouse_listings", "reason") == bag(
+    traced = world.run(portal_checks.portal_missing_trace)
+    assert rows(traced, "region_key", "listing_id", "warehouse_listings", "reason") == bag(
         ("Lake", "held", 2, "zip"),
-        *((region, each, 0, "not_in_warehouse") for region, each in [("Lake", "a"), ("Lake", "b"), ("A2", "found")]),
+        *(
+            (region, each, 0, "not_in_warehouse")
+            for region, each in [("Lake", "a"), ("Lake", "b"), ("A2", "found")]
+        ),
     )
     assert rows(world.run(portal_checks.portal_oldest_missing)) == bag(
         ("county", "Lake", "oak", 2, "a", 9, "1 Elm St, , 90001"), ("city", "A2", "", 1, "NA", 0, "NA")
@@ -122,7 +143,11 @@ def test_mirror_differences_warn_and_keyless_documents_fail(world):
     world.add_catalog()
     unsettled = mirror_row("unsettled", mls_update_date=AS_OF - minutes(300))
     world.add("mirror_properties", *map(mirror_row, ["twice", "lost", "copy"]), unsettled)
-    world.add("metadata_tracking", tracking_row("copy", is_app_primary=False), tracking_row("lost", is_app_primary=None))
+    world.add(
+        "metadata_tracking",
+        tracking_row("copy", is_app_primary=False),
+        tracking_row("lost", is_app_primary=None),
+    )
     world.add("serving_listings", *map(document, ["twice", "twice"]), document("extra", site=None))
     world.add("serving_listings", document("own", listing_type="OWN"))
     job = mirror_checks.mirror_vs_serving_verdict
@@ -145,7 +170,9 @@ def test_open_houses_are_compared_one_by_one(world):
     in_dates = {"fromtime": "00:00", "fromdate": "2024-02-03 09:00:00", "todate": "2024-02-03T12:30:00"}
     world.add_catalog()
     world.add("mirror_properties", *map(mirror_row, outcomes))
-    world.add("metadata_tracking", *(tracking_row(each, is_app_primary=False) for each in ("masked", "surplus")))
+    world.add(
+        "metadata_tracking", *(tracking_row(each, is_app_primary=False) for each in ("masked", "surplus"))
+    )
     world.add(
         "open_houses",
         *map(open_house, ["match", "match", "missing", "wrong", "masked"]),

@@ -58,7 +58,11 @@ def test_a_continuous_job_picks_up_new_files_until_it_is_stopped(world):
     commits = world.output_dir / "stream_landing_validation" / "checkpoints" / "daily_counts" / "commits"
 
     def counted():
-        return any(progress.stateOperators and progress.numInputRows for query in active() for progress in query.recentProgress)
+        return any(
+            progress.stateOperators and progress.numInputRows
+            for query in active()
+            for progress in query.recentProgress
+        )
 
     def active():
         return world.spark.streams.active
@@ -90,7 +94,8 @@ def test_prediction_counts_resume_and_set_faults_aside(world):
     world.add("offer_predictions", prediction("fine"), prediction("unpriced", price_prediction=None))
     counts = world.run(stream_prediction_faults, files_per_batch=1)
     assert rows(counts) == bag((TODAY, 4, 2, 1, 0.5), (date(1969, 12, 31), 1, 0, 0, 0.0))
-    assert rows(world.output(stream_prediction_faults, "faulty_predictions"), "external_id", "reasons") == bag(
+    set_aside = world.output(stream_prediction_faults, "faulty_predictions")
+    assert rows(set_aside, "external_id", "reasons") == bag(
         ("both", ["no_price", "curve"]), ("undated", ["undated"]), ("unpriced", ["no_price"])
     )
 
@@ -98,8 +103,12 @@ def test_prediction_counts_resume_and_set_faults_aside(world):
 def test_an_old_version_that_arrives_late_changes_nothing(world):
     world.add("mirror_properties", mirror_row("kept"), mirror_row("replaced"), mirror_row(""))
     world.run(stream_mirror_upsert, compact_every=2)
-    world.add("mirror_properties", mirror_row("replaced", city=None, last_update_date=AS_OF), mirror_row(None))
-    world.add("mirror_properties", mirror_row("kept", city="Old", mls_update_date=None), mirror_row("replaced"))
+    world.add(
+        "mirror_properties", mirror_row("replaced", city=None, last_update_date=AS_OF), mirror_row(None)
+    )
+    world.add(
+        "mirror_properties", mirror_row("kept", city="Old", mls_update_date=None), mirror_row("replaced")
+    )
     current = world.run(stream_mirror_upsert, files_per_batch=1, compact_every=2)
     assert rows(current, "listing_id", "city") == bag(("kept", "Springvale"), ("replaced", None))
     assert world.output(stream_mirror_upsert, "keyless").count() == 2
@@ -109,7 +118,9 @@ def test_a_partitioned_table_can_be_streamed(world, tmp_path):
     world.add("mirror_properties", mirror_row("1"))
     table = read_table(world.spark, str(world.data_dir), "mirror_properties")
     table.write.partitionBy("provider").parquet(str(tmp_path / "split" / "mirror_properties.parquet"))
-    assert rows(stream_mirror_upsert(world.spark, str(tmp_path / "split")), "provider", "listing_id") == bag(("oak", "1"))
+    assert rows(
+        stream_mirror_upsert(world.spark, str(tmp_path / "split")), "provider", "listing_id"
+    ) == bag(("oak", "1"))
 
 
 def add_loads_around_the_deadline(world):
@@ -137,7 +148,9 @@ def test_the_watermarked_join_agrees_once_time_has_moved_on(world):
     unmet = add_loads_around_the_deadline(world)
     world.add("landed_files", json_page(feed_record("later", ModificationTimestamp=iso_text(AS_OF))))
     world.add("fact_listings", fact("later", modificationtimestamp=AS_OF, dw_update_time=AS_OF))
-    files, facts = (stream_table(world.spark, str(world.data_dir), name) for name in ("landed_files", "fact_listings"))
+    files, facts = (
+        stream_table(world.spark, str(world.data_dir), name) for name in ("landed_files", "fact_listings")
+    )
     alerts = unmet_within_watermark(feed_changes(files), facts, lateness=minutes(60))
     writer = alerts.writeStream.option("checkpointLocation", str(world.output_dir / "checkpoint"))
     writer.trigger(availableNow=True).start(str(world.output_dir / "alerts")).awaitTermination()
@@ -152,14 +165,18 @@ def test_alerts_wait_for_the_deadline_and_late_loads_withdraw_them(world):
     world.add("landed_files", json_page(*map(feed_record, ["prompt", "slow", "lost"])))
     assert standing(input_ends=False) == bag()
 
-    world.add("fact_listings", fact("prompt"), fact("ahead", modificationtimestamp=AS_OF, dw_update_time=AS_OF))
+    world.add(
+        "fact_listings", fact("prompt"), fact("ahead", modificationtimestamp=AS_OF, dw_update_time=AS_OF)
+    )
     assert standing(input_ends=False) == bag(("slow",), ("lost",))
 
     world.add("fact_listings", fact("slow"))
     late = [feed_record(each, ModificationTimestamp=iso_text(before_midnight)) for each in ("ahead", "last")]
     world.add("landed_files", json_page(*late, feed_record("prompt"), feed_record("lost")))
     assert standing() == bag(("lost",), ("last",))
-    assert rows(world.output(stream_missing_after_grace, "alerts"), "listing_id") == bag(("slow",), ("lost",), ("last",))
+    assert rows(world.output(stream_missing_after_grace, "alerts"), "listing_id") == bag(
+        ("slow",), ("lost",), ("last",)
+    )
     assert rows(world.output(stream_missing_after_grace, "withdrawn"), "listing_id") == bag(("slow",))
 
 

@@ -24,7 +24,9 @@ def test_every_monitor_passes_when_all_stores_agree(world):
     world.add_catalog()
     world.add_healthy("1", "2")
     verdicts = world.run(suite.monitor_suite_run, monitors=["all"], parallel=6)
-    assert rows(verdicts, "monitor", "passed", "findings") == bag(*((name, True, 0) for name in suite.MONITORS))
+    assert rows(verdicts, "monitor", "passed", "findings") == bag(
+        *((name, True, 0) for name in suite.MONITORS)
+    )
     assert world.verdict(suite.monitor_suite_run)["passed"]
 
 
@@ -41,7 +43,9 @@ def test_a_stopped_run_resumes_with_the_unfinished_monitors(world, monkeypatch):
     with pytest.raises(ExceptionGroup, match="007"):
         run_with_broken(PAIR[1])
     verdicts = run_with_broken(PAIR[0])
-    assert rows(verdicts, "run_id", "monitor", "passed", "findings") == bag(("007", PAIR[0], False, 1), ("007", PAIR[1], True, 0))
+    assert rows(verdicts, "run_id", "monitor", "passed", "findings") == bag(
+        ("007", PAIR[0], False, 1), ("007", PAIR[1], True, 0)
+    )
     assert rows(stored_findings(world)) == bag(("007", PAIR[0], "oak", "extra", "surplus"))
     assert world.verdict(suite.monitor_suite_run)["failed_monitors"] == 1
 
@@ -55,7 +59,9 @@ def test_runs_for_other_providers_are_stored_side_by_side(world):
     for code in ("oak", "elm"):
         world.choose(providers=[code])
         assert world.run(suite.monitor_suite_run, monitors=PAIR[:1]).count() == 1
-    assert rows(stored_findings(world), "run_id", "subject") == bag(("20240131T000000Z-oak", "1"), ("20240131T000000Z-elm", "2"))
+    assert rows(stored_findings(world), "run_id", "subject") == bag(
+        ("20240131T000000Z-oak", "1"), ("20240131T000000Z-elm", "2")
+    )
 
 
 def test_mistaken_arguments_are_refused(world):
@@ -80,7 +86,9 @@ def test_job_parameters_become_typed_flags():
     def parse(*words):
         return cli.build_parser().parse_args([*words, "--data", "in", "--output", "out"])
 
-    stream = parse("stream_missing_after_grace", "--every", "90s", "--no-input-ends", "--files-per-batch", "5")
+    stream = parse(
+        "stream_missing_after_grace", "--every", "90s", "--no-input-ends", "--files-per-batch", "5"
+    )
     assert (stream.every, stream.input_ends, stream.files_per_batch) == (timedelta(seconds=90), False, 5)
     assert parse("tracking_gate", "--start", "2024-01-02T03:04").start == datetime(2024, 1, 2, 3, 4)
     assert parse("findings_store", "--days-back", "2", "1").days_back == [2, 1]
