@@ -76,12 +76,11 @@ def sql_statements() -> dict[str, str]:
     ``latest_facts``, have their own files under ``plans/sql/terms`` and are prepended as needed.
     """
     queries = _sql_files("plans", "sql") | _sql_files("streaming", "sql")
-    return {name: _with_terms(query) for name, query in sorted(queries.items())}
+    terms = _sql_files("plans", "sql", "terms") | queries
+    return {name: _with_terms(query, terms) for name, query in sorted(queries.items())}
 
 
-def _with_terms(query: str) -> str:
-    terms = _sql_files("plans", "sql", "terms")
-
+def _with_terms(query: str, terms: dict[str, str]) -> str:
     def needed(sql: str) -> list[str]:
         named = [name for name in re.findall(r"(?:FROM|JOIN)\s+(\w+)", sql) if name in terms]
         return [term for name in named for term in (*needed(terms[name]), name)]

@@ -63,6 +63,7 @@ def build_parser() -> argparse.ArgumentParser:
     common.add_argument("--output", required=True, help="the job writes under <output>/<job>/")
     common.add_argument("--as-of", type=datetime.fromisoformat, help="ISO time, UTC; default: now")
     common.add_argument("--providers", nargs="+", default=(), help="provider codes; default: all")
+    common.add_argument("--landed-since", type=datetime.fromisoformat, help="skip files of earlier days")
     common.add_argument("--show", type=int, default=20, help="result rows to print")
     common.add_argument("--no-result", action="store_true", help="write only the job's own tables")
     common.add_argument("--master", help="Spark master; default: that of spark-submit")
@@ -74,7 +75,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
-        about = inspect.getdoc(job)
+        about = re.sub(r":\w+:(?=`)|`", "", inspect.getdoc(job))
         command = commands.add_parser(
             name,
             parents=[common],
@@ -95,7 +96,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     job = JOBS[arguments.job]
     as_of = arguments.as_of or datetime.now(UTC).replace(microsecond=0)
-    options = Options(as_of, tuple(arguments.providers), arguments.output)
+    options = Options(as_of, tuple(arguments.providers), arguments.output, arguments.landed_since)
     values = {parameter.name: getattr(arguments, parameter.name) for parameter in _parameters(job)}
 
     spark = build_session(arguments.master)

@@ -55,6 +55,12 @@ def in_window(
     return inside
 
 
+def from_epoch_seconds(seconds: ColumnOrName) -> Column:
+    """A timestamp from epoch seconds; null for a number outside the years 1 to 9999."""
+    plausible = column(seconds).between(epoch_seconds(datetime.min), epoch_seconds(datetime.max) - 1)
+    return F.when(plausible, F.timestamp_seconds(seconds))
+
+
 def day_of_millis(millis: ColumnOrName, utc_offset: timedelta = timedelta(0)) -> Column:
     """The day of an epoch-millisecond time at a fixed offset from UTC, with no daylight saving."""
     local = column(millis).cast("double") + utc_offset / timedelta(milliseconds=1)

@@ -101,7 +101,7 @@ def recent_feed_report(
     """Break the recently changed feed listings down by what became of them in the warehouse.
 
     A listing is aligned or counts under its first reason, per provider and for ``ALL``. Writes
-    ``report`` and fails unless every listing is aligned.
+    ``report`` and fails unless there are listings and all of them are aligned.
     """
     run = Run(spark, data_dir, options, "recent_feed_report")
     outcome = F.col("outcome")
@@ -113,7 +113,7 @@ def recent_feed_report(
     share = percent("listings", F.sum("listings").over(Window.partitionBy("provider")))
     counts = rollup_findings(fates, ["outcome"], ["provider"], "listings")
     report = run.write("report", counts.select("provider", "outcome", "listings", share.alias("share_pct")))
-    run.conclude(report, F.count_if(outcome != "aligned") == 0)
+    run.conclude(report, F.bool_and(outcome == "aligned"))
     return report
 
 

@@ -1,13 +1,12 @@
 """Jobs that turn landed files and exports into typed tables."""
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.functions.text import blank_to_null
-from plumbline.functions.times import in_window, start_of_day, utc_day
+from plumbline.functions.times import from_epoch_seconds, utc_day
 from plumbline.listings.regions import REGION
 from plumbline.listings.serving import project_documents
 from plumbline.operators.ranking import number_rows
@@ -84,27 +83,23 @@ def portal_csv_ingest(spark: SparkSession, data_dir: str, options: Options = DEF
     return run.screen(rows, [*_RECORD, *REGION, *PORTAL_FIELDS, "outcome"], by=["region_type"])
 
 
-def raw_envelope_ingest(
-    spark: SparkSession, data_dir: str, options: Options = DEFAULTS, *, since: datetime | None = None
-) -> DataFrame:
+def raw_envelope_ingest(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Load the raw envelopes of all providers into one typed table with standard field names.
 
-    Writes ``records`` by provider and landing day, with unreadable files in quarantine. With
-    ``since``, only that day and the later ones are loaded again, and the earlier ones stay.
+    Writes ``records`` by provider and landing day, with unreadable files in quarantine. With the
+    option ``landed_since``, only those days are loaded again and the earlier ones stay.
 
     The files are first sorted into even ranges, so a busy day is shared among tasks and a quiet one
     is not scattered over many small files.
     """
     run = Run(spark, data_dir, options, "raw_envelope_ingest")
-    files = (
-        raw_files(run.table("landed_files"))
-        .where(in_window("landed_at", since and start_of_day(since), closed="left"))
-        .repartitionByRange(run.write_tasks, "provider", "landed_at", "file_path")
+    files = raw_files(run.table("landed_files")).repartitionByRange(
+        run.write_tasks, "provider", "landed_at", "file_path"
     )
     by = ["provider", "landed_day"]
     columns = [*_RECORD, *by, "flow", *ENVELOPE_FIELDS]
     envelopes = envelope_records(files, run.table("providers"))
-    return run.screen(envelopes, columns, by=by, keep_other_partitions=since is not None)
+    return run.screen(envelopes, columns, by=by, keep_other_partitions=options.landed_since is not None)
 
 
 def quarantine_report(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -179,8 +174,8 @@ def serving_export_flatten(
         "price",
         "address1",
         "zip_code",
-        F.timestamp_seconds("list_date").alias("listed_at"),
-        F.timestamp_seconds("updated_at").alias("changed_at"),
+        from_epoch_seconds("list_date").alias("listed_at"),
+        from_epoch_seconds("updated_at").alias("changed_at"),
         "photo_count",
         "event_count",
         "agent.agent_name",

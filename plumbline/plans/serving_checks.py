@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.logic import fails, first_label, percent
 from plumbline.functions.text import non_empty
+from plumbline.functions.times import in_window
 from plumbline.listings.contacts import INLINE_CONTACTS, join_agent_office
 from plumbline.listings.keys import LISTING, keyed
 from plumbline.listings.places import zip_coverage, zip_service_flags
@@ -39,13 +40,17 @@ def _indexed(run: Run) -> DataFrame:
     return newest_documents(run.table("serving_listings"), is_indexed())
 
 
-def _reconcile_serving(run: Run) -> DataFrame:
+def _reconcile_serving(run: Run, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
     """Servable and indexed listings side by side, with both statuses and the served photo count."""
     servable = filter_publishable(run.table("fact_listings"), "servable")
+    windowed = start is not None or end is not None
+    if windowed:
+        servable = servable.where(in_window("modificationtimestamp", start, end))
     return align(
         servable.select(*LISTING, F.col("house_status").alias("warehouse_status")),
         _indexed(run).select(*LISTING, F.col("listing_status").alias("serving_status"), "photo_count"),
         LISTING,
+        surplus=not windowed,
     )
 
 
@@ -54,6 +59,8 @@ def serving_alignment_gate(
     data_dir: str,
     options: Options = DEFAULTS,
     *,
+    start: datetime | None = None,
+    end: datetime | None = None,
     max_ratio_pct: float = Limits.ratio_pct,
     max_count: int = Limits.count,
 ) -> DataFrame:
@@ -61,15 +68,16 @@ def serving_alignment_gate(
 
     Missing, surplus and photo-less listings together may make up ``max_ratio_pct`` of the servable
     ones, and there may be ``max_count`` each of missing and surplus. A provider with nothing to
-    serve fails. Writes the offending ids as ``findings`` and the result as ``summary``.
+    serve fails. With ``start`` or ``end``, only listings changed between them count, and nothing is
+    surplus. Writes the offending ids as ``findings`` and the result as ``summary``.
     """
     run = Run(spark, data_dir, options, "serving_alignment_gate")
     outcome = F.col("outcome")
     bare = (outcome == "matched") & (F.col("photo_count") == 0)
-    listings = run.write(
-        "listings",
-        _reconcile_serving(run).select(*LISTING, first_label({"no_photos": bare}, outcome).alias("outcome")),
+    labelled = _reconcile_serving(run, start, end).withColumn(
+        "outcome", first_label({"no_photos": bare}, outcome)
     )
+    listings = run.write("listings", labelled.select(*LISTING, outcome))
     run.write("findings", listings.where(outcome != "matched"), by=["provider"])
     faults = {name: outcome == name for name in ("missing", "surplus", "no_photos")}
     counts = count_where(listings, ["provider"], {"source_count": outcome != "surplus"} | faults)

@@ -11,30 +11,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.functions.logic import first_label
-from plumbline.functions.text import is_empty, squeeze_spaces
+from plumbline.functions.text import is_empty
 from plumbline.listings.keys import LISTING, has_key, keyed
-from plumbline.listings.places import canonicalize_city
 from plumbline.listings.predictions import with_prediction_state
 from plumbline.listings.serving import newest_documents, project_documents
+from plumbline.listings.stages import STAGE_INPUTS, expected_app, expected_mapped, expected_normalized
 from plumbline.listings.tracking import current_stage, stage_rows
 from plumbline.operators.ranking import latest_per_key
 from plumbline.operators.reconcile import reconcile_fields
-from plumbline.operators.sets import presence
+from plumbline.operators.sets import presence, tagged_union
 from plumbline.run import DEFAULTS, Options, Run
 from plumbline.sources.envelopes import ENVELOPE_FIELDS, envelope_records, real_raw_files
 from plumbline.sources.feeds import ARRIVAL
 
-_STAGE_FIELDS = ["display_address", "city", "listing_price", "listing_status"]
+_CHECKED_STAGES = ("mapped", "normalized", "app")
 
 
-def _last_envelopes(run: Run, fields: Sequence[str], outcomes: Sequence[str] = ()) -> DataFrame:
-    """Each listing's last envelope; with ``outcomes``, only if the gates gave it one of them."""
-    columns = [*LISTING, *ARRIVAL, *fields, *(["outcome"] if outcomes else [])]
-    envelopes = envelope_records(run.table("landed_files"), run.table("providers"), gated=bool(outcomes))
-    last = latest_per_key(run.screen(envelopes, columns, keep=has_key()), LISTING, ARRIVAL)
-    if outcomes:
-        last = last.where(F.col("outcome").isin(*outcomes))
-    return last.select(*LISTING, *fields)
+def _last_envelopes(run: Run, fields: Sequence[str], gated: bool = True) -> DataFrame:
+    """``fields`` of each listing's last envelope, and if ``gated`` its ``outcome``."""
+    envelopes = envelope_records(run.table("landed_files"), run.table("providers"), gated)
+    columns = [*LISTING, *ARRIVAL, *fields, *(["outcome"] if gated else [])]
+    return latest_per_key(run.screen(envelopes, columns, keep=has_key()), LISTING, ARRIVAL)
+
+
+def _differences(run: Run, envelopes: DataFrame, stage: str) -> DataFrame:
+    if stage == "app":
+        expected = expected_app(envelopes, run.table("places"))
+        actual = newest_documents(run.table("serving_listings"))
+    elif stage == "normalized":
+        expected = expected_normalized(envelopes, run.table("places"))
+        actual = current_stage(run.table("stage_records"), stage)
+    else:
+        expected = expected_mapped(envelopes)
+        actual = current_stage(run.table("stage_records"), stage)
+    fields = [name for name in expected.columns if name not in LISTING]
+    return reconcile_fields(expected, actual, LISTING, fields, surplus=False)
 
 
 def landing_validation(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -54,9 +65,7 @@ def landing_validation(spark: SparkSession, data_dir: str, options: Options = DE
 def mapped_stage_check(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Check the mapped stage, which should hold the envelope's values under their standard names."""
     run = Run(spark, data_dir, options, "mapped_stage_check")
-    expected = _last_envelopes(run, _STAGE_FIELDS)
-    actual = current_stage(run.table("stage_records"), "mapped")
-    return run.report(reconcile_fields(expected, actual, LISTING, _STAGE_FIELDS, surplus=False))
+    return run.report(_differences(run, _last_envelopes(run, STAGE_INPUTS, gated=False), "mapped"))
 
 
 def normalized_stage_check(
@@ -67,32 +76,24 @@ def normalized_stage_check(
     It should hold a tidied address, the dictionary's name for the city and an upper-case status.
     """
     run = Run(spark, data_dir, options, "normalized_stage_check")
-    envelopes = _last_envelopes(run, _STAGE_FIELDS, ["accepted", "rejected_mark"])
-    expected = canonicalize_city(envelopes, run.table("places")).withColumns(
-        {
-            "display_address": squeeze_spaces("display_address"),
-            "city": F.when(F.col("has_city"), F.col("real_city")).otherwise(F.col("city")),
-            "listing_status": F.upper("listing_status"),
-        }
-    )
-    actual = current_stage(run.table("stage_records"), "normalized")
-    return run.report(reconcile_fields(expected, actual, LISTING, _STAGE_FIELDS, surplus=False))
+    return run.report(_differences(run, _last_envelopes(run, STAGE_INPUTS), "normalized"))
 
 
 def app_stage_check(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Check the address, zip, price and area in the newest document of each accepted listing."""
     run = Run(spark, data_dir, options, "app_stage_check")
-    envelopes = _last_envelopes(run, ["display_address", "zip_code", "listing_price", "city"], ["accepted"])
-    fields = {
-        "address1": squeeze_spaces("display_address"),
-        "zip_code": F.col("zip_code"),
-        "price": F.col("listing_price"),
-        "county": F.col("real_county"),
-        "area_key": F.col("area_key"),
-    }
-    expected = canonicalize_city(envelopes, run.table("places")).withColumns(fields)
-    actual = newest_documents(run.table("serving_listings"))
-    return run.report(reconcile_fields(expected, actual, LISTING, list(fields), surplus=False))
+    return run.report(_differences(run, _last_envelopes(run, STAGE_INPUTS), "app"))
+
+
+def stage_chain_check(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Check the mapped, normalized and app stages together, with one pass over the raw files.
+
+    Each finding names its ``stage``, so a listing's rows show where a wrong value first appeared.
+    """
+    run = Run(spark, data_dir, options, "stage_chain_check")
+    envelopes = _last_envelopes(run, STAGE_INPUTS)
+    stages = {stage: _differences(run, envelopes, stage) for stage in _CHECKED_STAGES}
+    return run.report(tagged_union(stages, "stage"))
 
 
 def landed_prediction_check(
@@ -104,7 +105,8 @@ def landed_prediction_check(
     """
     run = Run(spark, data_dir, options, "landed_prediction_check")
     documents = newest_documents(run.table("serving_listings")).select(*LISTING, "document_id", "external_id")
-    served = _last_envelopes(run, [], ["accepted"]).join(documents, LISTING, "left")
+    accepted = _last_envelopes(run, []).where(F.col("outcome") == "accepted")
+    served = accepted.select(*LISTING).join(documents, LISTING, "left")
     outcome = first_label(
         {
             "not_served": F.col("document_id").isNull(),

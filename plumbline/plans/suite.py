@@ -69,6 +69,7 @@ MONITORS = {
         Monitor(stage_checks.mapped_stage_check, reason="field"),
         Monitor(stage_checks.normalized_stage_check, reason="field"),
         Monitor(stage_checks.app_stage_check, reason="field"),
+        Monitor(stage_checks.stage_chain_check, reason="stage"),
         Monitor(stage_checks.landed_prediction_check),
         Monitor(prediction_checks.prediction_coverage),
         Monitor(prediction_checks.prediction_value_check, "prediction_id", "fault"),
@@ -84,7 +85,7 @@ DAILY_MONITORS = (
     "warehouse_vs_serving_contacts",
     "portal_missing_trace",
     "mirror_vs_tracking_audit",
-    "mapped_stage_check",
+    "stage_chain_check",
     "prediction_value_check",
 )
 
@@ -155,6 +156,7 @@ def _claim(run: Run, run_id: str) -> None:
         "as_of": iso_text(run.as_of),
         "providers": sorted(run.options.providers),
         "data_dir": join_path(run.data_dir),
+        "landed_since": run.options.landed_since and iso_text(run.options.landed_since),
     }
     earlier = read_note(run.spark, path)
     if earlier is None:

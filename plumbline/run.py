@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.functions.logic import holds
-from plumbline.functions.times import as_utc, iso_text
+from plumbline.functions.times import as_utc, in_window, iso_text, start_of_day
 from plumbline.sources.pages import REJECTION, is_rejected
 from plumbline.sources.sinks import read_stored, write_table
 from plumbline.sources.tables import of_providers, read_table, stream_table
@@ -34,11 +34,14 @@ class Options:
         output_dir: Each job writes its tables under ``<output_dir>/<job>/``, where a rerun
             replaces them and a stream resumes. Without it, every run gets a new folder under
             ``spark.checkpoint.dir``.
+        landed_since: Skip the files that landed before this moment's UTC day. A record's own time is
+            known only once its file is parsed, so without this every landed file is read.
     """
 
     as_of: datetime = datetime(2024, 1, 31, tzinfo=UTC)
     providers: Sequence[str] = ()
     output_dir: str | None = None
+    landed_since: datetime | None = None
 
     def __post_init__(self) -> None:
         if isinstance(self.providers, str):
@@ -76,8 +79,8 @@ class Run:
 
     def table(self, name: str, all_providers: bool = False) -> DataFrame:
         """An input table, cut down to the chosen providers unless a lookup has to cross them."""
-        providers = () if all_providers else self.options.providers
-        return read_table(self.spark, self.data_dir, name, providers)
+        table = self._recently_landed(read_table(self.spark, self.data_dir, name))
+        return table if all_providers else self.chosen(table)
 
     def roster(self) -> DataFrame:
         """The codes of the chosen catalogue providers, including any that sent nothing."""
@@ -89,7 +92,14 @@ class Run:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """An input table as a stream."""
-        return stream_table(self.spark, self.data_dir, name, self.options.providers, files_per_batch)
+        rows = stream_table(self.spark, self.data_dir, name, files_per_batch)
+        return self.chosen(self._recently_landed(rows))
+
+    def _recently_landed(self, table: DataFrame) -> DataFrame:
+        since = self.options.landed_since
+        if since is None or "landed_at" not in table.columns:
+            return table
+        return table.where(in_window("landed_at", start_of_day(since), closed="left"))
 
     def write(
         self, name: str, df: DataFrame, by: Sequence[str] = (), keep_other_partitions: bool = False

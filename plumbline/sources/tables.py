@@ -14,20 +14,13 @@ from plumbline.storage import is_file, join_path
 MAX_PROVIDERS = 5_000
 
 
-def read_table(
-    spark: SparkSession, data_dir: str, name: str, providers: Sequence[str] = ()
-) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, for some providers or all."""
-    table = spark.read.schema(SCHEMAS[name]).parquet(join_path(data_dir, f"{name}.parquet"))
-    return of_providers(table, providers)
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(join_path(data_dir, f"{name}.parquet"))
 
 
 def stream_table(
-    spark: SparkSession,
-    data_dir: str,
-    name: str,
-    providers: Sequence[str] = (),
-    files_per_batch: int | None = None,
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """:func:`read_table` as a stream of the table's files, oldest first."""
     reader = spark.readStream.schema(SCHEMAS[name])
@@ -37,7 +30,7 @@ def stream_table(
     if is_file(spark, path):
         # A stream takes a single file only if it is named by a glob.
         path = join_path(data_dir, f"{{{name}}}.parquet")
-    return of_providers(reader.parquet(path), providers)
+    return reader.parquet(path)
 
 
 def of_providers(table: DataFrame, providers: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.functions.logic import all_labels
-from plumbline.functions.times import day_of_millis
+from plumbline.functions.times import from_epoch_seconds, utc_day
 from plumbline.listings.predictions import lacks_price, with_curve_faults
 from plumbline.operators.summaries import count_where
 from plumbline.run import DEFAULTS, Options, Run
@@ -67,7 +67,7 @@ def stream_prediction_faults(
     judged = with_curve_faults(run.stream("offer_predictions", files_per_batch)).select(
         "prediction_id",
         "external_id",
-        day_of_millis(F.col("updated_at") * 1000.0).alias("updated_day"),
+        utc_day(from_epoch_seconds("updated_at")).alias("updated_day"),
         lacks_price().alias("no_price"),
         "curve_fault",
     )

@@ -7,9 +7,10 @@ deadline.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumbline.functions.times import utc_day
 from plumbline.listings.feeds import GRACE, is_comparable
 from plumbline.listings.keys import LISTING, keyed
 from plumbline.operators.intervals import uncovered_points
@@ -19,11 +20,10 @@ from plumbline.sources.batches import BatchTable
 from plumbline.sources.feeds import listing_records
 from plumbline.sources.pages import accepted
 from plumbline.sources.sinks import append_new, read_stored
-from plumbline.storage import exists
+from plumbline.storage import exists, matching_paths
 from plumbline.streaming.queries import run_queries
 
 _CHANGE = [*LISTING, "changed_at"]
-_DAY_SECONDS = 86_400
 
 # Feeds give times in whole seconds. A change is a point on that axis, and a load is the span of
 # change times that it meets.
@@ -31,6 +31,10 @@ _POINTS = "provider string, listing_id string, at bigint"
 _EVENTS = f"{_POINTS}, low bigint, high bigint"
 
 
+def _day(seconds: str) -> Column:
+    return utc_day(F.timestamp_seconds(seconds))
+
+
 def feed_changes(files: DataFrame) -> DataFrame:
     """The listing and ``changed_at`` of every comparable, dated feed record, repeats included."""
     return (
@@ -44,8 +48,9 @@ class ChangeLedger:
     """Keeps the changes that no load has met yet, and raises each one's alert once.
 
     Either side may arrive arbitrarily late, so nothing can be forgotten, and a state store would
-    grow without bound. The history is kept as Parquet in ``events`` instead. A batch sets the open
-    changes against its own loads, and its own changes against the stored loads of their days only.
+    grow without bound. Past loads are kept as Parquet instead, in ``loads``, by day. A batch sets the
+    open changes against its own loads, and its own changes against the past loads of their days
+    only, so its cost does not grow with the length of the history.
     """
 
     def __init__(self, run: Run, grace: timedelta) -> None:
@@ -69,10 +74,12 @@ class ChangeLedger:
         """Take in a batch of :meth:`events` and alert on changes that its loads show to be overdue."""
         events = self._events.write(batch, batch_id)
         points, spans = events.dropna(subset="at"), events.dropna(subset="low")
-        earlier = self._events.finished(before=batch_id)
-        candidates = self._open.read(self._open.finished(before=batch_id)[-1:])
-        covering = spans.unionByName(self._spans_near(points, earlier)) if earlier else spans
-        unmet = uncovered_points(union_feeds([candidates, points]), covering, LISTING, max(self._grace, 1))
+        candidates, covering = points, spans
+        if batch_id > 0:
+            self._file_loads_of(batch_id - 1)
+            candidates = union_feeds([points, self._open.read([batch_id - 1])])
+            covering = union_feeds([spans, self._past_loads_near(points)])
+        unmet = uncovered_points(candidates, covering, LISTING, max(self._grace, 1))
         still_open = self._open.write(unmet, batch_id)
 
         self._withdraw_met_alerts(still_open)
@@ -89,18 +96,17 @@ class ChangeLedger:
         open_alerts = self._as_alerts(self._still_open())
         return self._stored_alerts(open_alerts).join(open_alerts, _CHANGE, "left_semi")
 
-    def _spans_near(self, points: DataFrame, batch_ids: list[int]) -> DataFrame:
-        """Stored spans that reach into the days of ``points``, of which a calendar has few."""
-        day = F.floor(F.col("at") / _DAY_SECONDS)
-        days = [row[0] for row in points.select(day).distinct().collect()]
-        if not days:
-            return self._events.read([])
-        reach = self._grace // _DAY_SECONDS + 1
-        last_days = {day + later for day in days for later in range(reach + 1)}
-        high = F.col("high")
-        # The range lets Parquet skip whole files; the list drops the days in between.
-        in_range = high.between(min(days) * _DAY_SECONDS, (max(last_days) + 1) * _DAY_SECONDS)
-        return self._events.read(batch_ids).where(in_range & F.floor(high / _DAY_SECONDS).isin(last_days))
+    def _file_loads_of(self, batch_id: int) -> None:
+        """Add a batch's spans to each day that they touch. A replay repeats some, which is harmless."""
+        days = F.explode(F.sequence(_day("low"), _day("high")))
+        spans = self._events.read([batch_id]).select(*LISTING, "low", "high", days.alias("day"))
+        spans.hint("rebalance", "day").write.parquet(self._run.path("loads"), "append", "day")
+
+    def _past_loads_near(self, points: DataFrame) -> DataFrame:
+        """The filed spans of the days of ``points``, of which a calendar has few."""
+        days = ",".join(row[0] for row in points.select(_day("at").cast("string")).distinct().collect())
+        folders = matching_paths(self._run.spark, self._run.path("loads", f"day={{{days}}}"))
+        return self._run.spark.read.schema(_EVENTS).parquet(*folders)
 
     def _still_open(self) -> DataFrame:
         return self._open.read(self._open.finished()[-1:])

@@ -39,7 +39,8 @@ def test_the_gate_takes_providers_and_limits(world):
     )
 
     world.choose(providers=["oak"])
-    world.run(job, max_ratio_pct=75)
+    windowed = world.run(job, start=NOON - minutes(1), max_ratio_pct=50)
+    assert rows(windowed) == bag(("oak", 4, 1, 0, 1, 50.0, True), ("ALL", 4, 1, 0, 1, 50.0, True))
     assert world.verdict(job)["passed"]
 
 

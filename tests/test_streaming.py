@@ -1,12 +1,15 @@
 """Streams are stopped and resumed, and get late and repeated rows. All payloads are made up."""
 
+import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from plumbline.catalog import sql_statements
 from plumbline.functions.times import iso_text
 from plumbline.sources.tables import read_table, stream_table
 from plumbline.streaming.daily_counts import stream_landing_validation, stream_prediction_faults
@@ -17,7 +20,7 @@ from plumbline.streaming.late_changes import (
     unmet_within_watermark,
 )
 from plumbline.streaming.mirror_upsert import stream_mirror_upsert
-from tests.helpers import bag, rows
+from tests.helpers import assert_matches_sql, bag, rows
 from tests.world import (
     AS_OF,
     NOON,
@@ -37,6 +40,20 @@ TODAY = NOON.date()
 TICK = timedelta(microseconds=1)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [stream_landing_validation, stream_prediction_faults, stream_mirror_upsert, stream_missing_after_grace],
+)
+def test_order_and_batch_boundaries_do_not_matter(world, samples, job):
+    chance = random.Random(4)
+    for table in ("providers", "landed_files", "fact_listings", "mirror_properties", "offer_predictions"):
+        shuffled = pq.read_table(samples / "sf0.001" / f"{table}.parquet").to_pylist()
+        chance.shuffle(shuffled)
+        for part in range(3):
+            world.add(table, *shuffled[part::3])
+    assert_matches_sql(world.run(job, files_per_batch=1), samples / "sf0.001", sql_statements()[job.__name__])
+
+
 def test_landing_counts_resume_and_include_late_files(world):
     world.add_catalog()
     world.add("landed_files", raw_file(envelope("1"), envelope("2", state="NV")), landed("[" * 3_000, "raw"))
