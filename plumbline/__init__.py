@@ -2,9 +2,9 @@
 
 import logging
 
-from plumbline.run import Options, read_verdict
+from plumbline.run import Options, output_folder, read_verdict
 from plumbline.session import build_session
 
-__all__ = ["Options", "build_session", "read_verdict"]
+__all__ = ["Options", "build_session", "output_folder", "read_verdict"]
 
 logging.getLogger(__name__).addHandler(logging.NullHandler())

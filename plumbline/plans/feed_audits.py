@@ -1,13 +1,14 @@
 """The provider feeds by themselves: completeness, scope, rule breaches, merging and backfill."""
 
 from datetime import UTC, datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.functions.logic import all_labels
+from plumbline.functions.logic import all_labels, first_label
 from plumbline.functions.text import blank_to_null
-from plumbline.functions.times import in_window, utc_day
+from plumbline.functions.times import as_utc, in_window, utc_day
 from plumbline.listings.feeds import (
     AUDIT_RULES,
     audit_feed_rules,
@@ -16,7 +17,7 @@ from plumbline.listings.feeds import (
     pull_completeness,
 )
 from plumbline.listings.keys import LISTING, has_key
-from plumbline.operators.intervals import month_slices, slice_start, with_month_slices
+from plumbline.operators.intervals import slice_start, with_month_slices
 from plumbline.operators.sets import merge_by_precedence
 from plumbline.run import DEFAULTS, Options, Run
 from plumbline.sources.feeds import (
@@ -29,13 +30,19 @@ from plumbline.sources.feeds import (
     listing_records,
     page_tallies,
 )
-from plumbline.sources.sinks import read_stored, write_table
-from plumbline.storage import Scratch, exists
+from plumbline.sources.sinks import partition_path, read_folders, write_table
+from plumbline.storage import join_path, read_note, version_number, write_note
 
 BACKFILL_START = datetime(2023, 2, 15, tzinfo=UTC)
 BACKFILL_END = datetime(2024, 1, 23, tzinfo=UTC)
 
 _FEED = ["provider", "feed_class"]
+_SLICE = [*_FEED, "month"]
+_STORED_HISTORY = """
+    version string, provider string, feed_class string, month date, file_path string, record_no int,
+    listing_id string, county string, address_number string, city string, status string,
+    updated_at timestamp, price double, origin string
+"""
 
 
 def feed_pull_completeness(
@@ -112,8 +119,9 @@ def monthly_backfill(
 ) -> DataFrame:
     """Load the feed history from ``start`` up to ``end`` in calendar-month slices, and count each.
 
-    Writes ``history`` by provider, class and month; a rerun replaces only its own range. Every feed
-    gets a row for every slice, so a month that came back empty shows as zeros.
+    Writes ``history`` by provider, class and month. A rerun replaces only its own range and providers;
+    :func:`read_history` reads the loads together. Every feed gets a row for every slice, so a month
+    that came back empty shows as zeros.
     """
     run = Run(spark, data_dir, options, "monthly_backfill")
     files = feed_files(run.table("landed_files"), "history")
@@ -123,7 +131,7 @@ def monthly_backfill(
         ["file_path", "record_no", *_FEED, *HISTORY_FIELDS],
         keep=in_window("updated_at", start, end, "left"),
     )
-    _replace_history(run, records, start, end)
+    _store_history(run, records, start, end)
     counts = records.groupBy(*_FEED, slice_start("updated_at", start, end).alias("slice_start")).agg(
         F.count("*").alias("records"),
         F.count_distinct(blank_to_null("listing_id")).alias("listings"),
@@ -133,17 +141,33 @@ def monthly_backfill(
     return slices.join(counts, [*_FEED, "slice_start"], "left").fillna(0)
 
 
-def _replace_history(run: Run, records: DataFrame, start: datetime, end: datetime) -> None:
-    """Overwrite the month folders of a range, keeping what a clipped month holds outside it."""
-    path, by = run.path("history"), [*_FEED, "month"]
-    rows = records.withColumn("month", F.trunc(utc_day("updated_at"), "month"))
-    if exists(run.spark, path):
-        months = [first.date().replace(day=1) for first, _ in month_slices(start, end)]
-        outside = (
-            read_stored(run.spark, path, rows.schema, by)
-            .where(F.col("month").isin(months[0], months[-1]))
-            .where(~in_window("updated_at", start, end, "left"))
-        )
-        rows = rows.unionByName(Scratch(run.spark, "backfill").keep(outside))
-    even = rows.repartitionByRange(run.write_tasks, *by, "file_path")
-    write_table(even, path, by, keep_other_partitions=True)
+def _store_history(run: Run, records: DataFrame, start: datetime, end: datetime) -> None:
+    """Write a load's records, then put the load at the head of the list in ``loads``."""
+    sliced = records.withColumn("month", F.trunc(utc_day("updated_at"), "month"))
+    even = sliced.repartitionByRange(run.write_tasks, *_SLICE, "file_path")
+    load = {
+        "version": version_number(write_table(even, run.path("history"), _SLICE)),
+        "start": as_utc(start).isoformat(),
+        "end": as_utc(end).isoformat(),
+        "providers": list(run.options.providers),
+    }
+    write_note(run.spark, run.path("loads"), {"loads": [load, *_loads(run.spark, run.folder)]})
+
+
+def _loads(spark: SparkSession, backfill_folder: str) -> list[dict[str, Any]]:
+    note = read_note(spark, join_path(backfill_folder, "loads"))
+    return note["loads"] if note else []
+
+
+def read_history(spark: SparkSession, backfill_folder: str) -> DataFrame:
+    """The records that :func:`monthly_backfill` has stored, each from the last load that covered it."""
+    path, covered = join_path(backfill_folder, "history"), {}
+    for load in _loads(spark, backfill_folder):
+        start, end = datetime.fromisoformat(load["start"]), datetime.fromisoformat(load["end"])
+        chosen = F.col("provider").isin(load["providers"]) if load["providers"] else F.lit(True)
+        covered[str(load["version"])] = in_window("updated_at", start, end, "left") & chosen
+    if not covered:
+        raise FileNotFoundError(f"{backfill_folder} holds no finished load")
+    folders = [partition_path(path, version=version) for version in covered]
+    stored = read_folders(spark, path, folders, _STORED_HISTORY, _SLICE)
+    return stored.where(F.col("version") == first_label(covered)).drop("version")

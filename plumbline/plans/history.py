@@ -78,7 +78,7 @@ def findings_store(
         facts = explained_facts(run.table("fact_listings").where(loaded), run.table("places"))
         findings = facts.select(*LISTING, F.explode("hold_backs").alias("reason"))
         write_table(findings, partition_path(run.path("findings"), run_id=f"{day:%Y-%m-%d}"))
-    stored = read_stored(spark, run.path("findings"), _HOLD_BACK_FINDINGS)
+    stored = read_stored(spark, run.path("findings"), _HOLD_BACK_FINDINGS, parts=["run_id=*"])
     return rollup_findings(stored, ["run_id"], ["reason", "provider"])
 
 

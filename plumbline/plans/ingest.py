@@ -10,7 +10,7 @@ from plumbline.functions.times import from_epoch_seconds, utc_day
 from plumbline.listings.regions import REGION
 from plumbline.listings.serving import project_documents
 from plumbline.operators.ranking import number_rows
-from plumbline.operators.sets import distinct_rows, union_feeds
+from plumbline.operators.sets import distinct_rows, keys_except, union_feeds
 from plumbline.operators.summaries import for_every
 from plumbline.run import DEFAULTS, Options, Run
 from plumbline.sources.envelopes import (
@@ -22,9 +22,12 @@ from plumbline.sources.envelopes import (
 )
 from plumbline.sources.feeds import LISTING_FIELDS, header_fields, json_listings, page_tallies, xml_listings
 from plumbline.sources.landing import scan_landing_folder
+from plumbline.sources.pages import is_decoded, with_disposition
 from plumbline.sources.portal import PORTAL_FIELDS, portal_records, portal_tallies
 from plumbline.sources.schemas import MIRROR_PROPERTIES
+from plumbline.sources.sinks import append_table, read_appended
 from plumbline.sources.tables import of_providers, parquet_tables, scan_documents, scan_provider_tables
+from plumbline.storage import exists
 
 _RECORD = ["file_path", "record_no"]
 
@@ -83,23 +86,32 @@ def portal_csv_ingest(spark: SparkSession, data_dir: str, options: Options = DEF
     return run.screen(rows, [*_RECORD, *REGION, *PORTAL_FIELDS, "outcome"], by=["region_type"])
 
 
+def _not_yet_loaded(files: DataFrame, path: str) -> DataFrame:
+    """The files of which an appended table has no row. One task writes all the rows of a file."""
+    if not exists(files.sparkSession, path):
+        return files
+    return keys_except(files, read_appended(files.sparkSession, path, "file_path string"), ["file_path"])
+
+
 def raw_envelope_ingest(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Load the raw envelopes of all providers into one typed table with standard field names.
 
-    Writes ``records`` by provider and landing day, with unreadable files in quarantine. With the
-    option ``landed_since``, only those days are loaded again and the earlier ones stay.
+    Appends to ``records`` by provider and landing day, with unreadable files in quarantine, and
+    returns all its envelopes. A landed file never changes, so a rerun parses only the new ones and
+    adds no second copy.
 
     The files are first sorted into even ranges, so a busy day is shared among tasks and a quiet one
     is not scattered over many small files.
     """
     run = Run(spark, data_dir, options, "raw_envelope_ingest")
-    files = raw_files(run.table("landed_files")).repartitionByRange(
+    path, by = run.path("records"), ["disposition", "provider", "landed_day"]
+    files = _not_yet_loaded(raw_files(run.table("landed_files")), path).repartitionByRange(
         run.write_tasks, "provider", "landed_at", "file_path"
     )
-    by = ["provider", "landed_day"]
-    columns = [*_RECORD, *by, "flow", *ENVELOPE_FIELDS]
-    envelopes = envelope_records(files, run.table("providers"))
-    return run.screen(envelopes, columns, by=by, keep_other_partitions=options.landed_since is not None)
+    columns = [*_RECORD, "provider", "landed_day", "flow", *ENVELOPE_FIELDS]
+    rows = with_disposition(envelope_records(files, run.table("providers")), columns)
+    append_table(rows, path, by)
+    return run.chosen(read_appended(spark, path, rows.schema, by).where(is_decoded()).select(*columns))
 
 
 def quarantine_report(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -128,14 +140,15 @@ def landing_folder_load(
 ) -> DataFrame:
     """Pack a folder of landed JSON, XML and CSV files into the table that the other jobs read.
 
-    Writes ``landed_files.parquet`` by channel, entity and format, so that each decoder later opens
-    only its own files, and returns the number of files of each kind. The folder's layout is
-    described in :mod:`plumbline.sources.landing`.
+    Appends the files that it does not hold yet to ``landed_files.parquet``, by channel, entity and
+    format, so that each decoder later opens only its own. Returns the table's number of files of each
+    kind. The folder's layout is described in :mod:`plumbline.sources.landing`.
     """
     run = Run(spark, data_dir, options, "landing_folder_load")
-    kind = ["channel", "entity", "file_format"]
-    stored = run.write("landed_files.parquet", scan_landing_folder(spark, landing_dir), by=kind)
-    return distinct_rows(stored, kind, "files")
+    path, kind = run.path("landed_files.parquet"), ["channel", "entity", "file_format"]
+    files = scan_landing_folder(spark, landing_dir)
+    append_table(_not_yet_loaded(files, path), path, kind)
+    return distinct_rows(read_appended(spark, path, files.schema, kind), kind, "files")
 
 
 def landing_file_selection(

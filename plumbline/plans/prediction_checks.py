@@ -24,6 +24,7 @@ from plumbline.listings.warehouse import filter_publishable
 from plumbline.operators.ranking import top_n
 from plumbline.operators.summaries import count_where
 from plumbline.run import DEFAULTS, Options, Run
+from plumbline.storage import mark_finished, next_version
 
 # The baseline is useful if its error is at most this fraction of always guessing the median price.
 _USEFUL_ERROR_RATIO = 0.6
@@ -153,8 +154,9 @@ def asking_price_baseline(
     if median_price is None:
         scored = homes.withColumn("estimated_price", F.lit(float(MIN_PRICE)))
     else:
-        model = fit_price_model(training)
-        model.write().overwrite().save(run.path("model"))
+        model, folder = fit_price_model(training), next_version(spark, run.path("model"))
+        model.save(folder)
+        mark_finished(spark, folder)
         scored = estimate_prices(homes, model)
     estimates = run.write("estimates", scored.drop(*FEATURES))
 

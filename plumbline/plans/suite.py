@@ -22,13 +22,15 @@ from plumbline.plans import (
 )
 from plumbline.run import DEFAULTS, Options, Run, read_verdict
 from plumbline.sources.sinks import partition_path, read_stored, write_table
-from plumbline.storage import join_path, read_note, write_note
+from plumbline.storage import current_versions, join_path, read_note, write_note
 
 log = logging.getLogger(__name__)
 
 FINDINGS = "run_id string, monitor string, provider string, subject string, reason string"
 VERDICTS = "run_id string, monitor string, as_of timestamp, passed boolean, findings bigint"
 
+_PARTS = ["run_id=*", "monitor=*"]
+
 
 @dataclass(frozen=True)
 class Monitor:
@@ -135,23 +137,25 @@ def monitor_suite_run(
 
 def read_suite_verdicts(spark: SparkSession, suite_folder: str) -> DataFrame:
     """The verdicts of all runs stored in the suite's output folder."""
-    reader = spark.read.schema(VERDICTS).options(multiLine=True, mode="DROPMALFORMED")
-    verdicts = reader.json(join_path(suite_folder, "verdicts"))
+    path = join_path(suite_folder, "verdicts")
+    verdicts = spark.read.option("basePath", path).json(
+        current_versions(spark, join_path(path, *_PARTS)), VERDICTS
+    )
     return verdicts.select("run_id", "monitor", "as_of", "passed", "findings")
 
 
 def read_suite_findings(spark: SparkSession, suite_folder: str) -> DataFrame:
     """The findings of all runs stored in the suite's output folder."""
-    return read_stored(spark, join_path(suite_folder, "findings"), FINDINGS)
+    return read_stored(spark, join_path(suite_folder, "findings"), FINDINGS, parts=_PARTS)
 
 
 def _verdict_path(run: Run, run_id: str, name: str) -> str:
-    return join_path(partition_path(run.path("verdicts"), run_id=run_id, monitor=name), "verdict.json")
+    return partition_path(run.path("verdicts"), run_id=run_id, monitor=name)
 
 
 def _claim(run: Run, run_id: str) -> None:
     """Refuse to resume a run under other settings, which would mix two runs' results."""
-    path = join_path(partition_path(run.path("details"), run_id=run_id), "settings.json")
+    path = join_path(partition_path(run.path("details"), run_id=run_id), "settings")
     settings = {
         "as_of": iso_text(run.as_of),
         "providers": sorted(run.options.providers),

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.logic import holds
 from plumbline.functions.times import as_utc, in_window, iso_text, start_of_day
-from plumbline.sources.pages import REJECTION, is_rejected
-from plumbline.sources.sinks import read_stored, write_table
+from plumbline.sources.pages import is_decoded, is_rejected, with_disposition
+from plumbline.sources.sinks import read_folders, write_table
 from plumbline.sources.tables import of_providers, read_table, stream_table
-from plumbline.storage import fresh_folder, join_path, read_note, write_note
+from plumbline.storage import current_versions, fresh_folder, join_path, read_note, write_note
 
 log = logging.getLogger("plumbline")
 
-_VERDICT_FILE = "verdict.json"
+_VERDICT = "verdict"
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,7 @@ class Options:
             own, and the command line passes the current time.
         providers: The providers to look at; empty means all.
         output_dir: Each job writes its tables under ``<output_dir>/<job>/``, where a rerun
-            replaces them and a stream resumes. Without it, every run gets a new folder under
+            supersedes them and a stream resumes. Without it, every run gets a new folder under
             ``spark.checkpoint.dir``.
         landed_since: Skip the files that landed before this moment's UTC day. A record's own time is
             known only once its file is parsed, so without this every landed file is read.
@@ -101,44 +101,33 @@ class Run:
             return table
         return table.where(in_window("landed_at", start_of_day(since), closed="left"))
 
-    def write(
-        self, name: str, df: DataFrame, by: Sequence[str] = (), keep_other_partitions: bool = False
-    ) -> DataFrame:
+    def write(self, name: str, df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Write an output table and return its stored rows, so that nothing is computed twice."""
-        write_table(df, self.path(name), by, keep_other_partitions)
-        return read_stored(self.spark, self.path(name), df.schema, by)
+        folder = write_table(df, self.path(name), by)
+        return read_folders(self.spark, folder, [folder], df.schema, by)
 
     def screen(
-        self,
-        decoded: DataFrame,
-        columns: Sequence[str],
-        keep: Column | None = None,
-        by: Sequence[str] = (),
-        keep_other_partitions: bool = False,
+        self, decoded: DataFrame, columns: Sequence[str], keep: Column | None = None, by: Sequence[str] = ()
     ) -> DataFrame:
         """Store a decoder's output and return ``columns`` of the good records that pass ``keep``.
 
-        One pass over the payloads fills both ``records/disposition=decoded`` and
-        ``records/disposition=quarantined``, where each unreadable file and rejected row stands
-        with its reason.
+        They go to ``disposition=decoded`` in table ``records``. Each unreadable file and rejected
+        row goes to ``disposition=quarantined`` with its reason.
         """
-        stored_columns = dict.fromkeys(["file_path", "record_no", *columns, *by, *REJECTION])
-        disposition = F.when(is_rejected(), "quarantined").otherwise("decoded")
         rows = decoded if keep is None else decoded.where(keep | is_rejected())
-        rows = rows.select(*stored_columns, disposition.alias("disposition"))
-        stored = self.write("records", rows, ["disposition", *by], keep_other_partitions)
-        return stored.where(F.col("disposition") == "decoded").select(*columns)
+        stored = self.write("records", with_disposition(rows, [*columns, *by]), ["disposition", *by])
+        return stored.where(is_decoded()).select(*columns)
 
     def conclude(self, stored: DataFrame, passed: Column, **figures: Column) -> bool:
         """Record the run's verdict from aggregates over a stored table; unknown counts as failed.
 
-        The verdict is logged and written to ``verdict.json``. A failed check is a result, not an
+        The verdict is logged and written as ``verdict``. A failed check is a result, not an
         error, so nothing is raised; the command line turns it into its exit status.
         """
         aggregates = {"passed": holds(passed)} | figures
         row = stored.agg(*[value.alias(name) for name, value in aggregates.items()]).first()
         verdict = {"job": self.job, "as_of": iso_text(self.as_of)} | row.asDict()
-        write_note(self.spark, self.path(_VERDICT_FILE), verdict)
+        write_note(self.spark, self.path(_VERDICT), verdict)
         log.log(logging.INFO if row["passed"] else logging.WARNING, "verdict: %s", verdict)
         return row["passed"]
 
@@ -158,6 +147,15 @@ class Run:
         return stored
 
 
+def output_folder(spark: SparkSession, output_dir: str, job: str, name: str) -> str:
+    """The folder that holds the current version of one of a job's outputs."""
+    path = join_path(output_dir, job, name)
+    folders = current_versions(spark, path)
+    if not folders:
+        raise FileNotFoundError(f"{path} has no finished version")
+    return folders[0]
+
+
 def read_verdict(spark: SparkSession, output_dir: str, job: str) -> dict[str, Any] | None:
     """The verdict that ``job`` last recorded under ``output_dir``, if any."""
-    return read_note(spark, join_path(output_dir, job, _VERDICT_FILE))
+    return read_note(spark, join_path(output_dir, job, _VERDICT))

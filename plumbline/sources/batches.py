@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from plumbline.operators.ranking import latest_per_key
-from plumbline.sources.sinks import partition_path, write_table
-from plumbline.storage import join_path, matching_paths
+from plumbline.sources.sinks import partition_path, read_stored, write_table
+from plumbline.storage import current_versions, join_path
 
 
 class BatchTable:
@@ -24,20 +24,20 @@ class BatchTable:
         self._schema = schema
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's rows, replacing an earlier attempt, and return them as stored."""
+        """Store a batch's rows, superseding an earlier attempt, and return them as stored."""
         write_table(rows, partition_path(self._path, batch_id=batch_id))
         return self.read([batch_id])
 
     def finished(self, before: int | None = None) -> list[int]:
         """The ids of the completely written batches, ascending."""
-        marks = matching_paths(self._spark, join_path(self._path, "batch_id=*", "_SUCCESS"))
-        ids = sorted(int(re.search(r"=(\d+)/_SUCCESS$", mark)[1]) for mark in marks)
+        folders = current_versions(self._spark, join_path(self._path, "batch_id=*"))
+        ids = sorted(int(re.findall(r"batch_id=(\d+)", folder)[-1]) for folder in folders)
         return [batch_id for batch_id in ids if before is None or batch_id < before]
 
     def read(self, batch_ids: Iterable[int]) -> DataFrame:
         """The rows of some batches, possibly of none."""
-        folders = [partition_path(self._path, batch_id=batch_id) for batch_id in batch_ids]
-        return self._spark.read.schema(self._schema).parquet(*folders)
+        listed = ",".join(map(str, batch_ids))
+        return read_stored(self._spark, self._path, self._schema, parts=[f"batch_id={{{listed}}}"])
 
 
 class UpsertTable:

@@ -48,6 +48,22 @@ def accepted(decoded: DataFrame) -> DataFrame:
     return decoded.where(~is_rejected()).drop(*REJECTION)
 
 
+def with_disposition(decoded: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A decoder's ``columns`` as they are stored: with their origin, rejection and ``disposition``.
+
+    The disposition is decoded or quarantined. Partitioning by it lets one pass over the payloads
+    write both the good records and the quarantine.
+    """
+    disposition = F.when(is_rejected(), "quarantined").otherwise("decoded")
+    stored = dict.fromkeys(["file_path", "record_no", *columns, *REJECTION])
+    return decoded.select(*stored, disposition.alias("disposition"))
+
+
+def is_decoded() -> Column:
+    """Whether a stored row is a good record."""
+    return F.col("disposition") == "decoded"
+
+
 def _carried(files: DataFrame) -> list[str]:
     return [name for name in files.columns if name != "payload"]
 

@@ -1,13 +1,18 @@
-"""Writers that are safe to run again, and the reader for what they wrote."""
+"""Writers that are safe to run again, and the readers for what they wrote.
+
+No writer overwrites or deletes. Writing a table again adds a ``version=<n>`` folder, and readers take
+the highest finished one. A rerun therefore replaces a table all at once or not at all, and whoever is
+still reading the earlier version is not disturbed.
+"""
 
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from plumbline.storage import exists, join_path
+from plumbline.storage import current_versions, exists, join_path, next_version
 
 # Spark files '' and null under the same partition folder and reads both back as null.
 _EMPTY_PARTITION = "__EMPTY__"
@@ -20,44 +25,66 @@ def _swap(df: DataFrame, by: Sequence[str], old: str, new: str) -> DataFrame:
     return df.replace(old, new, texts) if texts else df
 
 
-def read_stored(
-    spark: SparkSession, path: str, schema: StructType | str, by: Sequence[str] = ()
+def _writer(df: DataFrame, by: Sequence[str]) -> DataFrameWriter:
+    writer = _swap(df, by, "", _EMPTY_PARTITION).write.partitionBy(*by)
+    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
+
+def partition_path(path: str, **partition: str | int) -> str:
+    """The folder of one part of a table, such as one run's findings, that has versions of its own."""
+    for value in partition.values():
+        if not _FOLDER_NAME.fullmatch(str(value)):
+            raise ValueError(f"{value!r} cannot name a partition folder")
+    return join_path(path, *(f"{name}={value}" for name, value in partition.items()))
+
+
+def write_table(df: DataFrame, path: str, by: Sequence[str] = ()) -> str:
+    """Write the next version of a Parquet table, partitioned by ``by``, and return its folder.
+
+    Nothing is shuffled: every task writes its own rows into the partition folders, so a large
+    partition is written in parallel.
+    """
+    folder = next_version(df.sparkSession, path)
+    _writer(df, by).parquet(folder)
+    return folder
+
+
+def read_folders(
+    spark: SparkSession, path: str, folders: Sequence[str], schema: StructType | str, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Read a table that :func:`write_table` wrote; one that does not exist yet has no rows."""
+    """Read some folders, possibly none, of the table at ``path``."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    stored = spark.read.schema(schema).parquet(*([path] if exists(spark, path) else []))
+    reader = spark.read.schema(schema)
+    stored = (reader.option("basePath", path) if folders else reader).parquet(*folders)
     return _swap(stored, by, _EMPTY_PARTITION, "").select(*schema.names)
 
 
-def write_table(
-    df: DataFrame, path: str, by: Sequence[str] = (), keep_other_partitions: bool = False
-) -> None:
-    """Write a Parquet table partitioned by ``by``.
+def read_stored(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    by: Sequence[str] = (),
+    parts: Sequence[str] = (),
+) -> DataFrame:
+    """Read a table's current version; a table that does not exist yet has no rows.
 
-    Writing again replaces the table, or with ``keep_other_partitions`` just the partitions that
-    ``df`` has rows for. Nothing is shuffled: every task writes its own rows into the partition
-    folders, so a large partition is written in parallel.
+    For a table that is written part by part, ``parts`` gives a glob for each level of
+    :func:`partition_path`, such as ``run_id=*``.
     """
-    (
-        _swap(df, by, "", _EMPTY_PARTITION)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
-        .partitionBy(*by)
-        .parquet(path)
-    )
+    return read_folders(spark, path, current_versions(spark, join_path(path, *parts)), schema, by)
 
 
-def partition_path(path: str, **partition: str | int) -> str:
-    """The folder of one partition of a table, such as one run's findings.
+def append_table(df: DataFrame, path: str, by: Sequence[str] = ()) -> None:
+    """Add rows to a Parquet table that only ever grows, and so has no versions."""
+    _writer(df, by).mode("append").parquet(path)
 
-    Writing to it replaces that partition and no other. Unlike a dynamic overwrite, this also holds
-    when the new content has no rows.
-    """
-    for value in partition.values():
-        if not _FOLDER_NAME.fullmatch(str(value)):
-            raise ValueError(f"{value!r} cannot name a partition folder")
-    return join_path(path, *(f"{name}={value}" for name, value in partition.items()))
+
+def read_appended(
+    spark: SparkSession, path: str, schema: StructType | str, by: Sequence[str] = ()
+) -> DataFrame:
+    """Read a table that :func:`append_table` writes; one that does not exist yet has no rows."""
+    return read_folders(spark, path, [path] if exists(spark, path) else [], schema, by)
 
 
 def append_new(df: DataFrame, path: str, keys: Sequence[str]) -> None:
@@ -65,14 +92,13 @@ def append_new(df: DataFrame, path: str, keys: Sequence[str]) -> None:
 
     ``df`` has one row per key, and the table has one writer.
     """
-    stored = read_stored(df.sparkSession, path, df.schema)
-    df.join(stored, list(keys), "left_anti").write.mode("append").parquet(path)
+    stored = read_appended(df.sparkSession, path, df.schema)
+    append_table(df.join(stored, list(keys), "left_anti"), path)
 
 
 def write_json_lines(df: DataFrame, path: str, by: Sequence[str]) -> None:
     """Write one JSON object per row under ``by`` folders, with nulls spelled out."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*by).json(path, ignoreNullFields=False)
+    _writer(df, by).json(next_version(df.sparkSession, path), ignoreNullFields=False)
 
 
 def write_json_envelopes(
@@ -84,16 +110,12 @@ def write_json_envelopes(
     by position in the input, which must therefore be a stored table: a retried task then reads the
     same rows in the same order.
     """
-    position = F.monotonically_increasing_id()
-    page = F.call_function("div", position, F.lit(page_size))
+    page = F.call_function("div", F.monotonically_increasing_id(), F.lit(page_size))
     records = F.array_join(F.sort_array(F.collect_list(record)), ",")
-    (
+    pages = (
         stored.select(*by, record, page.alias("_page"))
         .groupBy(*by, "_page")
         .agg(F.concat(F.lit('{"value":['), records, F.lit("]}")).alias("value"))
         .drop("_page")
-        .write.mode("overwrite")
-        .options(maxRecordsPerFile=1, partitionOverwriteMode="static")
-        .partitionBy(*by)
-        .text(path)
     )
+    _writer(pages, by).option("maxRecordsPerFile", 1).text(next_version(stored.sparkSession, path))

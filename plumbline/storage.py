@@ -1,14 +1,21 @@
-"""Paths, small control files and scratch tables on any Hadoop-compatible file system."""
+"""Paths, version folders, small notes and scratch tables on any Hadoop-compatible file system."""
 
 import json
+import posixpath
 import tempfile
 import uuid
+from contextlib import closing
 from functools import cache
 from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The file that Spark leaves in a folder once all of its content is in place.
+_FINISHED = "_SUCCESS"
+_VERSION = "version="
+_NOTE = "note.json"
+
 
 def join_path(root: str, *names: str) -> str:
     """Join path segments; unlike ``os.path.join`` this is right for URIs on every platform."""
@@ -50,28 +57,50 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(located) or ()]
 
 
-def write_note(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
-    """Write a small JSON control file, such as a verdict."""
+def version_number(folder: str) -> int:
+    """The number of a version folder."""
+    return int(folder.rpartition(_VERSION)[2])
+
+
+def next_version(spark: SparkSession, path: str) -> str:
+    """An unused version folder under ``path``, numbered above every earlier attempt."""
+    attempts = matching_paths(spark, join_path(path, f"{_VERSION}*"))
+    return join_path(path, f"{_VERSION}{max(map(version_number, attempts), default=0) + 1}")
+
+
+def current_versions(spark: SparkSession, pattern: str) -> list[str]:
+    """The highest finished version folder under each path that matches ``pattern``."""
+    marks = matching_paths(spark, join_path(pattern, f"{_VERSION}*", _FINISHED))
+    folders = sorted(map(posixpath.dirname, marks), key=version_number)
+    return list({posixpath.dirname(folder): folder for folder in folders}.values())
+
+
+def _create(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, located = _locate(spark, path)
-    stream = file_system.create(located, True)
-    try:
-        stream.write(json.dumps(content, indent=2).encode() + b"\n")
-    finally:
-        stream.close()
+    with closing(file_system.create(located, False)) as stream:
+        stream.write(content)
+
+
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Make a version folder current that was not written as a Spark table."""
+    _create(spark, join_path(folder, _FINISHED), b"")
+
+
+def write_note(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
+    """Write the next version of a small JSON note, such as a verdict."""
+    folder = next_version(spark, path)
+    _create(spark, join_path(folder, _NOTE), json.dumps(content).encode() + b"\n")
+    mark_finished(spark, folder)
 
 
 def read_note(spark: SparkSession, path: str) -> dict[str, Any] | None:
-    """Read a JSON control file; ``None`` if it is absent or its writer was stopped half-way."""
-    file_system, located = _locate(spark, path)
-    if not file_system.exists(located):
-        return None
-    stream = file_system.open(located)
-    try:
-        return json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-    except json.JSONDecodeError:
+    """The current version of a note, if there is one."""
+    folders = current_versions(spark, path)
+    if not folders:
         return None
-    finally:
-        stream.close()
+    file_system, located = _locate(spark, join_path(folders[0], _NOTE))
+    with closing(file_system.open(located)) as stream:
+        return json.loads(stream.readAllBytes())
 
 
 @cache

@@ -19,7 +19,7 @@ from plumbline.run import DEFAULTS, Options, Run
 from plumbline.sources.batches import BatchTable
 from plumbline.sources.feeds import listing_records
 from plumbline.sources.pages import accepted
-from plumbline.sources.sinks import append_new, read_stored
+from plumbline.sources.sinks import append_new, append_table, read_appended
 from plumbline.storage import exists, matching_paths
 from plumbline.streaming.queries import run_queries
 
@@ -100,7 +100,7 @@ class ChangeLedger:
         """Add a batch's spans to each day that they touch. A replay repeats some, which is harmless."""
         days = F.explode(F.sequence(_day("low"), _day("high")))
         spans = self._events.read([batch_id]).select(*LISTING, "low", "high", days.alias("day"))
-        spans.hint("rebalance", "day").write.parquet(self._run.path("loads"), "append", "day")
+        append_table(spans.hint("rebalance", "day"), self._run.path("loads"), ["day"])
 
     def _past_loads_near(self, points: DataFrame) -> DataFrame:
         """The filed spans of the days of ``points``, of which a calendar has few."""
@@ -119,7 +119,7 @@ class ChangeLedger:
         )
 
     def _stored_alerts(self, like: DataFrame) -> DataFrame:
-        return read_stored(self._run.spark, self._run.path("alerts"), like.schema)
+        return read_appended(self._run.spark, self._run.path("alerts"), like.schema)
 
     def _alert(self, overdue: DataFrame) -> None:
         append_new(self._as_alerts(overdue), self._run.path("alerts"), _CHANGE)

@@ -48,7 +48,7 @@ def follow_appends(rows: DataFrame, path: str) -> DataFrame:
 
 
 def keep_totals(totals: DataFrame, path: str) -> DataStreamWriter:
-    """A writer that rewrites a small table of running aggregates after every batch.
+    """A writer that stores a new version of a small table of running aggregates after every batch.
 
     There is no watermark, so a late row still counts towards its own day. That suits aggregates
     by day, whose state grows with the calendar and not with the data.

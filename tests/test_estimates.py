@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from plumbline import Options, read_verdict
+from plumbline import Options, output_folder, read_verdict
 from plumbline.listings.pricing import estimate_prices
 from plumbline.listings.tracking import STAGES
 from plumbline.operators.summaries import estimate_overlap
@@ -84,10 +84,10 @@ def test_the_price_model_beats_the_median_on_held_out_listings(spark, samples, t
     verdict = read_verdict(spark, str(tmp_path), "asking_price_baseline")
     assert verdict["passed"] and verdict["held_out_error"] == pytest.approx(error, rel=0.05)
 
-    folder = tmp_path / "asking_price_baseline"
-    reloaded = estimate_prices(
-        spark.read.parquet(str(folder / "homes")), PipelineModel.load(str(folder / "model"))
+    features, model = (
+        output_folder(spark, str(tmp_path), "asking_price_baseline", name) for name in ("homes", "model")
     )
+    reloaded = estimate_prices(spark.read.parquet(features), PipelineModel.load(model))
     assert rows(reloaded, "estimated_price") == bag(*((home.estimated_price,) for home in homes))
 
 

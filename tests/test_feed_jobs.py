@@ -169,4 +169,8 @@ def test_a_backfill_rerun_replaces_only_its_own_range(world):
     assert rows(world.run(job, start=at(3, 10), end=at(4, 1)), "slice_start", "records") == bag(
         (at(3, 10), 2)
     )
-    assert rows(world.output(job, "history"), "listing_id") == bag(("1",), ("2",), ("3",), ("late",))
+
+    world.choose(providers=["elm"])
+    assert rows(world.run(job, start=at(1, 1), end=at(12, 1))) == bag()
+    stored = feed_audits.read_history(world.spark, str(world.output_dir / job.__name__))
+    assert rows(stored, "listing_id") == bag(("1",), ("2",), ("3",), ("late",))

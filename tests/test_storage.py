@@ -4,9 +4,17 @@ import json
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from plumbline.sources.batches import BatchTable, UpsertTable
-from plumbline.sources.sinks import append_new, partition_path, read_stored, write_json_envelopes, write_table
+from plumbline.sources.sinks import (
+    append_new,
+    partition_path,
+    read_appended,
+    read_stored,
+    write_json_envelopes,
+    write_table,
+)
 from plumbline.storage import Scratch, read_note, shared_folder, write_note
 from tests.helpers import bag, frame, rows
 
@@ -19,14 +27,32 @@ def test_partition_values_come_back_as_written(spark, tmp_path):
     assert rows(read_stored(spark, str(tmp_path / "table"), SCHEMA, ["key"])) == bag(*data)
 
 
-def test_a_rewrite_replaces_the_table_or_only_its_own_partitions(spark, tmp_path):
-    path = str(tmp_path / "table")
+def test_a_rewrite_supersedes_the_table_and_removes_nothing(spark, tmp_path):
+    path = str(tmp_path)
+    (tmp_path / "someone else's.txt").write_text("keep")
     assert rows(read_stored(spark, path, SCHEMA)) == bag()
     write_table(frame(spark, SCHEMA, [("a", 1), ("b", 1)]), path, ["key"])
-    write_table(frame(spark, SCHEMA, [("b", 2)]), path, ["key"], keep_other_partitions=True)
-    assert rows(read_stored(spark, path, SCHEMA)) == bag(("a", 1), ("b", 2))
+    earlier, files = read_stored(spark, path, SCHEMA), set(tmp_path.rglob("*"))
+
     write_table(frame(spark, SCHEMA, []), path, ["key"])
     assert rows(read_stored(spark, path, SCHEMA)) == bag()
+    assert rows(earlier) == bag(("a", 1), ("b", 1))
+    assert files <= set(tmp_path.rglob("*"))
+
+
+def test_a_failed_rewrite_leaves_the_table_as_it_was(spark, tmp_path):
+    (tmp_path / "version=8").mkdir()
+    for n in (9, 10):
+        write_table(frame(spark, SCHEMA, [("a", n)]), str(tmp_path))
+    with pytest.raises(Exception, match="made-up outage"):
+        write_table(spark.range(1).select(F.raise_error("made-up outage").cast("int")), str(tmp_path))
+    assert rows(read_stored(spark, str(tmp_path), SCHEMA)) == bag(("a", 10))
+
+
+def test_rewriting_one_part_leaves_the_others(spark, tmp_path):
+    for key, n in (("a", 1), ("b", 1), ("b", 2)):
+        write_table(frame(spark, "n int", [(n,)]), partition_path(str(tmp_path), key=key))
+    assert rows(read_stored(spark, str(tmp_path), SCHEMA, parts=["key=*"])) == bag(("a", 1), ("b", 2))
 
 
 @pytest.mark.parametrize("name", ["", "..", "../other", "a/b", "*"])
@@ -39,14 +65,17 @@ def test_appending_again_adds_only_new_keys(spark, tmp_path):
     path = str(tmp_path / "alerts")
     for data in ([("a", 1)], [("a", 9), ("b", 2)], [("b", 2)]):
         append_new(frame(spark, SCHEMA, data), path, ["key"])
-    assert rows(read_stored(spark, path, SCHEMA)) == bag(("a", 1), ("b", 2))
+    assert rows(read_appended(spark, path, SCHEMA)) == bag(("a", 1), ("b", 2))
 
 
 def test_json_pages_are_bounded_and_lose_nothing(spark, tmp_path):
     data = [("big" if n < 25 else "small", json.dumps({"n": n, "text": 'é\n"'})) for n in range(27)]
     stored = Scratch(spark, "pages").keep(frame(spark, "kind string, record string", data).coalesce(1))
     write_json_envelopes(stored, str(tmp_path / "pages"), ["kind"], "record", page_size=10)
-    pages = {path: json.loads(path.read_text("utf-8"))["value"] for path in tmp_path.glob("pages/*/part-*")}
+    pages = {
+        path: json.loads(path.read_text("utf-8"))["value"]
+        for path in tmp_path.glob("pages/version=1/*/part-*")
+    }
     assert max(map(len, pages.values())) == 10
     written = [(path.parent.name, json.dumps(record)) for path, page in pages.items() for record in page]
     assert bag(*written) == bag(*((f"kind={kind}", record) for kind, record in data))
@@ -56,7 +85,7 @@ def test_a_half_written_batch_is_not_finished(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), SCHEMA)
     for batch_id in (2, 10):
         table.write(frame(spark, SCHEMA, [("a", batch_id)]), batch_id)
-    (tmp_path / "batch_id=11").mkdir()
+    (tmp_path / "batch_id=11" / "version=1").mkdir(parents=True)
     assert table.finished() == [2, 10]
     assert rows(table.read(table.finished(before=10))) == bag(("a", 2))
 
@@ -73,13 +102,12 @@ def test_upserts_survive_late_rows_replays_and_compaction(spark, tmp_path):
         assert rows(table.read()) == bag(*latest.items())
 
 
-def test_a_cut_off_note_counts_as_absent(spark, tmp_path):
-    path = tmp_path / "notes" / "note.json"
-    assert read_note(spark, str(path)) is None
-    write_note(spark, str(path), {"city": "Cañada"})
-    assert read_note(spark, str(path)) == {"city": "Cañada"}
-    (tmp_path / "cut.json").write_text('{"city": "Ca')
-    assert read_note(spark, str(tmp_path / "cut.json")) is None
+def test_a_cut_off_note_is_ignored(spark, tmp_path):
+    assert read_note(spark, str(tmp_path)) is None
+    write_note(spark, str(tmp_path), {"city": "Cañada"})
+    (tmp_path / "version=2").mkdir()
+    (tmp_path / "version=2" / "note.json").write_text('{"city": "Ca')
+    assert read_note(spark, str(tmp_path)) == {"city": "Cañada"}
 
 
 def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):

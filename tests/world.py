@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from plumbline import Options, read_verdict
+from plumbline import Options, output_folder, read_verdict
 from plumbline.listings.tracking import STAGES
 from plumbline.sources.schemas import SCHEMAS
 
@@ -65,8 +65,16 @@ class World:
     def run(self, job: Callable[..., DataFrame], **parameters: Any) -> DataFrame:
         return job(self.spark, str(self.data_dir), self.options, **parameters)
 
-    def output(self, job: Callable[..., DataFrame], table: str) -> DataFrame:
-        return self.spark.read.parquet(str(self.output_dir / job.__name__ / table))
+    def folder(self, job: Callable[..., DataFrame], name: str) -> Path:
+        """Where an output is: its current version if it has versions, else its own folder."""
+        root = self.output_dir / job.__name__ / name
+        if not (root / "version=1").exists():
+            return root
+        return root / Path(output_folder(self.spark, str(self.output_dir), job.__name__, name)).name
+
+    def output(self, job: Callable[..., DataFrame], path: str) -> DataFrame:
+        name, _, partition = path.partition("/")
+        return self.spark.read.parquet(str(self.folder(job, name) / partition))
 
     def verdict(self, job: Callable[..., DataFrame]) -> Row:
         return read_verdict(self.spark, str(self.output_dir), job.__name__)
