@@ -115,7 +115,11 @@ def monitor_suite_run(
         raise ValueError(f"monitors must be 'all' or among {', '.join(MONITORS)}")
     run = Run(spark, data_dir, options, "monitor_suite_run")
     run_id = run_id or "-".join([f"{run.as_of:%Y%m%dT%H%M%SZ}", *sorted(options.providers)])
-    _claim(run, run_id)
+    run.pin_settings(
+        partition_path(run.path("details"), run_id=run_id),
+        as_of=iso_text(run.as_of),
+        landed_since=options.landed_since and iso_text(options.landed_since),
+    )
 
     verdicts = {name: _verdict_path(run, run_id, name) for name in names}
     pending = [name for name, path in verdicts.items() if read_note(spark, path) is None]
@@ -153,22 +157,6 @@ def _verdict_path(run: Run, run_id: str, name: str) -> str:
     return partition_path(run.path("verdicts"), run_id=run_id, monitor=name)
 
 
-def _claim(run: Run, run_id: str) -> None:
-    """Refuse to resume a run under other settings, which would mix two runs' results."""
-    path = join_path(partition_path(run.path("details"), run_id=run_id), "settings")
-    settings = {
-        "as_of": iso_text(run.as_of),
-        "providers": sorted(run.options.providers),
-        "data_dir": join_path(run.data_dir),
-        "landed_since": run.options.landed_since and iso_text(run.options.landed_since),
-    }
-    earlier = read_note(run.spark, path)
-    if earlier is None:
-        write_note(run.spark, path, settings)
-    elif earlier != settings:
-        raise ValueError(f"run {run_id} was started with other settings: {earlier}")
-
-
 def _run_monitor(run: Run, run_id: str, name: str) -> None:
     spark, monitor = run.spark, MONITORS[name]
     details = partition_path(run.path("details"), run_id=run_id)

@@ -101,6 +101,19 @@ class Run:
             return table
         return table.where(in_window("landed_at", start_of_day(since), closed="left"))
 
+    def pin_settings(self, folder: str, **others: str | None) -> None:
+        """Note what resumable work in ``folder`` is about, and refuse to resume it as something else."""
+        path = join_path(folder, "settings")
+        settings = {
+            "data_dir": join_path(self.data_dir),
+            "providers": sorted(self.options.providers),
+        } | others
+        earlier = read_note(self.spark, path)
+        if earlier is None:
+            write_note(self.spark, path, settings)
+        elif earlier != settings:
+            raise ValueError(f"{folder} was started with other settings: {earlier}")
+
     def write(self, name: str, df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Write an output table and return its stored rows, so that nothing is computed twice."""
         folder = write_table(df, self.path(name), by)

@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.logic import first_label, holds
+from plumbline.functions.logic import first_label
 from plumbline.functions.parsing import (
     CORRUPT,
     MARK_CORRUPT,
@@ -37,6 +37,12 @@ _XML_OPTIONS = {"ignoreSurroundingSpaces": "false"} | MARK_CORRUPT
 # The XML reader stops at the end of the root element and would overlook a second page behind it.
 _TEXT_AFTER_ROOT = r"</RETS>\s*(?!<!--|<\?)\S"
 
+# The CSV reader fails the whole job on a line with more fields than this, so the width of a line
+# that is long enough to have them is checked beforehand.
+_MAX_CSV_FIELDS = 20_480
+_QUOTED_FIELD = r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"(?![^,])'
+_CSV_OPTIONS = {"escape": '"', "maxColumns": str(_MAX_CSV_FIELDS)} | MARK_CORRUPT
+
 
 def is_rejected() -> Column:
     """Whether a decoded row stands for an unreadable file or a rejected line."""
@@ -193,8 +199,10 @@ def csv_records(files: DataFrame, fields: Sequence[str]) -> DataFrame:
     line, row, number = F.col("_line"), F.col("_row"), F.col("record_no")
     lines = F.split(F.regexp_replace("payload", r"\r?\n\z|\r\z", ""), r"\r?\n")
     schema = ", ".join(f"{name} string" for name in [*fields, CORRUPT])
-    parsed = F.from_csv(line, schema, {"escape": '"'} | MARK_CORRUPT)
-    misshapen = (line == "") | holds(row[CORRUPT].isNotNull())
+    separators = F.regexp_count(F.regexp_replace(line, _QUOTED_FIELD, ""), F.lit(","))
+    parsable = (line != "") & ((F.octet_length(line) < _MAX_CSV_FIELDS) | (separators < len(fields)))
+    parsed = F.from_csv(F.when(parsable, line), schema, _CSV_OPTIONS)
+    misshapen = row.isNull() | row[CORRUPT].isNotNull()
     return (
         files.select(
             *_carried(files),

@@ -62,7 +62,8 @@ class ChangeLedger:
     def events(self, changes: DataFrame, facts: DataFrame) -> DataFrame:
         """Both inputs as one stream of points and spans; loads too slow to meet anything drop out."""
         loaded, modified = F.col("dw_update_time"), F.col("modificationtimestamp")
-        spans = keyed(facts, "mlsid").where(modified.isNotNull()).select(
+        loads = keyed(facts, "mlsid").where(modified.isNotNull())
+        spans = loads.select(
             *LISTING,
             (F.ceil(F.unix_micros(loaded) / 1_000_000) - self._grace).alias("low"),
             F.unix_seconds(F.least(modified, loaded)).alias("high"),
@@ -154,7 +155,7 @@ def stream_missing_after_grace(
         feed_changes(run.stream("landed_files", files_per_batch)),
         run.stream("fact_listings", files_per_batch),
     )
-    run_queries(run, {"ledger": events.writeStream.foreachBatch(ledger.apply)}, every)
+    run_queries(run, {"ledger": events.writeStream.foreachBatch(ledger.apply)}, every, grace=str(grace))
     if input_ends and every is None:
         ledger.close()
     return ledger.standing_alerts()

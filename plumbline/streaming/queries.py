@@ -13,12 +13,18 @@ from plumbline.storage import make_folder
 _POLL_SECONDS = 1
 
 
-def run_queries(run: Run, writers: Mapping[str, DataStreamWriter], every: timedelta | None) -> None:
+def run_queries(
+    run: Run, writers: Mapping[str, DataStreamWriter], every: timedelta | None, **settings: str
+) -> None:
     """Run named queries, each with its own checkpoint in the job's output folder.
 
     Without ``every``, each in turn processes what has arrived, so a query may read the output of
     the one before it. With it, all run side by side until one of them is stopped or fails.
+
+    A checkpoint is resumed only for the same input, providers and further ``settings``. Otherwise rows
+    that were passed over before would be lost without a trace.
     """
+    run.pin_settings(run.folder, **settings)
     started: list[StreamingQuery] = []
     try:
         for name, writer in writers.items():

@@ -130,6 +130,10 @@ def test_an_old_version_that_arrives_late_changes_nothing(world):
     assert rows(current, "listing_id", "city") == bag(("kept", "Springvale"), ("replaced", None))
     assert world.output(stream_mirror_upsert, "keyless").count() == 2
 
+    world.choose(providers=["oak"])
+    with pytest.raises(ValueError, match="other settings"):
+        world.run(stream_mirror_upsert)
+
 
 def test_a_partitioned_table_can_be_streamed(world, tmp_path):
     world.add("mirror_properties", mirror_row("1"))
