@@ -85,7 +85,7 @@ def mirror_vs_serving_verdict(
     """
     run = Run(spark, data_dir, options, "mirror_vs_serving_verdict")
     labelled, keyless = _label_listings(run, start, end)
-    listings = run.write("listings", labelled)
+    listings = run.keep(labelled)
     outcome, documents = F.col("outcome"), F.col("documents")
     offending = outcome.isin("missing", "surplus") | (documents > 1)
     run.write("findings", listings.where(offending).replace("matched", "repeated", "outcome"), ["provider"])
@@ -115,7 +115,7 @@ def remarks_funnel(spark: SparkSession, data_dir: str, options: Options = DEFAUL
     ``summary``. A provider fails, and fails the run, only if none of its listings has remarks.
     """
     run = Run(spark, data_dir, options, "remarks_funnel")
-    listings = run.write("listings", _eligible(run).select(*LISTING, "has_remarks"))
+    listings = run.keep(_eligible(run).select(*LISTING, "has_remarks"))
     remarked, staged = F.col("has_remarks"), F.col("staged")
     run.write("findings", listings.where(~remarked).select(*LISTING, F.lit("no_remarks").alias("outcome")))
 

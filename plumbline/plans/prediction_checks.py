@@ -61,16 +61,16 @@ def prediction_value_check(
 ) -> DataFrame:
     """Give the rates of implausible prices and non-rising curves among live listings' predictions.
 
-    Passes only if something was checked and nothing is faulty. Writes the checked ``pairs``, the
-    faulty predictions as ``findings``, the documents with a broken id or price as
-    ``broken_documents``, and the one-row result as ``summary``.
+    Passes only if something was checked and nothing is faulty. Writes the faulty predictions as
+    ``findings``, the documents with a broken id or price as ``broken_documents``, and the one-row
+    result as ``summary``.
     """
     run = Run(spark, data_dir, options, "prediction_value_check")
     claims = claiming_documents(run.table("serving_listings"), run.as_of - lookback)
     broken = claims.where(F.col("fault").isNotNull())
     run.write("broken_documents", broken.select("document_id", *LISTING, "external_id", "price", "fault"))
 
-    pairs = run.write("pairs", _pairs(run, lookback))
+    pairs = run.keep(_pairs(run, lookback))
     faults = {"ratio": F.col("ratio_fault"), "curve": F.col("curve_fault")}
     run.write("findings", pairs.withColumn("fault", F.explode(all_labels(faults))))
     counts = count_where(
@@ -137,9 +137,9 @@ def asking_price_baseline(
 ) -> DataFrame:
     """Estimate each publishable home's price from its features, as a second opinion on outliers.
 
-    Listings whose id ends in 0 or 5 are held out of training. Saves the ``model``, writes the
-    ``estimates``, and records in the verdict the held-out median error beside that of always
-    guessing the median price. With nothing to learn from, the estimate is the price floor.
+    Listings whose id ends in 0 or 5 are held out of training. Writes the ``homes`` with their
+    features, the ``model`` and the ``estimates``. The verdict records the held-out median error beside
+    that of always guessing the median price. With nothing to learn from, the estimate is the price floor.
     """
     run = Run(spark, data_dir, options, "asking_price_baseline")
     price, held_out = F.col("listingprice"), F.col("held_out")

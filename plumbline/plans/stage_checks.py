@@ -101,7 +101,7 @@ def landed_prediction_check(
 ) -> DataFrame:
     """Count the accepted listings per provider by how far they got towards a price prediction.
 
-    Writes ``listings``, and those that got no prediction as ``findings``. Fails on any.
+    Writes the listings that got no prediction as ``findings``. Fails on any.
     """
     run = Run(spark, data_dir, options, "landed_prediction_check")
     documents = newest_documents(run.table("serving_listings")).select(*LISTING, "document_id", "external_id")
@@ -117,7 +117,7 @@ def landed_prediction_check(
         "predicted",
     )
     followed = with_prediction_state(served, run.table("offer_predictions"))
-    listings = run.write("listings", followed.select(*LISTING, outcome.alias("outcome")))
+    listings = run.keep(followed.select(*LISTING, outcome.alias("outcome")))
     run.report(listings.where(F.col("outcome") != "predicted"), by=())
     return listings.groupBy("provider", "outcome").agg(F.count("*").alias("listings"))
 

@@ -15,7 +15,7 @@ from plumbline.functions.times import as_utc, in_window, iso_text, start_of_day
 from plumbline.sources.pages import is_decoded, is_rejected, with_disposition
 from plumbline.sources.sinks import read_folders, write_table
 from plumbline.sources.tables import of_providers, read_table, stream_table
-from plumbline.storage import current_versions, fresh_folder, join_path, read_note, write_note
+from plumbline.storage import Scratch, current_versions, fresh_folder, join_path, read_note, write_note
 
 log = logging.getLogger("plumbline")
 
@@ -119,6 +119,10 @@ class Run:
         folder = write_table(df, self.path(name), by)
         return read_folders(self.spark, folder, [folder], df.schema, by)
 
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Store an intermediate result that several outputs are made from, outside the output folder."""
+        return Scratch(self.spark, self.job).keep(df)
+
     def screen(
         self, decoded: DataFrame, columns: Sequence[str], keep: Column | None = None, by: Sequence[str] = ()
     ) -> DataFrame:
