@@ -21,6 +21,7 @@ from plumbline.operators.joins import lookup_by_keys
 from plumbline.operators.ranking import first_per_key
 from plumbline.storage import Scratch
 
+# What marks a masked id, what stands for the street number, and the status that an update sets.
 ID_PREFIX = "Test"
 MASKED_NUMBER = "0000"
 CLOSING_STATUS = "Closed"

@@ -12,17 +12,19 @@ from plumbline.listings.keys import has_key
 from plumbline.listings.market import MIN_PRICE, STATE, TERMINAL_STATUSES, UNSUPPORTED_TYPE
 from plumbline.listings.providers import with_settings
 
+# How far back the feed checks look.
 LOOKBACK = timedelta(hours=24)
 
 # How long a feed change may take to reach the warehouse.
 GRACE = timedelta(minutes=10)
 
+# A record without any one of these is not expected in the warehouse.
 REQUIRED_FIELDS = ("price", "lot_size", "living_area", "zip_code", "address")
 
 # Status codes of history pulls that mean off the market.
 OFF_MARKET_CODES = ("SOLD", "EXPIRED", "WITHDRAWN", "CANCELLED", "HOLD", "DELETED", "RENTED")
 
-# No home sells for less; a lower price is a rent or a typing error.
+# A lower asking price is taken for an error.
 PLAUSIBLE_PRICE = 10_000
 
 AUDIT_RULES = ("wrong_county", "wrong_origin", "bad_price")
@@ -31,7 +33,7 @@ AUDIT_RULES = ("wrong_county", "wrong_origin", "bad_price")
 def is_comparable() -> Column:
     """Whether the warehouse is expected to load a listing record.
 
-    In JSON feeds a capital C or R in the id marks a kind of listing that is never loaded.
+    Records of JSON feeds whose id holds a capital C or R are out of scope.
     """
     skipped_id = (F.col("file_format") == "json") & F.col("listing_id").rlike("[CR]")
     return (

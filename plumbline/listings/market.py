@@ -1,5 +1,6 @@
 """What the application carries, whichever store a listing is seen in."""
 
+# The only state served, the lowest asking price and the house type that is never shown.
 STATE = "CA"
 MIN_PRICE = 30_000
 UNSUPPORTED_TYPE = "UNSUPPORTED"

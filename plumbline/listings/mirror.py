@@ -24,7 +24,7 @@ from plumbline.operators.ranking import latest_per_key
 
 VERSION_ORDER = ["mls_update_date", "last_update_date"]
 
-# Older listings were never loaded into the application.
+# A listing must have changed after this to be eligible.
 EARLIEST_UPDATE = datetime(2017, 1, 1, tzinfo=UTC)
 
 # How long a change may take to pass through processing before it counts as lost.
@@ -33,7 +33,7 @@ SETTLING_TIME = timedelta(hours=5)
 # Street numbers that stand for "none".
 BLANK_STREET_NUMBERS = ("", " ", "0")
 
-# The operator's own office, lower-cased. Its listings reach the application by another route.
+# The names of the operator's own office, lower-cased. Its listings are left out of the checks.
 OWN_OFFICES = ("inhouse", "inhouse, inc.")
 
 # The only real city with a digit in its name, and words that mark a placeholder city.

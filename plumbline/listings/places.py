@@ -9,6 +9,8 @@ from plumbline.operators.joins import lookup
 from plumbline.operators.spatial import containing_polygons
 
 CITY_COLUMNS = ["real_city", "real_county", "area_key"]
+
+# The geo_level of the polygons that listings are assigned to.
 NEIGHBORHOOD_LEVEL = 2
 
 

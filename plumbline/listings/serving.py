@@ -17,11 +17,15 @@ from plumbline.operators.ranking import latest_per_key, top_n_per_group
 
 RECENCY = ["updated_at", "document_id"]
 
+# Document statuses that are searchable, that should have a prediction, and that mean "not for sale".
 INDEXED_STATUSES = ("ACTIVE", "PENDING")
 PREDICTABLE_STATUSES = ("ACTIVE", "CONTINGENT", "PENDING")
 OFF_STATUSES = ("UNKNOWN", "MLS_SOLD", "OFF-MARKET")
+
+# What a document shows in place of a withheld address.
 UNDISCLOSED = "Undisclosed Address"
 
+# How far back the checks look, by listing date and by creation time.
 LISTED_LOOKBACK = timedelta(days=365)
 CREATED_LOOKBACK = timedelta(days=30)
 
@@ -80,7 +84,7 @@ def is_on_market() -> Column:
 
 
 def is_live_from_feed() -> Column:
-    """On the market and not one of the operator's own listings, which no feed delivers."""
+    """On the market and not one of the operator's own listings."""
     return is_on_market() & _is_from_feed()
 
 

@@ -11,6 +11,7 @@ from plumbline.listings.mirror import VERSION_ORDER, current_mirror
 from plumbline.listings.places import canonicalize_city
 from plumbline.operators.ranking import latest_per_key
 
+# The processing stages, in order.
 STAGES = ("mapper", "basic_filter", "normalizer", "mark_filter", "enrichment", "duplicate_cleaner")
 
 # A listing that went all the way through has all of these.

@@ -11,8 +11,11 @@ from plumbline.listings.places import canonicalize_city
 from plumbline.operators.joins import attach_child_counts
 from plumbline.operators.ranking import latest_per_key
 
+# Warehouse statuses that are on the market, and those that are never served.
 LIVE_STATUSES = ("Active", "Pending")
 UNSERVED_STATUSES = ("UNKNOWN", "Sold")
+
+# The code of a successful delivery, for listings and photos alike.
 DELIVERED = 200
 
 NOT_IN_WAREHOUSE = "not_in_warehouse"
@@ -105,7 +108,7 @@ def has_precise_geocode() -> Column:
 
 
 def delivered_photos(photos: DataFrame) -> DataFrame:
-    """The valid photo rows whose file reached the image store."""
+    """The valid photo rows that have a URL and were delivered."""
     return photos.where(
         (F.col("mediastatus") == "Valid")
         & (F.col("delivery_code") == DELIVERED)

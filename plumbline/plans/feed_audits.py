@@ -33,6 +33,7 @@ from plumbline.sources.feeds import (
 from plumbline.sources.sinks import partition_path, read_folders, write_table
 from plumbline.storage import join_path, read_note, version_number, write_note
 
+# The range that is loaded unless another is given.
 BACKFILL_START = datetime(2023, 2, 15, tzinfo=UTC)
 BACKFILL_END = datetime(2024, 1, 23, tzinfo=UTC)
 

@@ -207,7 +207,7 @@ def agent_roster_check(spark: SparkSession, data_dir: str, options: Options = DE
     """Compare the feeds' agents with the warehouse's active ones on five contact fields.
 
     An agent with one changed field shows up as both missing and surplus. Writes ``findings`` by
-    provider. Only missing agents fail the run, since the warehouse keeps those who left a feed.
+    provider. Only missing agents fail the run; surplus ones are just reported.
     """
     run = Run(spark, data_dir, options, "agent_roster_check")
     announced = run.screen(agent_records(run.table("landed_files")), ["provider", *AGENT_FIELDS])

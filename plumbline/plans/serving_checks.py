@@ -32,8 +32,8 @@ from plumbline.operators.summaries import (
 )
 from plumbline.run import DEFAULTS, Options, Run
 
-# The warehouse holds nothing that was listed before this.
-WAREHOUSE_START = datetime(2020, 1, 1, tzinfo=UTC)
+# By default, documents listed before this are not traced to the warehouse.
+TRACE_START = datetime(2020, 1, 1, tzinfo=UTC)
 
 
 def _indexed(run: Run) -> DataFrame:
@@ -109,7 +109,7 @@ def warehouse_vs_serving_listings(
 
 
 def serving_lead_trace(
-    spark: SparkSession, data_dir: str, options: Options = DEFAULTS, *, since: datetime = WAREHOUSE_START
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS, *, since: datetime = TRACE_START
 ) -> DataFrame:
     """List the indexed listings that the warehouse would not serve, with its first reason.
 

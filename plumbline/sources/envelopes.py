@@ -25,6 +25,7 @@ ENVELOPE_FIELDS = {
     "mls_update_date": "mls_update_date",
 }
 
+# The gates that an envelope passes, in order.
 GATES = ("basic", "mark")
 
 # Trial uploads are no larger than this, or have one of these words in their path.

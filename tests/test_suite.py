@@ -97,6 +97,10 @@ def test_job_parameters_become_typed_flags():
     assert "zip_coverage_check" in cli.build_parser().format_help()
 
 
+def test_every_job_writes_under_its_own_name():
+    assert [name for name, job in JOBS.items() if f'options, "{name}")' not in inspect.getsource(job)] == []
+
+
 def test_every_job_is_documented():
     guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
     assert [name for name, job in JOBS.items() if f"`{name}`" not in guide or not inspect.getdoc(job)] == []
