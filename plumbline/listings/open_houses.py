@@ -10,12 +10,14 @@ from plumbline.functions.logic import first_label
 from plumbline.functions.times import as_utc, day_of_millis
 from plumbline.listings.keys import LISTING
 from plumbline.listings.serving import newest_documents, shows_events
-from plumbline.operators.joins import lookup
+from plumbline.operators.joins import lookup, lookup_by_keys
 from plumbline.operators.reconcile import reconcile_multisets
 from plumbline.operators.sets import distinct_rows, flag_keys
 
 EVENT_TEXTS = ["fromdate", "todate", "fromtime", "totime"]
 
+_LINK = ["provider", "mlnumber"]
+
 # An open house stays listed until it ended before midnight of this many days ago.
 STAYS_LISTED = timedelta(days=2)
 
@@ -57,20 +59,22 @@ def normalize_event_times(events: DataFrame) -> DataFrame:
     )
 
 
-def join_upcoming_events(open_houses: DataFrame, listings: DataFrame, as_of: datetime) -> DataFrame:
-    """The distinct upcoming mirror events of ``listings``; ``copies`` counts identical rows."""
+def upcoming_events(open_houses: DataFrame, as_of: datetime) -> DataFrame:
+    """The mirror's open-house rows that are still listed at ``as_of``."""
     first_day = F.lit((as_utc(as_of) - STAYS_LISTED).date()).cast("timestamp_ntz")
-    upcoming = mirror_events(open_houses).where(read_local_time("todate") > first_day)
-    link, content = ["provider", "mlnumber"], [*EVENT_TEXTS, "listprice", "status"]
-    owners = listings.select(*LISTING, F.col("display_mlsnumber").alias("mlnumber"))
-    return lookup(distinct_rows(upcoming, link + content), owners, link, "inner", spread_by=content)
+    return mirror_events(open_houses).where(read_local_time("todate") > first_day)
+
+
+def event_owners(listings: DataFrame) -> DataFrame:
+    """Mirror listings with the ``mlnumber`` that their events are filed under; it need not be unique."""
+    return listings.select(*LISTING, F.col("display_mlsnumber").alias("mlnumber"))
 
 
-def collect_events(events: DataFrame) -> DataFrame:
-    """Nest the output of :func:`join_upcoming_events` under each listing, in order of start.
+def collect_events(events: DataFrame, owners: DataFrame) -> DataFrame:
+    """Nest the distinct ``events`` under each of their :func:`event_owners`, in order of start.
 
-    Events that differ only in price or status are one. Repeats are counted away first, so a
-    listing's list holds nothing that is not part of the result.
+    Events that differ only in price or status are one. Repeats and events without an owner are removed
+    first, so a list holds nothing that is not part of the result, and is built once per number.
     """
     starts_at = read_local_time("fromdate")
     sortable = F.struct(
@@ -78,16 +82,13 @@ def collect_events(events: DataFrame) -> DataFrame:
         starts_at.alias("starts_at"),
         F.struct(*EVENT_TEXTS).alias("event"),
     )
-    return (
-        events.groupBy(*LISTING, *EVENT_TEXTS)
-        .agg(F.sum("copies").alias("copies"))
-        .groupBy(*LISTING)
-        .agg(
-            F.count("*").cast("int").alias("event_count"),
-            (F.sum("copies") - F.count("*")).alias("repeats"),
-            F.sort_array(F.collect_list(sortable))["event"].alias("events"),
-        )
+    owned = lookup_by_keys(distinct_rows(events, [*_LINK, *EVENT_TEXTS]), owners.select(*_LINK).distinct())
+    schedules = owned.groupBy(*_LINK).agg(
+        F.count("*").cast("int").alias("event_count"),
+        (F.sum("copies") - F.count("*")).alias("repeats"),
+        F.sort_array(F.collect_list(sortable))["event"].alias("events"),
     )
+    return lookup(owners, schedules, _LINK, "inner", spread_by=LISTING).drop("mlnumber")
 
 
 def served_events(documents: DataFrame) -> DataFrame:
@@ -99,14 +100,17 @@ def served_events(documents: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_event_schedules(source: DataFrame, target: DataFrame, mask: DataFrame) -> DataFrame:
-    """Compare each listing's events on local day and time label, in any letter case.
+def reconcile_event_schedules(
+    owners: DataFrame, events: DataFrame, served: DataFrame, mask: DataFrame
+) -> DataFrame:
+    """Compare each listing's distinct mirror events with the served ones, on day and case-folded label.
 
     ``outcome`` is the first that holds: masked (a source listing in ``mask``), missing (the target
     has fewer), surplus, faulty (a source event has no day or label), wrong, match.
     """
-    folded = [side.withColumn("time_label", F.lower("time_label")) for side in (source, target)]
-    compared = reconcile_multisets(*folded, LISTING, ["event_day", "time_label"])
+    source = normalize_event_times(events.select(*_LINK, *EVENT_TEXTS, "listprice", "status").distinct())
+    folded = [side.withColumn("time_label", F.lower("time_label")) for side in (source, served)]
+    compared = reconcile_multisets(owners, *folded, LISTING, _LINK, ["event_day", "time_label"])
     in_source, in_target = F.col("source_rows"), F.col("target_rows")
     outcome = first_label(
         {

@@ -71,6 +71,9 @@ def salted_join(
     fraction of the rows and is joined unsplit. Rows with a null key match nothing and are spread
     as well. The part is a hash of ``spread_by`` (by default all plain columns), never a random
     number, so a retried task sends each row to the same place.
+
+    No hash can part exact copies. Both sides are freshly shuffled, though, which is the shape that lets
+    Spark's adaptive skew handling split whatever is still too large.
     """
     on = list(on)
     if spread_by is None:

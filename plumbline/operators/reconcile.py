@@ -1,7 +1,7 @@
 """Comparisons between a source and a target that should hold the same entities.
 
-*Missing* always means in the source but not in the target; *surplus* is the reverse. Sides are
-reduced to one row per key before they meet, so no join here multiplies rows or meets a hot key.
+*Missing* always means in the source but not in the target; *surplus* is the reverse. Repeats are
+counted away on each side before the sides meet, so no join here multiplies rows.
 """
 
 from collections.abc import Sequence
@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.logic import ColumnOrName, any_of, column, first_label
+from plumbline.functions.logic import ColumnOrName, any_of, column, first_label, holds
+from plumbline.operators.joins import lookup
 from plumbline.operators.sets import presence, tagged_union
 
 
@@ -131,26 +132,48 @@ def reconcile_fields(
 
 
 def reconcile_multisets(
-    source: DataFrame, target: DataFrame, keys: Sequence[str], values: Sequence[str]
+    parents: DataFrame,
+    source: DataFrame,
+    target: DataFrame,
+    keys: Sequence[str],
+    link: Sequence[str],
+    values: Sequence[str],
 ) -> DataFrame:
-    """Compare each key's rows on both sides as multisets of ``values``, with nulls equal.
+    """Compare each key's child rows on both sides as multisets of ``values``, with nulls equal.
+
+    The target files its rows under ``keys``. The source files them under ``link``, and ``parents`` has
+    one row per key with its link. Every key with rows on a side gets ``source_rows``, ``target_rows``,
+    ``same`` and ``incomplete`` (a source row has a null value).
 
-    Gives ``source_rows``, ``target_rows``, ``same`` and ``incomplete`` (a source row has a null
-    value). Equal values are counted against each other, so rows are neither paired nor collected.
+    Both sides are counted per value, and only the target's values are looked up in the source. The work
+    therefore stays linear even if many parents share a link that has many rows.
     """
-    columns = [*keys, *values]
-    sides = {"source": source.select(*columns), "target": target.select(*columns)}
-    has_null = any_of(F.col(name).isNull() for name in values)
-    return (
-        tagged_union(sides, "_side")
-        .groupBy(*columns)
-        .agg(*[F.count_if(F.col("_side") == side).alias(f"_{side}") for side in sides])
-        .groupBy(*keys)
+
+    def tally(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
+        return rows.groupBy(*by, F.struct(*values).alias("_value")).agg(F.count("*").alias(name))
+
+    wanted = tally(source, link, "_wanted")
+    totals = wanted.groupBy(*link).agg(
+        F.sum("_wanted").alias("source_rows"),
+        F.bool_or(any_of(F.col("_value")[name].isNull() for name in values)).alias("incomplete"),
+    )
+    identity = list(dict.fromkeys([*keys, *link]))
+    found = parents.select(*identity).join(tally(target, keys, "_found"), list(keys), "full")
+    compared = (
+        lookup(found, wanted, [*link, "_value"], spread_by=keys)
+        .groupBy(*identity)
         .agg(
-            F.sum("_source").alias("source_rows"),
-            F.sum("_target").alias("target_rows"),
-            F.bool_and(F.col("_source") == F.col("_target")).alias("same"),
-            F.bool_or(has_null & (F.col("_source") > 0)).alias("incomplete"),
+            F.sum("_found").alias("target_rows"),
+            F.bool_and(F.col("_found").eqNullSafe(F.col("_wanted"))).alias("_agree"),
+        )
+    )
+    same = F.col("_agree") & (F.col("source_rows") == F.col("target_rows"))
+    return (
+        lookup(compared, totals, link, spread_by=keys)
+        .dropna("all", subset=["source_rows", "target_rows"])
+        .fillna(0, ["source_rows", "target_rows"])
+        .select(
+            *keys, "source_rows", "target_rows", same.alias("same"), holds("incomplete").alias("incomplete")
         )
     )
 

@@ -11,9 +11,10 @@ from plumbline.listings.keys import LISTING
 from plumbline.listings.mirror import current_mirror, eligible_listings, type_text
 from plumbline.listings.open_houses import (
     collect_events,
-    join_upcoming_events,
+    event_owners,
     mirror_events,
     normalize_event_times,
+    upcoming_events,
 )
 from plumbline.listings.places import CITY_COLUMNS, assign_neighborhood, canonicalize_city
 from plumbline.listings.providers import classify_house_type, resolve_provider, shared_aliases
@@ -100,7 +101,8 @@ def upcoming_open_houses(spark: SparkSession, data_dir: str, options: Options =
     """Nest the distinct upcoming open houses under each eligible listing, in order of start."""
     run = Run(spark, data_dir, options, "upcoming_open_houses")
     listings = eligible_listings(run.table("mirror_properties"), run.table("providers"), "v2")
-    return collect_events(join_upcoming_events(run.table("open_houses"), listings, run.as_of))
+    events = upcoming_events(run.table("open_houses"), run.as_of)
+    return collect_events(events, run.keep(event_owners(listings)))
 
 
 def open_house_time_labels(

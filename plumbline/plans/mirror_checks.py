@@ -10,10 +10,10 @@ from plumbline.listings.keys import LISTING, has_key, keyed
 from plumbline.listings.market import FULL_PHOTO_SET
 from plumbline.listings.mirror import SETTLING_TIME, eligible_listings, settled_listings
 from plumbline.listings.open_houses import (
-    join_upcoming_events,
-    normalize_event_times,
+    event_owners,
     reconcile_event_schedules,
     served_events,
+    upcoming_events,
 )
 from plumbline.listings.serving import (
     is_live_from_feed,
@@ -149,11 +149,11 @@ def open_house_schedule_check(
     provider and outcome. Fails on any finding.
     """
     run = Run(spark, data_dir, options, "open_house_schedule_check")
-    upcoming = join_upcoming_events(run.table("open_houses"), _eligible(run), run.as_of)
     listings = run.write(
         "listings",
         reconcile_event_schedules(
-            normalize_event_times(upcoming),
+            event_owners(_eligible(run)),
+            upcoming_events(run.table("open_houses"), run.as_of),
             served_events(run.table("serving_listings")),
             known_duplicates(run.table("metadata_tracking")),
         ),

@@ -78,7 +78,7 @@ def test_fields_tell_null_from_empty(spark):
 def test_multisets_with_the_same_members_can_differ(spark):
     source = frame(spark, "key string, value int", [("a", 1), ("a", 1), ("a", 2), ("b", None), ("c", 1)])
     target = frame(spark, "key string, value int", [("a", 1), ("a", 2), ("a", 2), ("b", None), ("d", None)])
-    assert rows(reconcile_multisets(source, target, ["key"], ["value"])) == bag(
+    assert rows(reconcile_multisets(keys(spark, "abcz"), source, target, ["key"], ["key"], ["value"])) == bag(
         ("a", 3, 3, False, False),
         ("b", 1, 1, True, True),
         ("c", 1, 0, False, False),
@@ -86,6 +86,18 @@ def test_multisets_with_the_same_members_can_differ(spark):
     )
 
 
+def test_parents_that_share_a_link_are_compared_one_by_one(spark):
+    parents = frame(
+        spark, "key string, link int", [("same", 1), ("part", 1), ("none", 1), ("unlinked", None)]
+    )
+    source = frame(spark, "link int, value int", [(1, 5), (1, 6), (None, 5)])
+    target = frame(spark, "key string, value int", [("same", 6), ("same", 5), ("part", 5), ("unlinked", 5)])
+    compared = reconcile_multisets(parents, source, target, ["key"], ["link"], ["value"])
+    assert rows(compared.drop("incomplete")) == bag(
+        ("same", 2, 2, True), ("part", 2, 1, False), ("none", 2, 0, False), ("unlinked", 0, 1, False)
+    )
+
+
 def test_count_drift_classes(spark):
     classes = {
         (0, 0): "target_only",
