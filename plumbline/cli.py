@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from plumbline.catalog import JOBS
 from plumbline.run import Options, Run, read_verdict
 from plumbline.session import build_session
+from plumbline.sources.schemas import SCHEMAS
 
 # A crash exits with 1 and a usage error with 2, so a scheduler can tell bad data from a bad run.
 CHECK_FAILED = 3
@@ -30,6 +31,14 @@ def duration(text: str) -> timedelta:
     return timedelta(**{_UNITS[parts[2]]: int(parts[1])})
 
 
+def table_path(text: str) -> tuple[str, str]:
+    """Read a table's name and path, written like ``contacts=/other/contacts``."""
+    name, _, path = text.partition("=")
+    if name not in SCHEMAS or not path:
+        raise argparse.ArgumentTypeError(f"expected NAME=PATH with a name among {', '.join(SCHEMAS)}")
+    return name, path
+
+
 _READERS = {timedelta: duration, datetime: datetime.fromisoformat}
 
 
@@ -64,6 +73,9 @@ def build_parser() -> argparse.ArgumentParser:
     common.add_argument("--as-of", type=datetime.fromisoformat, help="ISO time, UTC; default: now")
     common.add_argument("--providers", nargs="+", default=(), help="provider codes; default: all")
     common.add_argument("--landed-since", type=datetime.fromisoformat, help="skip files of earlier days")
+    common.add_argument(
+        "--tables", type=table_path, nargs="+", default=(), help="NAME=PATH, if not under --data"
+    )
     common.add_argument("--show", type=int, default=20, help="result rows to print")
     common.add_argument("--no-result", action="store_true", help="write only the job's own tables")
     common.add_argument("--master", help="Spark master; default: that of spark-submit")
@@ -95,8 +107,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("plumbline").setLevel(logging.INFO)
 
     job = JOBS[arguments.job]
-    as_of = arguments.as_of or datetime.now(UTC).replace(microsecond=0)
-    options = Options(as_of, tuple(arguments.providers), arguments.output, arguments.landed_since)
+    options = Options(
+        as_of=arguments.as_of or datetime.now(UTC).replace(microsecond=0),
+        providers=arguments.providers,
+        output_dir=arguments.output,
+        landed_since=arguments.landed_since,
+        tables=dict(arguments.tables),
+    )
     values = {parameter.name: getattr(arguments, parameter.name) for parameter in _parameters(job)}
 
     spark = build_session(arguments.master)

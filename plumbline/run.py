@@ -1,8 +1,8 @@
 """What every job shares: its options, its output folder and its verdict."""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import cached_property
 from typing import Any
@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from plumbline.functions.logic import holds
 from plumbline.functions.times import as_utc, in_window, iso_text, start_of_day
 from plumbline.sources.pages import is_decoded, is_rejected, with_disposition
+from plumbline.sources.schemas import SCHEMAS
 from plumbline.sources.sinks import read_folders, write_table
-from plumbline.sources.tables import of_providers, read_table, stream_table
+from plumbline.sources.tables import Source, of_providers, read_table, stream_table
 from plumbline.storage import Scratch, current_versions, fresh_folder, join_path, read_note, write_note
 
 log = logging.getLogger("plumbline")
@@ -36,16 +37,21 @@ class Options:
             ``spark.checkpoint.dir``.
         landed_since: Skip the files that landed before this moment's UTC day. A record's own time is
             known only once its file is parsed, so without this every landed file is read.
+        tables: Input tables, by name, that are not in the data folder: another Parquet path, or a
+            DataFrame such as a catalog table, a database or a message stream.
     """
 
     as_of: datetime = datetime(2024, 1, 31, tzinfo=UTC)
     providers: Sequence[str] = ()
     output_dir: str | None = None
     landed_since: datetime | None = None
+    tables: Mapping[str, Source] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if isinstance(self.providers, str):
             raise TypeError("providers must be a list of provider codes, not one string")
+        if unknown := set(self.tables) - set(SCHEMAS):
+            raise ValueError(f"unknown tables: {', '.join(sorted(unknown))}")
 
 
 DEFAULTS = Options()
@@ -79,8 +85,8 @@ class Run:
 
     def table(self, name: str, all_providers: bool = False) -> DataFrame:
         """An input table, cut down to the chosen providers unless a lookup has to cross them."""
-        table = self._recently_landed(read_table(self.spark, self.data_dir, name))
-        return table if all_providers else self.chosen(table)
+        rows = read_table(self.spark, self.data_dir, name, self.options.tables.get(name))
+        return self._recently_landed(rows if all_providers else self.chosen(rows))
 
     def roster(self) -> DataFrame:
         """The codes of the chosen catalogue providers, including any that sent nothing."""
@@ -92,8 +98,8 @@ class Run:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """An input table as a stream."""
-        rows = stream_table(self.spark, self.data_dir, name, files_per_batch)
-        return self.chosen(self._recently_landed(rows))
+        rows = stream_table(self.spark, self.data_dir, name, self.options.tables.get(name), files_per_batch)
+        return self._recently_landed(self.chosen(rows))
 
     def _recently_landed(self, table: DataFrame) -> DataFrame:
         since = self.options.landed_since

@@ -1,5 +1,6 @@
 """Batch and stream readers for the monitored tables and for their exports."""
 
+import posixpath
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -13,26 +14,46 @@ from plumbline.storage import is_file, join_path
 # The catalogue is configuration: it shapes query plans, which stops being practical beyond this.
 MAX_PROVIDERS = 5_000
 
+# A Parquet file or folder, or a DataFrame from any other source.
+Source = str | DataFrame
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(join_path(data_dir, f"{name}.parquet"))
+
+def read_table(spark: SparkSession, data_dir: str, name: str, source: Source | None = None) -> DataFrame:
+    """Read a table with its declared schema, from ``source`` or else ``<data_dir>/<name>.parquet``."""
+    if isinstance(source, DataFrame):
+        return _conformed(source, name)
+    return spark.read.schema(SCHEMAS[name]).parquet(source or _usual_path(data_dir, name))
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    source: Source | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """:func:`read_table` as a stream of the table's files, oldest first."""
+    """:func:`read_table` as a stream of the table's files, oldest first, unless ``source`` is a stream."""
+    if isinstance(source, DataFrame):
+        return _conformed(source, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    path = join_path(data_dir, f"{name}.parquet")
+    path = source or _usual_path(data_dir, name)
     if is_file(spark, path):
         # A stream takes a single file only if it is named by a glob.
-        path = join_path(data_dir, f"{{{name}}}.parquet")
+        folder, file_name = posixpath.split(path)
+        path = posixpath.join(folder, f"{{{file_name}}}")
     return reader.parquet(path)
 
 
+def _usual_path(data_dir: str, name: str) -> str:
+    return join_path(data_dir, f"{name}.parquet")
+
+
+def _conformed(df: DataFrame, name: str) -> DataFrame:
+    return df.to(StructType.fromDDL(SCHEMAS[name]))
+
+
 def of_providers(table: DataFrame, providers: Sequence[str]) -> DataFrame:
     """Keep the rows of ``providers``; an empty list, or a table without providers, keeps all."""
     if providers and "provider" in table.columns:

@@ -73,6 +73,12 @@ def test_latest_rows_are_joined_without_another_shuffle(world):
         assert len(shuffled_columns(world.run(JOBS["stage_order_audit"]))) == 2
 
 
+def test_a_table_that_is_partitioned_by_listing_is_not_shuffled_again(world):
+    facts = read_table(world.spark, str(world.data_dir), "fact_listings")
+    world.choose(tables={"fact_listings": facts.repartition(5, "provider", "mlsid")})
+    assert len(shuffled_columns(world.run(JOBS["publishable_modes"]))) == 1
+
+
 @pytest.mark.parametrize("name", ["prediction_curve_faults", "open_house_time_labels"])
 def test_row_wise_jobs_do_not_shuffle(world, name):
     assert shuffled_columns(world.run(JOBS[name])) == []

@@ -11,7 +11,7 @@ from plumbline import Options, cli
 from plumbline.catalog import JOBS
 from plumbline.plans import suite
 from tests.helpers import bag, rows
-from tests.world import NOON, document, fact
+from tests.world import NOON, World, document, fact
 
 PAIR = ["warehouse_vs_serving_listings", "prediction_coverage"]
 
@@ -64,11 +64,28 @@ def test_runs_for_other_providers_are_stored_side_by_side(world):
     )
 
 
+def test_tables_can_come_from_elsewhere(world, tmp_path):
+    other = World(world.spark, tmp_path / "other")
+    other.add("serving_listings", document("1"), document("extra"))
+    other.add("fact_listings", fact("1"), fact("lost"))
+    facts = world.spark.read.parquet(str(other.data_dir / "fact_listings.parquet"))
+    world.choose(
+        tables={
+            "serving_listings": str(other.data_dir / "serving_listings.parquet"),
+            "fact_listings": facts.withColumnRenamed("dw_update_time", "listing_id"),
+        }
+    )
+    findings = world.run(JOBS["warehouse_vs_serving_listings"])
+    assert rows(findings, "listing_id", "outcome") == bag(("lost", "missing"), ("extra", "surplus"))
+
+
 def test_mistaken_arguments_are_refused(world):
     with pytest.raises(ValueError, match="monitors must be"):
         world.run(suite.monitor_suite_run, monitors=["no_such_monitor"])
     with pytest.raises(TypeError, match="list of provider codes"):
         Options(providers="oak")
+    with pytest.raises(ValueError, match="unknown tables: facts"):
+        Options(tables={"facts": "/elsewhere"})
 
 
 def test_the_exit_status_is_the_verdict(world, monkeypatch, capsys):
@@ -92,6 +109,7 @@ def test_job_parameters_become_typed_flags():
     assert (stream.every, stream.input_ends, stream.files_per_batch) == (timedelta(seconds=90), False, 5)
     assert parse("tracking_gate", "--start", "2024-01-02T03:04").start == datetime(2024, 1, 2, 3, 4)
     assert parse("findings_store", "--days-back", "2", "1").days_back == [2, 1]
+    assert parse("city_hygiene", "--tables", "places=/a=b").tables == [("places", "/a=b")]
     with pytest.raises(SystemExit):
         parse("recent_feed_report", "--grace", "soon")
     assert "zip_coverage_check" in cli.build_parser().format_help()
