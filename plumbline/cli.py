@@ -16,6 +16,7 @@ from plumbline.catalog import JOBS
 from plumbline.run import Options, Run, read_verdict
 from plumbline.session import build_session
 from plumbline.sources.schemas import SCHEMAS
+from plumbline.sources.tables import catalog_rows
 
 # A crash exits with 1 and a usage error with 2, so a scheduler can tell bad data from a bad run.
 CHECK_FAILED = 3
@@ -100,9 +101,18 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _unknown_providers(run: Run) -> list[str]:
+    """A mistyped code would select no rows, and a check that finds nothing would pass."""
+    if not run.options.providers:
+        return []
+    known = {row["provider"] for row in catalog_rows(run.roster(), "provider")}
+    return sorted(set(run.options.providers) - known)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job, store what it returns as its ``result`` table, and give the exit status."""
-    arguments = build_parser().parse_args(argv)
+    parser = build_parser()
+    arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("plumbline").setLevel(logging.INFO)
 
@@ -117,9 +127,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     values = {parameter.name: getattr(arguments, parameter.name) for parameter in _parameters(job)}
 
     spark = build_session(arguments.master)
+    run = Run(spark, arguments.data, options, arguments.job)
+    if unknown := _unknown_providers(run):
+        parser.error(f"not in the catalogue: {', '.join(unknown)}")
+
     result = job(spark, arguments.data, options, **values)
     if not arguments.no_result:
-        result = Run(spark, arguments.data, options, arguments.job).write("result", result)
+        result = run.write("result", result)
     if arguments.show > 0:
         result.show(arguments.show, truncate=40)
 

@@ -72,7 +72,7 @@ def masked_representatives(facts: DataFrame) -> DataFrame:
     """
     candidates = stored_records(facts, {"subtype": "PropertySubType"}).where(non_empty("subtype"))
     chosen = first_per_key(candidates, ["provider", "subtype"], ["listing_id"]).select(*LISTING)
-    keys = Scratch(facts.sparkSession, "representatives").keep(chosen.toDF("provider", "mlsid"))
+    keys = Scratch(facts.sparkSession, "representatives").materialize(chosen.toDF("provider", "mlsid"))
     return stored_records(lookup_by_keys(facts, keys), _IDENTITY_FIELDS | CANONICAL_FIELDS).withColumns(
         {"listing_id": F.concat(F.lit(ID_PREFIX), "own_id"), "address": mask_address("address")}
     )

@@ -32,7 +32,7 @@ def chain_roots(facts: DataFrame, served: DataFrame) -> DataFrame:
     """
     nodes = _nodes(facts)
     pointers = nodes.where(F.col("is_duplicated")).select("node", "target")
-    chains = follow_pointers(Scratch(facts.sparkSession, "duplicates").keep(pointers))
+    chains = follow_pointers(Scratch(facts.sparkSession, "duplicates").materialize(pointers))
     roots = flag_keys(nodes.where(~holds("is_duplicated")), served, LISTING, "root_served")
     resolved = F.col("root_served").isNotNull()
     return lookup(
@@ -62,7 +62,7 @@ def home_groups(facts: DataFrame) -> DataFrame:
         holds(~F.col("is_duplicated")).alias("is_primary"),
     )
     smallest = nodes.dropna(subset="address").groupBy("address").agg(F.min("node").alias("home"))
-    homes = scratch.keep(
+    homes = scratch.materialize(
         lookup(nodes, smallest, ["address"], spread_by=["node"]).select(
             "node", "target", "is_primary", F.coalesce("home", "node").alias("home")
         )
@@ -71,7 +71,7 @@ def home_groups(facts: DataFrame) -> DataFrame:
     links = lookup(homes.dropna(subset="target"), targets, ["target"], "inner", spread_by=["node"])
     components = connected_components(links.select("home", "target_home"))
 
-    members = scratch.keep(relabel(homes.drop("target"), "home", components))
+    members = scratch.materialize(relabel(homes.drop("target"), "home", components))
     groups = (
         members.groupBy("home")
         .agg(F.count("*").alias("members"), F.count_if("is_primary").alias("primaries"))

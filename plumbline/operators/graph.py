@@ -36,7 +36,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
         known = union_feeds([*finished, walking])
         for _ in range(_JUMPS_PER_BROADCAST if fits_broadcast(known) else 1):
             walking = _jump(walking, known)
-        stored = scratch.keep(walking)
+        stored = scratch.materialize(walking)
         finished.append(stored.where(done))
         walking = stored.where(~done)
         if not stored.agg(F.bool_or(done) & F.bool_or(~done)).first()[0]:
@@ -71,17 +71,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     nodes of a component at least halve every two phases, and the edges never grow.
     """
     scratch = Scratch(edges.sparkSession, "components")
-    edges = scratch.keep(_between_different_nodes(edges))
+    edges = scratch.materialize(_between_different_nodes(edges))
     phases = []
     while not edges.isEmpty():
         hooks = edges.groupBy("high").agg(F.min("low")).toDF("node", "target")
         roots = follow_pointers(hooks).select("node", F.col("end").alias("component"))
         phases.append(roots)
         collapsed = relabel(relabel(edges, "high", roots), "low", roots)
-        edges = scratch.keep(_between_different_nodes(collapsed))
+        edges = scratch.materialize(_between_different_nodes(collapsed))
     labels = phases.pop() if phases else edges.toDF("node", "component")
     for roots in reversed(phases):
-        labels = scratch.keep(relabel(roots, "component", labels).unionByName(labels))
+        labels = scratch.materialize(relabel(roots, "component", labels).unionByName(labels))
     return labels
 
 

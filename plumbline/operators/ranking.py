@@ -10,6 +10,9 @@ from plumbline.storage import Scratch
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
+# The part of a group that lies in one sorted range. The keys are a struct, so that nulls join.
+_PIECE = ["_range", "_group"]
+
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The first row of each key in ``order``.
@@ -71,41 +74,44 @@ def number_rows(
     group can be a continuation, so this hand-over has at most one row per range and is broadcast.
     """
     previous = dict(previous or {})
-    ranges = Scratch(df.sparkSession, "ranges").keep(
+    ranges = Scratch(df.sparkSession, "ranges").materialize(
         df.repartitionByRange(*keys, *order)
         .sortWithinPartitions(*keys, *order)
         .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
-    ranges = ranges.withColumn("_group", F.struct(*keys))
-    piece = ["_range", "_group"]
-
-    within = Window.partitionBy(*piece).orderBy("_place")
+    within = Window.partitionBy("_range", *keys).orderBy("_place")
     numbered = ranges.withColumns(
         {"_number": F.row_number().over(within)}
         | {new: F.lag(source).over(within) for new, source in previous.items()}
+    ).withColumn("_group", F.struct(*keys))
+    hand_over = _hand_over(ranges.withColumn("_group", F.struct(*keys)), previous)
+
+    opens_piece = F.col("_number") == 1
+    return numbered.join(F.broadcast(hand_over), _PIECE, "left").select(
+        *df.columns,
+        (F.col("_number") + F.coalesce("_before", F.lit(0))).alias(name),
+        *[F.when(opens_piece, F.col(f"_last_{new}")).otherwise(F.col(new)).alias(new) for new in previous],
     )
 
+
+def _hand_over(ranges: DataFrame, previous: Mapping[str, str]) -> DataFrame:
+    """For each piece that continues a group: the group's rows before it, and their last values.
+
+    Only the groups at the two ends of a range can reach into another, so the rest are not counted.
+    """
+    ends = ranges.groupBy("_range").agg(F.array(F.min("_group"), F.max("_group")).alias("_group"))
     across = Window.partitionBy("_group").orderBy("_range")
-    hand_over = (
-        ranges.groupBy(*piece)
+    return (
+        ranges.join(F.broadcast(ends.withColumn("_group", F.explode("_group"))), _PIECE, "left_semi")
+        .groupBy(*_PIECE)
         .agg(
             F.count("*").alias("_rows"),
             *[F.max_by(source, "_place").alias(new) for new, source in previous.items()],
         )
         .select(
-            *piece,
+            *_PIECE,
             (F.sum("_rows").over(across) - F.col("_rows")).alias("_before"),
             *[F.lag(new).over(across).alias(f"_last_{new}") for new in previous],
         )
         .where(F.col("_before") > 0)
     )
-
-    opens_piece = F.col("_number") == 1
-    return numbered.join(F.broadcast(hand_over), piece, "left").select(
-        *df.columns,
-        (F.col("_number") + F.coalesce("_before", F.lit(0))).alias(name),
-        *[
-            F.when(opens_piece, F.col(f"_last_{new}")).otherwise(F.col(new)).alias(new)
-            for new in previous
-        ],
-    )

@@ -85,7 +85,10 @@ def description_attribution(
 ) -> DataFrame:
     """Append the courtesy and copyright notice that providers require to each description."""
     run = Run(spark, data_dir, options, "description_attribution")
-    enriched = enrich_contacts(current_mirror(run.table("mirror_properties")), run.table("contacts"))
+    listings = current_mirror(run.table("mirror_properties"))
+    # Contacts are looked up apart from the long descriptions, which are thus shuffled only once.
+    contacts = enrich_contacts(listings, run.table("contacts")).select(*LISTING, "agent", "office")
+    enriched = listings.join(contacts, LISTING)
     return append_attribution(enriched, run.table("providers")).select(*LISTING, "full_description")
 
 
@@ -102,7 +105,7 @@ def upcoming_open_houses(spark: SparkSession, data_dir: str, options: Options =
     run = Run(spark, data_dir, options, "upcoming_open_houses")
     listings = eligible_listings(run.table("mirror_properties"), run.table("providers"), "v2")
     events = upcoming_events(run.table("open_houses"), run.as_of)
-    return collect_events(events, run.keep(event_owners(listings)))
+    return collect_events(events, run.materialize(event_owners(listings)))
 
 
 def open_house_time_labels(

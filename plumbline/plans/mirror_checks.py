@@ -27,6 +27,7 @@ from plumbline.operators.sets import flag_keys, union_feeds
 from plumbline.operators.summaries import Limits, count_where, for_every, reconcile_verdict
 from plumbline.run import DEFAULTS, Options, Run
 
+_KEY_OUTCOMES = ("matched", "masked", "missing", "surplus")
 _NO_DRIFT = ("match", "target_only")
 
 
@@ -85,7 +86,7 @@ def mirror_vs_serving_verdict(
     """
     run = Run(spark, data_dir, options, "mirror_vs_serving_verdict")
     labelled, keyless = _label_listings(run, start, end)
-    listings = run.keep(labelled)
+    listings = run.materialize(labelled)
     outcome, documents = F.col("outcome"), F.col("documents")
     offending = outcome.isin("missing", "surplus") | (documents > 1)
     run.write("findings", listings.where(offending).replace("matched", "repeated", "outcome"), ["provider"])
@@ -94,18 +95,13 @@ def mirror_vs_serving_verdict(
         .groupBy("provider")
         .agg(
             F.count_if(outcome != "surplus").alias("source_count"),
-            *[
-                F.count_if(outcome == name).alias(name)
-                for name in ("matched", "masked", "missing", "surplus")
-            ],
+            *[F.count_if(outcome == name).alias(name) for name in _KEY_OUTCOMES],
             F.count("document_id").alias("keyless"),
             F.sum(F.greatest(documents - 1, F.lit(0))).alias("duplicates"),
         )
     )
-    summary = for_every(run.roster(), counts, "provider")
-    return run.summarize(
-        summary.withColumn("verdict", reconcile_verdict(max_count)), F.col("verdict") != "fail"
-    )
+    summary = for_every(run.roster(), counts, "provider").withColumn("verdict", reconcile_verdict(max_count))
+    return run.summarize(summary, F.col("verdict") != "fail")
 
 
 def remarks_funnel(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -115,7 +111,7 @@ def remarks_funnel(spark: SparkSession, data_dir: str, options: Options = DEFAUL
     ``summary``. A provider fails, and fails the run, only if none of its listings has remarks.
     """
     run = Run(spark, data_dir, options, "remarks_funnel")
-    listings = run.keep(_eligible(run).select(*LISTING, "has_remarks"))
+    listings = run.materialize(_eligible(run).select(*LISTING, "has_remarks"))
     remarked, staged = F.col("has_remarks"), F.col("staged")
     run.write("findings", listings.where(~remarked).select(*LISTING, F.lit("no_remarks").alias("outcome")))
 

@@ -70,7 +70,7 @@ def portal_coverage_report(
     chosen = _Regions(run, region_type, regions)
     found = F.col("found")
     marked = mark_found(chosen.sampled(), chosen.documents)
-    rows = run.keep(marked.select(*REGION_SOURCE, "listing_id", found))
+    rows = run.materialize(marked.select(*REGION_SOURCE, "listing_id", found))
     run.write("findings", rows.where(~found).drop("found"))
     counts = count_where(rows, REGION_SOURCE, {"sampled": F.lit(True), "found": found, "missing": ~found})
     return run.summarize(

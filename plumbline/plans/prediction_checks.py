@@ -70,7 +70,7 @@ def prediction_value_check(
     broken = claims.where(F.col("fault").isNotNull())
     run.write("broken_documents", broken.select("document_id", *LISTING, "external_id", "price", "fault"))
 
-    pairs = run.keep(_pairs(run, lookback))
+    pairs = run.materialize(_pairs(run, lookback))
     faults = {"ratio": F.col("ratio_fault"), "curve": F.col("curve_fault")}
     run.write("findings", pairs.withColumn("fault", F.explode(all_labels(faults))))
     counts = count_where(

@@ -77,7 +77,7 @@ def serving_alignment_gate(
     labelled = _reconcile_serving(run, start, end).withColumn(
         "outcome", first_label({"no_photos": bare}, outcome)
     )
-    listings = run.keep(labelled.select(*LISTING, outcome))
+    listings = run.materialize(labelled.select(*LISTING, outcome))
     run.write("findings", listings.where(outcome != "matched"), by=["provider"])
     faults = {name: outcome == name for name in ("missing", "surplus", "no_photos")}
     counts = count_where(listings, ["provider"], {"source_count": outcome != "surplus"} | faults)

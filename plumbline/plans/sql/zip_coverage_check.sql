@@ -18,5 +18,6 @@ WITH zips AS (
         FROM places WHERE kind = 'zip' GROUP BY ALL
     ) USING (zip_code)
 )
-SELECT *, 100 * avg((outcome <> 'aligned')::INT) OVER (PARTITION BY provider) AS misaligned_pct
+SELECT *, 100 * count(*) FILTER (outcome <> 'aligned') OVER own / count(*) OVER own AS misaligned_pct
 FROM zips
+WINDOW own AS (PARTITION BY provider)

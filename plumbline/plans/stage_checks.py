@@ -117,7 +117,7 @@ def landed_prediction_check(
         "predicted",
     )
     followed = with_prediction_state(served, run.table("offer_predictions"))
-    listings = run.keep(followed.select(*LISTING, outcome.alias("outcome")))
+    listings = run.materialize(followed.select(*LISTING, outcome.alias("outcome")))
     run.report(listings.where(F.col("outcome") != "predicted"), by=())
     return listings.groupBy("provider", "outcome").agg(F.count("*").alias("listings"))
 

@@ -110,10 +110,7 @@ class Run:
     def pin_settings(self, folder: str, **others: str | None) -> None:
         """Note what resumable work in ``folder`` is about, and refuse to resume it as something else."""
         path = join_path(folder, "settings")
-        settings = {
-            "data_dir": join_path(self.data_dir),
-            "providers": sorted(self.options.providers),
-        } | others
+        settings = dict(others, data_dir=join_path(self.data_dir), providers=sorted(self.options.providers))
         earlier = read_note(self.spark, path)
         if earlier is None:
             write_note(self.spark, path, settings)
@@ -125,9 +122,9 @@ class Run:
         folder = write_table(df, self.path(name), by)
         return read_folders(self.spark, folder, [folder], df.schema, by)
 
-    def keep(self, df: DataFrame) -> DataFrame:
+    def materialize(self, df: DataFrame) -> DataFrame:
         """Store an intermediate result that several outputs are made from, outside the output folder."""
-        return Scratch(self.spark, self.job).keep(df)
+        return Scratch(self.spark, self.job).materialize(df)
 
     def screen(
         self, decoded: DataFrame, columns: Sequence[str], keep: Column | None = None, by: Sequence[str] = ()

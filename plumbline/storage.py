@@ -139,7 +139,7 @@ class Scratch:
         self._folder = fresh_folder(spark, label)
         self._steps = count()
 
-    def keep(self, df: DataFrame) -> DataFrame:
+    def materialize(self, df: DataFrame) -> DataFrame:
         """Compute ``df`` once and return a frame that reads the stored rows."""
         path = join_path(self._folder, f"step-{next(self._steps)}")
         df.write.parquet(path)

@@ -40,8 +40,13 @@ def test_pointers_match_a_step_by_step_walk(spark, path):
 
 
 def test_a_long_chain_and_a_long_loop_take_few_passes(spark, monkeypatch):
-    passes, keep = [], Scratch.keep
-    monkeypatch.setattr(Scratch, "keep", lambda scratch, df: passes.append(df) or keep(scratch, df))
+    passes, materialize = [], Scratch.materialize
+
+    def counted(scratch, df):
+        passes.append(df)
+        return materialize(scratch, df)
+
+    monkeypatch.setattr(Scratch, "materialize", counted)
     chain = [(node, node + 1) for node in range(3_000)]
     loop = [(10_000 + node, 10_000 + (node + 1) % 2_000) for node in range(2_000)]
     followed = follow_pointers(frame(spark, "node int, target int", chain + loop))

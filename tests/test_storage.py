@@ -70,7 +70,7 @@ def test_appending_again_adds_only_new_keys(spark, tmp_path):
 
 def test_json_pages_are_bounded_and_lose_nothing(spark, tmp_path):
     data = [("big" if n < 25 else "small", json.dumps({"n": n, "text": 'é\n"'})) for n in range(27)]
-    stored = Scratch(spark, "pages").keep(frame(spark, "kind string, record string", data).coalesce(1))
+    stored = Scratch(spark, "pages").materialize(frame(spark, "kind string, record string", data).coalesce(1))
     write_json_envelopes(stored, str(tmp_path / "pages"), ["kind"], "record", page_size=10)
     pages = {
         path: json.loads(path.read_text("utf-8"))["value"]
@@ -111,7 +111,7 @@ def test_a_cut_off_note_is_ignored(spark, tmp_path):
 
 
 def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
-    kept = Scratch(spark, "test").keep(spark.range(3))
+    kept = Scratch(spark, "test").materialize(spark.range(3))
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in kept.inputFiles())
 
 

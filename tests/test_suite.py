@@ -90,6 +90,7 @@ def test_mistaken_arguments_are_refused(world):
 
 def test_the_exit_status_is_the_verdict(world, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda master: world.spark)
+    world.add_catalog()
     world.add("serving_listings", document("1"), document("2", has_offer_prediction=False))
     common = ["--data", str(world.data_dir), "--output", str(world.output_dir), "--as-of", "2024-01-31"]
     assert cli.main(["prediction_coverage", *common]) == cli.CHECK_FAILED
@@ -97,6 +98,9 @@ def test_the_exit_status_is_the_verdict(world, monkeypatch, capsys):
     assert cli.main(["prediction_coverage", *common, "--threshold", "0.5", "--lookback", "2d"]) == 0
     assert cli.main(["serving_modes", *common, "--providers", "oak"]) == 0
     assert rows(world.output(JOBS["serving_modes"], "result"), "provider", "documents") == bag(("oak", 2))
+    with pytest.raises(SystemExit):
+        cli.main(["zip_coverage_check", *common, "--providers", "oka"])
+    assert "not in the catalogue: oka" in capsys.readouterr().err
 
 
 def test_job_parameters_become_typed_flags():
