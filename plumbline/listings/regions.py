@@ -44,6 +44,12 @@ def sampled_rows(portal_rows: DataFrame) -> DataFrame:
     return sampled.withColumn("source_name", null_to_blank(F.lower("source_name"))).drop("outcome")
 
 
+def filter_home_types(sampled: DataFrame, sources: Sequence[str], home_types: Sequence[str]) -> DataFrame:
+    """Of the sampled rows from ``sources``, keep only those of ``home_types``; both in any case."""
+    from_source = F.col("source_name").isin([source.lower() for source in sources])
+    return sampled.where(~from_source | F.lower("property_type").isin([kind.lower() for kind in home_types]))
+
+
 def regional_documents(documents: DataFrame) -> DataFrame:
     """The flattened documents that regional searches show, once for each region they lie in."""
     regions = [

@@ -7,17 +7,19 @@ into ``records``, where lines of the wrong width stand in quarantine.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.functions.logic import percent
 from plumbline.functions.text import null_to_blank
 from plumbline.listings.keys import keyed
 from plumbline.listings.market import FULL_PHOTO_SET
+from plumbline.listings.providers import resolve_provider
 from plumbline.listings.regions import (
     REGION,
     REGION_LISTING,
     REGION_SOURCE,
+    filter_home_types,
     filter_region,
     mark_found,
     regional_documents,
@@ -60,16 +62,18 @@ def portal_coverage_report(
     *,
     region_type: str | None = None,
     regions: Sequence[str] = (),
+    strict_sources: Sequence[str] = (),
+    home_types: Sequence[str] = (),
 ) -> DataFrame:
     """Measure per region and source how many of the portal's listings the serving store shows.
 
-    Writes the missing ids as ``findings`` and the result as ``summary``. A single missing listing
-    fails its row and the run.
+    Rows of ``strict_sources`` count only if their type is among ``home_types``. Writes the missing ids
+    as ``findings`` and the result as ``summary``. A single missing listing fails its row and the run.
     """
     run = Run(spark, data_dir, options, "portal_coverage_report")
     chosen = _Regions(run, region_type, regions)
     found = F.col("found")
-    marked = mark_found(chosen.sampled(), chosen.documents)
+    marked = mark_found(filter_home_types(chosen.sampled(), strict_sources, home_types), chosen.documents)
     rows = run.materialize(marked.select(*REGION_SOURCE, "listing_id", found))
     run.write("findings", rows.where(~found).drop("found"))
     counts = count_where(rows, REGION_SOURCE, {"sampled": F.lit(True), "found": found, "missing": ~found})
@@ -137,6 +141,10 @@ def portal_oldest_missing(
     )
 
 
+def _photo_coverage() -> Column:
+    return 100 * (1 - F.try_divide("short_found", "found"))
+
+
 def portal_photo_coverage(
     spark: SparkSession,
     data_dir: str,
@@ -163,8 +171,35 @@ def portal_photo_coverage(
             "short_other": short & ~found,
         },
     )
-    coverage = 100 * (1 - F.try_divide("short_found", "found"))
-    return keys_intersect(counts, chosen.files, REGION).withColumn("photo_coverage_pct", coverage)
+    return keys_intersect(counts, chosen.files, REGION).withColumn("photo_coverage_pct", _photo_coverage())
+
+
+def portal_provider_summary(
+    spark: SparkSession,
+    data_dir: str,
+    options: Options = DEFAULTS,
+    *,
+    region_type: str | None = None,
+    regions: Sequence[str] = (),
+) -> DataFrame:
+    """Total listing and photo coverage over all portal regions, per provider that the portal credits.
+
+    The portal's spellings of a source are resolved through the catalogue's aliases; unknown ones count
+    under ``other``. A found row is short if its region's newest document with that id lacks a full set
+    of photos. An id that was sampled in several regions counts in each.
+    """
+    run = Run(spark, data_dir, options, "portal_provider_summary")
+    chosen = _Regions(run, region_type, regions)
+    photos = F.col("photo_count")
+    served = latest_per_key(chosen.documents, REGION_LISTING, RECENCY).select(*REGION_LISTING, photos)
+    tests = {"sampled": F.lit(True), "found": photos.isNotNull(), "short_found": photos < FULL_PHOTO_SET}
+    by_source = count_where(chosen.sampled().join(served, REGION_LISTING, "left"), ["source_name"], tests)
+    return (
+        resolve_provider(by_source, run.table("providers", all_providers=True), "source_name")
+        .groupBy("provider")
+        .agg(*[F.sum(name).alias(name) for name in tests])
+        .withColumns({"coverage_pct": percent("found", "sampled"), "photo_coverage_pct": _photo_coverage()})
+    )
 
 
 def portal_region_overlap(

@@ -140,6 +140,22 @@ def test_portal_rows_are_matched_by_id_within_their_region(world):
         world.run(portal_checks.portal_coverage_report, region_type="state")
 
 
+def test_portal_coverage_is_totalled_by_provider_and_can_be_strict_about_types(world):
+    world.add_catalog()
+    world.add(
+        "landed_files",
+        portal_file("1,Oak,House,,,,", "2,oak_ls,,,,,", "3,OAK,Barn,,,,", "4,Oak,,,,,", "5,,,,,,"),
+    )
+    world.add(
+        "serving_listings", document("1"), document("1", assets=[], updated_at=0), document("2", assets=[])
+    )
+    assert rows(world.run(portal_checks.portal_provider_summary)) == bag(
+        ("oak", 4, 2, 1, 50.0, 50.0), ("other", 1, 0, 0, 0.0, None)
+    )
+    strict = world.run(portal_checks.portal_coverage_report, strict_sources=["OAK"], home_types=["house"])
+    assert rows(strict, "source_name", "sampled") == bag(("oak", 1), ("oak_ls", 1), ("", 1))
+
+
 def test_mirror_differences_warn_and_keyless_documents_fail(world):
     world.add_catalog()
     unsettled = mirror_row("unsettled", mls_update_date=AS_OF - minutes(300))
