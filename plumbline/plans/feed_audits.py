@@ -31,7 +31,7 @@ from plumbline.sources.feeds import (
     page_tallies,
 )
 from plumbline.sources.sinks import partition_path, read_folders, write_table
-from plumbline.storage import join_path, read_note, version_number, write_note
+from plumbline.storage import folder_number, join_path, read_note, write_note
 
 # The range that is loaded unless another is given.
 BACKFILL_START = datetime(2023, 2, 15, tzinfo=UTC)
@@ -147,7 +147,7 @@ def _store_history(run: Run, records: DataFrame, start: datetime, end: datetime)
     sliced = records.withColumn("month", F.trunc(utc_day("updated_at"), "month"))
     even = sliced.repartitionByRange(run.write_tasks, *_SLICE, "file_path")
     load = {
-        "version": version_number(write_table(even, run.path("history"), _SLICE)),
+        "version": folder_number(write_table(even, run.path("history"), _SLICE)),
         "start": as_utc(start).isoformat(),
         "end": as_utc(end).isoformat(),
         "providers": list(run.options.providers),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from plumbline.storage import current_versions, exists, join_path, next_version
+from plumbline.storage import current_versions, exists, join_path, next_folder, next_version
 
 # Spark files '' and null under the same partition folder and reads both back as null.
 _EMPTY_PARTITION = "__EMPTY__"
@@ -76,8 +76,12 @@ def read_stored(
 
 
 def append_table(df: DataFrame, path: str, by: Sequence[str] = ()) -> None:
-    """Add rows to a Parquet table that only ever grows, and so has no versions."""
-    _writer(df, by).mode("append").parquet(path)
+    """Add rows to a Parquet table that only ever grows, as a new ``increment=<n>`` folder.
+
+    Spark's append mode would also commit the finished tasks that a killed earlier attempt left in the
+    same folder, and so double their rows.
+    """
+    _writer(df, by).parquet(next_folder(df.sparkSession, path, "increment"))
 
 
 def read_appended(

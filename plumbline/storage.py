@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # The file that Spark leaves in a folder once all of its content is in place.
 _FINISHED = "_SUCCESS"
-_VERSION = "version="
+_VERSION = "version"
 _NOTE = "note.json"
 
 
@@ -57,21 +57,26 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(located) or ()]
 
 
-def version_number(folder: str) -> int:
-    """The number of a version folder."""
-    return int(folder.rpartition(_VERSION)[2])
+def folder_number(folder: str) -> int:
+    """The number of a folder such as ``version=3``."""
+    return int(folder.rpartition("=")[2])
+
+
+def next_folder(spark: SparkSession, path: str, label: str) -> str:
+    """An unused ``<label>=<n>`` folder under ``path``, numbered above every earlier attempt."""
+    attempts = matching_paths(spark, join_path(path, f"{label}=*"))
+    return join_path(path, f"{label}={max(map(folder_number, attempts), default=0) + 1}")
 
 
 def next_version(spark: SparkSession, path: str) -> str:
-    """An unused version folder under ``path``, numbered above every earlier attempt."""
-    attempts = matching_paths(spark, join_path(path, f"{_VERSION}*"))
-    return join_path(path, f"{_VERSION}{max(map(version_number, attempts), default=0) + 1}")
+    """The folder for the next version of the table or note at ``path``."""
+    return next_folder(spark, path, _VERSION)
 
 
 def current_versions(spark: SparkSession, pattern: str) -> list[str]:
     """The highest finished version folder under each path that matches ``pattern``."""
-    marks = matching_paths(spark, join_path(pattern, f"{_VERSION}*", _FINISHED))
-    folders = sorted(map(posixpath.dirname, marks), key=version_number)
+    marks = matching_paths(spark, join_path(pattern, f"{_VERSION}=*", _FINISHED))
+    folders = sorted(map(posixpath.dirname, marks), key=folder_number)
     return list({posixpath.dirname(folder): folder for folder in folders}.values())
 
 

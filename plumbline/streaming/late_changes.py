@@ -19,7 +19,7 @@ from plumbline.run import DEFAULTS, Options, Run
 from plumbline.sources.batches import BatchTable
 from plumbline.sources.feeds import listing_records
 from plumbline.sources.pages import accepted
-from plumbline.sources.sinks import append_new, append_table, read_appended
+from plumbline.sources.sinks import append_new, read_appended
 from plumbline.storage import exists, matching_paths
 from plumbline.streaming.queries import run_queries
 
@@ -101,7 +101,8 @@ class ChangeLedger:
         """Add a batch's spans to each day that they touch. A replay repeats some, which is harmless."""
         days = F.explode(F.sequence(_day("low"), _day("high")))
         spans = self._events.read([batch_id]).select(*LISTING, "low", "high", days.alias("day"))
-        append_table(spans.hint("rebalance", "day"), self._run.path("loads"), ["day"])
+        writer = spans.hint("rebalance", "day").write.mode("append").partitionBy("day")
+        writer.parquet(self._run.path("loads"))
 
     def _past_loads_near(self, points: DataFrame) -> DataFrame:
         """The filed spans of the days of ``points``, of which a calendar has few."""

@@ -68,6 +68,16 @@ def test_appending_again_adds_only_new_keys(spark, tmp_path):
     assert rows(read_appended(spark, path, SCHEMA)) == bag(("a", 1), ("b", 2))
 
 
+def test_what_a_killed_append_left_behind_is_not_committed_by_the_next(spark, tmp_path):
+    alerts = frame(spark, SCHEMA, [("a", 1)])
+    append_new(alerts.limit(0), str(tmp_path), ["key"])
+    (finished,) = tmp_path.rglob("_SUCCESS")
+    alerts.write.parquet(str(finished.parent / "_temporary" / "0" / "task_1_0000_m_000000"))
+
+    append_new(alerts, str(tmp_path), ["key"])
+    assert rows(read_appended(spark, str(tmp_path), SCHEMA)) == bag(("a", 1))
+
+
 def test_json_pages_are_bounded_and_lose_nothing(spark, tmp_path):
     data = [("big" if n < 25 else "small", json.dumps({"n": n, "text": 'é\n"'})) for n in range(27)]
     stored = Scratch(spark, "pages").materialize(frame(spark, "kind string, record string", data).coalesce(1))
