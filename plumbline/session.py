@@ -12,6 +12,9 @@ _SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # The legacy INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A stream that is killed while it logs its very first batch leaves a temporary file, which this
+    # check takes for another query's checkpoint. Every query here has a folder of its own.
+    "spark.sql.streaming.verifyCheckpointDirectoryEmptyOnStart": "false",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

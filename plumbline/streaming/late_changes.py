@@ -58,6 +58,8 @@ class ChangeLedger:
         self._grace = grace // timedelta(seconds=1)
         self._events = BatchTable(run.spark, run.path("events"), _EVENTS)
         self._open = BatchTable(run.spark, run.path("open_changes"), _POINTS)
+        self._last_batch: int | None = None
+        self._horizon = 0
 
     def events(self, changes: DataFrame, facts: DataFrame) -> DataFrame:
         """Both inputs as one stream of points and spans; loads too slow to meet anything drop out."""
@@ -72,7 +74,7 @@ class ChangeLedger:
         return union_feeds([points, spans.where(F.col("low") <= F.col("high"))])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in a batch of :meth:`events` and alert on changes that its loads show to be overdue."""
+        """Take in a batch of :meth:`events`, and withdraw the alerts that its loads meet."""
         events = self._events.write(batch, batch_id)
         points, spans = events.dropna(subset="at"), events.dropna(subset="low")
         candidates, covering = points, spans
@@ -82,11 +84,14 @@ class ChangeLedger:
             covering = union_feeds([spans, self._past_loads_near(points)])
         unmet = uncovered_points(candidates, covering, LISTING, max(self._grace, 1))
         still_open = self._open.write(unmet, batch_id)
+        self._last_batch = batch_id
 
         self._withdraw_met_alerts(still_open)
-        horizon = spans.agg(F.max("low")).first()[0]
-        if horizon is not None:
-            self._alert(still_open.where(F.col("at") < horizon))
+        self._horizon = max(self._horizon, spans.agg(F.max("low")).first()[0] or 0)
+
+    def alert_overdue(self) -> None:
+        """Alert on the open changes whose deadline lies before a load that this ledger has taken in."""
+        self._alert(self._still_open().where(F.col("at") < self._horizon))
 
     def close(self) -> None:
         """Alert on every change that is still open, because no more loads will come."""
@@ -111,7 +116,7 @@ class ChangeLedger:
         return self._run.spark.read.schema(_EVENTS).parquet(*folders)
 
     def _still_open(self) -> DataFrame:
-        return self._open.read(self._open.finished()[-1:])
+        return self._open.read(self._open.finished()[-1:] if self._last_batch is None else [self._last_batch])
 
     def _as_alerts(self, points: DataFrame) -> DataFrame:
         return points.select(
@@ -146,9 +151,11 @@ def stream_missing_after_grace(
     """Alert on the feed changes that no load meets within ``grace``; return the standing alerts.
 
     A change is appended to ``alerts``, once, when the warehouse has loaded rows past its deadline.
-    If a late load meets it after all, it is appended to ``withdrawn``. With ``input_ends``, the
-    changes still open when the input runs out are alerted too; turn it off for a scheduled run
-    that will be resumed.
+    If a late load meets it after all, it is appended to ``withdrawn``.
+
+    Without ``every``, alerts wait until the whole backlog is read, so its order raises no false ones.
+    With ``input_ends``, all changes that are still open then are alerted; turn it off for a scheduled
+    run that will be resumed.
     """
     run = Run(spark, data_dir, options, "stream_missing_after_grace")
     ledger = ChangeLedger(run, grace)
@@ -156,9 +163,17 @@ def stream_missing_after_grace(
         feed_changes(run.stream("landed_files", files_per_batch)),
         run.stream("fact_listings", files_per_batch),
     )
-    run_queries(run, {"ledger": events.writeStream.foreachBatch(ledger.apply)}, every, grace=str(grace))
-    if input_ends and every is None:
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        ledger.apply(batch, batch_id)
+        if every is not None:
+            ledger.alert_overdue()
+
+    run_queries(run, {"ledger": events.writeStream.foreachBatch(apply)}, every, grace=str(grace))
+    if every is None and input_ends:
         ledger.close()
+    elif every is None:
+        ledger.alert_overdue()
     return ledger.standing_alerts()
 
 

@@ -70,19 +70,8 @@ def test_landing_counts_resume_and_include_late_files(world):
     )
 
 
-def test_a_continuous_job_picks_up_new_files_until_it_is_stopped(world):
-    world.add_catalog()
-    commits = world.output_dir / "stream_landing_validation" / "checkpoints" / "daily_counts" / "commits"
-
-    def counted():
-        return any(
-            progress.stateOperators and progress.numInputRows
-            for query in active()
-            for progress in query.recentProgress
-        )
-
-    def active():
-        return world.spark.streams.active
+def run_until(world, job, arrive, reached):
+    """Start a job to run continuously, let files ``arrive``, and stop one query once ``reached`` holds."""
 
     def wait_for(condition):
         deadline = time.monotonic() + 300
@@ -91,16 +80,29 @@ def test_a_continuous_job_picks_up_new_files_until_it_is_stopped(world):
             time.sleep(0.2)
 
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(world.run, stream_landing_validation, every=timedelta(milliseconds=200))
+        running = pool.submit(world.run, job, every=timedelta(milliseconds=200))
         try:
-            wait_for(lambda: len(active()) == 2 and commits.exists())
-            world.add("landed_files", raw_file(envelope("1")))
-            wait_for(counted)
+            wait_for(lambda: any(query.lastProgress for query in world.spark.streams.active))
+            arrive()
+            wait_for(reached)
         finally:
-            for query in active()[:1]:
+            for query in world.spark.streams.active[:1]:
+                query.processAllAvailable()
                 query.stop()
-        assert rows(running.result()) == bag(("oak", TODAY, 1, 0, 0))
-    assert not active()
+    assert not world.spark.streams.active
+    return running.result()
+
+
+def test_a_continuous_job_picks_up_new_files_until_it_is_stopped(world):
+    def counted():
+        batches = [progress for query in world.spark.streams.active for progress in query.recentProgress]
+        return any(progress.stateOperators and progress.numInputRows for progress in batches)
+
+    def arrive():
+        world.add("landed_files", raw_file(envelope("1")))
+
+    world.add_catalog()
+    assert rows(run_until(world, stream_landing_validation, arrive, counted)) == bag(("oak", TODAY, 1, 0, 0))
 
 
 def test_prediction_counts_resume_and_set_faults_aside(world):
@@ -201,11 +203,36 @@ def test_alerts_wait_for_the_deadline_and_late_loads_withdraw_them(world):
     assert rows(world.output(stream_missing_after_grace, "withdrawn"), "listing_id") == bag(("slow",))
 
 
+def test_a_backlog_out_of_order_raises_no_false_alert(world):
+    world.add("landed_files", json_page(feed_record("met later")))
+    world.add("fact_listings", fact("ahead", modificationtimestamp=AS_OF, dw_update_time=AS_OF))
+    time.sleep(0.05)
+    world.add("fact_listings", fact("met later"))
+    world.run(stream_missing_after_grace, files_per_batch=1)
+    assert world.output(stream_missing_after_grace, "alerts").count() == 0
+
+
+def test_a_running_job_alerts_as_soon_as_the_warehouse_is_past_the_deadline(world):
+    not_due = feed_record("new", ModificationTimestamp=iso_text(AS_OF))
+    world.add("landed_files", json_page(feed_record("lost"), not_due))
+
+    def arrive():
+        world.add("fact_listings", fact("ahead", modificationtimestamp=AS_OF, dw_update_time=AS_OF))
+
+    alerts = world.output_dir / "stream_missing_after_grace" / "alerts"
+
+    def alerted():
+        return any(pq.read_metadata(part).num_rows for part in alerts.glob("*/part-*"))
+
+    assert rows(run_until(world, stream_missing_after_grace, arrive, alerted), "listing_id") == bag(("lost",))
+
+
 def test_a_batch_that_crashes_after_writing_is_replayed_without_a_second_alert(world, monkeypatch):
     apply = ChangeLedger.apply
 
     def apply_and_crash(ledger, batch, batch_id):
         apply(ledger, batch, batch_id)
+        ledger.alert_overdue()
         raise OSError("made-up outage")
 
     world.add("landed_files", json_page(feed_record("lost")))
@@ -213,5 +240,6 @@ def test_a_batch_that_crashes_after_writing_is_replayed_without_a_second_alert(w
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up outage"):
         patch.setattr(ChangeLedger, "apply", apply_and_crash)
         world.run(stream_missing_after_grace)
+    assert world.output(stream_missing_after_grace, "alerts").count() == 1
     world.run(stream_missing_after_grace)
     assert rows(world.output(stream_missing_after_grace, "alerts"), "listing_id") == bag(("lost",))
