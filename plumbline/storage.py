@@ -80,7 +80,8 @@ def current_versions(spark: SparkSession, pattern: str) -> list[str]:
     return list({posixpath.dirname(folder): folder for folder in folders}.values())
 
 
-def _create(spark: SparkSession, path: str, content: bytes) -> None:
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that does not exist yet."""
     file_system, located = _locate(spark, path)
     with closing(file_system.create(located, False)) as stream:
         stream.write(content)
@@ -88,13 +89,13 @@ def _create(spark: SparkSession, path: str, content: bytes) -> None:
 
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Make a version folder current that was not written as a Spark table."""
-    _create(spark, join_path(folder, _FINISHED), b"")
+    create_file(spark, join_path(folder, _FINISHED), b"")
 
 
 def write_note(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
     """Write the next version of a small JSON note, such as a verdict."""
     folder = next_version(spark, path)
-    _create(spark, join_path(folder, _NOTE), json.dumps(content).encode() + b"\n")
+    create_file(spark, join_path(folder, _NOTE), json.dumps(content).encode() + b"\n")
     mark_finished(spark, folder)
 
 
