@@ -1,6 +1,6 @@
 """Rule-based text quality: a table of thresholds, compiled into one projection of built-in functions."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -27,7 +27,7 @@ COUNTS = {
     "n_words": "runs of anything but ASCII white space",
     "word_chars": "code points in words",
     "n_symbols": "the characters # * $ % & | < >",
-    "n_stop_words": "words that, lower-cased, are stop words",
+    "n_stop_words": "stop words, as listed or capitalised",
     "n_letter_words": "words with a letter",
     "n_repeat_words": "words inside a three-word window that the text has twice or more",
     "n_lines": "lines with a word",
@@ -60,6 +60,7 @@ STOP_WORDS = frozenset(
 
 _SPACE = " \t\n\x0b\x0c\r"
 _WINDOW = 3
+_HALF = 32
 
 
 def judge_quality(
@@ -108,6 +109,7 @@ def _count(rows: DataFrame, text: Column, stop_words: Collection[str]) -> DataFr
     """Column ``row`` and the :data:`COUNTS` of ``text``."""
     text = F.coalesce(text.cast("string"), F.lit(""))
     words, lines = F.col("words"), F.col("lines")
+    spellings = sorted({*stop_words, *map(str.capitalize, stop_words)})
     split = _evaluate_once(
         rows,
         words=F.array_remove(F.split(text, f"[{_SPACE}]"), ""),
@@ -117,15 +119,20 @@ def _count(rows: DataFrame, text: Column, stop_words: Collection[str]) -> DataFr
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
-        "n_stop_words": F.size(F.filter(words, lambda word: F.lower(word).isin(*sorted(stop_words)))),
+        "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
         "n_letter_words": F.size(F.filter(words, _has_letter)),
-        "n_repeat_words": _words_in_repeats(F.col("windows")),
+        "n_repeat_words": _words_in_repeats(F.col("sorted_suspects")),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_bullet_lines": F.size(F.filter(lines, _starts_with_bullet)),
         "n_ellipsis_lines": F.size(F.filter(lines, _ends_with_ellipsis)),
     }
-    windowed = _evaluate_once(split, windows=_sorted_windows(words))
+    # Sorting numbers is far cheaper than sorting phrases, so hashes pick the few windows to compare
+    # in full. The sorts stand apart because Spark compiles only expressions without a lambda.
+    windowed = _evaluate_once(split, hashes=_hashed_windows(words))
+    windowed = _evaluate_once(windowed, sorted_hashes=F.sort_array("hashes"))
+    windowed = _evaluate_once(windowed, suspects=_suspect_windows(words, F.col("sorted_hashes")))
+    windowed = _evaluate_once(windowed, sorted_suspects=F.sort_array("suspects"))
     return _evaluate_once(windowed, **{name: count.cast("long") for name, count in counts.items()})
 
 
@@ -151,21 +158,39 @@ def _ends_with_ellipsis(line: Column) -> Column:
     return F.rtrim(line).endswith("...") | F.rtrim(line).endswith("…")
 
 
-def _sorted_windows(words: Column) -> Column:
-    """Every three-word ``phrase`` with its ``start``, sorted so that equal phrases are neighbours."""
-    count = F.greatest(F.size(words) - (_WINDOW - 1), F.lit(0))
+def _hashed_windows(words: Column) -> Column:
+    """One number per three-word window: its hash in the high half and its start in the low half."""
 
-    def window(first: Column, start: Column) -> Column:
-        phrase = F.concat_ws(" ", first, *[F.get(words, start + step) for step in range(1, _WINDOW)])
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+    def number(_: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*_window(words, start)), _HALF).bitwiseOR(start)
 
-    return F.sort_array(F.transform(F.slice(words, 1, count), window))
+    return F.transform(F.slice(words, 1, F.greatest(F.size(words) - (_WINDOW - 1), F.lit(0))), number)
 
 
-def _words_in_repeats(windows: Column) -> Column:
-    def has_twin(window: Column, index: Column) -> Column:
-        before, after = F.get(windows, index - 1), F.get(windows, index + 1)
-        return (window.phrase == before.phrase) | (window.phrase == after.phrase)
+def _suspect_windows(words: Column, sorted_hashes: Column) -> Column:
+    """The ``phrase`` and ``start`` of each window that shares its hash with another."""
 
-    covered = F.transform(F.filter(windows, has_twin).start, lambda start: F.sequence(start, start + _WINDOW - 1))
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND((1 << _HALF) - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *_window(words, start)).alias("phrase"), start.alias("start"))
+
+    return F.transform(_with_twin(sorted_hashes, lambda number: F.shiftright(number, _HALF)), spelled)
+
+
+def _words_in_repeats(sorted_suspects: Column) -> Column:
+    starts = _with_twin(sorted_suspects, lambda window: window.phrase).start
+    covered = F.transform(starts, lambda start: F.array(*[start + step for step in range(_WINDOW)]))
     return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _window(words: Column, start: Column) -> list[Column]:
+    return [F.get(words, start + step) for step in range(_WINDOW)]
+
+
+def _with_twin(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements of a sorted array whose key a neighbour shares."""
+
+    def has_twin(element: Column, index: Column) -> Column:
+        return key(element).isin(key(F.get(ordered, index - 1)), key(F.get(ordered, index + 1)))
+
+    return F.filter(ordered, has_twin)

@@ -3,17 +3,35 @@
 Every query takes a session and the folder that holds ``documents``, ``embeddings`` and ``pages``.
 """
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumbline.llm.language import fit_language_model, identify_languages
+from plumbline.llm.licenses import label_list, scan_licenses
+from plumbline.llm.packing import cut_pieces, pack_pieces
 from plumbline.llm.quality import judge_quality
+from plumbline.llm.sentence_pieces import encode_pieces
 from plumbline.llm.sharding import assign_shards
 from plumbline.llm.simhash import simhash_groups
-from plumbline.storage import join_path
+from plumbline.llm.token_counts import count_tokens
+from plumbline.storage import Scratch, join_path
 
+TOKEN_LIMIT = 512
+WINDOW = 2048
+END_ID = 1
 SHARDS = 16
 
 
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
+    """A vocabulary file in the given folder, by default the one that ``TOKENIZER_DIR`` names."""
+    folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError("pass tokenizer_dir, or set TOKENIZER_DIR to the folder of the vocabulary files")
+    return os.path.join(folder, name)
+
+
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     """One of the corpus tables in a folder."""
     return spark.read.parquet(join_path(data_dir, f"{table}.parquet"))
@@ -25,6 +43,26 @@ def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's bytes and tokens, whether it exceeds the limit, and how many characters fit in it."""
+    vocabulary = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
+    return count_tokens(read_corpus(spark, data_dir), vocabulary, budgets=[TOKEN_LIMIT]).select(
+        "doc_id",
+        "n_bytes",
+        "n_tokens",
+        (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
+        F.col("fitting_chars")[0].alias("chars_within_limit"),
+    )
+
+
+def sentence_piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to exactly its text."""
+    model = tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
+    return encode_pieces(read_corpus(spark, data_dir), model, verify=True).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "round_trip"
+    )
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main counts, whether it is too short or repetitive, and the verdict of all rules."""
     base_rules = F.array(F.lit("too_short"), F.lit("repeated_phrases"))
@@ -41,6 +79,33 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of ``docs`` lies in the packed sequences, with a checksum in place of its ids."""
+    pieces = cut_pieces(docs, tokenizer_file("word_bpe_49k.json", tokenizer_dir), window=WINDOW, end_id=END_ID)
+    digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return pack_pieces(Scratch(docs.sparkSession, "pieces").materialize(digests), window=WINDOW)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The :func:`packing_layout` of all documents."""
+    return packing_layout(read_corpus(spark, data_dir), tokenizer_dir)
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's plain licence mentions (``base``), the labels of all its matches and their best score."""
+    matches, mentions = F.col("matches"), F.filter("matches", lambda match: match.mention)
+    return scan_licenses(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size(mentions).cast("long").alias("n_base"),
+        F.array_min(mentions.first_word).alias("first_word"),
+        F.array_max(mentions.first_word).alias("last_word"),
+        label_list(mentions).alias("base_labels"),
+        label_list(matches).alias("labels"),
+        F.coalesce(F.array_max(matches.score), F.lit(0.0)).alias("score"),
+    )
+
+
 def ring_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot. The ``law`` is ``rows``: shards are at most one row apart.
 
@@ -61,3 +126,13 @@ def ring_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"),
         "home_shard",
     )
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language by a model that never saw the ``held_out`` third of the documents."""
+    docs = read_corpus(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    predicted = identify_languages(docs, fit_language_model(docs.where(~held_out)))
+    return predicted.select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans")
+    )
