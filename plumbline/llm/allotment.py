@@ -18,6 +18,11 @@ def integer_table(spark: SparkSession, rows: Sequence[Sequence[int]], names: Seq
     return listed.select(*[F.col("row")[index].alias(name) for index, name in enumerate(names)])
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def allot(rows: DataFrame, plan: DataFrame) -> DataFrame:
     """Join each row to the line of ``plan`` that covers its rank within its group.
 
@@ -30,9 +35,8 @@ def allot(rows: DataFrame, plan: DataFrame) -> DataFrame:
     numbered apart and shifted by the size of the lanes before them, so the rows are shuffled once
     and no task holds a whole group.
     """
-    lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lane = ["group", "lane"]
-    split = rows.withColumn("lane", F.pmod("ticket", F.lit(lanes)))
+    split = rows.withColumn("lane", F.pmod("ticket", F.lit(shuffle_tasks(rows))))
     earlier = F.sum("count").over(Window.partitionBy("group").orderBy("lane")) - F.col("count")
     starts = split.groupBy(*lane).count().select(*lane, earlier.alias("lane_start"))
     rank = F.col("lane_start") + F.row_number().over(Window.partitionBy(*lane).orderBy("ticket")) - 1

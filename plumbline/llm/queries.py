@@ -8,6 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumbline.llm.embedding_dedup import embedding_groups
+from plumbline.llm.html_text import extract_main_text, fit_block_classifier
 from plumbline.llm.language import fit_language_model, identify_languages
 from plumbline.llm.licenses import label_list, scan_licenses
 from plumbline.llm.packing import cut_pieces, pack_pieces
@@ -63,6 +65,11 @@ def sentence_piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     )
 
 
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of links at cosine 0.95, its group, and whether it is the one to keep."""
+    return embedding_groups(read_corpus(spark, data_dir, "embeddings"), threshold=0.95)
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main counts, whether it is too short or repetitive, and the verdict of all rules."""
     base_rules = F.array(F.lit("too_short"), F.lit("repeated_phrases"))
@@ -136,3 +143,9 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans")
     )
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's main text and its length in characters."""
+    pages = read_corpus(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages, fit_block_classifier(pages)).withColumn("n_chars", F.length("text").cast("long"))
