@@ -41,8 +41,10 @@ _UNIGRAM, _BYTE_PAIR = 1, 2
 # How far below the rarest piece a unigram model scores an unknown character.
 _UNKNOWN_PENALTY = 10.0
 
-# Each byte that is no part of a character decodes to one replacement character.
-_STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
+# Each byte that is no part of a character decodes to one replacement character. One byte that UTF-8
+# never uses is kept back to mark where a control id interrupts byte pieces, and decodes to nothing.
+_BREAK = 0xFF
+_STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}") | {0xDC00 + _BREAK: ""}
 
 
 class PieceModel:
@@ -70,12 +72,16 @@ class PieceModel:
         self._byte_ids = np.array(sorted(byte_of, key=byte_of.get), np.int32)
         self._unknown_id = library.unk_id()
         surfaces = {number: text.encode() for number, text in pieces.items()}
-        surfaces |= {number: bytes([byte]) for number, byte in byte_of.items()}
+        surfaces |= {number: bytes([min(byte, _BREAK - 1)]) for number, byte in byte_of.items()}
         surfaces[self._unknown_id] = library.decode([self._unknown_id]).encode()
-        self._surfaces = pa.array([surfaces.get(number, b"") for number in ids], pa.binary())
-        self._trims = bool(normalizer.get(_TRIM_SPACES, True))
-        strips = self._trims or normalizer.get(_DUMMY_PREFIX, True)
+        self._surfaces = pa.array([*(surfaces.get(number, b"") for number in ids), bytes([_BREAK])], pa.binary())
+        self._is_byte, self._is_control = np.isin(ids, self._byte_ids), ~np.isin(ids, list(surfaces))
+
+        # A text loses the space that opens its first word and, if the model trims, any spaces before that.
+        trims = normalizer.get(_TRIM_SPACES, True)
+        strips = trims or normalizer.get(_DUMMY_PREFIX, True)
         self._opens_word = np.array([strips and pieces.get(number, "").startswith(" ") for number in ids], bool)
+        self._opens_text = ~self._is_control & [not trims or text != " " for text in texts]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -104,16 +110,13 @@ class PieceModel:
         """The text of each list of ids. A null or foreign id reads as the unknown piece."""
         ids = id_lists.flatten().fill_null(self._unknown_id).to_numpy()
         offsets = offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())
-        ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown_id)
-        data, piece_offsets = string_parts(self._surfaces.take(ids))
-        spelled = as_strings(data, piece_offsets[offsets], pa.binary()).to_pylist()
-        first_visible = np.searchsorted(piece_offsets, piece_offsets[offsets[:-1]], side="right") - 1
-        texts = []
-        for content, first in zip(spelled, first_visible.tolist(), strict=True):
-            if content and self._opens_word[ids[first]]:
-                content = content.lstrip(b" ") if self._trims else content[1:]
-            texts.append(_readable(content))
-        return pa.array(texts, pa.string())
+        ids = np.where((ids >= 0) & (ids < len(self._is_byte)), ids, self._unknown_id)
+        breaks = self._is_control[ids] & np.roll(self._is_byte[ids], 1)
+        data, bounds = string_parts(self._surfaces.take(np.where(breaks, len(self._is_byte), ids)))
+        openers = np.flatnonzero(self._opens_text[ids])
+        openings = np.append(bounds[openers] + self._opens_word[ids[openers]], len(data))
+        starts, ends = openings[np.searchsorted(openers, offsets[:-1])], bounds[offsets[1:]]
+        return pa.array([_readable(data[start:end].tobytes()) for start, end in zip(starts, ends)], pa.string())
 
     def encoded(self, texts: pa.Array) -> list[pa.Array]:
         """The columns of :func:`encode_pieces`."""
