@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from plumbline.functions.logic import ColumnOrName, column
 from plumbline.llm.lattice import Lattice
@@ -27,6 +28,11 @@ from plumbline.llm.workers import map_column, whole_text
 # How byte-level tokenizers cut a text into the spans that they encode separately.
 _SPAN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+# Beyond Latin, Greek, Cyrillic and punctuation, what is a letter depends on the version of Unicode. Such
+# text is cut by the library's own, slower, copy of the pattern.
+_UNFAMILIAR = regex.compile(r"[^\x00-\u052F\u2000-\u205F]")
+_LIBRARY_SPANS = ByteLevel(add_prefix_space=False)
+
 # A text that stops right after such a match is cut into other spans than one that goes on.
 _UNSETTLED = regex.compile(r"\s\s(?=\S)|'[rvl](?=[el])")
 
@@ -78,7 +84,8 @@ class PrefixCounter:
 
     def _running_counts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The tokens so far after 0, 1, ... characters of the texts in a row, and where their spans start."""
-        cut = self._spans if self._special.search("".join(texts)) else _SPAN.findall
+        joined = "".join(texts)
+        cut = self._spans if self._special.search(joined) or _UNFAMILIAR.search(joined) else _SPAN.findall
         spans = pa.array(list(chain.from_iterable(map(cut, texts))), pa.string())
         data, offsets = string_parts(spans)
         counts = self._lattice.best_paths(self._symbols[data], offsets).counts
@@ -89,14 +96,17 @@ class PrefixCounter:
         return by_byte[between_characters], offsets_of(pc.utf8_length(spans).to_numpy())
 
     def _spans(self, text: str) -> list[str]:
-        if not (special := self._special.search(text)):
-            return _SPAN.findall(text)
         spans, done = [], 0
-        while special:
-            spans += [*_SPAN.findall(text[done : special.start()]), special[0]]
+        while special := self._special.search(text, done):
+            spans += [*_plain_spans(text[done : special.start()]), special[0]]
             done = special.end()
-            special = self._special.search(text, done)
-        return spans + _SPAN.findall(text[done:])
+        return spans + _plain_spans(text[done:])
+
+
+def _plain_spans(text: str) -> list[str]:
+    if _UNFAMILIAR.search(text):
+        return [text[start:end] for _, (start, end) in _LIBRARY_SPANS.pre_tokenize_str(text)]
+    return _SPAN.findall(text)
 
 
 def _require_byte_level_bpe(config: dict) -> None:
