@@ -4,6 +4,7 @@ Every query takes a session and the folder that holds ``documents``, ``embedding
 """
 
 import os
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ WINDOW = 2048
 END_ID = 1
 SHARDS = 16
 
+# What :func:`quality_rules` returns, stated for DuckDB over a view named ``documents``.
+QUALITY_RULES_SQL = files(__package__).joinpath("sql", "quality_rules.sql").read_text(encoding="utf-8")
+
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     """A vocabulary file in the given folder, by default the one that ``TOKENIZER_DIR`` names."""

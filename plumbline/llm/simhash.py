@@ -100,9 +100,9 @@ def simhash_groups(
 def ball_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """Links ``(fingerprint, hub)`` that connect the distinct ``fingerprints`` as all close pairs would.
 
-    The fingerprints that meet at a variant are linked only to the nearest of them, its hub. If any two
-    of them are neighbours by way of that variant, the hub is within the smaller radius of it and so a
-    neighbour of them all. A crowded variant therefore yields a star and never all its pairs.
+    The fingerprints that meet at a variant are linked only to its hub: the smallest of those within the
+    smaller radius of it, which is a neighbour of them all. A crowded variant therefore yields a star and
+    never all its pairs.
     """
     own, block, bundle, flip = F.col("fingerprint"), F.col("block"), F.col("bundle"), F.col("flip")
     blank = _BLOCK if max_distance % 2 else 0
@@ -131,8 +131,8 @@ def ball_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     variants = colliding.withColumn("flip", F.explode(constant(inner, "array<array<long>>")[spent])).select(
         own, block, bundle, own_block.bitwiseXOR(flip).alias("inside"), (spent + F.bit_count(flip)).alias("depth")
     )
-    nearest_first = Window.partitionBy(bundle, block, "inside").orderBy("depth", own)
-    hub = F.first(own).over(nearest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    hub_first = Window.partitionBy(bundle, block, "inside").orderBy(F.col("depth") > max_distance // 2, own)
+    hub = F.first(own).over(hub_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     pairs = variants.select(own, hub.alias("hub"))
     return pairs.where(F.bit_count(own.bitwiseXOR(F.col("hub"))).between(1, max_distance))
 
