@@ -12,6 +12,12 @@ import numpy as np
 
 WORD_START = -1
 
+# The code point that spells each byte in a byte-level vocabulary: its own if it is printable, else the
+# next free one from U+0100 on.
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_UNPRINTABLE = [byte for byte in range(256) if byte not in _PRINTABLE]
+BYTE_SYMBOLS = [byte if byte in _PRINTABLE else 256 + _UNPRINTABLE.index(byte) for byte in range(256)]
+
 _CACHE_BITS = 21
 _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 

@@ -3,40 +3,24 @@
 Token ids are kept as binary values of little-endian unsigned 32-bit numbers.
 """
 
-import json
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import groupby
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from plumbline.llm.allotment import allot, integer_table, unwrap
+from plumbline.llm.encoder import Encoder
 from plumbline.llm.packing_plan import Recipe, plan_packing
-from plumbline.llm.words import WordMemo, as_lists, as_strings, list_parts, offsets_of
+from plumbline.llm.words import as_lists, as_strings, list_parts, offsets_of
 from plumbline.llm.workers import map_column, whole_text
 
 _ID = np.dtype("<u4")
-_TEXTS_AT_ONCE = 256
-
-# Pre-tokenizers that cut wherever WordMemo does, and normalizers that never reach across such a cut.
-_BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
-_WORDS_ONLY = {
-    "type": "Split",
-    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-    "behavior": "Removed",
-    "invert": True,
-}
-_LOCAL_NORMALIZERS = (
-    {"type": "NFC"},
-    {"type": "Lowercase"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-)
 
 
 class Slots(NamedTuple):
@@ -50,50 +34,15 @@ class Slots(NamedTuple):
     offset: int
 
 
-class _Cutter:
-    """Encodes with the ``tokenizers`` library: each distinct word once where that gives the same ids."""
-
-    def __init__(self, tokenizer_path: str, window: int, end_id: int) -> None:
-        content = Path(tokenizer_path).read_text(encoding="utf-8")
-        self._tokenizer = Tokenizer.from_str(content)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._memo = WordMemo() if _encodes_word_by_word(json.loads(content)) else None
-        self._window, self._end_id = window, end_id
-
-    def __call__(self, texts: pa.Array) -> list:
-        ids, offsets = list_parts(self._memo.expand(texts, self._encode) if self._memo else self._encode(texts))
-        ids = np.insert(ids, offsets[1:], self._end_id).astype(_ID, copy=False)
-        doc_tokens = np.diff(offsets) + 1
-        n_pieces = -(-doc_tokens // self._window)
-        lengths = np.full(n_pieces.sum(), self._window)
-        lengths[np.cumsum(n_pieces) - 1] = doc_tokens - (n_pieces - 1) * self._window
-        pieces = as_strings(ids.view(np.uint8), offsets_of(lengths) * _ID.itemsize, pa.binary())
-        return [doc_tokens, as_lists(pieces, offsets_of(n_pieces))]
-
-    def _encode(self, texts: pa.Array) -> pa.ListArray:
-        ids, offsets = [], [0]
-        for first in range(0, len(texts), _TEXTS_AT_ONCE):
-            some = texts.slice(first, _TEXTS_AT_ONCE).to_pylist()
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                ids += encoding.ids
-                offsets.append(len(ids))
-        return as_lists(np.array(ids, np.uint32), np.array(offsets))
-
-
-def _encodes_word_by_word(config: dict) -> bool:
-    def steps(part: dict | None, members: str) -> list[dict]:
-        return part.get(members, [part]) if part else []
-
-    return (
-        steps(config["pre_tokenizer"], "pretokenizers")[:1] in ([_BYTE_LEVEL], [_WORDS_ONLY])
-        and all(step in _LOCAL_NORMALIZERS for step in steps(config["normalizer"], "normalizers"))
-        and not config["model"].get("dropout")
-        and not any(
-            token["rstrip"] or any(char.isspace() or char in ",." for char in token["content"])
-            for token in config["added_tokens"]
-        )
-    )
+def _cut(encoder: Encoder, window: int, end_id: int, texts: pa.Array) -> list:
+    ids, offsets = list_parts(encoder.encode(texts))
+    ids = np.insert(ids, offsets[1:], end_id).astype(_ID, copy=False)
+    doc_tokens = np.diff(offsets) + 1
+    n_pieces = -(-doc_tokens // window)
+    lengths = np.full(n_pieces.sum(), window)
+    lengths[np.cumsum(n_pieces) - 1] = doc_tokens - (n_pieces - 1) * window
+    pieces = as_strings(ids.view(np.uint8), offsets_of(lengths) * _ID.itemsize, pa.binary())
+    return [doc_tokens, as_lists(pieces, offsets_of(n_pieces))]
 
 
 def cut_pieces(
@@ -107,7 +56,8 @@ def cut_pieces(
     """
     if window < 1:
         raise ValueError("window must be positive")
-    work, outputs = _Cutter(tokenizer_path, window, end_id), "doc_tokens long, pieces array<binary>"
+    work = partial(_cut, Encoder(tokenizer_path), window, end_id)
+    outputs = "doc_tokens long, pieces array<binary>"
     cut = map_column(docs, F.col(id_col).alias("doc_id"), whole_text(text_col), work, outputs)
     return cut.select("doc_id", "doc_tokens", F.posexplode("pieces").alias("number", "ids")).select(
         "doc_id",

@@ -21,7 +21,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from plumbline.functions.logic import ColumnOrName, column
 from plumbline.llm.lattice import Lattice
-from plumbline.llm.merges import MergeRules
+from plumbline.llm.merges import BYTE_SYMBOLS, MergeRules
 from plumbline.llm.words import WordMemo, as_lists, list_parts, offsets_of, string_parts
 from plumbline.llm.workers import map_column, whole_text
 
@@ -36,9 +36,6 @@ _LIBRARY_SPANS = ByteLevel(add_prefix_space=False)
 # A text that stops right after such a match is cut into other spans than one that goes on.
 _UNSETTLED = regex.compile(r"\s\s(?=\S)|'[rvl](?=[el])")
 
-# The bytes that a vocabulary file spells as themselves; the others follow from U+0100 on, in order.
-_PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
-
 
 class PrefixCounter:
     """Counts as the ``tokenizers`` library does with this file: special strings are one token each."""
@@ -46,9 +43,6 @@ class PrefixCounter:
     def __init__(self, tokenizer_path: str) -> None:
         config = json.loads(Path(tokenizer_path).read_text(encoding="utf-8"))
         _require_byte_level_bpe(config)
-        hidden = [byte for byte in range(256) if byte not in _PRINTABLE]
-        self._symbols = np.arange(256)
-        self._symbols[hidden] = 256 + np.arange(len(hidden))
         tokens = list(config["model"]["vocab"])
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in config["model"]["merges"]]
         rules = MergeRules(tokens, {tuple(merge): rank for rank, merge in enumerate(merges)})
@@ -88,7 +82,7 @@ class PrefixCounter:
         cut = self._spans if self._special.search(joined) or _UNFAMILIAR.search(joined) else _SPAN.findall
         spans = pa.array(list(chain.from_iterable(map(cut, texts))), pa.string())
         data, offsets = string_parts(spans)
-        counts = self._lattice.best_paths(self._symbols[data], offsets).counts
+        counts = self._lattice.best_paths(np.take(BYTE_SYMBOLS, data), offsets).counts
         last_bytes = offsets[1:] - 1
         counts[last_bytes[pc.is_in(spans, self._specials).to_numpy(zero_copy_only=False)]] = 1
         by_byte = np.append(0, counts + np.repeat(offsets_of(counts[last_bytes])[:-1], np.diff(offsets)))
