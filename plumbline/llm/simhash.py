@@ -17,11 +17,11 @@ from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from plumbline.llm.allotment import constant
+from plumbline.llm.allotment import constant, shuffle_tasks
 from plumbline.llm.workers import map_column, whole_text
 from plumbline.operators.graph import connected_components
 from plumbline.operators.joins import lookup
@@ -85,7 +85,7 @@ def simhash_groups(
     prints = scratch.materialize(
         map_column(docs, F.col(id_col).alias("doc_id"), whole_text(text_col), work, "fingerprint long")
     )
-    links = ball_links(prints.select("fingerprint").distinct(), max_distance)
+    links = ball_links(prints, max_distance)
     roots = connected_components(links).toDF("fingerprint", "root")
     rooted = lookup(prints, roots, ["fingerprint"], spread_by=["doc_id"]).withColumn(
         "root", F.coalesce("root", "fingerprint")
@@ -98,7 +98,7 @@ def simhash_groups(
 
 
 def ball_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    """Links ``(fingerprint, hub)`` that connect the distinct ``fingerprints`` as all close pairs would.
+    """Links ``(fingerprint, hub)`` that connect the ``fingerprints`` just as all close pairs would.
 
     The fingerprints that meet at a variant are linked only to its hub: the smallest of those within the
     smaller radius of it, which is a neighbour of them all. A crowded variant therefore yields a star and
@@ -114,19 +114,26 @@ def ball_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     ]
     radius = (max_distance + 1) // 2
     inner = [_ball(range(blank.bit_length()), radius - spent) for spent in range(radius + 1)]
-    blanked = own.bitwiseOR(F.call_function("shiftleft", F.lit(blank).cast("long"), block))
 
-    # Adaptive planning would merge these few bytes into few tasks, unaware of how far they fan out.
-    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    def blanked(shift: Column) -> Column:
+        return own.bitwiseOR(F.call_function("shiftleft", F.lit(blank).cast("long"), shift))
+
+    # A bundle travels as its fingerprint and its number; its key is worked out on both sides of the
+    # shuffle. The task counts are fixed because adaptive planning cannot see how far the rows fan out.
+    recipe = constant(outer, "array<struct<block: int, flip: long>>")[F.col("number")]
+    key = {"bundle": blanked(recipe.block).bitwiseXOR(recipe.flip), "block": recipe.block}
     bundles = (
-        fingerprints.repartition(tasks, own)
-        .select(own, F.inline(constant(outer, "array<struct<block: int, flip: long>>")))
-        .select(own, block, blanked.bitwiseXOR(flip).alias("bundle"))
+        fingerprints.select(own)
+        .distinct()
+        .repartition(shuffle_tasks(fingerprints), F.xxhash64(own))
+        .select(own, F.explode(F.sequence(F.lit(0), F.lit(len(outer) - 1))).alias("number"))
+        .repartition(shuffle_tasks(fingerprints), *key.values())
+        .withColumns(key)
     )
     company = F.count("*").over(Window.partitionBy(bundle, block))
     colliding = bundles.withColumn("company", company).where(F.col("company") > 1)
 
-    spent = F.bit_count(blanked.bitwiseXOR(bundle))
+    spent = F.bit_count(blanked(block).bitwiseXOR(bundle))
     own_block = F.call_function("shiftrightunsigned", own, block).bitwiseAND(blank)
     variants = colliding.withColumn("flip", F.explode(constant(inner, "array<array<long>>")[spent])).select(
         own, block, bundle, own_block.bitwiseXOR(flip).alias("inside"), (spent + F.bit_count(flip)).alias("depth")
