@@ -16,9 +16,11 @@ _WHOLE = r"-?[0-9]+"
 _DECIMAL = r"-?[0-9]+(\.[0-9]+)?"
 _INSTANT = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z"
 
-# Spark's JSON reader respells fractions from 1e7 up and below 1e-3 when it hands them over as
-# text: 12345678.5 arrives as 1.23456785E7.
-_RESPELLED = r"-?[1-9]\.[0-9]+[Ee]([7-9]|-[4-9]|-?[0-9]{2,3})"
+# From the end of the last match: whatever is passed over, then a number with a fraction or an exponent.
+_NEXT_JSON_FRACTION = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|-?[0-9]++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,\]}])"
+)
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 CORRUPT = "_corrupt_record"
@@ -45,11 +47,6 @@ def read_number(text: ColumnOrName, data_type: str = "double") -> Column:
     return read_as(text, _DECIMAL, data_type)
 
 
-def read_json_number(text: ColumnOrName, data_type: str = "double") -> Column:
-    """A plain decimal, quoted or not, that was taken out of JSON as text."""
-    return read_as(text, f"{_DECIMAL}|{_RESPELLED}", data_type)
-
-
 def read_instant(text: ColumnOrName) -> Column:
     """A UTC time written like ``2024-01-30T08:15:00Z``."""
     return read_as(text, _INSTANT, "timestamp")
@@ -71,14 +68,28 @@ def texts_type(fields: Iterable[str], *others: str) -> str:
     return f"struct<{', '.join(members)}>"
 
 
+def quote_fractions(json_text: ColumnOrName, prefix: str = "") -> Column:
+    """Turn each JSON number that is not whole into a string, spelled as written, after ``prefix``.
+
+    Spark would read it as a double and respell it: 12345678.5 as 1.23456785E7, and 1e5 as 100000.0.
+    """
+    return F.regexp_replace(json_text, _NEXT_JSON_FRACTION, f'$1"{prefix}$2"')
+
+
 def read_json(text: ColumnOrName, data_type: str) -> Column:
     """Parse a text that is exactly one valid JSON value of ``data_type``; otherwise null.
 
+    Declare numbers as strings: they keep their spelling, for :func:`read_number` to judge.
+
     ``from_json`` alone returns partial results for damaged input and ignores whatever follows
-    the first value. Parsing the text as a member of an outer object, with an end mark behind it,
-    exposes both.
+    the first value. Parsing the text as the first of exactly two elements of a list, with an end mark
+    behind the list, exposes both.
     """
-    framed = F.concat(F.lit('{"body":'), column(text), F.lit(',"ended":true}'))
-    schema = f"body {data_type}, ended boolean, {CORRUPT} string"
+    framed = F.concat(F.lit('{"body":['), quote_fractions(text), F.lit(',null],"ended":true}'))
+    schema = f"body array<{data_type}>, ended boolean, {CORRUPT} string"
     parsed = F.array(F.from_json(framed, schema, STRICT_JSON | MARK_CORRUPT))
-    return first_match(parsed, lambda outer: outer["ended"] & outer[CORRUPT].isNull())["body"]
+
+    def is_whole(outer: Column) -> Column:
+        return outer["ended"] & outer[CORRUPT].isNull() & (F.size(outer["body"]) == 2)
+
+    return F.get(first_match(parsed, is_whole)["body"], 0)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.logic import ColumnOrName, column
-from plumbline.functions.parsing import STRICT_JSON, read_json, read_json_number, texts_type
+from plumbline.functions.parsing import STRICT_JSON, quote_fractions, read_json, read_number, texts_type
 from plumbline.functions.records import replace_fields, set_fields, without_repeated_names
 from plumbline.functions.text import non_empty
 from plumbline.functions.times import iso_text
@@ -42,6 +42,9 @@ CANONICAL_FIELDS = {
 }
 _IDENTITY_FIELDS = {"own_id": "ListingId", "subtype": "PropertySubType", "address": "UnparsedAddress"}
 
+# While a record is edited, its fractions are strings that start with this noncharacter, so 1500.0 stays 1500.0.
+_FRACTION = f"{chr(0xFDD0)}fraction "
+
 
 def stored_records(facts: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """The open listings with their ``rawjson``, and a column for each of its ``fields``.
@@ -94,7 +97,7 @@ def derive_change_feed(facts: DataFrame, as_of: datetime) -> DataFrame:
             "listing_id",
             "address",
             status.alias("mls_status"),
-            F.to_json(content).alias("record_json"),
+            F.regexp_replace(F.to_json(content), f'"{_FRACTION}([-+.0-9eE]+)"', "$1").alias("record_json"),
         )
 
     changes = F.array(
@@ -103,6 +106,7 @@ def derive_change_feed(facts: DataFrame, as_of: datetime) -> DataFrame:
     )
     return (
         masked_representatives(facts)
+        .withColumn("rawjson", quote_fractions("rawjson", _FRACTION))
         .withColumn("record", F.from_json("rawjson", "map<string, variant>", STRICT_JSON))
         .withColumn("record", replace_fields(without_repeated_names(record), masks | stamps))
         .select("provider", "subtype", F.inline(changes))
@@ -113,7 +117,7 @@ def expected_rows(facts: DataFrame, as_of: datetime) -> DataFrame:
     """The canonical rows that loading the inserts of :func:`derive_change_feed` should give."""
     return (
         masked_representatives(facts)
-        .withColumn("listingprice", read_json_number("listingprice"))
+        .withColumn("listingprice", read_number("listingprice"))
         .select(
             "provider",
             "subtype",

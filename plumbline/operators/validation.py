@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.logic import any_of, fails, first_label
-from plumbline.functions.parsing import matches_whole, read_json_number
+from plumbline.functions.parsing import matches_whole, read_number
 from plumbline.functions.text import first_non_empty
 
 
@@ -34,7 +34,7 @@ class Rule:
         if self.allowed is not None:
             met &= text.isin(list(self.allowed))
         if self.minimum is not None:
-            met &= read_json_number(text) >= self.minimum
+            met &= read_number(text) >= self.minimum
         if self.pattern is not None:
             met &= matches_whole(text, self.pattern)
         return fails(met)

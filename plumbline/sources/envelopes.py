@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.logic import any_of
-from plumbline.functions.parsing import computed_once, read_instant, read_json_number
+from plumbline.functions.parsing import computed_once, read_instant, read_number
 from plumbline.functions.records import field_names, field_value, length
 from plumbline.functions.times import utc_day
 from plumbline.operators.validation import validate_contract
@@ -35,9 +35,14 @@ TRIAL_WORDS = ("auto", "test")
 _ENVELOPE = "struct<data: map<string, string>, meta: struct<flow: string>>"
 
 
+def is_raw_listing_file() -> Column:
+    """Whether a landed file holds listing envelopes."""
+    return (F.col("channel") == "raw") & (F.col("entity") == "property")
+
+
 def raw_files(files: DataFrame) -> DataFrame:
     """The landed files that hold listing envelopes."""
-    return files.where((F.col("channel") == "raw") & (F.col("entity") == "property"))
+    return files.where(is_raw_listing_file())
 
 
 def real_raw_files(files: DataFrame) -> DataFrame:
@@ -73,7 +78,7 @@ def envelope_records(files: DataFrame, providers: DataFrame, gated: bool = False
         "names", computed_once(field_names("record.data", fold_case=True))
     )
     values = {name: text_of(field) for name, field in ENVELOPE_FIELDS.items()}
-    values["listing_price"] = read_json_number(values["listing_price"], "decimal(18,2)")
+    values["listing_price"] = read_number(values["listing_price"], "decimal(18,2)")
     values["mls_update_date"] = read_instant(values["mls_update_date"])
     if gated:
         envelopes = validate_contract(envelopes, GATES, formats.rules(), text_of)

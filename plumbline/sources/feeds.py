@@ -13,7 +13,6 @@ from plumbline.functions.logic import holds
 from plumbline.functions.parsing import (
     computed_once,
     read_instant,
-    read_json_number,
     read_number,
     read_whole,
     texts_type,
@@ -131,7 +130,7 @@ def json_listings(files: DataFrame) -> DataFrame:
     return _typed(
         page_records(pages),
         text
-        | {name: read_json_number(text[name]) for name in ("living_area", "lot_size", "price")}
+        | {name: read_number(text[name]) for name in ("living_area", "lot_size", "price")}
         | {
             "declared_photos": declared_photos,
             "modified_at": read_instant(text["modified_at"]),

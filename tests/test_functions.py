@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.clock import minute_text, read_clock, read_local_time, time_label
 from plumbline.functions.logic import absent_or_not_in, all_labels, first_label, percent
-from plumbline.functions.parsing import read_instant, read_json, read_json_number, read_number, read_whole
+from plumbline.functions.parsing import read_instant, read_json, read_number, read_whole
 from plumbline.functions.records import (
     field_names,
     field_value,
@@ -33,9 +33,10 @@ def test_numbers_must_be_plain_decimals(spark):
     assert_reads(spark, read_whole("text"), {"12": 12, "1.5": None, "99999999999": None} | unreadable)
 
 
-def test_json_numbers_survive_respelling(spark):
-    price = read_json_number(read_json("text", "struct<price: string>")["price"])
+def test_json_numbers_keep_their_spelling(spark):
+    price = read_number(read_json("text", "struct<price: string>")["price"])
     prices = {"12345678.5": 12345678.5, "0.00001": 0.00001, '"250"': 250.0, '"1e3"': None, "true": None}
+    prices |= dict.fromkeys(['"1.5E7"', "1.5E7", "1e5", "-2.5e-1", "01.5", "1.", '"a \\" 1.5, b"'])
     assert_reads(spark, price, {f'{{"price": {text}}}': value for text, value in prices.items()})
 
 
@@ -50,6 +51,10 @@ def test_json_must_be_one_whole_value(spark):
         '{"a": "x"',
         '{"a": "x"} tail',
         '{"a": "x"}}',
+        '{"a": "x"},"b":1',
+        '{"a": "x"},null',
+        '{"a": "x"}],"b":[1',
+        '{"a": "x", 1.5: 2}',
         '{"a": "x"}{"a": "y"}',
         "{'a': 'x'}",
         "[]",
