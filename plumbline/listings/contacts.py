@@ -13,7 +13,7 @@ from plumbline.functions.logic import holds
 from plumbline.functions.text import blank_to_null, first_non_empty, is_empty, null_to_blank
 from plumbline.listings.keys import LISTING
 from plumbline.listings.providers import with_settings
-from plumbline.operators.joins import lookup
+from plumbline.operators.joins import fits_broadcast, lookup, ready_for_lookups
 from plumbline.operators.ranking import earliest_per_key, latest_per_key
 
 # The contact fields of a served document, and the fact columns that hold them inline.
@@ -25,6 +25,10 @@ INLINE_CONTACTS = {
     "office_name": "officename",
 }
 
+# The fact columns and the mirror columns that say who a listing's agent and office are.
+FACT_CONTACTS = [*INLINE_CONTACTS.values(), "agentkeynumeric", "officekeynumeric"]
+MIRROR_CONTACTS = ["listing_agent_id", "agent_name", "listing_office_id", "office_name"]
+
 # The application stores these as '' when the warehouse has none.
 _NEVER_NULL = ("agent_email", "agent_phone", "office_name")
 
@@ -48,7 +52,7 @@ def join_agent_office(listings: DataFrame, contacts: DataFrame, providers: DataF
     versions of the agent and the office, and a listing that lacks either is left out.
     """
     inline = holds("contacts_inline")
-    rows = with_settings(listings, providers, "contacts_inline").select(
+    rows = wanted = with_settings(listings, providers, "contacts_inline").select(
         *LISTING,
         inline.alias("inline"),
         *[F.when(inline, F.col(source)).alias(name) for name, source in INLINE_CONTACTS.items()],
@@ -61,7 +65,7 @@ def join_agent_office(listings: DataFrame, contacts: DataFrame, providers: DataF
         current = latest_per_key(versions, ["provider", "contact_id"], ["mls_update_date"]).select(
             "provider", F.col("contact_id").alias(f"{kind}_id"), F.struct(*columns).alias(kind)
         )
-        rows = lookup(rows, current, ["provider", f"{kind}_id"], spread_by=LISTING)
+        rows = lookup(rows, current, ["provider", f"{kind}_id"], spread_by=LISTING, keys_in=wanted)
 
     looked_up = [f"{kind}.{name}" for kind, columns in details.items() for name in columns]
     return (
@@ -96,47 +100,46 @@ def find_orphan_keys(records: DataFrame, contacts: DataFrame) -> DataFrame:
 
 
 def enrich_contacts(listings: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Add structs ``agent`` and ``office`` to mirror listings; each is null without a match."""
+    """Add structs ``agent`` and ``office`` to mirror listings; each is null without a match.
+
+    A contact is looked up by its id or, only if the listing gives no id, by its name. Pass listings that
+    are :func:`plumbline.operators.joins.ready_for_lookups`.
+    """
     phone = first_non_empty("phone", "phone2", "phone3")
     agent = {"email": F.col("email"), "phone": phone, "license": F.col("license_number")}
     office = {
         "email": null_to_blank(first_non_empty("email", "email2", "email3")),
         "phone": null_to_blank(phone),
     }
-    with_agent = _with_contact(listings, contacts, "agent", agent)
-    return _with_contact(with_agent, contacts, "office", office)
+    details = {"agent": agent, "office": office}
+    handles = {f"_{kind}": F.coalesce(*_handles(f"listing_{kind}_id", f"{kind}_name")) for kind in details}
+    rows = wanted = listings.withColumns(handles)
+    for kind, fields in details.items():
+        directory = _directory(contacts, kind, fields)
+        rows = lookup(rows, directory, ["provider", f"_{kind}"], spread_by=LISTING, keys_in=wanted)
+    return rows.drop(*handles)
 
 
-def _with_contact(
-    listings: DataFrame, contacts: DataFrame, kind: str, details: Mapping[str, Column]
-) -> DataFrame:
-    """Look a contact up by its id or, only if the listing gives no id, by its name.
+def _handles(contact_id: str, name: str) -> tuple[Column, Column]:
+    """Ids and names share one column of handles, which makes the either-or lookup a single equi-join."""
+    return F.concat(F.lit("id:"), blank_to_null(contact_id)), F.concat(F.lit("name:"), blank_to_null(name))
 
-    Ids and names share one handle column, which makes the either-or lookup a single equi-join.
-    Each handle leads to its earliest version, then to the smallest id.
-    """
-
-    def handles(contact_id: str, name: str) -> tuple[Column, Column]:
-        by_id = F.concat(F.lit("id:"), blank_to_null(contact_id))
-        return by_id, F.concat(F.lit("name:"), blank_to_null(name))
 
-    keys = ["provider", "_handle"]
+def _directory(contacts: DataFrame, kind: str, details: Mapping[str, Column]) -> DataFrame:
+    """The contact that each handle leads to: its earliest version, then the smallest id."""
+    keys = ["provider", f"_{kind}"]
     versions = contacts_of(contacts, kind).select(
         "provider",
-        F.explode(F.array(*handles("contact_id", "full_name"))).alias("_handle"),
+        F.explode(F.array(*_handles("contact_id", "full_name"))).alias(f"_{kind}"),
         "mls_update_date",
         "contact_id",
         F.struct("full_name", *[value.alias(name) for name, value in details.items()]).alias(kind),
     )
-    directory = earliest_per_key(versions, keys, ["mls_update_date", "contact_id"])
-    wanted = F.coalesce(*handles(f"listing_{kind}_id", f"{kind}_name"))
-    return lookup(
-        listings.withColumn("_handle", wanted), directory.select(*keys, kind), keys, spread_by=LISTING
-    ).drop("_handle")
+    return earliest_per_key(versions, keys, ["mls_update_date", "contact_id"]).select(*keys, kind)
 
 
-def append_attribution(enriched: DataFrame, providers: DataFrame) -> DataFrame:
-    """Add ``full_description`` to the output of :func:`enrich_contacts`.
+def append_attribution(listings: DataFrame, contacts: DataFrame, providers: DataFrame) -> DataFrame:
+    """Each mirror listing with its ``full_description``, which ends in the :data:`ATTRIBUTION`.
 
     Without a matching contact the listing's own names are credited. A listing that names no agent
     at all keeps its description as it is.
@@ -152,4 +155,13 @@ def append_attribution(enriched: DataFrame, providers: DataFrame) -> DataFrame:
     text = F.when(no_agent, F.col("description")).otherwise(
         F.concat(null_to_blank("description"), notice)
     )
-    return with_settings(enriched, providers, "label").withColumn("full_description", text)
+    rows = ready_for_lookups(
+        listings.select(*LISTING, *MIRROR_CONTACTS, "list_date", "description"), contacts, providers
+    )
+    if fits_broadcast(contacts):
+        enriched = enrich_contacts(with_settings(rows, providers, "label"), contacts)
+    else:
+        # The long descriptions stay out of the two shuffles for agent and office.
+        credits = enrich_contacts(with_settings(rows.drop("description"), providers, "label"), contacts)
+        enriched = credits.join(rows.select(*LISTING, "description"), LISTING)
+    return enriched.select(*LISTING, text.alias("full_description"))

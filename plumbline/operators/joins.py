@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from plumbline.functions.logic import any_of
+from plumbline.storage import Scratch
 
 LookupKind = Literal["left", "inner", "left_semi", "left_anti"]
 
@@ -38,12 +39,23 @@ def fits_broadcast(table: DataFrame) -> bool:
     return sum(int(str(size)) for size in sizes) <= _setting(table, BROADCAST_BYTES)
 
 
+def ready_for_lookups(rows: DataFrame, *tables: DataFrame) -> DataFrame:
+    """Store ``rows`` if a :func:`lookup` in one of the tables would otherwise compute them twice.
+
+    All their columns are stored, so select first.
+    """
+    if all(map(fits_broadcast, tables)):
+        return rows
+    return Scratch(rows.sparkSession, "lookups").materialize(rows)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     on: Sequence[str],
     how: LookupKind = "left",
     spread_by: Sequence[str] | None = None,
+    keys_in: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with one or a few rows per key.
 
@@ -54,7 +66,7 @@ def lookup(
         return rows.join(F.broadcast(table), list(on), how)
     if rows.isStreaming:
         return rows.join(table, list(on), how)
-    return salted_join(rows, table, on, how, spread_by)
+    return salted_join(rows, table, on, how, spread_by, keys_in)
 
 
 def salted_join(
@@ -63,6 +75,7 @@ def salted_join(
     on: Sequence[str],
     how: LookupKind = "left",
     spread_by: Sequence[str] | None = None,
+    keys_in: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffle join that splits the hot keys of ``rows`` into parts.
 
@@ -72,6 +85,9 @@ def salted_join(
     as well. The part is a hash of ``spread_by`` (by default all plain columns), never a random
     number, so a retried task sends each row to the same place.
 
+    Finding the hot keys is a second pass over ``rows``, or over ``keys_in``, a cheaper frame with the
+    same keys. In a chain of lookups pass the chain's start, as :func:`ready_for_lookups` gives it.
+
     No hash can part exact copies. Both sides are freshly shuffled, though, which is the shape that lets
     Spark's adaptive skew handling split whatever is still too large.
     """
@@ -79,7 +95,7 @@ def salted_join(
     if spread_by is None:
         spread_by = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
     spread = F.xxhash64(*spread_by)
-    hot_keys = F.broadcast(_hot_keys(rows, on, spread))
+    hot_keys = F.broadcast(_hot_keys(rows if keys_in is None else keys_in, on, spread))
     parts = F.least(F.coalesce("_parts", F.lit(1)), F.lit(_MAX_PARTS))
     keyless = any_of(F.col(key).isNull() for key in on)
     part = F.pmod(spread, F.when(keyless, _MAX_PARTS).otherwise(parts))

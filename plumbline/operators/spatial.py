@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.geometry import encloses, is_finite, is_polygon, ring_edges
-from plumbline.operators.joins import lookup
+from plumbline.operators.joins import lookup, ready_for_lookups
 
 _GRID_STEP = 4.0
 _SMALLEST_EXTENT = 1e-9
@@ -30,23 +30,27 @@ def containing_polygons(
     usable = polygons.where(is_polygon("ring"))
     boxes = _boxes(usable, polygon_id)
     # Grids are powers of four within the range of a double, so there are only a few of them.
-    grids = [row["_grid"] for row in boxes.select("_grid").distinct().collect()] or [0]
+    grids = sorted(row["_grid"] for row in boxes.select("_grid").distinct().collect()) or [0]
     cells = boxes.withColumn("_column", _cells("_west", "_east")).withColumn(
         "_row", _cells("_south", "_north")
     )
 
     x, y = F.col("x"), F.col("y")
+    points = ready_for_lookups(points.select(*keys, x, y), polygons)
     visits = points.select(*keys, x, y, F.explode(F.lit(grids)).alias("_grid")).withColumns(
         {"_column": F.when(is_finite(x), _cell(x)), "_row": F.when(is_finite(y), _cell(y))}
     )
     in_box = x.between(F.col("_west"), F.col("_east")) & y.between(F.col("_south"), F.col("_north"))
-    candidates = lookup(visits, cells, _CELL, spread_by=keys).select(
-        *keys, x, y, F.when(in_box, F.col(polygon_id)).alias(polygon_id)
+    # Beside its candidates, a point keeps only its visit to the first grid, so that it has a row.
+    candidates = (
+        lookup(visits, cells, _CELL, spread_by=keys)
+        .where(in_box | (F.col("_grid") == grids[0]))
+        .select(*keys, x, y, F.when(in_box, F.col(polygon_id)).alias(polygon_id))
     )
     outlines = usable.select(polygon_id, *details, ring_edges("ring").alias("_edges"))
     match = F.when(encloses("_edges", x, y), F.struct(polygon_id, *details))
     return (
-        lookup(candidates, outlines, [polygon_id], spread_by=keys)
+        lookup(ready_for_lookups(candidates, polygons), outlines, [polygon_id], spread_by=keys)
         .select(*keys, match.alias("_match"))
         .groupBy(*keys)
         .agg(F.count("_match").cast("int").alias("matches"), F.min("_match").alias("_first"))
