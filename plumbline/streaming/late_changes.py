@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.times import utc_day
 from plumbline.listings.feeds import GRACE, is_comparable
-from plumbline.listings.keys import LISTING, keyed
+from plumbline.listings.keys import LISTING, has_key
 from plumbline.operators.intervals import uncovered_points
-from plumbline.operators.sets import union_feeds
+from plumbline.operators.sets import keys_except, union_feeds
 from plumbline.run import DEFAULTS, Options, Run
 from plumbline.sources.batches import BatchTable
 from plumbline.sources.feeds import listing_records
 from plumbline.sources.pages import accepted
-from plumbline.sources.sinks import append_new, read_appended
+from plumbline.sources.sinks import append_table, read_appended
 from plumbline.storage import exists, matching_paths
 from plumbline.streaming.queries import run_queries
 
@@ -27,12 +27,20 @@ _CHANGE = [*LISTING, "changed_at"]
 
 # Feeds give times in whole seconds. A change is a point on that axis, and a load is the span of
 # change times that it meets.
+_POINT = [*LISTING, "at"]
 _POINTS = "provider string, listing_id string, at bigint"
-_EVENTS = f"{_POINTS}, low bigint, high bigint"
+_EVENTS = f"{_POINTS}, low bigint, high bigint, clock bigint"
+
+_LOGS = ("alerts", "withdrawn")
+_ALERTS = "provider string, listing_id string, changed_at timestamp, deadline timestamp"
 
 
 def _day(seconds: str) -> Column:
-    return utc_day(F.timestamp_seconds(seconds))
+    return utc_day(F.timestamp_seconds(seconds)).alias("day")
+
+
+def _span_days() -> Column:
+    return F.explode(F.sequence(_day("low"), _day("high"))).alias("day")
 
 
 def feed_changes(files: DataFrame) -> DataFrame:
@@ -44,13 +52,20 @@ def feed_changes(files: DataFrame) -> DataFrame:
     )
 
 
+def _whole_seconds_up(time: str) -> Column:
+    return F.ceil(F.unix_micros(time) / 1_000_000)
+
+
 class ChangeLedger:
     """Keeps the changes that no load has met yet, and raises each one's alert once.
 
-    Either side may arrive arbitrarily late, so nothing can be forgotten, and a state store would
-    grow without bound. Past loads are kept as Parquet instead, in ``loads``, by day. A batch sets the
-    open changes against its own loads, and its own changes against the past loads of their days
-    only, so its cost does not grow with the length of the history.
+    Its clock is the latest time at which a file landed or a fact row was written, so it goes on when the
+    warehouse is slow or has stopped. It is stored with every batch.
+
+    Either side may arrive arbitrarily late, so nothing can be forgotten, and a state store would grow
+    without bound. ``loads``, ``alerts`` and ``withdrawn`` are kept as Parquet instead, by day, and a batch
+    reads only the days that its rows or the changes still awaiting their deadline touch. A change leaves
+    ``open_changes`` in the batch after its alert.
     """
 
     def __init__(self, run: Run, grace: timedelta) -> None:
@@ -58,84 +73,89 @@ class ChangeLedger:
         self._grace = grace // timedelta(seconds=1)
         self._events = BatchTable(run.spark, run.path("events"), _EVENTS)
         self._open = BatchTable(run.spark, run.path("open_changes"), _POINTS)
-        self._last_batch: int | None = None
-        self._horizon = 0
+        self._clocks = BatchTable(run.spark, run.path("clock"), "clock bigint")
+        self._last_batch = self._clocks.finished()[-1:]
 
-    def events(self, changes: DataFrame, facts: DataFrame) -> DataFrame:
-        """Both inputs as one stream of points and spans; loads too slow to meet anything drop out."""
+    def events(self, files: DataFrame, facts: DataFrame) -> DataFrame:
+        """Both inputs as one stream of points, spans and clock readings. A slow load has no span."""
         loaded, modified = F.col("dw_update_time"), F.col("modificationtimestamp")
-        loads = keyed(facts, "mlsid").where(modified.isNotNull())
-        spans = loads.select(
-            *LISTING,
-            (F.ceil(F.unix_micros(loaded) / 1_000_000) - self._grace).alias("low"),
-            F.unix_seconds(F.least(modified, loaded)).alias("high"),
+        clock = _whole_seconds_up("dw_update_time")
+        low, high = clock - self._grace, F.unix_seconds(F.least(modified, loaded))
+        meets_some = has_key() & modified.isNotNull() & (low <= high)
+        loads = facts.withColumnRenamed("mlsid", "listing_id").select(
+            *LISTING, F.when(meets_some, low).alias("low"), high.alias("high"), clock.alias("clock")
         )
-        points = changes.select(*LISTING, F.unix_seconds("changed_at").alias("at"))
-        return union_feeds([points, spans.where(F.col("low") <= F.col("high"))])
+        points = feed_changes(files).select(*LISTING, F.unix_seconds("changed_at").alias("at"))
+        return union_feeds([points, loads, files.select(_whole_seconds_up("landed_at").alias("clock"))])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Take in a batch of :meth:`events`, and withdraw the alerts that its loads meet."""
         events = self._events.write(batch, batch_id)
         points, spans = events.dropna(subset="at"), events.dropna(subset="low")
-        candidates, covering = points, spans
+        candidates, covering, clocks = points, spans, events.select("clock")
         if batch_id > 0:
             self._file_loads_of(batch_id - 1)
-            candidates = union_feeds([points, self._open.read([batch_id - 1])])
-            covering = union_feeds([spans, self._past_loads_near(points)])
-        unmet = uncovered_points(candidates, covering, LISTING, max(self._grace, 1))
-        still_open = self._open.write(unmet, batch_id)
-        self._last_batch = batch_id
-
-        self._withdraw_met_alerts(still_open)
-        self._horizon = max(self._horizon, spans.agg(F.max("low")).first()[0] or 0)
+            self._withdraw_alerts_met_by(spans)
+            candidates = self._not_in("alerts", union_feeds([points, self._open.read([batch_id - 1])]))
+            covering = union_feeds([spans, self._read_days("loads", points.select(_day("at")), _EVENTS)])
+            clocks = union_feeds([clocks, self._clocks.read([batch_id - 1])])
+        self._open.write(self._unmet(candidates, covering), batch_id)
+        self._clocks.write(clocks.agg(F.max("clock").alias("clock")), batch_id)
+        self._last_batch = [batch_id]
 
     def alert_overdue(self) -> None:
-        """Alert on the open changes whose deadline lies before a load that this ledger has taken in."""
-        self._alert(self._still_open().where(F.col("at") < self._horizon))
+        """Alert on the open changes whose deadline lies before the clock."""
+        clock = self._clocks.read(self._last_batch).agg(F.max("clock")).first()[0]
+        self._log("alerts", self._open.read(self._last_batch).where(F.col("at") + self._grace < F.lit(clock)))
 
     def close(self) -> None:
         """Alert on every change that is still open, because no more loads will come."""
-        self._alert(self._still_open())
+        self._log("alerts", self._open.read(self._last_batch))
 
     def standing_alerts(self) -> DataFrame:
         """The alerts that no late load has withdrawn."""
-        open_alerts = self._as_alerts(self._still_open())
-        return self._stored_alerts(open_alerts).join(open_alerts, _CHANGE, "left_semi")
+        alerts, withdrawn = (read_appended(self._run.spark, self._run.path(log), _ALERTS) for log in _LOGS)
+        return alerts.join(withdrawn, _CHANGE, "left_anti")
+
+    def _unmet(self, points: DataFrame, spans: DataFrame) -> DataFrame:
+        return uncovered_points(points, spans, LISTING, max(self._grace, 1))
 
     def _file_loads_of(self, batch_id: int) -> None:
         """Add a batch's spans to each day that they touch. A replay repeats some, which is harmless."""
-        days = F.explode(F.sequence(_day("low"), _day("high")))
-        spans = self._events.read([batch_id]).select(*LISTING, "low", "high", days.alias("day"))
+        spans = self._events.read([batch_id]).select(*LISTING, "low", "high", _span_days())
         writer = spans.hint("rebalance", "day").write.mode("append").partitionBy("day")
         writer.parquet(self._run.path("loads"))
 
-    def _past_loads_near(self, points: DataFrame) -> DataFrame:
-        """The filed spans of the days of ``points``, of which a calendar has few."""
-        days = ",".join(row[0] for row in points.select(_day("at").cast("string")).distinct().collect())
-        folders = matching_paths(self._run.spark, self._run.path("loads", f"day={{{days}}}"))
-        return self._run.spark.read.schema(_EVENTS).parquet(*folders)
-
-    def _still_open(self) -> DataFrame:
-        return self._open.read(self._open.finished()[-1:] if self._last_batch is None else [self._last_batch])
-
-    def _as_alerts(self, points: DataFrame) -> DataFrame:
-        return points.select(
+    def _withdraw_alerts_met_by(self, spans: DataFrame) -> None:
+        alerted = self._logged("alerts", spans.select(_span_days()))
+        if not alerted.isEmpty():
+            self._log("withdrawn", keys_except(alerted, self._unmet(alerted, spans), _POINT))
+
+    def _read_days(self, pattern: str, days: DataFrame, schema: str) -> DataFrame:
+        """The rows filed under some days, of which a calendar has few."""
+        listed = ",".join(row[0] for row in days.distinct().select(F.col("day").cast("string")).collect())
+        folders = matching_paths(self._run.spark, self._run.path(pattern, f"day={{{listed}}}"))
+        return self._run.spark.read.schema(schema).parquet(*folders)
+
+    def _logged(self, log: str, days: DataFrame) -> DataFrame:
+        entries = self._read_days(f"{log}/increment=*", days, _ALERTS)
+        return entries.select(*LISTING, F.unix_seconds("changed_at").alias("at"))
+
+    def _not_in(self, log: str, points: DataFrame) -> DataFrame:
+        if not exists(self._run.spark, self._run.path(log)):
+            return points
+        return keys_except(points.select(*_POINT).distinct(), self._logged(log, points.select(_day("at"))), _POINT)
+
+    def _log(self, log: str, points: DataFrame) -> None:
+        """Append the changes that a log lacks, so that repeating the call adds nothing."""
+        entries = self._not_in(log, points).select(
             *LISTING,
             F.timestamp_seconds("at").alias("changed_at"),
             F.timestamp_seconds(F.col("at") + self._grace).alias("deadline"),
+            _day("at"),
         )
-
-    def _stored_alerts(self, like: DataFrame) -> DataFrame:
-        return read_appended(self._run.spark, self._run.path("alerts"), like.schema)
-
-    def _alert(self, overdue: DataFrame) -> None:
-        append_new(self._as_alerts(overdue), self._run.path("alerts"), _CHANGE)
-
-    def _withdraw_met_alerts(self, still_open: DataFrame) -> None:
-        if exists(self._run.spark, self._run.path("alerts")):
-            open_alerts = self._as_alerts(still_open)
-            met = self._stored_alerts(open_alerts).join(open_alerts, _CHANGE, "left_anti")
-            append_new(met, self._run.path("withdrawn"), _CHANGE)
+        if not entries.isEmpty():
+            append_table(entries.hint("rebalance", "day"), self._run.path(log), ["day"])
 
 
 def stream_missing_after_grace(
@@ -150,8 +170,8 @@ def stream_missing_after_grace(
 ) -> DataFrame:
     """Alert on the feed changes that no load meets within ``grace``; return the standing alerts.
 
-    A change is appended to ``alerts``, once, when the warehouse has loaded rows past its deadline.
-    If a late load meets it after all, it is appended to ``withdrawn``.
+    A change is appended to ``alerts``, once, when a file has landed or a fact row was written past its
+    deadline. If a late load meets it after all, it is appended to ``withdrawn``.
 
     Without ``every``, alerts wait until the whole backlog is read, so its order raises no false ones.
     With ``input_ends``, all changes that are still open then are alerted; turn it off for a scheduled
@@ -159,10 +179,7 @@ def stream_missing_after_grace(
     """
     run = Run(spark, data_dir, options, "stream_missing_after_grace")
     ledger = ChangeLedger(run, grace)
-    events = ledger.events(
-        feed_changes(run.stream("landed_files", files_per_batch)),
-        run.stream("fact_listings", files_per_batch),
-    )
+    events = ledger.events(*(run.stream(name, files_per_batch) for name in ("landed_files", "fact_listings")))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         ledger.apply(batch, batch_id)
@@ -175,29 +192,3 @@ def stream_missing_after_grace(
     elif every is None:
         ledger.alert_overdue()
     return ledger.standing_alerts()
-
-
-def unmet_within_watermark(
-    changes: DataFrame, facts: DataFrame, lateness: timedelta, grace: timedelta = GRACE
-) -> DataFrame:
-    """A stream of unmet changes, for inputs that are never more than ``lateness`` out of order.
-
-    This is the lighter alternative to :class:`ChangeLedger`: a watermarked stream-to-stream join
-    whose state is dropped as time moves on. Rows later than that are lost, and a change is emitted
-    only when both streams have moved past its deadline.
-    """
-    delay = f"{lateness // timedelta(seconds=1)} seconds"
-    distinct = changes.withWatermark("changed_at", delay).dropDuplicates(_CHANGE).alias("change")
-    loads = keyed(facts, "mlsid").withWatermark("dw_update_time", delay).alias("load")
-    changed_at, loaded_at = F.col("changed_at"), F.col("dw_update_time")
-    meets = [
-        *[F.col(f"change.{key}") == F.col(f"load.{key}") for key in LISTING],
-        F.col("modificationtimestamp") >= changed_at,
-        loaded_at >= changed_at,
-        loaded_at <= changed_at + F.lit(grace),
-    ]
-    return (
-        distinct.join(loads, meets, "left")
-        .where(loaded_at.isNull())
-        .select(*[f"change.{name}" for name in _CHANGE], (changed_at + F.lit(grace)).alias("deadline"))
-    )

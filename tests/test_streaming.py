@@ -11,14 +11,9 @@ from pyspark.errors import StreamingQueryException
 
 from plumbline.catalog import sql_statements
 from plumbline.functions.times import iso_text
-from plumbline.sources.tables import read_table, stream_table
+from plumbline.sources.tables import read_table
 from plumbline.streaming.daily_counts import stream_landing_validation, stream_prediction_faults
-from plumbline.streaming.late_changes import (
-    ChangeLedger,
-    feed_changes,
-    stream_missing_after_grace,
-    unmet_within_watermark,
-)
+from plumbline.streaming.late_changes import ChangeLedger, stream_missing_after_grace
 from plumbline.streaming.mirror_upsert import stream_mirror_upsert
 from tests.helpers import assert_matches_sql, bag, rows
 from tests.world import (
@@ -167,19 +162,6 @@ def test_a_load_must_fall_between_the_change_and_its_deadline(world):
     assert rows(world.run(stream_missing_after_grace)) == unmet
 
 
-def test_the_watermarked_join_agrees_once_time_has_moved_on(world):
-    unmet = add_loads_around_the_deadline(world)
-    world.add("landed_files", json_page(feed_record("later", ModificationTimestamp=iso_text(AS_OF))))
-    world.add("fact_listings", fact("later", modificationtimestamp=AS_OF, dw_update_time=AS_OF))
-    files, facts = (
-        stream_table(world.spark, str(world.data_dir), name) for name in ("landed_files", "fact_listings")
-    )
-    alerts = unmet_within_watermark(feed_changes(files), facts, lateness=minutes(60))
-    writer = alerts.writeStream.option("checkpointLocation", str(world.output_dir / "checkpoint"))
-    writer.trigger(availableNow=True).start(str(world.output_dir / "alerts")).awaitTermination()
-    assert rows(world.spark.read.parquet(str(world.output_dir / "alerts"))) == unmet
-
-
 def test_alerts_wait_for_the_deadline_and_late_loads_withdraw_them(world):
     def standing(**parameters):
         return rows(world.run(stream_missing_after_grace, **parameters), "listing_id")
@@ -203,13 +185,53 @@ def test_alerts_wait_for_the_deadline_and_late_loads_withdraw_them(world):
     assert rows(world.output(stream_missing_after_grace, "withdrawn"), "listing_id") == bag(("slow",))
 
 
+SIGNS_OF_TIME = {
+    "every load is slow": ("fact_listings", fact("lost", dw_update_time=NOON + timedelta(hours=3))),
+    "loads have stopped": ("landed_files", landed('{"Message": "Busy"}', landed_at=NOON + minutes(10) + TICK)),
+}
+
+
+@pytest.mark.parametrize("outage", SIGNS_OF_TIME)
+def test_an_outage_raises_alerts_without_the_input_ending(world, outage):
+    world.add("landed_files", json_page(feed_record("lost"), landed_at=NOON + minutes(10)))
+    assert rows(world.run(stream_missing_after_grace, input_ends=False)) == bag()
+    world.add(*SIGNS_OF_TIME[outage])
+    assert rows(world.run(stream_missing_after_grace, input_ends=False), "listing_id") == bag(("lost",))
+
+
+def test_the_clock_survives_a_restart(world):
+    world.add("fact_listings", fact("ahead", modificationtimestamp=AS_OF, dw_update_time=AS_OF))
+    world.run(stream_missing_after_grace, input_ends=False)
+    world.add("landed_files", json_page(feed_record("long overdue")))
+    assert rows(world.run(stream_missing_after_grace, input_ends=False), "listing_id") == bag(("long overdue",))
+
+
+def test_a_batch_reads_only_the_days_that_it_touches(world):
+    job, last_year = stream_missing_after_grace, NOON.replace(year=2023)
+    world.add("landed_files", json_page(feed_record("old", ModificationTimestamp=iso_text(last_year))))
+    world.add("fact_listings", fact("other", modificationtimestamp=last_year, dw_update_time=last_year))
+    for listing_id in ("1", "2"):
+        world.add("fact_listings", fact(listing_id))
+        world.run(job, input_ends=False)
+    assert world.output(job, "open_changes/batch_id=1").count() == 0
+
+    # The old day's files are corrupted on purpose: reading any of them would fail the batch.
+    old_files = list((world.output_dir / job.__name__).rglob("day=2023-01-30/part-*"))
+    assert len(old_files) == 2
+    for path in old_files:
+        path.write_bytes(b"unreadable")
+    world.add("landed_files", json_page(feed_record("new"), landed_at=AS_OF))
+    world.run(job, input_ends=False)
+    assert rows(world.output(job, "alerts/increment=2"), "listing_id") == bag(("new",))
+
+
 def test_a_backlog_out_of_order_raises_no_false_alert(world):
     world.add("landed_files", json_page(feed_record("met later")))
     world.add("fact_listings", fact("ahead", modificationtimestamp=AS_OF, dw_update_time=AS_OF))
     time.sleep(0.05)
     world.add("fact_listings", fact("met later"))
     world.run(stream_missing_after_grace, files_per_batch=1)
-    assert world.output(stream_missing_after_grace, "alerts").count() == 0
+    assert not world.folder(stream_missing_after_grace, "alerts").exists()
 
 
 def test_a_running_job_alerts_as_soon_as_the_warehouse_is_past_the_deadline(world):
@@ -222,7 +244,7 @@ def test_a_running_job_alerts_as_soon_as_the_warehouse_is_past_the_deadline(worl
     alerts = world.output_dir / "stream_missing_after_grace" / "alerts"
 
     def alerted():
-        return any(pq.read_metadata(part).num_rows for part in alerts.glob("*/part-*"))
+        return any(pq.read_metadata(part).num_rows for part in alerts.glob("*/day=*/part-*"))
 
     assert rows(run_until(world, stream_missing_after_grace, arrive, alerted), "listing_id") == bag(("lost",))
 
