@@ -1,6 +1,7 @@
 """The mirror: a relational copy of the provider feeds that keeps every version of a listing."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -9,13 +10,14 @@ from pyspark.sql import functions as F
 from plumbline.functions.logic import (
     ColumnOrName,
     absent_or_not_in,
+    all_labels,
     any_of,
     fails,
     first_label,
     holds,
 )
 from plumbline.functions.records import length
-from plumbline.functions.text import first_non_empty, non_empty, null_to_blank
+from plumbline.functions.text import blank_to_null, first_non_empty, non_empty, null_to_blank
 from plumbline.functions.times import in_window
 from plumbline.listings.keys import LISTING, keyed
 from plumbline.listings.market import MIN_PRICE, STATE
@@ -83,18 +85,55 @@ def provider_rules() -> dict[str, Column]:
     }
 
 
-def judged_mirror(
-    mirror: DataFrame, providers: DataFrame, extra_rules: Mapping[str, Column] | None = None
-) -> DataFrame:
+EXTRA_KINDS = ("agent", "type", "subtype", "exact_type")
+
+
+@dataclass(frozen=True)
+class ExtraRule:
+    """A provider's own eligibility rule. Its values are plain text, and a null breaks every kind.
+
+    - ``agent``: the lower-cased agent id contains none of the values.
+    - ``type`` and ``subtype``: that column, lower-cased, is among them.
+    - ``exact_type``: the :func:`type_text` is among them, case included.
+    """
+
+    provider: str
+    kind: str
+    values: Sequence[str]
+
+    def __post_init__(self) -> None:
+        if self.kind not in EXTRA_KINDS or isinstance(self.values, str):
+            raise ValueError(f"a rule needs a kind among {', '.join(EXTRA_KINDS)} and a list of values")
+
+    def is_broken(self) -> Column:
+        """Whether a mirror row is the provider's and breaks the rule."""
+        if self.kind == "agent":
+            agent = F.lower("listing_agent_id")
+            met = ~any_of([agent.isNull(), *map(agent.contains, self.values)])
+        else:
+            texts = {"type": F.lower("property_type"), "subtype": F.lower("property_sub_type")}
+            met = texts.get(self.kind, type_text()).isin(list(self.values))
+        return (F.col("provider") == self.provider) & fails(met)
+
+
+def broken_extra_rules(rules: Sequence[ExtraRule]) -> Column:
+    """The kinds of rule that a mirror row breaks, in the order of :data:`EXTRA_KINDS`; null if none."""
+    tests = {
+        kind: any_of([F.lit(False), *(rule.is_broken() for rule in rules if rule.kind == kind)])
+        for kind in EXTRA_KINDS
+    }
+    return blank_to_null(F.array_join(all_labels(tests), ","))
+
+
+def judged_mirror(mirror: DataFrame, providers: DataFrame) -> DataFrame:
     """:func:`current_mirror` with the outcome of the eligibility rules.
 
     ``failed_rule`` names the first unmet rule. The catalogue holds two versions of each provider's
     on-market statuses, so there are two of each flag: ``on_market_v1`` and ``on_market_v2`` test
     the status alone, and ``eligible_v1`` and ``eligible_v2`` also need every rule to be met.
-    ``extra_rules`` are tested last, for exceptions that the catalogue's lists cannot express.
     """
     lists = ["single_types", "multi_types", "excluded_origins", "statuses_v1", "statuses_v2"]
-    rules = base_rules() | provider_rules() | dict(extra_rules or {})
+    rules = base_rules() | provider_rules()
     flags = {}
     for version in ("v1", "v2"):
         on_market = holds(F.array_contains(f"statuses_{version}", F.col("listing_status")))

@@ -13,6 +13,8 @@ from plumbline.listings.keys import LISTING, keyed
 from plumbline.listings.market import MIN_PRICE
 from plumbline.listings.mirror import (
     SETTLING_TIME,
+    ExtraRule,
+    broken_extra_rules,
     city_verdict,
     current_mirror,
     eligible_listings,
@@ -49,6 +51,21 @@ def mirror_eligibility(spark: SparkSession, data_dir: str, options: Options = DE
     return judged.select(*LISTING, "failed_rule", "eligible_v1", "eligible_v2")
 
 
+def eligibility_extra_rules(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS, *, rules: Sequence[ExtraRule]
+) -> DataFrame:
+    """Judge each eligible mirror listing by its provider's own ``rules``, which are given as data.
+
+    ``broken_rules`` names every kind that it breaks: agent, type, subtype or exact_type. A provider
+    without rules keeps all its listings. On the command line a rule reads ``provider:kind:value|value``.
+    """
+    run = Run(spark, data_dir, options, "eligibility_extra_rules")
+    judged = run.table("mirror_properties").withColumn("broken_rules", broken_extra_rules(rules))
+    return eligible_listings(judged, run.table("providers"), "v1").select(
+        *LISTING, "broken_rules", F.col("broken_rules").isNull().alias("still_eligible")
+    )
+
+
 def eligible_counts(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Count each provider's mirror listings by status, eligibility, attribute row and time window.
 
