@@ -75,12 +75,17 @@ def sql_statements() -> dict[str, str]:
     Spark code, and the tests compare the two. Definitions that several share, such as
     ``latest_facts``, have their own files under ``plans/sql/terms`` and are prepended as needed.
     """
-    queries = _sql_files("plans", "sql") | _sql_files("streaming", "sql")
-    terms = _sql_files("plans", "sql", "terms") | queries
-    return {name: _with_terms(query, terms) for name, query in sorted(queries.items())}
+    return {name: complete_sql(query) for name, query in sorted(_job_queries().items())}
 
 
-def _with_terms(query: str, terms: dict[str, str]) -> str:
+def _job_queries() -> dict[str, str]:
+    return _sql_files("plans", "sql") | _sql_files("streaming", "sql")
+
+
+def complete_sql(query: str) -> str:
+    """A query with the definitions of the shared terms and job results that it reads from."""
+    terms = _sql_files("plans", "sql", "terms") | _job_queries()
+
     def needed(sql: str) -> list[str]:
         named = [name for name in re.findall(r"(?:FROM|JOIN)\s+(\w+)", sql) if name in terms]
         return [term for name in named for term in (*needed(terms[name]), name)]

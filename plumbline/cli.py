@@ -6,13 +6,14 @@ import json
 import logging
 import re
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from types import UnionType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
 from plumbline.catalog import JOBS
+from plumbline.listings.mirror import ExtraRule
 from plumbline.run import Options, Run, read_verdict
 from plumbline.session import build_session
 from plumbline.sources.schemas import SCHEMAS
@@ -40,7 +41,13 @@ def table_path(text: str) -> tuple[str, str]:
     return name, path
 
 
-_READERS = {timedelta: duration, datetime: datetime.fromisoformat}
+def extra_rule(text: str) -> ExtraRule:
+    """Read an extra eligibility rule, written like ``oak:subtype:house|row house``."""
+    provider, kind, values = text.split(":", 2)
+    return ExtraRule(provider, kind, values.split("|"))
+
+
+_READERS = {timedelta: duration, datetime: datetime.fromisoformat, date: date.fromisoformat, ExtraRule: extra_rule}
 
 
 def _parameters(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
@@ -56,7 +63,8 @@ def _add_flag(parser: argparse.ArgumentParser, parameter: inspect.Parameter) ->
     if kind is bool:
         details = {"action": argparse.BooleanOptionalAction}
     elif get_origin(kind) is Sequence:
-        details = {"type": get_args(kind)[0], "nargs": "+"}
+        [element] = get_args(kind)
+        details = {"type": _READERS.get(element, element), "nargs": "+"}
     else:
         details = {"type": _READERS.get(kind, kind)}
     if parameter.default is parameter.empty:
@@ -73,7 +81,7 @@ def build_parser() -> argparse.ArgumentParser:
     common.add_argument("--output", required=True, help="the job writes under <output>/<job>/")
     common.add_argument("--as-of", type=datetime.fromisoformat, help="ISO time, UTC; default: now")
     common.add_argument("--providers", nargs="+", default=(), help="provider codes; default: all")
-    common.add_argument("--landed-since", type=datetime.fromisoformat, help="skip files of earlier days")
+    common.add_argument("--record-store", help="default: <output>/landing_incremental_load")
     common.add_argument(
         "--tables", type=table_path, nargs="+", default=(), help="NAME=PATH, if not under --data"
     )
@@ -121,7 +129,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         as_of=arguments.as_of or datetime.now(UTC).replace(microsecond=0),
         providers=arguments.providers,
         output_dir=arguments.output,
-        landed_since=arguments.landed_since,
+        record_store=arguments.record_store,
         tables=dict(arguments.tables),
     )
     values = {parameter.name: getattr(arguments, parameter.name) for parameter in _parameters(job)}

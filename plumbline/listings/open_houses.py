@@ -6,13 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.clock import minute_of_day, read_clock, read_local_time, time_label
-from plumbline.functions.logic import first_label
+from plumbline.functions.logic import ColumnOrName, first_label
+from plumbline.functions.text import non_empty, null_to_blank
 from plumbline.functions.times import as_utc, day_of_millis
 from plumbline.listings.keys import LISTING
 from plumbline.listings.serving import newest_documents, shows_events
 from plumbline.operators.joins import lookup, lookup_by_keys
+from plumbline.operators.ranking import latest_per_key
 from plumbline.operators.reconcile import reconcile_multisets
 from plumbline.operators.sets import distinct_rows, flag_keys
+from plumbline.sources.feeds import ARRIVAL
 
 EVENT_TEXTS = ["fromdate", "todate", "fromtime", "totime"]
 
@@ -100,6 +103,37 @@ def served_events(documents: DataFrame) -> DataFrame:
     )
 
 
+def announced_schedules(records: DataFrame) -> DataFrame:
+    """Each listing's ``open_house`` schedule by its feed records, written like a :func:`served_schedule`.
+
+    An event is its key's last record, and is dropped if that lacks a time. A listing without such an
+    event has the empty schedule.
+    """
+
+    def local_minute(time: str) -> Column:
+        minutes = F.floor(F.unix_seconds(time) / 60) + SERVED_UTC_OFFSET // timedelta(minutes=1)
+        return F.pmod(minutes, 24 * 60)
+
+    label = time_label(local_minute("starts_at"), local_minute("ends_at"))
+    event = F.when(non_empty("event_key"), F.concat(F.unix_millis("starts_at").cast("string"), F.lit(" "), label))
+    current = latest_per_key(records, [*LISTING, "event_key"], ARRIVAL)
+    return current.groupBy(*LISTING).agg(_schedule(F.collect_list(event)).alias("open_house"))
+
+
+def served_schedule(events: ColumnOrName) -> Column:
+    """A document's open houses as one text: each start and upper-cased label, sorted and joined by commas."""
+
+    def spelled(event: Column) -> Column:
+        parts = (event["start_ms"].cast("string"), F.upper(event["time_label"]))
+        return F.concat_ws(" ", *map(null_to_blank, parts))
+
+    return null_to_blank(_schedule(F.transform(events, spelled)))
+
+
+def _schedule(events: Column) -> Column:
+    return F.array_join(F.sort_array(events), ",")
+
+
 def reconcile_event_schedules(
     owners: DataFrame, events: DataFrame, served: DataFrame, mask: DataFrame
 ) -> DataFrame:

@@ -55,6 +55,22 @@ def count_where(df: DataFrame, keys: Sequence[str], tests: Mapping[str, Column])
     return df.groupBy(*keys).agg(*[F.count_if(test).alias(name) for name, test in tests.items()])
 
 
+def fold_unremarkable(df: DataFrame, identity: Sequence[str], remarkable: Column) -> DataFrame:
+    """Keep the ``remarkable`` rows, and fold all others into counts by blanking their ``identity`` columns.
+
+    ``weight`` is the number of rows that each stands for. One pass thus yields both a check's findings and
+    its totals, in a table hardly larger than the findings.
+    """
+    blanked = df.withColumns({name: F.when(remarkable, F.col(name)) for name in identity})
+    return blanked.groupBy(*df.columns).agg(F.count("*").alias("weight"))
+
+
+def weigh_where(folded: DataFrame, keys: Sequence[str], tests: Mapping[str, Column]) -> DataFrame:
+    """:func:`count_where` for the output of :func:`fold_unremarkable`; a test may also be a number to add up."""
+    totals = [F.sum(test.cast("long") * F.col("weight")).alias(name) for name, test in tests.items()]
+    return folded.groupBy(*keys).agg(*totals).fillna(0, list(tests))
+
+
 def for_every(roster: DataFrame, counts: DataFrame, key: str) -> DataFrame:
     """``counts`` for exactly the keys of ``roster``: silent keys get zeros, unknown ones go."""
     numbers = [name for name, data_type in counts.dtypes if data_type == "bigint" and name != key]

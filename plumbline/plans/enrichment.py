@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from plumbline.functions.clock import minute_text
 from plumbline.functions.text import null_to_blank
 from plumbline.functions.times import midnight_millis
-from plumbline.listings.contacts import append_attribution, enrich_contacts
+from plumbline.listings.contacts import MIRROR_CONTACTS, append_attribution, enrich_contacts
 from plumbline.listings.keys import LISTING
 from plumbline.listings.mirror import current_mirror, eligible_listings, type_text
 from plumbline.listings.open_houses import (
@@ -19,6 +19,7 @@ from plumbline.listings.open_houses import (
 from plumbline.listings.places import CITY_COLUMNS, assign_neighborhood, canonicalize_city
 from plumbline.listings.providers import classify_house_type, resolve_provider, shared_aliases
 from plumbline.listings.warehouse import current_facts
+from plumbline.operators.joins import ready_for_lookups
 from plumbline.operators.sets import distinct_rows, tagged_union
 from plumbline.run import DEFAULTS, Options, Run
 from plumbline.sources.pages import accepted
@@ -54,7 +55,7 @@ def provider_alias_resolution(
     """
     run = Run(spark, data_dir, options, "provider_alias_resolution")
     providers = run.table("providers", all_providers=True)
-    run.report(shared_aliases(providers), by=())
+    run.report(shared_aliases(providers), providers, by=())
     portal = accepted(portal_records(run.table("landed_files", all_providers=True)))
     uses = {
         "portal": portal.select(null_to_blank("source_name").alias("spelling")),
@@ -69,7 +70,8 @@ def provider_alias_resolution(
 def contact_enrichment(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Add agent and office details to each listing, looked up by id or, if it gives none, by name."""
     run = Run(spark, data_dir, options, "contact_enrichment")
-    enriched = enrich_contacts(current_mirror(run.table("mirror_properties")), run.table("contacts"))
+    listings = current_mirror(run.table("mirror_properties")).select(*LISTING, *MIRROR_CONTACTS)
+    enriched = enrich_contacts(ready_for_lookups(listings, run.table("contacts")), run.table("contacts"))
     return enriched.select(
         *LISTING,
         *[
@@ -86,10 +88,7 @@ def description_attribution(
     """Append the courtesy and copyright notice that providers require to each description."""
     run = Run(spark, data_dir, options, "description_attribution")
     listings = current_mirror(run.table("mirror_properties"))
-    # Contacts are looked up apart from the long descriptions, which are thus shuffled only once.
-    contacts = enrich_contacts(listings, run.table("contacts")).select(*LISTING, "agent", "office")
-    enriched = listings.join(contacts, LISTING)
-    return append_attribution(enriched, run.table("providers")).select(*LISTING, "full_description")
+    return append_attribution(listings, run.table("contacts"), run.table("providers"))
 
 
 def house_type_classes(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:

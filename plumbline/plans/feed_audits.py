@@ -5,6 +5,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from plumbline.functions.logic import all_labels, first_label
 from plumbline.functions.text import blank_to_null
@@ -18,18 +19,18 @@ from plumbline.listings.feeds import (
 )
 from plumbline.listings.keys import LISTING, has_key
 from plumbline.operators.intervals import slice_start, with_month_slices
-from plumbline.operators.sets import merge_by_precedence
+from plumbline.operators.sets import keys_except, merge_by_precedence
 from plumbline.run import DEFAULTS, Options, Run
 from plumbline.sources.feeds import (
     ARRIVAL,
     HISTORY_FIELDS,
     LISTING_FIELDS,
     feed_files,
-    history_records,
     is_income,
     listing_records,
     page_tallies,
 )
+from plumbline.sources.record_store import NewFiles
 from plumbline.sources.sinks import partition_path, read_folders, write_table
 from plumbline.storage import folder_number, join_path, read_note, write_note
 
@@ -56,7 +57,7 @@ def feed_pull_completeness(
     """
     run = Run(spark, data_dir, options, "feed_pull_completeness")
     pulls = run.write("pulls", pull_completeness(page_tallies(run.table("landed_files"))))
-    run.report(pulls.where(F.col("outcome").isin("failed", "short")), by=())
+    run.report(pulls.where(F.col("outcome").isin("failed", "short")), pulls, by=())
     return pulls
 
 
@@ -66,7 +67,7 @@ def feed_scope_filter(spark: SparkSession, data_dir: str, options: Options = DEF
     Writes ``records`` by outcome; those to load are under ``outcome=kept``.
     """
     run = Run(spark, data_dir, options, "feed_scope_filter")
-    judged = judge_feed_scope(listing_records(run.table("landed_files")), run.table("providers"))
+    judged = judge_feed_scope(run.records("property"), run.table("providers"))
     columns = [*_FEED, *LISTING_FIELDS, "photo_count", "property_type", "origin", "outcome"]
     return (
         run.screen(judged, columns, keep=has_key(), by=["outcome"])
@@ -81,11 +82,11 @@ def feed_rule_audit(spark: SparkSession, data_dir: str, options: Options = DEFAU
     Writes the audited ``records``, and the offending ids as ``findings`` by rule. Fails on any.
     """
     run = Run(spark, data_dir, options, "feed_rule_audit")
-    audited = audit_feed_rules(history_records(run.table("landed_files")), run.table("providers"))
+    audited = audit_feed_rules(run.records("history"), run.table("providers"))
     identity = ["file_path", "record_no", *LISTING]
     records = run.screen(audited, [*identity, *AUDIT_RULES, "off_market", "is_valid"])
     breaches = F.explode(all_labels({rule: F.col(rule) for rule in AUDIT_RULES}))
-    run.report(records.select(*identity, breaches.alias("rule")), by=["rule"])
+    run.report(records.select(*identity, breaches.alias("rule")), records, by=["rule"])
     return records
 
 
@@ -95,19 +96,32 @@ def feed_precedence_merge(
     """Merge the residential and income feeds into one record per listing.
 
     Within a feed the last record to land wins, and an income record replaces a residential one
-    whole, whatever their times. Writes ``residential``, then upserts the income records into it as
-    ``merged``. ``replaced`` counts a listing's other records.
+    whole, whatever their times. The files that no earlier run applied are upserted into the stored
+    table: their residential records into ``residential``, and then their income records into that, as
+    ``merged``. All other stored listings stay. ``replaced`` counts a listing's other records.
     """
     run = Run(spark, data_dir, options, "feed_precedence_merge")
+    state = read_note(spark, run.path("state")) or {"merged": [], "applied_files": []}
+
+    def committed(name: str, schema: StructType | str) -> DataFrame:
+        folders = [partition_path(run.path(name), version=version) for version in state[name]]
+        return read_folders(spark, run.path(name), folders, schema)
+
+    applied = committed("applied_files", "file_path string") if state["merged"] else None
+    new = NewFiles(feed_files(run.table("landed_files"), "property"), applied)
     values = ["feed_class", "status", "price", "living_area", "modified_at"]
-    records = run.screen(
-        listing_records(run.table("landed_files")), [*LISTING, *values, *ARRIVAL], keep=has_key()
-    )
-    residential = run.write(
-        "residential", merge_by_precedence([records.where(~is_income())], LISTING, ARRIVAL)
-    )
-    merged = merge_by_precedence([residential, records.where(is_income())], LISTING, ARRIVAL)
-    return run.write("merged", merged.select(*LISTING, *values, (F.col("records") - 1).alias("replaced")))
+    records = run.screen(new.decode(listing_records), [*LISTING, *values, *ARRIVAL], keep=has_key())
+    records = records.withColumn("records", F.lit(1).cast("long"))
+    rows = records.unionByName(committed("merged", records.schema))
+    residential = run.write("residential", merge_by_precedence([rows.where(~is_income())], LISTING, ARRIVAL))
+    merged = merge_by_precedence([residential, rows.where(is_income())], LISTING, ARRIVAL)
+
+    # The note makes the table and its list of files current together, so no file is ever applied twice.
+    state["merged"] = [folder_number(write_table(merged, run.path("merged")))]
+    state["applied_files"].append(folder_number(write_table(new.listed, run.path("applied_files"))))
+    write_note(spark, run.path("state"), state)
+    replaced = (F.col("records") - 1).alias("replaced")
+    return run.chosen(committed("merged", merged.schema)).select(*LISTING, *values, replaced)
 
 
 def monthly_backfill(
@@ -120,18 +134,21 @@ def monthly_backfill(
 ) -> DataFrame:
     """Load the feed history from ``start`` up to ``end`` in calendar-month slices, and count each.
 
-    Writes ``history`` by provider, class and month. A rerun replaces only its own range and providers;
-    :func:`read_history` reads the loads together. Every feed gets a row for every slice, so a month
-    that came back empty shows as zeros.
+    Writes ``history`` by provider, class and month. A rerun replaces only its own range and providers,
+    and keeps the records of files that it is not offered again; :func:`read_history` reads the loads
+    together. Every feed gets a row for every slice, so a month that came back empty shows as zeros.
     """
     run = Run(spark, data_dir, options, "monthly_backfill")
     files = feed_files(run.table("landed_files"), "history")
     slices = with_month_slices(files.select(*_FEED).dropna().distinct(), start, end)
     records = run.screen(
-        history_records(files),
+        run.records("history"),
         ["file_path", "record_no", *_FEED, *HISTORY_FIELDS],
         keep=in_window("updated_at", start, end, "left"),
     )
+    if _loads(spark, run.folder):
+        earlier = run.chosen(read_history(spark, run.folder)).where(in_window("updated_at", start, end, "left"))
+        records = records.unionByName(keys_except(earlier, records, ["file_path"]).drop("month"))
     _store_history(run, records, start, end)
     counts = records.groupBy(*_FEED, slice_start("updated_at", start, end).alias("slice_start")).agg(
         F.count("*").alias("records"),

@@ -1,20 +1,21 @@
 """Provider feeds against the warehouse: did everything that was sent arrive?
 
-Each job decodes the landed pages once into ``records``, where unreadable pages and rejected rows
-stand in quarantine with a reason.
+Each job writes the feed records that it looked at as ``records``, where unreadable pages and rejected
+rows stand in quarantine with a reason. Pages that the record store has taken are not parsed again.
 """
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plumbline.functions.logic import first_label, holds, percent
+from plumbline.functions.logic import all_of, first_label, holds, percent
 from plumbline.functions.text import blank_to_null
 from plumbline.functions.times import in_window
+from plumbline.listings.backlog import backlog_spells
 from plumbline.listings.contacts import contacts_of, find_orphan_keys
-from plumbline.listings.feeds import GRACE, LOOKBACK, changed_between
-from plumbline.listings.keys import LISTING, has_key
+from plumbline.listings.feeds import GRACE, LOOKBACK, changed_between, is_comparable
+from plumbline.listings.keys import LISTING, has_key, keyed
 from plumbline.listings.warehouse import (
     count_events,
     count_photos,
@@ -23,47 +24,125 @@ from plumbline.listings.warehouse import (
     explained_facts,
     filter_publishable,
 )
+from plumbline.operators.joins import fits_broadcast, lookup
 from plumbline.operators.ranking import latest_per_key
 from plumbline.operators.reconcile import align, reconcile_rows
-from plumbline.operators.summaries import count_where, rollup_findings
+from plumbline.operators.sets import keys_except, tagged_union, union_feeds
+from plumbline.operators.summaries import count_where, for_every, rollup_findings, totalled
 from plumbline.run import DEFAULTS, Options, Run
-from plumbline.sources.feeds import (
-    AGENT_FIELDS,
-    ARRIVAL,
-    agent_records,
-    listing_records,
-    media_records,
-    open_house_records,
+from plumbline.sources.feeds import AGENT_FIELDS, ARRIVAL, page_tallies
+from plumbline.sources.record_store import decode_matching
+
+# What fails a provider in the gate, and what is only counted.
+_GATE_FAULTS = ("missing", "no_photos", "orphan_agents", "unread_pages")
+_GATE_COUNTS = (
+    "source_count",
+    "missing",
+    "no_photos",
+    "orphan_agents",
+    "event_listings",
+    "events_missing",
+    "events_surplus",
+    "unread_pages",
 )
 
+_HISTORY_DAYS = 7
+
 
 def _window(run: Run, lookback: timedelta, grace: timedelta) -> tuple[datetime, datetime]:
     return run.as_of - lookback, run.as_of - grace
 
 
 def _recent_records(run: Run, window: tuple[datetime, datetime], *columns: str) -> DataFrame:
-    records = listing_records(run.table("landed_files"))
-    return run.screen(records, [*LISTING, *columns], keep=changed_between(*window))
+    return run.screen(run.records("property"), [*LISTING, *columns], keep=changed_between(*window))
+
+
+def _facts_near(run: Run, listings: DataFrame, changed_after: datetime | None = None) -> DataFrame:
+    """Fact rows that include all those of ``listings``, and all that changed after a moment.
+
+    The others are dropped in the scan, before the latest rows are picked. That needs the listings to
+    fit a broadcast; if they do not, the join that follows drops them at less cost than a further one.
+    """
+    facts = keyed(run.table("fact_listings"), "mlsid")
+    if not fits_broadcast(listings):
+        return facts
+    recent = in_window("modificationtimestamp", changed_after) if changed_after else F.lit(False)
+    wanted = listings.select(*LISTING).distinct().withColumn("wanted", F.lit(True))
+    return lookup(facts, wanted, LISTING).where(F.col("wanted") | recent).drop("wanted")
 
 
-def _reconcile_recent(run: Run, window: tuple[datetime, datetime]) -> DataFrame:
+def _reconcile_recent(run: Run, changed: DataFrame, window: tuple[datetime, datetime]) -> DataFrame:
     """Listings changed on either side, as matched, missing or surplus, with their ``reasons``.
 
-    The feed is joined to all current facts rather than to the recent publishable ones, so the join
-    that finds a missing listing also explains it.
+    The feed is joined to its listings' current facts rather than to the recent publishable ones, so the
+    join that finds a missing listing also explains it.
     """
-    changed = _recent_records(run, window).distinct()
     published = F.col("publishable") & in_window("modificationtimestamp", *window)
-    facts = explained_facts(run.table("fact_listings"), run.table("places")).select(
-        *LISTING, "hold_backs", published.alias("published")
+    facts = explained_facts(_facts_near(run, changed, window[0]), run.table("places")).select(
+        *LISTING, "listingkeynumeric", "hold_backs", published.alias("published")
     )
     in_feed, in_warehouse = F.col("outcome") != "surplus", holds("published")
     outcome = first_label({"missing": ~in_warehouse, "surplus": ~in_feed}, "matched")
     return (
         align(changed, facts, LISTING)
         .where(in_feed | in_warehouse)
-        .select(*LISTING, outcome.alias("outcome"), explain_missing().alias("reasons"))
+        .select(*LISTING, "listingkeynumeric", outcome.alias("outcome"), explain_missing().alias("reasons"))
+    )
+
+
+def recent_feed_gate(
+    spark: SparkSession,
+    data_dir: str,
+    options: Options = DEFAULTS,
+    *,
+    lookback: timedelta = LOOKBACK,
+    grace: timedelta = GRACE,
+) -> DataFrame:
+    """Run the whole recent-feed check, and give one verdict per provider and for ``ALL``.
+
+    A provider passes if it changed listings in the window and has ever announced open houses, and has no
+    missing or photo-less listing, no agent key without an active agent, and no unread page: one that landed
+    within ``lookback``, cannot be read and was never fetched again. Open houses that only one side knows
+    are counted but tolerated. Writes what offends as ``findings`` and the result as ``summary``.
+    """
+    run = Run(spark, data_dir, options, "recent_feed_gate")
+    window, outcome, is_listing = _window(run, lookback, grace), F.col("outcome"), F.col("entity") == "property"
+    records = run.screen(
+        tagged_union({entity: run.records(entity) for entity in ("property", "open_house")}, "entity"),
+        [*LISTING, "agent_key", "landed_at", "entity"],
+        keep=(is_listing & changed_between(*window)) | (~is_listing & has_key()),
     )
+    recent, announced = records.where(is_listing), records.where(~is_listing).select(*LISTING).distinct()
+    reconciled = _reconcile_recent(run, recent.select(*LISTING).distinct(), window)
+    listings = run.materialize(reconciled.where(outcome != "surplus"))
+    missing = listings.where(outcome == "missing").select(*LISTING, F.array_join("reasons", ",").alias("reasons"))
+    faults = {
+        "missing": missing,
+        "no_photos": count_photos(listings, run.table("dim_photos"), "n").where(F.col("n") == 0).drop("n"),
+        "orphan_agents": find_orphan_keys(recent, run.table("contacts")).select("provider", "agent_key"),
+        "unread_pages": _unread_pages(run, run.quarantine.where(is_listing), window[0]),
+    }
+    gaps = _open_house_gaps(run, announced).select(*LISTING, F.concat(F.lit("events_"), outcome).alias("outcome"))
+    findings = run.write("findings", union_feeds([tagged_union(faults, "outcome"), gaps]), by=["provider"])
+
+    sources = tagged_union({"source_count": listings, "event_listings": announced}, "outcome")
+    counted = union_feeds(rows.select("provider", outcome) for rows in (findings, sources))
+    counts = count_where(counted, ["provider"], {name: outcome == name for name in _GATE_COUNTS})
+    alive = (F.col("source_count") > 0) & (F.col("event_listings") > 0)
+    passed = alive & all_of(F.col(name) == 0 for name in _GATE_FAULTS)
+    totals = {name: F.sum(name) for name in _GATE_COUNTS} | {"passed": F.bool_and(passed)}
+    summary = totalled(for_every(run.roster(), counts, "provider"), [["provider"], []], totals)
+    return run.summarize(summary, "source_count")
+
+
+def _unread_pages(run: Run, quarantined: DataFrame, since: datetime) -> DataFrame:
+    """The unreadable files that landed lately, unless some readable file holds the same page of their pull."""
+    files, page = run.table("landed_files", all_providers=True), ["pull_id", "page_no"]
+    lately = quarantined.where(F.col("record_no").isNull() & in_window("landed_at", since, run.as_of, "left"))
+    unreadable = run.materialize(lately.join(files.select("file_path", *page), "file_path"))
+    copies = decode_matching(files, unreadable.select(*page).distinct(), page_tallies)
+    unread = keys_except(unreadable, copies.where(F.col("page_fault").isNull()), page)
+    return unread.select("provider", "file_path", F.col("reject_reason").alias("reasons"))
 
 
 def recent_feed_vs_warehouse(
@@ -78,16 +157,17 @@ def recent_feed_vs_warehouse(
 
     The window runs from ``lookback`` to ``grace`` before the as-of time. A missing listing comes
     with every reason why the warehouse held it back. Writes ``findings`` by provider and fails if
-    a listing is missing.
+    a listing is missing, or if no listing changed in the feeds.
     """
     run = Run(spark, data_dir, options, "recent_feed_vs_warehouse")
-    missing = F.col("outcome") == "missing"
+    window, missing = _window(run, lookback, grace), F.col("outcome") == "missing"
+    changed = _recent_records(run, window).distinct()
     findings = (
-        _reconcile_recent(run, _window(run, lookback, grace))
+        _reconcile_recent(run, changed, window)
         .where(F.col("outcome") != "matched")
-        .withColumn("reasons", F.when(missing, F.array_join("reasons", ",")))
+        .select(*LISTING, "outcome", F.when(missing, F.array_join("reasons", ",")).alias("reasons"))
     )
-    return run.report(findings, failing=missing)
+    return run.report(findings, changed, failing=missing)
 
 
 def recent_feed_report(
@@ -104,9 +184,9 @@ def recent_feed_report(
     ``report`` and fails unless there are listings and all of them are aligned.
     """
     run = Run(spark, data_dir, options, "recent_feed_report")
-    outcome = F.col("outcome")
+    window, outcome = _window(run, lookback, grace), F.col("outcome")
     fates = (
-        _reconcile_recent(run, _window(run, lookback, grace))
+        _reconcile_recent(run, _recent_records(run, window).distinct(), window)
         .where(outcome != "surplus")
         .withColumn("outcome", F.when(outcome == "missing", F.col("reasons")[0]).otherwise("aligned"))
     )
@@ -117,6 +197,35 @@ def recent_feed_report(
     return report
 
 
+def warehouse_backlog_history(
+    spark: SparkSession,
+    data_dir: str,
+    options: Options = DEFAULTS,
+    *,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    grace: timedelta = GRACE,
+) -> DataFrame:
+    """Follow each listing whose feed changes the warehouse lacks, from falling behind to catching up.
+
+    There is a run at 00:00 UTC of every day from ``first_day`` to ``last_day``, by default the week up to
+    the as-of day, and each sees only what had arrived by then. Writes and returns the ``spells``: one row
+    per listing and unbroken series of runs in which it was behind.
+    """
+    run = Run(spark, data_dir, options, "warehouse_backlog_history")
+    last_day = last_day or run.as_of.date()
+    first_day = first_day or last_day - timedelta(days=_HISTORY_DAYS - 1)
+    changes = run.screen(run.records("property"), [*LISTING, "landed_at", "modified_at"], keep=is_comparable())
+    return run.write("spells", backlog_spells(changes, run.table("fact_listings"), first_day, last_day, grace))
+
+
+def _open_house_gaps(run: Run, announced: DataFrame) -> DataFrame:
+    """The ``announced`` listings without open houses in the warehouse, and the reverse, with those ``stored``."""
+    published = filter_publishable(run.table("fact_listings"))
+    stored = count_events(published, run.table("open_houses"), "stored").where(F.col("stored") > 0)
+    return align(announced, stored, LISTING).where(F.col("outcome") != "matched")
+
+
 def feed_open_houses_vs_warehouse(
     spark: SparkSession, data_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:
@@ -126,27 +235,21 @@ def feed_open_houses_vs_warehouse(
     ``totals``, and fails on any finding.
     """
     run = Run(spark, data_dir, options, "feed_open_houses_vs_warehouse")
-    records = open_house_records(run.table("landed_files"), run.table("providers"))
     announced = (
-        run.screen(records, [*LISTING, "event_key"], keep=has_key())
+        run.screen(run.records("open_house"), [*LISTING, "event_key"], keep=has_key())
         .groupBy(*LISTING)
         .agg(F.count_distinct(blank_to_null("event_key")).alias("announced"))
     )
-    published = filter_publishable(run.table("fact_listings"))
-    stored = count_events(published, run.table("open_houses"), "stored").where(F.col("stored") > 0)
     outcome = F.col("outcome")
-    findings = run.report(
-        align(announced, stored, LISTING)
-        .where(outcome != "matched")
-        .select(*LISTING, outcome, F.coalesce("announced", "stored").alias("events"))
-    )
+    gaps = _open_house_gaps(run, announced)
+    findings = run.report(gaps.select(*LISTING, outcome, F.coalesce("announced", "stored").alias("events")), announced)
     sides = {side: outcome == side for side in ("missing", "surplus")}
     run.write("totals", count_where(findings, ["provider"], sides))
     return findings
 
 
 def _with_warehouse_photos(run: Run, listings: DataFrame) -> DataFrame:
-    facts = current_facts(run.table("fact_listings"))
+    facts = current_facts(_facts_near(run, listings))
     counts = count_photos(facts, run.table("dim_photos"), "warehouse_photos")
     return listings.join(counts, LISTING, "left").fillna({"warehouse_photos": 0})
 
@@ -162,7 +265,7 @@ def feed_photos_vs_warehouse(
     """Set each recently changed listing's photo count in the feed beside the warehouse's.
 
     The feed count is that of the listing's last record. ``no_photos`` flags listings for which the
-    warehouse has no photo row at all.
+    warehouse has no photo row at all; they are written as ``findings`` and fail the run.
     """
     run = Run(spark, data_dir, options, "feed_photos_vs_warehouse")
     order = ["modified_at", *ARRIVAL]
@@ -170,7 +273,10 @@ def feed_photos_vs_warehouse(
     listings = latest_per_key(records, LISTING, order).select(
         *LISTING, F.col("photo_count").cast("long").alias("feed_photos")
     )
-    return _with_warehouse_photos(run, listings).withColumn("no_photos", F.col("warehouse_photos") == 0)
+    bare = F.col("warehouse_photos") == 0
+    counted = run.write("listings", _with_warehouse_photos(run, listings).withColumn("no_photos", bare))
+    run.report(counted.where(bare).withColumn("outcome", F.lit("no_photos")).drop("no_photos"), counted)
+    return counted
 
 
 def feed_media_counts(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -179,9 +285,8 @@ def feed_media_counts(spark: SparkSession, data_dir: str, options: Options = DEF
     A negative ``difference`` means that the warehouse has fewer.
     """
     run = Run(spark, data_dir, options, "feed_media_counts")
-    records = media_records(run.table("landed_files"))
     listings = (
-        run.screen(records, [*LISTING, "media_key"], keep=has_key())
+        run.screen(run.records("media"), [*LISTING, "media_key"], keep=has_key())
         .groupBy(*LISTING)
         .agg(F.count("*").alias("feed_rows"), F.count_distinct("media_key").alias("feed_photos"))
     )
@@ -197,10 +302,15 @@ def feed_orphan_agents(
     lookback: timedelta = LOOKBACK,
     grace: timedelta = GRACE,
 ) -> DataFrame:
-    """List the agent keys of recently changed listings that have no active agent in the warehouse."""
+    """List the agent keys of recently changed listings that have no active agent in the warehouse.
+
+    Writes them as ``findings`` and fails on any.
+    """
     run = Run(spark, data_dir, options, "feed_orphan_agents")
     records = _recent_records(run, _window(run, lookback, grace), "agent_key")
-    return find_orphan_keys(records, run.table("contacts"))
+    outcome = F.when(F.col("known"), "inactive_agent").otherwise("unknown_agent")
+    orphans = find_orphan_keys(records, run.table("contacts")).withColumn("outcome", outcome)
+    return run.report(orphans, records).drop("outcome")
 
 
 def agent_roster_check(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -210,8 +320,10 @@ def agent_roster_check(spark: SparkSession, data_dir: str, options: Options = DE
     provider. Only missing agents fail the run; surplus ones are just reported.
     """
     run = Run(spark, data_dir, options, "agent_roster_check")
-    announced = run.screen(agent_records(run.table("landed_files")), ["provider", *AGENT_FIELDS])
+    announced = run.screen(run.records("agent"), ["provider", *AGENT_FIELDS])
     active = contacts_of(run.table("contacts"), "agent", active_only=True).select(
         "provider", *[blank_to_null(name).alias(name) for name in AGENT_FIELDS]
     )
-    return run.report(reconcile_rows(announced, active), failing=F.col("outcome") == "missing")
+    findings = run.write("findings", reconcile_rows(announced, active), by=["provider"])
+    run.conclude(findings, F.count_if(F.col("outcome") == "missing") == 0, findings=F.count("*"))
+    return findings

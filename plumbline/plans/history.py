@@ -16,7 +16,7 @@ from plumbline.operators.joins import lookup_by_keys, purge_keys
 from plumbline.operators.sets import order_versions, union_feeds
 from plumbline.operators.summaries import rollup_findings
 from plumbline.run import DEFAULTS, Options, Run
-from plumbline.sources.sinks import partition_path, read_stored, write_table
+from plumbline.sources.sinks import partition_path, read_stored
 
 _HOLD_BACK_FINDINGS = "run_id string, provider string, listing_id string, reason string"
 
@@ -63,13 +63,13 @@ def duplicate_groups(spark: SparkSession, data_dir: str, options: Options = DEFA
 
 
 def findings_store(
-    spark: SparkSession, data_dir: str, options: Options = DEFAULTS, *, days_back: Sequence[int] = (1, 0, 0)
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS, *, days_back: Sequence[int] = (1, 0)
 ) -> DataFrame:
     """Store the warehouse's hold-back reasons as daily runs, and roll all stored runs up.
 
     Each of ``days_back`` is one run, named after its day, that sees the rows loaded before that
-    day began. A run replaces its own part of ``findings`` and no other, so the default (yesterday,
-    today, and a retry of today) leaves two runs.
+    day began. The default redoes yesterday, whose last rows may have come late, and adds today. A run
+    replaces only the ``findings`` of its own day and providers.
     """
     run = Run(spark, data_dir, options, "findings_store")
     for days in days_back:
@@ -77,7 +77,7 @@ def findings_store(
         loaded = in_window("dw_update_time", end=day)
         facts = explained_facts(run.table("fact_listings").where(loaded), run.table("places"))
         findings = facts.select(*LISTING, F.explode("hold_backs").alias("reason"))
-        write_table(findings, partition_path(run.path("findings"), run_id=f"{day:%Y-%m-%d}"))
+        run.replace_chosen(partition_path(run.path("findings"), run_id=f"{day:%Y-%m-%d}"), findings)
     stored = read_stored(spark, run.path("findings"), _HOLD_BACK_FINDINGS, parts=["run_id=*"])
     return rollup_findings(stored, ["run_id"], ["reason", "provider"])
 

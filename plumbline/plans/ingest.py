@@ -1,12 +1,13 @@
 """Jobs that turn landed files and exports into typed tables."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.functions.text import blank_to_null
-from plumbline.functions.times import from_epoch_seconds, utc_day
+from plumbline.functions.times import from_epoch_seconds, in_window, utc_day
 from plumbline.listings.regions import REGION
 from plumbline.listings.serving import project_documents
 from plumbline.operators.ranking import number_rows
@@ -24,6 +25,7 @@ from plumbline.sources.feeds import LISTING_FIELDS, header_fields, json_listings
 from plumbline.sources.landing import scan_landing_folder
 from plumbline.sources.pages import is_decoded, with_disposition
 from plumbline.sources.portal import PORTAL_FIELDS, portal_records, portal_tallies
+from plumbline.sources.record_store import FileLoads
 from plumbline.sources.schemas import MIRROR_PROPERTIES
 from plumbline.sources.sinks import append_table, read_appended
 from plumbline.sources.tables import of_providers, parquet_tables, scan_documents, scan_provider_tables
@@ -86,11 +88,19 @@ def portal_csv_ingest(spark: SparkSession, data_dir: str, options: Options = DEF
     return run.screen(rows, [*_RECORD, *REGION, *PORTAL_FIELDS, "outcome"], by=["region_type"])
 
 
-def _not_yet_loaded(files: DataFrame, path: str) -> DataFrame:
-    """The files of which an appended table has no row. One task writes all the rows of a file."""
-    if not exists(files.sparkSession, path):
-        return files
-    return keys_except(files, read_appended(files.sparkSession, path, "file_path string"), ["file_path"])
+def landing_incremental_load(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS, *, landed_before: datetime | None = None
+) -> DataFrame:
+    """Decode the feed and raw files that are new into the record store, which the monitors share.
+
+    Run it before the monitors, and they parse only what has landed since. A load of some providers, or of
+    the files ``landed_before`` a moment, keeps all other stored rows and leaves the rest to a later load.
+    Unreadable files and rejected rows stand in quarantine. Returns one row per file in the store.
+    """
+    run = Run(spark, data_dir, options, "landing_incremental_load")
+    store = run.record_store(run.store_folder or run.folder)
+    store.load(run.table("landed_files").where(in_window("landed_at", end=landed_before)), run.table("providers"))
+    return run.chosen(store.files()).drop("provider")
 
 
 def raw_envelope_ingest(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -100,18 +110,16 @@ def raw_envelope_ingest(spark: SparkSession, data_dir: str, options: Options = D
     returns all its envelopes. A landed file never changes, so a rerun parses only the new ones and
     adds no second copy.
 
-    The files are first sorted into even ranges, so a busy day is shared among tasks and a quiet one
-    is not scattered over many small files.
+    Each load lists its files in ``files``. Payloads are parsed in the scan; only the typed rows are
+    shuffled, so that a busy day is shared among tasks and a quiet one is not scattered over small files.
     """
     run = Run(spark, data_dir, options, "raw_envelope_ingest")
-    path, by = run.path("records"), ["disposition", "provider", "landed_day"]
-    files = _not_yet_loaded(raw_files(run.table("landed_files")), path).repartitionByRange(
-        run.write_tasks, "provider", "landed_at", "file_path"
-    )
+    loads, by = FileLoads(spark, run.folder), ["disposition", "provider", "landed_day"]
+    new = loads.new_among(raw_files(run.table("landed_files")))
     columns = [*_RECORD, "provider", "landed_day", "flow", *ENVELOPE_FIELDS]
-    rows = with_disposition(envelope_records(files, run.table("providers")), columns)
-    append_table(rows, path, by)
-    return run.chosen(read_appended(spark, path, rows.schema, by).where(is_decoded()).select(*columns))
+    rows = with_disposition(new.decode(lambda files: envelope_records(files, run.table("providers"))), columns)
+    loads.add(rows.hint("rebalance", *by), by, lambda _: new.listed)
+    return run.chosen(loads.read("records", rows.schema, by).where(is_decoded()).select(*columns))
 
 
 def quarantine_report(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -119,10 +127,15 @@ def quarantine_report(spark: SparkSession, data_dir: str, options: Options = DEF
 
     The checks set such input aside and carry on, so a provider whose format has changed shows here
     first. Covers all feed pages, raw listing files and portal exports.
+
+    Writes the files that are unreadable or have rejected rows as ``findings``, and fails on any.
     """
     run = Run(spark, data_dir, options, "quarantine_report")
     files, source = run.table("landed_files"), ["channel", "entity", "provider"]
     tallies = union_feeds([page_tallies(files), envelope_tallies(files), portal_tallies(files)])
+    tallies = run.materialize(tallies.select("file_path", *source, "page_fault", "received", "rejected"))
+    outcome = F.coalesce("page_fault", F.when(F.col("rejected") > 0, "rejected_rows")).alias("outcome")
+    run.report(tallies.select("file_path", *source, outcome, "rejected").dropna(subset="outcome"), tallies, by=())
     return (
         tallies.fillna({"provider": ""})
         .groupBy(*source)
@@ -147,7 +160,8 @@ def landing_folder_load(
     run = Run(spark, data_dir, options, "landing_folder_load")
     path, kind = run.path("landed_files.parquet"), ["channel", "entity", "file_format"]
     files = scan_landing_folder(spark, landing_dir)
-    append_table(_not_yet_loaded(files, path), path, kind)
+    held = read_appended(spark, path, "file_path string")
+    append_table(keys_except(files, held, ["file_path"]) if exists(spark, path) else files, path, kind)
     return distinct_rows(read_appended(spark, path, files.schema, kind), kind, "files")
 
 
@@ -203,13 +217,14 @@ def mirror_provider_load(
     """Load the per-provider tables ``<markets_dir>/<market_name>`` into one mirror table.
 
     Writes ``mirror`` by provider, and returns for every catalogue provider what the written table
-    holds: rows, distinct listings, rows with a lease flag and the time of the last change.
+    holds: rows, distinct listings, rows with a lease flag and the time of the last change. A load of
+    some providers keeps the rows of the others.
     """
     run = Run(spark, data_dir, options, "mirror_provider_load")
     catalog = run.table("providers").select("provider", "market_name")
     rows = scan_provider_tables(catalog, parquet_tables(spark, markets_dir, MIRROR_PROPERTIES))
     loaded = (
-        run.write("mirror", rows, by=["provider"])
+        run.replace_chosen(run.path("mirror"), rows, by=["provider"])
         .groupBy("provider")
         .agg(
             F.count("*").alias("row_count"),

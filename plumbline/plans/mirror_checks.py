@@ -1,11 +1,13 @@
 """The mirror against the serving store: keys, remarks, open houses and photos."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.functions.logic import fails
+from plumbline.functions.times import epoch_seconds
+from plumbline.listings.feeds import LOOKBACK
 from plumbline.listings.keys import LISTING, has_key, keyed
 from plumbline.listings.market import FULL_PHOTO_SET
 from plumbline.listings.mirror import SETTLING_TIME, eligible_listings, settled_listings
@@ -15,16 +17,18 @@ from plumbline.listings.open_houses import (
     served_events,
     upcoming_events,
 )
-from plumbline.listings.serving import (
-    is_live_from_feed,
-    newest_documents,
-    newest_n_per_provider,
-    project_documents,
-)
+from plumbline.listings.serving import is_live_from_feed, newest_documents, project_documents
 from plumbline.listings.tracking import current_stage, known_duplicates
 from plumbline.operators.reconcile import classify_count_drift, reconcile_keys
 from plumbline.operators.sets import flag_keys, union_feeds
-from plumbline.operators.summaries import Limits, count_where, for_every, reconcile_verdict
+from plumbline.operators.summaries import (
+    Limits,
+    count_where,
+    fold_unremarkable,
+    for_every,
+    reconcile_verdict,
+    weigh_where,
+)
 from plumbline.run import DEFAULTS, Options, Run
 
 _KEY_OUTCOMES = ("matched", "masked", "missing", "surplus")
@@ -86,22 +90,20 @@ def mirror_vs_serving_verdict(
     """
     run = Run(spark, data_dir, options, "mirror_vs_serving_verdict")
     labelled, keyless = _label_listings(run, start, end)
-    listings = run.materialize(labelled)
     outcome, documents = F.col("outcome"), F.col("documents")
     offending = outcome.isin("missing", "surplus") | (documents > 1)
-    run.write("findings", listings.where(offending).replace("matched", "repeated", "outcome"), ["provider"])
-    counts = (
-        union_feeds([listings, keyless])
-        .groupBy("provider")
-        .agg(
-            F.count_if(outcome != "surplus").alias("source_count"),
-            *[F.count_if(outcome == name).alias(name) for name in _KEY_OUTCOMES],
-            F.count("document_id").alias("keyless"),
-            F.sum(F.greatest(documents - 1, F.lit(0))).alias("duplicates"),
-        )
+    listings = run.materialize(fold_unremarkable(labelled, ["listing_id"], offending))
+    findings = listings.where(offending).drop("weight").replace("matched", "repeated", "outcome")
+    run.write("findings", findings, ["provider"])
+    counts = weigh_where(
+        union_feeds([listings, keyless.withColumn("weight", F.lit(1))]),
+        ["provider"],
+        {"source_count": outcome != "surplus"}
+        | {name: outcome == name for name in _KEY_OUTCOMES}
+        | {"keyless": F.col("document_id").isNotNull(), "duplicates": F.greatest(documents - 1, F.lit(0))},
     )
     summary = for_every(run.roster(), counts, "provider").withColumn("verdict", reconcile_verdict(max_count))
-    return run.summarize(summary, F.col("verdict") != "fail")
+    return run.summarize(summary, "source_count", F.col("verdict") != "fail")
 
 
 def remarks_funnel(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -133,7 +135,7 @@ def remarks_funnel(spark: SparkSession, data_dir: str, options: Options = DEFAUL
         },
     )
     funnel = for_every(run.roster(), counts, "provider")
-    return run.summarize(funnel.withColumn("passed", F.col("with_remarks") > 0))
+    return run.summarize(funnel.withColumn("passed", F.col("with_remarks") > 0), "eligible")
 
 
 def open_house_schedule_check(
@@ -155,11 +157,11 @@ def open_house_schedule_check(
         ),
     )
     run.write("counts", listings.groupBy("provider", "outcome").agg(F.count("*").alias("listings")))
-    run.report(listings.where(~F.col("outcome").isin("match", "masked")))
+    run.report(listings.where(~F.col("outcome").isin("match", "masked")), listings)
     return listings
 
 
-def _photo_drift(run: Run, documents: DataFrame, *carried: str) -> DataFrame:
+def _photo_drift(run: Run, documents: DataFrame) -> DataFrame:
     source, served = F.col("source_photos"), F.col("served_photos")
     mirrored = _eligible(run).select(*LISTING, F.col("photo_count").cast("long").alias("source_photos"))
     return (
@@ -168,7 +170,6 @@ def _photo_drift(run: Run, documents: DataFrame, *carried: str) -> DataFrame:
         .fillna({"source_photos": 0})
         .select(
             *LISTING,
-            *carried,
             source,
             served,
             classify_count_drift(source, served, FULL_PHOTO_SET).alias("outcome"),
@@ -197,24 +198,25 @@ def mirror_photo_drift(spark: SparkSession, data_dir: str, options: Options = DE
         ),
     )
     totals = counts.groupBy("provider").agg(
+        F.sum("listings").alias("listings"),
         F.sum(F.when(outcome == "missing", F.col("listings")).otherwise(0)).alias("missing"),
         *[F.sum(F.when(outcome == "target_only", 0).otherwise(F.col(name))).alias(name) for name in photos],
     )
     agree = F.col("source_photos") == F.col("served_photos")
-    run.summarize(totals.withColumn("passed", (F.col("missing") == 0) & agree))
+    run.summarize(totals.withColumn("passed", (F.col("missing") == 0) & agree), "listings")
     return listings
 
 
 def photo_spot_check(
-    spark: SparkSession, data_dir: str, options: Options = DEFAULTS, *, per_provider: int = 500
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS, *, lookback: timedelta = LOOKBACK
 ) -> DataFrame:
-    """Check the photo counts of each provider's most recently updated listings against the mirror.
+    """Check the photo counts of all live listings updated within ``lookback`` against the mirror.
 
     A stalled photo loader shows here long before it moves :func:`mirror_photo_drift`. Returns and
-    writes as ``findings`` those of the ``per_provider`` newest listings whose counts differ, and
-    fails on any. Listings for which the mirror has no photos are not judged.
+    writes as ``findings`` the listings whose counts differ, and fails on any, or if none was updated.
+    Listings for which the mirror has no photos are not judged.
     """
     run = Run(spark, data_dir, options, "photo_spot_check")
-    newest = newest_n_per_provider(run.table("serving_listings"), per_provider)
-    drift = _photo_drift(run, newest, "recency_rank")
-    return run.report(drift.where(~F.col("outcome").isin(*_NO_DRIFT)))
+    recent = F.col("updated_at") >= epoch_seconds(run.as_of - lookback)
+    updated = newest_documents(run.table("serving_listings"), is_live_from_feed() & recent)
+    return run.report(_photo_drift(run, updated).where(~F.col("outcome").isin(*_NO_DRIFT)), updated)

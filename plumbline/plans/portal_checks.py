@@ -6,6 +6,7 @@ into ``records``, where lines of the wrong width stand in quarantine.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,12 +48,13 @@ class _Regions:
         self.files = filter_region(files, region_type, regions)
         self.documents = filter_region(documents, region_type, regions)
 
+    @cached_property
     def sampled(self) -> DataFrame:
         columns = [*REGION, *PORTAL_FIELDS, *ARRIVAL, "outcome"]
         return sampled_rows(self._run.screen(portal_records(self.files), columns))
 
     def missing(self) -> DataFrame:
-        return keys_except(self.sampled(), self.documents, REGION_LISTING)
+        return keys_except(self.sampled, self.documents, REGION_LISTING)
 
 
 def portal_coverage_report(
@@ -73,12 +75,13 @@ def portal_coverage_report(
     run = Run(spark, data_dir, options, "portal_coverage_report")
     chosen = _Regions(run, region_type, regions)
     found = F.col("found")
-    marked = mark_found(filter_home_types(chosen.sampled(), strict_sources, home_types), chosen.documents)
+    marked = mark_found(filter_home_types(chosen.sampled, strict_sources, home_types), chosen.documents)
     rows = run.materialize(marked.select(*REGION_SOURCE, "listing_id", found))
-    run.write("findings", rows.where(~found).drop("found"))
+    run.write("findings", rows.where(~found).drop("found").withColumn("outcome", F.lit("missing")))
     counts = count_where(rows, REGION_SOURCE, {"sampled": F.lit(True), "found": found, "missing": ~found})
     return run.summarize(
-        counts.withColumns({"coverage_pct": percent("found", "sampled"), "passed": F.col("missing") == 0})
+        counts.withColumns({"coverage_pct": percent("found", "sampled"), "passed": F.col("missing") == 0}),
+        "sampled",
     )
 
 
@@ -97,9 +100,9 @@ def portal_missing_trace(
     """
     run = Run(spark, data_dir, options, "portal_missing_trace")
     facts = explained_facts(run.table("fact_listings", all_providers=True), run.table("places"))
+    chosen = _Regions(run, region_type, regions)
     findings = run.report(
-        _Regions(run, region_type, regions)
-        .missing()
+        chosen.missing()
         .join(hold_backs_by_id(facts), "listing_id", "left")
         .select(
             *REGION_LISTING,
@@ -107,6 +110,7 @@ def portal_missing_trace(
             F.coalesce("listings", F.lit(0)).alias("warehouse_listings"),
             explain_missing()[0].alias("reason"),
         ),
+        chosen.sampled,
         by=(),
     )
     run.write("counts", rollup_findings(findings, REGION_SOURCE, ["reason"]))
@@ -162,7 +166,7 @@ def portal_photo_coverage(
     served = latest_per_key(keyed(chosen.documents), [*REGION_LISTING, "provider"], RECENCY)
     found, short = F.col("found"), F.col("photo_count") < FULL_PHOTO_SET
     counts = count_where(
-        flag_keys(served, chosen.sampled(), REGION_LISTING, "found"),
+        flag_keys(served, chosen.sampled, REGION_LISTING, "found"),
         [*REGION, "provider"],
         {
             "listings": F.lit(True),
@@ -193,7 +197,7 @@ def portal_provider_summary(
     photos = F.col("photo_count")
     served = latest_per_key(chosen.documents, REGION_LISTING, RECENCY).select(*REGION_LISTING, photos)
     tests = {"sampled": F.lit(True), "found": photos.isNotNull(), "short_found": photos < FULL_PHOTO_SET}
-    by_source = count_where(chosen.sampled().join(served, REGION_LISTING, "left"), ["source_name"], tests)
+    by_source = count_where(chosen.sampled.join(served, REGION_LISTING, "left"), ["source_name"], tests)
     return (
         resolve_provider(by_source, run.table("providers", all_providers=True), "source_name")
         .groupBy("provider")
@@ -219,12 +223,11 @@ def portal_region_overlap(
     names = F.sort_array(F.collect_list(F.concat_ws(":", *REGION)))
     return (
         _Regions(run, region_type, regions)
-        .sampled()
-        .groupBy("listing_id")
+        .sampled.groupBy("listing_id")
         .agg(
             F.count("*").alias("regions"),
             F.array_join(names, ",").alias("region_list"),
-            F.size(F.collect_set("address")).cast("long").alias("addresses"),
+            F.count_distinct("address").alias("addresses"),
         )
         .where(F.col("regions") > 1)
     )

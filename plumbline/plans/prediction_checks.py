@@ -47,7 +47,8 @@ def prediction_coverage(
     return run.summarize(
         count_where(active, [], {"active": F.lit(True), "predicted": F.col("has_offer_prediction")})
         .withColumn("coverage", F.coalesce(F.try_divide("predicted", "active"), F.lit(0.0)))
-        .withColumn("passed", F.col("coverage") >= threshold)
+        .withColumn("passed", F.col("coverage") >= threshold),
+        "active",
     )
 
 
@@ -78,7 +79,7 @@ def prediction_value_check(
     )
     rates = {f"{kind}_fault_rate": F.try_divide(f"{kind}_faults", "checked") for kind in faults}
     passed = (F.col("checked") > 0) & (F.col("ratio_faults") + F.col("curve_faults") == 0)
-    return run.summarize(counts.withColumns(rates | {"passed": passed}))
+    return run.summarize(counts.withColumns(rates | {"passed": passed}), "checked")
 
 
 def prediction_ratio_outliers(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plumbline.functions.logic import fails, first_label, percent
 from plumbline.functions.text import non_empty
 from plumbline.functions.times import in_window
-from plumbline.listings.contacts import INLINE_CONTACTS, join_agent_office
+from plumbline.listings.contacts import FACT_CONTACTS, INLINE_CONTACTS, join_agent_office
 from plumbline.listings.keys import LISTING, keyed
 from plumbline.listings.places import zip_coverage, zip_service_flags
 from plumbline.listings.serving import is_indexed, listed_since, newest_documents, project_documents
@@ -20,15 +20,17 @@ from plumbline.listings.warehouse import (
     explained_facts,
     filter_publishable,
 )
-from plumbline.operators.joins import lookup
+from plumbline.operators.joins import lookup, ready_for_lookups
 from plumbline.operators.reconcile import align, reconcile_child_counts, reconcile_fields
 from plumbline.operators.summaries import (
     Limits,
     count_where,
+    fold_unremarkable,
     for_every,
     misalignment_gate,
     rollup_findings,
     totalled,
+    weigh_where,
 )
 from plumbline.run import DEFAULTS, Options, Run
 
@@ -73,14 +75,15 @@ def serving_alignment_gate(
     """
     run = Run(spark, data_dir, options, "serving_alignment_gate")
     outcome = F.col("outcome")
-    bare = (outcome == "matched") & (F.col("photo_count") == 0)
+    offending = outcome != "matched"
+    bare = ~offending & (F.col("photo_count") == 0)
     labelled = _reconcile_serving(run, start, end).withColumn(
         "outcome", first_label({"no_photos": bare}, outcome)
     )
-    listings = run.materialize(labelled.select(*LISTING, outcome))
-    run.write("findings", listings.where(outcome != "matched"), by=["provider"])
+    listings = run.materialize(fold_unremarkable(labelled.select(*LISTING, outcome), ["listing_id"], offending))
+    run.write("findings", listings.where(offending).drop("weight"), by=["provider"])
     faults = {name: outcome == name for name in ("missing", "surplus", "no_photos")}
-    counts = count_where(listings, ["provider"], {"source_count": outcome != "surplus"} | faults)
+    counts = weigh_where(listings, ["provider"], {"source_count": outcome != "surplus"} | faults)
     gate = misalignment_gate(
         for_every(run.roster(), counts, "provider"),
         "provider",
@@ -88,7 +91,7 @@ def serving_alignment_gate(
         capped=["missing", "surplus"],
         limits=Limits(max_ratio_pct, max_count),
     )
-    return run.summarize(gate)
+    return run.summarize(gate, "source_count")
 
 
 def warehouse_vs_serving_listings(
@@ -104,7 +107,8 @@ def warehouse_vs_serving_listings(
     return run.report(
         _reconcile_serving(run)
         .select(*LISTING, outcome.alias("outcome"), "warehouse_status", "serving_status")
-        .where(F.col("outcome") != "matched")
+        .where(F.col("outcome") != "matched"),
+        filter_publishable(run.table("fact_listings"), "servable"),
     )
 
 
@@ -132,7 +136,8 @@ def serving_lead_trace(
             "documents",
             reason.alias("reason"),
             F.when(reason == "duplicated", F.col("primary_listing_id")).alias("primary_listing_id"),
-        )
+        ),
+        served,
     )
     run.write("counts", rollup_findings(findings, ["reason"], ["provider"]))
     return findings
@@ -149,7 +154,7 @@ def warehouse_vs_serving_photos(
     published = filter_publishable(run.table("fact_listings"))
     expected = count_photos(published, delivered_photos(run.table("dim_photos")), "expected")
     actual = _indexed(run).select(*LISTING, F.col("photo_count").alias("actual"))
-    return run.report(reconcile_child_counts(expected, actual, LISTING))
+    return run.report(reconcile_child_counts(expected, actual, LISTING), published)
 
 
 def warehouse_vs_serving_open_houses(
@@ -167,7 +172,7 @@ def warehouse_vs_serving_open_houses(
     differences = reconcile_child_counts(
         expected.where(F.col("expected") > 0), actual.where(F.col("actual") > 0), LISTING
     )
-    return run.report(differences.drop("difference").fillna(0))
+    return run.report(differences.drop("difference").fillna(0), published)
 
 
 def warehouse_vs_serving_contacts(
@@ -179,9 +184,11 @@ def warehouse_vs_serving_contacts(
     """
     run = Run(spark, data_dir, options, "warehouse_vs_serving_contacts")
     published = filter_publishable(run.table("fact_listings"))
-    expected = join_agent_office(published, run.table("contacts"), run.table("providers"))
+    lookups = run.table("contacts"), run.table("providers")
+    published = ready_for_lookups(published.select(*LISTING, *FACT_CONTACTS), *lookups)
+    expected = join_agent_office(published, *lookups)
     actual = _indexed(run).where(F.col("agent").isNotNull()).select(*LISTING, "agent.*")
-    return run.report(reconcile_fields(expected, actual, LISTING, list(INLINE_CONTACTS)))
+    return run.report(reconcile_fields(expected, actual, LISTING, list(INLINE_CONTACTS)), published)
 
 
 def zip_coverage_check(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -208,7 +215,7 @@ def zip_coverage_check(spark: SparkSession, data_dir: str, options: Options = DE
         ),
     )
     misaligned = F.col("outcome") != "aligned"
-    run.report(zips.where(misaligned), by=())
+    run.report(zips.where(misaligned), zips, by=())
     counts = totalled(zips, [["provider"], []], {"zips": F.count("*"), "misaligned": F.count_if(misaligned)})
     totals = run.write("totals", counts.withColumn("misaligned_pct", percent("misaligned", "zips")))
     return lookup(zips, totals.select("provider", "misaligned_pct"), ["provider"])

@@ -1,24 +1,6 @@
-WITH own_names AS (
-    SELECT
-        provider,
-        [m.own_name FOR m IN field_map IF m.field = 'ListingId'][1] AS id_name,
-        [m.own_name FOR m IN field_map IF m.field = 'OpenHouseKey'][1] AS key_name
-    FROM providers
-), records AS (
-    SELECT
-        provider,
-        r ->> coalesce(id_name, 'ListingId') AS listing_id,
-        r ->> coalesce(key_name, 'OpenHouseKey') AS event_key
-    FROM json_records LEFT JOIN own_names USING (provider) WHERE entity = 'open_house'
-    UNION ALL
-    SELECT
-        provider,
-        f[list_position(header, coalesce(id_name, 'ListingId'))],
-        f[list_position(header, coalesce(key_name, 'OpenHouseKey'))]
-    FROM xml_records LEFT JOIN own_names USING (provider) WHERE entity = 'open_house'
-), sides AS (
+WITH sides AS (
     SELECT provider, listing_id, 'missing' AS outcome, count(DISTINCT nullif(event_key, '')) AS events
-    FROM records WHERE provider <> '' AND listing_id <> '' GROUP BY ALL
+    FROM event_records GROUP BY ALL
     UNION ALL
     SELECT provider, listing_id, 'surplus', count(*) FROM published_events GROUP BY ALL
 )

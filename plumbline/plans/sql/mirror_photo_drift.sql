@@ -1 +1 @@
-SELECT * EXCLUDE (recency_rank) FROM photo_drifts
+SELECT * EXCLUDE (updated_at) FROM photo_drifts

@@ -1 +1,3 @@
-SELECT * FROM photo_drifts WHERE recency_rank <= 500 AND outcome NOT IN ('match', 'target_only')
+SELECT * EXCLUDE (updated_at)
+FROM photo_drifts
+WHERE updated_at >= epoch(TIMESTAMP '2024-01-30') AND outcome NOT IN ('match', 'target_only')

@@ -1,16 +1,4 @@
-WITH readable AS (
-    SELECT file_path, len(elements) AS total FROM json_pages
-    UNION ALL
-    SELECT file_path, len(lines) - 1 FROM xml_pages
-    UNION ALL
-    SELECT file_path, json_array_length(doc)
-    FROM (SELECT *, if(json_valid(payload), payload, NULL)::JSON AS doc FROM landed_files)
-    WHERE channel = 'raw' AND json_type(doc) = 'ARRAY'
-    UNION ALL
-    SELECT file_path, len(regexp_extract_all(payload, '\n')) - ends_with(payload, chr(10))::INT
-    FROM landed_files
-    WHERE channel = 'portal' AND payload <> ''
-), decoded AS (
+WITH decoded AS (
     SELECT file_path, count(*) AS good
     FROM (
         SELECT file_path FROM json_records UNION ALL SELECT file_path FROM xml_records
@@ -24,7 +12,7 @@ SELECT
     coalesce(sum(good), 0)::BIGINT AS records,
     coalesce(sum(total - coalesce(good, 0)), 0)::BIGINT AS rejected_rows
 FROM landed_files
-LEFT JOIN readable USING (file_path)
+LEFT JOIN readable_files USING (file_path)
 LEFT JOIN decoded USING (file_path)
 WHERE channel IN ('feed', 'portal') OR channel = 'raw' AND entity = 'property'
 GROUP BY ALL

@@ -1,7 +1,7 @@
 -- The live listings' photo counts against the mirror's.
 SELECT
     provider, listing_id,
-    (row_number() OVER (PARTITION BY provider ORDER BY age))::INT AS recency_rank,
+    d.updated_at,
     if(m.eligible_v2, coalesce(len(m.photos), 0), 0) AS source_photos,
     d.photo_count AS served_photos,
     CASE

@@ -1,8 +1,9 @@
 """Raw envelopes followed through processing: is each stage's output what its input implies?
 
-Each job decodes the raw files once into ``records``, where unreadable ones stand in quarantine.
+Each job writes what it looked at as ``records``, where unreadable files stand in quarantine. Files that
+the record store has taken are not parsed again.
 The stage checks recompute a stage from each listing's last envelope, write the fields that differ
-as ``findings`` and fail on any.
+as ``findings`` and fail on any, or if there was nothing to check.
 """
 
 from collections.abc import Sequence
@@ -11,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.functions.logic import first_label
-from plumbline.functions.text import is_empty
+from plumbline.functions.text import blank_to_null, is_empty
 from plumbline.listings.keys import LISTING, has_key, keyed
+from plumbline.listings.open_houses import announced_schedules, served_schedule
 from plumbline.listings.predictions import with_prediction_state
 from plumbline.listings.serving import newest_documents, project_documents
 from plumbline.listings.stages import STAGE_INPUTS, expected_app, expected_mapped, expected_normalized
@@ -23,31 +25,38 @@ from plumbline.operators.sets import presence, tagged_union
 from plumbline.run import DEFAULTS, Options, Run
 from plumbline.sources.envelopes import ENVELOPE_FIELDS, envelope_records, real_raw_files
 from plumbline.sources.feeds import ARRIVAL
+from plumbline.sources.record_store import ENVELOPE
 
 _CHECKED_STAGES = ("mapped", "normalized", "app")
 
 
 def _last_envelopes(run: Run, fields: Sequence[str], gated: bool = True) -> DataFrame:
     """``fields`` of each listing's last envelope, and if ``gated`` its ``outcome``."""
-    envelopes = envelope_records(run.table("landed_files"), run.table("providers"), gated)
+    envelopes = run.records(ENVELOPE, gated)
     columns = [*LISTING, *ARRIVAL, *fields, *(["outcome"] if gated else [])]
     return latest_per_key(run.screen(envelopes, columns, keep=has_key()), LISTING, ARRIVAL)
 
 
-def _differences(run: Run, envelopes: DataFrame, stage: str) -> DataFrame:
+def _expected(run: Run, envelopes: DataFrame, stage: str) -> DataFrame:
+    if stage == "mapped":
+        return expected_mapped(envelopes)
+    return (expected_app if stage == "app" else expected_normalized)(envelopes, run.table("places"))
+
+
+def _differences(run: Run, expected: DataFrame, stage: str) -> DataFrame:
     if stage == "app":
-        expected = expected_app(envelopes, run.table("places"))
         actual = newest_documents(run.table("serving_listings"))
-    elif stage == "normalized":
-        expected = expected_normalized(envelopes, run.table("places"))
-        actual = current_stage(run.table("stage_records"), stage)
     else:
-        expected = expected_mapped(envelopes)
         actual = current_stage(run.table("stage_records"), stage)
     fields = [name for name in expected.columns if name not in LISTING]
     return reconcile_fields(expected, actual, LISTING, fields, surplus=False)
 
 
+def _check_stage(run: Run, stage: str) -> DataFrame:
+    expected = _expected(run, _last_envelopes(run, STAGE_INPUTS, gated=stage != "mapped"), stage)
+    return run.report(_differences(run, expected, stage), expected)
+
+
 def landing_validation(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Pass every envelope of the real raw files through its provider's basic and mark gates.
 
@@ -65,7 +74,7 @@ def landing_validation(spark: SparkSession, data_dir: str, options: Options = DE
 def mapped_stage_check(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Check the mapped stage, which should hold the envelope's values under their standard names."""
     run = Run(spark, data_dir, options, "mapped_stage_check")
-    return run.report(_differences(run, _last_envelopes(run, STAGE_INPUTS, gated=False), "mapped"))
+    return _check_stage(run, "mapped")
 
 
 def normalized_stage_check(
@@ -76,13 +85,13 @@ def normalized_stage_check(
     It should hold a tidied address, the dictionary's name for the city and an upper-case status.
     """
     run = Run(spark, data_dir, options, "normalized_stage_check")
-    return run.report(_differences(run, _last_envelopes(run, STAGE_INPUTS), "normalized"))
+    return _check_stage(run, "normalized")
 
 
 def app_stage_check(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Check the address, zip, price and area in the newest document of each accepted listing."""
     run = Run(spark, data_dir, options, "app_stage_check")
-    return run.report(_differences(run, _last_envelopes(run, STAGE_INPUTS), "app"))
+    return _check_stage(run, "app")
 
 
 def stage_chain_check(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -92,8 +101,37 @@ def stage_chain_check(spark: SparkSession, data_dir: str, options: Options = DEF
     """
     run = Run(spark, data_dir, options, "stage_chain_check")
     envelopes = _last_envelopes(run, STAGE_INPUTS)
-    stages = {stage: _differences(run, envelopes, stage) for stage in _CHECKED_STAGES}
-    return run.report(tagged_union(stages, "stage"))
+    stages = {stage: _differences(run, _expected(run, envelopes, stage), stage) for stage in _CHECKED_STAGES}
+    return run.report(tagged_union(stages, "stage"), envelopes)
+
+
+def photo_event_stage_check(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Recompute each listing's photos and open houses from its feeds and compare with its newest document.
+
+    ``photos`` is the number of distinct media keys. ``open_house`` is the schedule, as each event's start
+    in epoch milliseconds and its time label. A field is compared only if the listing has such records; a
+    listing with records but no document is ``missing``.
+    """
+    run = Run(spark, data_dir, options, "photo_event_stage_check")
+    records = run.screen(
+        tagged_union({entity: run.records(entity) for entity in ("media", "open_house")}, "entity"),
+        [*LISTING, *ARRIVAL, "entity", "media_key", "event_key", "starts_at", "ends_at"],
+        keep=has_key(),
+        by=["entity"],
+    )
+    is_media = F.col("entity") == "media"
+    expected = run.materialize(
+        records.where(is_media)
+        .groupBy(*LISTING)
+        .agg(F.count_distinct(blank_to_null("media_key")).alias("photos"))
+        .join(announced_schedules(records.where(~is_media)), LISTING, "full")
+    )
+    documents = run.table("serving_listings").withColumn("schedule", served_schedule("open_house"))
+    actual = newest_documents(documents).select(
+        *LISTING, F.col("photo_count").alias("photos"), F.col("schedule").alias("open_house")
+    )
+    differences = reconcile_fields(expected, actual, LISTING, ["photos", "open_house"], surplus=False)
+    return run.report(differences.where(F.col("expected").isNotNull() | (F.col("field") == "missing")), expected)
 
 
 def landed_prediction_check(
@@ -118,17 +156,16 @@ def landed_prediction_check(
     )
     followed = with_prediction_state(served, run.table("offer_predictions"))
     listings = run.materialize(followed.select(*LISTING, outcome.alias("outcome")))
-    run.report(listings.where(F.col("outcome") != "predicted"), by=())
+    run.report(listings.where(F.col("outcome") != "predicted"), listings, by=())
     return listings.groupBy("provider", "outcome").agg(F.count("*").alias("listings"))
 
 
 def record_lineage(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Show which of the six stores hold each listing, and the first along its way that does not."""
     run = Run(spark, data_dir, options, "record_lineage")
-    envelopes = envelope_records(run.table("landed_files"), run.table("providers"))
     stores = {
         "mirror": keyed(run.table("mirror_properties"), "property_id"),
-        "raw": run.screen(envelopes, LISTING, keep=has_key()),
+        "raw": run.screen(run.records(ENVELOPE), LISTING, keep=has_key()),
         "mapped": stage_rows(run.table("stage_records"), "mapped"),
         "normalized": stage_rows(run.table("stage_records"), "normalized"),
         "tracking": keyed(run.table("metadata_tracking"), "property_id"),

@@ -6,13 +6,15 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from plumbline.functions.times import iso_text
 from plumbline.plans import (
     feed_audits,
     feed_checks,
+    ingest,
     mirror_checks,
     portal_checks,
     prediction_checks,
@@ -22,12 +24,19 @@ from plumbline.plans import (
 )
 from plumbline.run import DEFAULTS, Options, Run, read_verdict
 from plumbline.sources.sinks import partition_path, read_stored, write_table
+from plumbline.sources.tables import parquet_schema
 from plumbline.storage import current_versions, join_path, read_note, write_note
 
 log = logging.getLogger(__name__)
 
-FINDINGS = "run_id string, monitor string, provider string, subject string, reason string"
-VERDICTS = "run_id string, monitor string, as_of timestamp, passed boolean, findings bigint"
+FINDINGS = """
+    run_id string, monitor string, provider string, subject string, reason string, reasons string,
+    field string, expected string, actual string, region string, details string
+"""
+VERDICTS = """
+    run_id string, monitor string, as_of timestamp, passed boolean, findings bigint, checked bigint,
+    quarantined bigint
+"""
 
 _PARTS = ["run_id=*", "monitor=*"]
 
@@ -36,51 +45,80 @@ _PARTS = ["run_id=*", "monitor=*"]
 class Monitor:
     """A job that records a verdict, and the columns of its ``findings`` that say what and why.
 
-    A job that judges only totals has no findings table; it is stored with no findings.
+    The ``subject`` is the first of its columns that is not null. A job that judges only totals has no
+    findings table; it is stored with no findings.
     """
 
     job: Callable[..., DataFrame]
-    subject: str = "listing_id"
+    subject: Sequence[str] = ("listing_id",)
     reason: str = "outcome"
-    subject_type: str = "string"
+    expected: str = "expected"
+    actual: str = "actual"
+
+    def in_common_shape(self, findings: DataFrame) -> DataFrame:
+        """The job's findings with the columns that all monitors share; ``details`` is the whole row, as JSON."""
+
+        def text(name: str) -> Column:
+            return (F.col(name) if name in findings.columns else F.lit(None)).cast("string")
+
+        shape = {
+            "provider": text("provider"),
+            "subject": F.coalesce(*map(text, self.subject)),
+            "reason": text(self.reason),
+            "reasons": F.coalesce(text("reasons"), text("null_marks")),
+            "field": text("field"),
+            "expected": text(self.expected),
+            "actual": text(self.actual),
+            "region": F.concat(text("region_type"), F.lit(":"), text("region_key")),
+            "details": F.to_json(F.struct("*")),
+        }
+        return findings.select(*[value.alias(name) for name, value in shape.items()])
 
 
 MONITORS = {
     monitor.job.__name__: monitor
     for monitor in (
-        Monitor(feed_audits.feed_pull_completeness, "pull_id", subject_type="bigint"),
+        Monitor(ingest.quarantine_report, ["file_path"]),
+        Monitor(feed_audits.feed_pull_completeness, ["pull_id"]),
         Monitor(feed_audits.feed_rule_audit, reason="rule"),
+        Monitor(feed_checks.recent_feed_gate, ["listing_id", "agent_key", "file_path"]),
         Monitor(feed_checks.recent_feed_vs_warehouse),
+        Monitor(feed_checks.feed_photos_vs_warehouse, expected="feed_photos", actual="warehouse_photos"),
+        Monitor(feed_checks.feed_orphan_agents, ["agent_key"]),
         Monitor(feed_checks.feed_open_houses_vs_warehouse),
-        Monitor(feed_checks.agent_roster_check, "full_name"),
+        Monitor(feed_checks.agent_roster_check, ["full_name"]),
         Monitor(serving_checks.serving_alignment_gate),
-        Monitor(serving_checks.warehouse_vs_serving_listings),
+        Monitor(serving_checks.warehouse_vs_serving_listings, expected="warehouse_status", actual="serving_status"),
         Monitor(serving_checks.serving_lead_trace, reason="reason"),
         Monitor(serving_checks.warehouse_vs_serving_photos),
         Monitor(serving_checks.warehouse_vs_serving_open_houses),
         Monitor(serving_checks.warehouse_vs_serving_contacts, reason="field"),
-        Monitor(serving_checks.zip_coverage_check, "zip_code"),
+        Monitor(serving_checks.zip_coverage_check, ["zip_code"], expected="coverage_flag", actual="listing_flag"),
+        Monitor(portal_checks.portal_coverage_report),
         Monitor(portal_checks.portal_missing_trace, reason="reason"),
         Monitor(mirror_checks.mirror_vs_serving_verdict),
         Monitor(mirror_checks.remarks_funnel),
         Monitor(mirror_checks.open_house_schedule_check),
-        Monitor(mirror_checks.mirror_photo_drift),
-        Monitor(mirror_checks.photo_spot_check),
+        Monitor(mirror_checks.mirror_photo_drift, expected="source_photos", actual="served_photos"),
+        Monitor(mirror_checks.photo_spot_check, expected="source_photos", actual="served_photos"),
         Monitor(tracking_checks.mirror_vs_tracking_audit),
         Monitor(tracking_checks.tracking_gate),
+        Monitor(tracking_checks.primary_flag_check),
+        Monitor(tracking_checks.stage_order_audit),
         Monitor(stage_checks.mapped_stage_check, reason="field"),
         Monitor(stage_checks.normalized_stage_check, reason="field"),
         Monitor(stage_checks.app_stage_check, reason="field"),
         Monitor(stage_checks.stage_chain_check, reason="stage"),
+        Monitor(stage_checks.photo_event_stage_check, reason="field"),
         Monitor(stage_checks.landed_prediction_check),
         Monitor(prediction_checks.prediction_coverage),
-        Monitor(prediction_checks.prediction_value_check, "prediction_id", "fault"),
+        Monitor(prediction_checks.prediction_value_check, ["prediction_id"], "fault"),
     )
 }
 
 # One monitor for each hand-over between two systems, and for what travels with a listing.
 DAILY_MONITORS = (
-    "recent_feed_vs_warehouse",
+    "recent_feed_gate",
     "serving_alignment_gate",
     "warehouse_vs_serving_photos",
     "warehouse_vs_serving_open_houses",
@@ -115,11 +153,7 @@ def monitor_suite_run(
         raise ValueError(f"monitors must be 'all' or among {', '.join(MONITORS)}")
     run = Run(spark, data_dir, options, "monitor_suite_run")
     run_id = run_id or "-".join([f"{run.as_of:%Y%m%dT%H%M%SZ}", *sorted(options.providers)])
-    run.pin_settings(
-        partition_path(run.path("details"), run_id=run_id),
-        as_of=iso_text(run.as_of),
-        landed_since=options.landed_since and iso_text(options.landed_since),
-    )
+    run.pin_settings(partition_path(run.path("details"), run_id=run_id), as_of=iso_text(run.as_of))
 
     verdicts = {name: _verdict_path(run, run_id, name) for name in names}
     pending = [name for name, path in verdicts.items() if read_note(spark, path) is None]
@@ -145,7 +179,7 @@ def read_suite_verdicts(spark: SparkSession, suite_folder: str) -> DataFrame:
     verdicts = spark.read.option("basePath", path).json(
         current_versions(spark, join_path(path, *_PARTS)), VERDICTS
     )
-    return verdicts.select("run_id", "monitor", "as_of", "passed", "findings")
+    return verdicts.select("run_id", "monitor", "as_of", "passed", "findings", "checked", "quarantined")
 
 
 def read_suite_findings(spark: SparkSession, suite_folder: str) -> DataFrame:
@@ -161,14 +195,17 @@ def _run_monitor(run: Run, run_id: str, name: str) -> None:
     spark, monitor = run.spark, MONITORS[name]
     details = partition_path(run.path("details"), run_id=run_id)
     spark.sparkContext.setJobDescription(f"{name} ({run_id})")
-    monitor.job(spark, run.data_dir, replace(run.options, output_dir=details))
+    monitor.job(spark, run.data_dir, replace(run.options, output_dir=details, record_store=run.store_folder))
 
-    schema = f"provider string, {monitor.subject} {monitor.subject_type}, {monitor.reason} string"
-    findings = read_stored(spark, join_path(details, name, "findings"), schema).select(
-        "provider",
-        F.col(monitor.subject).cast("string").alias("subject"),
-        F.col(monitor.reason).alias("reason"),
-    )
+    findings = monitor.in_common_shape(_own_findings(spark, join_path(details, name, "findings")))
     write_table(findings, partition_path(run.path("findings"), run_id=run_id, monitor=name))
     verdict = read_verdict(spark, details, name) | {"findings": findings.count()}
     write_note(spark, _verdict_path(run, run_id, name), verdict)
+
+
+def _own_findings(spark: SparkSession, path: str) -> DataFrame:
+    """A job's findings with all their columns. The provider is text even if it looks like a number."""
+    folders = current_versions(spark, path)
+    stored = folders and parquet_schema(spark, folders[0])
+    schema = StructType([field for field in stored or () if field.name != "provider"]).add("provider", "string")
+    return read_stored(spark, path, schema, by=["provider"])

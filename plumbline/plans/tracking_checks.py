@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.functions.logic import first_label
+from plumbline.functions.logic import all_labels, first_label
 from plumbline.listings.keys import LISTING, keyed
 from plumbline.listings.mirror import SETTLING_TIME, settled_listings
 from plumbline.listings.serving import (
@@ -22,7 +22,14 @@ from plumbline.listings.tracking import (
     stage_latencies,
     tracking_tests,
 )
-from plumbline.operators.summaries import Limits, count_where, for_every, misalignment_gate
+from plumbline.operators.summaries import (
+    Limits,
+    count_where,
+    fold_unremarkable,
+    for_every,
+    misalignment_gate,
+    weigh_where,
+)
 from plumbline.run import DEFAULTS, Options, Run
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -31,10 +38,13 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _QUANTILE_ACCURACY = 1_000
 
 
-def _audit(run: Run, start: datetime | None, end: datetime | None) -> DataFrame:
-    source = settled_listings(
+def _source(run: Run, start: datetime | None, end: datetime | None) -> DataFrame:
+    return settled_listings(
         run.table("mirror_properties"), run.table("providers"), end or run.as_of - SETTLING_TIME, start
     )
+
+
+def _audit(run: Run, source: DataFrame) -> DataFrame:
     return audit_processing(source, run.table("metadata_tracking"), run.table("places"))
 
 
@@ -53,8 +63,8 @@ def mirror_vs_tracking_audit(
     they are a gap in the dictionary rather than in processing.
     """
     run = Run(spark, data_dir, options, "mirror_vs_tracking_audit")
-    outcome = F.col("outcome")
-    return run.report(_audit(run, start, end).where(outcome.isNotNull()), outcome != "unknown_city")
+    source, outcome = _source(run, start, end), F.col("outcome")
+    return run.report(_audit(run, source).where(outcome.isNotNull()), source, outcome != "unknown_city")
 
 
 def tracking_gate(
@@ -70,11 +80,14 @@ def tracking_gate(
     """Decide per provider, and for ``ALL``, whether untracked and broken listings are within limits.
 
     Together they may make up ``max_ratio_pct`` of the listings, and there may be ``max_count`` of
-    each. Writes the result as ``summary``.
+    each. Writes the listings concerned as ``findings`` and the result as ``summary``.
     """
     run = Run(spark, data_dir, options, "tracking_gate")
     outcomes = {name: F.col("outcome") == name for name in ("missing", "unknown_city", "broken")}
-    counts = count_where(_audit(run, start, end), ["provider"], {"source_count": F.lit(True)} | outcomes)
+    audited, offending = _audit(run, _source(run, start, end)), F.col("outcome").isNotNull()
+    listings = run.materialize(fold_unremarkable(audited, ["listing_id", "city"], offending))
+    run.write("findings", listings.where(offending).drop("weight"), by=["provider"])
+    counts = weigh_where(listings, ["provider"], {"source_count": F.lit(True)} | outcomes)
     gate = misalignment_gate(
         for_every(run.roster(), counts, "provider"),
         "provider",
@@ -82,7 +95,7 @@ def tracking_gate(
         capped=["missing", "broken"],
         limits=Limits(max_ratio_pct, max_count),
     )
-    return run.summarize(gate)
+    return run.summarize(gate, "source_count")
 
 
 def primary_flag_check(
@@ -91,7 +104,7 @@ def primary_flag_check(
     """List primary listings that are not served, and duplicate or undecided ones that are live.
 
     Only disclosed documents listed within ``lookback`` count. A primary listing may be served on
-    or off the market.
+    or off the market. Writes the result as ``findings`` and fails on any.
     """
     run = Run(spark, data_dir, options, "primary_flag_check")
     documents = keyed(project_documents(run.table("serving_listings"))).where(
@@ -106,20 +119,21 @@ def primary_flag_check(
             "unknown_live": primary.isNull() & (live > 0),
         }
     )
-    return (
-        current_tracking(run.table("metadata_tracking"))
-        .select(*LISTING, primary)
-        .join(served, LISTING, "left")
-        .fillna(0)
-        .select(*LISTING, outcome.alias("outcome"), live, off)
-        .where(F.col("outcome").isNotNull())
-    )
+    tracked = current_tracking(run.table("metadata_tracking")).select(*LISTING, primary)
+    judged = tracked.join(served, LISTING, "left").fillna(0).select(*LISTING, outcome.alias("outcome"), live, off)
+    return run.report(judged.where(F.col("outcome").isNotNull()), tracked)
 
 
 def stage_order_audit(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
-    """List tracked listings with missing or out-of-order stamps, missing versions or stale times."""
+    """List tracked listings with missing or out-of-order stamps, missing versions or stale times.
+
+    Writes them as ``findings``, with their first fault as ``outcome`` and all as ``reasons``. Fails on any.
+    """
     run = Run(spark, data_dir, options, "stage_order_audit")
-    return audit_stage_order(run.table("metadata_tracking"), run.table("mirror_properties"))
+    audited = audit_stage_order(run.table("metadata_tracking"), run.table("mirror_properties"))
+    faults = all_labels({name: F.col(name) for name in audited.columns if name not in LISTING})
+    findings = audited.withColumns({"outcome": F.get(faults, 0), "reasons": F.array_join(faults, ",")})
+    return run.report(findings, current_tracking(run.table("metadata_tracking"))).select(*audited.columns)
 
 
 def tracking_states(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:

@@ -1,5 +1,6 @@
 """What every job shares: its options, its output folder and its verdict."""
 
+import hashlib
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -10,17 +11,22 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.functions.logic import holds
-from plumbline.functions.times import as_utc, in_window, iso_text, start_of_day
+from plumbline.functions.logic import absent_or_not_in, holds
+from plumbline.functions.times import as_utc, iso_text
+from plumbline.operators.sets import tagged_union
+from plumbline.operators.summaries import TOTAL
 from plumbline.sources.pages import is_decoded, is_rejected, with_disposition
+from plumbline.sources.provider_formats import ProviderFormats
+from plumbline.sources.record_store import RecordStore, decoder
 from plumbline.sources.schemas import SCHEMAS
-from plumbline.sources.sinks import read_folders, write_table
-from plumbline.sources.tables import Source, of_providers, read_table, stream_table
-from plumbline.storage import Scratch, current_versions, fresh_folder, join_path, read_note, write_note
+from plumbline.sources.sinks import read_folders, read_stored, write_table
+from plumbline.sources.tables import Source, of_providers, read_table, stream_table, table_path
+from plumbline.storage import Scratch, current_versions, exists, fresh_folder, join_path, read_note, write_note
 
 log = logging.getLogger("plumbline")
 
 _VERDICT = "verdict"
+_STORE_JOB = "landing_incremental_load"
 
 
 @dataclass(frozen=True)
@@ -35,8 +41,8 @@ class Options:
         output_dir: Each job writes its tables under ``<output_dir>/<job>/``, where a rerun
             supersedes them and a stream resumes. Without it, every run gets a new folder under
             ``spark.checkpoint.dir``.
-        landed_since: Skip the files that landed before this moment's UTC day. A record's own time is
-            known only once its file is parsed, so without this every landed file is read.
+        record_store: The folder of ``landing_incremental_load``, by default the one under ``output_dir``.
+            Jobs read the records stored there and parse only the files that it has not taken yet.
         tables: Input tables, by name, that are not in the data folder: another Parquet path, or a
             DataFrame such as a catalog table, a database or a message stream.
     """
@@ -44,7 +50,7 @@ class Options:
     as_of: datetime = datetime(2024, 1, 31, tzinfo=UTC)
     providers: Sequence[str] = ()
     output_dir: str | None = None
-    landed_since: datetime | None = None
+    record_store: str | None = None
     tables: Mapping[str, Source] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
@@ -66,6 +72,8 @@ class Run:
         self.options = options
         self.job = job
         self.as_of = as_utc(options.as_of)
+        self._tables: dict[str, DataFrame] = {}
+        self.quarantine: DataFrame | None = None
 
     @cached_property
     def folder(self) -> str:
@@ -85,8 +93,33 @@ class Run:
 
     def table(self, name: str, all_providers: bool = False) -> DataFrame:
         """An input table, cut down to the chosen providers unless a lookup has to cross them."""
-        rows = read_table(self.spark, self.data_dir, name, self.options.tables.get(name))
-        return self._recently_landed(rows if all_providers else self.chosen(rows))
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.data_dir, name, self.options.tables.get(name))
+        return self._tables[name] if all_providers else self.chosen(self._tables[name])
+
+    @property
+    def store_folder(self) -> str | None:
+        """Where decoded records are kept, if anywhere."""
+        options = self.options
+        return options.record_store or (options.output_dir and join_path(options.output_dir, _STORE_JOB))
+
+    def record_store(self, folder: str) -> RecordStore:
+        """The store in ``folder`` for this landing table and catalogue.
+
+        Records are decoded under the catalogue's field names and gates, so other ones get a store of their own.
+        """
+        source = self.options.tables.get("landed_files", table_path(self.data_dir, "landed_files"))
+        origin = source.semanticHash() if isinstance(source, DataFrame) else source
+        rules = ProviderFormats(self.table("providers", all_providers=True)).digest()
+        edition = hashlib.sha256(f"{origin} {rules}".encode()).hexdigest()[:16]
+        return RecordStore(self.spark, join_path(folder, f"store-{edition}"))
+
+    def records(self, entity: str, gated: bool = False) -> DataFrame:
+        """An entity's landed records with their rejections, taken from the record store as far as it has them."""
+        files, decode = self.table("landed_files"), decoder(entity, lambda: self.table("providers"), gated)
+        if self.store_folder and exists(self.spark, self.store_folder):
+            return self.chosen(self.record_store(self.store_folder).records(entity, files, decode))
+        return decode(files)
 
     def roster(self) -> DataFrame:
         """The codes of the chosen catalogue providers, including any that sent nothing."""
@@ -99,13 +132,7 @@ class Run:
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """An input table as a stream."""
         rows = stream_table(self.spark, self.data_dir, name, self.options.tables.get(name), files_per_batch)
-        return self._recently_landed(self.chosen(rows))
-
-    def _recently_landed(self, table: DataFrame) -> DataFrame:
-        since = self.options.landed_since
-        if since is None or "landed_at" not in table.columns:
-            return table
-        return table.where(in_window("landed_at", start_of_day(since), closed="left"))
+        return self.chosen(rows)
 
     def pin_settings(self, folder: str, **others: str | None) -> None:
         """Note what resumable work in ``folder`` is about, and refuse to resume it as something else."""
@@ -122,6 +149,14 @@ class Run:
         folder = write_table(df, self.path(name), by)
         return read_folders(self.spark, folder, [folder], df.schema, by)
 
+    def replace_chosen(self, path: str, df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Replace the chosen providers' rows in the table at ``path``, keep all others, and return the former."""
+        if self.options.providers:
+            stored = read_stored(self.spark, path, df.schema, by)
+            df = df.unionByName(stored.where(absent_or_not_in("provider", *self.options.providers)))
+        folder = write_table(df, path, by)
+        return self.chosen(read_folders(self.spark, folder, [folder], df.schema, by))
+
     def materialize(self, df: DataFrame) -> DataFrame:
         """Store an intermediate result that several outputs are made from, outside the output folder."""
         return Scratch(self.spark, self.job).materialize(df)
@@ -132,10 +167,11 @@ class Run:
         """Store a decoder's output and return ``columns`` of the good records that pass ``keep``.
 
         They go to ``disposition=decoded`` in table ``records``. Each unreadable file and rejected
-        row goes to ``disposition=quarantined`` with its reason.
+        row goes to ``disposition=quarantined`` with its reason, and is available as ``quarantine``.
         """
         rows = decoded if keep is None else decoded.where(keep | is_rejected())
         stored = self.write("records", with_disposition(rows, [*columns, *by]), ["disposition", *by])
+        self.quarantine = stored.where(~is_decoded())
         return stored.where(is_decoded()).select(*columns)
 
     def conclude(self, stored: DataFrame, passed: Column, **figures: Column) -> bool:
@@ -152,18 +188,36 @@ class Run:
         return row["passed"]
 
     def report(
-        self, findings: DataFrame, failing: Column | None = None, by: Sequence[str] = ("provider",)
+        self,
+        findings: DataFrame,
+        checked: DataFrame,
+        failing: Column | None = None,
+        by: Sequence[str] = ("provider",),
     ) -> DataFrame:
-        """Write ``findings``; the run fails if there is any, or any for which ``failing`` holds."""
+        """Write ``findings``; the run fails if there is any, or any for which ``failing`` holds.
+
+        It also fails if nothing was ``checked``, since a dead source has no findings either. The verdict
+        counts the findings, the rows checked and the files and rows in quarantine.
+        """
         stored = self.write("findings", findings, by)
-        failures = F.count("*") if failing is None else F.count_if(failing)
-        self.conclude(stored, failures == 0, findings=F.count("*"))
+        parts = {"findings": stored.select(F.lit(True if failing is None else failing).alias("fails"))}
+        parts["checked"] = checked.select()
+        if self.quarantine is not None:
+            parts["quarantined"] = self.quarantine.select()
+        counts = {name: F.count_if(F.col("part") == name) for name in ("findings", "checked", "quarantined")}
+        self.conclude(tagged_union(parts, "part"), (F.count_if("fails") == 0) & (counts["checked"] > 0), **counts)
         return stored
 
-    def summarize(self, summary: DataFrame, passes: Column | str = "passed") -> DataFrame:
-        """Write ``summary``; the run passes if it has rows and ``passes`` holds in all of them."""
+    def summarize(self, summary: DataFrame, checked: str, passes: Column | str = "passed") -> DataFrame:
+        """Write ``summary``; the run passes if it has rows and ``passes`` holds in all of them.
+
+        The verdict totals column ``checked``, apart from any ``ALL`` row, and counts what is in quarantine.
+        """
         stored = self.write("summary", summary)
-        self.conclude(stored, F.bool_and(passes))
+        is_part = F.col("provider") != TOTAL if "provider" in stored.columns else F.lit(True)
+        total = F.coalesce(F.sum(F.when(is_part, F.col(checked))), F.lit(0))
+        quarantined = 0 if self.quarantine is None else self.quarantine.count()
+        self.conclude(stored, F.bool_and(passes), checked=total, quarantined=F.lit(quarantined))
         return stored
 
 

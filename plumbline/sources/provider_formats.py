@@ -20,6 +20,10 @@ class ProviderFormats:
     def __init__(self, providers: DataFrame) -> None:
         self._catalog = catalog_rows(providers, "provider", "field_map", "gates")
 
+    def digest(self) -> str:
+        """A text that changes whenever a name or a rule does."""
+        return repr(sorted(self._catalog, key=lambda row: row["provider"]))
+
     def own_name(self, field: str, fold_case: bool = False) -> Column:
         """The name under which a row's provider sends a standard field."""
         senders = defaultdict(list)

@@ -38,6 +38,11 @@ def partition_path(path: str, **partition: str | int) -> str:
     return join_path(path, *(f"{name}={value}" for name, value in partition.items()))
 
 
+def write_folder(df: DataFrame, folder: str, by: Sequence[str] = ()) -> None:
+    """Write a Parquet table, partitioned by ``by``, into a folder that does not exist yet."""
+    _writer(df, by).parquet(folder)
+
+
 def write_table(df: DataFrame, path: str, by: Sequence[str] = ()) -> str:
     """Write the next version of a Parquet table, partitioned by ``by``, and return its folder.
 
@@ -45,7 +50,7 @@ def write_table(df: DataFrame, path: str, by: Sequence[str] = ()) -> str:
     partition is written in parallel.
     """
     folder = next_version(df.sparkSession, path)
-    _writer(df, by).parquet(folder)
+    write_folder(df, folder, by)
     return folder
 
 
@@ -81,7 +86,7 @@ def append_table(df: DataFrame, path: str, by: Sequence[str] = ()) -> None:
     Spark's append mode would also commit the finished tasks that a killed earlier attempt left in the
     same folder, and so double their rows.
     """
-    _writer(df, by).parquet(next_folder(df.sparkSession, path, "increment"))
+    write_folder(df, next_folder(df.sparkSession, path, "increment"), by)
 
 
 def read_appended(
@@ -91,15 +96,6 @@ def read_appended(
     return read_folders(spark, path, [path] if exists(spark, path) else [], schema, by)
 
 
-def append_new(df: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """Append the rows whose key the table lacks; repeating the call adds nothing.
-
-    ``df`` has one row per key, and the table has one writer.
-    """
-    stored = read_appended(df.sparkSession, path, df.schema)
-    append_table(df.join(stored, list(keys), "left_anti"), path)
-
-
 def write_json_lines(df: DataFrame, path: str, by: Sequence[str]) -> None:
     """Write one JSON object per row under ``by`` folders, with nulls spelled out."""
     _writer(df, by).json(next_version(df.sparkSession, path), ignoreNullFields=False)

@@ -3,9 +3,10 @@
 import posixpath
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from plumbline.operators.sets import union_feeds
 from plumbline.sources.schemas import SCHEMAS, SERVING_LISTINGS
@@ -19,10 +20,15 @@ Source = str | DataFrame
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, source: Source | None = None) -> DataFrame:
-    """Read a table with its declared schema, from ``source`` or else ``<data_dir>/<name>.parquet``."""
+    """Read a table with its declared types, from ``source`` or else ``<data_dir>/<name>.parquet``.
+
+    A declared column or nested field that the source lacks is left out rather than read as null, so a
+    job that uses it fails instead of finding nothing wrong.
+    """
     if isinstance(source, DataFrame):
         return _conformed(source, name)
-    return spark.read.schema(SCHEMAS[name]).parquet(source or _usual_path(data_dir, name))
+    path = source or table_path(data_dir, name)
+    return spark.read.schema(_stored_schema(spark, path, name)).parquet(path)
 
 
 def stream_table(
@@ -35,10 +41,10 @@ def stream_table(
     """:func:`read_table` as a stream of the table's files, oldest first, unless ``source`` is a stream."""
     if isinstance(source, DataFrame):
         return _conformed(source, name)
-    reader = spark.readStream.schema(SCHEMAS[name])
+    path = source or table_path(data_dir, name)
+    reader = spark.readStream.schema(_stored_schema(spark, path, name))
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    path = source or _usual_path(data_dir, name)
     if is_file(spark, path):
         # A stream takes a single file only if it is named by a glob.
         folder, file_name = posixpath.split(path)
@@ -46,12 +52,39 @@ def stream_table(
     return reader.parquet(path)
 
 
-def _usual_path(data_dir: str, name: str) -> str:
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies in a data folder."""
     return join_path(data_dir, f"{name}.parquet")
 
 
 def _conformed(df: DataFrame, name: str) -> DataFrame:
-    return df.to(StructType.fromDDL(SCHEMAS[name]))
+    return df.to(_present(StructType.fromDDL(SCHEMAS[name]), df.schema))
+
+
+def _stored_schema(spark: SparkSession, path: str, name: str) -> StructType:
+    declared = StructType.fromDDL(SCHEMAS[name])
+    return _present(declared, parquet_schema(spark, path) or declared)
+
+
+def parquet_schema(spark: SparkSession, path: str) -> StructType | None:
+    """The columns of a Parquet table; None if it has no file yet."""
+    try:
+        return spark.read.parquet(path).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return None
+
+
+def _present(declared: DataType, actual: DataType) -> DataType:
+    """The declared type, less the fields at any depth that the actual one lacks."""
+    if isinstance(declared, ArrayType) and isinstance(actual, ArrayType):
+        return ArrayType(_present(declared.elementType, actual.elementType))
+    if isinstance(declared, StructType) and isinstance(actual, StructType):
+        found = {field.name.lower(): field.dataType for field in actual}
+        shared = (field for field in declared if field.name in found)
+        return StructType([StructField(each.name, _present(each.dataType, found[each.name])) for each in shared])
+    return declared
 
 
 def of_providers(table: DataFrame, providers: Sequence[str]) -> DataFrame:
@@ -82,8 +115,8 @@ def scan_documents(spark: SparkSession, path: str, schema: str = SERVING_LISTING
 def scan_provider_tables(catalog: DataFrame, read: Callable[[str], DataFrame]) -> DataFrame:
     """Combine one table per catalogue row into a frame that carries ``provider``.
 
-    ``read`` turns a ``market_name`` into that market's table; see :func:`parquet_tables` and
-    :func:`jdbc_tables`. Tables are combined by column name, and a column that one lacks is null.
+    ``read`` turns a ``market_name`` into that market's table; see :func:`parquet_tables`. Tables are
+    combined by column name, and a column that one lacks is null.
     """
     markets = catalog_rows(catalog, "provider", "market_name")
     if not markets:
@@ -97,15 +130,3 @@ def parquet_tables(spark: SparkSession, root: str, schema: str) -> Callable[[str
     """A reader of ``<root>/<market>`` with ``schema``, less its ``provider`` column."""
     declared = StructType([field for field in StructType.fromDDL(schema) if field.name != "provider"])
     return lambda market: spark.read.schema(declared).parquet(join_path(root, market))
-
-
-def jdbc_tables(
-    spark: SparkSession, url: str, table: str, **options: str
-) -> Callable[[str], DataFrame]:
-    """A reader of ``<market>.<table>`` in a database with one schema per market.
-
-    ``options`` go to Spark's JDBC source. Give ``partitionColumn``, ``lowerBound``, ``upperBound``
-    and ``numPartitions``, or each table is read by a single task.
-    """
-    reader = spark.read.format("jdbc").options(url=url, **options)
-    return lambda market: reader.option("dbtable", f"{market}.{table}").load()

@@ -73,10 +73,15 @@ def next_version(spark: SparkSession, path: str) -> str:
     return next_folder(spark, path, _VERSION)
 
 
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The completely written numbered folders that match ``pattern``, by number."""
+    marks = matching_paths(spark, join_path(pattern, _FINISHED))
+    return sorted(map(posixpath.dirname, marks), key=folder_number)
+
+
 def current_versions(spark: SparkSession, pattern: str) -> list[str]:
     """The highest finished version folder under each path that matches ``pattern``."""
-    marks = matching_paths(spark, join_path(pattern, f"{_VERSION}=*", _FINISHED))
-    folders = sorted(map(posixpath.dirname, marks), key=folder_number)
+    folders = finished_folders(spark, join_path(pattern, f"{_VERSION}=*"))
     return list({posixpath.dirname(folder): folder for folder in folders}.values())
 
 

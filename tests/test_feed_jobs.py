@@ -2,18 +2,22 @@
 
 from datetime import UTC, datetime, timedelta
 
+from plumbline.functions.times import iso_text
 from plumbline.plans import feed_audits, feed_checks
 from tests.helpers import bag, rows
 from tests.world import (
     AS_OF,
     NOON,
     contact,
+    event_record,
     fact,
     feed_record,
     json_page,
     landed,
     minutes,
+    photo,
     provider,
+    warehouse_event,
     xml_page,
 )
 
@@ -54,6 +58,8 @@ def test_missing_listings_come_with_every_reason(world):
         "as_of": "2024-01-31T00:00:00Z",
         "passed": False,
         "findings": 5,
+        "checked": 5,
+        "quarantined": 0,
     }
 
     last_hour = world.run(job, lookback=timedelta(hours=1), grace=timedelta(0))
@@ -174,3 +180,163 @@ def test_a_backfill_rerun_replaces_only_its_own_range(world):
     assert rows(world.run(job, start=at(1, 1), end=at(12, 1))) == bag()
     stored = feed_audits.read_history(world.spark, str(world.output_dir / job.__name__))
     assert rows(stored, "listing_id") == bag(("1",), ("2",), ("3",), ("late",))
+
+
+def test_open_houses_that_only_one_side_knows(world):
+    world.add_catalog(provider(field_map=[{"field": "OpenHouseKey", "own_name": "Ref"}]))
+    announced = [("both", "1"), ("sold", "1"), ("new", "1"), ("new", "1"), ("new", ""), ("no key", None), ("", "1")]
+    world.add(
+        "landed_files",
+        json_page(*(event_record(each, Ref=key) for each, key in announced), entity="open_house"),
+        xml_page(["Ref", "ListingId"], ["2", "new"], entity="open_house"),
+    )
+    keys = {"both": 1, "sold": 2, "unannounced": 3, "plain": 4}
+    world.add("fact_listings", *(fact(each, listingkeynumeric=key, is_filter=key == 2) for each, key in keys.items()))
+    world.add("open_houses", *(warehouse_event(key, openhousedate=None) for key in (1, 2, 3, 3, None)))
+    assert rows(world.run(feed_checks.feed_open_houses_vs_warehouse).drop("provider")) == bag(
+        ("sold", "missing", 1), ("new", "missing", 2), ("no key", "missing", 0), ("unannounced", "surplus", 2)
+    )
+
+
+def test_feed_photo_counts_beside_the_warehouses(world):
+    world.add(
+        "landed_files",
+        json_page(
+            feed_record("media", Media=[{}, {}], PhotosCount=9),
+            feed_record("media", PhotosCount=7, ModificationTimestamp="2024-01-30T00:00:00Z"),
+            feed_record("declared", Media=[], PhotosCount=5),
+            feed_record("absent"),
+            feed_record("old", ModificationTimestamp="2024-01-29T23:59:59Z"),
+        ),
+        xml_page(
+            ["MediaKey", "ListingId"], *[["a", "media"]] * 2, ["", "media"], ["a", "absent"], ["a", ""], entity="media"
+        ),
+    )
+    world.add(
+        "fact_listings",
+        fact("media", listingkeynumeric=1, is_filter=True),
+        fact("declared", listingkeynumeric=None),
+        fact("declared", listingkeynumeric=1, modificationtimestamp=None),
+    )
+    world.add(
+        "dim_photos", *[photo(1, mediaurl=None, mediastatus="Deleted")] * 3, photo(None), photo(1, provider="elm")
+    )
+    assert rows(world.run(feed_checks.feed_photos_vs_warehouse).drop("provider")) == bag(
+        ("media", 2, 3, False), ("declared", 5, 0, True), ("absent", 0, 0, True)
+    )
+    assert rows(world.run(feed_checks.feed_media_counts).drop("provider")) == bag(
+        ("media", 3, 1, 3, 2), ("absent", 1, 1, 0, -1)
+    )
+
+
+def test_every_history_record_is_audited(world):
+    world.add_catalog()
+    header = ["ListingId", "County", "Origin", "AskingPrice", "Status", "AddressNumber"]
+    cases = {
+        ("1", "Lake", "Board", "30000", "ACTIVE", "7"): (False, False, False, False, True),
+        ("2", "lake", "Board ", "29999.99", "HOLD", "7"): (True, True, False, True, False),
+        ("3", "", "", "10000", "sold", "7"): (True, True, False, False, False),
+        ("4", "Lake", "Board", "9999.99", "", "7"): (False, False, True, False, False),
+        ("5", "Lake", "Board", "1e6", "RENTED", "7"): (False, False, True, True, False),
+        ("", "Lake", "Board", "50000", "", ""): (False, False, False, False, False),
+    }
+    world.add(
+        "landed_files",
+        xml_page(header, *cases, entity="history"),
+        xml_page(header, next(iter(cases)), entity="history", provider="elm"),
+    )
+    assert rows(world.run(feed_audits.feed_rule_audit).drop("file_path", "listing_id")) == bag(
+        *((number, "oak", *flags) for number, flags in enumerate(cases.values(), 1)),
+        (1, "elm", True, True, False, False, True),
+    )
+
+
+def test_the_gate_counts_every_kind_of_fault_per_provider(world):
+    world.add_catalog(provider(), provider("elm"), provider("silent"))
+    world.add_healthy("fine", with_open_house=True)
+    world.add(
+        "landed_files",
+        landed("{", pull_id=-1, page_no=1),
+        json_page(pull_id=-1, page_no=1, landed_at=AS_OF + minutes(1)),
+        landed("{", landed_at=AS_OF),
+        landed("{", entity="agent"),
+        xml_page(["any"], ["short"]),
+        json_page(event_record("unknown"), entity="open_house"),
+    )
+    job = feed_checks.recent_feed_gate
+    elm_files = [
+        json_page(*(feed_record(each, ListAgentKeyNumeric="7") for each in ("lost", "lost", "bare"))),
+        landed("", file_path="empty", pull_id=-1, page_no=2, landed_at=AS_OF - timedelta(days=1)),
+        landed('{"Message": "Busy"}', file_path="busy", pull_id=-2),
+        json_page(pull_id=-2),
+    ]
+    world.add("landed_files", *(file | {"provider": "elm"} for file in elm_files))
+    world.add("fact_listings", fact("bare", provider="elm", listingkeynumeric=-1))
+    world.add("open_houses", warehouse_event(-1, provider="elm"))
+    assert rows(world.run(job)) == bag(
+        ("oak", 1, 0, 0, 0, 2, 1, 0, 0, True),
+        ("elm", 2, 1, 2, 1, 0, 0, 1, 2, False),
+        ("silent", *[0] * 8, False),
+        ("ALL", 3, 1, 2, 1, 2, 1, 1, 2, False),
+    )
+    assert not world.verdict(job)["passed"]
+    named = world.output(job, "findings/provider=elm").selectExpr(
+        "outcome", "coalesce(listing_id, agent_key, file_path)"
+    )
+    assert rows(named) == bag(
+        ("missing", "lost"),
+        ("no_photos", "lost"),
+        ("no_photos", "bare"),
+        ("orphan_agents", "7"),
+        ("events_surplus", "bare"),
+        ("unread_pages", "empty"),
+        ("unread_pages", "busy"),
+    )
+
+    world.choose(providers=["oak"])
+    world.run(job)
+    assert world.verdict(job)["passed"]
+
+
+def test_backlog_spells_follow_what_each_midnight_could_see(world):
+    def on(day, hour=12, minute=0):
+        return datetime(2024, 1, day, hour, minute, tzinfo=UTC)
+
+    changes = [
+        ("twice", on(20), on(20)),
+        ("twice", on(28), on(28)),
+        ("prompt", on(26), on(26)),
+        *[
+            ("just due", on(29, 23, 50), on(29)),
+            ("in grace", on(29, 23, 51), on(29)),
+            ("at midnight", on(26), on(28, 0)),
+        ],
+        ("chasing", on(26), on(26)),
+        ("chasing", on(27), on(27)),
+        ("too late", on(26), on(31, 0)),
+    ]
+    loads = [
+        ("twice", on(20), on(27, 0)),
+        ("prompt", on(26), on(26, 13)),
+        ("at midnight", on(26), None),
+        ("chasing", on(26), on(27)),
+        ("chasing", on(29), on(29)),
+        ("in grace", None, on(1)),
+    ]
+    pages = [
+        json_page(feed_record(name, ModificationTimestamp=iso_text(at)), landed_at=seen)
+        for name, at, seen in changes * 2
+    ]
+    world.add("landed_files", *pages)
+    world.add("fact_listings", *(fact(name, modificationtimestamp=at, dw_update_time=seen) for name, at, seen in loads))
+    job = feed_checks.warehouse_backlog_history
+    assert rows(world.run(job).drop("provider")) == bag(
+        ("twice", on(25).date(), 3, on(28).date(), "not_in_warehouse"),
+        ("twice", on(29).date(), 3, None, "stale"),
+        ("just due", on(30).date(), 2, None, "not_in_warehouse"),
+        ("in grace", on(31).date(), 1, None, "stale"),
+        ("at midnight", on(29).date(), 3, None, "not_in_warehouse"),
+        ("chasing", on(27).date(), 3, on(30).date(), "not_in_warehouse"),
+    )
+    one_day = world.run(job, first_day=on(21).date(), last_day=on(21).date())
+    assert rows(one_day, "listing_id", "runs") == bag(("twice", 1))

@@ -3,11 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from plumbline.catalog import JOBS
 from plumbline.listings.feeds import is_comparable
 from plumbline.listings.keys import has_key
+from plumbline.listings.tracking import audit_stage_order
 from plumbline.sources.envelopes import envelope_records
 from plumbline.sources.feeds import listing_records
 from plumbline.sources.pages import accepted
@@ -70,7 +72,10 @@ def test_rules_are_judged_before_the_shuffle(world):
 
 def test_latest_rows_are_joined_without_another_shuffle(world):
     with settings(world.spark, AT_SCALE):
-        assert len(shuffled_columns(world.run(JOBS["stage_order_audit"]))) == 2
+        tables = (
+            read_table(world.spark, str(world.data_dir), name) for name in ("metadata_tracking", "mirror_properties")
+        )
+        assert len(shuffled_columns(audit_stage_order(*tables))) == 2
 
 
 def test_a_table_that_is_partitioned_by_listing_is_not_shuffled_again(world):
@@ -82,3 +87,52 @@ def test_a_table_that_is_partitioned_by_listing_is_not_shuffled_again(world):
 @pytest.mark.parametrize("name", ["prediction_curve_faults", "open_house_time_labels"])
 def test_row_wise_jobs_do_not_shuffle(world, name):
     assert shuffled_columns(world.run(JOBS[name])) == []
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """Every frame that is written as Parquet during the test."""
+    frames, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(
+        DataFrameWriter, "parquet", lambda writer, path: frames.append(writer._df) or write(writer, path)
+    )
+    return frames
+
+
+@pytest.mark.parametrize(
+    "name, table",
+    [
+        ("contact_enrichment", "mirror_properties"),
+        ("description_attribution", "mirror_properties"),
+        ("warehouse_vs_serving_contacts", "fact_listings"),
+        ("neighborhood_assignment", "fact_listings"),
+    ],
+)
+def test_salted_lookups_scan_the_listings_once(world, written, name, table):
+    world.add_catalog()
+    world.add_healthy("1")
+    with settings(world.spark, AT_SCALE | IN_FULL):
+        result = world.run(JOBS[name])
+        assert sum(plan(each).count(f"/{table}.parquet") for each in (*written, result)) == 1
+
+
+@pytest.mark.parametrize(
+    "name", ["landing_incremental_load", "raw_envelope_ingest", "feed_precedence_merge", "recent_feed_gate"]
+)
+def test_no_shuffle_carries_a_payload(world, written, name):
+    world.add_catalog()
+    with settings(world.spark, AT_SCALE):
+        for listing_id in "12":
+            world.add_healthy(listing_id)
+            world.run(JOBS[name])
+        shuffles = [columns for each in written for columns in shuffled_columns(each)]
+    assert shuffles and not any("payload" in columns for columns in shuffles)
+
+
+def test_facts_are_cut_to_the_changed_listings_before_they_are_shuffled(world, written):
+    world.add_healthy("1")
+    world.run(JOBS["recent_feed_vs_warehouse"])
+    above_the_scan = plan(written[-1]).rpartition("Exchange hashpartitioning(provider")[0].partition(
+        "WindowGroupLimit"
+    )[2]
+    assert re.search(r"Exchange hashpartitioning.*Filter \(wanted#\d+ OR", above_the_scan, re.DOTALL)

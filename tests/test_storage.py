@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from plumbline.sources.batches import BatchTable, UpsertTable
 from plumbline.sources.sinks import (
-    append_new,
+    append_table,
     partition_path,
     read_appended,
     read_stored,
@@ -61,20 +61,13 @@ def test_a_partition_name_cannot_leave_its_table(name):
         partition_path("findings", run_id=name)
 
 
-def test_appending_again_adds_only_new_keys(spark, tmp_path):
-    path = str(tmp_path / "alerts")
-    for data in ([("a", 1)], [("a", 9), ("b", 2)], [("b", 2)]):
-        append_new(frame(spark, SCHEMA, data), path, ["key"])
-    assert rows(read_appended(spark, path, SCHEMA)) == bag(("a", 1), ("b", 2))
-
-
 def test_what_a_killed_append_left_behind_is_not_committed_by_the_next(spark, tmp_path):
     alerts = frame(spark, SCHEMA, [("a", 1)])
-    append_new(alerts.limit(0), str(tmp_path), ["key"])
+    append_table(alerts.limit(0), str(tmp_path))
     (finished,) = tmp_path.rglob("_SUCCESS")
     alerts.write.parquet(str(finished.parent / "_temporary" / "0" / "task_1_0000_m_000000"))
 
-    append_new(alerts, str(tmp_path), ["key"])
+    append_table(alerts, str(tmp_path))
     assert rows(read_appended(spark, str(tmp_path), SCHEMA)) == bag(("a", 1))
 
 

@@ -1,6 +1,6 @@
 """Warehouse, mirror and portal against the serving store, on hand-worked cases."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
@@ -218,6 +218,14 @@ def test_photo_totals_count_only_listings_of_both_stores(world):
     world.add("mirror_properties", mirror_row("old", photos=["a"]), mirror_row("new", photos=list("abcd")))
     world.add("serving_listings", document("old", updated_at=0), document("new", updated_at=2**40))
     world.run(mirror_checks.mirror_photo_drift)
-    assert rows(world.output(mirror_checks.mirror_photo_drift, "summary")) == bag(("oak", 1, 8, 9, False))
-    spot_check = world.run(mirror_checks.photo_spot_check, per_provider=3)
-    assert rows(spot_check) == bag(("oak", "new", 1, 4, 3, "missing", False))
+    assert rows(world.output(mirror_checks.mirror_photo_drift, "summary")) == bag(("oak", 4, 1, 8, 9, False))
+    spot_check = world.run(mirror_checks.photo_spot_check)
+    assert rows(spot_check) == bag(("oak", "new", 4, 3, "missing", False))
+
+
+def test_the_spot_check_judges_every_listing_of_its_window(world):
+    world.add_catalog()
+    start = int((AS_OF - timedelta(days=1)).timestamp())
+    world.add("mirror_properties", *(mirror_row(str(number), photos=list("abcd")) for number in range(-1, 600)))
+    world.add("serving_listings", *(document(str(number), updated_at=start + number) for number in range(-1, 600)))
+    assert world.run(mirror_checks.photo_spot_check).count() == 600

@@ -6,12 +6,29 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from plumbline import Options, cli
 from plumbline.catalog import JOBS
 from plumbline.plans import suite
 from tests.helpers import bag, rows
-from tests.world import NOON, World, document, fact
+from tests.world import (
+    NOON,
+    World,
+    document,
+    envelope,
+    fact,
+    feed_record,
+    json_page,
+    landed,
+    mirror_row,
+    portal_file,
+    raw_file,
+    stage_row,
+    tracking_row,
+    xml_page,
+)
 
 PAIR = ["warehouse_vs_serving_listings", "prediction_coverage"]
 
@@ -23,6 +40,9 @@ def stored_findings(world):
 def test_every_monitor_passes_when_all_stores_agree(world):
     world.add_catalog()
     world.add_healthy("1", "2")
+    world.add_healthy("3", with_open_house=True)
+    history = xml_page(["County", "Origin", "AskingPrice"], ["Lake", "Board", "500000"], entity="history")
+    world.add("landed_files", history)
     verdicts = world.run(suite.monitor_suite_run, monitors=["all"], parallel=6)
     assert rows(verdicts, "monitor", "passed", "findings") == bag(
         *((name, True, 0) for name in suite.MONITORS)
@@ -30,6 +50,59 @@ def test_every_monitor_passes_when_all_stores_agree(world):
     assert world.verdict(suite.monitor_suite_run)["passed"]
 
 
+def test_no_monitor_passes_on_dead_input(world):
+    world.add_catalog()
+    world.add("landed_files", landed('{"Message": "Busy"}'), landed('[{"data": {', "raw"))
+    verdicts = world.run(suite.monitor_suite_run, monitors=["all"], parallel=6)
+    assert rows(verdicts.where("passed"), "monitor") == bag(("agent_roster_check",))
+    readers = verdicts.where(F.col("monitor").isin("recent_feed_vs_warehouse", "recent_feed_gate", "stage_chain_check"))
+    assert rows(readers, "checked", "quarantined") == bag(*[(0, 1)] * 3)
+
+
+def test_findings_say_what_is_wrong_and_where(world):
+    world.add_catalog()
+    world.add(
+        "landed_files",
+        json_page(feed_record("held", PhotosCount=4, ListAgentKeyNumeric="77")),
+        landed("{", file_path="cut.json"),
+        raw_file(envelope("moved")),
+        portal_file("unseen,Oak,House,1 Main St,Springvale,90001,3"),
+    )
+    world.add("fact_listings", fact("held", is_duplicated=True, zipcode=None))
+    world.add("mirror_properties", mirror_row("untracked"))
+    world.add("metadata_tracking", tracking_row("unserved", mapper_timestamp=None, enrichment_version=None))
+    world.add("stage_records", stage_row("moved", "mapped", city="Elsewhere"))
+    wanted = bag(
+        ("recent_feed_vs_warehouse", "held", "missing", "duplicated,zip", None, None, None, None),
+        ("feed_photos_vs_warehouse", "held", "no_photos", None, None, "4", "0", None),
+        ("feed_orphan_agents", "77", "unknown_agent", None, None, None, None, None),
+        ("quarantine_report", "cut.json", "malformed", None, None, None, None, None),
+        ("portal_coverage_report", "unseen", "missing", None, None, None, None, "county:Lake"),
+        ("tracking_gate", "untracked", "missing", None, None, None, None, None),
+        ("primary_flag_check", "unserved", "primary_not_served", None, None, None, None, None),
+        ("stage_order_audit", "unserved", "null_stamp", "null_stamp,null_version", None, None, None, None),
+        ("mapped_stage_check", "moved", "city", None, "city", "Springvale", "Elsewhere", None),
+    )
+    verdicts = world.run(suite.monitor_suite_run, monitors=[row[0] for row in wanted])
+    assert rows(verdicts, "passed", "findings") == bag(*[(False, 1)] * len(wanted))
+    assert rows(stored_findings(world).drop("run_id", "provider", "details")) == wanted
+
+
+def test_an_input_that_lacks_a_column_in_use_is_refused(world, tmp_path):
+    world.add_catalog()
+    mirror, documents = (
+        world.spark.read.parquet(str(world.data_dir / f"{name}.parquet"))
+        for name in ("mirror_properties", "serving_listings")
+    )
+    mirror.withColumnRenamed("property_id", "id").write.parquet(str(tmp_path / "renamed"))
+    lacking = documents.withColumn("site", F.col("site").dropFields("zip_code"))
+    world.choose(tables={"mirror_properties": str(tmp_path / "renamed"), "serving_listings": lacking})
+    for name in ("mirror_vs_tracking_audit", "zip_coverage_check"):
+        with pytest.raises(AnalysisException, match="UNRESOLVED_COLUMN"):
+            world.run(JOBS[name])
+    assert world.run(JOBS["serving_modes"]).count() == 0
+
+
 def test_a_stopped_run_resumes_with_the_unfinished_monitors(world, monkeypatch):
     def crash(*_):
         raise OSError("made-up outage")
@@ -46,7 +119,9 @@ def test_a_stopped_run_resumes_with_the_unfinished_monitors(world, monkeypatch):
     assert rows(verdicts, "run_id", "monitor", "passed", "findings") == bag(
         ("007", PAIR[0], False, 1), ("007", PAIR[1], True, 0)
     )
-    assert rows(stored_findings(world)) == bag(("007", PAIR[0], "oak", "extra", "surplus"))
+    assert rows(stored_findings(world), "run_id", "monitor", "provider", "subject", "reason", "actual") == bag(
+        ("007", PAIR[0], "oak", "extra", "surplus", "ACTIVE")
+    )
     assert world.verdict(suite.monitor_suite_run)["failed_monitors"] == 1
 
     world.choose(as_of=NOON)
@@ -72,7 +147,7 @@ def test_tables_can_come_from_elsewhere(world, tmp_path):
     world.choose(
         tables={
             "serving_listings": str(other.data_dir / "serving_listings.parquet"),
-            "fact_listings": facts.withColumnRenamed("dw_update_time", "listing_id"),
+            "fact_listings": facts.withColumnRenamed("rawjson", "listing_id"),
         }
     )
     findings = world.run(JOBS["warehouse_vs_serving_listings"])
@@ -113,6 +188,8 @@ def test_job_parameters_become_typed_flags():
     assert (stream.every, stream.input_ends, stream.files_per_batch) == (timedelta(seconds=90), False, 5)
     assert parse("tracking_gate", "--start", "2024-01-02T03:04").start == datetime(2024, 1, 2, 3, 4)
     assert parse("findings_store", "--days-back", "2", "1").days_back == [2, 1]
+    [rule] = parse("eligibility_extra_rules", "--rules", "oak:subtype:row house|a:b").rules
+    assert (rule.provider, rule.kind, rule.values) == ("oak", "subtype", ["row house", "a:b"])
     assert parse("city_hygiene", "--tables", "places=/a=b").tables == [("places", "/a=b")]
     with pytest.raises(SystemExit):
         parse("recent_feed_report", "--grace", "soon")

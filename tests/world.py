@@ -29,6 +29,7 @@ Row = dict[str, Any]
 AS_OF = Options().as_of
 NOON = datetime(2024, 1, 30, 12, tzinfo=UTC)
 NOON_TEXT = "2024-01-30T12:00:00Z"
+EVENT_MILLIS = 1_706_994_000_000
 PRICE = Decimal("500000.00")
 PORTAL_HEADER = "MLS#,SOURCE,PROPERTY TYPE,ADDRESS,CITY,ZIP OR POSTAL CODE,DAYS ON MARKET"
 
@@ -83,7 +84,7 @@ class World:
         self.add("providers", *(providers or [provider()]))
         self.add("places", place(1), place(2, kind="zip", place_name="90001"))
 
-    def add_healthy(self, *ids: str) -> None:
+    def add_healthy(self, *ids: str, with_open_house: bool = False) -> None:
         """Put listings of provider ``oak`` into every store, all in agreement."""
         self.add(
             "landed_files",
@@ -97,8 +98,15 @@ class World:
         facts = [fact(each) for each in ids]
         self.add("fact_listings", *facts)
         self.add("dim_photos", *(photo(row["listingkeynumeric"]) for row in facts for _ in range(3)))
-        self.add("serving_listings", *map(document, ids))
         self.add("offer_predictions", *(prediction(f"ext-{each}") for each in ids))
+        advertised = {}
+        if with_open_house:
+            self.add("landed_files", json_page(*map(event_record, ids), entity="open_house"))
+            self.add("open_houses", *map(open_house, ids))
+            self.add("open_houses", *(warehouse_event(row["listingkeynumeric"]) for row in facts))
+            served = {"start_ms": EVENT_MILLIS, "time_label": "1:00-4:00PM"}
+            advertised = {"has_open_house": True, "open_house": [served]}
+        self.add("serving_listings", *(document(each, **advertised) for each in ids))
 
 
 _STORED = ("mapped", "normalized", "staging")
@@ -206,6 +214,17 @@ def open_house(listing_id: str, **changes: Any) -> Row:
     return {"store": "mirror", "provider": "oak", "mlnumber": f"#{listing_id}"} | days | changes
 
 
+def warehouse_event(key: int | None, **changes: Any) -> Row:
+    times = {"openhousedate": NOON.date(), "openhousestarttime": NOON, "openhouseendtime": NOON}
+    return {"store": "warehouse", "provider": "oak", "listingkeynumeric": key} | times | changes
+
+
+def event_record(listing_id: str | None, key: str | None = "E1", **changes: Any) -> Row:
+    """A feed record of the same open house as :func:`open_house`; it starts at :data:`EVENT_MILLIS`."""
+    times = {"OpenHouseStartTime": "2024-02-03T21:00:00Z", "OpenHouseEndTime": "2024-02-04T00:00:00Z"}
+    return {"ListingId": listing_id, "OpenHouseKey": key} | times | changes
+
+
 def tracking_row(listing_id: str, **changes: Any) -> Row:
     stamps = {f"{stage}_timestamp": NOON + minutes(step) for step, stage in enumerate(STAGES)}
     versions = {f"{stage}_version": "1" for stage in ("normalizer", "enrichment", "basic_filter")}
