@@ -229,7 +229,9 @@ def embedding_groups(
 
 def _links(distinct: DataFrame, search: _Search, block_rows: int, scratch: Scratch) -> DataFrame:
     """Rows of ``vec_id``, ``links`` and ``hub``, one for each tile in which a vector has links."""
-    dealt = distinct.select("vec_id", "dimensions", "signs", "factors", F.posexplode("buckets").alias("table", "bucket"))
+    dealt = distinct.select(
+        "vec_id", "dimensions", "signs", "factors", F.posexplode("buckets").alias("table", "bucket")
+    )
     blocks = F.ceil(F.count("*") / block_rows).cast("int").alias("blocks")
     crowded = scratch.materialize(dealt.groupBy(*_BUCKET).agg(blocks).where(F.col("blocks") > 1))
     n_blocks = F.coalesce("blocks", F.lit(1))

@@ -23,7 +23,6 @@ from plumbline.llm.words import (
     ASCII_SPACE,
     WordMemo,
     as_lists,
-    as_strings,
     code_points,
     offsets_of,
     string_parts,

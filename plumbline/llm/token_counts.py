@@ -115,7 +115,7 @@ def _require_byte_level_bpe(config: dict) -> None:
         model["type"] != "BPE"
         or any(map(model.get, extras))
         or config["normalizer"]
-        or (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) != ("ByteLevel", True, False)
+        or [splitter.get(key) for key in ("type", "use_regex", "add_prefix_space")] != ["ByteLevel", True, False]
         or not plain_specials
     ):
         raise ValueError("prefix counts need a plain byte-level BPE tokenizer with bracketed special tokens")

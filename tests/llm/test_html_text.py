@@ -27,7 +27,8 @@ LAYOUTS = {
         <section id="comments"><h2>Comments</h2><article><p>{CHATTER}</p></article></section></main>
         <form><p>{CHATTER}</p><button>Send</button></form><footer><p>{CHATTER}</footer>""",
     "class names": f"""<div class="cookieBanner">{CHATTER}</div><div id="top-menu"><ul>{LINKS}</ul></div>
-        <div class="page has-sidebar"><div class="post-content">{BODY}</div><div class="sidebar"><p>{CHATTER}</div></div>
+        <div class="page has-sidebar"><div class="post-content">{BODY}</div>
+        <div class="sidebar"><p>{CHATTER}</div></div>
         <div class="comment"><div class="content"><p>{CHATTER}</div></div>""",
     "no hints": f"""<div class="a1"><ul>{LINKS}</ul></div><div class="b2">Buy more things today.</div>
         <div class="c3">{BODY}</div><div class="d4"><p>&copy; Some site. All rights reserved.</p></div>""",
@@ -36,7 +37,7 @@ LAYOUTS = {
     "advert in the article": "<article>"
     + BODY.replace("<p>Short.</p>", f'<div class="ad">{CHATTER}</div><p>Short.</p><aside>{CHATTER}</aside>')
     + f'<div style="display: none">{CHATTER}</div><p hidden>Unseen</p><ul>{LINKS}</ul></article>',
-    "title in a header": f"<article>{BODY.replace('<h1>', '<header><h1>').replace('</h1>', '</h1></header>')}</article>",
+    "title in a header": "<article><header>" + BODY.replace("</h1>", "</h1></header>"),
 }
 
 

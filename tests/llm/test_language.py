@@ -37,7 +37,9 @@ def test_marginals_equal_a_sum_over_all_labellings():
     labels, followers = np.zeros_like(potentials), np.zeros_like(transitions)
     for places in np.split(np.arange(lengths.sum()), lengths.cumsum()[:-1]):
         paths = [list(path) for path in product(range(3), repeat=len(places))]
-        weights = np.array([potentials[places, path].prod() * transitions[path[:-1], path[1:]].prod() for path in paths])
+        weights = np.array(
+            [potentials[places, path].prod() * transitions[path[:-1], path[1:]].prod() for path in paths]
+        )
         for path, share in zip(paths, weights / weights.sum(), strict=True):
             labels[places, path] += share
             for pair in pairwise(path):
@@ -100,7 +102,9 @@ def test_training_on_next_to_nothing(spark, training, wanted):
 
 def test_the_filter_keeps_clear_texts_of_the_wanted_languages(spark, model, unseen):
     english, german = (" ".join(unseen[lang][:40]) for lang in ("en", "de"))
-    given = [(1, english, None), (1, english, None), (None, german, "en"), (3, f"{english} {german}", "en"), (4, None, "en")]
+    given = [
+        (1, english, None), (1, english, None), (None, german, "en"), (3, f"{english} {german}", "en"), (4, None, "en")
+    ]
     docs = with_clutter(frame(spark, LABELLED, given), "score", "lang_pred", "doc")
     assert filter_languages(docs, model).columns == docs.columns
     assert rows(filter_languages(docs, model), "doc_id", "score") == bag(*[(1, "clutter")] * 2, (None, "clutter"))

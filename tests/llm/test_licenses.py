@@ -34,7 +34,9 @@ def plain_search(text: str | None) -> tuple:
 
 
 def test_mentions_match_a_plain_search(spark, samples, tmp_path):
-    tricky = ["CC_BY cc cc by", "ALL\nRIGHTS,reserved", "all rights reservedé", "rights reserved", "by cc", "cc by " * 999]
+    tricky = [
+        "CC_BY cc cc by", "ALL\nRIGHTS,reserved", "all rights reservedé", "rights reserved", "by cc", "cc by " * 999
+    ]
     texts = [*(row["text"] for row in sample_rows(samples)), *ODD_TEXTS, *garbled(100), *tricky]
     pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), tmp_path / "documents.parquet")
     result = license_scan(spark, str(tmp_path))

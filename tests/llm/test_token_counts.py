@@ -64,7 +64,12 @@ def test_budgets_and_truncation_come_from_the_table(spark, count):
         return max(end for end in range(len(text or "") + 1) if count((text or "")[:end]) <= budget)
 
     assert ordered(answers, "n_tokens", "fitting_chars", "cut", "five") == [
-        (count(text), [0, longest(text, 2), longest(text, 99)], text and text[: longest(text, 2)], count(text and text[:5]))
+        (
+            count(text),
+            [0, longest(text, 2), longest(text, 99)],
+            text and text[: longest(text, 2)],
+            count(text and text[:5]),
+        )
         for text in texts
     ]
 
