@@ -22,7 +22,8 @@ _CLOSES["tr"] = ("td", "th", "tr")
 
 # Tags, and words in a class, id or role, that pages commonly give their main content and their furniture.
 _MAIN_TAGS = frozenset("article main".split())
-_MAIN_WORDS = frozenset("article content entry main post story".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_MAIN_WORDS = frozenset("content main".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer form header label menu nav".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
@@ -43,7 +44,7 @@ _MARKUP = re.compile(
 )
 _RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_TELLING_ATTRIBUTE = re.compile("class|id|role|style|itemprop", re.IGNORECASE)
+_TELLING_ATTRIBUTE = re.compile("class|hidden|id|itemprop|role|style", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
@@ -54,11 +55,13 @@ class Element:
     """An element, with what it and its ancestors say about the text inside."""
 
     tag: str
+    attributes: str = ""
     parent: "Element | None" = None
     depth: int = 0
     in_main: bool = False
     in_link: bool = False
     hidden: bool = False
+    article: "Element | None" = None
     furniture: "Element | None" = None
     holds_main: bool = False
 
@@ -68,6 +71,16 @@ class Element:
         return self.furniture is not None and not self.furniture.holds_main
 
 
+class _Hints(NamedTuple):
+    """What an element's tag and attributes call it. An ``article`` is also ``main``, a ``header`` also furniture."""
+
+    article: bool = False
+    main: bool = False
+    header: bool = False
+    furniture: bool = False
+    hidden: bool = False
+
+
 class Block(NamedTuple):
     """A run of text between block-level tags, with its characters inside links and its element."""
 
@@ -138,19 +151,29 @@ class _Page:
                     self.close(sibling)
         if tag in _VOID or (tag in _NOT_PROSE and attributes.endswith("/")):
             return
-        main, furniture, hidden = _hints(tag, attributes if _TELLING_ATTRIBUTE.search(attributes) else "")
-        parent = self._current
-        in_link = parent.in_link or (tag == "a" and "href" in attributes.lower())
-        element = Element(tag, parent, parent.depth + 1, parent.in_main or main, in_link, parent.hidden or hidden)
-        own_header = tag == "header" and self._open["article"]
-        element.furniture = element if furniture and not own_header else parent.furniture
-        opens_article = tag == "h1" and parent.in_main and not self._titled
-        if parent.furniture and (tag == "main" or opens_article):
-            parent.furniture.holds_main = True
-        self._titled |= opens_article
-        self._current = element
+        parent, hints = self._current, _hints(tag, attributes if _TELLING_ATTRIBUTE.search(attributes) else "")
+        self._current = element = Element(
+            tag,
+            attributes,
+            parent,
+            parent.depth + 1,
+            in_main=parent.in_main or hints.main,
+            in_link=parent.in_link or (tag == "a" and "href" in attributes.lower()),
+            hidden=parent.hidden or hints.hidden,
+        )
+        element.article = element if hints.article else parent.article
+        heads_article = hints.header and element.article is not None
+        element.furniture = element if hints.furniture and not heads_article else parent.furniture
         self._open[tag] += 1
 
+        # Whatever encloses <main> or the first article's title wraps the page, whichever name it goes by.
+        is_title = tag == "h1" and parent.article is not None and not self._titled
+        self._titled |= is_title
+        wrapper = parent.furniture if tag == "main" or is_title else None
+        while wrapper and not wrapper.holds_main:
+            wrapper.holds_main = True
+            wrapper = wrapper.parent.furniture
+
     def close(self, tag: str) -> None:
         if tag not in _INLINE:
             self.end_block()
@@ -162,10 +185,9 @@ class _Page:
 
 
 @lru_cache(maxsize=1024)
-def _hints(tag: str, attributes: str) -> tuple[bool, bool, bool]:
-    """Whether an element calls itself main content, calls itself furniture, and is not shown as prose."""
+def _hints(tag: str, attributes: str) -> _Hints:
     if tag in ("html", "body"):
-        return False, False, False
+        return _Hints()
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     words = set()
     for name in " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split():
@@ -174,5 +196,8 @@ def _hints(tag: str, attributes: str) -> tuple[bool, bool, bool]:
                 break
             words.add(word)
     hidden = tag in _NOT_PROSE or "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    furniture = tag in _FURNITURE_TAGS or (tag != "main" and tag not in _INLINE and bool(words & _FURNITURE_WORDS))
-    return not furniture and (tag in _MAIN_TAGS or bool(words & _MAIN_WORDS)), furniture, hidden
+    if tag in _INLINE:
+        return _Hints(hidden=hidden)
+    furniture = set() if tag == "main" else (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS)
+    article = tag in _MAIN_TAGS or bool(words & _ARTICLE_WORDS)
+    return _Hints(article, article or bool(words & _MAIN_WORDS), furniture == {"header"}, bool(furniture), hidden)

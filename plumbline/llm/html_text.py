@@ -41,6 +41,7 @@ _FARTHEST = 8
 
 _CAPACITY_PER_LOG_ODDS = 20
 _TYPICAL_CHARS = 80
+_TWIN_SHARE = 0.3
 _SENTENCE_ENDS = tuple(".!?…。！？\"”'’)")
 
 # How firmly training holds on to the prior. Marked-up pages are a biased sample of all pages.
@@ -65,15 +66,28 @@ def _shape_features(blocks: Sequence[Block]) -> list[tuple[float, ...]]:
     ]
 
 
-def _in_densest(blocks: Sequence[Block]) -> list[bool]:
-    """Whether each block lies under the element whose children and grandchildren hold the most prose."""
+def _densest(blocks: Sequence[Block]) -> Element | None:
+    """The element whose children and grandchildren hold the most prose.
+
+    It is widened to the article that it lies in or, if a twin of it carries on the prose, to their parent.
+    """
     prose: Counter[Element] = Counter()
     for text, link_chars, element in blocks:
         if not element.in_furniture and element.parent:
             prose[element.parent] += len(text) - link_chars
             if element.parent.parent:
                 prose[element.parent.parent] += (len(text) - link_chars) / 2
-    verdicts: dict[Element | None, bool] = {None: False, max(prose, key=prose.get, default=None): True}
+    best = max(prose, key=prose.get, default=None)
+    if best is None or best.article:
+        return best and best.article
+    alike = [
+        each for each in prose if (each.parent, each.tag, each.attributes) == (best.parent, best.tag, best.attributes)
+    ]
+    return best.parent if sum(map(prose.get, alike)) >= (1 + _TWIN_SHARE) * prose[best] > 0 else best
+
+
+def _in_densest(blocks: Sequence[Block]) -> list[bool]:
+    verdicts: dict[Element | None, bool] = {None: False, _densest(blocks): True}
     for block in blocks:
         trail, element = [], block.element
         while element not in verdicts:

@@ -17,7 +17,7 @@ UNKNOWN = WORD_START
 _MULTIPLIER = 0xD6E8FEB86659FD93
 _NO_SYMBOL = 0x110000
 
-# Longer words are rare, so they are padded to a power of two and share their steps.
+# Longer words are rare, so those between two powers of two are padded and share their steps.
 _EXACT_WIDTHS = 16
 
 # Matches are found for at most so many cells and columns at a time, which bounds memory.
@@ -140,7 +140,8 @@ def _equal_widths(lengths: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     for width in np.unique(widths[widths > 0]).tolist():
         words, at_once = np.flatnonzero(widths == width), max(_CELLS // min(width, _COLUMNS), 1)
         for first in range(0, len(words), at_once):
-            yield width, words[first : first + at_once]
+            some = words[first : first + at_once]
+            yield lengths[some].max(), some
 
 
 def _index_suffixes(pieces: Mapping[int, str]) -> Iterator[_Suffixes]:

@@ -1,8 +1,8 @@
 """Finding licence notices with a positional index of their rarest words.
 
-The index posts the highest-IDF words of every key phrase with their positions. A text's indexed words
-are looked up; where two postings agree on the phrase's start, the template is a candidate, and it
-matches if all its key phrases are really there.
+The index posts the highest-IDF words of each template's first key phrase with their positions. A text's
+indexed words are looked up; where the postings agree on the phrase's start, the template is a candidate,
+and it matches if all its key phrases are really there.
 """
 
 import math

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from plumbline.storage import create_file, fresh_folder, join_path
+from plumbline.storage import create_file, fresh_folder
 
 ColumnWork = Callable[[pa.Array], Sequence[pa.Array | np.ndarray | list]]
 
@@ -76,7 +76,7 @@ def supply_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for module in sorted(_PACKAGE.rglob("*.py")):
             archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    path = join_path(fresh_folder(spark, "code"), "plumbline-workers.zip")
+    path = fresh_folder(spark, _PACKAGE.name) + ".zip"
     create_file(spark, path, content.getvalue())
     context.addPyFile(path)
     _supplied.add(context)

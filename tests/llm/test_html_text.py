@@ -37,6 +37,18 @@ LAYOUTS = {
     "advert in the article": "<article>"
     + BODY.replace("<p>Short.</p>", f'<div class="ad">{CHATTER}</div><p>Short.</p><aside>{CHATTER}</aside>')
     + f'<div style="display: none">{CHATTER}</div><p hidden>Unseen</p><ul>{LINKS}</ul></article>',
+    "site name in a content box": f"""<header><div class="content"><h1>Site</h1><p>{CHATTER}</div></header>
+        <div class="post"><div class="post-header">{BODY.replace("</h1>", "</h1></div>")}</div>""",
+    "misleading wrappers": f"""<form><div class="sidebar-right"><article class="comments-open">{BODY}</article>
+        <div class="sidebar"><article><h1>Teaser</h1><p>{CHATTER}</article></div></div></form>""",
+    "sections without hints": f"""<div><ul>{LINKS}</ul></div><div><h1>{ARTICLE[0]}</h1>
+        <section><p>{ARTICLE[1]}<p>{ARTICLE[2]}</section><section><p>{ARTICLE[3]}<p>{ARTICLE[4]}</section></div>
+        <div>Terms of use</div>""",
+    "bare body": f"<nav>{LINKS}</nav>{BODY}<footer>{CHATTER}</footer>",
+    "lists and quotes": f"""<main><h2>{ARTICLE[0]}</h2><div>{ARTICLE[1]}</div><ul><li>{ARTICLE[2]}</ul>
+        <blockquote><p>{ARTICLE[3]}</blockquote><table><tr><td>{ARTICLE[4]}</table></main>""",
+    "heading beside the body": f"""<article><h2>{ARTICLE[0]}</h2>
+        <div class="text">{BODY.partition("</h1>")[2]}</div></article>""",
     "title in a header": "<article><header>" + BODY.replace("</h1>", "</h1></header>"),
 }
 
