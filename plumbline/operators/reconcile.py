@@ -146,7 +146,8 @@ def reconcile_multisets(
     ``same`` and ``incomplete`` (a source row has a null value).
 
     Both sides are counted per value, and only the target's values are looked up in the source. The work
-    therefore stays linear even if many parents share a link that has many rows.
+    therefore stays linear even if many parents share a link that has many rows, and parents without
+    rows on either side drop out at their first join.
     """
 
     def tally(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
@@ -157,20 +158,20 @@ def reconcile_multisets(
         F.sum("_wanted").alias("source_rows"),
         F.bool_or(any_of(F.col("_value")[name].isNull() for name in values)).alias("incomplete"),
     )
-    identity = list(dict.fromkeys([*keys, *link]))
-    found = parents.select(*identity).join(tally(target, keys, "_found"), list(keys), "full")
+    linked = parents.select(*dict.fromkeys([*keys, *link]))
+    found = tally(target, keys, "_found").join(linked, list(keys), "left")
     compared = (
         lookup(found, wanted, [*link, "_value"], spread_by=keys)
-        .groupBy(*identity)
+        .groupBy(*keys)
         .agg(
             F.sum("_found").alias("target_rows"),
             F.bool_and(F.col("_found").eqNullSafe(F.col("_wanted"))).alias("_agree"),
         )
     )
-    same = F.col("_agree") & (F.col("source_rows") == F.col("target_rows"))
+    same = holds("_agree") & (F.col("source_rows") == F.col("target_rows"))
     return (
-        lookup(compared, totals, link, spread_by=keys)
-        .dropna("all", subset=["source_rows", "target_rows"])
+        lookup(linked, totals, link, "inner", spread_by=keys)
+        .join(compared, list(keys), "full")
         .fillna(0, ["source_rows", "target_rows"])
         .select(
             *keys, "source_rows", "target_rows", same.alias("same"), holds("incomplete").alias("incomplete")
