@@ -81,7 +81,7 @@ def filter_languages(
     model: LanguageModel,
     *,
     languages: Collection[str] | None = None,
-    min_score: float = 0.65,
+    min_score: float = 0.5,
     text_col: str = "text",
 ) -> DataFrame:
     """The rows in which one of ``languages`` (by default all that the model knows) has a share of at least

@@ -90,16 +90,16 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of ``docs`` lies in the packed sequences, with a checksum in place of its ids."""
+def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of ``docs`` that are to be packed, each with its ``ids`` and their checksum."""
     pieces = cut_pieces(docs, tokenizer_file("word_bpe_49k.json", tokenizer_dir), window=WINDOW, end_id=END_ID)
-    digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return pack_pieces(Scratch(docs.sparkSession, "pieces").materialize(digests), window=WINDOW)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The :func:`packing_layout` of all documents."""
-    return packing_layout(read_corpus(spark, data_dir), tokenizer_dir)
+    """Where each piece of each document lies in the packed sequences, with a checksum in place of its ids."""
+    digests = document_pieces(read_corpus(spark, data_dir), tokenizer_dir).drop("ids")
+    return pack_pieces(Scratch(spark, "pieces").materialize(digests), window=WINDOW)
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:

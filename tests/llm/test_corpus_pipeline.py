@@ -9,20 +9,21 @@ from tests.llm.corpus import prose, sample_rows, with_clutter
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
-def foreign(n_words: int, seed: int) -> str:
-    """Prose in a second made-up language, with Spanish stop words."""
-    words = prose(n_words, seed).translate(str.maketrans("theronaigdsu", "ñzíqbóyjxcvk")).split()
-    words[::4] = ["los"] * len(words[::4])
+def foreign(n_words: int, seed: int, lang: str) -> str:
+    """Prose in another made-up language, with a stop word of a real one."""
+    letters, stop_word = {"es": ("ñzíqbóyjxcvk", "los"), "de": ("äßüwöpfmlšžř", "und")}[lang]
+    words = prose(n_words, seed).translate(str.maketrans("theronaigdsu", letters)).split()
+    words[::4] = [stop_word] * len(words[::4])
     return " ".join(words)
 
 
 def test_each_stage_drops_its_own_cases_and_keeps_the_columns(spark):
     clean = {number: (prose(90, number), "en") for number in range(10)}
-    clean |= {number: (foreign(90, number), "es") for number in range(10, 20)}
+    clean |= {number: (foreign(90, number, lang), lang) for number, lang in enumerate(["es", "de"] * 5, 10)}
     clean |= {20: (prose(30_000, 20), "en"), 21: (prose(90, 21), None), None: (prose(90, 22), "en")}
     dropped_by = {
         "quality_rules": {30: (None, "en"), 31: ("", None), 32: ("the same thing " * 40, "en")},
-        "language_id": {40: (f"{prose(60, 40)} {foreign(60, 41)}", None)},
+        "language_id": {40: (" ".join([prose(60, 40), foreign(60, 41, "es"), foreign(60, 42, "de")]), None)},
         "simhash_near_duplicates": {50: clean[3], 51: (clean[20][0] + " and more", "en")},
         "packing": {},
     }
@@ -43,7 +44,7 @@ def test_each_stage_drops_its_own_cases_and_keeps_the_columns(spark):
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_every_stage_takes_empty_tables_and_null_rows(spark, name, stage):
     assert stage(spark, frame(spark, DOCUMENTS, []), "unused").count() == 0
-    survivors = {"simhash_near_duplicates": 1, "packing": 2}.get(name, 0)
+    survivors = {"quality_rules": 0, "simhash_near_duplicates": 1}.get(name, 2)
     assert stage(spark, frame(spark, DOCUMENTS, [(None,) * 5] * 2), "unused").count() == survivors
 
 

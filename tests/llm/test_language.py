@@ -101,9 +101,13 @@ def test_training_on_next_to_nothing(spark, training, wanted):
 
 
 def test_the_filter_keeps_clear_texts_of_the_wanted_languages(spark, model, unseen):
-    english, german = (" ".join(unseen[lang][:40]) for lang in ("en", "de"))
+    english, german, french = (" ".join(unseen[lang][:40]) for lang in ("en", "de", "fr"))
     given = [
-        (1, english, None), (1, english, None), (None, german, "en"), (3, f"{english} {german}", "en"), (4, None, "en")
+        (1, english, None),
+        (1, english, None),
+        (None, german, "en"),
+        (3, f"{english} {german} {french}", "en"),
+        (4, None, "en"),
     ]
     docs = with_clutter(frame(spark, LABELLED, given), "score", "lang_pred", "doc")
     assert filter_languages(docs, model).columns == docs.columns
