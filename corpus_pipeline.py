@@ -8,8 +8,9 @@ through every stage as an empty result.
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.llm.language import filter_languages, fit_language_model
+from plumbline.llm.packing import pack_pieces
 from plumbline.llm.quality import filter_quality
-from plumbline.llm.queries import packing_layout, read_corpus
+from plumbline.llm.queries import WINDOW, document_pieces, read_corpus
 from plumbline.llm.simhash import drop_near_duplicates
 from plumbline.storage import Scratch
 
@@ -20,12 +21,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_clear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or in which no language has 65% of the words.
+    """Drop the documents that have no letter, or in which no language has half of the words.
 
     The model learns from the ``lang`` of the documents at hand and then judges texts alone, so a null
-    ``lang`` costs a document nothing. If none has a ``lang``, no language can be told and all go.
+    ``lang`` costs a document nothing. If there is nothing to learn from, nothing is dropped.
     """
-    return filter_languages(docs, fit_language_model(docs))
+    model = fit_language_model(docs)
+    return filter_languages(docs, model) if model.languages else docs
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,8 +36,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token of every row in a sequence; a null or empty text is just its end mark."""
-    return packing_layout(docs)
+    """Give every row's token ids, in pieces, with their sequence and offset.
+
+    A null or empty text is just its end mark.
+    """
+    return pack_pieces(Scratch(spark, "pieces").materialize(document_pieces(docs)), window=WINDOW)
 
 
 STAGES = [
