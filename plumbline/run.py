@@ -20,7 +20,7 @@ from plumbline.sources.provider_formats import ProviderFormats
 from plumbline.sources.record_store import RecordStore, decoder
 from plumbline.sources.schemas import SCHEMAS
 from plumbline.sources.sinks import read_folders, read_stored, write_table
-from plumbline.sources.tables import Source, of_providers, read_table, stream_table, table_path
+from plumbline.sources.tables import Source, of_providers, read_table, stream_table
 from plumbline.storage import Scratch, current_versions, exists, fresh_folder, join_path, read_note, write_note
 
 log = logging.getLogger("plumbline")
@@ -104,14 +104,12 @@ class Run:
         return options.record_store or (options.output_dir and join_path(options.output_dir, _STORE_JOB))
 
     def record_store(self, folder: str) -> RecordStore:
-        """The store in ``folder`` for this landing table and catalogue.
+        """The store in ``folder`` for the current catalogue.
 
         Records are decoded under the catalogue's field names and gates, so other ones get a store of their own.
         """
-        source = self.options.tables.get("landed_files", table_path(self.data_dir, "landed_files"))
-        origin = source.semanticHash() if isinstance(source, DataFrame) else source
         rules = ProviderFormats(self.table("providers", all_providers=True)).digest()
-        edition = hashlib.sha256(f"{origin} {rules}".encode()).hexdigest()[:16]
+        edition = hashlib.sha256(rules.encode()).hexdigest()[:16]
         return RecordStore(self.spark, join_path(folder, f"store-{edition}"))
 
     def records(self, entity: str, gated: bool = False) -> DataFrame:

@@ -72,14 +72,18 @@ def test_a_load_that_stops_before_its_list_of_files_leaves_no_trace(world, monke
     assert rows(world.run(feed_checks.feed_media_counts), "feed_rows") == bag((1,))
 
 
-def test_monitors_parse_only_the_files_that_the_store_lacks(world):
+def test_a_load_that_is_offered_only_new_files_keeps_the_others(world, tmp_path):
+    world.add("landed_files", json_page(file_path="old"))
+    world.run(LOAD)
+    offer_only(world, tmp_path, json_page(file_path="new"))
+    assert rows(world.run(LOAD), "file_path", "load_no") == bag(("old", 1), ("new", 2))
+
+
+def test_monitors_parse_only_the_files_that_the_store_lacks(world, tmp_path):
     world.add("landed_files", json_page(feed_record("stored"), file_path="taken"))
     world.run(LOAD)
     # The stored file's payload is spoiled on purpose, so parsing it again would lose its listing.
-    spoiled = World(world.spark, world.output_dir / "spoiled")
-    spoiled.add("landed_files", landed("{", file_path="taken"), json_page(feed_record("fresh")))
-    original, replacement = (max((each.data_dir / "landed_files.parquet").iterdir()) for each in (world, spoiled))
-    original.write_bytes(replacement.read_bytes())
+    offer_only(world, tmp_path, landed("{", file_path="taken"), json_page(feed_record("fresh")))
     assert rows(world.run(feed_checks.recent_feed_vs_warehouse), "listing_id") == bag(("stored",), ("fresh",))
 
 
