@@ -166,6 +166,7 @@ def stream_missing_after_grace(
     grace: timedelta = GRACE,
     every: timedelta | None = None,
     files_per_batch: int | None = None,
+    hold_alerts: bool = False,
     input_ends: bool = True,
 ) -> DataFrame:
     """Alert on the feed changes that no load meets within ``grace``; return the standing alerts.
@@ -173,9 +174,9 @@ def stream_missing_after_grace(
     A change is appended to ``alerts``, once, when a file has landed or a fact row was written past its
     deadline. If a late load meets it after all, it is appended to ``withdrawn``.
 
-    Without ``every``, alerts wait until the whole backlog is read, so its order raises no false ones.
-    With ``input_ends``, all changes that are still open then are alerted; turn it off for a scheduled
-    run that will be resumed.
+    Alerts are raised after every batch. To catch up on a backlog, whose order would raise false ones, run
+    without ``every`` and ``hold_alerts`` until it is all read. With ``input_ends``, a run without ``every``
+    ends by alerting on all changes that are still open; turn that off for a run that will be resumed.
     """
     run = Run(spark, data_dir, options, "stream_missing_after_grace")
     ledger = ChangeLedger(run, grace)
@@ -183,7 +184,7 @@ def stream_missing_after_grace(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         ledger.apply(batch, batch_id)
-        if every is not None:
+        if every is not None or not hold_alerts:
             ledger.alert_overdue()
 
     run_queries(run, {"ledger": events.writeStream.foreachBatch(apply)}, every, grace=str(grace))

@@ -225,13 +225,15 @@ def test_a_batch_reads_only_the_days_that_it_touches(world):
     assert rows(world.output(job, "alerts/increment=2"), "listing_id") == bag(("new",))
 
 
-def test_a_backlog_out_of_order_raises_no_false_alert(world):
+@pytest.mark.parametrize("held", [True, False])
+def test_a_backlog_out_of_order_raises_no_false_alert_if_they_are_held(world, held):
     world.add("landed_files", json_page(feed_record("met later")))
     world.add("fact_listings", fact("ahead", modificationtimestamp=AS_OF, dw_update_time=AS_OF))
     time.sleep(0.05)
     world.add("fact_listings", fact("met later"))
-    world.run(stream_missing_after_grace, files_per_batch=1)
-    assert not world.folder(stream_missing_after_grace, "alerts").exists()
+    assert rows(world.run(stream_missing_after_grace, files_per_batch=1, hold_alerts=held)) == bag()
+    for log in ("alerts", "withdrawn"):
+        assert world.folder(stream_missing_after_grace, log).exists() != held
 
 
 def test_a_running_job_alerts_as_soon_as_the_warehouse_is_past_the_deadline(world):
