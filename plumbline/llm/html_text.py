@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from plumbline.llm.html_blocks import Block, Element, read_blocks
 from plumbline.llm.min_cut import minimum_cut
-from plumbline.llm.workers import map_column, whole_text
+from plumbline.llm.workers import derived_column, map_column, whole_text
 
 # The log-odds of each feature of a block's shape, as believed before training.
 PRIOR_WEIGHTS = {
@@ -138,8 +138,8 @@ def main_blocks(html: str, weights: Mapping[str, float] = PRIOR_WEIGHTS) -> list
     return [block.text for block, is_content in zip(blocks, minimum_cut(gains, edges), strict=True) if is_content]
 
 
-def _main_texts(weights: Mapping[str, float], separator: str, pages: pa.Array) -> list[list[str]]:
-    return [[separator.join(main_blocks(html, weights)) for html in pages.to_pylist()]]
+def _main_texts(weights: Mapping[str, float], separator: str, pages: pa.Array) -> pa.Array:
+    return pa.array([separator.join(main_blocks(html, weights)) for html in pages.to_pylist()], pa.string())
 
 
 def _examples(pages: pa.Array) -> list[list]:
@@ -190,8 +190,6 @@ def extract_main_text(
     markup is read as far as it goes, and a page of any length or depth is read whole. The other columns
     are kept, except one named ``text``. Nothing is shuffled.
     """
-    others = [pages[f"`{name}`"] for name in pages.columns if name.lower() not in (html_col.lower(), "text")]
-    kept = F.struct(*others, F.lit("").alias("text")).alias("page")
-    work = partial(_main_texts, dict(weights), separator)
-    extracted = map_column(pages, kept, whole_text(html_col), work, "text string")
-    return extracted.select(F.col("page").withField("text", F.col("text")).alias("page")).select("page.*")
+    work = partial(_main_texts, {name: float(weight) for name, weight in weights.items()}, separator)
+    extracted = pages.withColumn("text", derived_column(pages.sparkSession, whole_text(html_col), work, "string"))
+    return extracted if html_col.lower() == "text" else extracted.drop(html_col)

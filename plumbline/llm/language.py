@@ -5,12 +5,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.llm.language_model import UNDETERMINED, LanguageModel
 from plumbline.llm.words import as_lists
-from plumbline.llm.workers import map_column, whole_text
+from plumbline.llm.workers import derived_column, map_column, whole_text
 from plumbline.operators.ranking import top_n_per_group
 
 _OUTPUTS = "lang_pred string, score double, spans array<struct<lang: string, first_word: long, n_words: long>>"
@@ -87,5 +88,10 @@ def filter_languages(
     """The rows in which one of ``languages`` (by default all that the model knows) has a share of at least
     ``min_score``, with exactly the columns of ``docs``. Texts without a letter go."""
     wanted = sorted(model.languages if languages is None else languages)
-    judged = map_column(docs, F.struct("*").alias("doc"), whole_text(text_col), partial(_describe, model), _OUTPUTS)
-    return judged.where(F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score)).select("doc.*")
+    test = partial(_is_wanted, model, pa.array(wanted, pa.string()), min_score)
+    return docs.where(derived_column(docs.sparkSession, whole_text(text_col), test, "boolean"))
+
+
+def _is_wanted(model: LanguageModel, languages: pa.Array, min_score: float, texts: pa.Array) -> pa.Array:
+    predicted, scores, _ = _describe(model, texts)
+    return pc.and_(pc.is_in(predicted, languages), scores >= min_score)

@@ -3,11 +3,14 @@
 A word here keeps the white space before it, so the words of a text add up to exactly that text.
 """
 
+from array import array
 from collections.abc import Callable
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh32_intdigest
 
 ASCII_SPACE = b" \t\n\x0b\x0c\r"
 ASCII_LETTERS = bytes([*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)])
@@ -15,7 +18,9 @@ ASCII_LETTERS = bytes([*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z")
 # In UTF-8, the last byte but one of every white-space character beyond ASCII is one of these.
 _WIDE_SPACE_MARKS = b"\xc2\x9a\x80\x81"
 
-_MEMO_BYTES = 64 * 1024 * 1024
+_MEMO_BYTES = 48 * 1024 * 1024
+_MEMO_SLOTS = 3_000_000
+_PROBES = 3
 
 
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
@@ -78,47 +83,86 @@ def split_words(texts: pa.Array, spaces: bytes, marks: bytes) -> tuple[pa.Array,
     return as_strings(data, bounds), np.searchsorted(bounds, offsets)
 
 
+class _Runs:
+    """A list of byte strings in two flat buffers, which grows at its end. Entry 0 is empty."""
+
+    def __init__(self) -> None:
+        self._data, self._offsets = bytearray(), array("i", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self._offsets) - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._data) + len(self._offsets) * self._offsets.itemsize
+
+    def take(self, entries: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), len(self), buffers).take(entries)
+
+    def extend(self, values: np.ndarray, offsets: np.ndarray) -> None:
+        self._offsets.frombytes((len(self._data) + offsets[1:] * values.itemsize).astype(np.int32).tobytes())
+        self._data += values.tobytes()
+
+    def truncate(self, count: int) -> None:
+        del self._data[self._offsets[count] :], self._offsets[count + 1 :]
+
+
 class WordMemo:
     """Maps texts word by word to lists of values, and remembers the words that it has met.
 
-    Its size is bounded. When it is full the younger half goes, since common words turn up early.
+    It is a hash table over flat buffers, at a fifth of the size of a dictionary. A hit is confirmed by
+    comparing the words. When it is full the younger half goes, since common words turn up early.
     """
 
     def __init__(self, spaces: bytes = ASCII_SPACE, marks: bytes = b",.", max_bytes: int = _MEMO_BYTES) -> None:
         self._spaces, self._marks, self._max_bytes = spaces, marks, max_bytes
-        self._pages: list[tuple[pa.Array, pa.ListArray]] = []
+        self._words, self._lists = _Runs(), _Runs()
+
+    @cached_property
+    def _table(self) -> np.ndarray:
+        return np.zeros(_MEMO_SLOTS + _PROBES, np.int32)
 
     def expand(self, texts: pa.Array, compute: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
         """For each text, the lists that ``compute`` gives its words, one after another."""
+        if self._words.nbytes + self._lists.nbytes > self._max_bytes:
+            self._forget_from((len(self._words) + 1) // 2)
         words, text_offsets = split_words(texts, self._spaces, self._marks)
         encoded = words.dictionary_encode()
-        lists, places = self._recall(encoded.dictionary, compute)
-        spelled = lists.take(places[encoded.indices.to_numpy()])
-        return as_lists(spelled.values, spelled.offsets.to_numpy()[text_offsets])
-
-    def _recall(
-        self, distinct: pa.Array, compute: Callable[[pa.Array], pa.ListArray]
-    ) -> tuple[pa.ListArray, np.ndarray]:
-        """The lists of the ``distinct`` words in some order, and each word's place among them."""
-        known = pa.chunked_array([words for words, _ in self._pages], pa.string())
-        matches = pc.index_in(known, value_set=distinct).fill_null(-1).to_numpy()
-        bounds = offsets_of([len(words) for words, _ in self._pages])
-        found = [
-            lists.take(np.flatnonzero(matches[start:end] >= 0))
-            for (_, lists), start, end in zip(self._pages, bounds[:-1], bounds[1:], strict=True)
-        ]
-        hits = matches[matches >= 0]
-        places = np.full(len(distinct), -1)
-        places[hits] = np.arange(len(hits))
-        misses = np.flatnonzero(places < 0)
-        places[misses] = np.arange(len(hits), len(distinct))
-        unknown = distinct.take(misses)
-        computed = compute(unknown)
-        self._remember(unknown, computed)
-        return pa.concat_arrays([*found, computed]), places
-
-    def _remember(self, words: pa.Array, lists: pa.ListArray) -> None:
-        if len(words):
-            self._pages.append((words, lists))
-        if sum(part.nbytes for page in self._pages for part in page) > self._max_bytes:
-            del self._pages[len(self._pages) // 2 :]
+        distinct = encoded.dictionary.cast(pa.binary())
+        hashes = np.fromiter(map(xxh32_intdigest, distinct.to_numpy(zero_copy_only=False)), np.int64)
+        entries = self._find(distinct, hashes % _MEMO_SLOTS)
+
+        misses = np.flatnonzero(entries == 0)
+        unknown = encoded.dictionary.take(misses)
+        values, offsets = list_parts(compute(unknown))
+        entries[misses] = len(self._words) + np.arange(len(misses))
+        self._words.extend(*string_parts(unknown))
+        self._lists.extend(values, offsets)
+        self._file(entries[misses], hashes[misses] % _MEMO_SLOTS)
+
+        spelled, bounds = string_parts(self._lists.take(entries[encoded.indices.to_numpy()]))
+        return as_lists(spelled.view(values.dtype), bounds[text_offsets] // values.itemsize)
+
+    def _find(self, words: pa.Array, slots: np.ndarray) -> np.ndarray:
+        """The entry of each word; 0 for one that is not remembered."""
+        entries, sought = np.zeros(len(words), np.int32), np.arange(len(words))
+        for probe in range(_PROBES):
+            held = self._table[slots[sought] + probe]
+            same = pc.equal(self._words.take(held), words.take(sought)).to_numpy(zero_copy_only=False)
+            entries[sought[same]] = held[same]
+            sought = sought[~same & (held != 0)]
+        return entries
+
+    def _file(self, entries: np.ndarray, slots: np.ndarray) -> None:
+        """A word that finds no free slot is simply computed again the next time."""
+        for probe in range(_PROBES):
+            free = self._table[slots + probe] == 0
+            self._table[slots[free] + probe] = entries[free]
+            unplaced = self._table[slots + probe] != entries
+            entries, slots = entries[unplaced], slots[unplaced]
+
+    def _forget_from(self, entry: int) -> None:
+        self._table[self._table >= entry] = 0
+        self._words.truncate(entry)
+        self._lists.truncate(entry)

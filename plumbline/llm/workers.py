@@ -8,7 +8,7 @@ from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -19,7 +19,7 @@ from plumbline.storage import create_file, fresh_folder
 ColumnWork = Callable[[pa.Array], Sequence[pa.Array | np.ndarray | list]]
 
 # Work on a slice takes some tens of times its size in temporary arrays.
-SLICE_BYTES = 4 * 1024 * 1024
+SLICE_BYTES = 2 * 1024 * 1024
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -37,9 +37,7 @@ def map_column(rows: DataFrame, key: Column, source: Column, work: ColumnWork, o
     broadcast, so it must be of bounded size, such as a vocabulary or a model. A worker process
     unpickles it once and uses that copy for all its tasks, which lets it keep a cache.
     """
-    spark = rows.sparkSession
-    supply_package(spark)
-    shared = spark.sparkContext.broadcast(work)
+    shared = _share(rows.sparkSession, work)
     made = StructType.fromDDL(outputs)
     types = to_arrow_schema(made).types
     inputs = rows.select(key, source.alias("_source"))
@@ -54,17 +52,36 @@ def map_column(rows: DataFrame, key: Column, source: Column, work: ColumnWork, o
     return inputs.mapInArrow(run, schema)
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Halve a batch until each part is small enough or a single row."""
-    if batch.num_rows > 1 and batch.nbytes > SLICE_BYTES:
-        half = batch.num_rows // 2
-        yield from _slices(batch.slice(0, half))
-        yield from _slices(batch.slice(half))
-    elif batch.num_rows:
+def derived_column(
+    spark: SparkSession, source: Column, work: Callable[[pa.Array], pa.Array], data_type: str
+) -> Column:
+    """Like :func:`map_column` for a single output, as an expression: the other columns stay in the JVM."""
+    shared = _share(spark, work)
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from map(shared.value, _slices(batch))
+
+    return F.arrow_udf(run, data_type)(source)
+
+
+def _share(spark: SparkSession, work: Callable) -> Broadcast:
+    _supply_package(spark)
+    return spark.sparkContext.broadcast(work)
+
+
+def _slices(batch: pa.RecordBatch | pa.Array) -> Iterator[pa.RecordBatch | pa.Array]:
+    """Cut a batch by rows into parts of about the slice size; none has over twice that, unless it is one row."""
+    if len(batch) > 1 and batch.nbytes > 2 * SLICE_BYTES:
+        step = max(len(batch) * SLICE_BYTES // batch.nbytes, 1)
+        for first in range(0, len(batch), step):
+            yield from _slices(batch.slice(first, step))
+    elif len(batch):
         yield batch
+        pa.default_memory_pool().release_unused()
 
 
-def supply_package(spark: SparkSession) -> None:
+def _supply_package(spark: SparkSession) -> None:
     """Make this library importable on executors that do not have it installed.
 
     A library that was itself loaded from an archive came with ``--py-files`` and is there already.

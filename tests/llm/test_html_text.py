@@ -121,7 +121,7 @@ def test_odd_rows_and_empty_tables(spark, trained):
     given = [(1, None, None), (2, "u", ""), (3, "u", f"<nav>{LINKS}</nav>"), *[(None, "u", "<p>Only this.")] * 2]
     pages = with_clutter(frame(spark, PAGES, given), "Text", "page", "draw")
     extracted = extract_main_text(pages, fit_block_classifier(pages))
-    assert extracted.columns == ["page_id", "url", "page", "draw", "odd.name", "text"]
+    assert extracted.columns == ["page_id", "url", "text", "page", "draw", "odd.name"]
     assert rows(extracted, "page_id", "text") == bag((1, ""), (2, ""), (3, ""), *[(None, "Only this.")] * 2)
     nothing = frame(spark, PAGES, [])
     assert fit_block_classifier(nothing) == PRIOR_WEIGHTS != trained
