@@ -42,7 +42,7 @@ def test_an_untouched_row_neither_counts_nor_hides_an_older_one(world):
         ("broken", "broken", "is_app_primary,enrichment_timestamp"),
     )
     assert rows(world.run(job, start=NOON)) == bag()
-    assert world.verdict(job)["passed"]
+    assert (world.verdict(job)["checked"], world.verdict(job)["passed"]) == (0, False)
 
 
 def test_stage_order_flags(world):
