@@ -76,7 +76,7 @@ def pack_pieces(pieces: DataFrame, *, window: int, depth: int = 3) -> DataFrame:
     of equal length are dealt in the order of a hash, which mixes the corpus; repeated rows each get
     their own place. ``depth`` is the most pieces in a solved combination; the greedy fill has no limit.
 
-    The driver sees only the histogram of lengths. The broadcast plan has a few recipes for each
+    Only the histogram of lengths is collected. The broadcast plan has a few recipes for each
     possible length, however many pieces there are. The pieces are shuffled once.
     """
     histogram = dict(pieces.groupBy(F.coalesce("length", F.lit(0))).count().limit(window + 1).collect())

@@ -107,7 +107,7 @@ def assign_shards(
     tasks. Equal texts under different keys are placed independently. Input columns are kept, except
     those named like the three new ones. ``rows`` is read more than once and must be repeatable.
 
-    The driver sees one count per arc, and both broadcast tables have at most a few rows per arc. The
+    One count per arc is collected, and both broadcast tables have at most a few rows per arc. The
     rows are shuffled once.
     """
     if n_shards < 1 or virtual_nodes < 1 or slack < 0:

@@ -14,7 +14,7 @@ ODD_TEXTS = [None, "", " \t\n", "x", "Ünï cödé 中文 😀\xa0end", "a\x00b\
 # Fragments that meet the corner cases of tokenizers when they are strung together.
 FRAGMENTS = [
     *["a", "the", "Th", "ing", "aaaa", "é", "é", "İ", "中", "😀", "。", "1", "23", "-----", "=", ";", ",", "."],
-    *[" ", "  ", " " * 17, "\n", "\t", "\r", "\xa0", "　", "\x85", "\x1c", "\x00", "▁"],
+    *[" ", "  ", " " * 17, "\n", "\t", "\r", "\xa0", "\u3000", "\x85", "\x1c", "\x00", "▁"],
     *["'re", "'ll", "'", "'s", "<|endoftext|>", "<|startoftext|>", "<s>", "<", "|"],
 ]
 

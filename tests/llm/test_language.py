@@ -84,7 +84,7 @@ def test_the_whole_of_a_long_text_counts(spark, model, unseen):
 
 
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
-    docs = with_clutter(documents(spark, [None, "", " \n", "12 + 3.4 ́ 😀", "中", "7x", "ǅ"]), "score", "spans")
+    docs = with_clutter(documents(spark, [None, "", " \n", "12 + 3.4 \u0301 😀", "中", "7x", "ǅ"]), "score", "spans")
     predicted = ordered(identify_languages(docs, model), "lang_pred", "score", "spans")
     assert predicted[:4] == [("und", 0.0, [])] * 4
     assert all(lang in model.languages for lang, _, _ in predicted[4:])
