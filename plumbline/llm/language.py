@@ -16,6 +16,9 @@ from plumbline.operators.ranking import top_n_per_group
 
 _OUTPUTS = "lang_pred string, score double, spans array<struct<lang: string, first_word: long, n_words: long>>"
 
+# So many times the wanted documents, and so many more, are drawn at first, so that a shortfall is all but impossible.
+_OVERDRAW, _SPARE = 2, 30
+
 
 def fit_language_model(
     docs: DataFrame,
@@ -30,22 +33,38 @@ def fit_language_model(
     """Train on a bounded sample of the rows that have a language and a letter.
 
     The sample has at most ``docs_per_language`` documents of each language and ``max_docs`` in all, drawn
-    from the whole table by a hash. Each gives an excerpt of ``excerpt_chars`` from a place that the hash
-    picks. Ids only steer this draw. Without any such row the model knows no language.
+    from the whole table by a hash; a repeated row counts once. Each gives an excerpt of ``excerpt_chars``
+    from a place that the hash picks. Ids only steer this draw. Without any such row the model knows no language.
     """
-    text, draw = F.col("text"), F.col("draw")
     labelled = docs.select(
         whole_text(text_col).alias("text"),
         F.col(lang_col).cast("string").alias("lang"),
         F.xxhash64(id_col, text_col).alias("draw"),
-    ).where(F.col("lang").isNotNull() & text.rlike(r"\p{L}"))
-    start = F.pmod(draw, F.greatest(F.length(text) - excerpt_chars + 1, F.lit(1))).cast("int")
-    excerpts = labelled.withColumn("text", text.substr(start + 1, F.lit(excerpt_chars)))
-    ranked = top_n_per_group(excerpts, ["lang"], [draw], docs_per_language, "rank")
-    sample = ranked.orderBy("rank", "lang").limit(max_docs).collect()
+    ).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    sample = draw_excerpts(labelled, docs_per_language, max_docs, excerpt_chars).collect()
     return LanguageModel([row.text for row in sample], [row.lang for row in sample])
 
 
+def draw_excerpts(labelled: DataFrame, per_language: int, max_docs: int, excerpt_chars: int) -> DataFrame:
+    """An excerpt of ``text`` from the rows of each ``lang`` that have the smallest ``draw``, a 64-bit hash.
+
+    A first pass estimates each language's size, and from it the hash below which enough rows lie. Only
+    those are shuffled and ranked, so no task's input grows with the table. At most ``max_docs`` languages
+    can be in the sample, which bounds the broadcast.
+    """
+    text, draw = F.col("text"), F.col("draw")
+    share = (_OVERDRAW * per_language + _SPARE) / F.approx_count_distinct(draw)
+    shares = labelled.groupBy("lang").agg(share.alias("share")).orderBy("lang").limit(max_docs)
+    start = F.pmod(draw, F.greatest(F.length(text) - excerpt_chars + 1, F.lit(1))).cast("int")
+    excerpts = (
+        labelled.join(F.broadcast(shares), "lang")
+        .where(draw / 2.0**64 + 0.5 <= F.col("share"))
+        .select(text.substr(start + 1, F.lit(excerpt_chars)).alias("text"), "lang", draw)
+        .distinct()
+    )
+    return top_n_per_group(excerpts, ["lang"], [draw], per_language, "rank").orderBy("rank", "lang").limit(max_docs)
+
+
 def _describe(model: LanguageModel, texts: pa.Array) -> list:
     probabilities, offsets = model.label_words(texts)
     names, n_words = pa.array([*model.languages, UNDETERMINED]), np.diff(offsets)

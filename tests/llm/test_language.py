@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from plumbline.llm.crf import Chains
-from plumbline.llm.language import filter_languages, fit_language_model, identify_languages
+from plumbline.llm.language import draw_excerpts, filter_languages, fit_language_model, identify_languages
 from plumbline.llm.queries import language_id, read_corpus
 from tests.helpers import bag, frame, rows
 from tests.llm.corpus import documents, ordered, sample_rows, with_clutter
@@ -61,6 +61,19 @@ def test_held_out_documents_are_predicted_and_their_labels_unused(spark, samples
     assert ordered(language_id(spark, str(tmp_path)), "held_out", "lang_pred", "score") == predicted
 
 
+def test_the_draw_takes_the_smallest_hashes_of_common_rare_and_repeated_languages(spark):
+    lang = "CASE WHEN id < 3 THEN 'rare' WHEN id < 9000 THEN 'common' ELSE 'repeated' END AS lang"
+    labelled = spark.range(14_000).selectExpr("'abcdef' AS text", lang, "xxhash64(least(id, 9001)) AS draw")
+    draws = {}
+    for row in labelled.distinct().collect():
+        draws.setdefault(row.lang, []).append(row.draw)
+    drawn = draw_excerpts(labelled, per_language=5, max_docs=100, excerpt_chars=4).collect()
+    assert {(row.lang, row.draw) for row in drawn} == {
+        (lang, draw) for lang, hashes in draws.items() for draw in sorted(hashes)[:5]
+    }
+    assert len(drawn) == 10 and {row.text for row in drawn} <= {"abcd", "bcde", "cdef"}
+
+
 def test_code_switched_text_falls_into_spans(spark, model, unseen):
     parts = [("de", 30), ("en", 8), ("fr", 15), ("es", 12)]
     text = " 42 ".join(" ".join(unseen[lang][:length]) for lang, length in parts)
