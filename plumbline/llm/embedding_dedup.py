@@ -29,9 +29,7 @@ from plumbline.operators.graph import connected_components
 from plumbline.operators.joins import lookup
 from plumbline.storage import Scratch
 
-_CODED = (
-    "digest binary, dimensions int, unit binary, signs binary, factors array<float>, buckets array<long>"
-)
+_CODED = "digest binary, dimensions int, exact binary, signs binary, factors array<float>, buckets array<long>"
 _BUCKET = ["dimensions", "table", "bucket"]
 _TILE = [*_BUCKET, "low_block", "high_block"]
 
@@ -57,12 +55,13 @@ def plan_hashing(n_vectors: int, threshold: float, miss_rate: float, block_rows:
 
 @dataclass(frozen=True)
 class _Search:
-    """The work done inside tasks."""
+    """The work done inside tasks. Exact vectors travel in the ``precision`` that they are stored in."""
 
     threshold: float
     sigmas: float
     hashing: Hashing
     seed: int
+    precision: type[np.floating]
 
     def encode(self, vectors: pa.ListArray) -> list[pa.Array]:
         """The coded form of each vector; all null for one that links with nothing."""
@@ -81,16 +80,15 @@ class _Search:
 
     def _encode_rows(self, values: np.ndarray) -> list[pa.Array]:
         count, dimensions = values.shape
-        scaled = values / np.abs(values).max(axis=1, keepdims=True)
-        units = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+        units = _units(values)
         codes = quantizer(dimensions, self.seed).encode(units)
         bits, tables = self.hashing
         planes = np.random.default_rng([self.seed, dimensions, bits]).standard_normal((dimensions, tables * bits))
         buckets = (units @ planes > 0).reshape(count, tables, bits) @ (1 << np.arange(bits))
         return [
-            pa.array([xxh3_128_digest(row) for row in scaled], pa.binary()),
+            pa.array([xxh3_128_digest(row) for row in _scaled(values)], pa.binary()),
             pa.array(np.full(count, dimensions, np.int32)),
-            _binary_rows(units),
+            _binary_rows(values.astype(self.precision)),
             _binary_rows(codes.signs),
             _list_rows(codes.factors),
             _list_rows(buckets),
@@ -112,7 +110,8 @@ class _Search:
             possible &= keys[left, None] != keys[right]
         rows, columns = np.nonzero(possible)
         one, other = left[rows], right[columns]
-        close = _cosines(_matrix(tile["unit"]).view(np.float64), one, other) >= self.threshold
+        units = _units(_matrix(tile["exact"]).view(self.precision).astype(np.float64))
+        close = _cosines(units, one, other) >= self.threshold
         one, other = one[close], other[close]
         copies, size = tile["copies"].to_numpy(), tile.num_rows
         links = (np.bincount(one, copies[other], size) + np.bincount(other, copies[one], size)).astype(np.int64)
@@ -133,6 +132,16 @@ class _Search:
         return left, right, np.triu(possible, 1) if low == high else possible
 
 
+def _scaled(values: np.ndarray) -> np.ndarray:
+    """Rows whose largest magnitude is 1, so that their squares neither overflow nor all vanish."""
+    return values / np.abs(values).max(axis=1, keepdims=True)
+
+
+def _units(values: np.ndarray) -> np.ndarray:
+    scaled = _scaled(values)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
 def _binary_rows(matrix: np.ndarray) -> pa.Array:
     return as_strings(matrix.ravel().view(np.uint8), np.arange(len(matrix) + 1) * matrix[0].nbytes, pa.binary())
 
@@ -196,7 +205,9 @@ def embedding_groups(
     if not 0 < threshold <= 1 or not 0 < miss_rate < 1 or block_rows < 1:
         raise ValueError("threshold and miss_rate must lie between 0 and 1, and block_rows must be positive")
     scratch, vec_id = Scratch(vectors.sparkSession, "embeddings"), F.col("vec_id")
-    search = _Search(threshold, sigmas, plan_hashing(vectors.count(), threshold, miss_rate, block_rows), seed)
+    is_single = vectors.select(vector_col).dtypes[0][1] == "array<float>"
+    hashing = plan_hashing(vectors.count(), threshold, miss_rate, block_rows)
+    search = _Search(threshold, sigmas, hashing, seed, np.float32 if is_single else np.float64)
     source = F.when(F.col(id_col).isNotNull(), F.col(vector_col).cast("array<double>"))
     coded = scratch.materialize(map_column(vectors, F.col(id_col).alias("vec_id"), source, search.encode, _CODED))
     payload = [F.first(name).alias(name) for name in coded.columns if name not in ("vec_id", "digest")]
