@@ -1,11 +1,17 @@
 """Handing out the rows of large groups according to a small plan, in Spark's own operators."""
 
 import json
-from collections.abc import Sequence
+import math
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+# Lanes reach their tasks by a hash, so a task must take many of them for the loads to even out.
+_LANES_PER_TASK = 32
+
 
 def constant(value: Sequence, data_type: str) -> Column:
     """A nested literal. It reaches the JVM in one call, where ``F.lit`` takes one per element."""
@@ -23,27 +29,37 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def allot(rows: DataFrame, plan: DataFrame) -> DataFrame:
+def lanes_per_group(sizes: Mapping[int, int], tasks: int) -> dict[int, int]:
+    """Into how many lanes to split each group, so that no lane is more than a small part of a task's share."""
+    total = sum(sizes.values())
+    return {group: math.ceil(size * tasks * _LANES_PER_TASK / total) for group, size in sizes.items() if size}
+
+
+def allot(rows: DataFrame, plan: Sequence[NamedTuple], names: Sequence[str]) -> DataFrame:
     """Join each row to the line of ``plan`` that covers its rank within its group.
 
     ``rows`` has a ``group`` and a well-mixed ``ticket`` hash that fixes the order within the group.
-    It is read twice and must give the same rows both times. A line of ``plan`` covers ``count``
-    ranks of its ``group`` from ``first`` on; it is broadcast, so its size must not depend on the
-    number of rows. The result has the columns of both, and ``turn``: the row's number within its line.
+    It is read twice and must give the same rows both times. A line of ``plan``, whose fields are
+    ``names``, covers ``count`` ranks of its ``group`` from ``first`` on. The plan is broadcast, so its
+    size must not depend on the number of rows. The result has the columns of both, and ``turn``: the
+    row's number within its line.
 
-    Each group is split by ticket into as many lanes as there are shuffle partitions. Lanes are
-    numbered apart and shifted by the size of the lanes before them, so the rows are shuffled once
-    and no task holds a whole group.
+    Each group is split by ticket into lanes, the more the larger it is. Lanes are numbered apart and
+    shifted by the size of the lanes before them, so the rows are shuffled once and no task holds a
+    whole group. The shifts are broadcast: there is one per group and a few dozen per shuffle partition.
     """
-    lane = ["group", "lane"]
-    split = rows.withColumn("lane", F.pmod("ticket", F.lit(shuffle_tasks(rows))))
+    spark, lane, sizes = rows.sparkSession, ["group", "lane"], Counter()
+    for line in plan:
+        sizes[line.group] += line.count
+    lanes = integer_table(spark, list(lanes_per_group(sizes, shuffle_tasks(rows)).items()), ["group", "lanes"])
+    split = rows.join(F.broadcast(lanes), "group").withColumn("lane", F.pmod("ticket", "lanes"))
     earlier = F.sum("count").over(Window.partitionBy("group").orderBy("lane")) - F.col("count")
     starts = split.groupBy(*lane).count().select(*lane, earlier.alias("lane_start"))
-    rank = F.col("lane_start") + F.row_number().over(Window.partitionBy(*lane).orderBy("ticket")) - 1
-    ranked = split.join(starts, lane).withColumn("rank", rank)
+    numbered = split.withColumn("rank", F.row_number().over(Window.partitionBy(*lane).orderBy("ticket")) - 1)
+    ranked = numbered.join(F.broadcast(starts), lane).withColumn("rank", F.col("lane_start") + F.col("rank"))
     turn = F.col("rank") - F.col("first")
-    covered = ranked.join(F.broadcast(plan), "group").where((turn >= 0) & (turn < F.col("count")))
-    return covered.withColumn("turn", turn)
+    lines = F.broadcast(integer_table(spark, plan, names))
+    return ranked.join(lines, "group").where((turn >= 0) & (turn < F.col("count"))).withColumn("turn", turn)
 
 
 def unwrap(rows: DataFrame, **added: Column) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.llm.allotment import allot, integer_table, unwrap
+from plumbline.llm.allotment import allot, unwrap
 from plumbline.llm.encoder import Encoder
 from plumbline.llm.packing_plan import Recipe, plan_packing
 from plumbline.llm.words import as_lists, as_strings, list_parts, offsets_of
@@ -86,7 +86,7 @@ def pack_pieces(pieces: DataFrame, *, window: int, depth: int = 3) -> DataFrame:
     )
     turn, per_sequence = F.col("turn"), F.col("per_sequence")
     return unwrap(
-        allot(rows, integer_table(pieces.sparkSession, slots, Slots._fields)),
+        allot(rows, slots, Slots._fields),
         sequence_id=F.col("first_sequence") + F.call_function("div", turn, per_sequence),
         offset=F.col("offset") + turn % per_sequence * F.col("group"),
     )

@@ -107,8 +107,8 @@ def assign_shards(
     tasks. Equal texts under different keys are placed independently. Input columns are kept, except
     those named like the three new ones. ``rows`` is read more than once and must be repeatable.
 
-    One count per arc is collected, and both broadcast tables have at most a few rows per arc. The
-    rows are shuffled once.
+    One count per arc is collected, and the broadcast tables grow only with the arcs and the shuffle
+    partitions. The rows are shuffled once.
     """
     if n_shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("n_shards and virtual_nodes must be positive, and slack must not be negative")
@@ -127,7 +127,7 @@ def assign_shards(
     keys_per_arc = dict(on_ring.groupBy("group").count().collect())
     shares = ring.shares(keys_per_arc, shard_capacities(sum(keys_per_arc.values()), n_shards, slack))
     return unwrap(
-        allot(on_ring, integer_table(spark, shares, Share._fields)),
+        allot(on_ring, shares, Share._fields),
         shard=F.col("shard").cast("int"),
         slot=F.col("first_slot") + F.col("turn"),
         home_shard=F.col("home_shard").cast("int"),
