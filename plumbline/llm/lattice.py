@@ -5,7 +5,10 @@ probe the sorted keys of the pieces, and a maximum over the pieces that end in a
 word's backpointer.
 """
 
+import math
+from array import array
 from collections.abc import Iterator, Mapping, Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +27,10 @@ _EXACT_WIDTHS = 16
 _CELLS = 1 << 16
 _COLUMNS = 1 << 10
 
+# A vectorised step costs as much as a dozen plain ones, so a few very long words advance one by one.
+_LONG_WORD, _FEW_WORDS = 256, 8
+_REMEMBERED_PAIRS = 1 << 16
+
 
 class _Suffixes(NamedTuple):
     """The piece endings of one length, sorted by hash: the ending one symbol shorter, and the whole piece."""
@@ -70,7 +77,11 @@ class Lattice:
             places = (offsets[words] + columns)[inside]
             matrix = np.full(inside.shape, _NO_SYMBOL, np.uint64)
             matrix[inside] = symbols[places]
-            for whole, part in zip(paths, self._advance(matrix), strict=True):
+            if width > _LONG_WORD and len(words) <= _FEW_WORDS:
+                found = np.stack([self._advance_alone(word) for word in matrix.T], axis=2)
+            else:
+                found = self._advance(matrix)
+            for whole, part in zip(paths, found, strict=True):
                 whole[places] = part[inside]
         return paths
 
@@ -97,6 +108,24 @@ class Lattice:
             counts[end] = counts[end - back[end], words] + 1
         return Paths(last[1:], back[1:], counts[1:])
 
+    def _advance_alone(self, word: np.ndarray) -> np.ndarray:
+        """What :meth:`_advance` gives for a single word, as one row for each field of :class:`Paths`."""
+        may_follow = self._merges and lru_cache(_REMEMBERED_PAIRS)(self._merges.stay_apart)
+        best, last, back, counts = array("d", [0]), array("i", [WORD_START]), array("i", [0]), array("i", [0])
+        for ending in self._pieces_by_column(word[:, None]):
+            choice = (-math.inf, 1, UNKNOWN)
+            for length, piece in enumerate(ending[:, 0].tolist(), start=1):
+                if piece == UNKNOWN and length > 1:
+                    continue
+                if piece == UNKNOWN or not may_follow or may_follow(last[-length], piece):
+                    choice = max(choice, (best[-length] + self._scores.item(piece), length, piece))
+            score, length, piece = choice
+            best.append(score)
+            last.append(piece)
+            back.append(length)
+            counts.append(counts[-length] + 1)
+        return np.array([last, back, counts])[:, 1:]
+
     def _pieces_by_column(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
         """For each column, the pieces that end in it, indexed by length less 1 and word."""
         n_words, symbols = matrix.shape[1], matrix.ravel()

@@ -48,11 +48,11 @@ class MergeRules:
         if len(misses):
             unknown, places = np.unique(pairs[misses], return_inverse=True)
             lefts, rights = np.divmod(unknown, len(self._pieces))
-            verdicts = np.fromiter(map(self._stay_apart, (lefts + WORD_START).tolist(), rights.tolist()), bool)
+            verdicts = np.fromiter(map(self.stay_apart, (lefts + WORD_START).tolist(), rights.tolist()), bool)
             self._verdicts[slots[misses]] = entries[misses] = (2 * unknown + verdicts)[places]
         return (entries & 1).astype(bool)
 
-    def _stay_apart(self, left: int, right: int) -> bool:
+    def stay_apart(self, left: int, right: int) -> bool:
         """Replay the merges of both pieces in rank order; a merge across their border must never be due."""
         after = self._history(right)
         if after is None or left == WORD_START:
