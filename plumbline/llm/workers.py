@@ -20,6 +20,7 @@ ColumnWork = Callable[[pa.Array], Sequence[pa.Array | np.ndarray | list]]
 
 # Work on a slice takes some tens of times its size in temporary arrays.
 SLICE_BYTES = 2 * 1024 * 1024
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -67,9 +68,19 @@ def derived_column(
 
 def _share(spark: SparkSession, work: Callable) -> Broadcast:
     _supply_package(spark)
+    _limit_batches(spark)
     return spark.sparkContext.broadcast(work)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Have the session send batches of about one slice, unless it states a size of its own.
+
+    Every running task holds several copies of a batch outside the JVM's heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(SLICE_BYTES))
+
+
 def _slices(batch: pa.RecordBatch | pa.Array) -> Iterator[pa.RecordBatch | pa.Array]:
     """Cut a batch by rows into parts of about the slice size; none has over twice that, unless it is one row."""
     if len(batch) > 1 and batch.nbytes > 2 * SLICE_BYTES:
