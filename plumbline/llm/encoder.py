@@ -48,21 +48,14 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         config = json.loads(content)
-        splitting = _steps(config["pre_tokenizer"], "pretokenizers")
-        word_by_word = (
-            splitting in (_KEEPS_SPACES, _DROPS_SPACES)
-            and all(step in _LOCAL_NORMALIZERS for step in _steps(config["normalizer"], "normalizers"))
-            and not config["model"].get("dropout")
-            and all(map(_stands_apart, config["added_tokens"]))
-        )
-        self._memo = WordMemo() if word_by_word else None
-        self._keeps_spaces = splitting == _KEEPS_SPACES
+        self._memo = WordMemo() if treats_words_apart(config) else None
+        self._keeps_spaces = keeps_spaces(config)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         if self._memo is None:
-            return _encode_each(self._text_ids, texts)
-        return self._memo.expand(texts, partial(_encode_each, self._word_encoder()))
+            return encode_each(self._text_ids, texts)
+        return self._memo.expand(texts, partial(encode_each, self._word_encoder()))
 
     def _text_ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -75,7 +68,7 @@ class Encoder:
         def word_ids(word: str) -> list[int]:
             normal = normalize(word)
             letters = normal.removeprefix(" ")
-            if not letters.isalpha() or not (letters.isascii() or max(letters) <= _LAST_FAMILIAR):
+            if not is_all_letters(letters):
                 return self._text_ids(word)
             span = normal if self._keeps_spaces else letters
             return [token.id for token in merge(span.encode().decode("latin-1").translate(BYTE_SYMBOLS))]
@@ -83,7 +76,28 @@ class Encoder:
         return word_ids
 
 
-def _encode_each(ids_of: Callable[[str], list[int]], texts: pa.Array) -> pa.ListArray:
+def treats_words_apart(config: dict) -> bool:
+    """Whether a tokenizer's settings are byte-level and never look across the cuts of a :class:`WordMemo`."""
+    return (
+        _steps(config["pre_tokenizer"], "pretokenizers") in (_KEEPS_SPACES, _DROPS_SPACES)
+        and all(step in _LOCAL_NORMALIZERS for step in _steps(config["normalizer"], "normalizers"))
+        and not config["model"].get("dropout")
+        and all(map(_stands_apart, config["added_tokens"]))
+    )
+
+
+def keeps_spaces(config: dict) -> bool:
+    """Whether a tokenizer that :func:`treats_words_apart` encodes the space before a word along with it."""
+    return _steps(config["pre_tokenizer"], "pretokenizers") == _KEEPS_SPACES
+
+
+def is_all_letters(text: str) -> bool:
+    """Whether a text is one run of letters, whichever version of Unicode a tokenizer goes by."""
+    return text.isalpha() and (text.isascii() or max(text) <= _LAST_FAMILIAR)
+
+
+def encode_each(ids_of: Callable[[str], list[int]], texts: pa.Array) -> pa.ListArray:
+    """The list of ids that ``ids_of`` gives each text."""
     ids, offsets = [], [0]
     for text in texts.to_numpy(zero_copy_only=False):
         ids += ids_of(text)

@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 from pathlib import Path
 from weakref import WeakSet
 
@@ -66,8 +67,16 @@ def derived_column(
     return F.arrow_udf(run, data_type)(source)
 
 
+def map_slices(
+    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType
+) -> DataFrame:
+    """The batches that ``work``, which is broadcast as in :func:`map_column`, makes of all of a task's slices."""
+    shared = _share(rows.sparkSession, work)
+    return rows.mapInArrow(lambda batches: shared.value(chain.from_iterable(map(_slices, batches))), schema)
+
+
 def _share(spark: SparkSession, work: Callable) -> Broadcast:
-    _supply_package(spark)
+    supply_package(spark)
     _limit_batches(spark)
     return spark.sparkContext.broadcast(work)
 
@@ -92,7 +101,7 @@ def _slices(batch: pa.RecordBatch | pa.Array) -> Iterator[pa.RecordBatch | pa.Ar
         pa.default_memory_pool().release_unused()
 
 
-def _supply_package(spark: SparkSession) -> None:
+def supply_package(spark: SparkSession) -> None:
     """Make this library importable on executors that do not have it installed.
 
     A library that was itself loaded from an archive came with ``--py-files`` and is there already.
