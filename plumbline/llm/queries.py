@@ -1,6 +1,6 @@
 """Each operator applied to a whole corpus table, with production settings and a compact result.
 
-Every query takes a session and the folder that holds ``documents``, ``embeddings`` and ``pages``.
+Every query takes a session and the folder that holds ``documents``, ``embeddings``, ``pages`` and ``benchmark``.
 """
 
 import os
@@ -9,9 +9,11 @@ from importlib.resources import files
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumbline.llm.byte_pairs import encode_texts
 from plumbline.llm.embedding_dedup import embedding_groups
 from plumbline.llm.html_text import extract_main_text, fit_block_classifier
 from plumbline.llm.language import fit_language_model, identify_languages
+from plumbline.llm.lexical_search import search_documents
 from plumbline.llm.licenses import label_list, scan_licenses
 from plumbline.llm.packing import cut_pieces, pack_pieces
 from plumbline.llm.quality import judge_quality
@@ -25,10 +27,14 @@ TOKEN_LIMIT = 512
 WINDOW = 2048
 END_ID = 1
 SHARDS = 16
+HITS = 20
 
 # What :func:`quality_rules` returns, stated for DuckDB over a view named ``documents``.
 QUALITY_RULES_SQL = files(__package__).joinpath("sql", "quality_rules.sql").read_text(encoding="utf-8")
 
+# What :func:`benchmark_search` returns, over the views ``documents`` and ``benchmark``.
+BENCHMARK_SEARCH_SQL = files(__package__).joinpath("sql", "benchmark_search.sql").read_text(encoding="utf-8")
+
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     """A vocabulary file in the given folder, by default the one that ``TOKENIZER_DIR`` names."""
@@ -153,3 +159,21 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's main text and its length in characters."""
     pages = read_corpus(spark, data_dir, "pages").select("page_id", "url", "html")
     return extract_main_text(pages, fit_block_classifier(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of byte-pair tokens, and digests of its ids and of the text that they decode to."""
+    vocabulary = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
+    return encode_texts(read_corpus(spark, data_dir), vocabulary, decode=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best, which is where a leaked item would show."""
+    docs, items = (read_corpus(spark, data_dir, table) for table in ("documents", "benchmark"))
+    hits = search_documents(docs, items, hits=HITS, query_id_col="item_id")
+    return hits.withColumnRenamed("query_id", "item_id")
