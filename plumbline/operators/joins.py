@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from plumbline.functions.logic import any_of
+from plumbline.operators.bloom import BloomFilter
 from plumbline.storage import Scratch
 
 LookupKind = Literal["left", "inner", "left_semi", "left_anti"]
@@ -123,9 +124,55 @@ def _hot_keys(rows: DataFrame, on: Sequence[str], spread: Column) -> DataFrame:
     )
 
 
+class KeySet:
+    """Distinct keys, however many, that pick rows out of tables before those are shuffled.
+
+    Keys that :func:`fits_broadcast` do so themselves. Any others are stored and stand behind a
+    :class:`~plumbline.operators.bloom.BloomFilter`, which is built once for all tables. Null keys match nothing.
+    """
+
+    def __init__(self, keys: DataFrame, bits_per_key: int = 16) -> None:
+        self._on = keys.columns
+        self._keys = keys if fits_broadcast(keys) else Scratch(keys.sparkSession, "keys").materialize(keys)
+        self._filter = None if fits_broadcast(self._keys) else BloomFilter(self._keys, bits_per_key)
+
+    def flag(self, table: DataFrame, name: str) -> DataFrame:
+        """Add column ``name``, which is true for all rows with one of the keys and for few others."""
+        if self._filter:
+            return self._filter.flag(table, name)
+        marked = F.broadcast(self._keys.withColumn(name, F.lit(True)))
+        return table.join(marked, self._on, "left").select(*table.columns, name)
+
+    def thin(self, table: DataFrame) -> DataFrame:
+        """All rows with one of the keys, and few others. Rows with equal keys stay or go together."""
+        if self._filter:
+            return self.flag(table, "_wanted").where("_wanted").drop("_wanted")
+        return table.join(F.broadcast(self._keys), self._on, "left_semi").select(*table.columns)
+
+    def rows_of(self, table: DataFrame) -> DataFrame:
+        """Exactly the rows with one of the keys. At most those that are left by :meth:`thin` are shuffled."""
+        if self._filter:
+            return salted_join(self.thin(table), self._keys, self._on, "left_semi").select(*table.columns)
+        return self.thin(table)
+
+    def wide_rows_of(self, table: DataFrame) -> DataFrame:
+        """:meth:`rows_of` for rows that are too large to move, such as whole files.
+
+        A pass over the key columns alone finds the keys that the filter lets through by mistake. These are few,
+        if any, and are then what is broadcast.
+        """
+        thinned = self.thin(table)
+        if not self._filter:
+            return thinned
+        unwanted = thinned.select(*self._on).distinct().join(self._keys, self._on, "left_anti")
+        mistaken = Scratch(table.sparkSession, "keys").materialize(unwanted)
+        return thinned if mistaken.isEmpty() else purge_keys(thinned, mistaken)
+
+
 def lookup_by_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of ``table`` whose key is among the distinct ``keys``, with their repeats."""
-    return lookup(table, keys, keys.columns, "left_semi").select(*table.columns)
+    """The rows of ``table`` whose key is among the distinct ``keys``, with their repeats; see :class:`KeySet`."""
+    alike = [F.col(name).try_cast(table.schema[name].dataType) for name in keys.columns]
+    return KeySet(keys.select(*alike)).rows_of(table)
 
 
 def purge_keys(table: DataFrame, keys: DataFrame) -> DataFrame:

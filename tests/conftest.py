@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from plumbline import build_session
 from tests.world import World
@@ -40,3 +40,13 @@ def samples() -> Path:
 @pytest.fixture
 def world(spark: SparkSession, tmp_path: Path) -> World:
     return World(spark, tmp_path)
+
+
+@pytest.fixture
+def written(monkeypatch: pytest.MonkeyPatch) -> list[DataFrame]:
+    """Every frame that is written as Parquet during the test."""
+    frames, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(
+        DataFrameWriter, "parquet", lambda writer, path: frames.append(writer._df) or write(writer, path)
+    )
+    return frames

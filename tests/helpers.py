@@ -95,3 +95,29 @@ AT_SCALE = {
 def plan(df: DataFrame) -> str:
     """The physical plan as text."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def _steps(node: Any) -> Iterator[Any]:
+    kind = node.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        yield from _steps(node.executedPlan())
+    elif kind.endswith("QueryStageExec"):
+        yield from _steps(node.plan())
+    else:
+        yield node
+        for index in range(node.children().size()):
+            yield from _steps(node.children().apply(index))
+
+
+def shuffled_rows(df: DataFrame, carrying: str) -> int:
+    """Compute a frame, and give the most rows that entered any one of its shuffles that carry a column."""
+    executed = df._jdf.queryExecution().executedPlan()
+    executed.execute().count()
+    return max(
+        (
+            step.metrics().apply("shuffleRecordsWritten").value()
+            for step in _steps(executed)
+            if step.nodeName() == "Exchange" and carrying in step.schema().fieldNames()
+        ),
+        default=0,
+    )
