@@ -1,6 +1,6 @@
 """Null-aware tests and ordered labelling."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 from operator import and_, or_
 
@@ -15,6 +15,11 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is mentioned. Works inside other lambdas."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def holds(test: ColumnOrName) -> Column:
     """Two-valued form of a test: an unknown result is false."""
     return F.coalesce(column(test), F.lit(False))

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from plumbline.functions.logic import ColumnOrName, column
+from plumbline.functions.logic import ColumnOrName, column, with_value
 
 
 def length(items: ColumnOrName) -> Column:
@@ -52,12 +52,21 @@ def replace_fields(record: Column, texts: Mapping[str, Column]) -> Column:
 
 def without_repeated_names(record: Column) -> Column:
     """A parsed JSON map in which only the last of equal names is left."""
-    names = F.map_keys(record)
+    return last_per_name(F.map_keys(record), F.map_values(record))
 
-    def is_last(entry: Column, index: Column) -> Column:
-        return F.array_position(F.reverse(names), entry["key"]) == F.size(names) - index
 
-    return F.map_from_entries(F.filter(F.map_entries(record), is_last))
+def last_per_name(names: Column, values: Column) -> Column:
+    """The map from ``names`` to ``values`` in which, of equal names, the last counts."""
+
+    def build(known: Column) -> Column:
+        def is_last(entry: Column, index: Column) -> Column:
+            return F.array_position(F.reverse(known), entry["key"]) == F.size(known) - index
+
+        entries = F.zip_with(known, values, lambda key, value: F.struct(key.alias("key"), value.alias("value")))
+        repeats = F.array_size(F.array_distinct(known)) < F.array_size(known)
+        return F.when(repeats, F.map_from_entries(F.filter(entries, is_last))).otherwise(F.map_from_arrays(known, values))
+
+    return with_value(names, build)
 
 
 def stalls(values: ColumnOrName, floor: float) -> Column:

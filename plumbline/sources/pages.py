@@ -79,6 +79,8 @@ def _is_blank() -> Column:
 
 
 def _each_record(texts: Column, record_type: str) -> Column:
+    if record_type == "string":
+        return texts
     return F.transform(texts, lambda text: F.from_json(text, record_type, STRICT_JSON))
 
 
