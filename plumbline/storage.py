@@ -2,6 +2,7 @@
 
 import json
 import posixpath
+import re
 import tempfile
 import uuid
 from contextlib import closing
@@ -45,12 +46,25 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(located)
 
 
+def move_folder(spark: SparkSession, written: str, target: str) -> None:
+    """Give a folder that was just written its final path, which does not exist yet."""
+    file_system, located = _locate(spark, target)
+    file_system.mkdirs(located.getParent())
+    if not file_system.rename(_locate(spark, written)[1], located):
+        raise OSError(f"could not move {written} to {target}")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and authority, as Spark reports the files under it."""
     file_system, located = _locate(spark, path)
     return file_system.makeQualified(located).toString()
 
 
+def literal_pattern(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, located = _locate(spark, pattern)
@@ -107,11 +121,16 @@ def write_note(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
 def read_note(spark: SparkSession, path: str) -> dict[str, Any] | None:
     """The current version of a note, if there is one."""
     folders = current_versions(spark, path)
-    if not folders:
+    return json.loads(read_text(spark, join_path(folders[0], _NOTE))) if folders else None
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small UTF-8 file; None if there is none."""
+    file_system, located = _locate(spark, path)
+    if not file_system.exists(located):
         return None
-    file_system, located = _locate(spark, join_path(folders[0], _NOTE))
     with closing(file_system.open(located)) as stream:
-        return json.loads(stream.readAllBytes())
+        return bytes(stream.readAllBytes()).decode()
 
 
 @cache
