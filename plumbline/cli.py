@@ -13,11 +13,11 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import DataFrame
 
 from plumbline.catalog import JOBS
+from plumbline.listings.mappers import Mapper, sql_mapper
 from plumbline.listings.mirror import ExtraRule
 from plumbline.run import Options, Run, read_verdict
 from plumbline.session import build_session
 from plumbline.sources.schemas import SCHEMAS
-from plumbline.sources.tables import catalog_rows
 
 # A crash exits with 1 and a usage error with 2, so a scheduler can tell bad data from a bad run.
 CHECK_FAILED = 3
@@ -47,7 +47,20 @@ def extra_rule(text: str) -> ExtraRule:
     return ExtraRule(provider, kind, values.split("|"))
 
 
-_READERS = {timedelta: duration, datetime: datetime.fromisoformat, date: date.fromisoformat, ExtraRule: extra_rule}
+def mapper(text: str) -> Mapper:
+    """Read a mapper that sets one field to a Spark SQL expression, written like ``oak:zip_code=left(zip_code, 5)``."""
+    provider, assignment = text.split(":", 1)
+    field, expression = assignment.split("=", 1)
+    return sql_mapper(provider, **{field: expression})
+
+
+_READERS = {
+    timedelta: duration,
+    datetime: datetime.fromisoformat,
+    date: date.fromisoformat,
+    ExtraRule: extra_rule,
+    Mapper: mapper,
+}
 
 
 def _parameters(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
@@ -113,7 +126,7 @@ def _unknown_providers(run: Run) -> list[str]:
     """A mistyped code would select no rows, and a check that finds nothing would pass."""
     if not run.options.providers:
         return []
-    known = {row["provider"] for row in catalog_rows(run.roster(), "provider")}
+    known = {row["provider"] for row in run.roster().take(len(run.options.providers))}
     return sorted(set(run.options.providers) - known)
 
 

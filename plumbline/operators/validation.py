@@ -1,74 +1,47 @@
-"""Validation of records against declared rules, grouped into gates."""
+"""Validation of records against rules that travel with them as data, grouped into gates.
 
-from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+A rule is a struct. It requires of a ``field``, in a ``gate``, that its lower-cased text is not empty and, where
+these are not null, is among the ``allowed`` values, is a number of at least ``minimum``, and is matched as a
+whole by the regular expression ``pattern``.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.logic import any_of, fails, first_label
-from plumbline.functions.parsing import matches_whole, read_number
-from plumbline.functions.text import first_non_empty
-
-
-@dataclass(frozen=True)
-class Rule:
-    """What a gate requires of a field's lower-cased text, besides that it is not empty.
+from plumbline.functions.logic import fails, first_label, with_value
+from plumbline.functions.parsing import computed_once, read_number
 
-    Attributes:
-        allowed: The only values that it may have.
-        minimum: It must be a number of at least this.
-        pattern: A regular expression that must match all of it.
-    """
-
-    gate: str
-    field: str
-    allowed: tuple[str, ...] | None = None
-    minimum: float | None = None
-    pattern: str | None = None
 
-    def is_broken(self, text: Column) -> Column:
-        """Whether a lower-cased text breaks the rule; never null."""
-        met = text != ""
-        if self.allowed is not None:
-            met &= text.isin(list(self.allowed))
-        if self.minimum is not None:
-            met &= read_number(text) >= self.minimum
-        if self.pattern is not None:
-            met &= matches_whole(text, self.pattern)
-        return fails(met)
+def _is_broken(rule: Column, text: Column) -> Column:
+    whole = F.concat(F.lit(r"\A(?:"), rule["pattern"], F.lit(r")\z"))
+    return fails(
+        (text != "")
+        & (rule["allowed"].isNull() | F.array_contains(rule["allowed"], text))
+        & (rule["minimum"].isNull() | (read_number(text) >= rule["minimum"]))
+        & (rule["pattern"].isNull() | F.regexp_like(text, whole))
+    )
 
 
 def validate_contract(
-    df: DataFrame, gates: Sequence[str], rules: Mapping[Rule, Column], text_of: Callable[[str], Column]
+    df: DataFrame, gates: Sequence[str], rules: Column, text_for: Callable[[Column], Column]
 ) -> DataFrame:
     """Pass each row through ``gates`` in turn, adding ``rejected_by`` and ``broken_fields``.
 
-    ``rules`` maps each rule to a test for the rows that it applies to, and ``text_of`` reads a
-    field. ``broken_fields`` names the fields that failed the rejecting gate, sorted and joined by
-    commas. Both new columns are null for an accepted row.
+    ``rules`` is the row's list of rules, if any, and ``text_for`` reads the field that a rule is about.
+    ``broken_fields`` names the fields that failed the rejecting gate, sorted and joined by commas. Both new
+    columns are null for an accepted row.
     """
-    fields = sorted({rule.field for rule in rules})
-    texts = {field: f"_text_{index}" for index, field in enumerate(fields)}
-    breaches = defaultdict(list)
-    for rule, applies in rules.items():
-        breaches[rule.gate, rule.field].append(applies & rule.is_broken(F.col(texts[rule.field])))
 
-    def broken_fields(gate: str) -> Column:
-        tested = [field for field in fields if (gate, field) in breaches]
-        named = F.array(*[F.when(any_of(breaches[gate, field]), field) for field in tested])
-        # Compacting takes this step out of whole-stage code generation, where many rules would make
-        # one method that is too large for the JVM to compile.
-        return F.array_join(F.array_compact(named.cast("array<string>")), ",")
+    def is_broken(rule: Column) -> Column:
+        return rule["field"].isNotNull() & with_value(F.lower(text_for(rule)), lambda text: _is_broken(rule, text))
 
-    broken = {gate: f"_broken_{index}" for index, gate in enumerate(gates)}
+    broken, gate = F.col("_broken"), F.col("rejected_by")
+    fields = F.array_distinct(F.filter(broken, lambda rule: rule["gate"] == gate)["field"])
     return (
-        df.select("*", *[F.lower(text_of(field)).alias(name) for field, name in texts.items()])
-        .withColumns({name: broken_fields(gate) for gate, name in broken.items()})
-        .select(
-            *df.columns,
-            first_label({gate: F.col(name) != "" for gate, name in broken.items()}).alias("rejected_by"),
-            first_non_empty(*broken.values()).alias("broken_fields"),
-        )
+        df.withColumn("_broken", computed_once(F.filter(rules, is_broken)))
+        .withColumn("rejected_by", first_label({name: F.array_contains(broken["gate"], name) for name in gates}))
+        .withColumn("broken_fields", F.when(gate.isNotNull(), F.array_join(F.sort_array(fields), ",")))
+        .drop("_broken")
     )

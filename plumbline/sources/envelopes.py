@@ -1,5 +1,7 @@
 """Raw listing envelopes: JSON arrays of ``{"data": {...}, "meta": {...}}``."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from plumbline.functions.logic import any_of
 from plumbline.functions.parsing import computed_once, read_instant, read_number
 from plumbline.functions.records import field_names, field_value, length
 from plumbline.functions.times import utc_day
+from plumbline.operators.joins import lookup
 from plumbline.operators.validation import validate_contract
 from plumbline.sources.pages import REJECTION, json_arrays, page_records
 from plumbline.sources.provider_formats import ProviderFormats
@@ -24,9 +27,11 @@ ENVELOPE_FIELDS = {
     "property_sub_type": "property_sub_type",
     "mls_update_date": "mls_update_date",
 }
+STANDARD_FIELDS = list(ENVELOPE_FIELDS.values())
 
-# The gates that an envelope passes, in order.
+# The gates that an envelope passes, in order, and the outcome of one that passes both.
 GATES = ("basic", "mark")
+ACCEPTED = "accepted"
 
 # Trial uploads are no larger than this, or have one of these words in their path.
 TRIAL_BYTES = 2000
@@ -45,15 +50,14 @@ def raw_files(files: DataFrame) -> DataFrame:
     return files.where(is_raw_listing_file())
 
 
+def is_real_upload() -> Column:
+    """Whether a file is no trial upload, by its ``size_bytes`` and its path."""
+    return (F.col("size_bytes") > TRIAL_BYTES) & ~any_of(F.lower("file_path").contains(word) for word in TRIAL_WORDS)
+
+
 def real_raw_files(files: DataFrame) -> DataFrame:
     """The :func:`raw_files` that are not trial uploads, with their ``size_bytes``."""
-    path = F.lower("file_path")
-    return (
-        raw_files(files)
-        .withColumn("size_bytes", F.octet_length("payload").cast("long"))
-        .where(F.col("size_bytes") > TRIAL_BYTES)
-        .where(~any_of(path.contains(word) for word in TRIAL_WORDS))
-    )
+    return raw_files(files).withColumn("size_bytes", F.octet_length("payload").cast("long")).where(is_real_upload())
 
 
 def envelope_tallies(files: DataFrame) -> DataFrame:
@@ -62,6 +66,39 @@ def envelope_tallies(files: DataFrame) -> DataFrame:
     return arrays.withColumn("received", length("records")).drop("records")
 
 
+def envelope_formats(gated: bool) -> ProviderFormats:
+    """The catalogue's settings that envelopes are read under."""
+    return ProviderFormats(STANDARD_FIELDS, fold_case=True, gated=gated)
+
+
+def _text_under(own_name: Column) -> Column:
+    return field_value("record.data", "names", own_name)
+
+
+def _envelopes(files: DataFrame, providers: DataFrame, gated: bool) -> DataFrame:
+    """The parsed envelopes with their providers' settings, and a text column for each standard field."""
+    formats, files = envelope_formats(gated), raw_files(files)
+    return (
+        page_records(formats.attach(json_arrays(files, _ENVELOPE), files, providers))
+        .withColumn("names", computed_once(field_names("record.data", fold_case=True)))
+        .withColumns({field: _text_under(formats.own_name(field)) for field in STANDARD_FIELDS})
+    )
+
+
+def _with_outcome(envelopes: DataFrame, text_for: Callable[[Column], Column]) -> DataFrame:
+    outcome = F.coalesce(F.concat(F.lit("rejected_"), "rejected_by"), F.lit(ACCEPTED))
+    judged = validate_contract(envelopes, GATES, F.col("gates"), text_for)
+    return judged.withColumn("outcome", outcome).drop("gates", "rejected_by")
+
+
+def typed_fields() -> dict[str, Column]:
+    """The standard columns of an envelope, from the texts of its standard fields."""
+    return {name: F.col(field) for name, field in ENVELOPE_FIELDS.items()} | {
+        "listing_price": read_number("listing_price", "decimal(18,2)"),
+        "mls_update_date": read_instant("mls_update_date"),
+    }
+
+
 def envelope_records(files: DataFrame, providers: DataFrame, gated: bool = False) -> DataFrame:
     """One typed row per envelope, under standard names, plus one per unreadable file.
 
@@ -69,23 +106,10 @@ def envelope_records(files: DataFrame, providers: DataFrame, gated: bool = False
     gate and then its mark gate. That adds ``broken_fields`` and ``outcome``, which is accepted,
     rejected_basic or rejected_mark, and null for an unreadable file.
     """
-    formats = ProviderFormats(providers)
-
-    def text_of(field: str) -> Column:
-        return field_value("record.data", "names", formats.own_name(field, fold_case=True))
-
-    envelopes = page_records(json_arrays(raw_files(files), _ENVELOPE)).withColumn(
-        "names", computed_once(field_names("record.data", fold_case=True))
-    )
-    values = {name: text_of(field) for name, field in ENVELOPE_FIELDS.items()}
-    values["listing_price"] = read_number(values["listing_price"], "decimal(18,2)")
-    values["mls_update_date"] = read_instant(values["mls_update_date"])
+    envelopes, values = _envelopes(files, providers, gated), typed_fields()
     if gated:
-        envelopes = validate_contract(envelopes, GATES, formats.rules(), text_of)
-        outcome = F.coalesce(F.concat(F.lit("rejected_"), "rejected_by"), F.lit("accepted"))
-        is_envelope = F.col("record_no").isNotNull()
-        values["outcome"] = F.when(is_envelope, outcome)
-        values["broken_fields"] = F.when(is_envelope, F.col("broken_fields"))
+        envelopes = _with_outcome(envelopes, lambda rule: _text_under(rule["own_name"]))
+        values |= {name: F.when(F.col("record_no").isNotNull(), F.col(name)) for name in ("outcome", "broken_fields")}
     return envelopes.select(
         "file_path",
         "record_no",
@@ -96,3 +120,34 @@ def envelope_records(files: DataFrame, providers: DataFrame, gated: bool = False
         *[value.alias(name) for name, value in values.items()],
         *REJECTION,
     )
+
+
+def envelope_texts(files: DataFrame, providers: DataFrame) -> DataFrame:
+    """Like :func:`envelope_records`, but not yet typed or judged, so that mappers can still rewrite them.
+
+    Beside ``listing_id`` there is a text column for each of :data:`STANDARD_FIELDS`, and ``other_fields`` maps
+    any further field that the provider's gates test to its text.
+    """
+    unusual = F.filter("gates", lambda rule: ~rule["field"].isin(STANDARD_FIELDS))
+    entries = F.transform(unusual, lambda rule: F.struct(rule["field"], _text_under(rule["own_name"])))
+    return _envelopes(files, providers, gated=True).select(
+        "file_path",
+        "record_no",
+        "provider",
+        "landed_at",
+        F.col("property_id").alias("listing_id"),
+        *STANDARD_FIELDS,
+        F.map_from_entries(F.array_distinct(entries)).alias("other_fields"),
+        *REJECTION,
+    )
+
+
+def judge_texts(texts: DataFrame, providers: DataFrame) -> DataFrame:
+    """Add ``outcome`` and ``broken_fields`` to :func:`envelope_texts`, as their fields stand now."""
+    standard = F.map_from_arrays(F.lit(STANDARD_FIELDS), F.array(*STANDARD_FIELDS))
+    ruled = lookup(texts, providers.select("provider", "gates"), ["provider"], spread_by=["listing_id"])
+
+    def text_for(rule: Column) -> Column:
+        return F.coalesce(*(F.try_element_at(fields, rule["field"]) for fields in ("_standard", "other_fields")))
+
+    return _with_outcome(ruled.withColumn("_standard", computed_once(standard)), text_for).drop("_standard")

@@ -69,6 +69,7 @@ OPEN_HOUSE_FIELDS = {
     "starts_at": "OpenHouseStartTime",
     "ends_at": "OpenHouseEndTime",
 }
+OPEN_HOUSE_FORMATS = ProviderFormats(OPEN_HOUSE_FIELDS.values())
 MEDIA_FIELDS = {"listing_id": "ListingId", "media_key": "MediaKey"}
 HISTORY_FIELDS = {
     "county": "County",
@@ -184,23 +185,22 @@ def agent_records(files: DataFrame) -> DataFrame:
     return _typed(by_name, named).unionByName(_typed(by_position, placed))
 
 
-def _named_records(files: DataFrame, names: Mapping[str, Column | str]) -> DataFrame:
-    """Pick fields out of XML rows by their header, which is searched once per page."""
+def _named_records(pages: DataFrame, names: Mapping[str, Column | str]) -> DataFrame:
+    """Pick fields out of the rows of XML pages by their header, which is searched once per page."""
     places = [F.array_position("header", name).cast("int") - 1 for name in names.values()]
-    pages = xml_pages(files).withColumn("places", F.array(*places))
     fields = {name: _at(F.get("places", index)) for index, name in enumerate(names)}
-    return _typed(page_records(pages, width_of_header), fields)
+    return _typed(page_records(pages.withColumn("places", F.array(*places)), width_of_header), fields)
 
 
 def open_house_records(files: DataFrame, providers: DataFrame) -> DataFrame:
     """The open-house records of both formats, read under each provider's own field names."""
-    pages, formats = feed_files(files, "open_house"), ProviderFormats(providers)
-    names = {name: formats.own_name(field) for name, field in OPEN_HOUSE_FIELDS.items()}
+    in_json, in_xml = (feed_files(files, "open_house").where(test) for test in (_is_json(), ~_is_json()))
+    names = {name: OPEN_HOUSE_FORMATS.own_name(field) for name, field in OPEN_HOUSE_FIELDS.items()}
     from_json = _typed(
-        page_records(json_pages(pages.where(_is_json()), "map<string, string>")),
+        page_records(OPEN_HOUSE_FORMATS.attach(json_pages(in_json, "map<string, string>"), in_json, providers)),
         {name: field_value("record", field_names("record"), own) for name, own in names.items()},
     )
-    from_xml = _named_records(pages.where(~_is_json()), names)
+    from_xml = _named_records(OPEN_HOUSE_FORMATS.attach(xml_pages(in_xml), in_xml, providers), names)
     return from_json.unionByName(from_xml).withColumns(
         {name: read_instant(name) for name in ("starts_at", "ends_at")}
     )
@@ -208,12 +208,12 @@ def open_house_records(files: DataFrame, providers: DataFrame) -> DataFrame:
 
 def media_records(files: DataFrame) -> DataFrame:
     """One record per photo of the media feed."""
-    return _named_records(feed_files(files, "media"), MEDIA_FIELDS)
+    return _named_records(xml_pages(feed_files(files, "media")), MEDIA_FIELDS)
 
 
 def history_records(files: DataFrame) -> DataFrame:
     """The records of history pulls."""
-    records = _named_records(feed_files(files, "history"), HISTORY_FIELDS)
+    records = _named_records(xml_pages(feed_files(files, "history")), HISTORY_FIELDS)
     return records.withColumns({"updated_at": read_instant("updated_at"), "price": read_number("price")})
 
 

@@ -1,46 +1,51 @@
 """What the catalogue says about each provider's records: its field names and its rules.
 
-These settings are applied to every field of every record. They are compiled into literal
-expressions, which run as generated code, instead of being joined on and interpreted row by row.
+These settings are joined to the parsed files as data, so the catalogue may be of any size. A provider that it
+does not know has the standard names and no rules.
 """
 
-from collections import defaultdict
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.logic import first_label
-from plumbline.operators.validation import Rule
-from plumbline.sources.tables import catalog_rows
+from plumbline.functions.records import first_match, length
+from plumbline.operators.joins import lookup
 
 
 class ProviderFormats:
-    """Expressions over a ``provider`` column. An unknown provider has standard names and no rules."""
-
-    def __init__(self, providers: DataFrame) -> None:
-        self._catalog = catalog_rows(providers, "provider", "field_map", "gates")
-
-    def digest(self) -> str:
-        """A text that changes whenever a name or a rule does."""
-        return repr(sorted(self._catalog, key=lambda row: row["provider"]))
-
-    def own_name(self, field: str, fold_case: bool = False) -> Column:
-        """The name under which a row's provider sends a standard field."""
-        senders = defaultdict(list)
-        for provider, field_map, _ in self._catalog:
-            names = [entry.own_name for entry in field_map or () if entry and entry.field == field]
-            if names and names[0] is not None:
-                senders[names[0].lower() if fold_case else names[0]].append(provider)
-        standard = F.lit(field.lower() if fold_case else field)
-        tests = {name: F.col("provider").isin(codes) for name, codes in senders.items()}
-        return first_label(tests, standard) if tests else standard
-
-    def rules(self) -> dict[Rule, Column]:
-        """Each distinct rule, with a test for the providers that it applies to."""
-        bound = defaultdict(list)
-        for provider, _, gates in self._catalog:
-            for rule in gates or ():
-                if rule and rule.field is not None:
-                    allowed = None if rule.allowed is None else tuple(rule.allowed)
-                    bound[Rule(rule.gate, rule.field, allowed, rule.minimum, rule.pattern)].append(provider)
-        return {rule: F.col("provider").isin(codes) for rule, codes in bound.items()}
+    """How providers send some standard ``fields``, whose names may match in any case, and if ``gated`` their rules."""
+
+    def __init__(self, fields: Iterable[str], fold_case: bool = False, gated: bool = False) -> None:
+        self._fields, self._fold_case, self._gated = list(fields), fold_case, gated
+
+    def attach(self, pages: DataFrame, files: DataFrame, providers: DataFrame) -> DataFrame:
+        """Add ``own_names`` to the ``pages`` parsed from some ``files``, and ``gates`` with each rule's ``own_name``."""
+        return lookup(pages, self._settings(providers), ["provider"], spread_by=["file_path"], keys_in=files)
+
+    def own_name(self, field: str) -> Column:
+        """The name under which the provider of a row with settings attached sends a standard field."""
+        return F.coalesce(F.get("own_names", self._fields.index(field)), self._folded(F.lit(field)))
+
+    def editions(self, providers: DataFrame) -> DataFrame:
+        """Each ``provider`` with an ``edition``, which changes when its settings do and is null for the standard ones."""
+        settings = self._settings(providers)
+        is_own = F.col("own_names") != F.array(*[self._folded(F.lit(field)) for field in self._fields])
+        if self._gated:
+            is_own |= length("gates") > 0
+        digest = F.xxhash64(F.to_json(F.struct(*settings.columns[1:])))
+        return settings.select("provider", F.when(is_own, digest).alias("edition"))
+
+    def _settings(self, providers: DataFrame) -> DataFrame:
+        def own_name(field: Column) -> Column:
+            listed = first_match("field_map", lambda entry: entry["field"] == field)
+            return self._folded(F.coalesce(listed["own_name"], field))
+
+        settings = [F.transform(F.lit(self._fields), own_name).alias("own_names")]
+        if self._gated:
+            named = F.transform("gates", lambda rule: rule.withField("own_name", own_name(rule["field"])))
+            settings.append(named.alias("gates"))
+        return providers.select("provider", *settings)
+
+    def _folded(self, name: Column) -> Column:
+        return F.lower(name) if self._fold_case else name

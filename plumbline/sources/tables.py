@@ -4,7 +4,7 @@ import posixpath
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
@@ -12,9 +12,6 @@ from plumbline.operators.sets import union_feeds
 from plumbline.sources.schemas import SCHEMAS, SERVING_LISTINGS
 from plumbline.storage import is_file, join_path
 
-# The catalogue is configuration: it shapes query plans, which stops being practical beyond this.
-MAX_PROVIDERS = 5_000
-
 # A Parquet file or folder, or a DataFrame from any other source.
 Source = str | DataFrame
 
@@ -31,6 +28,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str, source: Source | N
     return spark.read.schema(_stored_schema(spark, path, name)).parquet(path)
 
 
+def read_source(spark: SparkSession, source: Source) -> DataFrame:
+    """Read a table that has no declared schema."""
+    return source if isinstance(source, DataFrame) else spark.read.parquet(source)
+
+
 def stream_table(
     spark: SparkSession,
     data_dir: str,
@@ -95,14 +97,6 @@ def of_providers(table: DataFrame, providers: Sequence[str]) -> DataFrame:
     return table
 
 
-def catalog_rows(providers: DataFrame, *columns: str) -> list[Row]:
-    """Fetch columns of the provider catalogue, refusing one that is implausibly large."""
-    rows = providers.select(*columns).take(MAX_PROVIDERS + 1)
-    if len(rows) > MAX_PROVIDERS:
-        raise ValueError(f"the catalogue has more than {MAX_PROVIDERS} providers")
-    return rows
-
-
 def scan_documents(spark: SparkSession, path: str, schema: str = SERVING_LISTINGS) -> DataFrame:
     """Read a document collection exported as JSON lines.
 
@@ -117,12 +111,14 @@ def scan_provider_tables(catalog: DataFrame, read: Callable[[str], DataFrame]) -
     ``read`` turns a ``market_name`` into that market's table; see :func:`parquet_tables`. Tables are
     combined by column name, and a column that one lacks is null.
     """
-    markets = catalog_rows(catalog, "provider", "market_name")
-    if not markets:
+    markets = catalog.select("provider", "market_name").toLocalIterator()
+    tables = [read(market).withColumn("provider", F.lit(provider)) for provider, market in markets]
+    if not tables:
         raise ValueError("the catalogue names no provider to load")
-    return union_feeds(
-        read(market).withColumn("provider", F.lit(provider)) for provider, market in markets
-    )
+    # Spark analyses the whole plan at each union, so pairing up takes far less time than adding one by one.
+    while len(tables) > 1:
+        tables = [union_feeds(tables[first : first + 2]) for first in range(0, len(tables), 2)]
+    return tables[0]
 
 
 def parquet_tables(spark: SparkSession, root: str, schema: str) -> Callable[[str], DataFrame]:

@@ -1,9 +1,11 @@
 """Comparisons of two sides, and the verdicts drawn from them."""
 
+import json
 import random
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from plumbline.operators.reconcile import (
     classify_count_drift,
@@ -15,7 +17,8 @@ from plumbline.operators.reconcile import (
 )
 from plumbline.operators.sets import keys_except, keys_intersect
 from plumbline.operators.summaries import Limits, misalignment_gate, reconcile_verdict, rollup_findings
-from plumbline.operators.validation import Rule, validate_contract
+from plumbline.operators.validation import validate_contract
+from plumbline.sources.schemas import PROVIDERS
 from tests.helpers import bag, evaluate, frame, rows
 
 
@@ -151,13 +154,16 @@ def test_a_null_group_is_not_taken_for_the_total(spark):
 
 
 def test_the_first_gate_with_a_broken_rule_rejects(spark):
-    bound = F.col("id") != "exempt"
-    rules = {
-        Rule("first", "state", allowed=("ca",)): bound,
-        Rule("first", "price", minimum=10): bound,
-        Rule("first", "price"): bound,
-        Rule("second", "zip", pattern="1|12"): bound,
-    }
+    rules = [
+        {"gate": "first", "field": "state", "allowed": ["ca"]},
+        {"gate": "first", "field": "price", "minimum": 10},
+        {"gate": "first", "field": "price"},
+        {"gate": "second", "field": "zip", "pattern": "1|12"},
+        {"gate": "second"},
+        None,
+    ]
+    listed = F.from_json(F.lit(json.dumps(rules)), StructType.fromDDL(PROVIDERS)["gates"].dataType)
+    texts = F.expr("map('state', state, 'price', price, 'zip', zip)")
     cases = {
         ("fine", "CA", "10", "12"): (None, None),
         ("both", "CA ", "", "123"): ("first", "price,state"),
@@ -166,5 +172,6 @@ def test_the_first_gate_with_a_broken_rule_rejects(spark):
         ("exempt", None, None, None): (None, None),
     }
     records = frame(spark, "id string, state string, price string, zip string", list(cases))
-    judged = validate_contract(records, ["first", "second", "unused"], rules, F.col)
+    bound = F.when(F.col("id") != "exempt", listed)
+    judged = validate_contract(records, ["first", "second", "unused"], bound, lambda rule: texts[rule["field"]])
     assert rows(judged) == bag(*(record + verdict for record, verdict in cases.items()))
