@@ -1,7 +1,8 @@
 """Provider feeds against the warehouse: did everything that was sent arrive?
 
 Each job writes the feed records that it looked at as ``records``, where unreadable pages and rejected
-rows stand in quarantine with a reason. Pages that the record store has taken are not parsed again.
+rows stand in quarantine with a reason. Pages that the record store has taken are not parsed again, and the
+checks of recent changes read only its last days.
 """
 
 from datetime import date, datetime, timedelta
@@ -24,14 +25,15 @@ from plumbline.listings.warehouse import (
     explained_facts,
     filter_publishable,
 )
-from plumbline.operators.joins import fits_broadcast, lookup
+from plumbline.operators.joins import KeySet
 from plumbline.operators.ranking import latest_per_key
 from plumbline.operators.reconcile import align, reconcile_rows
 from plumbline.operators.sets import keys_except, tagged_union, union_feeds
 from plumbline.operators.summaries import count_where, for_every, rollup_findings, totalled
+from plumbline.operators.tally import Tally
 from plumbline.run import DEFAULTS, Options, Run
-from plumbline.sources.feeds import AGENT_FIELDS, ARRIVAL, page_tallies
-from plumbline.sources.record_store import decode_matching
+from plumbline.sources.feeds import AGENT_FIELDS, ARRIVAL, feed_files, page_tallies
+from plumbline.sources.record_store import ENVELOPE
 
 # What fails a provider in the gate, and what is only counted.
 _GATE_FAULTS = ("missing", "no_photos", "orphan_agents", "unread_pages")
@@ -54,21 +56,17 @@ def _window(run: Run, lookback: timedelta, grace: timedelta) -> tuple[datetime,
 
 
 def _recent_records(run: Run, window: tuple[datetime, datetime], *columns: str) -> DataFrame:
-    return run.screen(run.records("property"), [*LISTING, *columns], keep=changed_between(*window))
+    return run.screen(run.records("property", window=window), [*LISTING, *columns], keep=changed_between(*window))
 
 
 def _facts_near(run: Run, listings: DataFrame, changed_after: datetime | None = None) -> DataFrame:
     """Fact rows that include all those of ``listings``, and all that changed after a moment.
 
-    The others are dropped in the scan, before the latest rows are picked. That needs the listings to
-    fit a broadcast; if they do not, the join that follows drops them at less cost than a further one.
+    Nearly all others are dropped in the scan, before the latest rows are picked.
     """
-    facts = keyed(run.table("fact_listings"), "mlsid")
-    if not fits_broadcast(listings):
-        return facts
+    flagged = KeySet(listings.select(*LISTING).distinct()).flag(keyed(run.table("fact_listings"), "mlsid"), "wanted")
     recent = in_window("modificationtimestamp", changed_after) if changed_after else F.lit(False)
-    wanted = listings.select(*LISTING).distinct().withColumn("wanted", F.lit(True))
-    return lookup(facts, wanted, LISTING).where(F.col("wanted") | recent).drop("wanted")
+    return flagged.where(F.col("wanted") | recent).drop("wanted")
 
 
 def _reconcile_recent(run: Run, changed: DataFrame, window: tuple[datetime, datetime]) -> DataFrame:
@@ -107,8 +105,9 @@ def recent_feed_gate(
     """
     run = Run(spark, data_dir, options, "recent_feed_gate")
     window, outcome, is_listing = _window(run, lookback, grace), F.col("outcome"), F.col("entity") == "property"
+    feeds = {"property": run.records("property", window=window), "open_house": run.records("open_house")}
     records = run.screen(
-        tagged_union({entity: run.records(entity) for entity in ("property", "open_house")}, "entity"),
+        tagged_union(feeds, "entity"),
         [*LISTING, "agent_key", "landed_at", "entity"],
         keep=(is_listing & changed_between(*window)) | (~is_listing & has_key()),
     )
@@ -136,13 +135,25 @@ def recent_feed_gate(
 
 
 def _unread_pages(run: Run, quarantined: DataFrame, since: datetime) -> DataFrame:
-    """The unreadable files that landed lately, unless some readable file holds the same page of their pull."""
-    files, page = run.table("landed_files", all_providers=True), ["pull_id", "page_no"]
+    """The unreadable files that landed lately, unless some readable file holds the same page of their pull.
+
+    The record store answers for the files that it has taken, which may have left the landing table since.
+    """
+    landed, page = feed_files(run.table("landed_files", all_providers=True)), ["pull_id", "page_no"]
+    files = landed.select("file_path", *page, F.lit(None).cast("boolean").alias("readable"))
+    if run.store:
+        files = files.union(run.store.files().where(F.col("entity") != ENVELOPE).select(*files.columns))
+
+    def files_with(keys: DataFrame) -> DataFrame:
+        return KeySet(keys).rows_of(files).groupBy("file_path", *page).agg(F.max("readable").alias("readable"))
+
     lately = quarantined.where(F.col("record_no").isNull() & in_window("landed_at", since, run.as_of, "left"))
-    unreadable = run.materialize(lately.join(files.select("file_path", *page), "file_path"))
-    copies = decode_matching(files, unreadable.select(*page).distinct(), page_tallies)
-    unread = keys_except(unreadable, copies.where(F.col("page_fault").isNull()), page)
-    return unread.select("provider", "file_path", F.col("reject_reason").alias("reasons"))
+    unreadable = run.materialize(lately.join(files_with(lately.select("file_path")), "file_path", "left"))
+    copies = run.materialize(keys_except(files_with(unreadable.select(*page).distinct()), lately, ["file_path"]))
+    unknown = KeySet(copies.where(F.col("readable").isNull()).select("file_path")).wide_rows_of(landed)
+    tried = page_tallies(unknown).select(*page, F.col("page_fault").isNull().alias("readable"))
+    read = union_feeds([copies, tried]).groupBy(*page).agg(F.bool_or("readable").alias("read")).where("read")
+    return keys_except(unreadable, read, page).select("provider", "file_path", F.col("reject_reason").alias("reasons"))
 
 
 def recent_feed_vs_warehouse(
@@ -161,13 +172,12 @@ def recent_feed_vs_warehouse(
     """
     run = Run(spark, data_dir, options, "recent_feed_vs_warehouse")
     window, missing = _window(run, lookback, grace), F.col("outcome") == "missing"
-    changed = _recent_records(run, window).distinct()
-    findings = (
-        _reconcile_recent(run, changed, window)
-        .where(F.col("outcome") != "matched")
-        .select(*LISTING, "outcome", F.when(missing, F.array_join("reasons", ",")).alias("reasons"))
+    reconciled = _reconcile_recent(run, _recent_records(run, window).distinct(), window)
+    checked = Tally(reconciled, only=F.col("outcome") != "surplus")
+    findings = checked.frame.where(F.col("outcome") != "matched").select(
+        *LISTING, "outcome", F.when(missing, F.array_join("reasons", ",")).alias("reasons")
     )
-    return run.report(findings, changed, failing=missing)
+    return run.report(findings, checked, failing=missing)
 
 
 def recent_feed_report(
@@ -235,13 +245,13 @@ def feed_open_houses_vs_warehouse(
     ``totals``, and fails on any finding.
     """
     run = Run(spark, data_dir, options, "feed_open_houses_vs_warehouse")
-    announced = (
+    announced = Tally(
         run.screen(run.records("open_house"), [*LISTING, "event_key"], keep=has_key())
         .groupBy(*LISTING)
         .agg(F.count_distinct(blank_to_null("event_key")).alias("announced"))
     )
     outcome = F.col("outcome")
-    gaps = _open_house_gaps(run, announced)
+    gaps = _open_house_gaps(run, announced.frame)
     findings = run.report(gaps.select(*LISTING, outcome, F.coalesce("announced", "stored").alias("events")), announced)
     sides = {side: outcome == side for side in ("missing", "surplus")}
     run.write("totals", count_where(findings, ["provider"], sides))

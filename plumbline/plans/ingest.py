@@ -11,7 +11,7 @@ from plumbline.functions.times import from_epoch_seconds, in_window, utc_day
 from plumbline.listings.regions import REGION
 from plumbline.listings.serving import project_documents
 from plumbline.operators.ranking import number_rows
-from plumbline.operators.sets import distinct_rows, keys_except, union_feeds
+from plumbline.operators.sets import union_feeds
 from plumbline.operators.summaries import for_every
 from plumbline.run import DEFAULTS, Options, Run
 from plumbline.sources.envelopes import (
@@ -22,14 +22,11 @@ from plumbline.sources.envelopes import (
     real_raw_files,
 )
 from plumbline.sources.feeds import LISTING_FIELDS, header_fields, json_listings, page_tallies, xml_listings
-from plumbline.sources.landing import scan_landing_folder
 from plumbline.sources.pages import is_decoded, with_disposition
 from plumbline.sources.portal import PORTAL_FIELDS, portal_records, portal_tallies
-from plumbline.sources.record_store import FileLoads
+from plumbline.sources.record_store import FILE_CONTENTS, FileLoads
 from plumbline.sources.schemas import MIRROR_PROPERTIES
-from plumbline.sources.sinks import append_table, read_appended
 from plumbline.sources.tables import of_providers, parquet_tables, scan_documents, scan_provider_tables
-from plumbline.storage import exists
 
 _RECORD = ["file_path", "record_no"]
 
@@ -96,11 +93,14 @@ def landing_incremental_load(
     Run it before the monitors, and they parse only what has landed since. A load of some providers, or of
     the files ``landed_before`` a moment, keeps all other stored rows and leaves the rest to a later load.
     Unreadable files and rejected rows stand in quarantine. Returns one row per file in the store.
+
+    If a provider's field names or gates have changed, its files that depend on them are decoded again. Should any
+    of those have left the landing table, the load fails rather than hide their records.
     """
     run = Run(spark, data_dir, options, "landing_incremental_load")
     store = run.record_store(run.store_folder or run.folder)
-    store.load(run.table("landed_files").where(in_window("landed_at", end=landed_before)), run.table("providers"))
-    return run.chosen(store.files()).drop("provider")
+    store.load(run.table("landed_files"), in_window("landed_at", end=landed_before))
+    return run.chosen(store.files()).select("file_path", *FILE_CONTENTS)
 
 
 def raw_envelope_ingest(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -117,7 +117,7 @@ def raw_envelope_ingest(spark: SparkSession, data_dir: str, options: Options = D
     loads, by = FileLoads(spark, run.folder), ["disposition", "provider", "landed_day"]
     new = loads.new_among(raw_files(run.table("landed_files")))
     columns = [*_RECORD, "provider", "landed_day", "flow", *ENVELOPE_FIELDS]
-    rows = with_disposition(new.decode(lambda files: envelope_records(files, run.table("providers"))), columns)
+    rows = with_disposition(envelope_records(new.files, run.table("providers")), columns)
     loads.add(rows.hint("rebalance", *by), by, lambda _: new.listed)
     return run.chosen(loads.read("records", rows.schema, by).where(is_decoded()).select(*columns))
 
@@ -148,23 +148,6 @@ def quarantine_report(spark: SparkSession, data_dir: str, options: Options = DEF
     )
 
 
-def landing_folder_load(
-    spark: SparkSession, data_dir: str, options: Options = DEFAULTS, *, landing_dir: str
-) -> DataFrame:
-    """Pack a folder of landed JSON, XML and CSV files into the table that the other jobs read.
-
-    Appends the files that it does not hold yet to ``landed_files.parquet``, by channel, entity and
-    format, so that each decoder later opens only its own. Returns the table's number of files of each
-    kind. The folder's layout is described in :mod:`plumbline.sources.landing`.
-    """
-    run = Run(spark, data_dir, options, "landing_folder_load")
-    path, kind = run.path("landed_files.parquet"), ["channel", "entity", "file_format"]
-    files = scan_landing_folder(spark, landing_dir)
-    held = read_appended(spark, path, "file_path string")
-    append_table(keys_except(files, held, ["file_path"]) if exists(spark, path) else files, path, kind)
-    return distinct_rows(read_appended(spark, path, files.schema, kind), kind, "files")
-
-
 def landing_file_selection(
     spark: SparkSession, data_dir: str, options: Options = DEFAULTS
 ) -> DataFrame:

@@ -5,7 +5,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.logic import absent_or_not_in, holds
 from plumbline.functions.times import as_utc, iso_text
-from plumbline.operators.sets import tagged_union
 from plumbline.operators.summaries import TOTAL
+from plumbline.operators.tally import Tally
 from plumbline.sources.pages import is_decoded, is_rejected, with_disposition
-from plumbline.sources.provider_formats import ProviderFormats
 from plumbline.sources.record_store import RecordStore, decoder
 from plumbline.sources.schemas import SCHEMAS
 from plumbline.sources.sinks import read_folders, read_stored, write_table
@@ -74,6 +73,7 @@ class Run:
         self.as_of = as_utc(options.as_of)
         self._tables: dict[str, DataFrame] = {}
         self.quarantine: DataFrame | None = None
+        self._screened: Tally | None = None
 
     @cached_property
     def folder(self) -> str:
@@ -104,20 +104,23 @@ class Run:
         return options.record_store or (options.output_dir and join_path(options.output_dir, _STORE_JOB))
 
     def record_store(self, folder: str) -> RecordStore:
-        """The store in ``folder`` for the current catalogue.
+        """The store in ``folder``, which need not exist yet."""
+        catalog = partial(self.table, "providers", all_providers=True)
+        return RecordStore(self.spark, join_path(folder, "store"), catalog, self.options.providers)
 
-        Records are decoded under the catalogue's field names and gates, so other ones get a store of their own.
-        """
-        rules = ProviderFormats(self.table("providers", all_providers=True)).digest()
-        edition = hashlib.sha256(rules.encode()).hexdigest()[:16]
-        return RecordStore(self.spark, join_path(folder, f"store-{edition}"))
+    @cached_property
+    def store(self) -> RecordStore | None:
+        """The record store, if a load has made one, as it is at this run's first look."""
+        is_there = self.store_folder and exists(self.spark, self.store_folder)
+        return self.record_store(self.store_folder) if is_there else None
+
+    def records(self, entity: str, gated: bool = False, window: tuple[datetime, datetime] | None = None) -> DataFrame:
+        """An entity's landed records with their rejections, taken from the record store as far as it has them.
 
-    def records(self, entity: str, gated: bool = False) -> DataFrame:
-        """An entity's landed records with their rejections, taken from the record store as far as it has them."""
+        A ``window`` lets the store leave out what changed on other days, and rejections that it has long held.
+        """
         files, decode = self.table("landed_files"), decoder(entity, lambda: self.table("providers"), gated)
-        if self.store_folder and exists(self.spark, self.store_folder):
-            return self.chosen(self.record_store(self.store_folder).records(entity, files, decode))
-        return decode(files)
+        return self.store.records(entity, files, decode, window) if self.store else decode(files)
 
     def roster(self) -> DataFrame:
         """The codes of the chosen catalogue providers, including any that sent nothing."""
@@ -168,42 +171,51 @@ class Run:
         row goes to ``disposition=quarantined`` with its reason, and is available as ``quarantine``.
         """
         rows = decoded if keep is None else decoded.where(keep | is_rejected())
-        stored = self.write("records", with_disposition(rows, [*columns, *by]), ["disposition", *by])
+        self._screened = Tally(with_disposition(rows, [*columns, *by]), quarantined=is_rejected())
+        stored = self.write("records", self._screened.frame, ["disposition", *by])
         self.quarantine = stored.where(~is_decoded())
         return stored.where(is_decoded()).select(*columns)
 
-    def conclude(self, stored: DataFrame, passed: Column, **figures: Column) -> bool:
-        """Record the run's verdict from aggregates over a stored table; unknown counts as failed.
+    @property
+    def quarantined(self) -> int:
+        """How many files and rows :meth:`screen` has set aside, as counted while it wrote them."""
+        return self._screened.counts["quarantined"] if self._screened else 0
 
-        The verdict is logged and written as ``verdict``. A failed check is a result, not an
-        error, so nothing is raised; the command line turns it into its exit status.
+    def record_verdict(self, passed: bool, **figures: Any) -> bool:
+        """Log the run's verdict and write it as ``verdict``.
+
+        A failed check is a result, not an error, so nothing is raised; the command line turns it into its
+        exit status.
         """
+        verdict = {"job": self.job, "as_of": iso_text(self.as_of), "passed": passed} | figures
+        write_note(self.spark, self.path(_VERDICT), verdict)
+        log.log(logging.INFO if passed else logging.WARNING, "verdict: %s", verdict)
+        return passed
+
+    def conclude(self, stored: DataFrame, passed: Column, **figures: Column) -> bool:
+        """Record the run's verdict from aggregates over a stored table; unknown counts as failed."""
         aggregates = {"passed": holds(passed)} | figures
         row = stored.agg(*[value.alias(name) for name, value in aggregates.items()]).first()
-        verdict = {"job": self.job, "as_of": iso_text(self.as_of)} | row.asDict()
-        write_note(self.spark, self.path(_VERDICT), verdict)
-        log.log(logging.INFO if row["passed"] else logging.WARNING, "verdict: %s", verdict)
-        return row["passed"]
+        return self.record_verdict(**row.asDict())
 
     def report(
         self,
         findings: DataFrame,
-        checked: DataFrame,
+        checked: Tally | DataFrame,
         failing: Column | None = None,
         by: Sequence[str] = ("provider",),
     ) -> DataFrame:
         """Write ``findings``; the run fails if there is any, or any for which ``failing`` holds.
 
-        It also fails if nothing was ``checked``, since a dead source has no findings either. The verdict
-        counts the findings, the rows checked and the files and rows in quarantine.
+        It also fails if nothing was ``checked``, since a dead source has no findings either. That is either the
+        tally of the frame that the findings are made from, or a stored table, whose files know their number of
+        rows. The verdict's counts of findings, rows checked and quarantine thus cost no second pass.
         """
-        stored = self.write("findings", findings, by)
-        parts = {"findings": stored.select(F.lit(True if failing is None else failing).alias("fails"))}
-        parts["checked"] = checked.select()
-        if self.quarantine is not None:
-            parts["quarantined"] = self.quarantine.select()
-        counts = {name: F.count_if(F.col("part") == name) for name in ("findings", "checked", "quarantined")}
-        self.conclude(tagged_union(parts, "part"), (F.count_if("fails") == 0) & (counts["checked"] > 0), **counts)
+        found = Tally(findings, failing=F.lit(True if failing is None else failing))
+        stored = self.write("findings", found.frame, by)
+        n_checked = checked.counts["rows"] if isinstance(checked, Tally) else checked.count()
+        passed = found.counts["failing"] == 0 and n_checked > 0
+        self.record_verdict(passed, findings=found.counts["rows"], checked=n_checked, quarantined=self.quarantined)
         return stored
 
     def summarize(self, summary: DataFrame, checked: str, passes: Column | str = "passed") -> DataFrame:
@@ -214,8 +226,7 @@ class Run:
         stored = self.write("summary", summary)
         is_part = F.col("provider") != TOTAL if "provider" in stored.columns else F.lit(True)
         total = F.coalesce(F.sum(F.when(is_part, F.col(checked))), F.lit(0))
-        quarantined = 0 if self.quarantine is None else self.quarantine.count()
-        self.conclude(stored, F.bool_and(passes), checked=total, quarantined=F.lit(quarantined))
+        self.conclude(stored, F.bool_and(passes), checked=total, quarantined=F.lit(self.quarantined))
         return stored
 
 

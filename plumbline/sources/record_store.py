@@ -4,21 +4,27 @@ A load writes its own folder under ``records``, by entity and provider and sorte
 then the folder of the same number under ``files``, which lists the files that it took. Only loads whose
 list is complete count, so a load that is stopped leaves no trace and the next takes its files again.
 A store has one writer at a time, and any number of readers.
+
+Envelopes and open houses are decoded under their provider's settings in the catalogue, whose *edition* is stored
+with them. When those settings change, the files of just that provider and entity count as new again.
 """
 
 import posixpath
 from collections.abc import Callable, Sequence
+from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plumbline.functions.text import blank_to_null, non_empty
-from plumbline.functions.times import utc_day
-from plumbline.operators.joins import fits_broadcast, lookup_by_keys
-from plumbline.operators.sets import keys_except, tagged_union
-from plumbline.sources.envelopes import envelope_records, is_raw_listing_file, raw_files
+from plumbline.functions.times import as_utc, in_window, utc_day
+from plumbline.operators.joins import KeySet, lookup
+from plumbline.operators.sets import keys_except, tagged_union, union_feeds
+from plumbline.sources.envelopes import envelope_formats, envelope_records, is_raw_listing_file, raw_files
 from plumbline.sources.feeds import (
+    OPEN_HOUSE_FORMATS,
     agent_records,
     feed_files,
     history_records,
@@ -26,8 +32,9 @@ from plumbline.sources.feeds import (
     media_records,
     open_house_records,
 )
-from plumbline.sources.pages import is_rejected, with_disposition
+from plumbline.sources.pages import is_decoded, is_rejected, with_disposition
 from plumbline.sources.sinks import read_folders, write_folder
+from plumbline.sources.tables import of_providers
 from plumbline.storage import Scratch, finished_folders, join_path, next_folder
 
 Decoder = Callable[[DataFrame], DataFrame]
@@ -36,12 +43,18 @@ Decoder = Callable[[DataFrame], DataFrame]
 ENVELOPE = "envelope"
 ENTITIES = ("property", "agent", "open_house", "media", "history", ENVELOPE)
 
-TAKEN_FILES = """
-    file_path string, provider string, load_no int, readable boolean, records bigint, rejected bigint,
-    listings bigint, last_change timestamp
+FILE_CONTENTS = ["load_no", "readable", "records", "rejected", "listings", "last_change"]
+_TAKEN_FILES = """
+    file_path string, provider string, entity string, pull_id bigint, page_no int, landed_at timestamp, edition bigint,
+    load_no int, readable boolean, records bigint, rejected bigint, listings bigint, last_change timestamp, load int
 """
 
+_FORMATS = {"open_house": OPEN_HOUSE_FORMATS, ENVELOPE: envelope_formats(gated=True)}
 _LAYOUT = ["disposition", "entity", "provider"]
+_BOOKKEEPING = "disposition string, entity string, edition bigint, change_day date"
+
+# With so many bits for each new file, a filter takes one stored file in some 70,000 for a new one.
+_BITS_PER_FILE = 32
 
 
 def entity_files(files: DataFrame, entity: str) -> DataFrame:
@@ -61,36 +74,21 @@ def decoder(entity: str, catalog: Callable[[], DataFrame], gated: bool = True) -
     }[entity]
 
 
-def decode_matching(files: DataFrame, keys: DataFrame, decode: Decoder) -> DataFrame:
-    """Decode the files that match a stored table of distinct ``keys``, without shuffling a payload.
-
-    Keys that fit a broadcast pick the files in the scan. Otherwise they pick among the decoded rows.
-    """
-    if fits_broadcast(keys):
-        return decode(lookup_by_keys(files, keys))
-    return decode(files).join(keys, keys.columns, "left_semi")
-
-
 class NewFiles:
-    """The offered files that are not among those ``taken`` before; None stands for a first load.
+    """The offered ``files`` that are not among those ``taken`` before; None stands for a first load.
 
-    They are found from paths alone, and their earliest landing time then prunes the scan of the payloads.
+    They are ``listed`` from their paths alone, and then picked out in the scan of the payloads, which their
+    earliest landing time prunes. However many they are, no other file reaches a decoder.
     """
 
     def __init__(self, offered: DataFrame, taken: DataFrame | None) -> None:
-        self.listed = offered.select("file_path", "provider", "landed_at")
-        self._files, self._all_new = offered, taken is None
+        self.listed, self.files = offered.drop("payload"), offered
         if taken is not None:
             unseen = keys_except(self.listed, taken, ["file_path"])
             self.listed = Scratch(offered.sparkSession, "new-files").materialize(unseen)
             earliest = self.listed.agg(F.unix_micros(F.min("landed_at"))).first()[0]
-            self._files = offered.where(F.col("landed_at") >= F.timestamp_micros(F.lit(earliest).cast("long")))
-
-    def decode(self, decode: Decoder) -> DataFrame:
-        """What a decoder makes of the new files."""
-        if self._all_new:
-            return decode(self._files)
-        return decode_matching(self._files, self.listed.select("file_path"), decode)
+            since = offered.where(F.col("landed_at") >= F.timestamp_micros(F.lit(earliest).cast("long")))
+            self.files = KeySet(self.listed.select("file_path"), _BITS_PER_FILE).wide_rows_of(since)
 
 
 class FileLoads:
@@ -114,37 +112,93 @@ class FileLoads:
         self.names.append(name)
         return stored
 
-    def read(self, table: str, schema: StructType | str, by: Sequence[str] = ()) -> DataFrame:
-        """The ``records`` or the ``files`` of all loads."""
+    def read(
+        self, table: str, schema: StructType | str, by: Sequence[str] = (), names: Sequence[str] | None = None
+    ) -> DataFrame:
+        """The ``records`` or the ``files`` of all loads, or of those with some ``names``."""
         path = join_path(self._folder, table)
-        return read_folders(self._spark, path, [join_path(path, name) for name in self.names], schema, by)
+        folders = [join_path(path, name) for name in (self.names if names is None else names)]
+        return read_folders(self._spark, path, folders, schema, by)
 
 
 class RecordStore:
-    """The typed records of all :data:`ENTITIES`, with the unreadable files and rejected rows."""
+    """The typed records of all :data:`ENTITIES`, with the unreadable files and rejected rows.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._loads = FileLoads(spark, folder)
+    Loads and readers concern themselves with the files of some ``providers``, or of all if none is named.
+    """
 
-    def load(self, offered: DataFrame, providers: DataFrame) -> None:
-        """Decode and store the offered feed and raw listing files that no earlier load took."""
-        new = self._loads.new_among(offered.where((F.col("channel") == "feed") | is_raw_listing_file()))
-        decoded = {entity: new.decode(decoder(entity, lambda: providers)) for entity in ENTITIES}
-        dated = tagged_union(decoded, "entity").withColumn("change_day", utc_day(_changed_at()))
+    def __init__(
+        self, spark: SparkSession, folder: str, catalog: Callable[[], DataFrame], providers: Sequence[str] = ()
+    ) -> None:
+        self._loads, self._catalog, self._providers = FileLoads(spark, folder), catalog, providers
+
+    def load(self, landed: DataFrame, offered: Column) -> None:
+        """Decode and store those ``offered`` among the ``landed`` feed and raw listing files that are new."""
+        landed = landed.where((F.col("channel") == "feed") | is_raw_listing_file())
+        new = self._new_files(landed, offered, ENTITIES)
+        entity = F.when(is_raw_listing_file(), ENVELOPE).otherwise(F.col("entity")).alias("entity")
+        listed = new.listed.select("file_path", "provider", entity, "pull_id", "page_no", "landed_at")
+
+        decoded = tagged_union({name: decoder(name, self._catalog)(new.files) for name in ENTITIES}, "entity")
+        dated = self._with_edition(decoded, "edition", listed).withColumn("change_day", utc_day(_changed_at()))
         order = [*_LAYOUT, "change_day"]
         rows = with_disposition(dated, dated.columns).hint("rebalance", *order).sortWithinPartitions(*order)
-        numbered = new.listed.withColumn("load_no", F.lit(len(self._loads.names) + 1))
+        numbered = self._with_edition(listed, "edition").withColumn("load_no", F.lit(len(self._loads.names) + 1))
         self._loads.add(rows, _LAYOUT, lambda stored: _with_contents(numbered, stored))
 
     def files(self) -> DataFrame:
-        """One row per file taken, with the load that took it and what it held."""
-        return self._loads.read("files", TAKEN_FILES)
-
-    def records(self, entity: str, landed: DataFrame, decode: Decoder) -> DataFrame:
-        """An entity's stored records and rejections, and those of the ``landed`` files that no load took yet."""
-        fresh = self._loads.new_among(entity_files(landed, entity)).decode(decode)
-        stored = self._loads.read("records", StructType(list(fresh.schema)).add("entity", "string"), ["provider"])
-        return stored.where(F.col("entity") == entity).drop("entity").unionByName(fresh)
+        """One row per file taken, of any provider, with its place in its pull and its :data:`FILE_CONTENTS`."""
+        return self._current(self._loads.read("files", _TAKEN_FILES))
+
+    def records(
+        self, entity: str, landed: DataFrame, decode: Decoder, window: tuple[datetime, datetime] | None = None
+    ) -> DataFrame:
+        """An entity's stored records and rejections, and those of the ``landed`` files that no load took yet.
+
+        With a ``window``, the store gives only the records that changed on its days and the rejections that landed
+        since its start. Loads that have neither are not opened, and in the others both tests go to the scan.
+        """
+        fresh = decode(self._new_files(entity_files(landed, entity), F.lit(True), [entity]).files)
+        schema = StructType([*fresh.schema, *StructType.fromDDL(_BOOKKEEPING)])
+        names = window and self._loads_reaching(entity, window[0])
+        stored = self._loads.read("records", schema, ["provider"], names).where(F.col("entity") == entity)
+        if window:
+            in_its_days = F.col("change_day").between(*(as_utc(end).date() for end in window))
+            lately = in_window("landed_at", window[0], closed="left")
+            stored = union_feeds([stored.where(is_decoded() & in_its_days), stored.where(~is_decoded() & lately)])
+        stored = self._current(stored) if entity in _FORMATS else stored
+        return of_providers(stored, self._providers).select(*fresh.columns).unionByName(fresh)
+
+    def _loads_reaching(self, entity: str, moment: datetime) -> list[str]:
+        reaches = in_window(F.greatest("last_change", "landed_at"), moment, closed="left")
+        files = self._loads.read("files", _TAKEN_FILES).where((F.col("entity") == entity) & reaches)
+        return [f"load={row[0]}" for row in files.select("load").distinct().collect()]
+
+    @cached_property
+    def _editions(self) -> DataFrame:
+        return tagged_union({entity: each.editions(self._catalog()) for entity, each in _FORMATS.items()}, "entity")
+
+    def _with_edition(self, rows: DataFrame, name: str, keys_in: DataFrame | None = None) -> DataFrame:
+        """Add the edition that is now in force for each row's entity and provider."""
+        in_force = self._editions.withColumnRenamed("edition", name)
+        return lookup(rows, in_force, ["entity", "provider"], spread_by=["file_path"], keys_in=keys_in)
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return self._with_edition(rows, "_in_force").where("edition <=> _in_force").drop("_in_force")
+
+    def _new_files(self, landed: DataFrame, offered: Column, entities: Sequence[str]) -> NewFiles:
+        if not self._loads.names:
+            return NewFiles(landed.where(offered), None)
+        taken = self._loads.read("files", _TAKEN_FILES)
+        if dependent := _FORMATS.keys() & entities:
+            ever_taken, taken = taken.where(F.col("entity").isin(*dependent)), self._current(taken)
+            outdated = keys_except(of_providers(ever_taken, self._providers), taken, ["file_path"])
+            if gone := keys_except(outdated, landed, ["file_path"]).select("provider", "entity", "file_path").first():
+                raise FileNotFoundError(
+                    f"the {gone.entity} settings of {gone.provider} have changed, but files that were decoded under "
+                    f"the old ones, such as {gone.file_path}, are no longer offered"
+                )
+        return NewFiles(landed.where(offered), taken)
 
 
 def _changed_at() -> Column:
@@ -154,11 +208,14 @@ def _changed_at() -> Column:
 def _with_contents(files: DataFrame, records: DataFrame) -> DataFrame:
     """A file without any stored row was readable and empty."""
     is_row, good = F.col("record_no").isNotNull(), ~is_rejected()
+    counts = {
+        "records": F.count_if(good),
+        "rejected": F.count_if(is_row & ~good),
+        "listings": F.count_distinct(F.when(good & non_empty("provider"), blank_to_null("listing_id"))),
+    }
     tallies = records.groupBy("file_path").agg(
         F.bool_and(is_row).alias("readable"),
-        F.count_if(good).alias("records"),
-        F.count_if(is_row & ~good).alias("rejected"),
-        F.count_distinct(F.when(good & non_empty("provider"), blank_to_null("listing_id"))).alias("listings"),
+        *[count.alias(name) for name, count in counts.items()],
         F.max(F.when(good, _changed_at())).alias("last_change"),
     )
-    return files.join(tallies, "file_path", "left").fillna(True).fillna(0)
+    return files.join(tallies, "file_path", "left").fillna({"readable": True} | dict.fromkeys(counts, 0))

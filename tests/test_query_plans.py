@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from plumbline.catalog import JOBS
@@ -15,7 +14,8 @@ from plumbline.sources.feeds import listing_records
 from plumbline.sources.pages import accepted
 from plumbline.sources.portal import portal_records
 from plumbline.sources.tables import read_table
-from tests.helpers import AT_SCALE, plan, settings
+from tests.helpers import AT_SCALE, bag, plan, rows, settings, shuffled_rows
+from tests.world import NOON, fact, feed_record, json_page, landed
 
 IN_FULL = {"spark.sql.maxMetadataStringLength": "10000", "spark.sql.debug.maxToStringFields": "1000"}
 
@@ -89,16 +89,6 @@ def test_row_wise_jobs_do_not_shuffle(world, name):
     assert shuffled_columns(world.run(JOBS[name])) == []
 
 
-@pytest.fixture
-def written(monkeypatch):
-    """Every frame that is written as Parquet during the test."""
-    frames, write = [], DataFrameWriter.parquet
-    monkeypatch.setattr(
-        DataFrameWriter, "parquet", lambda writer, path: frames.append(writer._df) or write(writer, path)
-    )
-    return frames
-
-
 @pytest.mark.parametrize(
     "name, table",
     [
@@ -136,3 +126,34 @@ def test_facts_are_cut_to_the_changed_listings_before_they_are_shuffled(world, w
         "WindowGroupLimit"
     )[2]
     assert re.search(r"Exchange hashpartitioning.*Filter \(wanted#\d+ OR", above_the_scan, re.DOTALL)
+
+
+def test_facts_are_thinned_before_the_shuffle_when_nothing_can_be_broadcast(world, written):
+    world.add_healthy("changed")
+    long_ago = NOON.replace(year=2020)
+    world.add("fact_listings", *(fact(str(number), modificationtimestamp=long_ago) for number in range(2_000)))
+    with settings(world.spark, AT_SCALE):
+        world.run(JOBS["recent_feed_vs_warehouse"])
+        assert 0 < shuffled_rows(written[-1], "dw_update_time") < 20
+
+
+def test_the_daily_check_reads_one_day_of_the_store(world, written):
+    last_year = NOON.replace(year=2023)
+    old_change = feed_record("old", ModificationTimestamp="2023-01-30T12:00:00Z")
+    world.add("landed_files", json_page(old_change, landed_at=last_year), landed("{", landed_at=last_year))
+    world.run(JOBS["landing_incremental_load"])
+    world.add("landed_files", json_page(feed_record("new"), old_change), landed("{", file_path="cut today"))
+    world.add("landed_files", landed("{", landed_at=last_year))
+    world.run(JOBS["landing_incremental_load"])
+    # The first load's records are corrupted on purpose: opening them would fail the check.
+    for path in world.output_dir.glob("*/store/records/load=1/**/part-*"):
+        path.write_bytes(b"unreadable")
+
+    written.clear()
+    job = JOBS["recent_feed_vs_warehouse"]
+    with settings(world.spark, IN_FULL):
+        assert rows(world.run(job), "listing_id") == bag(("new",))
+        scans = [scan for each in written for scan in re.findall("FileScan .*/store/records.*", plan(each))]
+    decoded, quarantined = (scan.partition("PushedFilters")[2] for scan in scans)
+    assert "GreaterThanOrEqual(change_day,2024-01-30)" in decoded and "GreaterThanOrEqual(landed_at," in quarantined
+    assert rows(world.output(job, "records/disposition=quarantined"), "file_path") == bag(("cut today",))
