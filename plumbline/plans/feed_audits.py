@@ -5,7 +5,6 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from plumbline.functions.logic import all_labels, first_label
 from plumbline.functions.text import blank_to_null
@@ -21,6 +20,7 @@ from plumbline.listings.keys import LISTING, has_key
 from plumbline.operators.intervals import slice_start, with_month_slices
 from plumbline.operators.sets import keys_except, merge_by_precedence
 from plumbline.run import DEFAULTS, Options, Run
+from plumbline.sources.buckets import BucketedTable
 from plumbline.sources.feeds import (
     ARRIVAL,
     HISTORY_FIELDS,
@@ -91,37 +91,37 @@ def feed_rule_audit(spark: SparkSession, data_dir: str, options: Options = DEFAU
 
 
 def feed_precedence_merge(
-    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS, *, buckets: int = 32
 ) -> DataFrame:
     """Merge the residential and income feeds into one record per listing.
 
-    Within a feed the last record to land wins, and an income record replaces a residential one
-    whole, whatever their times. The files that no earlier run applied are upserted into the stored
-    table: their residential records into ``residential``, and then their income records into that, as
-    ``merged``. All other stored listings stay. ``replaced`` counts a listing's other records.
+    Within a feed the last record to land wins, and an income record replaces a residential one whole, whatever
+    their times. ``replaced`` counts a listing's other records.
+
+    The records of the files that no earlier run applied are upserted into the stored table ``merged``. It lies in
+    ``buckets`` by listing, and a run rewrites only those that it touches. Their number is fixed by the first
+    run; choose it for some hundred megabytes a bucket.
     """
     run = Run(spark, data_dir, options, "feed_precedence_merge")
-    state = read_note(spark, run.path("state")) or {"merged": [], "applied_files": []}
-
-    def committed(name: str, schema: StructType | str) -> DataFrame:
-        folders = [partition_path(run.path(name), version=version) for version in state[name]]
-        return read_folders(spark, run.path(name), folders, schema)
-
-    applied = committed("applied_files", "file_path string") if state["merged"] else None
+    state = read_note(spark, run.path("state")) or {"buckets": buckets, "versions": {}, "applied_files": []}
+    lists = [partition_path(run.path("applied_files"), version=version) for version in state["applied_files"]]
+    applied = read_folders(spark, run.path("applied_files"), lists, "file_path string") if lists else None
     new = NewFiles(feed_files(run.table("landed_files"), "property"), applied)
+
     values = ["feed_class", "status", "price", "living_area", "modified_at"]
-    records = run.screen(new.decode(listing_records), [*LISTING, *values, *ARRIVAL], keep=has_key())
-    records = records.withColumn("records", F.lit(1).cast("long"))
-    rows = records.unionByName(committed("merged", records.schema))
-    residential = run.write("residential", merge_by_precedence([rows.where(~is_income())], LISTING, ARRIVAL))
-    merged = merge_by_precedence([residential, rows.where(is_income())], LISTING, ARRIVAL)
-
-    # The note makes the table and its list of files current together, so no file is ever applied twice.
-    state["merged"] = [folder_number(write_table(merged, run.path("merged")))]
-    state["applied_files"].append(folder_number(write_table(new.listed, run.path("applied_files"))))
-    write_note(spark, run.path("state"), state)
-    replaced = (F.col("records") - 1).alias("replaced")
-    return run.chosen(committed("merged", merged.schema)).select(*LISTING, *values, replaced)
+    decoded = listing_records(new.files).withColumn("records", F.lit(1).cast("long"))
+    stored_as = decoded.select(*LISTING, *values, *ARRIVAL, "records").schema
+    table = BucketedTable(spark, run.path("merged"), stored_as, LISTING, state["buckets"], state["versions"])
+    if not new.listed.isEmpty():
+        table = table.upsert(run.screen(decoded, stored_as.names, keep=has_key()), _income_over_residential)
+        # The note makes the buckets and their list of files current together, so no file is ever applied twice.
+        state["applied_files"].append(folder_number(write_table(new.listed, run.path("applied_files"))))
+        write_note(spark, run.path("state"), state | {"versions": table.versions})
+    return run.chosen(table.read()).select(*LISTING, *values, (F.col("records") - 1).alias("replaced"))
+
+
+def _income_over_residential(records: DataFrame) -> DataFrame:
+    return merge_by_precedence([records.withColumn("income", is_income())], LISTING, ["income", *ARRIVAL]).drop("income")
 
 
 def monthly_backfill(

@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from plumbline.catalog import JOBS, sql_statements
 from plumbline.plans import feed_audits, feed_checks, history, ingest
 from plumbline.sources import record_store
+from plumbline.sources.record_store import NewFiles
 from plumbline.sources.tables import read_table
-from tests.helpers import AT_SCALE, assert_matches_sql, bag, rows, settings
+from tests.helpers import AT_SCALE, assert_matches_sql, bag, rows, settings, shuffled_rows
 from tests.world import (
     AS_OF,
     NOON,
     World,
     envelope,
+    event_record,
     fact,
     feed_record,
     json_page,
@@ -94,6 +96,74 @@ def test_changed_field_names_are_not_answered_from_the_old_store(world):
     assert rows(world.run(JOBS["record_lineage"]), "listing_id") == bag(("own",))
 
 
+@pytest.mark.parametrize("filter_bytes", ["64", "1000000"])
+def test_no_stored_file_reaches_a_decoder_however_many_are_new(world, filter_bytes):
+    world.add("landed_files", *(json_page(file_path=f"{number:04}") for number in range(2_000)))
+    offered = read_table(world.spark, str(world.data_dir), "landed_files")
+    with settings(world.spark, AT_SCALE | {"spark.plumbline.filterBytes": filter_bytes}):
+        new = NewFiles(offered, offered.where("file_path >= '0200'"))
+        assert rows(new.files) == rows(offered.where("file_path < '0200'"))
+
+
+def edit_catalog(world, tmp_path, *providers):
+    other = World(world.spark, tmp_path / "edited")
+    other.add("providers", *providers)
+    world.choose(tables={**world.options.tables, "providers": str(other.data_dir / "providers.parquet")})
+
+
+def test_a_catalogue_edit_redoes_only_the_files_that_depend_on_it(world, tmp_path):
+    renamed = raw_file(envelope("standard", ref="own"), file_path="oak raw")
+    world.add_catalog(provider(), provider("elm"))
+    world.add("landed_files", renamed, raw_file(envelope("elm's"), file_path="elm raw", provider="elm"))
+    world.add("landed_files", json_page(event_record("1"), entity="open_house", file_path="oak events"))
+    world.run(LOAD)
+
+    offer_only(world, tmp_path, renamed)
+    own_names = [{"field": "property_id", "own_name": "ref"}]
+    edit_catalog(world, tmp_path, provider(field_map=own_names), provider("elm", label="New"), provider("ash"))
+    assert rows(world.run(JOBS["record_lineage"]), "listing_id") == bag(("own",), ("elm's",))
+    assert rows(world.run(LOAD), "file_path", "load_no") == bag(("oak raw", 2), ("elm raw", 1), ("oak events", 1))
+    assert rows(world.run(JOBS["record_lineage"]), "listing_id") == bag(("own",), ("elm's",))
+
+
+def test_outdated_records_whose_files_are_gone_are_an_error(world, tmp_path):
+    world.add_catalog(provider(), provider("elm"))
+    world.add("landed_files", raw_file(envelope("1"), file_path="expired"), raw_file(envelope("2"), provider="elm"))
+    world.run(LOAD)
+    offer_only(world, tmp_path)
+    edit_catalog(world, tmp_path, provider(gates=[]), provider("elm"))
+    for job in (LOAD, JOBS["record_lineage"]):
+        with pytest.raises(FileNotFoundError, match="envelope settings of oak .* expired"):
+            world.run(job)
+    world.choose(providers=["elm"])
+    assert rows(world.run(JOBS["record_lineage"]), "listing_id") == bag(("2",))
+
+
+def test_the_gate_remembers_unread_pages_that_have_left_the_landing_table(world, tmp_path):
+    world.add_catalog()
+    world.add_healthy("1", with_open_house=True)
+    cut = [landed("{", pull_id=7, page_no=page, file_path=f"cut {page}") for page in (1, 2, 3)]
+    world.add("landed_files", *cut, json_page(pull_id=7, page_no=2))
+    world.run(LOAD)
+    offer_only(world, tmp_path, json_page(pull_id=7, page_no=3))
+    gate = feed_checks.recent_feed_gate
+    assert rows(world.run(gate), "provider", "unread_pages", "passed") == bag(("oak", 1, False), ("ALL", 1, False))
+    assert rows(world.output(gate, "findings"), "file_path") == bag(("cut 1",))
+
+
+def test_a_catalogue_of_thousands_of_providers_each_with_its_own_format(world):
+    def own_format(number):
+        own_names = [{"field": "property_id", "own_name": f"Id{number}"}]
+        gates = [{"gate": "mark", "field": "listing_price", "minimum": 100.0 * number}]
+        return provider(str(number), field_map=own_names, gates=gates)
+
+    world.add("providers", *map(own_format, range(6_000)))
+    world.add("landed_files", *(raw_file(envelope(None, id7="a", id5999="b"), provider=code) for code in ("7", "5999")))
+    assert rows(world.run(JOBS["landing_validation"]), "provider", "listing_id", "outcome") == bag(
+        ("7", "a", "accepted"), ("5999", "b", "rejected_mark")
+    )
+
+
 def test_a_half_filled_store_changes_no_result(world, samples):
     data_dir, statements = samples / "sf0.01", sql_statements()
     LOAD(world.spark, str(data_dir), world.options, landed_before=NOON)
@@ -122,6 +192,35 @@ def test_a_merge_of_new_files_or_of_one_provider_keeps_the_other_listings(world,
     assert merged() == oak + bag(("other", 1, 0))
 
 
+@pytest.mark.parametrize("session", [{}, AT_SCALE])
+def test_a_merge_rewrites_only_the_buckets_that_it_touches_and_shuffles_only_what_changed(world, written, session):
+    job = feed_audits.feed_precedence_merge
+    table = world.output_dir / job.__name__ / "merged"
+    world.add("landed_files", json_page(*(feed_record(str(number), ListPrice=1) for number in range(1_000))))
+    with settings(world.spark, session):
+        world.run(job, buckets=8)
+        world.add("landed_files", json_page(feed_record("7", ListPrice=2), feed_class="income"))
+        world.run(job)
+        assert shuffled_rows(written[-2], "listing_id") < 5
+        merged = world.run(job)
+    assert [len(list(version.glob("bucket=*"))) for version in sorted(table.glob("version=*"))] == [8, 1]
+    assert rows(merged, "price", "replaced") == bag(*[(1, 0)] * 999, (2, 1))
+
+
+def test_a_merge_that_stops_before_its_note_applies_no_file_twice(world, monkeypatch):
+    def crash(*_):
+        raise OSError("made-up outage")
+
+    job = feed_audits.feed_precedence_merge
+    world.add("landed_files", json_page(feed_record("1")))
+    world.run(job)
+    world.add("landed_files", json_page(feed_record("1")))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(feed_audits, "write_note", crash)
+        world.run(job)
+    assert rows(world.run(job), "replaced") == bag((1,))
+
+
 def test_a_backfill_of_new_files_keeps_the_records_of_the_others(world, tmp_path):
     def pull(listing_id):
         return xml_page(["ListingId", "UpdateDate"], [listing_id, "2023-03-05T00:00:00Z"], entity="history")
