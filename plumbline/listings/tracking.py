@@ -91,7 +91,7 @@ def audit_processing(source: DataFrame, tracking: DataFrame, places: DataFrame)
 
 
 def audit_stage_order(tracking: DataFrame, mirror: DataFrame) -> DataFrame:
-    """The listings whose latest tracking row is incomplete, out of order or behind the mirror."""
+    """Every tracked listing, with flags for a latest row that is incomplete, out of order or behind the mirror."""
     null_stamp = any_of(stamp(stage).isNull() for stage in (*SEQUENTIAL_STAGES, "enrichment"))
     backwards = any_of(stamp(early) > stamp(late) for early, late in pairwise(SEQUENTIAL_STAGES))
     flags = {
@@ -105,7 +105,6 @@ def audit_stage_order(tracking: DataFrame, mirror: DataFrame) -> DataFrame:
         current_tracking(tracking.withColumns(flags))
         .join(current_mirror(mirror).select(*LISTING, "mls_update_date"), LISTING, "left")
         .select(*LISTING, *flags, stale.alias("stale"))
-        .where(any_of(F.col(name) for name in (*flags, "stale")))
     )
 
 

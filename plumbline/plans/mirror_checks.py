@@ -29,6 +29,7 @@ from plumbline.operators.summaries import (
     reconcile_verdict,
     weigh_where,
 )
+from plumbline.operators.tally import Tally
 from plumbline.run import DEFAULTS, Options, Run
 
 _KEY_OUTCOMES = ("matched", "masked", "missing", "surplus")
@@ -218,5 +219,5 @@ def photo_spot_check(
     """
     run = Run(spark, data_dir, options, "photo_spot_check")
     recent = F.col("updated_at") >= epoch_seconds(run.as_of - lookback)
-    updated = newest_documents(run.table("serving_listings"), is_live_from_feed() & recent)
-    return run.report(_photo_drift(run, updated).where(~F.col("outcome").isin(*_NO_DRIFT)), updated)
+    updated = Tally(newest_documents(run.table("serving_listings"), is_live_from_feed() & recent))
+    return run.report(_photo_drift(run, updated.frame).where(~F.col("outcome").isin(*_NO_DRIFT)), updated)

@@ -31,6 +31,7 @@ from plumbline.listings.warehouse import explain_missing, explained_facts, hold_
 from plumbline.operators.ranking import latest_per_key
 from plumbline.operators.sets import flag_keys, keys_except, keys_intersect
 from plumbline.operators.summaries import count_where, rollup_findings
+from plumbline.operators.tally import Tally
 from plumbline.run import DEFAULTS, Options, Run
 from plumbline.sources.feeds import ARRIVAL
 from plumbline.sources.portal import PORTAL_FIELDS, portal_files, portal_records
@@ -101,8 +102,9 @@ def portal_missing_trace(
     run = Run(spark, data_dir, options, "portal_missing_trace")
     facts = explained_facts(run.table("fact_listings", all_providers=True), run.table("places"))
     chosen = _Regions(run, region_type, regions)
+    sampled = Tally(chosen.sampled)
     findings = run.report(
-        chosen.missing()
+        keys_except(sampled.frame, chosen.documents, REGION_LISTING)
         .join(hold_backs_by_id(facts), "listing_id", "left")
         .select(
             *REGION_LISTING,
@@ -110,7 +112,7 @@ def portal_missing_trace(
             F.coalesce("listings", F.lit(0)).alias("warehouse_listings"),
             explain_missing()[0].alias("reason"),
         ),
-        chosen.sampled,
+        sampled,
         by=(),
     )
     run.write("counts", rollup_findings(findings, REGION_SOURCE, ["reason"]))

@@ -32,6 +32,7 @@ from plumbline.operators.summaries import (
     totalled,
     weigh_where,
 )
+from plumbline.operators.tally import Tally
 from plumbline.run import DEFAULTS, Options, Run
 
 # By default, documents listed before this are not traced to the warehouse.
@@ -104,12 +105,9 @@ def warehouse_vs_serving_listings(
     run = Run(spark, data_dir, options, "warehouse_vs_serving_listings")
     differs = F.upper("warehouse_status") != F.col("serving_status")
     outcome = first_label({"status": differs}, F.col("outcome"))
-    return run.report(
-        _reconcile_serving(run)
-        .select(*LISTING, outcome.alias("outcome"), "warehouse_status", "serving_status")
-        .where(F.col("outcome") != "matched"),
-        filter_publishable(run.table("fact_listings"), "servable"),
-    )
+    servable = Tally(_reconcile_serving(run), only=F.col("outcome") != "surplus")
+    judged = servable.frame.select(*LISTING, outcome.alias("outcome"), "warehouse_status", "serving_status")
+    return run.report(judged.where(F.col("outcome") != "matched"), servable)
 
 
 def serving_lead_trace(
@@ -121,7 +119,7 @@ def serving_lead_trace(
     ``findings`` and ``counts`` per reason and provider, and fails on any finding.
     """
     run = Run(spark, data_dir, options, "serving_lead_trace")
-    served = (
+    served = Tally(
         keyed(project_documents(run.table("serving_listings")))
         .where(is_indexed() & listed_since(since))
         .groupBy(*LISTING)
@@ -129,7 +127,7 @@ def serving_lead_trace(
     )
     reason = explain_missing()[0]
     findings = run.report(
-        served.join(explained_facts(run.table("fact_listings"), run.table("places")), LISTING, "left")
+        served.frame.join(explained_facts(run.table("fact_listings"), run.table("places")), LISTING, "left")
         .where(fails("servable"))
         .select(
             *LISTING,
@@ -152,9 +150,9 @@ def warehouse_vs_serving_photos(
     """
     run = Run(spark, data_dir, options, "warehouse_vs_serving_photos")
     published = filter_publishable(run.table("fact_listings"))
-    expected = count_photos(published, delivered_photos(run.table("dim_photos")), "expected")
+    expected = Tally(count_photos(published, delivered_photos(run.table("dim_photos")), "expected"))
     actual = _indexed(run).select(*LISTING, F.col("photo_count").alias("actual"))
-    return run.report(reconcile_child_counts(expected, actual, LISTING), published)
+    return run.report(reconcile_child_counts(expected.frame, actual, LISTING), expected)
 
 
 def warehouse_vs_serving_open_houses(
@@ -167,12 +165,12 @@ def warehouse_vs_serving_open_houses(
     """
     run = Run(spark, data_dir, options, "warehouse_vs_serving_open_houses")
     published = filter_publishable(run.table("fact_listings"))
-    expected = count_events(published, run.table("open_houses"), "expected", complete_only=True)
+    expected = Tally(count_events(published, run.table("open_houses"), "expected", complete_only=True))
     actual = _indexed(run).select(*LISTING, F.col("event_count").alias("actual"))
     differences = reconcile_child_counts(
-        expected.where(F.col("expected") > 0), actual.where(F.col("actual") > 0), LISTING
+        expected.frame.where(F.col("expected") > 0), actual.where(F.col("actual") > 0), LISTING
     )
-    return run.report(differences.drop("difference").fillna(0), published)
+    return run.report(differences.drop("difference").fillna(0), expected)
 
 
 def warehouse_vs_serving_contacts(
@@ -185,10 +183,10 @@ def warehouse_vs_serving_contacts(
     run = Run(spark, data_dir, options, "warehouse_vs_serving_contacts")
     published = filter_publishable(run.table("fact_listings"))
     lookups = run.table("contacts"), run.table("providers")
-    published = ready_for_lookups(published.select(*LISTING, *FACT_CONTACTS), *lookups)
-    expected = join_agent_office(published, *lookups)
+    checked = Tally(published.select(*LISTING, *FACT_CONTACTS))
+    expected = join_agent_office(ready_for_lookups(checked.frame, *lookups), *lookups)
     actual = _indexed(run).where(F.col("agent").isNotNull()).select(*LISTING, "agent.*")
-    return run.report(reconcile_fields(expected, actual, LISTING, list(INLINE_CONTACTS)), published)
+    return run.report(reconcile_fields(expected, actual, LISTING, list(INLINE_CONTACTS)), checked)
 
 
 def zip_coverage_check(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:

@@ -3,7 +3,8 @@
 Each job writes what it looked at as ``records``, where unreadable files stand in quarantine. Files that
 the record store has taken are not parsed again.
 The stage checks recompute a stage from each listing's last envelope, write the fields that differ
-as ``findings`` and fail on any, or if there was nothing to check.
+as ``findings`` and fail on any, or if there was nothing to check. For providers whose mapping does more than
+rename fields, they take its ``mappers``; the files are then parsed anew, as mappers work on the texts of fields.
 """
 
 from collections.abc import Sequence
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from plumbline.functions.logic import first_label
 from plumbline.functions.text import blank_to_null, is_empty
 from plumbline.listings.keys import LISTING, has_key, keyed
+from plumbline.listings.mappers import Mapper, apply_mappers
 from plumbline.listings.open_houses import announced_schedules, served_schedule
 from plumbline.listings.predictions import with_prediction_state
 from plumbline.listings.serving import newest_documents, project_documents
@@ -22,19 +24,36 @@ from plumbline.listings.tracking import current_stage, stage_rows
 from plumbline.operators.ranking import latest_per_key
 from plumbline.operators.reconcile import reconcile_fields
 from plumbline.operators.sets import presence, tagged_union
+from plumbline.operators.tally import Tally
 from plumbline.run import DEFAULTS, Options, Run
-from plumbline.sources.envelopes import ENVELOPE_FIELDS, envelope_records, real_raw_files
+from plumbline.sources.envelopes import (
+    ENVELOPE_FIELDS,
+    envelope_records,
+    envelope_texts,
+    judge_texts,
+    real_raw_files,
+    typed_fields,
+)
 from plumbline.sources.feeds import ARRIVAL
+from plumbline.sources.pages import REJECTION
 from plumbline.sources.record_store import ENVELOPE
 
 _CHECKED_STAGES = ("mapped", "normalized", "app")
 
 
-def _last_envelopes(run: Run, fields: Sequence[str], gated: bool = True) -> DataFrame:
-    """``fields`` of each listing's last envelope, and if ``gated`` its ``outcome``."""
-    envelopes = run.records(ENVELOPE, gated)
+def _last_envelopes(run: Run, fields: Sequence[str], gated: bool = True, mappers: Sequence[Mapper] = ()) -> DataFrame:
+    """``fields`` of each listing's last envelope as ``mappers`` leave it, and if ``gated`` its ``outcome``."""
     columns = [*LISTING, *ARRIVAL, *fields, *(["outcome"] if gated else [])]
-    return latest_per_key(run.screen(envelopes, columns, keep=has_key()), LISTING, ARRIVAL)
+    if mappers:
+        mapped = apply_mappers(run.write("envelopes", last_envelope_texts(run), by=["provider"]), mappers)
+        return judge_texts(mapped, run.table("providers")).withColumns(typed_fields()).select(*columns)
+    return latest_per_key(run.screen(run.records(ENVELOPE, gated), columns, keep=has_key()), LISTING, ARRIVAL)
+
+
+def last_envelope_texts(run: Run) -> DataFrame:
+    """Each listing's last envelope, in the form that mappers take."""
+    texts = envelope_texts(run.table("landed_files"), run.table("providers"))
+    return latest_per_key(run.screen(texts, texts.drop(*REJECTION).columns, keep=has_key()), LISTING, ARRIVAL)
 
 
 def _expected(run: Run, envelopes: DataFrame, stage: str) -> DataFrame:
@@ -52,9 +71,9 @@ def _differences(run: Run, expected: DataFrame, stage: str) -> DataFrame:
     return reconcile_fields(expected, actual, LISTING, fields, surplus=False)
 
 
-def _check_stage(run: Run, stage: str) -> DataFrame:
-    expected = _expected(run, _last_envelopes(run, STAGE_INPUTS, gated=stage != "mapped"), stage)
-    return run.report(_differences(run, expected, stage), expected)
+def _check_stage(run: Run, stage: str, mappers: Sequence[Mapper]) -> DataFrame:
+    expected = Tally(_expected(run, _last_envelopes(run, STAGE_INPUTS, stage != "mapped", mappers), stage))
+    return run.report(_differences(run, expected.frame, stage), expected)
 
 
 def landing_validation(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -71,38 +90,46 @@ def landing_validation(spark: SparkSession, data_dir: str, options: Options = DE
     return records.select(*identity, "listing_id", *verdict)
 
 
-def mapped_stage_check(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+def mapped_stage_check(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS, *, mappers: Sequence[Mapper] = ()
+) -> DataFrame:
     """Check the mapped stage, which should hold the envelope's values under their standard names."""
     run = Run(spark, data_dir, options, "mapped_stage_check")
-    return _check_stage(run, "mapped")
+    return _check_stage(run, "mapped", mappers)
 
 
 def normalized_stage_check(
-    spark: SparkSession, data_dir: str, options: Options = DEFAULTS
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS, *, mappers: Sequence[Mapper] = ()
 ) -> DataFrame:
     """Check the normalized stage of the listings that pass the basic gate.
 
     It should hold a tidied address, the dictionary's name for the city and an upper-case status.
     """
     run = Run(spark, data_dir, options, "normalized_stage_check")
-    return _check_stage(run, "normalized")
+    return _check_stage(run, "normalized", mappers)
 
 
-def app_stage_check(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+def app_stage_check(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS, *, mappers: Sequence[Mapper] = ()
+) -> DataFrame:
     """Check the address, zip, price and area in the newest document of each accepted listing."""
     run = Run(spark, data_dir, options, "app_stage_check")
-    return _check_stage(run, "app")
+    return _check_stage(run, "app", mappers)
 
 
-def stage_chain_check(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+def stage_chain_check(
+    spark: SparkSession, data_dir: str, options: Options = DEFAULTS, *, mappers: Sequence[Mapper] = ()
+) -> DataFrame:
     """Check the mapped, normalized and app stages together, with one pass over the raw files.
 
     Each finding names its ``stage``, so a listing's rows show where a wrong value first appeared.
     """
     run = Run(spark, data_dir, options, "stage_chain_check")
-    envelopes = _last_envelopes(run, STAGE_INPUTS)
-    stages = {stage: _differences(run, _expected(run, envelopes, stage), stage) for stage in _CHECKED_STAGES}
-    return run.report(tagged_union(stages, "stage"), envelopes)
+    envelopes = _last_envelopes(run, STAGE_INPUTS, mappers=mappers)
+    checked = Tally(envelopes)
+    inputs = dict.fromkeys(_CHECKED_STAGES, envelopes) | {"mapped": checked.frame}
+    stages = {stage: _differences(run, _expected(run, rows, stage), stage) for stage, rows in inputs.items()}
+    return run.report(tagged_union(stages, "stage"), checked)
 
 
 def photo_event_stage_check(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:

@@ -30,6 +30,7 @@ from plumbline.operators.summaries import (
     misalignment_gate,
     weigh_where,
 )
+from plumbline.operators.tally import Tally
 from plumbline.run import DEFAULTS, Options, Run
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -63,8 +64,8 @@ def mirror_vs_tracking_audit(
     they are a gap in the dictionary rather than in processing.
     """
     run = Run(spark, data_dir, options, "mirror_vs_tracking_audit")
-    source, outcome = _source(run, start, end), F.col("outcome")
-    return run.report(_audit(run, source).where(outcome.isNotNull()), source, outcome != "unknown_city")
+    audited, outcome = Tally(_audit(run, _source(run, start, end))), F.col("outcome")
+    return run.report(audited.frame.where(outcome.isNotNull()), audited, outcome != "unknown_city")
 
 
 def tracking_gate(
@@ -119,8 +120,8 @@ def primary_flag_check(
             "unknown_live": primary.isNull() & (live > 0),
         }
     )
-    tracked = current_tracking(run.table("metadata_tracking")).select(*LISTING, primary)
-    judged = tracked.join(served, LISTING, "left").fillna(0).select(*LISTING, outcome.alias("outcome"), live, off)
+    tracked = Tally(current_tracking(run.table("metadata_tracking")).select(*LISTING, primary))
+    judged = tracked.frame.join(served, LISTING, "left").fillna(0).select(*LISTING, outcome.alias("outcome"), live, off)
     return run.report(judged.where(F.col("outcome").isNotNull()), tracked)
 
 
@@ -132,8 +133,9 @@ def stage_order_audit(spark: SparkSession, data_dir: str, options: Options = DEF
     run = Run(spark, data_dir, options, "stage_order_audit")
     audited = audit_stage_order(run.table("metadata_tracking"), run.table("mirror_properties"))
     faults = all_labels({name: F.col(name) for name in audited.columns if name not in LISTING})
-    findings = audited.withColumns({"outcome": F.get(faults, 0), "reasons": F.array_join(faults, ",")})
-    return run.report(findings, current_tracking(run.table("metadata_tracking"))).select(*audited.columns)
+    tracked = Tally(audited)
+    findings = tracked.frame.withColumns({"outcome": F.get(faults, 0), "reasons": F.array_join(faults, ",")})
+    return run.report(findings.dropna(subset="outcome"), tracked).select(*audited.columns)
 
 
 def tracking_states(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
