@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from plumbline.operators.ranking import latest_per_key
-from plumbline.sources.sinks import partition_path, read_stored, write_table
+from plumbline.sources.sinks import partition_path, read_folders, write_table
 from plumbline.storage import current_versions, join_path
 
 
@@ -35,9 +35,10 @@ class BatchTable:
         return [batch_id for batch_id in ids if before is None or batch_id < before]
 
     def read(self, batch_ids: Iterable[int]) -> DataFrame:
-        """The rows of some batches, possibly of none."""
-        listed = ",".join(map(str, batch_ids))
-        return read_stored(self._spark, self._path, self._schema, parts=[f"batch_id={{{listed}}}"])
+        """The rows of some batches, possibly of none. The folders of other batches are not listed."""
+        paths = (partition_path(self._path, batch_id=batch_id) for batch_id in batch_ids)
+        folders = [folder for path in paths for folder in current_versions(self._spark, path)]
+        return read_folders(self._spark, self._path, folders, self._schema)
 
 
 class UpsertTable:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from plumbline.storage import current_versions, exists, join_path, next_folder, next_version
+from plumbline.storage import current_versions, exists, join_path, next_version
 
 # Spark files '' and null under the same partition folder and reads both back as null.
 _EMPTY_PARTITION = "__EMPTY__"
@@ -80,19 +80,10 @@ def read_stored(
     return read_folders(spark, path, current_versions(spark, join_path(path, *parts)), schema, by)
 
 
-def append_table(df: DataFrame, path: str, by: Sequence[str] = ()) -> None:
-    """Add rows to a Parquet table that only ever grows, as a new ``increment=<n>`` folder.
-
-    Spark's append mode would also commit the finished tasks that a killed earlier attempt left in the
-    same folder, and so double their rows.
-    """
-    write_folder(df, next_folder(df.sparkSession, path, "increment"), by)
-
-
 def read_appended(
     spark: SparkSession, path: str, schema: StructType | str, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Read a table that :func:`append_table` writes; one that does not exist yet has no rows."""
+    """Read a table that only grows, and has no versions; one that does not exist yet has no rows."""
     return read_folders(spark, path, [path] if exists(spark, path) else [], schema, by)
 
 

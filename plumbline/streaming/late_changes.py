@@ -17,10 +17,9 @@ from plumbline.operators.intervals import uncovered_points
 from plumbline.operators.sets import keys_except, union_feeds
 from plumbline.run import DEFAULTS, Options, Run
 from plumbline.sources.batches import BatchTable
+from plumbline.sources.day_log import DayLog, days_of
 from plumbline.sources.feeds import listing_records
 from plumbline.sources.pages import accepted
-from plumbline.sources.sinks import append_table, read_appended
-from plumbline.storage import exists, matching_paths
 from plumbline.streaming.queries import run_queries
 
 _CHANGE = [*LISTING, "changed_at"]
@@ -31,7 +30,7 @@ _POINT = [*LISTING, "at"]
 _POINTS = "provider string, listing_id string, at bigint"
 _EVENTS = f"{_POINTS}, low bigint, high bigint, clock bigint"
 
-_LOGS = ("alerts", "withdrawn")
+_SPANS = "provider string, listing_id string, low bigint, high bigint"
 _ALERTS = "provider string, listing_id string, changed_at timestamp, deadline timestamp"
 
 
@@ -64,8 +63,8 @@ class ChangeLedger:
 
     Either side may arrive arbitrarily late, so nothing can be forgotten, and a state store would grow
     without bound. ``loads``, ``alerts`` and ``withdrawn`` are kept as Parquet instead, by day, and a batch
-    reads only the days that its rows or the changes still awaiting their deadline touch. A change leaves
-    ``open_changes`` in the batch after its alert.
+    lists and reads only the days that its rows or the changes still awaiting their deadline touch. A change
+    leaves ``open_changes`` in the batch after its alert.
     """
 
     def __init__(self, run: Run, grace: timedelta) -> None:
@@ -74,6 +73,9 @@ class ChangeLedger:
         self._events = BatchTable(run.spark, run.path("events"), _EVENTS)
         self._open = BatchTable(run.spark, run.path("open_changes"), _POINTS)
         self._clocks = BatchTable(run.spark, run.path("clock"), "clock bigint")
+        self._loads = DayLog(run.spark, run.path("loads"), _SPANS)
+        self._alerts = DayLog(run.spark, run.path("alerts"), _ALERTS, _CHANGE)
+        self._withdrawn = DayLog(run.spark, run.path("withdrawn"), _ALERTS, _CHANGE)
         self._last_batch = self._clocks.finished()[-1:]
 
     def events(self, files: DataFrame, facts: DataFrame) -> DataFrame:
@@ -96,8 +98,8 @@ class ChangeLedger:
         if batch_id > 0:
             self._file_loads_of(batch_id - 1)
             self._withdraw_alerts_met_by(spans)
-            candidates = self._not_in("alerts", union_feeds([points, self._open.read([batch_id - 1])]))
-            covering = union_feeds([spans, self._read_days("loads", points.select(_day("at")), _EVENTS)])
+            candidates = self._not_alerted(union_feeds([points, self._open.read([batch_id - 1])]))
+            covering = union_feeds([spans, self._loads.read(days_of(points.select(_day("at"))))])
             clocks = union_feeds([clocks, self._clocks.read([batch_id - 1])])
         self._open.write(self._unmet(candidates, covering), batch_id)
         self._clocks.write(clocks.agg(F.max("clock").alias("clock")), batch_id)
@@ -106,56 +108,37 @@ class ChangeLedger:
     def alert_overdue(self) -> None:
         """Alert on the open changes whose deadline lies before the clock."""
         clock = self._clocks.read(self._last_batch).agg(F.max("clock")).first()[0]
-        self._log("alerts", self._open.read(self._last_batch).where(F.col("at") + self._grace < F.lit(clock)))
+        self._log(self._alerts, self._open.read(self._last_batch).where(F.col("at") + self._grace < F.lit(clock)))
 
     def close(self) -> None:
         """Alert on every change that is still open, because no more loads will come."""
-        self._log("alerts", self._open.read(self._last_batch))
+        self._log(self._alerts, self._open.read(self._last_batch))
 
     def standing_alerts(self) -> DataFrame:
         """The alerts that no late load has withdrawn."""
-        alerts, withdrawn = (read_appended(self._run.spark, self._run.path(log), _ALERTS) for log in _LOGS)
-        return alerts.join(withdrawn, _CHANGE, "left_anti")
+        return self._alerts.read().drop("day").join(self._withdrawn.read(), _CHANGE, "left_anti")
 
     def _unmet(self, points: DataFrame, spans: DataFrame) -> DataFrame:
         return uncovered_points(points, spans, LISTING, max(self._grace, 1))
 
     def _file_loads_of(self, batch_id: int) -> None:
         """Add a batch's spans to each day that they touch. A replay repeats some, which is harmless."""
-        spans = self._events.read([batch_id]).select(*LISTING, "low", "high", _span_days())
-        writer = spans.hint("rebalance", "day").write.mode("append").partitionBy("day")
-        writer.parquet(self._run.path("loads"))
+        self._loads.append(self._events.read([batch_id]).select(*LISTING, "low", "high", _span_days()))
 
     def _withdraw_alerts_met_by(self, spans: DataFrame) -> None:
-        alerted = self._logged("alerts", spans.select(_span_days()))
+        alerted = self._alerted(spans.select(_span_days()))
         if not alerted.isEmpty():
-            self._log("withdrawn", keys_except(alerted, self._unmet(alerted, spans), _POINT))
-
-    def _read_days(self, pattern: str, days: DataFrame, schema: str) -> DataFrame:
-        """The rows filed under some days, of which a calendar has few."""
-        listed = ",".join(row[0] for row in days.distinct().select(F.col("day").cast("string")).collect())
-        folders = matching_paths(self._run.spark, self._run.path(pattern, f"day={{{listed}}}"))
-        return self._run.spark.read.schema(schema).parquet(*folders)
-
-    def _logged(self, log: str, days: DataFrame) -> DataFrame:
-        entries = self._read_days(f"{log}/increment=*", days, _ALERTS)
-        return entries.select(*LISTING, F.unix_seconds("changed_at").alias("at"))
-
-    def _not_in(self, log: str, points: DataFrame) -> DataFrame:
-        if not exists(self._run.spark, self._run.path(log)):
-            return points
-        return keys_except(points.select(*_POINT).distinct(), self._logged(log, points.select(_day("at"))), _POINT)
-
-    def _log(self, log: str, points: DataFrame) -> None:
-        """Append the changes that a log lacks, so that repeating the call adds nothing."""
-        entries = self._not_in(log, points).select(
-            *LISTING,
-            F.timestamp_seconds("at").alias("changed_at"),
-            F.timestamp_seconds(F.col("at") + self._grace).alias("deadline"),
-            _day("at"),
-        )
-        if not entries.isEmpty():
-            append_table(entries.hint("rebalance", "day"), self._run.path(log), ["day"])
+            self._log(self._withdrawn, keys_except(alerted, self._unmet(alerted, spans), _POINT))
+
+    def _alerted(self, days: DataFrame) -> DataFrame:
+        return self._alerts.read(days_of(days)).select(*LISTING, F.unix_seconds("changed_at").alias("at"))
+
+    def _not_alerted(self, points: DataFrame) -> DataFrame:
+        return keys_except(points.select(*_POINT).distinct(), self._alerted(points.select(_day("at"))), _POINT)
+
+    def _log(self, log: DayLog, points: DataFrame) -> None:
+        changed_at, deadline = (F.timestamp_seconds(F.col("at") + wait) for wait in (0, self._grace))
+        log.add(points.select(*LISTING, changed_at.alias("changed_at"), deadline.alias("deadline"), _day("at")))
 
 
 def stream_missing_after_grace(

@@ -7,15 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from plumbline.sources.batches import BatchTable, UpsertTable
+from plumbline.sources.day_log import DayLog
 from plumbline.sources.sinks import (
-    append_table,
     partition_path,
-    read_appended,
     read_stored,
     write_json_envelopes,
     write_table,
 )
-from plumbline.storage import Scratch, read_note, shared_folder, write_note
+from plumbline.storage import Scratch, move_folder, read_note, shared_folder, write_note
 from tests.helpers import bag, frame, rows
 
 SCHEMA = "key string, n int"
@@ -62,13 +61,33 @@ def test_a_partition_name_cannot_leave_its_table(name):
 
 
 def test_what_a_killed_append_left_behind_is_not_committed_by_the_next(spark, tmp_path):
-    alerts = frame(spark, SCHEMA, [("a", 1)])
-    append_table(alerts.limit(0), str(tmp_path))
+    alerts = frame(spark, SCHEMA, [("a", 1)]).selectExpr("*", "DATE '2024-01-30' AS day")
+    log = DayLog(spark, str(tmp_path), SCHEMA)
+    log.append(alerts.limit(0))
     (finished,) = tmp_path.rglob("_SUCCESS")
-    alerts.write.parquet(str(finished.parent / "_temporary" / "0" / "task_1_0000_m_000000"))
+    for folder in (tmp_path, finished.parent):
+        alerts.write.partitionBy("day").parquet(str(folder / "_temporary" / "0" / "task_1_0000_m_000000"))
 
-    append_table(alerts, str(tmp_path))
-    assert rows(read_appended(spark, str(tmp_path), SCHEMA)) == bag(("a", 1))
+    log.append(alerts)
+    assert rows(log.read().drop("day")) == bag(("a", 1))
+
+
+def test_an_addition_that_was_cut_short_is_completed_without_doubles(spark, tmp_path, monkeypatch):
+    entries = spark.range(3).selectExpr("id", "date_from_unix_date(id) AS day")
+    log, moved = DayLog(spark, str(tmp_path), "id long", ["id"]), []
+
+    def move_one_day(*arguments):
+        if moved:
+            raise OSError("made-up outage")
+        moved.append(move_folder(*arguments))
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr("plumbline.sources.day_log.move_folder", move_one_day)
+        log.add(entries)
+    assert log.read().count() == 1
+    log.add(entries)
+    assert rows(log.read()) == rows(entries)
+    assert rows(log.read(["1970-01-02", "1999-01-01"]), "id") == bag((1,))
 
 
 def test_json_pages_are_bounded_and_lose_nothing(spark, tmp_path):

@@ -216,13 +216,13 @@ def test_a_batch_reads_only_the_days_that_it_touches(world):
     assert world.output(job, "open_changes/batch_id=1").count() == 0
 
     # The old day's files are corrupted on purpose: reading any of them would fail the batch.
-    old_files = list((world.output_dir / job.__name__).rglob("day=2023-01-30/part-*"))
+    old_files = list((world.output_dir / job.__name__).rglob("day=2023-01-30/*/part-*"))
     assert len(old_files) == 2
     for path in old_files:
         path.write_bytes(b"unreadable")
     world.add("landed_files", json_page(feed_record("new"), landed_at=AS_OF))
     world.run(job, input_ends=False)
-    assert rows(world.output(job, "alerts/increment=2"), "listing_id") == bag(("new",))
+    assert rows(world.output(job, "alerts/day=2024-01-30"), "listing_id") == bag(("new",))
 
 
 @pytest.mark.parametrize("held", [True, False])
@@ -246,7 +246,7 @@ def test_a_running_job_alerts_as_soon_as_the_warehouse_is_past_the_deadline(worl
     alerts = world.output_dir / "stream_missing_after_grace" / "alerts"
 
     def alerted():
-        return any(pq.read_metadata(part).num_rows for part in alerts.glob("*/day=*/part-*"))
+        return any(pq.read_metadata(part).num_rows for part in alerts.glob("day=*/*/part-*"))
 
     assert rows(run_until(world, stream_missing_after_grace, arrive, alerted), "listing_id") == bag(("lost",))
 
