@@ -7,26 +7,49 @@ The folder's layout says what each file is::
     portal/<region_type>/<region_key>/<name>.csv
 """
 
-from urllib.parse import urlparse
+from datetime import timedelta
+from urllib.parse import quote, urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.functions.parsing import read_whole
+from plumbline.functions.parsing import read_as, read_whole
 from plumbline.functions.text import blank_to_null
-from plumbline.storage import qualified
+from plumbline.storage import join_path, literal_pattern, qualified
+
+RAW_LISTING_FOLDERS = "raw/*/property"
 
 _PAGE_NAME = r"\A(?:([a-z]+)-)?(\d+)\."
+_WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+
+# Spark's own default would ignore a file that is a week older than the newest.
+_NEVER = timedelta(days=100_000)
+
+
+def day_in_path() -> Column:
+    """The day that a raw file's ``file_path`` files it under; null if it names none."""
+    parts = F.split("file_path", "/")
+    day = F.array_join(F.slice(parts, 4, 3), "-")
+    return F.when(F.size(parts) > 6, read_as(day, r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", "date"))
+
 
+def stream_landing_folder(
+    spark: SparkSession,
+    root: str,
+    folders: str,
+    files_per_batch: int | None = None,
+    forget_after: timedelta | None = None,
+) -> DataFrame:
+    """A stream with one row per file in those ``folders`` under ``root`` that match a glob.
 
-def scan_landing_folder(spark: SparkSession, root: str) -> DataFrame:
-    """One row per file under ``root``; ``landed_at`` is the time at which it was last modified.
+    ``landed_at`` is the time at which a file was last modified, and ``size_bytes`` its length. Files outside the
+    layout keep their top folder as ``channel``, which no decoder asks for. Bytes that are not UTF-8 are replaced, so
+    that a damaged file reaches quarantine instead of failing the read.
 
-    Files outside the layout keep their top folder as ``channel``, which no decoder asks for. Bytes
-    that are not UTF-8 are replaced, so that a damaged file reaches quarantine instead of failing the
-    read. The files are opened only if ``payload`` is used.
+    A file is opened only if its ``payload`` is used and any test of its size holds. It must appear whole: upload it
+    under a name that starts with ``_`` or ``.``, which Spark passes over, and then rename it.
     """
-    root_depth = urlparse(qualified(spark, root)).path.rstrip("/").count("/")
+    root_depth = urlparse(quote(qualified(spark, root), safe="/:")).path.rstrip("/").count("/")
     path = F.regexp_replace("path", rf"\A[^:/]+:(//[^/]*)?(/[^/]+){{{root_depth}}}/", "")
     parts = F.split(path, "/")
     channel, name = parts[0], F.element_at(parts, -1)
@@ -34,8 +57,11 @@ def scan_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     def if_in(channels: str, value: Column) -> Column:
         return F.when(channel.isin(channels.split()), value)
 
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    return files.select(
+    reader = spark.readStream.format("binaryFile").schema(_WHOLE_FILES).option("recursiveFileLookup", True)
+    reader = reader.option("maxFileAge", f"{(forget_after or _NEVER) // timedelta(seconds=1)}s")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.load(join_path(literal_pattern(root), folders)).select(
         path.alias("file_path"),
         channel.alias("channel"),
         F.lower(F.substring_index(name, ".", -1)).alias("file_format"),
@@ -47,5 +73,6 @@ def scan_landing_folder(spark: SparkSession, root: str) -> DataFrame:
         if_in("portal", F.get(parts, 1)).alias("region_type"),
         if_in("portal", F.get(parts, 2)).alias("region_key"),
         F.col("modificationTime").alias("landed_at"),
+        F.col("length").alias("size_bytes"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("payload"),
     )
