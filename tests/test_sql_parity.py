@@ -17,6 +17,9 @@ from tests.world import World
 
 STATEMENTS = sql_statements()
 
+# Parameters without which a job's result is not final.
+FINAL = {"stream_daily_close": {"input_ends": True}}
+
 UNUSUAL_SESSION = AT_SCALE | {
     "spark.sql.session.timeZone": "America/Los_Angeles",
     "spark.sql.ansi.enabled": "false",
@@ -36,7 +39,7 @@ def comparisons(request, spark, samples, tmp_path_factory) -> Iterator[dict[str,
         data_dir = world.data_dir
 
     def compare(name: str) -> None:
-        assert_matches_sql(JOBS[name](spark, str(data_dir)), data_dir, STATEMENTS[name])
+        assert_matches_sql(JOBS[name](spark, str(data_dir), **FINAL.get(name, {})), data_dir, STATEMENTS[name])
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     names = [case["name"] for case in selected if case["comparisons"] == request.param]
