@@ -21,7 +21,8 @@ DELIVERED = 200
 NOT_IN_WAREHOUSE = "not_in_warehouse"
 UNEXPLAINED = "unexplained"
 
-_CHILD_KEY = ["provider", "listingkeynumeric"]
+# What links a fact row to its photos and events.
+CHILD_KEY = ["provider", "listingkeynumeric"]
 
 
 def publishing_modes() -> dict[str, Column]:
@@ -116,11 +117,19 @@ def delivered_photos(photos: DataFrame) -> DataFrame:
     )
 
 
+def photo_rows(photos: DataFrame) -> DataFrame:
+    """The photos under the :data:`CHILD_KEY` of their listing."""
+    return photos.withColumnRenamed("resourcerecordkey", "listingkeynumeric")
+
+
+def warehouse_events(open_houses: DataFrame) -> DataFrame:
+    """The open houses that the warehouse holds."""
+    return open_houses.where(F.col("store") == "warehouse")
+
+
 def count_photos(listings: DataFrame, photos: DataFrame, name: str) -> DataFrame:
     """Each current fact row's listing with its number of ``photos`` rows in ``name``."""
-    return _count_children(
-        listings, photos.withColumnRenamed("resourcerecordkey", "listingkeynumeric"), name
-    )
+    return _count_children(listings, photo_rows(photos), name)
 
 
 def count_events(
@@ -130,7 +139,7 @@ def count_events(
 
     An open house is complete if it has a date, a start and an end.
     """
-    events = open_houses.where(F.col("store") == "warehouse")
+    events = warehouse_events(open_houses)
     if complete_only:
         parts = ("openhousedate", "openhousestarttime", "openhouseendtime")
         events = events.where(all_of(F.col(part).isNotNull() for part in parts))
@@ -139,4 +148,4 @@ def count_events(
 
 def _count_children(listings: DataFrame, children: DataFrame, name: str) -> DataFrame:
     parents = listings.select(*LISTING, "listingkeynumeric")
-    return attach_child_counts(parents, children, _CHILD_KEY, name, LISTING).select(*LISTING, name)
+    return attach_child_counts(parents, children, CHILD_KEY, name, LISTING).select(*LISTING, name)
