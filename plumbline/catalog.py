@@ -13,18 +13,20 @@ from plumbline.plans import (
     enrichment,
     feed_audits,
     feed_checks,
+    formats,
     history,
     ingest,
     mirror_checks,
     populations,
     portal_checks,
     prediction_checks,
+    repairs,
     serving_checks,
     stage_checks,
     suite,
     tracking_checks,
 )
-from plumbline.streaming import daily_counts, late_changes, mirror_upsert
+from plumbline.streaming import daily_close, daily_counts, landing_folder, late_changes, mirror_upsert
 
 JOB_MODULES = (
     ingest,
@@ -40,8 +42,12 @@ JOB_MODULES = (
     enrichment,
     change_feeds,
     history,
+    formats,
+    repairs,
     suite,
+    landing_folder,
     daily_counts,
+    daily_close,
     late_changes,
     mirror_upsert,
 )

@@ -14,6 +14,7 @@ from plumbline.functions.times import iso_text
 from plumbline.plans import (
     feed_audits,
     feed_checks,
+    formats,
     ingest,
     mirror_checks,
     portal_checks,
@@ -87,6 +88,7 @@ MONITORS = {
         Monitor(feed_checks.feed_orphan_agents, ["agent_key"]),
         Monitor(feed_checks.feed_open_houses_vs_warehouse),
         Monitor(feed_checks.agent_roster_check, ["full_name"]),
+        Monitor(formats.schema_gate_validation, reason="keyword"),
         Monitor(serving_checks.serving_alignment_gate),
         Monitor(serving_checks.warehouse_vs_serving_listings, expected="warehouse_status", actual="serving_status"),
         Monitor(serving_checks.serving_lead_trace, reason="reason"),
@@ -138,11 +140,13 @@ def monitor_suite_run(
     monitors: Sequence[str] = DAILY_MONITORS,
     run_id: str | None = None,
     parallel: int = 4,
+    load_first: bool = True,
 ) -> DataFrame:
     """Run ``monitors`` (or ``all``), ``parallel`` at a time, and return one verdict for each.
 
     ``findings`` and ``verdicts`` gather all runs in one shape, by run and monitor; each monitor's
-    own tables are under ``details``. ``run_id`` defaults to the as-of time and the providers.
+    own tables are under ``details``. ``run_id`` defaults to the as-of time and the providers. With an output
+    folder or a record store, ``load_first`` brings the store up to date, so that the monitors parse no file.
 
     A monitor's verdict is stored last and marks it as finished, so calling again with the same run
     id does only what is left. A monitor that crashes does not hold up the others; its error is
@@ -158,6 +162,8 @@ def monitor_suite_run(
     verdicts = {name: _verdict_path(run, run_id, name) for name in names}
     pending = [name for name, path in verdicts.items() if read_note(spark, path) is None]
     log.info("run %s: %d of %d monitors to do", run_id, len(pending), len(names))
+    if pending and load_first and run.store_folder:
+        ingest.landing_incremental_load(spark, data_dir, options)
     with ThreadPoolExecutor(parallel) as pool:
         attempts = [
             pool.submit(inheritable_thread_target(spark)(_run_monitor), run, run_id, name)
