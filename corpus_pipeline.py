@@ -8,9 +8,8 @@ through every stage as an empty result.
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.llm.language import filter_languages, fit_language_model
-from plumbline.llm.packing import pack_pieces
 from plumbline.llm.quality import filter_quality
-from plumbline.llm.queries import WINDOW, document_pieces, read_corpus
+from plumbline.llm.queries import pack_documents, read_corpus
 from plumbline.llm.simhash import drop_near_duplicates
 from plumbline.storage import Scratch
 
@@ -40,7 +39,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text is just its end mark.
     """
-    return pack_pieces(Scratch(spark, "pieces").materialize(document_pieces(docs)), window=WINDOW)
+    return pack_documents(docs)
 
 
 STAGES = [

@@ -4,19 +4,19 @@ Token ids are kept as binary values of little-endian unsigned 32-bit numbers.
 """
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.llm.allotment import allot, unwrap
 from plumbline.llm.encoder import Encoder
-from plumbline.llm.packing_plan import Recipe, plan_packing
+from plumbline.llm.packing_plan import Recipe, dissolve_emptiest, plan_packing
 from plumbline.llm.words import as_lists, as_strings, list_parts, offsets_of
 from plumbline.llm.workers import map_column, whole_text
 
@@ -24,14 +24,21 @@ _ID = np.dtype("<u4")
 
 
 class Slots(NamedTuple):
-    """``count`` pieces of length ``group``, from its ``first`` on, ``per_sequence`` in a row at ``offset``."""
+    """Where ``count`` pieces of length ``group`` go, from its ``first`` on.
+
+    A *tape* runs through ``room`` places, from ``offset`` on, in each of so many ``sequences`` from the
+    ``first_sequence`` on. The pieces lie on it end to end, the first at position ``lead``. What they reach beyond
+    either end of it lies on another tape.
+    """
 
     group: int
     first: int
     count: int
-    per_sequence: int
-    first_sequence: int
+    lead: int
+    room: int
     offset: int
+    first_sequence: int
+    sequences: int
 
 
 def _cut(encoder: Encoder, window: int, end_id: int, texts: pa.Array) -> list:
@@ -52,7 +59,7 @@ def cut_pieces(
 
     A row has ``doc_id``, ``start`` (the document's ids before it), ``length``, ``ids`` and the
     document's ``doc_tokens``. A null or empty text gives one piece that holds only ``end_id``. A
-    document that fits the window is never cut.
+    document that fits the window is not cut here.
     """
     if window < 1:
         raise ValueError("window must be positive")
@@ -68,7 +75,9 @@ def cut_pieces(
     )
 
 
-def pack_pieces(pieces: DataFrame, *, window: int, depth: int = 3) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, *, window: int, depth: int = 3, max_padding: float = 1.0, all_ids: bool = True
+) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, both gapless from 0.
 
     ``pieces`` needs ``doc_id``, ``start`` and a ``length`` from 1 to ``window``. It is read more than
@@ -76,34 +85,69 @@ def pack_pieces(pieces: DataFrame, *, window: int, depth: int = 3) -> DataFrame:
     of equal length are dealt in the order of a hash, which mixes the corpus; repeated rows each get
     their own place. ``depth`` is the most pieces in a solved combination; the greedy fill has no limit.
 
+    Some lengths do not combine, as in a corpus of even chunks. If whole pieces would leave a share of padding
+    above ``max_padding``, those of the emptiest sequences are cut to fill the widest gaps in the others. Each
+    part is a row with its own ``start``, ``length`` and, if there is such a column, ``ids``. Without ``all_ids``,
+    the ids of all lengths that stay whole are left out, which saves shuffling them.
+
     Only the histogram of lengths is collected. The broadcast plan has a few recipes for each
     possible length, however many pieces there are. The pieces are shuffled once.
     """
     histogram = dict(pieces.groupBy(F.coalesce("length", F.lit(0))).count().limit(window + 1).collect())
-    slots = list(_slots(plan_packing(histogram, window, depth)))
+    recipes, freed = dissolve_emptiest(plan_packing(histogram, window, depth), window, max_padding)
+    if not all_ids:
+        pieces = pieces.withColumn("ids", F.when(F.col("length").isin(list(freed)), F.col("ids")))
     rows = pieces.select(
         F.struct("*").alias("row"), F.col("length").alias("group"), F.xxhash64("doc_id", "start").alias("ticket")
     )
-    turn, per_sequence = F.col("turn"), F.col("per_sequence")
-    return unwrap(
-        allot(rows, slots, Slots._fields),
-        sequence_id=F.col("first_sequence") + F.call_function("div", turn, per_sequence),
-        offset=F.col("offset") + turn % per_sequence * F.col("group"),
-    )
+    return _laid_on_tapes(allot(rows, list(_slots(recipes, freed, window)), Slots._fields), "ids" in pieces.columns)
+
+
+def _laid_on_tapes(allotted: DataFrame, has_ids: bool) -> DataFrame:
+    """One row for each sequence that a piece reaches into on the tape of its :class:`Slots`."""
 
+    def lap_at(position: Column) -> Column:
+        return F.call_function("div", position, room)
 
-def _slots(recipes: Iterable[Recipe]) -> Iterator[Slots]:
+    row, room, lap = F.col("row"), F.col("room"), F.col("lap")
+    head = F.col("lead") + F.col("turn") * F.col("group")
+    tail = F.least(head + F.col("group"), room * F.col("sequences"))
+    begin, end = F.greatest(head, lap * room), F.least(tail, (lap + 1) * room)
+    part = row.withField("start", row["start"] + begin - head).withField("length", end - begin)
+    if has_ids:
+        skipped, taken = ((count * _ID.itemsize).cast("int") for count in (begin - head, end - begin))
+        part = part.withField("ids", F.substring(row["ids"], skipped + 1, taken))
+    parts = allotted.withColumn("lap", F.explode(F.sequence(lap_at(F.greatest(head, F.lit(0))), lap_at(tail - 1))))
+    place = {"sequence_id": F.col("first_sequence") + lap, "offset": F.col("offset") + begin - lap * room}
+    return unwrap(parts.withColumn("row", part), **place)
+
+
+def _slots(recipes: Sequence[Recipe], freed: Mapping[int, int], window: int) -> Iterator[Slots]:
+    """The slots of the recipes' own pieces, and then of the ``freed`` ones in the gaps that these leave."""
     dealt: Counter[int] = Counter()
-    sequence = 0
+    sequence, gaps = 0, []
     for lengths, repeats in recipes:
         offset = 0
         for length, run in groupby(sorted(lengths, reverse=True)):
             each = len(list(run))
-            yield Slots(length, dealt[length], each * repeats, each, sequence, offset)
+            yield Slots(length, dealt[length], each * repeats, 0, each * length, offset, sequence, repeats)
             dealt[length] += each * repeats
             offset += each * length
+        gaps.append((window - offset, offset, sequence, repeats))
         sequence += repeats
 
+    gaps.sort()
+    filled = 0
+    for length, count in freed.items():
+        laid = 0
+        while laid < length * count:
+            room, _, _, repeats = gaps[-1]
+            fitting, (whole, begun) = min(length * count - laid, room * repeats - filled), divmod(laid, length)
+            yield Slots(length, dealt[length] + whole, -(-(begun + fitting) // length), filled - begun, *gaps[-1])
+            laid, filled = laid + fitting, (filled + fitting) % (room * repeats)
+            if not filled:
+                gaps.pop()
+
 
 def join_sequences(placed: DataFrame, *, window: int, pad_id: int) -> DataFrame:
     """One row per sequence of placed pieces: ``sequence_id``, ``ids`` padded to the window, and ``pieces``.

@@ -32,6 +32,23 @@ def plan_packing(histogram: Mapping[int, int], window: int, depth: int = 3) -> l
     return _fit_residuals(solved_recipes(stock, window, depth), stock, window)
 
 
+def dissolve_emptiest(recipes: list[Recipe], window: int, max_padding: float) -> tuple[list[Recipe], Counter[int]]:
+    """Give up just so many of the emptiest sequences that padding falls to ``max_padding``, or as low as it can.
+
+    Returns the other recipes and the freed pieces by length, which always fit their gaps once they are cut.
+    """
+    tokens = sum(sum(lengths) * repeats for lengths, repeats in recipes)
+    allowed = math.inf if max_padding >= 1 else max(int(tokens / (window * (1 - max_padding))), -(-tokens // window))
+    kept, freed = [], Counter()
+    for lengths, repeats in sorted(recipes, key=lambda recipe: -sum(recipe.lengths)):
+        staying = min(repeats, allowed)
+        allowed -= staying
+        kept += [Recipe(lengths, staying)] if staying else []
+        for length in lengths:
+            freed[length] += repeats - staying
+    return kept, +freed
+
+
 def solved_recipes(stock: Counter[int], window: int, depth: int) -> list[Recipe]:
     """The recipes that least squares finds; their pieces are taken out of ``stock``.
 

@@ -26,6 +26,7 @@ from plumbline.storage import Scratch, join_path
 TOKEN_LIMIT = 512
 WINDOW = 2048
 END_ID = 1
+MAX_PADDING = 0.01
 SHARDS = 16
 HITS = 20
 
@@ -96,21 +97,27 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces of ``docs`` that are to be packed, each with its ``ids`` and their checksum."""
-    pieces = cut_pieces(docs, tokenizer_file("word_bpe_49k.json", tokenizer_dir), window=WINDOW, end_id=END_ID)
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, all_ids: bool = True) -> DataFrame:
+    """The pieces of ``docs`` with their places in sequences, each with its ``ids`` and their checksum."""
+    cut = cut_pieces(docs, tokenizer_file("word_bpe_49k.json", tokenizer_dir), window=WINDOW, end_id=END_ID)
+    pieces = cut.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
+    stored = Scratch(docs.sparkSession, "pieces").materialize(pieces)
+    placed = pack_pieces(stored, window=WINDOW, max_padding=MAX_PADDING, all_ids=all_ids)
+    return placed.withColumn("ids_crc32", F.coalesce(F.crc32("ids"), "ids_crc32"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with a checksum in place of its ids."""
-    digests = document_pieces(read_corpus(spark, data_dir), tokenizer_dir).drop("ids")
-    return pack_pieces(Scratch(spark, "pieces").materialize(digests), window=WINDOW)
+    return pack_documents(read_corpus(spark, data_dir), tokenizer_dir, all_ids=False).drop("ids")
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's plain licence mentions (``base``), the labels of all its matches and their best score."""
+    """Each document's plain licence mentions (``base``), the labels of all its matches and their best score.
+
+    A mention has no wording beyond its few words that could bear it out, so it scores half as much as a notice.
+    """
     matches, mentions = F.col("matches"), F.filter("matches", lambda match: match.mention)
+    scores = F.transform(matches, lambda match: match.score / F.when(match.mention, 2).otherwise(1))
     return scan_licenses(read_corpus(spark, data_dir)).select(
         "doc_id",
         "n_words",
@@ -119,7 +126,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_max(mentions.first_word).alias("last_word"),
         label_list(mentions).alias("base_labels"),
         label_list(matches).alias("labels"),
-        F.coalesce(F.array_max(matches.score), F.lit(0.0)).alias("score"),
+        F.coalesce(F.array_max(scores), F.lit(0.0)).alias("score"),
     )
 
 
