@@ -5,6 +5,7 @@ from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
+from itertools import takewhile
 from typing import NamedTuple
 
 # Kinds of element, as in the HTML standard.
@@ -25,14 +26,17 @@ _MAIN_TAGS = frozenset("article main".split())
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 _MAIN_WORDS = frozenset("content main".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer form header label menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer gdpr "
-    "header legal login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "recommended related replies reply respond share sharing side sidebar signup social sponsor sponsored "
-    "subscribe tags teaser toolbar topbar widget".split()
+_ADVERT_WORDS = frozenset("ad ads advert advertisement advertising adverts promo sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    "banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
+    "dialog disclaimer footer gdpr header login masthead menu modal nav navbar navigation newsletter notice pager "
+    "pagination popup recommended related replies reply respond share sharing sidebar signup subscribe tags "
+    "teaser toolbar topbar widget".split()
 )
 
+# Words that name furniture as often as they name a part of an article.
+_DOUBTFUL_WORDS = frozenset("alert discussion foot legal side social".split())
+
 # After such a word, a class such as "has-sidebar" describes its element instead of naming it.
 _QUALIFIERS = frozenset("category has no tag with without".split())
 
@@ -50,19 +54,38 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _OVERLONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
 
+class Hints(NamedTuple):
+    """What an element's own tag and attributes call it.
+
+    An ``article`` is also ``main``. A ``header`` is also ``furniture``, and so is what ``may_wrap`` a whole page:
+    a form, or an element such as ``sidebar-right`` in whose names furniture only qualifies another word.
+    """
+
+    article: bool = False
+    main: bool = False
+    header: bool = False
+    furniture: bool = False
+    may_wrap: bool = False
+    doubtful: bool = False
+    inline: bool = False
+    hidden: bool = False
+
+
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element, with what it and its ancestors say about the text inside."""
+    """An element, and the innermost of itself and its ancestors that is called ``main``, an ``article`` and so on."""
 
     tag: str
     attributes: str = ""
+    hints: Hints = Hints()
     parent: "Element | None" = None
     depth: int = 0
-    in_main: bool = False
     in_link: bool = False
     hidden: bool = False
+    main: "Element | None" = None
     article: "Element | None" = None
     furniture: "Element | None" = None
+    doubtful: "Element | None" = None
     holds_main: bool = False
 
     @property
@@ -70,15 +93,16 @@ class Element:
         """Whether it lies in a menu, a notice or the like; a wrapper around the main content is none."""
         return self.furniture is not None and not self.furniture.holds_main
 
+    @property
+    def in_doubt(self) -> bool:
+        """Whether it lies in something, other than such a wrapper, whose name may or may not mean furniture."""
+        return self.doubtful is not None and not self.doubtful.holds_main
 
-class _Hints(NamedTuple):
-    """What an element's tag and attributes call it. An ``article`` is also ``main``, a ``header`` also furniture."""
-
-    article: bool = False
-    main: bool = False
-    header: bool = False
-    furniture: bool = False
-    hidden: bool = False
+    def mark_as_content(self) -> None:
+        """Note that this element and all around it hold main content, whichever names they go by."""
+        element = self
+        while element and not element.holds_main:
+            element.holds_main, element = True, element.parent
 
 
 class Block(NamedTuple):
@@ -108,7 +132,7 @@ def read_blocks(html: str) -> list[Block]:
         else:
             page.open(tag, attributes)
     page.add_text(html[done:])
-    page.end_block()
+    page.finish()
     return page.blocks
 
 
@@ -122,6 +146,7 @@ class _Page:
         self._pieces: list[str] = []
         self._link_chars = 0
         self._titled = False
+        self._last_heading: Element | None = None
 
     def add_text(self, text: str) -> None:
         if text and not self._current.hidden:
@@ -135,44 +160,48 @@ class _Page:
     def end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                holder = self._holder.parent if self._holder.tag in _INLINE else self._holder
+                holder = self._holder.parent if self._holder.hints.inline else self._holder
                 self.blocks.append(Block(text, min(self._link_chars, len(text)), holder))
             self._pieces, self._link_chars = [], 0
 
+    def finish(self) -> None:
+        """A header right inside ``<main>`` is the site's, unless no other title or article follows its own."""
+        self.end_block()
+        header = self._last_heading and self._last_heading.furniture
+        if header and header.hints.header and header.article:
+            header.mark_as_content()
+
     def open(self, tag: str, attributes: str) -> None:
+        hints = _hints(tag, attributes if _TELLING_ATTRIBUTE.search(attributes) else "")
         if tag == "a":
             self.close("a")
-        elif tag not in _INLINE:
+        if not hints.inline:
             self.end_block()
-            if tag not in _NOT_PROSE:
-                self.close("p")
-            for sibling in _CLOSES.get(tag, ()):
-                if self._current.tag == sibling:
-                    self.close(sibling)
+        if tag not in _INLINE and tag not in _NOT_PROSE:
+            self.close("p")
+        for sibling in _CLOSES.get(tag, ()):
+            if self._current.tag == sibling:
+                self.close(sibling)
         if tag in _VOID or (tag in _NOT_PROSE and attributes.endswith("/")):
             return
-        parent, hints = self._current, _hints(tag, attributes if _TELLING_ATTRIBUTE.search(attributes) else "")
-        self._current = element = Element(
-            tag,
-            attributes,
-            parent,
-            parent.depth + 1,
-            in_main=parent.in_main or hints.main,
-            in_link=parent.in_link or (tag == "a" and "href" in attributes.lower()),
-            hidden=parent.hidden or hints.hidden,
-        )
+        parent = self._current
+        in_link = parent.in_link or (tag == "a" and "href" in attributes.lower())
+        element = Element(tag, attributes, hints, parent, parent.depth + 1, in_link, parent.hidden or hints.hidden)
+        element.main = element if hints.main else parent.main
         element.article = element if hints.article else parent.article
-        heads_article = hints.header and element.article is not None
+        heads_article = hints.header and element.article is not None and element.article.tag != "main"
         element.furniture = element if hints.furniture and not heads_article else parent.furniture
+        element.doubtful = element if hints.doubtful else parent.doubtful
+        self._current = element
         self._open[tag] += 1
 
-        # Whatever encloses <main> or the first article's title wraps the page, whichever name it goes by.
-        is_title = tag == "h1" and parent.article is not None and not self._titled
-        self._titled |= is_title
-        wrapper = parent.furniture if tag == "main" or is_title else None
-        while wrapper and not wrapper.holds_main:
-            wrapper.holds_main = True
-            wrapper = wrapper.parent.furniture
+        if tag == "h1" or (tag == "article" and not element.in_furniture):
+            self._last_heading = element
+        if tag == "main":
+            element.mark_as_content()
+        elif tag == "h1" and parent.article and not self._titled:
+            self._titled = True
+            parent.article.mark_as_content()
 
     def close(self, tag: str) -> None:
         if tag not in _INLINE:
@@ -180,24 +209,37 @@ class _Page:
         while self._open[tag]:
             closed, self._current = self._current, self._current.parent
             self._open[closed.tag] -= 1
+            if closed.hints.furniture:
+                self.end_block()
             if closed.tag == tag:
                 break
 
 
 @lru_cache(maxsize=1024)
-def _hints(tag: str, attributes: str) -> _Hints:
+def _hints(tag: str, attributes: str) -> Hints:
     if tag in ("html", "body"):
-        return _Hints()
+        return Hints()
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    words = set()
-    for name in " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split():
-        for word in map(str.lower, _NAME_WORD.findall(name)):
-            if word in _QUALIFIERS:
-                break
-            words.add(word)
+    names = [
+        list(takewhile(lambda word: word not in _QUALIFIERS, map(str.lower, _NAME_WORD.findall(name))))
+        for name in " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
+    ]
+    words, nouns = {word for name in names for word in name}, {name[-1] for name in names if name}
     hidden = tag in _NOT_PROSE or "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     if tag in _INLINE:
-        return _Hints(hidden=hidden)
-    furniture = set() if tag == "main" else (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS)
+        is_advert = bool(words & _ADVERT_WORDS)
+        return Hints(furniture=is_advert, inline=not is_advert, hidden=hidden)
+
     article = tag in _MAIN_TAGS or bool(words & _ARTICLE_WORDS)
-    return _Hints(article, article or bool(words & _MAIN_WORDS), furniture == {"header"}, bool(furniture), hidden)
+    furniture = set() if tag == "main" else (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS)
+    qualifying = not furniture & (nouns | {tag})
+    contradicted = qualifying and (tag in _MAIN_TAGS or any([word] in names for word in _ARTICLE_WORDS))
+    return Hints(
+        article=article,
+        main=article or bool(words & _MAIN_WORDS),
+        header=furniture == {"header"},
+        furniture=bool(furniture) and not contradicted,
+        may_wrap=qualifying or furniture == {"form"},
+        doubtful=bool(words & _DOUBTFUL_WORDS or (furniture and contradicted)),
+        hidden=hidden,
+    )

@@ -3,7 +3,8 @@
 A logistic classifier gives each block its log-odds of being content, which become its capacity from
 the source or to the sink. Edges tie each block to the one before it and to the last one under the same
 parent, the more tightly the closer they are in the tree. The cut thus keeps a short line amid an
-article and drops a long one amid a menu.
+article and drops a long one amid a menu. What tags and class names say is only some of the features, and
+every block has its edges, so prose and neighbours can outweigh a misleading name.
 """
 
 import math
@@ -20,7 +21,7 @@ from plumbline.llm.html_blocks import Block, Element, read_blocks
 from plumbline.llm.min_cut import minimum_cut
 from plumbline.llm.workers import derived_column, map_column, whole_text
 
-# The log-odds of each feature of a block's shape, as believed before training.
+# The log-odds of each feature of a block, as believed before training: first its shape, then its markup.
 PRIOR_WEIGHTS = {
     "bias": -0.8,
     "log_length": 0.5,
@@ -30,10 +31,12 @@ PRIOR_WEIGHTS = {
     "title": 2.5,
     "in_densest": 2.0,
     "outside_densest": -1.8,
+    "furniture": -6.5,
+    "doubtful_name": -1.5,
+    "inside_main": 2.0,
+    "outside_main": -3.0,
 }
-
-# The log-odds that markup adds: inside furniture, inside the main content, and outside it where a page marks it.
-_FURNITURE, _INSIDE_MAIN, _OUTSIDE_MAIN = -12.0, 2.0, -3.0
+_MARKUP_FEATURES = 4
 
 # The log-odds that it costs to part a block from its predecessor and from an earlier sibling.
 _ADJACENT, _SIBLING = 1.2, 0.6
@@ -42,6 +45,7 @@ _FARTHEST = 8
 _CAPACITY_PER_LOG_ODDS = 20
 _TYPICAL_CHARS = 80
 _TWIN_SHARE = 0.3
+_WRAPPED_SHARE = 0.25
 _SENTENCE_ENDS = tuple(".!?…。！？\"”'’)")
 
 # How firmly training holds on to the prior. Marked-up pages are a biased sample of all pages.
@@ -49,8 +53,10 @@ _PRIOR_STRENGTH = 0.25
 _NEWTON_STEPS = 8
 
 
-def _shape_features(blocks: Sequence[Block]) -> list[tuple[float, ...]]:
+def _features(blocks: Sequence[Block]) -> list[tuple[float, ...]]:
     """The features of each block, in the order of :data:`PRIOR_WEIGHTS`."""
+    in_densest = _in_densest(blocks)
+    marked = _marks_main(blocks)
     return [
         (
             1.0,
@@ -61,33 +67,51 @@ def _shape_features(blocks: Sequence[Block]) -> list[tuple[float, ...]]:
             float(element.tag == "h1"),
             float(dense),
             float(not dense),
+            float(element.in_furniture),
+            float(element.in_doubt),
+            float(element.main is not None and not element.in_furniture and not element.in_doubt),
+            float(element.main is None and marked),
         )
-        for (text, link_chars, element), dense in zip(blocks, _in_densest(blocks), strict=True)
+        for (text, link_chars, element), dense in zip(blocks, in_densest, strict=True)
     ]
 
 
+def _marks_main(blocks: Sequence[Block]) -> bool:
+    return any(block.element.main and not block.element.in_furniture for block in blocks)
+
+
 def _densest(blocks: Sequence[Block]) -> Element | None:
     """The element whose children and grandchildren hold the most prose.
 
-    It is widened to the article that it lies in or, if a twin of it carries on the prose, to their parent.
+    It is widened to the article that it lies in or, if a twin of it carries on the prose, to their parent. On a
+    page that marks no other main content, prose in furniture counts for a share if that may be a mere wrapper.
     """
     prose: Counter[Element] = Counter()
+    marked = _marks_main(blocks)
     for text, link_chars, element in blocks:
-        if not element.in_furniture and element.parent:
-            prose[element.parent] += len(text) - link_chars
+        chars = len(text) - link_chars
+        if element.in_furniture:
+            wrapper, main = element.furniture, element.main
+            may_wrap = wrapper.hints.may_wrap or (main is not None and main.depth > wrapper.depth)
+            chars *= _WRAPPED_SHARE if may_wrap and not marked else 0
+        if chars and element.parent:
+            prose[element.parent] += chars
             if element.parent.parent:
-                prose[element.parent.parent] += (len(text) - link_chars) / 2
+                prose[element.parent.parent] += chars / 2
     best = max(prose, key=prose.get, default=None)
     if best is None or best.article:
         return best and best.article
     alike = [
         each for each in prose if (each.parent, each.tag, each.attributes) == (best.parent, best.tag, best.attributes)
     ]
-    return best.parent if sum(map(prose.get, alike)) >= (1 + _TWIN_SHARE) * prose[best] > 0 else best
+    return best.parent if sum(map(prose.get, alike)) >= (1 + _TWIN_SHARE) * prose[best] else best
 
 
 def _in_densest(blocks: Sequence[Block]) -> list[bool]:
-    verdicts: dict[Element | None, bool] = {None: False, _densest(blocks): True}
+    verdicts: dict[Element | None, bool] = {None: False}
+    if densest := _densest(blocks):
+        densest.mark_as_content()
+        verdicts[densest] = True
     for block in blocks:
         trail, element = [], block.element
         while element not in verdicts:
@@ -97,22 +121,11 @@ def _in_densest(blocks: Sequence[Block]) -> list[bool]:
     return [verdicts[block.element] for block in blocks]
 
 
-def _markup_odds(blocks: Sequence[Block]) -> list[float]:
-    marked = any(block.element.in_main and not block.element.in_furniture for block in blocks)
-    return [
-        _FURNITURE if element.in_furniture else _INSIDE_MAIN if element.in_main else _OUTSIDE_MAIN * marked
-        for _, _, element in blocks
-    ]
-
-
 def _smoothness_edges(blocks: Sequence[Block]) -> Iterator[tuple[int, int, float]]:
-    """No edge crosses the border of furniture: an advert in an article says nothing about its neighbours."""
     last_under: dict[Element | None, int] = {}
     for index, (_, _, element) in enumerate(blocks):
-        if element.in_furniture:
-            continue
-        if index and not (before := blocks[index - 1].element).in_furniture:
-            yield index - 1, index, _ADJACENT / max(_tree_distance(before, element) - 1, 1)
+        if index:
+            yield index - 1, index, _ADJACENT / max(_tree_distance(blocks[index - 1].element, element) - 1, 1)
         if (sibling := last_under.get(element.parent, index - 1)) != index - 1:
             yield sibling, index, _SIBLING
         last_under[element.parent] = index
@@ -130,10 +143,7 @@ def main_blocks(html: str, weights: Mapping[str, float] = PRIOR_WEIGHTS) -> list
     """The texts of the blocks on the content side of a page's minimum cut, in order."""
     blocks = read_blocks(html)
     ordered = [weights[name] for name in PRIOR_WEIGHTS]
-    gains = [
-        round((markup + sum(map(float.__mul__, features, ordered))) * _CAPACITY_PER_LOG_ODDS)
-        for markup, features in zip(_markup_odds(blocks), _shape_features(blocks), strict=True)
-    ]
+    gains = [round(sum(map(float.__mul__, each, ordered)) * _CAPACITY_PER_LOG_ODDS) for each in _features(blocks)]
     edges = ((one, other, round(odds * _CAPACITY_PER_LOG_ODDS)) for one, other, odds in _smoothness_edges(blocks))
     return [block.text for block, is_content in zip(blocks, minimum_cut(gains, edges), strict=True) if is_content]
 
@@ -143,18 +153,26 @@ def _main_texts(weights: Mapping[str, float], separator: str, pages: pa.Array) -
 
 
 def _examples(pages: pa.Array) -> list[list]:
-    """For each page that marks its main content, its blocks' features and what the markup calls them."""
+    """For each page that marks its main content, the features of the blocks that it is clear about, and their labels.
+
+    Every block is also shown without its markup, which would otherwise explain all labels by itself.
+    """
     examples = []
     for blocks in map(read_blocks, pages.to_pylist()):
-        labels = [odds > 0 for odds in _markup_odds(blocks)]
-        examples.append(list(zip(_shape_features(blocks), labels, strict=True)) if any(labels) else [])
+        labelled = [
+            (view, element.main is not None and not element.in_furniture)
+            for features, (_, _, element) in zip(_features(blocks), blocks, strict=True)
+            for view in (features, features[:-_MARKUP_FEATURES] + (0.0,) * _MARKUP_FEATURES)
+            if not element.in_doubt
+        ]
+        examples.append(labelled if _marks_main(blocks) else [])
     return [examples]
 
 
 def fit_block_classifier(
     pages: DataFrame, *, sample_pages: int = 500, sample_blocks: int = 10_000, html_col: str = "html"
 ) -> dict[str, float]:
-    """Train the weights of a block's shape on pages that label themselves, by ``<article>`` or the like.
+    """Train the weights of all features on pages that label themselves, by ``<article>`` or the like.
 
     At most ``sample_blocks`` blocks of ``sample_pages`` different pages are used, both drawn by a hash.
     The fit is a logistic regression with balanced classes, drawn towards :data:`PRIOR_WEIGHTS`, which

@@ -18,6 +18,7 @@ PAGES = "page_id long, url string, html string"
 
 ARTICLE = ["A title", prose(40, 1) + ".", "Short.", prose(25, 2) + ".", "Last words."]
 BODY = f"<h1>{ARTICLE[0]}</h1>" + "".join(f"<p>{text}</p>" for text in ARTICLE[1:])
+UNTITLED = BODY.replace("h1>", "h2>")
 LINKS = "".join(f'<li><a href="/{word}">{word}</a>' for word in ("Home", "News", "About us"))
 CHATTER = prose(60, 3) + "."
 
@@ -50,6 +51,16 @@ LAYOUTS = {
     "heading beside the body": f"""<article><h2>{ARTICLE[0]}</h2>
         <div class="text">{BODY.partition("</h1>")[2]}</div></article>""",
     "title in a header": "<article><header>" + BODY.replace("</h1>", "</h1></header>"),
+    "title in the header of main": "<main><header>" + BODY.replace("</h1>", "</h1></header>"),
+    "site header in main": f"<main><header><h1>Site</h1><p>{CHATTER}</header><article>{UNTITLED}</article></main>",
+    "site header beside the text": f"<main><header><h1>Site</h1><p>{CHATTER}</header>{BODY}</main>",
+    "article open to comments": f"""<article class="post comments-open">{UNTITLED}</article>
+        <article class="comment"><p>{CHATTER * 3}</article>""",
+    "layout named after its sidebar": f"""<div class="layout sidebar-right"><div id="content">{UNTITLED}</div>
+        <div class="sidebar"><p>{CHATTER * 3}</div></div><div>Made with care</div>""",
+    "content in a form": f'<form><nav>{LINKS}</nav><div id="content">{UNTITLED}</div></form>',
+    "no hints in a form": f"<form><div>{UNTITLED}</div><footer><p>{CHATTER}</footer></form>",
+    "inline advert": "<article>" + BODY.replace("Short.", f'Short.<ins class="advert"><b>{CHATTER}</b></ins>'),
 }
 
 
@@ -85,6 +96,23 @@ def test_neighbours_decide_a_doubtful_block(trained):
     assert main_blocks(amid_links, trained) == [ARTICLE[1]]
 
 
+@pytest.mark.parametrize("name", ["side-effects", "discussion"])
+def test_prose_and_neighbours_outweigh_a_misleading_name(name, trained, monkeypatch):
+    section = f'<section id="{name}"><h2>More</h2><p>{CHATTER}</p></section>'
+    inside = f"<article>{BODY}{section}<p>{ARTICLE[1]}</p></article>"
+    assert main_blocks(inside, trained) == [*ARTICLE, "More", CHATTER, ARTICLE[1]]
+    assert main_blocks(f"<article>{BODY}</article>{section}", trained) == ARTICLE
+    monkeypatch.setattr("plumbline.llm.html_text._smoothness_edges", lambda blocks: [])
+    assert "More" not in main_blocks(inside, trained)
+
+
+def test_long_furniture_does_not_stand_in_for_a_short_or_absent_article(trained):
+    furniture = f'<div class="ad"><p>{CHATTER}</div><footer><p>{CHATTER}</footer>'
+    comments = f'<div id="comments"><article><p>{CHATTER * 9}</article></div>'
+    assert main_blocks(f"<nav>{LINKS}</nav><article><h1>A</h1><p>a</article>{comments}{furniture}", trained) == ["A", "a"]
+    assert main_blocks(f"<article></article>{furniture}", trained) == []
+
+
 @pytest.mark.parametrize(
     "page, wanted",
     [
