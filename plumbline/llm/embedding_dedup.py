@@ -2,64 +2,52 @@
 
 1. Every vector is coded once, and equal vectors are folded into one with a weight.
 2. Random hyperplanes deal the codes into buckets, in as many tables as it takes for a close pair to
-   share one. A crowded bucket is cut into tiles, so no task holds more than two blocks of it.
+   share one (:mod:`plumbline.llm.hyperplanes`). A crowded bucket is cut into tiles, so no task holds
+   more than two blocks of it.
 3. Within a tile, confidence bounds from the codes rule out most pairs, and with them most vectors.
 4. Only the remaining vectors are shuffled in full, and only the remaining pairs are recomputed.
 
 Pairs never leave their task. A tile returns, per vector, a count of links and one edge of a spanning forest.
 """
 
-import math
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
 from plumbline.llm.allotment import shuffle_tasks
 from plumbline.llm.binary_codes import Codes, quantizer
-from plumbline.llm.words import as_lists, as_strings, string_parts
+from plumbline.llm.hyperplanes import NO_BUCKET, Hyperplanes, plan_hashing
+from plumbline.llm.words import as_lists, as_strings, offsets_of, string_parts
 from plumbline.llm.workers import map_column
 from plumbline.operators.graph import connected_components
 from plumbline.operators.joins import lookup
 from plumbline.storage import Scratch
 
 _CODED = "digest binary, dimensions int, exact binary, signs binary, factors array<float>, buckets array<long>"
+
+# A distinct vector goes by its least id. Its variant tells it from any other vector under the same id.
+_VECTOR = ["vec_id", "variant"]
 _BUCKET = ["dimensions", "table", "bucket"]
 _TILE = [*_BUCKET, "low_block", "high_block"]
 
 _GATHERED_VALUES = 1 << 21
 
 
-class Hashing(NamedTuple):
-    """So many hash ``tables``, each with a key of so many hyperplane ``bits``."""
-
-    bits: int
-    tables: int
-
-
-def plan_hashing(n_vectors: int, threshold: float, miss_rate: float, block_rows: int) -> Hashing:
-    """Keys long enough for buckets of half a block, and enough tables to keep the ``miss_rate`` at that length.
-
-    A hyperplane parts two vectors with probability angle / pi.
-    """
-    bits = max(math.ceil(math.log2(max(2 * n_vectors / block_rows, 1))), 1)
-    parted = 1 - (1 - math.acos(threshold) / math.pi) ** bits
-    return Hashing(bits, math.ceil(math.log(miss_rate) / math.log(parted)) if parted else 1)
-
-
 @dataclass(frozen=True)
 class _Search:
     """The work done inside tasks. Exact vectors travel in the ``precision`` that they are stored in."""
 
     threshold: float
     sigmas: float
-    hashing: Hashing
+    planes: Hyperplanes
     seed: int
     precision: type[np.floating]
 
@@ -82,23 +70,21 @@ class _Search:
         count, dimensions = values.shape
         units = _units(values)
         codes = quantizer(dimensions, self.seed).encode(units)
-        bits, tables = self.hashing
-        planes = np.random.default_rng([self.seed, dimensions, bits]).standard_normal((dimensions, tables * bits))
-        buckets = (units @ planes > 0).reshape(count, tables, bits) @ (1 << np.arange(bits))
+        buckets, n_tables = self.planes.buckets(units)
         return [
             pa.array([xxh3_128_digest(row) for row in _scaled(values)], pa.binary()),
             pa.array(np.full(count, dimensions, np.int32)),
             _binary_rows(values.astype(self.precision)),
             _binary_rows(codes.signs),
             _list_rows(codes.factors),
-            _list_rows(buckets),
+            as_lists(buckets, offsets_of(n_tables)),
         ]
 
     def screen(self, tile: pa.Table) -> pa.Table:
         """The rows of a tile that are in some pair which the codes cannot rule out."""
         left, right, possible = self._possible_pairs(tile)
         suspects = np.union1d(left[possible.any(axis=1)], right[possible.any(axis=0)])
-        return tile.select(["vec_id", *_TILE, "block"]).take(suspects)
+        return tile.select([*_VECTOR, *_TILE, "block"]).take(suspects)
 
     def link(self, tile: pa.Table) -> pa.Table:
         """For each row with links in a tile: how many vectors they reach, and a ``hub`` that it is connected to.
@@ -106,8 +92,8 @@ class _Search:
         A pair counts only in the first table in which it shares a bucket, hence once.
         """
         left, right, possible = self._possible_pairs(tile)
-        for keys in _matrix(tile["buckets"]).T[: tile["table"][0].as_py()]:
-            possible &= keys[left, None] != keys[right]
+        for keys in _matrix(pc.list_slice(tile["buckets"], 0, tile["table"][0].as_py() + 1)).T[:-1]:
+            possible &= (keys[left, None] != keys[right]) | (keys[right] == NO_BUCKET)
         rows, columns = np.nonzero(possible)
         one, other = left[rows], right[columns]
         units = _units(_matrix(tile["exact"]).view(self.precision).astype(np.float64))
@@ -115,8 +101,8 @@ class _Search:
         one, other = one[close], other[close]
         copies, size = tile["copies"].to_numpy(), tile.num_rows
         links = (np.bincount(one, copies[other], size) + np.bincount(other, copies[one], size)).astype(np.int64)
-        ids = tile["vec_id"]
-        return pa.table({"vec_id": ids, "links": links, "hub": ids.take(_roots(size, one, other))}).filter(links > 0)
+        hubs = tile["vec_id"].take(_roots(size, one, other))
+        return tile.select(_VECTOR).append_column("links", [links]).append_column("hub", hubs).filter(links > 0)
 
     def _possible_pairs(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The rows of a tile's two blocks, and which of their pairs may reach the threshold, each pair once."""
@@ -125,7 +111,7 @@ class _Search:
         codes = Codes(_matrix(tile["signs"]).reshape(*factors.shape, -1), factors)
 
         # Which vector of a pair lends which code must not depend on the order of arrival.
-        by_id = np.argsort(tile["vec_id"].to_numpy(), kind="stable")
+        by_id = pc.sort_indices(tile, [(name, "ascending") for name in _VECTOR]).to_numpy().astype(np.int64)
         left, right = by_id[blocks[by_id] == low], by_id[blocks[by_id] == high]
         coder = quantizer(dimensions, self.seed)
         possible = coder.may_reach(codes.take(left), codes.take(right), self.threshold, self.sigmas)
@@ -183,6 +169,7 @@ def embedding_groups(
     miss_rate: float = 1e-4,
     sigmas: float = 5.0,
     block_rows: int = 1024,
+    sample_rows: int = 2048,
     seed: int = 0,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
@@ -196,8 +183,10 @@ def embedding_groups(
     more rarely, and equal vectors never.
 
     Vectors that are null, empty or zero, or have a null or non-finite component, link with nothing, and
-    neither do vectors of different lengths. An id must name one vector; a repeated row counts as a copy
-    of it, and a row without an id links with nothing and is not kept.
+    neither do vectors of different lengths. A row without an id links with nothing and is not kept. A
+    repeated row counts as a copy. Different vectors under one id each have their own links, and share a component.
+
+    The direction that vectors have in common is estimated from ``sample_rows`` of them, and hashing ignores it.
 
     Copies cost nothing. ``m`` different vectors that are all close to each other take ``m * m`` steps, as
     their links must be counted, but spread over tiles of ``block_rows`` by ``block_rows``.
@@ -206,29 +195,31 @@ def embedding_groups(
         raise ValueError("threshold and miss_rate must lie between 0 and 1, and block_rows must be positive")
     scratch, vec_id = Scratch(vectors.sparkSession, "embeddings"), F.col("vec_id")
     is_single = vectors.select(vector_col).dtypes[0][1] == "array<float>"
-    hashing = plan_hashing(vectors.count(), threshold, miss_rate, block_rows)
-    search = _Search(threshold, sigmas, hashing, seed, np.float32 if is_single else np.float64)
-    source = F.when(F.col(id_col).isNotNull(), F.col(vector_col).cast("array<double>"))
+    source, n_vectors = F.when(F.col(id_col).isNotNull(), F.col(vector_col).cast("array<double>")), vectors.count()
+    planes = Hyperplanes(plan_hashing(n_vectors, threshold, miss_rate, block_rows).bits, threshold, miss_rate, seed)
+    planes = planes.fitted(_sampled_units(vectors, source, F.xxhash64(id_col), sample_rows), n_vectors / block_rows)
+    search = _Search(threshold, sigmas, planes, seed, np.float32 if is_single else np.float64)
     coded = scratch.materialize(map_column(vectors, F.col(id_col).alias("vec_id"), source, search.encode, _CODED))
     payload = [F.first(name).alias(name) for name in coded.columns if name not in ("vec_id", "digest")]
     distinct = scratch.materialize(
         coded.where(F.col("digest").isNotNull())
         .groupBy("digest")
-        .agg(F.min(vec_id).alias("vec_id"), F.count("*").alias("copies"), *payload)
+        .agg(F.min(vec_id).alias("vec_id"), F.hash("digest").alias("variant"), F.count("*").alias("copies"), *payload)
     )
     linked = scratch.materialize(_links(distinct, search, block_rows, scratch))
 
     labels = connected_components(linked.select(vec_id, "hub")).toDF("vec_id", "component_id")
     classes = (
-        distinct.join(linked.groupBy(vec_id).agg(F.sum("links").alias("links")), "vec_id", "left")
+        distinct.join(linked.groupBy(*_VECTOR).agg(F.sum("links").alias("links")), _VECTOR, "left")
         .join(labels, "vec_id", "left")
+        .where((F.col("copies") > 1) | F.col("links").isNotNull() | F.col("component_id").isNotNull())
         .select(
             "digest",
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
             F.coalesce("component_id", vec_id).alias("component_id"),
         )
     )
-    shared = scratch.materialize(classes.where(F.col("n_links") > 0))
+    shared = scratch.materialize(classes)
     component = F.coalesce("component_id", vec_id)
     return lookup(coded.select(vec_id, "digest"), shared, ["digest"], spread_by=["vec_id"]).select(
         vec_id,
@@ -238,24 +229,33 @@ def embedding_groups(
     )
 
 
+def _sampled_units(vectors: DataFrame, source: Column, draw: Column, count: int) -> list[np.ndarray]:
+    """The distinct usable vectors among the ``count`` with the least ``draw``, as a matrix of units for each length."""
+    by_length = defaultdict(list)
+    for (vector,) in vectors.orderBy(draw).limit(count).select(source).collect():
+        values = np.array(vector or [], float)
+        if np.isfinite(values).all() and values.any():
+            by_length[len(values)].append(values)
+    return [np.unique(_units(np.array(rows)), axis=0) for rows in by_length.values()]
+
+
 def _links(distinct: DataFrame, search: _Search, block_rows: int, scratch: Scratch) -> DataFrame:
-    """Rows of ``vec_id``, ``links`` and ``hub``, one for each tile in which a vector has links."""
-    dealt = distinct.select(
-        "vec_id", "dimensions", "signs", "factors", F.posexplode("buckets").alias("table", "bucket")
-    )
+    """A vector with its ``links`` and a ``hub``, once for each tile in which it has links."""
+    keys = F.posexplode("buckets").alias("table", "bucket")
+    dealt = distinct.select(*_VECTOR, "dimensions", "signs", "factors", keys).where(F.col("bucket") != NO_BUCKET)
     blocks = F.ceil(F.count("*") / block_rows).cast("int").alias("blocks")
     crowded = scratch.materialize(dealt.groupBy(*_BUCKET).agg(blocks).where(F.col("blocks") > 1))
     n_blocks = F.coalesce("blocks", F.lit(1))
     tiles = (
-        lookup(dealt, crowded, _BUCKET, spread_by=["vec_id"])
-        .withColumn("block", F.pmod(F.hash("vec_id"), n_blocks))
+        lookup(dealt, crowded, _BUCKET, spread_by=_VECTOR)
+        .withColumn("block", F.pmod(F.hash(*_VECTOR), n_blocks))
         .withColumn("facing", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
         .withColumns({"low_block": F.least("block", "facing"), "high_block": F.greatest("block", "facing")})
-        .select("vec_id", *_TILE, "block", "signs", "factors")
+        .select(*_VECTOR, *_TILE, "block", "signs", "factors")
     )
-    suspects = _per_tile(tiles, search.screen, tiles.select("vec_id", *_TILE, "block").schema)
-    in_full = suspects.join(distinct.drop("digest", "dimensions"), "vec_id")
-    links = distinct.select("vec_id", F.col("copies").alias("links"), F.col("vec_id").alias("hub"))
+    suspects = _per_tile(tiles, search.screen, tiles.select(*_VECTOR, *_TILE, "block").schema)
+    in_full = suspects.join(distinct.drop("digest", "dimensions"), _VECTOR)
+    links = distinct.select(*_VECTOR, F.col("copies").alias("links"), F.col("vec_id").alias("hub"))
     return _per_tile(in_full, search.link, links.schema)
 
 

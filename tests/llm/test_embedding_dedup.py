@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from plumbline.llm.binary_codes import Quantizer
-from plumbline.llm.embedding_dedup import embedding_groups, plan_hashing
+from plumbline.llm.embedding_dedup import embedding_groups
+from plumbline.llm.hyperplanes import NO_BUCKET, Hyperplanes, plan_hashing
 from plumbline.llm.queries import embedding_near_duplicates
 from tests.helpers import AT_SCALE, bag, frame, rows, settings
 from tests.llm.corpus import components, sample_rows, with_clutter
@@ -55,6 +56,52 @@ def test_the_miss_rate_holds_at_every_size():
         assert (1 - (1 - np.arccos(0.95) / np.pi) ** bits) ** tables <= 1e-4
 
 
+def leaning(count: int, mean_cosine: float, chance: np.random.Generator) -> np.ndarray:
+    return unit(np.sqrt(mean_cosine) + np.sqrt(1 - mean_cosine) * chance.standard_normal((count, 64)))
+
+
+def keys_by_table(planes: Hyperplanes, units: np.ndarray, width: int) -> np.ndarray:
+    keys, counts = planes.buckets(units)
+    matrix = np.full((len(units), width), NO_BUCKET)
+    matrix[np.arange(width) < counts[:, None]] = keys
+    return matrix
+
+
+def test_a_common_direction_at_most_doubles_the_rows_in_tiles():
+    def tile_rows(mean_cosine):
+        units = leaning(50_000, mean_cosine, np.random.default_rng(4))
+        planes = Hyperplanes(plan_hashing(len(units), 0.95, 1e-4, 1024).bits, 0.95, 1e-4, 0)
+        tables = keys_by_table(planes.fitted([units[:2048]], len(units) / 1024), units, 80).T
+        sizes = np.concatenate([np.bincount(keys[keys != NO_BUCKET]) for keys in tables])
+        return (sizes * np.ceil(sizes / 1024)).sum()
+
+    assert tile_rows(0.6) <= 2 * tile_rows(0)
+
+
+@pytest.mark.parametrize("lean", [0, 0.6, 0.75, 0.9, 1])
+def test_the_miss_rate_holds_at_every_distance_from_the_axis(lean):
+    chance = np.random.default_rng(5)
+    planes = Hyperplanes(9, 0.95, 0.01, 0).fitted([leaning(2048, 0.6, chance)], 200)
+    one = leaning(5_000, lean, chance)
+    ours, theirs = (keys_by_table(planes, units, 80) for units in (one, at_cosine(one, 0.95, chance)))
+    assert ((ours == theirs) & (ours != NO_BUCKET)).any(axis=1).mean() >= 0.985
+
+
+def test_vectors_with_a_common_direction_match_brute_force(spark):
+    chance = np.random.default_rng(6)
+    spread = np.vstack([leaning(500, 0.6, chance), leaning(20, 0.93, chance)])
+    matrix = np.vstack([spread, at_cosine(spread[400:], 0.951, chance)])
+    groups = embedding_groups(frame(spark, VECTORS, list(enumerate(matrix.tolist()))), block_rows=200)
+    assert rows(groups) == brute_force(matrix)
+
+
+def test_different_vectors_under_one_id_have_their_own_links_and_one_component(spark):
+    given = [(1, [1.0, 0.0]), (5, [1.0, 0.1]), (5, [0.0, 1.0]), (5, [1.0, 2.0, 3.0]), (9, [0.1, 1.0])]
+    assert rows(embedding_groups(frame(spark, VECTORS, given))) == bag(
+        (1, 1, 1, True), (5, 1, 1, False), (5, 1, 1, False), (5, 0, 1, False), (9, 1, 1, False)
+    )
+
+
 @pytest.mark.parametrize("session, block_rows", [({}, 1024), (AT_SCALE, 40)])
 def test_links_and_groups_match_brute_force(spark, session, block_rows):
     chance = np.random.default_rng(3)
