@@ -8,11 +8,15 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A notice and its label. A ``mention`` is reported even where a longer match contains it."""
+    """A notice and its label. A ``mention`` is reported even where a longer match contains it.
+
+    A ``tag`` is followed by an SPDX expression, and is reported as each licence that this names.
+    """
 
     label: str
     text: str
     mention: bool = False
+    tag: bool = False
 
 
 MENTIONS = (
@@ -81,8 +85,4 @@ _NOTICES = (
     ),
 )
 
-_TAGS = tuple(
-    Template(label, f"{{SPDX-License-Identifier: {label}}}") for label in sorted({notice.label for notice in _NOTICES})
-)
-
-TEMPLATES = MENTIONS + _NOTICES + _TAGS
+TEMPLATES = (*MENTIONS, *_NOTICES, Template("spdx", "{SPDX-License-Identifier}:", tag=True))

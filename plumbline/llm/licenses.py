@@ -1,6 +1,6 @@
 """Finding licence notices with a positional index of their rarest words.
 
-The index posts the highest-IDF words of each template's first key phrase with their positions. A text's
+The index posts the highest-IDF words of each template's rarest key phrase with their positions. A text's
 indexed words are looked up; where the postings agree on the phrase's start, the template is a candidate,
 and it matches if all its key phrases are really there.
 """
@@ -22,6 +22,15 @@ from plumbline.llm.workers import map_column, whole_text
 # Lower-cases A-Z and turns every other ASCII character but digits into a space.
 _FOLD = bytes(byte if byte > 0x7F or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
 
+_WORD = re.compile(rb"[^ ]+")
+
+# What stands behind a tag: identifiers joined by operators, perhaps in brackets.
+_IDENTIFIER = r"[a-z0-9](?:[a-z0-9.-]*[a-z0-9])?\+?"
+_EXPRESSION = re.compile(rf"[:\t (]*({_IDENTIFIER}(?:[ )]+(?:and|or|with)[ (]+{_IDENTIFIER})*)".encode(), re.IGNORECASE)
+
+# Few templates hold the short words and numbers that all other texts are full of, so their IDF overrates them.
+_SHORT_WORD = 3
+
 _ANCHORS = 2
 _MATCH = "struct<label: string, mention: boolean, first_word: long, n_words: long, score: double>"
 
@@ -67,32 +76,63 @@ class LicenseIndex:
 
     def __init__(self, templates: Sequence[Template], slack: int) -> None:
         self._templates, self._slack = [_parse(template) for template in templates], slack
+        self._tag_labels = {template.label for template in templates if template.tag}
         holders = Counter(word for parsed in self._templates for word in set(parsed.words))
         self._idf = {word: math.log(1 + len(templates) / held) for word, held in holders.items()}
-        postings = defaultdict(list)
-        for number, parsed in enumerate(self._templates):
-            _, opening = parsed.key_phrases[0]
-            for position, word in sorted(enumerate(opening), key=lambda entry: -self._idf[entry[1]])[:_ANCHORS]:
+        postings, self._anchors = defaultdict(list), list(map(self._rarest_words, self._templates))
+        for number, anchors in enumerate(self._anchors):
+            for position, word in anchors:
                 postings[word].append((number, position))
-        self._postings = dict(postings)
+        self.postings = dict(postings)
+
+    def _rarest_words(self, parsed: _Parsed) -> list[tuple[int, bytes]]:
+        """The rarest words of the key phrase in which they are rarest, each with its distance from the first phrase."""
+
+        def rarity(entry: tuple[int, bytes]) -> tuple[bool, bool, float, int]:
+            word = entry[1]
+            return not word.isdigit(), len(word) > _SHORT_WORD, self._idf[word], len(word)
+
+        opening = parsed.key_phrases[0][0]
+        ranked = [sorted(enumerate(phrase, at - opening), key=rarity, reverse=True) for at, phrase in parsed.key_phrases]
+        best, *others = max(ranked, key=lambda entries: list(map(rarity, entries)))[:_ANCHORS]
+        return [best, *(entry for entry in others if len(entry[1]) > _SHORT_WORD)]
 
     def __call__(self, texts: pa.Array) -> list[list]:
-        scanned = [
-            (len(words), self.find(words)) for words in map(license_words, texts.cast(pa.large_binary()).to_pylist())
-        ]
+        scanned = []
+        for text in texts.cast(pa.large_binary()).to_pylist():
+            words = license_words(text)
+            scanned.append((len(words), self._with_tags_read(self.find(words), text)))
         return [list(column) for column in zip(*scanned, strict=True)]
 
     def find(self, words: list[bytes]) -> list[Match]:
-        """The matches in a text, by position."""
+        """The matches in a text, by position; a tag still goes by its template's label."""
         votes = Counter(
             (number, place - position)
-            for place in compress(count(), map(self._postings.__contains__, words))
-            for number, position in self._postings[words[place]]
+            for place in compress(count(), map(self.postings.__contains__, words))
+            for number, position in self.postings[words[place]]
         )
-        candidates = [(number, start) for (number, start), agreed in votes.items() if agreed == _ANCHORS]
+        candidates = {
+            (number, start + shift)
+            for (number, start), agreed in votes.items()
+            if agreed == len(self._anchors[number])
+            for shift in range(-self._slack, self._slack + 1)
+        }
         verified = (self._verify(self._templates[number], words, start) for number, start in candidates)
         return list(_most_specific(filter(None, verified)))
 
+    def _with_tags_read(self, matches: list[Match], text: bytes) -> list[Match]:
+        """Replace each tag by the licences in its expression, which needs the punctuation that words have lost."""
+        tags = [match for match in matches if match.label in self._tag_labels]
+        ends = [word.end() for word in _WORD.finditer(text.translate(_FOLD))] if tags else []
+        named = [
+            tag._replace(label=label, n_words=tag.n_words + len(license_words(expression[1])))
+            for tag in tags
+            if (expression := _EXPRESSION.match(text, ends[tag.first_word + tag.n_words - 1]))
+            for label in _licenses_in(expression[1].decode())
+        ]
+        others = [match for match in matches if match.label not in self._tag_labels]
+        return sorted([*others, *named], key=lambda match: match.first_word)
+
     def _verify(self, parsed: _Parsed, words: list[bytes], start: int) -> Match | None:
         """Each further key phrase must follow in order, within the slack of where the first puts it."""
         origin, end = start - parsed.key_phrases[0][0], max(start, 0)
@@ -112,6 +152,12 @@ class LicenseIndex:
         return Match(parsed.template.label, parsed.template.mention, start, end - start, score)
 
 
+def _licenses_in(expression: str) -> list[str]:
+    """The distinct identifiers of an expression, lower-cased; what follows WITH is an exception, not a licence."""
+    parts = ["or", *re.findall(_IDENTIFIER, expression.lower())]
+    return list(dict.fromkeys(name for operator, name in zip(parts[::2], parts[1::2]) if operator != "with"))
+
+
 def _most_specific(matches: Iterator[Match]) -> Iterator[Match]:
     """All mentions, and the notices that no longer or better one contains."""
     covered = 0

@@ -1,5 +1,6 @@
 """Licence matches by hand and against a plain search."""
 
+import random
 import re
 
 import pyarrow as pa
@@ -61,6 +62,49 @@ def test_key_phrases_are_mandatory_and_must_be_near_each_other():
     assert notices("GNU Lesser General Public License version 3 or MIT license") == ["lgpl-3.0", "mit"]
 
 
+def notices_at_every_position(text: str) -> list[tuple[int, int]]:
+    """The first word and length of each notice that no other contains, by trying all templates everywhere."""
+    words, spans = license_words(text.encode()), set()
+    for template in (each for each in TEMPLATES if not each.mention):
+        parts = [license_words(part.encode()) for part in re.split("[{}]", template.text)][1:]
+        for start in range(len(words)):
+            end = start
+            for index in range(0, len(parts), 2):
+                expected, slack, phrase = start + sum(map(len, parts[:index])), 3 * bool(index), parts[index]
+                near = range(max(expected - slack, end), expected + slack + 1)
+                end = next((at + len(phrase) for at in near if words[at : at + len(phrase)] == phrase), len(words) + 1)
+            spans |= {(start, end)} if end <= len(words) else set()
+    outermost = (span for span in spans if not any(low <= span[0] and span[1] <= high for low, high in spans - {span}))
+    return sorted((start, end - start) for start, end in outermost)
+
+
+def test_the_index_finds_what_trying_every_template_everywhere_does():
+    # Notices that are damaged on purpose, by dropped and added words.
+    chance, n_found = random.Random(1), 0
+    for _ in range(300):
+        words = " ".join(template.text for template in chance.choices(TEMPLATES, k=3)).split()
+        text = " ".join(chance.choices([word, "", f"{word} and so"], [20, 1, 1])[0] for word in words)
+        found = [(each.first_word, each.n_words) for each in INDEX.find(license_words(text.encode())) if not each.mention]
+        assert found == notices_at_every_position(text)
+        n_found += len(found)
+    assert n_found > 400
+    assert not {b"and", b"all", b"by", b"the", b"1", b"2"} & set(INDEX.postings)
+
+
+@pytest.mark.parametrize(
+    "expression, labels",
+    [
+        ("Apache-2.0 OR MIT", ["apache-2.0", "mit"]),
+        ("MIT-0. And so on", ["mit-0"]),
+        ("(GPL-2.0+ WITH Linux-syscall-note) AND (ISC OR ISC) */", ["gpl-2.0+", "isc"]),
+        ("\nMIT", []),
+    ],
+)
+def test_a_tag_gives_each_licence_of_its_expression(expression, labels):
+    _, [matches] = INDEX(pa.array([f"é /* SPDX-License-Identifier: {expression}\nAll rights reserved"]))
+    assert [match.label for match in matches] == [*labels, "reserved"]
+
+
 def test_the_score_rises_with_the_wording():
     texts = [b"MIT license", b"under the MIT license", b"Released under the MIT license"]
     scores = [INDEX.find(license_words(text))[0].score for text in texts]
