@@ -19,6 +19,9 @@ _OUTPUTS = "lang_pred string, score double, spans array<struct<lang: string, fir
 # So many times the wanted documents, and so many more, are drawn at first, so that a shortfall is all but impossible.
 _OVERDRAW, _SPARE = 2, 30
 
+# Memory goes with words times languages, so the more languages there are, the fewer texts are labelled together.
+_BYTES_BY_LANGUAGES = 16 * 1024 * 1024
+
 
 def fit_language_model(
     docs: DataFrame,
@@ -65,7 +68,10 @@ def draw_excerpts(labelled: DataFrame, per_language: int, max_docs: int, excerpt
     return top_n_per_group(excerpts, ["lang"], [draw], per_language, "rank").orderBy("rank", "lang").limit(max_docs)
 
 
-def _describe(model: LanguageModel, texts: pa.Array) -> list:
+def _describe(model: LanguageModel, texts: pa.Array) -> list[pa.Array]:
+    if len(texts) > 1 and texts.nbytes * len(model.languages) > _BYTES_BY_LANGUAGES:
+        halves = (_describe(model, half) for half in (texts[: len(texts) // 2], texts[len(texts) // 2 :]))
+        return [pa.concat_arrays(column) for column in zip(*halves, strict=True)]
     probabilities, offsets = model.label_words(texts)
     names, n_words = pa.array([*model.languages, UNDETERMINED]), np.diff(offsets)
     owners = np.repeat(np.arange(len(texts)), n_words)
@@ -79,7 +85,7 @@ def _describe(model: LanguageModel, texts: pa.Array) -> list:
         [names.take(labels[starts]), starts - offsets[owners[starts]], np.diff(starts, append=len(labels))],
         ["lang", "first_word", "n_words"],
     )
-    return [names.take(predicted), scores, as_lists(spans, np.searchsorted(starts, offsets))]
+    return [names.take(predicted), pa.array(scores), as_lists(spans, np.searchsorted(starts, offsets))]
 
 
 def identify_languages(
@@ -113,4 +119,4 @@ def filter_languages(
 
 def _is_wanted(model: LanguageModel, languages: pa.Array, min_score: float, texts: pa.Array) -> pa.Array:
     predicted, scores, _ = _describe(model, texts)
-    return pc.and_(pc.is_in(predicted, languages), scores >= min_score)
+    return pc.and_(pc.is_in(predicted, languages), pc.greater_equal(scores, min_score))

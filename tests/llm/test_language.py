@@ -1,5 +1,6 @@
 """Forward-backward against enumeration, and languages against held-out labels."""
 
+import copy
 import zlib
 from itertools import pairwise, product
 
@@ -8,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from plumbline.llm import language
 from plumbline.llm.crf import Chains
 from plumbline.llm.language import draw_excerpts, filter_languages, fit_language_model, identify_languages
 from plumbline.llm.queries import language_id, read_corpus
@@ -96,6 +98,33 @@ def test_the_whole_of_a_long_text_counts(spark, model, unseen):
     assert (lang, score) == ("fr", pytest.approx(0.6, abs=0.05))
 
 
+def test_predictions_equal_a_sum_over_all_labellings_of_the_words(spark, model, unseen):
+    chance, pool = np.random.default_rng(2), [word for words in unseen.values() for word in words if len(word) < 4]
+    texts = [" ".join(chance.choice(pool, 1 + number % 5)) for number in range(25)]
+    predicted = ordered(identify_languages(documents(spark, texts), model), "lang_pred", "score")
+    for text, found in zip(texts, predicted, strict=True):
+        alone = model.label_words(pa.array(text.split()))[0].astype(float)
+        shares = np.zeros(len(model.languages))
+        for path in map(list, product(range(len(shares)), repeat=len(alone))):
+            weight = alone[range(len(path)), path].prod() * np.exp(model.transitions[path[:-1], path[1:]].sum())
+            shares += weight * np.bincount(path, minlength=len(shares))
+        assert found == (model.languages[shares.argmax()], pytest.approx(shares.max() / shares.sum(), abs=1e-4))
+
+
+def test_a_tie_goes_to_the_first_language_by_name(model):
+    undecided = copy.copy(model)
+    undecided.label_words = lambda texts: (np.array([[0.1, 0.4, 0.4, 0.1]]), np.array([0, 1]))
+    assert language._describe(undecided, pa.array(["word"]))[0].to_pylist() == [sorted(model.languages)[1]]
+
+
+def test_labelling_fewer_texts_together_changes_nothing(model, unseen, monkeypatch):
+    texts = pa.array([" ".join(words[:length]) for words in unseen.values() for length in (0, 5, 40)])
+    languages, scores, spans = language._describe(model, texts)
+    monkeypatch.setattr(language, "_BYTES_BY_LANGUAGES", 1_000)
+    apart = [column.to_pylist() for column in language._describe(model, texts)]
+    assert apart == [languages.to_pylist(), pytest.approx(scores.to_pylist()), spans.to_pylist()]
+
+
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
     docs = with_clutter(documents(spark, [None, "", " \n", "12 + 3.4 \u0301 😀", "中", "7x", "ǅ"]), "score", "spans")
     predicted = ordered(identify_languages(docs, model), "lang_pred", "score", "spans")
