@@ -186,7 +186,7 @@ def embedding_groups(
     neither do vectors of different lengths. A row without an id links with nothing and is not kept. A
     repeated row counts as a copy. Different vectors under one id each have their own links, and share a component.
 
-    The direction that vectors have in common is estimated from ``sample_rows`` of them, and hashing ignores it.
+    The direction that vectors have in common is estimated from up to ``sample_rows``, and hashing ignores it.
 
     Copies cost nothing. ``m`` different vectors that are all close to each other take ``m * m`` steps, as
     their links must be counted, but spread over tiles of ``block_rows`` by ``block_rows``.
@@ -197,7 +197,8 @@ def embedding_groups(
     is_single = vectors.select(vector_col).dtypes[0][1] == "array<float>"
     source, n_vectors = F.when(F.col(id_col).isNotNull(), F.col(vector_col).cast("array<double>")), vectors.count()
     planes = Hyperplanes(plan_hashing(n_vectors, threshold, miss_rate, block_rows).bits, threshold, miss_rate, seed)
-    planes = planes.fitted(_sampled_units(vectors, source, F.xxhash64(id_col), sample_rows), n_vectors / block_rows)
+    drawn = vectors.where(F.pmod(F.xxhash64(id_col, vector_col), F.lit(n_vectors // sample_rows + 1)) == 0)
+    planes = planes.fitted(_units_by_length(drawn.select(source), sample_rows), n_vectors / block_rows)
     search = _Search(threshold, sigmas, planes, seed, np.float32 if is_single else np.float64)
     coded = scratch.materialize(map_column(vectors, F.col(id_col).alias("vec_id"), source, search.encode, _CODED))
     payload = [F.first(name).alias(name) for name in coded.columns if name not in ("vec_id", "digest")]
@@ -229,10 +230,10 @@ def embedding_groups(
     )
 
 
-def _sampled_units(vectors: DataFrame, source: Column, draw: Column, count: int) -> list[np.ndarray]:
-    """The distinct usable vectors among the ``count`` with the least ``draw``, as a matrix of units for each length."""
+def _units_by_length(sample: DataFrame, most: int) -> list[np.ndarray]:
+    """The usable ones among at ``most`` so many distinct vectors, as a matrix of units for each length."""
     by_length = defaultdict(list)
-    for (vector,) in vectors.orderBy(draw).limit(count).select(source).collect():
+    for (vector,) in sample.toDF("vector").distinct().orderBy(F.xxhash64("vector")).take(most):
         values = np.array(vector or [], float)
         if np.isfinite(values).all() and values.any():
             by_length[len(values)].append(values)
