@@ -66,7 +66,7 @@ class Hyperplanes:
         return replace(leaning, core_radius=float(radii[costs.argmin()]))
 
     def buckets(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The keys of all vectors in turn, each in the core's table and in the others that it joins, and their numbers."""
+        """The keys of all vectors in turn, in the core's table and the others that they join, and their numbers."""
         rests, radii = self._rests(units)
         counts = 1 + self._tables_at(np.maximum(radii, self.core_radius))
         firsts, keys = counts.cumsum() - counts, np.empty(counts.sum(), np.int64)

@@ -92,8 +92,8 @@ class LicenseIndex:
             word = entry[1]
             return not word.isdigit(), len(word) > _SHORT_WORD, self._idf[word], len(word)
 
-        opening = parsed.key_phrases[0][0]
-        ranked = [sorted(enumerate(phrase, at - opening), key=rarity, reverse=True) for at, phrase in parsed.key_phrases]
+        first = parsed.key_phrases[0][0]
+        ranked = [sorted(enumerate(phrase, at - first), key=rarity, reverse=True) for at, phrase in parsed.key_phrases]
         best, *others = max(ranked, key=lambda entries: list(map(rarity, entries)))[:_ANCHORS]
         return [best, *(entry for entry in others if len(entry[1]) > _SHORT_WORD)]
 

@@ -191,6 +191,9 @@ def encode_pieces(
 
     A null or empty text has no ids. With ``verify``, ``round_trip`` tells whether the ids decode to
     exactly the text; they do not where the model normalises it, as with a literal U+2581.
+
+    Of two unigram paths with exactly the same score, the one whose last piece is longer wins, and so on
+    backwards. Of two equal byte pairs that overlap, the left one merges.
     """
     model = PieceModel(model_path)
     work, outputs = (model.verified, ", round_trip boolean") if verify else (model.encoded, "")

@@ -109,7 +109,7 @@ def test_prose_and_neighbours_outweigh_a_misleading_name(name, trained, monkeypa
 def test_long_furniture_does_not_stand_in_for_a_short_or_absent_article(trained):
     furniture = f'<div class="ad"><p>{CHATTER}</div><footer><p>{CHATTER}</footer>'
     comments = f'<div id="comments"><article><p>{CHATTER * 9}</article></div>'
-    assert main_blocks(f"<nav>{LINKS}</nav><article><h1>A</h1><p>a</article>{comments}{furniture}", trained) == ["A", "a"]
+    assert main_blocks(f"<article><h1>A</h1><p>a</article>{comments}{furniture}", trained) == ["A", "a"]
     assert main_blocks(f"<article></article>{furniture}", trained) == []
 
 

@@ -75,7 +75,8 @@ def test_most_of_the_long_lists_is_skipped(monkeypatch):
 def test_shards_and_blocks_do_not_change_the_ranking(spark, session, shard_docs, block_queries):
     texts = [*(prose(5 + 3 * seed, seed) for seed in range(120)), *[prose(30, 500)] * 80, *garbled(60), prose(30_000)]
     docs = list(zip(random.Random(1).sample(range(1_000), len(texts)), texts, strict=True))
-    queries = list(enumerate([*(prose(12, seed) for seed in range(495, 505)), *garbled(10, 3), "THE the of", prose(400)]))
+    questions = [*(prose(12, seed) for seed in range(495, 505)), *garbled(10, 3), "THE the of", prose(400)]
+    queries = list(enumerate(questions))
     with settings(spark, session):
         index = index_documents(frame(spark, "doc_id long, text string", docs).repartition(2), shard_docs=shard_docs)
         stored, asked = Scratch(spark, "index").materialize(index), query_terms(frame(spark, QUERIES, queries))

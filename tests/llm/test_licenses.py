@@ -84,7 +84,8 @@ def test_the_index_finds_what_trying_every_template_everywhere_does():
     for _ in range(300):
         words = " ".join(template.text for template in chance.choices(TEMPLATES, k=3)).split()
         text = " ".join(chance.choices([word, "", f"{word} and so"], [20, 1, 1])[0] for word in words)
-        found = [(each.first_word, each.n_words) for each in INDEX.find(license_words(text.encode())) if not each.mention]
+        matches = INDEX.find(license_words(text.encode()))
+        found = [(match.first_word, match.n_words) for match in matches if not match.mention]
         assert found == notices_at_every_position(text)
         n_found += len(found)
     assert n_found > 400

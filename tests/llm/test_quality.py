@@ -1,11 +1,14 @@
-"""Quality counts by hand and against SQL."""
+"""Quality counts by hand, against plain Python and against SQL."""
+
+import re
+from collections import Counter
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from plumbline.llm.quality import COUNTS, RULES, Rule, filter_quality, judge_quality
+from plumbline.llm.quality import COUNTS, RULES, STOP_WORDS, Rule, filter_quality, judge_quality
 from plumbline.llm.queries import QUALITY_RULES_SQL, quality_rules
 from tests.helpers import bag, frame, plan, rows, settings
 from tests.llm.corpus import ODD_TEXTS, documents, garbled, ordered, prose, sample_rows, with_clutter
@@ -36,6 +39,34 @@ def test_the_query_matches_its_sql(spark, samples, tmp_path):
     assert rows(result) == rows(stated)
 
 
+def plain_verdict(text: str) -> tuple:
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    lines = [line for line in text.split("\n") if line.strip(" \t\x0b\x0c\r")]
+    windows = list(zip(words, words[1:], words[2:], strict=False))
+    seen = Counter(windows)
+    counts = {
+        "n_words": len(words),
+        "word_chars": sum(map(len, words)),
+        "n_symbols": sum(map(text.count, "#*$%&|<>")),
+        "n_stop_words": sum(word[0].lower() + word[1:] in STOP_WORDS for word in words),
+        "n_letter_words": sum(any(map(str.isalpha, word)) for word in words),
+        "n_repeat_words": len({at + step for at, each in enumerate(windows) if seen[each] > 1 for step in range(3)}),
+        "n_lines": len(lines),
+        "n_dup_lines": len(lines) - len(set(lines)),
+        "n_bullet_lines": sum(line.lstrip(" ")[0] in "-*•‣◦" for line in lines),
+        "n_ellipsis_lines": sum(line.rstrip(" ").endswith(("...", "…")) for line in lines),
+    }
+    values = {rule: counts[rule.count] / counts.get(rule.per, 1) for rule in RULES if counts.get(rule.per, 1)}
+    met = {rule: (rule.minimum or 0) <= value <= (rule.maximum or value) for rule, value in values.items()}
+    return *counts.values(), [rule.name for rule in met if not met[rule]]
+
+
+def test_counts_and_verdicts_match_plain_python(spark, samples):
+    texts = [*(row["text"] for row in sample_rows(samples)), *ODD_TEXTS, *garbled(300), *JUNK.values()]
+    found = ordered(judge_quality(documents(spark, texts)), *COUNTS, "broken_rules")
+    assert found == [plain_verdict(text or "") for text in texts]
+
+
 def test_counts_by_hand(spark):
     text = "a b c x\n \na b c x\n- The\xa0é 12 #|...\n \n"
     assert ordered(judge_quality(documents(spark, [text, None])), *COUNTS) == [

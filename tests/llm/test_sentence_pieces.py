@@ -47,6 +47,14 @@ def test_ids_and_decoded_texts_are_the_librarys(model_path):
         assert model.decode(ids).to_pylist() == [library.decode(each) if each else "" for each in ids.to_pylist()]
 
 
+def test_of_equally_good_unigram_paths_the_one_with_the_longer_last_piece_wins(tmp_path):
+    scores = {"<unk>": 0.0, "▁": -1.0, "a": -2.0, "aa": -4.0}
+    path = unigram_file(tmp_path / "tied.model", scores, {"<unk>": 2})
+    [found] = PieceModel(path).encode(pa.array(["aaaaa"])).to_pylist()
+    assert [list(scores)[number] for number in found] == ["▁", "a", "aa", "aa"]
+    assert found == SentencePieceProcessor(model_file=path).encode("aaaaa")
+
+
 def test_any_ids_decode_as_in_the_library(model_path):
     library, chance = SentencePieceProcessor(model_file=model_path), random.Random(5)
     pool = [*range(min(library.get_piece_size(), 400)), *[0, 1, library.piece_to_id("▁")] * 20]
