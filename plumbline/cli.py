@@ -95,6 +95,7 @@ def build_parser() -> argparse.ArgumentParser:
     common.add_argument("--as-of", type=datetime.fromisoformat, help="ISO time, UTC; default: now")
     common.add_argument("--providers", nargs="+", default=(), help="provider codes; default: all")
     common.add_argument("--record-store", help="default: <output>/landing_incremental_load")
+    common.add_argument("--clock-skew", type=duration, help="how far a record's time may lie ahead of its landing")
     common.add_argument(
         "--tables", type=table_path, nargs="+", default=(), help="NAME=PATH, if not under --data"
     )
@@ -143,6 +144,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         providers=arguments.providers,
         output_dir=arguments.output,
         record_store=arguments.record_store,
+        clock_skew=arguments.clock_skew,
         tables=dict(arguments.tables),
     )
     values = {parameter.name: getattr(arguments, parameter.name) for parameter in _parameters(job)}

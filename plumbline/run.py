@@ -1,10 +1,9 @@
 """What every job shares: its options, its output folder and its verdict."""
 
-import hashlib
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import cached_property, partial
 from typing import Any
 
@@ -42,6 +41,8 @@ class Options:
             ``spark.checkpoint.dir``.
         record_store: The folder of ``landing_incremental_load``, by default the one under ``output_dir``.
             Jobs read the records stored there and parse only the files that it has not taken yet.
+        clock_skew: How long after its file landed a record may at most claim to have changed. If it is given,
+            the checks of recent changes pass over the files that landed too early to hold any.
         tables: Input tables, by name, that are not in the data folder: another Parquet path, or a
             DataFrame such as a catalog table, a database or a message stream.
     """
@@ -50,6 +51,7 @@ class Options:
     providers: Sequence[str] = ()
     output_dir: str | None = None
     record_store: str | None = None
+    clock_skew: timedelta | None = None
     tables: Mapping[str, Source] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
@@ -120,6 +122,8 @@ class Run:
         A ``window`` lets the store leave out what changed on other days, and rejections that it has long held.
         """
         files, decode = self.table("landed_files"), decoder(entity, lambda: self.table("providers"), gated)
+        if window and self.options.clock_skew is not None:
+            files = files.where(in_window("landed_at", window[0] - self.options.clock_skew, closed="left"))
         return self.store.records(entity, files, decode, window) if self.store else decode(files)
 
     def roster(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """What the physical plans must look like for the jobs to scale."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -157,3 +158,15 @@ def test_the_daily_check_reads_one_day_of_the_store(world, written):
     decoded, quarantined = (scan.partition("PushedFilters")[2] for scan in scans)
     assert "GreaterThanOrEqual(change_day,2024-01-30)" in decoded and "GreaterThanOrEqual(landed_at," in quarantined
     assert rows(world.output(job, "records/disposition=quarantined"), "file_path") == bag(("cut today",))
+
+
+def test_a_bound_on_clock_skew_prunes_the_landed_files_without_a_store(world, written):
+    for name, hours in (("a little early", 13), ("implausibly early", 14)):
+        world.add("landed_files", json_page(feed_record(name), landed_at=NOON - timedelta(hours=hours)))
+    job = JOBS["recent_feed_vs_warehouse"]
+    assert world.run(job).count() == 2
+    world.choose(clock_skew=timedelta(hours=1))
+    written.clear()
+    with settings(world.spark, IN_FULL):
+        assert rows(world.run(job), "listing_id") == bag(("a little early",))
+        assert "GreaterThanOrEqual(landed_at,2024-01-29" in plan(written[0])
