@@ -63,8 +63,9 @@ def last_per_name(names: Column, values: Column) -> Column:
             return F.array_position(F.reverse(known), entry["key"]) == F.size(known) - index
 
         entries = F.zip_with(known, values, lambda key, value: F.struct(key.alias("key"), value.alias("value")))
+        last_ones = F.map_from_entries(F.filter(entries, is_last))
         repeats = F.array_size(F.array_distinct(known)) < F.array_size(known)
-        return F.when(repeats, F.map_from_entries(F.filter(entries, is_last))).otherwise(F.map_from_arrays(known, values))
+        return F.when(repeats, last_ones).otherwise(F.map_from_arrays(known, values))
 
     return with_value(names, build)
 

@@ -33,7 +33,7 @@ class Mapper:
 
 def sql_mapper(provider: str, /, **fields: str) -> Mapper:
     """A mapper that sets standard fields to Spark SQL expressions, all of which see the values from before."""
-    return Mapper(provider, lambda envelopes: envelopes.withColumns({name: F.expr(sql) for name, sql in fields.items()}))
+    return Mapper(provider, lambda rows: rows.withColumns({name: F.expr(sql) for name, sql in fields.items()}))
 
 
 def apply_mappers(envelopes: DataFrame, mappers: Sequence[Mapper]) -> DataFrame:

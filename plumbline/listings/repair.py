@@ -20,7 +20,7 @@ ACTIONS = ("insert", "update", "delete")
 
 
 def pair_with_documents(facts: DataFrame, photos: DataFrame, documents: DataFrame) -> DataFrame:
-    """Each publishable listing with its values, its newest indexed ``document_id`` and the ``action`` it needs, if any."""
+    """Each publishable listing with its values, its newest indexed ``document_id`` and any ``action`` it needs."""
     published = filter_publishable(facts).select(
         *LISTING,
         "listingkeynumeric",
@@ -44,6 +44,6 @@ def repair_actions(paired: DataFrame, documents: DataFrame) -> DataFrame:
     """
     identity = [*LISTING, "document_id"]
     indexed = project_documents(documents).where(is_indexed()).select(*identity)
-    deletes = indexed.join(paired.select("document_id"), "document_id", "left_anti").withColumn("action", F.lit("delete"))
-    actions = union_feeds([paired.where(F.col("action").isNotNull()), deletes])
+    surplus = indexed.join(paired.select("document_id"), "document_id", "left_anti")
+    actions = union_feeds([paired.where(F.col("action").isNotNull()), surplus.withColumn("action", F.lit("delete"))])
     return actions.withColumns({name: null_to_blank(name) for name in identity})

@@ -26,6 +26,9 @@ SOURCE, REPLICA = "source", "replica"
 _HASH_BITS = 64
 _LEAST_SPLIT_BITS = 4
 
+# Every task forwards a summary for each range, so small tables get few ranges and even the largest not many.
+_FEWEST_SUMMARIES, _MOST_SUMMARIES, _ROWS_PER_SUMMARY = 1 << 10, 1 << 16, 1_000
+
 
 class Comparison(NamedTuple):
     """What :func:`compare_tables` found.
@@ -41,12 +44,15 @@ class Comparison(NamedTuple):
     compared: int
 
 
-def compare_tables(source: DataFrame, replica: DataFrame, summaries: int = 1 << 16, range_rows: int = 8) -> Comparison:
+def compare_tables(
+    source: DataFrame, replica: DataFrame, summaries: int | None = None, range_rows: int = 8
+) -> Comparison:
     """Pair off the equal rows of two tables with the same columns, one to one.
 
-    Nulls are equal, but differ from every value. Each pass makes about so many ``summaries``, or 16 for every
-    range still in doubt if that is more, until such ranges hold ``range_rows`` rows on average. A difference
-    goes unnoticed only if hashes collide, at odds of about 2**-96 for a range.
+    Nulls are equal, but differ from every value. Each pass makes about so many ``summaries``, which by default
+    suit the size of the tables, or 16 for every range still in doubt if that is more. The passes end when such
+    ranges hold ``range_rows`` rows on average. A difference goes unnoticed only if hashes collide, at odds of about
+    2**-96 for a range.
     """
     if sorted(source.dtypes) != sorted(replica.dtypes):
         raise ValueError(f"the tables differ in their columns: {sorted(set(source.dtypes) ^ set(replica.dtypes))}")
@@ -55,6 +61,7 @@ def compare_tables(source: DataFrame, replica: DataFrame, summaries: int = 1 <<
     scratch = Scratch(source.sparkSession, "digests")
     digests = scratch.materialize(rows.drop("row"))
     n_rows = n_summarized = digests.count()
+    summaries = summaries or min(max(n_rows // _ROWS_PER_SUMMARY, _FEWEST_SUMMARIES), _MOST_SUMMARIES)
 
     bits, n_ranges = 0, 1
     while True:

@@ -150,10 +150,14 @@ class KeySet:
         return table.join(F.broadcast(self._keys), self._on, "left_semi").select(*table.columns)
 
     def rows_of(self, table: DataFrame) -> DataFrame:
-        """Exactly the rows with one of the keys. At most those that are left by :meth:`thin` are shuffled."""
-        if self._filter:
-            return salted_join(self.thin(table), self._keys, self._on, "left_semi").select(*table.columns)
-        return self.thin(table)
+        """Exactly the rows with one of the keys, from one scan of the table.
+
+        Behind a filter, what :meth:`thin` leaves is stored and then joined, so select the columns first.
+        """
+        thinned = self.thin(table)
+        if not self._filter:
+            return thinned
+        return lookup(ready_for_lookups(thinned, self._keys), self._keys, self._on, "left_semi").select(*table.columns)
 
     def wide_rows_of(self, table: DataFrame) -> DataFrame:
         """:meth:`rows_of` for rows that are too large to move, such as whole files.

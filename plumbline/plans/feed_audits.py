@@ -121,7 +121,8 @@ def feed_precedence_merge(
 
 
 def _income_over_residential(records: DataFrame) -> DataFrame:
-    return merge_by_precedence([records.withColumn("income", is_income())], LISTING, ["income", *ARRIVAL]).drop("income")
+    classed = records.withColumn("income", is_income())
+    return merge_by_precedence([classed], LISTING, ["income", *ARRIVAL]).drop("income")
 
 
 def monthly_backfill(

@@ -92,7 +92,8 @@ def _provider_records(run: Run) -> DataFrame:
         "raw": json_arrays(raw_files(files), "string"),
         "feed": json_pages(feed_files(files, "property").where(F.col("file_format") == "json"), "string"),
     }
-    landed = {name: shaped(page_records(each), members_of(F.col("record")), "landed_at") for name, each in pages.items()}
+    of_record = members_of(F.col("record"))
+    landed = {source: shaped(page_records(each), of_record, "landed_at") for source, each in pages.items()}
     stored = shaped(run.table("fact_listings"), read_members("rawjson"), "dw_update_time")
     return tagged_union({"warehouse": stored} | landed, "source")
 
@@ -122,8 +123,9 @@ def mapper_change_replay(
     """
     run = Run(spark, data_dir, options, "mapper_change_replay")
     providers = run.table("providers")
-    before = judge_texts(last_envelope_texts(run), providers).withColumn("before", F.struct(*STANDARD_FIELDS, "outcome"))
-    stored = run.write("envelopes", before.select(*LISTING, *STANDARD_FIELDS, "other_fields", "before"), ["provider"])
+    judged = judge_texts(last_envelope_texts(run), providers)
+    before = F.struct(*STANDARD_FIELDS, "outcome").alias("before")
+    stored = run.write("envelopes", judged.select(*LISTING, *STANDARD_FIELDS, "other_fields", before), ["provider"])
 
     old = F.col("before")
     versions = [

@@ -10,7 +10,7 @@ from plumbline.listings.repair import ACTIONS, pair_with_documents, repair_actio
 from plumbline.listings.serving import is_indexed, project_documents
 from plumbline.listings.warehouse import CHILD_KEY, current_facts, filter_publishable, warehouse_events
 from plumbline.operators.digests import compare_tables, differences_by_key
-from plumbline.operators.joins import KeySet, lookup
+from plumbline.operators.joins import KeySet, lookup, ready_for_lookups
 from plumbline.operators.sets import distinct_rows, keys_except, tagged_union, union_feeds
 from plumbline.operators.summaries import Limits, count_where
 from plumbline.operators.tally import Tally
@@ -52,7 +52,8 @@ def missing_listing_evidence(
         "events": warehouse_events(run.table("open_houses")),
     }
     for store, rows in children.items():
-        extracts[store] = run.write(store, lookup(owned.thin(rows), owners, CHILD_KEY, "inner"))
+        thinned = ready_for_lookups(owned.thin(rows), owners)
+        extracts[store] = run.write(store, lookup(thinned, owners, CHILD_KEY, "inner"))
     return _row_counts(sought, extracts)
 
 

@@ -7,7 +7,7 @@ WITH records AS (
     FROM latest_facts
 ), fields AS (
     SELECT
-        provider, listing_id, doc,
+        provider, listing_id, json_type(doc) IS DISTINCT FROM 'OBJECT' AS unreadable,
         nodes[list_position(names, 'listingid')] AS id,
         nodes[list_position(names, 'stateorprovince')] AS state,
         nodes[list_position(names, 'originallistprice')] AS price,
@@ -20,7 +20,7 @@ WITH records AS (
         if(spaces_type SIMILAR TO 'U?BIGINT|DOUBLE', TRY_CAST(parking -> 'Spaces' AS DOUBLE), NULL) AS spaces
     FROM records
 ), breaches AS (
-    SELECT provider, listing_id, string_split(unnest(if(json_type(doc) IS DISTINCT FROM 'OBJECT', ['basic  unreadable'], [
+    SELECT provider, listing_id, string_split(unnest(if(unreadable, ['basic  unreadable'], [
         if(id IS NULL, 'basic /listingid required', NULL),
         if(state IS NULL, 'basic /stateorprovince required', NULL),
         if(lower(state::VARCHAR) <> '"ca"', 'basic /stateorprovince enum', NULL),
@@ -31,7 +31,7 @@ WITH records AS (
         if(address IS NULL, 'mark /unparsedaddress required', NULL),
         if(json_type(address) <> 'VARCHAR', 'mark /unparsedaddress type', NULL),
         if(regexp_matches(address::VARCHAR, '^"[^1-9]'), 'mark /unparsedaddress pattern', NULL),
-        if(json_type(subtype) NOT IN ('NULL', 'VARCHAR') OR subtype::VARCHAR = '""', 'mark /propertysubtype anyOf', NULL),
+        if(subtype::VARCHAR NOT SIMILAR TO 'null|".+"', 'mark /propertysubtype anyOf', NULL),
         if(json_type(heating) <> 'ARRAY', 'mark /heating type', NULL),
         if(json_type(parking) <> 'OBJECT', 'mark /parking type', NULL),
         if(json_type(parking) = 'OBJECT' AND spaces_type IS NULL, 'mark /parking/Spaces required', NULL),

@@ -27,7 +27,8 @@ WITH RECURSIVE records AS MATERIALIZED (
 SELECT
     * EXCLUDE (doc),
     CASE coalesce(json_type(node), 'NULL')
-        WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'number' WHEN 'UBIGINT' THEN 'number' WHEN 'DOUBLE' THEN 'number'
+        WHEN 'VARCHAR' THEN 'string'
+        WHEN 'BIGINT' THEN 'number' WHEN 'UBIGINT' THEN 'number' WHEN 'DOUBLE' THEN 'number'
         ELSE lower(coalesce(json_type(node), 'NULL'))
     END AS json_type
 FROM nodes

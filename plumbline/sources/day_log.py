@@ -49,11 +49,11 @@ class DayLog:
 
         Spark's own append mode would also commit what a killed earlier attempt left behind.
         """
-        increment = uuid.uuid4().hex
+        increment = f"increment={uuid.uuid4().hex}"
         aside = join_path(self._path, "_aside", increment)
         write_folder(rows.select(*self._schema.names).hint("rebalance", "day"), aside, ["day"])
         for folder in matching_paths(self._spark, join_path(aside, "day=*")):
-            move_folder(self._spark, folder, join_path(self._path, posixpath.basename(folder), f"increment={increment}"))
+            move_folder(self._spark, folder, join_path(self._path, posixpath.basename(folder), increment))
 
     def _folders(self, days: Sequence[str]) -> list[str]:
         folders = (join_path(self._path, f"day={day}") for day in days)

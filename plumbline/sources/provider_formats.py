@@ -20,7 +20,7 @@ class ProviderFormats:
         self._fields, self._fold_case, self._gated = list(fields), fold_case, gated
 
     def attach(self, pages: DataFrame, files: DataFrame, providers: DataFrame) -> DataFrame:
-        """Add ``own_names`` to the ``pages`` parsed from some ``files``, and ``gates`` with each rule's ``own_name``."""
+        """Add ``own_names``, and ``gates`` with each rule's ``own_name``, to ``pages`` parsed from ``files``."""
         return lookup(pages, self._settings(providers), ["provider"], spread_by=["file_path"], keys_in=files)
 
     def own_name(self, field: str) -> Column:
@@ -28,7 +28,7 @@ class ProviderFormats:
         return F.coalesce(F.get("own_names", self._fields.index(field)), self._folded(F.lit(field)))
 
     def editions(self, providers: DataFrame) -> DataFrame:
-        """Each ``provider`` with an ``edition``, which changes when its settings do and is null for the standard ones."""
+        """Each ``provider`` with an ``edition``, which changes with its settings and is null for the standard."""
         settings = self._settings(providers)
         is_own = F.col("own_names") != F.array(*[self._folded(F.lit(field)) for field in self._fields])
         if self._gated:

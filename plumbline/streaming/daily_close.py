@@ -61,7 +61,8 @@ class DailyClose:
         """One stream of what has ``arrived``, the changes of ``closing`` days, and each ``tick`` of the clock.
 
         Spark drops a row from an aggregation if its window has passed, so all rows also go past it. Both ways
-        start from the same shuffle, and each file is therefore parsed once.
+        take the same columns from one shuffle, which Spark reuses, so each file is parsed once. Ticks, rejections and
+        late changes have no time left until a cut-off, and thus get no window.
         """
         changed_at = F.when(~is_rejected() & has_key(), F.col("modified_at")).alias("changed_at")
         rejected = F.when(is_rejected(), F.struct("file_path", "record_no", *REJECTION)).alias("rejected")
@@ -98,8 +99,8 @@ class DailyClose:
             "due": is_late & is_closed,
             "waiting": is_late & ~is_closed,
         }
-        clock = F.greatest(F.max(F.unix_micros("landed_at")), F.lit(before["clock"]))
-        found = events.agg(clock.alias("clock"), *[F.count_if(test).alias(name) for name, test in parts.items()]).first()
+        clock = F.greatest(F.max(F.unix_micros("landed_at")), F.lit(before["clock"])).alias("clock")
+        found = events.agg(clock, *[F.count_if(test).alias(name) for name, test in parts.items()]).first()
 
         if found["rejected"]:
             self._quarantine.write(events.where(parts["rejected"]).select("provider", "rejected.*"), batch_id)

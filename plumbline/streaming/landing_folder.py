@@ -47,7 +47,8 @@ def landing_folder_load(
     load_no = (read_note(spark, run.path("loads")) or {"finished": 0})["finished"] + 1
     landed = stream_landing_folder(spark, landing_dir, RAW_LISTING_FOLDERS, files_per_batch, forget_after)
     files = run.chosen(landed).where(is_real_upload())
-    envelopes = with_disposition(envelope_records(files, run.table("providers")), ["provider", "flow", *ENVELOPE_FIELDS])
+    decoded = envelope_records(files, run.table("providers"))
+    envelopes = with_disposition(decoded, ["provider", "flow", *ENVELOPE_FIELDS])
     taken = files.select("file_path", "provider", "size_bytes", F.lit(_TAKEN).alias("disposition"))
     rows = union_feeds([envelopes, taken]).withColumns({"landed_day": day_in_path(), "load_no": F.lit(load_no)})
 

@@ -54,8 +54,11 @@ def test_a_day_closes_at_its_cut_off_and_leaves_the_state(world):
         ("late", CUT_OFF), ("out of order", NOON), ("old", NOON + DAY)
     )
     closed = world.output(stream_daily_close, "closed_changes/day=2024-01-30")
-    assert rows(closed, "listing_id", "landed_at") == bag(("a", NOON - 3 * DAY), ("a", CUT_OFF - TICK), ("b", CUT_OFF - TICK))
-    assert rows(world.output(stream_daily_close, "quarantine"), "file_path", "reject_reason") == bag(("cut", "malformed"))
+    assert rows(closed, "listing_id", "landed_at") == bag(
+        ("a", NOON - 3 * DAY), ("a", CUT_OFF - TICK), ("b", CUT_OFF - TICK)
+    )
+    quarantine = world.output(stream_daily_close, "quarantine")
+    assert rows(quarantine, "file_path", "reject_reason") == bag(("cut", "malformed"))
 
 
 def test_days_wait_for_files_that_are_out_of_order_by_no_more_than_is_allowed(world):

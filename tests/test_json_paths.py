@@ -9,7 +9,8 @@ from tests.helpers import bag, frame, rows
 from tests.world import AS_OF, NOON, fact, json_page, landed, raw_file
 
 TYPES = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean"}
-SCALARS = ["null", "true", "false", "-0", "12", "1.50", "1e400", '""', '"7"', '"true"', '"{\\"a\\": [1]}"', '"\\\\"', '":"']
+STRINGS = ['""', '"7"', '"true"', '"{\\"a\\": [1]}"', '"\\\\"', '":"']
+SCALARS = ["null", "true", "false", "-0", "12", "1.50", "1e400", *STRINGS]
 NAMES = ['"a"', '"A"', '"a.a"', '""', '"\\u0061"', '"[\\"]: "', '"é"']
 
 
@@ -24,8 +25,9 @@ def random_json(chance, depth, kind=None):
 
 
 def walk(value, path="$"):
-    steps = {dict: lambda: [(f".{name}", each) for name, each in value.items()], list: lambda: [("[]", each) for each in value]}
-    for step, inner in steps.get(type(value), list)():
+    members = [(f".{name}", each) for name, each in value.items()] if isinstance(value, dict) else []
+    elements = [("[]", each) for each in value] if isinstance(value, list) else []
+    for step, inner in members + elements:
         yield path + step, TYPES.get(type(inner), "null")
         yield from walk(inner, path + step)
 
@@ -67,7 +69,9 @@ def test_drift_is_judged_within_a_source_and_provider(world):
         ("raw", "oak", "$.data.Tags", "array", 1, 1, NOON, NOON, False),
         ("raw", "oak", "$.data.Tags[]", "string", 2, 1, NOON, NOON, False),
     )
-    assert rows(world.output(json_path_drift, "unreadable")) == bag(("warehouse", "elm", 1), ("feed", "", 1), ("feed", "oak", 1))
+    assert rows(world.output(json_path_drift, "unreadable")) == bag(
+        ("warehouse", "elm", 1), ("feed", "", 1), ("feed", "oak", 1)
+    )
     assert not world.verdict(json_path_drift)["passed"]
 
 

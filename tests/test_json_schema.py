@@ -14,7 +14,8 @@ from tests.world import AS_OF, fact
 
 # A schema for the member "v", and for JSON texts of that member the breaches, each as keyword and further path.
 CASES = [
-    ({"type": "integer"}, {"2": "", "2.0": "", "1e2": "", "2.5": "type", '"2"': "type", "true": "type", "null": "type"}),
+    ({"type": "integer"}, {"2": "", "2.0": "", "1e2": "", "2.5": "type"}),
+    ({"type": "integer"}, {'"2"': "type", "true": "type", "null": "type"}),
     ({"type": ["null", "array"]}, {"null": "", "[]": "", '"[]"': "type", '"null"': "type", "{}": "type"}),
     ({"type": "string"}, {'""': "", '"{\\"a\\": 1}"': "", '"true"': "", "1": "type", "false": "type"}),
     ({"enum": ["a", 1, None]}, {'"a"': "", "1.0": "", "null": "", '"A"': "enum", '"1"': "enum", "true": "enum"}),
@@ -28,7 +29,7 @@ CASES = [
     ({"contains": {"const": 1}}, {"[0, 1]": "", "[]": "contains", "[null]": "contains", "2": ""}),
     ({"required": ["a", "a", "b/~"]}, {'{"a": null, "b/~": 1}': "", '{"A": 1}': "required/a required/b~1~0", "[]": ""}),
     ({"properties": {"a": {"type": "number"}}}, {"{}": "", '{"a": null}': "type/a", '{"a": "x", "a": 1}': ""}),
-    ({"properties": {"a": True}, "additionalProperties": False}, {'{"a": 1}': "", '{"b": 1}': "additionalProperties/b"}),
+    ({"properties": {"a": True}, "additionalProperties": False}, {'{"a": 1, "b": 1}': "additionalProperties/b"}),
     ({"additionalProperties": {"maximum": 1}}, {'{"a": 1, "b": 2}': "maximum/b"}),
     ({"minProperties": 1, "maxProperties": 1}, {"{}": "minProperties", '{"a": 1, "b": 2}': "maxProperties", "1": ""}),
     ({"anyOf": [{"type": "null"}, {"minimum": 2}]}, {"null": "", "2": "", "1": "anyOf"}),
@@ -40,9 +41,10 @@ CASES = [
 
 
 def test_every_keyword(spark):
-    data = [(case, f'{{"v": {value}}}', breaches) for case, (_, values) in enumerate(CASES) for value, breaches in values.items()]
+    data = [(case, f'{{"v": {text}}}', texts[text]) for case, (_, texts) in enumerate(CASES) for text in texts]
+    records = frame(spark, "case int, text string, wanted string", data)
     schemas = [(F.col("case") == case, {"properties": {"v": schema}}) for case, (schema, _) in enumerate(CASES)]
-    judged = validate_schemas(frame(spark, "case int, text string, wanted string", data), read_members("text"), {"only": schemas})
+    judged = validate_schemas(records, read_members("text"), {"only": schemas})
     assert "Python" not in plan(judged) and "Exchange" not in plan(judged)
     for row in judged.collect():
         found = " ".join(breach.keyword + breach.path.removeprefix("/v") for breach in row.breaches)
@@ -107,8 +109,8 @@ def test_the_standard_gates(world):
         ("nested", "mark", "/propertysubtype", "anyOf"),
     )
     assert rows(world.output(schema_gate_validation, "records/disposition=accepted"), "listing_id") == bag(("fine",))
-    rejected = rows(world.output(schema_gate_validation, "records/disposition=rejected"), "listing_id", "gate", "breaches")
-    assert ("last name counts", "basic", (("/stateorprovince", "enum"),)) in rejected
+    rejected = world.output(schema_gate_validation, "records/disposition=rejected").drop("provider", "rawjson")
+    assert ("last name counts", "basic", (("/stateorprovince", "enum"),)) in rows(rejected)
     assert world.verdict(schema_gate_validation)["checked"] == 10
 
 
@@ -117,7 +119,8 @@ def test_a_provider_may_have_gates_of_its_own(world, tmp_path):
     (tmp_path / "elm").mkdir()
     for name, schema in files.items():
         (tmp_path / name).write_text(json.dumps(schema))
-    world.add("fact_listings", *(fact(text, rawjson=text, provider=code) for text in ("{}", '{"A": 1}') for code in ("oak", "elm")))
+    for code in ("oak", "elm"):
+        world.add("fact_listings", *(fact(text, rawjson=text, provider=code) for text in ("{}", '{"A": 1}')))
     assert rows(world.run(schema_gate_validation, schema_dir=str(tmp_path))) == bag(
         ("oak", "{}", "mark", "/a", "required"), ("elm", '{"A": 1}', "mark", "", "not")
     )

@@ -1,7 +1,6 @@
 """Mappers supplied per provider, replayed before they go live and used in the stage checks."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from plumbline.cli import build_parser
 from plumbline.listings.mappers import Mapper, sql_mapper
@@ -22,14 +21,15 @@ def test_changed_values_and_outcomes_are_shown_and_counted(world, session):
         "landed_files",
         raw_file(envelope("mended", postal="1-2"), envelope("mended", postal="90001-12", shire="Lake")),
         raw_file(envelope("no county", postal="90001-12"), envelope("same"), envelope("", postal="1-2")),
-        raw_file(envelope("moved", zip_code="90001"), envelope("other's zip", zip_code="1-2", state="NV"), provider="elm"),
+        raw_file(envelope("moved"), envelope("other's zip", zip_code="1-2", state="NV"), provider="elm"),
         raw_file(envelope("unmapped", zip_code="1-2"), provider="ash"),
         landed("[", "raw", file_path="cut"),
     )
     states = frame(world.spark, "state string, proper string", [("CA", ""), ("NV", "NV")])
-    by_table = Mapper("elm", lambda rows: rows.join(states, "state").withColumn("state", F.col("proper")).drop("proper"))
+    by_table = Mapper("elm", lambda each: each.join(states, "state").drop("state").withColumnRenamed("proper", "state"))
+    mappers = [SHORT_ZIP, by_table, sql_mapper("elm", state="nullif(state, '')")]
     with settings(world.spark, session):
-        changes = world.run(mapper_change_replay, mappers=[SHORT_ZIP, by_table, sql_mapper("elm", state="nullif(state, '')")])
+        changes = world.run(mapper_change_replay, mappers=mappers)
     assert rows(changes) == bag(
         ("oak", "mended", "zip_code", "90001-12", "90001", "rejected_mark", "accepted"),
         ("oak", "no county", "zip_code", "90001-12", "90001", "rejected_mark", "rejected_mark"),
@@ -44,7 +44,10 @@ def test_changed_values_and_outcomes_are_shown_and_counted(world, session):
 
 @pytest.mark.parametrize(
     "mapper, complaint",
-    [(sql_mapper("oak", zipcode="'1'"), "drops columns: zipcode"), (Mapper("oak", lambda rows: rows.limit(0)), "dropped")],
+    [
+        (sql_mapper("oak", zipcode="'1'"), "drops columns: zipcode"),
+        (Mapper("oak", lambda envelopes: envelopes.limit(0)), "dropped"),
+    ],
 )
 def test_a_mapper_that_loses_rows_or_misspells_a_field_is_refused(world, mapper, complaint):
     world.add("landed_files", raw_file(envelope("1")))
@@ -59,4 +62,5 @@ def test_the_stage_checks_expect_what_the_mappers_make(world):
     assert rows(world.run(stage_chain_check), "field") == bag(*[("listing_status",)] * 2)
     flags = ["--mappers", "oak:listing_status=if(listing_status = 'A', 'Active', NULL)", "oak:zip_code='90002'"]
     mappers = build_parser().parse_args(["stage_chain_check", "--data", "", "--output", "", *flags]).mappers
-    assert rows(world.run(stage_chain_check, mappers=mappers), "stage", "field", "expected") == bag(("app", "zip_code", "90002"))
+    findings = world.run(stage_chain_check, mappers=mappers)
+    assert rows(findings, "stage", "field", "expected") == bag(("app", "zip_code", "90002"))

@@ -48,12 +48,12 @@ def test_given_listings_are_looked_up_without_shuffling_the_stores(world, writte
     world.add("fact_listings", *(fact(str(number), listingkeynumeric=number) for number in range(2_000)))
     world.add("dim_photos", *(photo(number // 2) for number in range(4_000)))
     asked = [("oak", str(number)) for number in range(20)] * 2 + [("oak", ""), ("elm", "1")]
+    listings = frame(world.spark, "provider string, listing_id string", asked)
     with settings(world.spark, AT_SCALE):
-        counts = world.run(missing_listing_evidence, listings=frame(world.spark, "provider string, listing_id string", asked))
+        counts = world.run(missing_listing_evidence, listings=listings)
         assert rows(counts.groupBy().sum("row_count")) == bag((60,)) and counts.count() == 21 * 7
         for column, wanted in (("rawjson", 20), ("mediaurl", 40)):
-            [extract] = [each for each in written if column in each.columns]
-            assert wanted <= shuffled_rows(extract, column) < 2 * wanted
+            assert wanted <= sum(shuffled_rows(each, column) for each in written if column in each.columns) < 2 * wanted
 
 
 def test_each_kind_of_repair(world):

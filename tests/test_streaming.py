@@ -9,8 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from plumbline import storage
 from plumbline.catalog import sql_statements
 from plumbline.functions.times import iso_text
+from plumbline.sources import day_log
 from plumbline.sources.tables import read_table
 from plumbline.streaming.daily_counts import stream_landing_validation, stream_prediction_faults
 from plumbline.streaming.late_changes import ChangeLedger, stream_missing_after_grace
@@ -225,6 +227,24 @@ def test_a_batch_reads_only_the_days_that_it_touches(world):
     assert rows(world.output(job, "alerts/day=2024-01-30"), "listing_id") == bag(("new",))
 
 
+def test_a_batch_lists_no_folder_that_grows_with_the_age_of_the_stream(world, monkeypatch):
+    job, patterns, apply, matching_paths = stream_missing_after_grace, [], ChangeLedger.apply, storage.matching_paths
+
+    def watched(ledger, batch, batch_id):
+        with monkeypatch.context() as patch:
+            for module in (storage, day_log):
+                patch.setattr(module, "matching_paths", lambda *call: patterns.append(call[1]) or matching_paths(*call))
+            apply(ledger, batch, batch_id)
+            ledger.alert_overdue()
+
+    monkeypatch.setattr(ChangeLedger, "apply", watched)
+    for listing_id in ("1", "2"):
+        world.add("landed_files", json_page(feed_record(listing_id), landed_at=AS_OF))
+        standing = world.run(job, input_ends=False)
+    assert standing.count() == 2
+    assert patterns and all(re.search(r"/(batch_id|increment)=\w+/[^/]*\*", pattern) for pattern in patterns)
+
+
 @pytest.mark.parametrize("held", [True, False])
 def test_a_backlog_out_of_order_raises_no_false_alert_if_they_are_held(world, held):
     world.add("landed_files", json_page(feed_record("met later")))

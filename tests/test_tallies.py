@@ -20,7 +20,12 @@ SOURCES = {
     "primary_flag_check": "metadata_tracking",
     "stage_order_audit": "metadata_tracking",
 }
-STRAYS = {"fact_listings": fact, "serving_listings": document, "mirror_properties": mirror_row, "metadata_tracking": tracking_row}
+STRAYS = {
+    "fact_listings": fact,
+    "serving_listings": document,
+    "mirror_properties": mirror_row,
+    "metadata_tracking": tracking_row,
+}
 
 
 @pytest.mark.parametrize("name", SOURCES)

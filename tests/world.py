@@ -95,7 +95,8 @@ class World:
         self.add("mirror_properties", *map(mirror_row, ids))
         self.add("metadata_tracking", *map(tracking_row, ids))
         self.add("stage_records", *(stage_row(each, stage) for each in ids for stage in _STORED))
-        facts = [fact(each) for each in ids]
+        stored = {each: json.dumps(feed_record(each, OriginalListPrice=500000)) for each in ids}
+        facts = [fact(each, rawjson=stored[each]) for each in ids]
         self.add("fact_listings", *facts)
         self.add("dim_photos", *(photo(row["listingkeynumeric"]) for row in facts for _ in range(3)))
         self.add("offer_predictions", *(prediction(f"ext-{each}") for each in ids))
