@@ -5,7 +5,7 @@ from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
-from itertools import takewhile
+from itertools import chain, takewhile
 from typing import NamedTuple
 
 # Kinds of element, as in the HTML standard.
@@ -26,14 +26,24 @@ _MAIN_TAGS = frozenset("article main".split())
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 _MAIN_WORDS = frozenset("content main".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer form header label menu nav".split())
-_ADVERT_WORDS = frozenset("ad ads advert advertisement advertising adverts promo sponsor sponsored".split())
-_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
-    "banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
-    "dialog disclaimer footer gdpr header login masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup recommended related replies reply respond share sharing sidebar signup subscribe tags "
-    "teaser toolbar topbar widget".split()
+_ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split())
+_SURE_WORDS = _ADVERT_WORDS | {"comment", "comments"}
+_FURNITURE_WORDS = _SURE_WORDS | frozenset(
+    "banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies copyright dialog disclaimer "
+    "footer gdpr header login masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
+    "recommended related replies reply respond share sharing sidebar signup subscribe tags teaser toolbar topbar "
+    "widget".split()
 )
 
+# Words for a mere box or its place, behind which a name like "related-links" still means the word before.
+_BOX_WORDS = frozenset(
+    "area articles bar block body bottom box buttons container content form inner item items left links list main "
+    "panel posts primary right section stories text top wrap wrapper".split()
+)
+
+# Elements whose id mostly spells out their title, whatever that is about.
+_TITLED = frozenset("h1 h2 h3 h4 h5 h6 section".split())
+
 # Words that name furniture as often as they name a part of an article.
 _DOUBTFUL_WORDS = frozenset("alert discussion foot legal side social".split())
 
@@ -147,6 +157,7 @@ class _Page:
         self._link_chars = 0
         self._titled = False
         self._last_heading: Element | None = None
+        self._menu_holders: set[Element | None] = set()
 
     def add_text(self, text: str) -> None:
         if text and not self._current.hidden:
@@ -165,10 +176,10 @@ class _Page:
             self._pieces, self._link_chars = [], 0
 
     def finish(self) -> None:
-        """A header right inside ``<main>`` is the site's, unless no other title or article follows its own."""
+        """A header right inside ``<main>`` is the site's, unless its title is the last and it holds no menu."""
         self.end_block()
         header = self._last_heading and self._last_heading.furniture
-        if header and header.hints.header and header.article:
+        if header and header.hints.header and header.article and header not in self._menu_holders:
             header.mark_as_content()
 
     def open(self, tag: str, attributes: str) -> None:
@@ -197,7 +208,9 @@ class _Page:
 
         if tag == "h1" or (tag == "article" and not element.in_furniture):
             self._last_heading = element
-        if tag == "main":
+        if tag == "nav":
+            self._menu_holders.add(parent.furniture)
+        elif tag == "main":
             element.mark_as_content()
         elif tag == "h1" and parent.article and not self._titled:
             self._titled = True
@@ -220,26 +233,37 @@ def _hints(tag: str, attributes: str) -> Hints:
     if tag in ("html", "body"):
         return Hints()
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = [
-        list(takewhile(lambda word: word not in _QUALIFIERS, map(str.lower, _NAME_WORD.findall(name))))
-        for name in " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
-    ]
-    words, nouns = {word for name in names for word in name}, {name[-1] for name in names if name}
+    given = _names(" ".join(values.get(key, "") for key in ("class", "role", "itemprop")))
+    names = given + _names(values.get("id", ""))
+    words = {word for name in names for word in name}
     hidden = tag in _NOT_PROSE or "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     if tag in _INLINE:
         is_advert = bool(words & _ADVERT_WORDS)
         return Hints(furniture=is_advert, inline=not is_advert, hidden=hidden)
 
     article = tag in _MAIN_TAGS or bool(words & _ARTICLE_WORDS)
-    furniture = set() if tag == "main" else (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS)
-    qualifying = not furniture & (nouns | {tag})
+    telling = given if tag in _TITLED else names
+    meant = {*map(_noun, telling)} | _SURE_WORDS.intersection(chain(*telling, map(_noun, names)))
+    furniture = set() if tag == "main" else (meant & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS)
+    qualifying = not furniture & {tag, *(name[-1] for name in names)}
     contradicted = qualifying and (tag in _MAIN_TAGS or any([word] in names for word in _ARTICLE_WORDS))
     return Hints(
         article=article,
         main=article or bool(words & _MAIN_WORDS),
-        header=furniture == {"header"},
+        header=furniture == {"header"} and "site" not in words,
         furniture=bool(furniture) and not contradicted,
         may_wrap=qualifying or furniture == {"form"},
-        doubtful=bool(words & _DOUBTFUL_WORDS or (furniture and contradicted)),
+        doubtful=bool(words & (_DOUBTFUL_WORDS | _FURNITURE_WORDS)) and (contradicted or not furniture),
         hidden=hidden,
     )
+
+
+def _names(listed: str) -> list[list[str]]:
+    """The lower-case words of each name in a list, up to any qualifier."""
+    spelled = (map(str.lower, _NAME_WORD.findall(name)) for name in listed.split())
+    return [name for words in spelled if (name := list(takewhile(lambda word: word not in _QUALIFIERS, words)))]
+
+
+def _noun(name: list[str]) -> str:
+    """What a name is the name of: a banner in "cookie-banner-box", but a recipe in "cookie-recipe"."""
+    return next((word for word in reversed(name) if word not in _BOX_WORDS), "")

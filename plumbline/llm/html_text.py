@@ -84,7 +84,7 @@ def _densest(blocks: Sequence[Block]) -> Element | None:
     """The element whose children and grandchildren hold the most prose.
 
     It is widened to the article that it lies in or, if a twin of it carries on the prose, to their parent. On a
-    page that marks no other main content, prose in furniture counts for a share if that may be a mere wrapper.
+    page that marks no other main content, prose in what may be furniture or a mere wrapper counts for a share.
     """
     prose: Counter[Element] = Counter()
     marked = _marks_main(blocks)
@@ -94,6 +94,8 @@ def _densest(blocks: Sequence[Block]) -> Element | None:
             wrapper, main = element.furniture, element.main
             may_wrap = wrapper.hints.may_wrap or (main is not None and main.depth > wrapper.depth)
             chars *= _WRAPPED_SHARE if may_wrap and not marked else 0
+        elif element.in_doubt and element.main is None:
+            chars *= 0 if marked else _WRAPPED_SHARE
         if chars and element.parent:
             prose[element.parent] += chars
             if element.parent.parent:

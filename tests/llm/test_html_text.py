@@ -54,12 +54,16 @@ LAYOUTS = {
     "title in the header of main": "<main><header>" + BODY.replace("</h1>", "</h1></header>"),
     "site header in main": f"<main><header><h1>Site</h1><p>{CHATTER}</header><article>{UNTITLED}</article></main>",
     "site header beside the text": f"<main><header><h1>Site</h1><p>{CHATTER}</header>{BODY}</main>",
+    "site header with a menu": f"<main><header><h1>Site</h1><nav>{LINKS}</nav></header>{UNTITLED}</main>",
+    "site header by name": f'<main><header class="site-header"><h1>Site</h1></header>{UNTITLED}</main>',
     "article open to comments": f"""<article class="post comments-open">{UNTITLED}</article>
         <article class="comment"><p>{CHATTER * 3}</article>""",
     "layout named after its sidebar": f"""<div class="layout sidebar-right"><div id="content">{UNTITLED}</div>
         <div class="sidebar"><p>{CHATTER * 3}</div></div><div>Made with care</div>""",
     "content in a form": f'<form><nav>{LINKS}</nav><div id="content">{UNTITLED}</div></form>',
     "no hints in a form": f"<form><div>{UNTITLED}</div><footer><p>{CHATTER}</footer></form>",
+    "boxes in the article": f"""<article>{BODY}<div class="related-links"><p>{CHATTER}</div>
+        <div class="ad-leaderboard">{CHATTER}</div><section id="comments"><p>{CHATTER}</section></article>""",
     "inline advert": "<article>" + BODY.replace("Short.", f'Short.<ins class="advert"><b>{CHATTER}</b></ins>'),
 }
 
@@ -96,9 +100,9 @@ def test_neighbours_decide_a_doubtful_block(trained):
     assert main_blocks(amid_links, trained) == [ARTICLE[1]]
 
 
-@pytest.mark.parametrize("name", ["side-effects", "discussion"])
+@pytest.mark.parametrize("name", ["id=side-effects", "id=discussion", "id=cookies", "class=related-work"])
 def test_prose_and_neighbours_outweigh_a_misleading_name(name, trained, monkeypatch):
-    section = f'<section id="{name}"><h2>More</h2><p>{CHATTER}</p></section>'
+    section = f"<section {name}><h2>More</h2><p>{CHATTER}</p></section>"
     inside = f"<article>{BODY}{section}<p>{ARTICLE[1]}</p></article>"
     assert main_blocks(inside, trained) == [*ARTICLE, "More", CHATTER, ARTICLE[1]]
     assert main_blocks(f"<article>{BODY}</article>{section}", trained) == ARTICLE
