@@ -26,6 +26,9 @@ REQUIRED_MARKS = (
 SEQUENTIAL_STAGES = ("mapper", "basic_filter", "normalizer", "mark_filter")
 VERSIONED_STAGES = ("normalizer", "enrichment", "basic_filter")
 
+# The records that stages store, and the stage whose stamp vouches for each.
+STORED_BY = {"mapped": "mapper", "normalized": "normalizer"}
+
 
 def stamp(stage: str) -> Column:
     """When a listing passed ``stage``."""

@@ -25,6 +25,7 @@ SOURCE, REPLICA = "source", "replica"
 
 _HASH_BITS = 64
 _LEAST_SPLIT_BITS = 4
+_RANGE_ROWS = 8
 
 # Every task forwards a summary for each range, so small tables get few ranges and even the largest not many.
 _FEWEST_SUMMARIES, _MOST_SUMMARIES, _ROWS_PER_SUMMARY = 1 << 10, 1 << 16, 1_000
@@ -45,7 +46,7 @@ class Comparison(NamedTuple):
 
 
 def compare_tables(
-    source: DataFrame, replica: DataFrame, summaries: int | None = None, range_rows: int = 8
+    source: DataFrame, replica: DataFrame, summaries: int | None = None, range_rows: int = _RANGE_ROWS
 ) -> Comparison:
     """Pair off the equal rows of two tables with the same columns, one to one.
 
@@ -54,6 +55,33 @@ def compare_tables(
     ranges hold ``range_rows`` rows on average. A difference goes unnoticed only if hashes collide, at odds of about
     2**-96 for a range.
     """
+    rows, cleared, compared = _rows_in_doubt(source, replica, summaries, range_rows)
+    excess = F.col("excess")
+    unpaired = (
+        rows.groupBy("row")
+        .agg(F.sum("sign").alias("excess"))
+        .where(excess != 0)
+        .select("row", F.when(excess > 0, SOURCE).otherwise(REPLICA).alias("side"), F.abs(excess).alias("copies"))
+    )
+    return Comparison(unpaired, cleared, compared)
+
+
+def mismatched_keys(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct keys that only one side has, with ``outcome`` missing or surplus; nulls equal each other.
+
+    This is what :func:`plumbline.operators.reconcile.reconcile_keys` finds apart from its matches, but keys that both
+    sides hold equally often are mostly cleared without being shuffled. Each side is computed twice.
+    """
+    rows, _, _ = _rows_in_doubt(source.select(*keys), target.select(*keys), None, _RANGE_ROWS)
+    sides = rows.groupBy("row").agg(F.min("sign").alias("least"), F.max("sign").alias("greatest"))
+    outcome = F.when(F.col("least") > 0, "missing").otherwise("surplus")
+    return sides.where("least = greatest").select("row.*", outcome.alias("outcome"))
+
+
+def _rows_in_doubt(
+    source: DataFrame, replica: DataFrame, summaries: int | None, range_rows: int
+) -> tuple[DataFrame, int, int]:
+    """The signed rows of the ranges that differ, and how many rows were cleared and how many are left."""
     if sorted(source.dtypes) != sorted(replica.dtypes):
         raise ValueError(f"the tables differ in their columns: {sorted(set(source.dtypes) ^ set(replica.dtypes))}")
     reordered = replica.select(*(f"`{name.replace('`', '``')}`" for name in source.columns))
@@ -73,16 +101,7 @@ def compare_tables(
             break
         if 2 * n_doubtful < n_summarized:
             digests, n_summarized = scratch.materialize(doubtful.thin(_in_ranges(digests, bits))), n_doubtful
-
-    excess = F.col("excess")
-    unpaired = (
-        (doubtful.thin(_in_ranges(rows, bits)) if n_ranges else rows.limit(0))
-        .groupBy("row")
-        .agg(F.sum("sign").alias("excess"))
-        .where(excess != 0)
-        .select("row", F.when(excess > 0, SOURCE).otherwise(REPLICA).alias("side"), F.abs(excess).alias("copies"))
-    )
-    return Comparison(unpaired, n_rows - n_doubtful, n_doubtful)
+    return doubtful.thin(_in_ranges(rows, bits)) if n_ranges else rows.limit(0), n_rows - n_doubtful, n_doubtful
 
 
 def _signed(table: DataFrame, sign: int) -> DataFrame:

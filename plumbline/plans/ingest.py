@@ -108,7 +108,7 @@ def raw_envelope_ingest(spark: SparkSession, data_dir: str, options: Options = D
 
     Appends to ``records`` by provider and landing day, with unreadable files in quarantine, and
     returns all its envelopes. A landed file never changes, so a rerun parses only the new ones and
-    adds no second copy.
+    adds no second copy. Stored envelopes stay as they were read, even if the field names change later.
 
     Each load lists its files in ``files``. Payloads are parsed in the scan; only the typed rows are
     shuffled, so that a busy day is shared among tasks and a quiet one is not scattered over small files.

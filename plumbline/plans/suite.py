@@ -106,6 +106,7 @@ MONITORS = {
         Monitor(tracking_checks.mirror_vs_tracking_audit),
         Monitor(tracking_checks.tracking_gate),
         Monitor(tracking_checks.primary_flag_check),
+        Monitor(tracking_checks.tracking_vs_stage_records),
         Monitor(tracking_checks.stage_order_audit),
         Monitor(stage_checks.mapped_stage_check, reason="field"),
         Monitor(stage_checks.normalized_stage_check, reason="field"),

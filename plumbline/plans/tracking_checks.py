@@ -16,12 +16,15 @@ from plumbline.listings.serving import (
     project_documents,
 )
 from plumbline.listings.tracking import (
+    STORED_BY,
     audit_processing,
     audit_stage_order,
     current_tracking,
     stage_latencies,
+    stamp,
     tracking_tests,
 )
+from plumbline.operators.digests import mismatched_keys
 from plumbline.operators.summaries import (
     Limits,
     count_where,
@@ -125,6 +128,20 @@ def primary_flag_check(
     return run.report(judged.where(F.col("outcome").isNotNull()), tracked)
 
 
+def tracking_vs_stage_records(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Check that the mapper and the normalizer have stored a record of just the listings that they stamped.
+
+    A listing is missing from a ``stage`` if any of its tracking rows has the stamp but there is no record, and surplus
+    the other way round. The two tables mostly agree, so they are compared by digests. Writes ``findings`` and fails
+    on any.
+    """
+    run = Run(spark, data_dir, options, "tracking_vs_stage_records")
+    vouched_for = F.explode(all_labels({stored: stamp(stage).isNotNull() for stored, stage in STORED_BY.items()}))
+    stamped = Tally(keyed(run.table("metadata_tracking"), "property_id").select(*LISTING, vouched_for.alias("stage")))
+    records = keyed(run.table("stage_records"), "property_id").where(F.col("stage").isin(*STORED_BY))
+    return run.report(mismatched_keys(stamped.frame, records, [*LISTING, "stage"]), stamped)
+
+
 def stage_order_audit(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """List tracked listings with missing or out-of-order stamps, missing versions or stale times.
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.functions.logic import absent_or_not_in, holds
-from plumbline.functions.times import as_utc, iso_text
+from plumbline.functions.times import as_utc, in_window, iso_text
 from plumbline.operators.summaries import TOTAL
 from plumbline.operators.tally import Tally
 from plumbline.sources.pages import is_decoded, is_rejected, with_disposition

@@ -15,6 +15,8 @@ _SETTINGS = {
     # A stream that is killed while it logs its very first batch leaves a temporary file, which this
     # check takes for another query's checkpoint. Every query here has a folder of its own.
     "spark.sql.streaming.verifyCheckpointDirectoryEmptyOnStart": "false",
+    # Repeats of one change are then folded within each task, before they meet in the daily close's state.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

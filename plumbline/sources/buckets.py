@@ -43,14 +43,19 @@ class BucketedTable:
         touched = [str(row[0]) for row in changes.select(self._bucket()).distinct().collect()]
         if not touched:
             return self
-        contested = unchanged = stored = self.read(touched)
-        if self.versions.keys() & touched:
-            flagged = KeySet(changes.select(*self.keys).distinct()).flag(stored, "_changed")
-            contested, unchanged = (flagged.where(test).drop("_changed") for test in ("_changed", fails("_changed")))
+        contested, unchanged = self._split(touched, changes)
         merged = merge(contested.unionByName(changes)).withColumn("bucket", self._bucket())
         rows = merged.hint("rebalance", "bucket").unionByName(unchanged.withColumn("bucket", self._bucket()))
         version = folder_number(write_table(rows, self.path, ["bucket"]))
         return replace(self, versions={**self.versions, **dict.fromkeys(touched, version)})
 
+    def _split(self, buckets: Sequence[str], changes: DataFrame) -> list[DataFrame]:
+        """The rows of some buckets whose keys may be among the ``changes``, and the others."""
+        stored = self.read(buckets)
+        if self.versions.keys().isdisjoint(buckets):
+            return [stored.limit(0)] * 2
+        flagged = KeySet(changes.select(*self.keys).distinct()).flag(stored, "_changed")
+        return [flagged.where(test).drop("_changed") for test in ("_changed", fails("_changed"))]
+
     def _bucket(self) -> Column:
         return F.pmod(F.hash(*self.keys), F.lit(self.n_buckets))

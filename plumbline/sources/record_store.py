@@ -53,6 +53,12 @@ _FORMATS = {"open_house": OPEN_HOUSE_FORMATS, ENVELOPE: envelope_formats(gated=T
 _LAYOUT = ["disposition", "entity", "provider"]
 _BOOKKEEPING = "disposition string, entity string, edition bigint, change_day date"
 
+# What the records of every load have, whichever entities are among them.
+_COMMON_COLUMNS = """
+    file_path string, record_no int, provider string, listing_id string, modified_at timestamp, updated_at timestamp,
+    mls_update_date timestamp, reject_reason string, rejected_text string
+"""
+
 # With so many bits for each new file, a filter takes one stored file in some 70,000 for a new one.
 _BITS_PER_FILE = 32
 
@@ -139,7 +145,9 @@ class RecordStore:
         entity = F.when(is_raw_listing_file(), ENVELOPE).otherwise(F.col("entity")).alias("entity")
         listed = new.listed.select("file_path", "provider", entity, "pull_id", "page_no", "landed_at")
 
-        decoded = tagged_union({name: decoder(name, self._catalog)(new.files) for name in ENTITIES}, "entity")
+        present = listed.where(F.col("entity").isin(*ENTITIES)).select("entity").distinct().collect()
+        parts = {name: decoder(name, self._catalog)(new.files) for (name,) in present}
+        decoded = tagged_union({"none": self._loads.read("records", _COMMON_COLUMNS, names=[])} | parts, "entity")
         dated = self._with_edition(decoded, "edition", listed).withColumn("change_day", utc_day(_changed_at()))
         order = [*_LAYOUT, "change_day"]
         rows = with_disposition(dated, dated.columns).hint("rebalance", *order).sortWithinPartitions(*order)

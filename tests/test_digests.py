@@ -6,9 +6,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from plumbline.operators.digests import compare_tables
+from plumbline.operators.digests import compare_tables, mismatched_keys
+from plumbline.operators.reconcile import reconcile_keys
 from plumbline.plans.repairs import replica_row_diff
+from plumbline.plans.tracking_checks import tracking_vs_stage_records
 from tests.helpers import AT_SCALE, bag, frame, rows, settings, shuffled_rows
+from tests.world import stage_row, tracking_row
 
 
 def excess(one: Counter, other: Counter, side: str) -> Counter:
@@ -78,3 +81,24 @@ def test_the_job_sums_up_each_key_and_writes_its_unpaired_rows(world, tmp_path):
     assert rows(world.run(replica_row_diff, source=source, replica=source.repartition(3), keys=["shop"])) == bag()
     verdict = world.verdict(replica_row_diff)
     assert (verdict["passed"], verdict["cleared"], verdict["compared"]) == (True, 14, 0)
+
+
+def test_mismatched_keys_are_those_that_a_full_reconciliation_finds(spark):
+    def keys(start, end):
+        return spark.range(start, end).selectExpr("nullif(id % 3, 0) AS shop", "nullif(id, 1) AS item", "rand() AS x")
+
+    source, target = keys(0, 100_000).union(keys(0, 20)), keys(10, 100_005).union(keys(1, 2))
+    found, in_full = (each(source, target, ["shop", "item"]) for each in (mismatched_keys, reconcile_keys))
+    assert rows(found) == rows(in_full.where("outcome <> 'matched'").drop("target_rows"))
+    assert found.count() == 14 and shuffled_rows(found, "row") < 1_000
+
+
+def test_stamps_without_records_and_records_without_stamps(world):
+    world.add("metadata_tracking", *map(tracking_row, ("fine", "fine", "lost", "")))
+    world.add("metadata_tracking", tracking_row("new", normalizer_timestamp=None))
+    world.add("stage_records", *(stage_row(each, "mapped") for each in ("fine", "lost", "new", "new")))
+    world.add("stage_records", *(stage_row(each, "normalized") for each in ("fine", "new")), stage_row("x", "staging"))
+    assert rows(world.run(tracking_vs_stage_records)) == bag(
+        ("oak", "lost", "normalized", "missing"), ("oak", "new", "normalized", "surplus")
+    )
+    assert world.verdict(tracking_vs_stage_records)["checked"] == 7

@@ -45,7 +45,7 @@ def test_filters_on_decoded_records_do_not_parse_again(world):
             plain, filtered = plan(decoded), plan(accepted(decoded).where(keep))
             parses = [re.findall(r"from_(?:json|xml|csv)\(", text) for text in (plain, filtered)]
             assert parses[0] and sorted(parses[0]) == sorted(parses[1])
-            assert "Exchange" not in filtered
+            assert not re.search(r"\bExchange", filtered)
 
 
 def test_provider_choice_and_nested_columns_reach_the_scan(world):

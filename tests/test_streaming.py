@@ -1,6 +1,7 @@
 """Streams are stopped and resumed, and get late and repeated rows. All payloads are made up."""
 
 import random
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
