@@ -12,8 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from plumbline.sources.schemas import SCHEMAS
-
 
 def frame(spark: SparkSession, schema: str, data: list[tuple]) -> DataFrame:
     """A small DataFrame that needs no Python worker to read."""
@@ -52,9 +50,8 @@ def rows(result: DataFrame | pa.Table, *columns: str) -> Counter:
 def run_sql(data_dir: Path, sql: str) -> pa.Table:
     """Run a query in DuckDB over the tables in ``data_dir``."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = data_dir / f"{name}.parquet"
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in data_dir.glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 
