@@ -5,7 +5,6 @@ import random
 import re
 from collections import Counter
 
-import duckdb
 import numpy as np
 import pytest
 
@@ -14,7 +13,7 @@ from plumbline.llm.postings import index_documents
 from plumbline.llm.queries import BENCHMARK_SEARCH_SQL, benchmark_search
 from plumbline.llm.top_documents import Cursor, ScoredList, best_documents
 from plumbline.storage import Scratch
-from tests.helpers import AT_SCALE, bag, frame, rows, settings
+from tests.helpers import AT_SCALE, assert_matches_sql, bag, frame, rows, settings
 from tests.llm.corpus import ODD_TEXTS, documents, garbled, prose, with_clutter
 
 QUERIES = "query_id long, text string"
@@ -100,9 +99,4 @@ def test_nothing_is_found_without_documents_or_queries(spark, texts, queries):
 
 
 def test_the_query_matches_its_sql(spark, samples):
-    with duckdb.connect() as database:
-        for name in ("documents", "benchmark"):
-            database.read_parquet(str(samples / "sf0.01" / f"{name}.parquet")).create_view(name)
-        stated = database.sql(BENCHMARK_SEARCH_SQL).to_arrow_table()
-    found = benchmark_search(spark, str(samples / "sf0.01"))
-    assert (found.columns, rows(found)) == (stated.column_names, rows(stated))
+    assert_matches_sql(benchmark_search(spark, str(samples / "sf0.01")), samples / "sf0.01", BENCHMARK_SEARCH_SQL)
