@@ -91,13 +91,15 @@ def _rows_in_doubt(
     n_rows = n_summarized = digests.count()
     summaries = summaries or min(max(n_rows // _ROWS_PER_SUMMARY, _FEWEST_SUMMARIES), _MOST_SUMMARIES)
 
+    # Ranges are even in their distinct rows. One that stands out holds copies, which no split can part.
+    figures = [F.count("*"), F.sum("rows"), F.avg(F.least("rows", F.lit(2 * range_rows)))]
     bits, n_ranges = 0, 1
     while True:
-        bits = min(bits + max((summaries // n_ranges).bit_length() - 1, _LEAST_SPLIT_BITS), _HASH_BITS)
+        bits += max((summaries // n_ranges).bit_length() - 1, _LEAST_SPLIT_BITS)
         differing = scratch.materialize(_differing_ranges(_in_ranges(digests, bits)))
-        n_ranges, n_doubtful = differing.agg(F.count("*"), F.coalesce(F.sum("rows"), F.lit(0))).first()
+        n_ranges, n_doubtful, usual_rows = (figure or 0 for figure in differing.agg(*figures).first())
         doubtful = KeySet(differing.select("range"))
-        if n_doubtful <= range_rows * n_ranges or bits == _HASH_BITS:
+        if usual_rows <= range_rows or n_rows < 1 << bits:
             break
         if 2 * n_doubtful < n_summarized:
             digests, n_summarized = scratch.materialize(doubtful.thin(_in_ranges(digests, bits))), n_doubtful

@@ -56,6 +56,13 @@ def test_only_the_rows_of_differing_ranges_are_shuffled_even_under_a_hot_key(spa
         assert rows(comparison.unpaired, "row.id") == bag(*((number,) for number in range(7, 300_000, 10_000)))
 
 
+def test_a_row_with_very_many_copies_does_not_prolong_the_search(spark, written):
+    source = spark.range(90_000).select(F.greatest("id", F.lit(30_000)).alias("key"))
+    comparison = compare_tables(source, source.union(source.limit(2)))
+    assert rows(comparison.unpaired) == bag(((30_000,), "replica", 2))
+    assert sum("rows" in each.columns for each in written) == 2
+
+
 def test_tables_with_other_columns_are_refused(spark):
     with pytest.raises(ValueError, match="differ in their columns"):
         compare_tables(spark.range(1), spark.range(1).selectExpr("int(id) AS id"))
