@@ -82,24 +82,26 @@ def profile_paths(records: DataFrame, members: Column, by: Sequence[str], seen_a
     span their times. ``type_drift`` tells whether the path has several types other than null in its group. The
     records whose members are null, being unreadable, are counted in a row without a path.
     """
-
-    def sighting(node: Column) -> Column:
-        return F.struct(node.path.alias("path"), json_type(node.value).alias("json_type"))
-
-    def with_repeats_marked(ordered: Column) -> Column:
-        return F.transform(ordered, lambda each, index: each.withField("repeat", each == F.get(ordered, index - 1)))
-
-    sightings = with_value(F.sort_array(F.transform(_nodes(F.col("_members")), sighting)), with_repeats_marked)
-    types = F.count_if(F.col("json_type") != "null").over(Window.partitionBy(*by, "path"))
-    return (
+    sightings = F.transform(_nodes(F.col("_members")), lambda node: F.concat(json_type(node.value), node.path))
+    every, distinct, position = F.col("_every"), F.col("_distinct"), F.col("_position")
+    # A record lists its distinct sightings and then all of them, unless these are the same.
+    head = F.when(F.size(distinct) < F.size(every), distinct).otherwise(F.array())
+    counts = (
         records.select(*by, seen_at.alias("_seen_at"), computed_once(members).alias("_members"))
-        .select(*by, "_seen_at", F.inline(F.coalesce(sightings, F.array(F.lit(None)))))
-        .groupBy(*by, "path", "json_type")
+        .select(*by, "_seen_at", computed_once(F.coalesce(sightings, F.array(F.lit(None)))).alias("_every"))
+        .withColumn("_distinct", F.array_distinct(every))
+        .withColumns({"_listed": F.concat(head, every), "_n_distinct": F.size(distinct), "_n_head": F.size(head)})
+        .select("*", F.posexplode("_listed").alias("_position", "_sighting"))
+        .groupBy(*by, "_sighting")
         .agg(
-            F.count("*").alias("occurrences"),
-            (F.count("*") - F.count_if("repeat")).alias("records"),
+            F.count_if(position >= F.col("_n_head")).alias("occurrences"),
+            F.count_if(position < F.col("_n_distinct")).alias("records"),
             F.min("_seen_at").alias("first_seen"),
             F.max("_seen_at").alias("last_seen"),
         )
-        .withColumn("type_drift", types > 1)
     )
+    kind = F.substring_index("_sighting", "$", 1)
+    path = F.substr("_sighting", F.length(kind) + 1)
+    types = F.count_if(F.col("json_type") != "null").over(Window.partitionBy(*by, "path"))
+    profile = counts.select(*by, path.alias("path"), kind.alias("json_type"), *counts.columns[len(by) + 1 :])
+    return profile.withColumn("type_drift", types > 1)
