@@ -59,6 +59,19 @@ def json_type(value: Column) -> Column:
     return first_label(tests, "number")
 
 
+def nesting_depth(members: Column) -> Column:
+    """How many containers lie within each other, at most, among an object's members."""
+
+    def step(before: Column, bracket: Column) -> Column:
+        depth = before["depth"] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.struct(depth.alias("depth"), F.greatest(depth, before["deepest"]).alias("deepest"))
+
+    containers = F.filter(F.map_values(members), lambda value: value.startswith("{") | value.startswith("["))
+    brackets = F.regexp_replace(F.concat_ws("", containers), rf'(?:"{_STRING_REST}|[^"\[\]{{}}]++)++', "")
+    outside = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("deepest"))
+    return F.aggregate(F.regexp_extract_all(brackets, F.lit("."), 0), outside, step)["deepest"]
+
+
 def members_of(value: Column) -> Column:
     """An object's map from names to values, the last of equal names counting; null for any other value."""
     return F.when(value.startswith("{"), with_value(F.from_json(value, _MEMBERS, STRICT_JSON), _distinct))

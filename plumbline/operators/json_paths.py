@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumbline.functions.json_values import elements_of, json_type, members_of, read_members, string_of
+from plumbline.functions.json_values import elements_of, json_type, members_of, nesting_depth, read_members, string_of
 from plumbline.functions.logic import ColumnOrName, any_of, with_value
 from plumbline.functions.parsing import computed_once
 
@@ -32,20 +32,18 @@ def _children(node: Column) -> Column:
 def _nodes(members: Column, toward: Sequence[str] | None = None) -> Column:
     """The ``path`` and ``value`` of everything in a record, or of what lies on the way ``toward`` some paths.
 
-    Each step opens the containers of one level. A record has no more levels than opening brackets.
+    Each step opens the containers of one level. Spark copies all levels at every step, so there is no spare one.
     """
 
     def leads_on(node: Column) -> Column:
         return F.lit(True) if toward is None else any_of(F.lit(path).startswith(node.path) for path in toward)
 
     def descend(levels: Column, _: Column) -> Column:
-        deepest = F.element_at(levels, -1)
-        below = F.flatten(F.transform(F.filter(deepest, leads_on), _children))
-        return F.when(F.size(deepest) == 0, levels).otherwise(F.concat(levels, F.array(below)))
+        below = F.flatten(F.transform(F.filter(F.element_at(levels, -1), leads_on), _children))
+        return F.concat(levels, F.array(below))
 
-    brackets = F.regexp_count(F.concat_ws("", F.map_values(members)), F.lit(r"[\[{]"))
     top = F.array(_member_nodes(F.lit("$"), members)).cast(f"array<{_NODES}>")
-    return F.flatten(F.aggregate(F.array_repeat(F.lit(0), brackets), top, descend))
+    return F.flatten(F.aggregate(F.array_repeat(F.lit(0), nesting_depth(members)), top, descend))
 
 
 def extract_paths(records: DataFrame, json_text: ColumnOrName, paths: Sequence[str]) -> DataFrame:
@@ -89,7 +87,7 @@ def profile_paths(records: DataFrame, members: Column, by: Sequence[str], seen_a
     counts = (
         records.select(*by, seen_at.alias("_seen_at"), computed_once(members).alias("_members"))
         .select(*by, "_seen_at", computed_once(F.coalesce(sightings, F.array(F.lit(None)))).alias("_every"))
-        .withColumn("_distinct", F.array_distinct(every))
+        .withColumn("_distinct", computed_once(F.array_distinct(every)))
         .withColumns({"_listed": F.concat(head, every), "_n_distinct": F.size(distinct), "_n_head": F.size(head)})
         .select("*", F.posexplode("_listed").alias("_position", "_sighting"))
         .groupBy(*by, "_sighting")

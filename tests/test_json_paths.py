@@ -50,6 +50,15 @@ def test_any_column_is_profiled_as_a_recursive_walk_would(world):
     assert (verdict["unreadable"], verdict["drifting_paths"]) == (len(unreadable), sum(n > 1 for n in types.values()))
 
 
+def test_a_record_with_very_many_containers_or_brackets_in_its_strings_is_walked_whole(world):
+    record = {"Note": "[{" * 50_000, "Media": [{"Caption": "]}]}", "Sizes": [1.5]}] * 30_000}
+    table = frame(world.spark, "json string", [(json.dumps(record),)])
+    assert rows(world.run(json_path_drift, table=table), "path", "occurrences", "records") == bag(
+        *((path, 1, 1) for path in ("$.Note", "$.Media")),
+        *((f"$.Media[]{rest}", 30_000, 1) for rest in ("", ".Caption", ".Sizes", ".Sizes[]")),
+    )
+
+
 def test_drift_is_judged_within_a_source_and_provider(world):
     world.add(
         "fact_listings",
