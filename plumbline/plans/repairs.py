@@ -107,7 +107,7 @@ def serving_repair_feed(
     Very many inserts or deletes more likely mean a broken input than a broken store, so a provider's feed is
     ``released`` only with at most ``max_count`` of each. Writes all ``actions`` by provider, each provider's counts
     and verdict as ``summary``, and last the feed to apply, ``released``, which holds no provider over the limit. A
-    rerun replaces the feeds of its providers. The run fails if any feed is held back.
+    rerun replaces the feeds of its providers. The run fails if any feed is held back, or if both stores are empty.
     """
     run = Run(spark, data_dir, options, "serving_repair_feed")
     documents = run.table("serving_listings")
@@ -121,6 +121,6 @@ def serving_repair_feed(
     verdicts = summary.select("provider", "released")
     judged = lookup(actions, verdicts, ["provider"], spread_by=["listing_id", "document_id"])
     run.replace_chosen(run.path("released"), judged.where("released").drop("released"), by=["provider"])
-    held_back = summary.where(~F.col("released")).count()
-    run.record_verdict(held_back == 0, **{kind: written.counts[kind] for kind in kinds}, held_back=held_back)
+    totals = {kind: F.lit(written.counts[kind]) for kind in kinds}
+    run.conclude(summary, F.bool_and("released"), **totals, held_back=F.count_if(~F.col("released")))
     return judged

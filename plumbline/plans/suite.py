@@ -147,7 +147,8 @@ def monitor_suite_run(
 
     ``findings`` and ``verdicts`` gather all runs in one shape, by run and monitor; each monitor's
     own tables are under ``details``. ``run_id`` defaults to the as-of time and the providers. With an output
-    folder or a record store, ``load_first`` brings the store up to date, so that the monitors parse no file.
+    folder or a record store, ``load_first`` brings the store up to date, so that the monitors parse no file. A store
+    has one writer at a time, so turn that off for suites that run side by side.
 
     A monitor's verdict is stored last and marks it as finished, so calling again with the same run
     id does only what is left. A monitor that crashes does not hold up the others; its error is

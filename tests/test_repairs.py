@@ -88,6 +88,7 @@ def test_a_feed_over_the_limit_is_held_back_and_a_rerun_replaces_only_its_provid
     def crash(*_, **__):
         raise OSError("made-up outage")
 
+    assert world.run(serving_repair_feed).isEmpty() and not world.verdict(serving_repair_feed)["passed"]
     world.add("fact_listings", fact("1"), fact("2"), fact("3", provider="elm"))
     assert rows(world.run(serving_repair_feed, max_count=1), "released") == bag((False,), (False,), (True,))
     assert rows(world.output(serving_repair_feed, "summary")) == bag(("oak", 2, 0, 0, False), ("elm", 1, 0, 0, True))
