@@ -63,8 +63,8 @@ class _Miner:
         found = []
         for strip, scores in _score_strips(anchors, rows):
             scores[anchor_labels[strip, None] == row_labels] = _RULED_OUT
-            pairs = np.arange(offsets[strip[0]], offsets[strip[-1] + 1])
-            by_pair = scores[owners[pairs] - strip[0]]
+            pairs = np.flatnonzero(np.isin(owners, strip))
+            by_pair = scores[strip.searchsorted(owners[pairs])]
             by_pair[by_pair > highest[pairs, None]] = _RULED_OUT
             found += _best(by_pair, pairs, self.negatives)
         triples = np.hstack(found)
@@ -86,23 +86,26 @@ def _common_codes(one: pa.ChunkedArray, other: pa.ChunkedArray) -> list[np.ndarr
     return np.split(codes, [len(one)])
 
 
-def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    """One vector to a row, the shorter ones continued with zeros."""
-    values, offsets = list_parts(vectors.combine_chunks())
-    lengths = np.diff(offsets)
-    matrix = np.zeros((len(lengths), lengths.max()), values.dtype)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
-    return matrix
+def _by_length(vectors: pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The positions and the matrix of the vectors of each length, so that none has to be padded to the longest."""
+    whole = vectors.combine_chunks()
+    lengths = whole.value_lengths().to_numpy()
+    for length in np.unique(lengths):
+        positions = np.flatnonzero(lengths == length)
+        yield positions, whole.take(positions).flatten().to_numpy().reshape(len(positions), length)
 
 
 def _score_strips(anchors: pa.Table, rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """A few anchors at a time, by position, with their scores against all rows."""
-    left, right = _matrix(anchors["vector"]), _matrix(rows["vector"])
-    shared = min(left.shape[1], right.shape[1])
-    packed = PackedCandidates(right[:, :shared], greatest_length(left))
-    step = max(_SCORES_AT_ONCE // len(right), 1)
-    for strip in np.split(np.arange(len(left)), range(step, len(left), step)):
-        yield strip, packed.scores(left[strip, :shared])
+    """A few anchors at a time, by ascending position, with their scores against all rows."""
+    groups, step = list(_by_length(rows["vector"])), max(_SCORES_AT_ONCE // rows.num_rows, 1)
+    for positions, left in _by_length(anchors["vector"]):
+        packed = [PackedCandidates(right[:, : left.shape[1]], greatest_length(left)) for _, right in groups]
+        for first in range(0, len(left), step):
+            strip = left[first : first + step]
+            scores = np.empty((len(strip), rows.num_rows), np.int64)
+            for (columns, right), candidates in zip(groups, packed, strict=True):
+                scores[:, columns] = candidates.scores(strip[:, : right.shape[1]])
+            yield positions[first : first + step], scores
 
 
 def _best(scores: np.ndarray, names: np.ndarray, count: int) -> Iterator[np.ndarray]:

@@ -76,6 +76,13 @@ def test_odd_rows(spark):
     assert (0, 1, 1, 4, 65_536, 39_168) in rows(mined)
 
 
+def test_a_few_very_long_vectors_among_many_short_ones(spark):
+    chance = np.random.default_rng(2)
+    data = [(vec_id, chance.random(4 if vec_id > 1 else 300_000).tolist(), vec_id % 2) for vec_id in range(20_000)]
+    mined = mine_hard_negatives(frame(spark, VECTORS, data), F.col("vec_id") < 4)
+    assert rows(mined) == brute_force(data, range(4)) != bag()
+
+
 def test_ids_and_labels_may_be_text(spark):
     data = [("query", [1.0], "cats"), ("answer", [1.0], "cats"), ("b", [0.75], "dogs"), ("a", [0.75], "")]
     vectors = frame(spark, "key string, v array<float>, topic string", data)
