@@ -7,6 +7,8 @@ Spark's variant type would do, but it refuses an object with a repeated name unl
 otherwise, and it forgets the order of names, which decides between them once their case is folded.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,11 @@ from plumbline.functions.records import last_per_name
 _MARK = "'"
 _MEMBERS = "map<string, string>"
 
+NODES = "array<struct<path: string, value: string>>"
+
+# The digits before and after the point that a number is read exactly with.
+WHOLE_DIGITS, DECIMALS = 20, 18
+
 # From the end of the last match: everything up to the opening quote of a string that is no name, then its rest.
 _STRING_REST = r'(?:[^"\\]++|\\.)*+"'
 _NEXT_STRING = rf'\G((?:[^"]++|"{_STRING_REST}\s*+:)*+")({_STRING_REST})'
@@ -90,3 +97,56 @@ def string_of(value: Column) -> Column:
 def number_of(value: Column) -> Column:
     """A number as a double; null for any other value, a quoted number too."""
     return F.when(json_type(value) == "number", value.cast("double"))
+
+
+def decimal_of(value: Column) -> Column:
+    """A number as a decimal; null if it is too large or too fine for that, and for any other value."""
+    decimal = value.try_cast(f"decimal({WHOLE_DIGITS + DECIMALS}, {DECIMALS})")
+    size = F.abs(number_of(value))
+    held = F.when(decimal.cast("double") == number_of(value), decimal)
+    return F.when(size == 0, 0).when(size.between(10.0**-DECIMALS, 10.0**WHOLE_DIGITS), held)
+
+
+def string_value(text: Column) -> Column:
+    """The value that is this string."""
+    return F.concat(F.lit(_MARK), text)
+
+
+def node_at(path: Column, value: Column) -> Column:
+    """One of :data:`NODES`."""
+    return F.struct(path.alias("path"), value.alias("value"))
+
+
+def with_descendants(nodes: Column, depth: Column, below: Callable[[Column], Column]) -> Column:
+    """Some nodes and ``depth`` levels under them, each of which ``below`` makes from the one before.
+
+    Spark copies all levels at every step, so the depth should be no greater than it has to be.
+    """
+
+    def descend(levels: Column, _: Column) -> Column:
+        return F.concat(levels, F.array(below(F.element_at(levels, -1))))
+
+    return F.flatten(F.aggregate(F.array_repeat(F.lit(0), depth), F.array(nodes).cast(f"array<{NODES}>"), descend))
+
+
+def canonical(value: Column) -> Column:
+    """A text that equal values share at any depth, whatever their order of names and spelling of numbers."""
+
+    def children(parent: Column) -> Column:
+        def child(name: Column, part: Column) -> Column:
+            return node_at(F.concat_ws("/", parent.path, F.length(name).cast("string"), name), part)
+
+        members = F.transform(F.map_entries(members_of(parent.value)), lambda entry: child(entry.key, entry.value))
+        elements = F.transform(elements_of(parent.value), lambda element, index: child(index.cast("string"), element))
+        return F.coalesce(members, elements, F.array().cast(NODES))
+
+    def spelled(node: Column) -> Column:
+        # Adding zero drops the sign of -0.0, and the decimal parts long ids that are the same double.
+        readings = (number_of(node.value) + 0.0).cast("string"), decimal_of(node.value).cast("string")
+        kind = json_type(node.value)
+        plain = F.when(kind == "number", F.concat_ws(" ", *readings)).when(kind.isin("object", "array"), kind)
+        return node_at(node.path, plain.otherwise(node.value))
+
+    top, depth = F.array(node_at(F.lit(""), value)), nesting_depth(F.create_map(F.lit(""), value))
+    nodes = with_descendants(top, depth, lambda level: F.flatten(F.transform(level, children)))
+    return F.to_json(F.sort_array(F.transform(nodes, spelled)))

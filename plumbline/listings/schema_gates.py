@@ -7,11 +7,13 @@ own. Any of them may refer to other files in the folder. The standard gates lie
 import json
 import posixpath
 from collections import defaultdict
+from functools import partial
 from importlib.resources import files
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from plumbline.functions.string_formats import is_pattern
 from plumbline.operators.json_schema import Schema
 from plumbline.sources.envelopes import GATES
 from plumbline.sources.schema_files import SchemaFiles
@@ -28,8 +30,8 @@ def read_gates(spark: SparkSession, folder: str | None = None) -> dict[str, list
 
     Providers whose own files come to the same rules share one schema, which keeps the query plan small.
     """
-    schemas = SchemaFiles(_standard_text if folder is None else lambda name: read_text(spark, join_path(folder, name)))
-    gates = {}
+    read = _standard_text if folder is None else lambda name: read_text(spark, join_path(folder, name))
+    schemas, gates = SchemaFiles(read, partial(is_pattern, spark)), {}
     for gate in GATES:
         own_files = matching_paths(spark, join_path(literal_pattern(folder), "*", f"{gate}.json")) if folder else []
         owners = defaultdict(list)

@@ -9,41 +9,40 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumbline.functions.json_values import elements_of, json_type, members_of, nesting_depth, read_members, string_of
+from plumbline.functions.json_values import (
+    NODES,
+    elements_of,
+    json_type,
+    members_of,
+    nesting_depth,
+    node_at,
+    read_members,
+    string_of,
+    with_descendants,
+)
 from plumbline.functions.logic import ColumnOrName, any_of, with_value
 from plumbline.functions.parsing import computed_once
 
-_NODES = "array<struct<path: string, value: string>>"
-
-
-def _node(path: Column, value: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"))
-
 
 def _member_nodes(path: Column, members: Column) -> Column:
-    return F.transform(F.map_entries(members), lambda entry: _node(F.concat_ws(".", path, entry.key), entry.value))
+    return F.transform(F.map_entries(members), lambda entry: node_at(F.concat_ws(".", path, entry.key), entry.value))
 
 
 def _children(node: Column) -> Column:
-    elements = F.transform(elements_of(node.value), lambda value: _node(F.concat(node.path, F.lit("[]")), value))
-    return F.coalesce(_member_nodes(node.path, members_of(node.value)), elements, F.array().cast(_NODES))
+    elements = F.transform(elements_of(node.value), lambda value: node_at(F.concat(node.path, F.lit("[]")), value))
+    return F.coalesce(_member_nodes(node.path, members_of(node.value)), elements, F.array().cast(NODES))
 
 
 def _nodes(members: Column, toward: Sequence[str] | None = None) -> Column:
-    """The ``path`` and ``value`` of everything in a record, or of what lies on the way ``toward`` some paths.
-
-    Each step opens the containers of one level. Spark copies all levels at every step, so there is no spare one.
-    """
+    """The ``path`` and ``value`` of everything in a record, or of what lies on the way ``toward`` some paths."""
 
     def leads_on(node: Column) -> Column:
         return F.lit(True) if toward is None else any_of(F.lit(path).startswith(node.path) for path in toward)
 
-    def descend(levels: Column, _: Column) -> Column:
-        below = F.flatten(F.transform(F.filter(F.element_at(levels, -1), leads_on), _children))
-        return F.concat(levels, F.array(below))
+    def below(level: Column) -> Column:
+        return F.flatten(F.transform(F.filter(level, leads_on), _children))
 
-    top = F.array(_member_nodes(F.lit("$"), members)).cast(f"array<{_NODES}>")
-    return F.flatten(F.aggregate(F.array_repeat(F.lit(0), nesting_depth(members)), top, descend))
+    return with_descendants(_member_nodes(F.lit("$"), members), nesting_depth(members), below)
 
 
 def extract_paths(records: DataFrame, json_text: ColumnOrName, paths: Sequence[str]) -> DataFrame:

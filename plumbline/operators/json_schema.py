@@ -2,18 +2,30 @@
 
 Paths are JSON pointers such as ``/parking/Spaces`` or ``/heating/0``; the record itself has the empty path.
 As in the standard, a rule for one type of value says nothing about the others. Patterns are Java's
-regular expressions, and numbers are compared as doubles.
+regular expressions. Numbers are compared as doubles, but divided as decimals, so 19.99 is a multiple of 0.01.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import partial
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.json_values import elements_of, json_type, members_of, number_of, string_of
+from plumbline.functions.json_values import (
+    canonical,
+    decimal_of,
+    elements_of,
+    json_type,
+    members_of,
+    number_of,
+    string_of,
+    string_value,
+)
 from plumbline.functions.logic import all_of, any_of, fails, first_label, holds, with_value
 from plumbline.functions.parsing import computed_once
+from plumbline.functions.string_formats import has_format, has_match
 
 # Rules by keyword, without references; or true or false, which every value or none meets.
 Schema = Mapping[str, Any] | bool
@@ -22,6 +34,8 @@ JSON_TYPES = ("null", "boolean", "object", "array", "number", "integer", "string
 UNREADABLE = "unreadable"
 
 _BREACHES = "array<struct<path: string, keyword: string>>"
+_MEMBER_KEYWORDS = {"properties", "patternProperties", "additionalProperties"}
+_NAME_KEYWORDS = {"required", "dependencies", "propertyNames"}
 
 
 class _Place:
@@ -49,12 +63,32 @@ def _is_among(place: _Place, options: Sequence[Any]) -> Column:
     def of_type(*kinds: type) -> list[Any]:
         return [option for option in options if type(option) in kinds]
 
-    return holds(
+    is_scalar_option = holds(
         string_of(place.value).isin(of_type(str))
         | number_of(place.value).isin([float(number) for number in of_type(int, float)])
         | place.value.isin([str(truth).lower() for truth in of_type(bool)])
         | (place.value.isNull() & F.lit(None in options))
     )
+    return any_of([is_scalar_option, *(_meets(place, _only(container)) for container in of_type(list, dict))])
+
+
+def _only(container: list | dict) -> Schema:
+    """The schema that nothing but this array or object meets."""
+    if isinstance(container, list):
+        elements = [{"const": element} for element in container]
+        return {"type": "array", "items": elements, "minItems": len(container), "maxItems": len(container)}
+    members = {name: {"const": member} for name, member in container.items()}
+    return {"type": "object", "properties": members, "required": list(container), "maxProperties": len(container)}
+
+
+def _is_multiple(place: _Place, step: float) -> Column:
+    in_decimals = decimal_of(place.value) % decimal_of(F.lit(str(step))) == 0
+    return F.coalesce(in_decimals, number_of(place.value) % float(step) == 0)
+
+
+def _has_unique_elements(place: _Place) -> Column:
+    spellings = F.transform(elements_of(place.value), canonical)
+    return with_value(spellings, lambda each: F.array_size(F.array_distinct(each)) == F.array_size(each))
 
 
 def _meets(place: _Place, schema: Schema) -> Column:
@@ -74,11 +108,14 @@ _TESTS: dict[str, Callable[[_Place, Any], Column]] = {
     "maximum": lambda place, bound: number_of(place.value) <= float(bound),
     "exclusiveMinimum": lambda place, bound: number_of(place.value) > float(bound),
     "exclusiveMaximum": lambda place, bound: number_of(place.value) < float(bound),
+    "multipleOf": _is_multiple,
     "minLength": lambda place, bound: F.length(string_of(place.value)) >= bound,
     "maxLength": lambda place, bound: F.length(string_of(place.value)) <= bound,
-    "pattern": lambda place, pattern: string_of(place.value).rlike(pattern),
+    "pattern": lambda place, pattern: has_match(string_of(place.value), pattern),
+    "format": lambda place, name: has_format(string_of(place.value), name),
     "minItems": lambda place, bound: F.array_size(elements_of(place.value)) >= bound,
     "maxItems": lambda place, bound: F.array_size(elements_of(place.value)) <= bound,
+    "uniqueItems": lambda place, demanded: _has_unique_elements(place) if demanded else F.lit(True),
     "contains": _contains,
     "minProperties": lambda place, bound: F.array_size(F.map_keys(place.members)) >= bound,
     "maxProperties": lambda place, bound: F.array_size(F.map_keys(place.members)) <= bound,
@@ -96,7 +133,7 @@ def _breach(path: Column, keyword: str) -> Column:
     return F.array(F.struct(path.alias("path"), F.lit(keyword).alias("keyword")))
 
 
-def _joined(lists: Iterator[Column]) -> Column:
+def _joined(lists: Iterable[Column]) -> Column:
     """Lists of breaches as one; those that are null hold none."""
     return F.concat(_none(), *(F.coalesce(each, _none()) for each in lists))
 
@@ -109,8 +146,9 @@ def _breaches(place: _Place, schema: Schema, demanded_by: str = "not") -> Column
 
 
 def _breaches_by_keyword(place: _Place, schema: Mapping[str, Any]) -> Iterator[Column]:
-    def in_element(element: Column, index: Column) -> Column:
-        return _breaches(_Place(element, place.below(index.cast("string"))), schema["items"], "items")
+    def in_object(members: Column) -> Column:
+        parsed = _Place(place.value, place.path, members)
+        return _joined(chain(_name_breaches(parsed, schema), _member_breaches(parsed, schema)))
 
     for keyword, operand in schema.items():
         if keyword in _TESTS:
@@ -121,26 +159,68 @@ def _breaches_by_keyword(place: _Place, schema: Mapping[str, Any]) -> Iterator[C
         then, otherwise = (_breaches(place, schema.get(branch, True), branch) for branch in ("then", "else"))
         yield F.when(_meets(place, schema["if"]), then).otherwise(otherwise)
     if "items" in schema:
-        yield F.flatten(F.transform(elements_of(place.value), in_element))
-    if schema.keys() & {"required", "properties", "additionalProperties"}:
-        yield with_value(place.members, lambda members: _joined(_member_breaches(place, members, schema)))
+        yield _element_breaches(place, schema)
+    if schema.keys() & (_NAME_KEYWORDS | _MEMBER_KEYWORDS):
+        yield with_value(place.members, in_object)
+
+
+def _element_breaches(place: _Place, schema: Mapping[str, Any]) -> Column:
+    """A list of ``items`` goes by position and leaves the rest to ``additionalItems``; one schema is for all."""
+    leading, rest = (schema["items"], "additionalItems") if isinstance(schema["items"], list) else ([], "items")
+
+    def in_element(value: Column, index: Column) -> Column:
+        element = _Place(value, place.below(index.cast("string")))
+        found = F.when(index >= len(leading), _breaches(element, schema.get(rest, True), rest))
+        for position, rules in enumerate(leading):
+            found = found.when(index == position, _breaches(element, rules, "items"))
+        return found
+
+    return F.flatten(F.transform(elements_of(place.value), in_element))
+
+
+def _name_breaches(place: _Place, schema: Mapping[str, Any]) -> Iterator[Column]:
+    """The breaches that follow from which names an object has, and which it lacks."""
+
+    def absent(names: Sequence[str], keyword: str) -> Iterator[Column]:
+        for name in names:
+            yield F.when(~F.map_contains_key(place.members, name), _breach(place.below(F.lit(name)), keyword))
+
+    def is_misnamed(name: Column) -> Column:
+        return ~_meets(_Place(string_value(name), place.path), schema["propertyNames"])
+
+    yield from absent(schema.get("required", ()), "required")
+    for name, needs in schema.get("dependencies", {}).items():
+        unmet = absent(needs, "dependencies") if isinstance(needs, list) else [_breaches(place, needs, "dependencies")]
+        yield F.when(F.map_contains_key(place.members, name), _joined(unmet))
+    if "propertyNames" in schema:
+        misnamed = F.filter(F.map_keys(place.members), is_misnamed)
+        yield F.flatten(F.transform(misnamed, lambda name: _breach(place.below(name), "propertyNames")))
+
+
+def _member_breaches(place: _Place, schema: Mapping[str, Any]) -> Iterator[Column]:
+    """The breaches in an object's values. A member is additional if neither its name nor a pattern declares it."""
+    declared, patterns = schema.get("properties", {}), schema.get("patternProperties", {})
+
+    def in_declared(name: Column, rules: Schema) -> Column:
+        path, value = place.below(name), F.try_element_at(place.members, name)
+        return with_value(value, lambda member: _breaches(_Place(member, path), rules, "properties"))
 
+    def in_each(is_meant: Callable[[Column], Column], rules: Schema, keyword: str) -> Column:
+        def in_entry(entry: Column) -> Column:
+            return _breaches(_Place(entry.value, place.below(entry.key)), rules, keyword)
 
-def _member_breaches(place: _Place, members: Column, schema: Mapping[str, Any]) -> Iterator[Column]:
-    def in_member(name: Column, rules: Schema, keyword: str) -> Column:
-        path = place.below(name)
-        return with_value(F.try_element_at(members, name), lambda value: _breaches(_Place(value, path), rules, keyword))
+        meant = F.filter(F.map_entries(place.members), lambda entry: is_meant(entry.key))
+        return F.flatten(F.transform(meant, in_entry))
 
-    def in_other(name: Column) -> Column:
-        return in_member(name, schema["additionalProperties"], "additionalProperties")
+    def is_additional(name: Column) -> Column:
+        return ~any_of([name.isin(list(declared)), *(has_match(name, pattern) for pattern in patterns)])
 
-    declared = schema.get("properties", {})
-    for name in schema.get("required", ()):
-        yield F.when(~F.map_contains_key(members, name), _breach(place.below(F.lit(name)), "required"))
     for name, rules in declared.items():
-        yield F.when(F.map_contains_key(members, name), in_member(F.lit(name), rules, "properties"))
+        yield F.when(F.map_contains_key(place.members, name), in_declared(F.lit(name), rules))
+    for pattern, rules in patterns.items():
+        yield in_each(partial(has_match, pattern=pattern), rules, "patternProperties")
     if "additionalProperties" in schema:
-        yield F.flatten(F.transform(F.filter(F.map_keys(members), lambda name: ~name.isin(list(declared))), in_other))
+        yield in_each(is_additional, schema["additionalProperties"], "additionalProperties")
 
 
 def validate_schemas(

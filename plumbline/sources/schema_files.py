@@ -7,27 +7,27 @@ A gate that silently skipped a rule would let bad records through. Whatever
 import json
 import posixpath
 from collections.abc import Callable
-from functools import cache
+from functools import cache, partial
 from typing import Any
 from urllib.parse import unquote
 
+from plumbline.functions.json_values import DECIMALS, WHOLE_DIGITS
+from plumbline.functions.string_formats import FORMATS
 from plumbline.operators.json_schema import JSON_TYPES, Schema
 
-_ANNOTATIONS = {"$comment", "$defs", "default", "definitions", "description", "examples", "readOnly", "title"}
+_DEFINITIONS = {"$defs", "definitions"}
+_ANNOTATIONS = {*_DEFINITIONS, "$comment", "default", "description", "examples", "readOnly", "title", "writeOnly"}
 _FILE_ANNOTATIONS = {"$id", "$schema"}
 
-_ONE_SCHEMA = {"additionalProperties", "contains", "else", "if", "items", "not", "then"}
-_SCHEMA_LISTS = {"allOf", "anyOf", "oneOf"}
+_ONE_SCHEMA = {"additionalItems", "additionalProperties", "contains", "else", "if", "not", "propertyNames", "then"}
+_SCHEMA_LISTS = {"allOf", "anyOf", "items", "oneOf"}
+_SCHEMA_MAPS = {"patternProperties", "properties"}
 
 
 class SchemaError(ValueError):
     """A schema has a reference that leads nowhere, or a rule that cannot be checked."""
 
 
-def _is_scalar(operand: Any) -> bool:
-    return not isinstance(operand, dict | list)
-
-
 def _is_list_of(test: Callable[[Any], bool]) -> Callable[[Any], bool]:
     return lambda operand: isinstance(operand, list) and all(map(test, operand))
 
@@ -36,13 +36,22 @@ def _is_a(*kinds: type) -> Callable[[Any], bool]:
     return lambda operand: type(operand) in kinds
 
 
+def _is_step(operand: Any) -> bool:
+    return type(operand) in (int, float) and 0 < operand < 10**WHOLE_DIGITS and round(operand, DECIMALS) == operand
+
+
+_is_names = _is_list_of(_is_a(str))
+
 # The other keywords that can be checked, each with a test of its operand.
 _OPERANDS = {
     "type": lambda operand: operand in JSON_TYPES or (operand and _is_list_of(JSON_TYPES.__contains__)(operand)),
-    "enum": _is_list_of(_is_scalar),
-    "const": _is_scalar,
+    "enum": _is_a(list),
+    "const": lambda operand: True,
+    "multipleOf": _is_step,
     "pattern": _is_a(str),
-    "required": _is_list_of(_is_a(str)),
+    "format": lambda operand: isinstance(operand, str) and operand in FORMATS,
+    "uniqueItems": _is_a(bool),
+    "required": _is_names,
     **dict.fromkeys(["minimum", "maximum", "exclusiveMinimum", "exclusiveMaximum"], _is_a(int, float)),
     **dict.fromkeys(["minLength", "maxLength", "minItems", "maxItems", "minProperties", "maxProperties"], _is_a(int)),
 }
@@ -52,10 +61,11 @@ class SchemaFiles:
     """Schemas in files that ``read`` gives by their relative names; it gives None for one that does not exist.
 
     A reference names a file relative to its own, a JSON pointer, or both, like ``common.json#/definitions/zip``.
+    ``is_pattern`` tells the regular expressions that can be run.
     """
 
-    def __init__(self, read: Callable[[str], str | None]) -> None:
-        self._read = cache(read)
+    def __init__(self, read: Callable[[str], str | None], is_pattern: Callable[[str], bool] = lambda _: True) -> None:
+        self._read, self._is_pattern = cache(read), is_pattern
 
     def has(self, name: str) -> bool:
         """Whether a file exists."""
@@ -71,7 +81,10 @@ class SchemaFiles:
             raise SchemaError(f"{place} refers to itself, and only schemas of finite depth can be checked")
         if not self.has(file) or pointer[:1] not in ("", "/"):
             raise SchemaError(f"cannot resolve {place}")
-        node = json.loads(self._read(file))
+        try:
+            node = json.loads(self._read(file))
+        except json.JSONDecodeError as error:
+            raise SchemaError(f"{file} is not JSON: {error}") from None
         try:
             for step in pointer.split("/")[1:]:
                 node = node[int(step) if isinstance(node, list) else step.replace("~1", "/").replace("~0", "~")]
@@ -91,13 +104,27 @@ class SchemaFiles:
             name, _, pointer = map(unquote, rules["$ref"].partition("#"))
             target = posixpath.normpath(posixpath.join(posixpath.dirname(file), name)) if name else file
             return self._follow(target, pointer, trail)
-        for keyword, operand in rules.items():
-            if keyword in _ONE_SCHEMA:
-                rules[keyword] = self._resolved(operand, file, trail)
-            elif keyword in _SCHEMA_LISTS and isinstance(operand, list) and operand:
-                rules[keyword] = [self._resolved(branch, file, trail) for branch in operand]
-            elif keyword == "properties" and isinstance(operand, dict):
-                rules[keyword] = {name: self._resolved(member, file, trail) for name, member in operand.items()}
-            elif keyword not in _OPERANDS or not _OPERANDS[keyword](operand):
-                raise SchemaError(f"{trail[-1]} has a rule that cannot be checked: {keyword} {operand!r}")
-        return rules
+        return {keyword: self._operand(keyword, operand, file, trail) for keyword, operand in rules.items()}
+
+    def _operand(self, keyword: str, operand: Any, file: str, trail: tuple[str, ...]) -> Any:
+        """A keyword's operand, with the schemas in it resolved."""
+        resolved = partial(self._resolved, file=file, trail=trail)
+        if not all(map(self._is_pattern, _patterns_in(keyword, operand))):
+            raise SchemaError(f"{trail[-1]} has a pattern that cannot be checked: {keyword} {operand!r}")
+        if keyword in _SCHEMA_LISTS and isinstance(operand, list) and operand:
+            return list(map(resolved, operand))
+        if keyword in _ONE_SCHEMA or keyword == "items":
+            return resolved(operand)
+        if keyword in _SCHEMA_MAPS and isinstance(operand, dict):
+            return {name: resolved(member) for name, member in operand.items()}
+        if keyword == "dependencies" and isinstance(operand, dict):
+            return {name: needs if _is_names(needs) else resolved(needs) for name, needs in operand.items()}
+        if keyword in _OPERANDS and _OPERANDS[keyword](operand):
+            return operand
+        raise SchemaError(f"{trail[-1]} has a rule that cannot be checked: {keyword} {operand!r}")
+
+
+def _patterns_in(keyword: str, operand: Any) -> list[str]:
+    if keyword == "pattern" and isinstance(operand, str):
+        return [operand]
+    return list(operand) if keyword == "patternProperties" and isinstance(operand, dict) else []

@@ -1,15 +1,17 @@
 """JSON Schema gates, keyword by keyword and from their files. All records are made up."""
 
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from plumbline.functions.json_values import read_members
+from plumbline.functions.json_values import canonical, read_members
+from plumbline.functions.string_formats import FORMATS, has_format
 from plumbline.operators.json_schema import validate_schemas
 from plumbline.plans.formats import schema_gate_validation
 from plumbline.sources.schema_files import SchemaError, SchemaFiles
-from tests.helpers import bag, frame, plan, rows
+from tests.helpers import bag, evaluate, frame, plan, rows
 from tests.world import AS_OF, fact
 
 # A schema for the member "v", and for JSON texts of that member the breaches, each as keyword and further path.
@@ -37,8 +39,36 @@ CASES = [
     ({"allOf": [{"minimum": 1}, {"minimum": 2, "type": "integer"}]}, {"0.5": "minimum type", "2": ""}),
     ({"not": {"type": "null"}}, {"null": "not", "0": ""}),
     ({"if": {"type": "string"}, "then": {"minLength": 1}, "else": False}, {'"a"': "", '""': "minLength", "1": "else"}),
+    ({"multipleOf": 0.01}, {"19.99": "", "-7e2": "", "0": "", "1.005": "multipleOf", "1e-30": "multipleOf", '"1"': ""}),
+    ({"multipleOf": 2}, {"9007199254740993": "multipleOf", "1e30": "", "4.0": "", "[3]": "", "true": ""}),
+    ({"pattern": r"^[$\d]\$?$"}, {'"1"': "", '"$$"': "", '"1\\n"': "pattern"}),
+    ({"format": "date"}, {'"2024-02-29"': "", '"2023-02-29"': "format", "20240229": "", "null": ""}),
+    ({"enum": [[1, None], 2]}, {"[1.0, null]": "", "2": "", "[1]": "enum", "[null, 1]": "enum", "null": "enum"}),
+    ({"const": {"a": []}}, {'{"a": []}': "", '{"a": {}}': "const", '{"a": [], "b": 1}': "const", "{}": "const"}),
+    ({"uniqueItems": True}, {'[1, "1", true, null, [1]]': "", "[1, 1.0]": "uniqueItems", "[]": "", '"aa"': ""}),
+    ({"uniqueItems": False, "additionalItems": False}, {"[1, 1]": ""}),
+    ({"items": [{"minimum": 1}, False]}, {"[1]": "", "[0, 0, 0]": "minimum/0 items/1"}),
+    ({"items": [True], "additionalItems": False}, {"[0]": "", "[0, null]": "additionalItems/1"}),
+    (
+        {"patternProperties": {"^a": {"minimum": 1}, "b$": False}, "additionalProperties": False},
+        {'{"a1": 1}': "", '{"ab": 0, "c": 1}': "minimum/ab patternProperties/ab additionalProperties/c", "1": ""},
+    ),
+    ({"propertyNames": {"maxLength": 1}}, {'{"1": 0, "": 0}': "", '{"12": 0}': "propertyNames/12", "[]": ""}),
+    ({"dependencies": {"a": ["b"]}}, {'{"a": 1, "b": null}': "", '{"b": 1}': "", '{"a": null}': "dependencies/b"}),
+    ({"dependencies": {"a": {"required": ["b"]}, "c": False}}, {'{"a": 1}': "required/b", '{"c": 1}': "dependencies"}),
 ]
 
+# For each format, texts that have it and texts that do not.
+FORMATTED = {
+    "date": (["2024-01-31"], ["2024-1-31", "2024-04-31", "2024-01-31\n"]),
+    "time": (["08:15:00Z", "23:59:60.5+00:00"], ["08:15:00", "24:00:00Z"]),
+    "date-time": (["2024-01-30t08:15:00z", "2024-01-30T08:15:00-08:00"], ["2024-13-30T08:15:00Z", "2024-01-30"]),
+    "hostname": (["Feeds.example", "a-1"], ["-a", "a-.example", "a..example", "a" * 64, "a." * 127 + "a"]),
+    "email": (["a.b+c@feeds.example", "a." * 50_000 + "a@example"], ["a..b@example", "a b@example", "a@", "@example"]),
+    "ipv4": (["192.0.2.255"], ["192.0.2.256", "192.0.2", "192.0.2.01"]),
+    "uri": (["https://photos.example/1%20a.jpg?w=2", "data:" + "a%20" * 50_000], ["/1.jpg", "a:b c", "a:%2"]),
+}
+
 
 def test_every_keyword(spark):
     data = [(case, f'{{"v": {text}}}', texts[text]) for case, (_, texts) in enumerate(CASES) for text in texts]
@@ -51,6 +81,34 @@ def test_every_keyword(spark):
         assert (row.text, found, row.gate) == (row.text, row.wanted, "only" if row.wanted else None)
 
 
+@pytest.mark.parametrize("name", FORMATS)
+def test_formats(spark, name):
+    good, bad = FORMATTED[name]
+    found = evaluate(spark, has_format(F.col("text"), name), "text string", [(text,) for text in [*good, *bad, None]])
+    assert found == [True] * len(good) + [False] * len(bad) + [None]
+
+
+def test_values_share_a_canonical_text_exactly_if_they_are_equal(spark):
+    chance = random.Random(1)
+    numbers = ["2", "2.0", "20e-1", "0", "-0.0", str(2**60), str(2**60 + 1)]
+    scalars = [*numbers, "null", "true", '"true"', '"2"', '"array"']
+
+    def made_up(depth):
+        shape, size = chance.choice("s[{" if depth else "s"), chance.randrange(3)
+        if shape == "[":
+            return f"[{', '.join(made_up(depth - 1) for _ in range(size))}]"
+        if shape == "{":
+            names = chance.sample(['"0"', '"a"', '"a/1/a"'], size)
+            return "{" + ", ".join(f"{name}: {made_up(depth - 1)}" for name in names) + "}"
+        return chance.choice(scalars)
+
+    texts = ['[{"a": [2], "b": 0}]', '[{"b": 0, "a": 1, "a": [2.0]}]', *{made_up(3) for _ in range(1_500)}]
+    records = frame(spark, "text string", [(f'{{"v": {text}}}',) for text in texts])
+    spelled = F.transform(F.map_values(read_members("text")), canonical)[0]
+    pairs = [(json.loads(text), spelling) for text, spelling in records.select("text", spelled).collect()]
+    assert all((one == other) == (ours == theirs) for one, ours in pairs for other, theirs in pairs)
+
+
 def schema_files(**files):
     return SchemaFiles({name: json.dumps(content) for name, content in files.items()}.get)
 
@@ -72,13 +130,18 @@ def test_references_lead_within_and_between_files():
         ({"$ref": "#anchor"}, "cannot resolve"),
         ({"items": {"$ref": "#"}}, "refers to itself"),
         ({"$ref": "#/definitions/a", "minimum": 1, "definitions": {"a": {}}}, "cannot be checked"),
-        ({"anyOf": [{"format": "email"}]}, "cannot be checked: format"),
+        ({"anyOf": [{"format": "idn-email"}]}, "cannot be checked: format"),
+        ({"multipleOf": 0}, "cannot be checked"),
+        ({"multipleOf": 1e-19}, "cannot be checked"),
+        ({"dependencies": {"a": {"$ref": "absent"}}}, "cannot resolve"),
+        ({"dependencies": {"a": [1]}}, "where a schema must be"),
+        ({"patternProperties": {"a": {"uniqueItems": 1}}}, "cannot be checked: uniqueItems"),
         ({"properties": {"a": {"minimun": 1}}}, "cannot be checked: minimun"),
         ({"minimum": "1"}, "cannot be checked"),
         ({"exclusiveMinimum": True}, "cannot be checked"),
         ({"type": "float"}, "cannot be checked"),
-        ({"enum": [[1]]}, "cannot be checked"),
-        ({"items": [{}]}, "where a schema must be"),
+        ({"enum": 1}, "cannot be checked"),
+        ({"items": [1]}, "where a schema must be"),
     ],
 )
 def test_what_cannot_be_checked_is_refused(schema, complaint):
@@ -127,3 +190,11 @@ def test_a_provider_may_have_gates_of_its_own(world, tmp_path):
     (tmp_path / "elm" / "basic.json").write_text('{"$ref": "lost.json"}')
     with pytest.raises(SchemaError, match="elm/lost.json"):
         world.run(schema_gate_validation, schema_dir=str(tmp_path))
+
+
+@pytest.mark.parametrize("text", ['{"not": {"pattern": "("}}', '{"patternProperties": {"[": true}}', '{"type": '])
+def test_a_broken_file_is_named_even_if_no_record_would_reach_it(world, tmp_path, text):
+    (tmp_path / "basic.json").write_text("false")
+    (tmp_path / "mark.json").write_text(text)
+    with pytest.raises(SchemaError, match="mark.json"):
+        world.run(schema_gate_validation, schema_dir=str(tmp_path))
