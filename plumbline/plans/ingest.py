@@ -26,7 +26,7 @@ from plumbline.sources.pages import is_decoded, with_disposition
 from plumbline.sources.portal import PORTAL_FIELDS, portal_records, portal_tallies
 from plumbline.sources.record_store import FILE_CONTENTS, FileLoads
 from plumbline.sources.schemas import MIRROR_PROPERTIES
-from plumbline.sources.tables import of_providers, parquet_tables, scan_documents, scan_provider_tables
+from plumbline.sources.tables import of_providers, scan_documents, scan_market_folders
 
 _RECORD = ["file_path", "record_no"]
 
@@ -205,7 +205,7 @@ def mirror_provider_load(
     """
     run = Run(spark, data_dir, options, "mirror_provider_load")
     catalog = run.table("providers").select("provider", "market_name")
-    rows = scan_provider_tables(catalog, parquet_tables(spark, markets_dir, MIRROR_PROPERTIES))
+    rows = scan_market_folders(catalog, markets_dir, MIRROR_PROPERTIES)
     loaded = (
         run.replace_chosen(run.path("mirror"), rows, by=["provider"])
         .groupBy("provider")

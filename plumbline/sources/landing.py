@@ -8,14 +8,13 @@ The folder's layout says what each file is::
 """
 
 from datetime import timedelta
-from urllib.parse import quote, urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.functions.parsing import read_as, read_whole
 from plumbline.functions.text import blank_to_null
-from plumbline.storage import join_path, literal_pattern, qualified
+from plumbline.storage import join_path, literal_pattern, prefix_pattern
 
 RAW_LISTING_FOLDERS = "raw/*/property"
 
@@ -49,8 +48,7 @@ def stream_landing_folder(
     A file is opened only if its ``payload`` is used and any test of its size holds. It must appear whole: upload it
     under a name that starts with ``_`` or ``.``, which Spark passes over, and then rename it.
     """
-    root_depth = urlparse(quote(qualified(spark, root), safe="/:")).path.rstrip("/").count("/")
-    path = F.regexp_replace("path", rf"\A[^:/]+:(//[^/]*)?(/[^/]+){{{root_depth}}}/", "")
+    path = F.regexp_replace("path", prefix_pattern(spark, root), "")
     parts = F.split(path, "/")
     channel, name = parts[0], F.element_at(parts, -1)
 

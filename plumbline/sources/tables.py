@@ -4,13 +4,14 @@ import posixpath
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
+from plumbline.operators.joins import lookup
 from plumbline.operators.sets import union_feeds
 from plumbline.sources.schemas import SCHEMAS, SERVING_LISTINGS
-from plumbline.storage import is_file, join_path
+from plumbline.storage import is_file, join_path, literal_pattern, matching_paths, prefix_pattern
 
 # A Parquet file or folder, or a DataFrame from any other source.
 Source = str | DataFrame
@@ -108,8 +109,8 @@ def scan_documents(spark: SparkSession, path: str, schema: str = SERVING_LISTING
 def scan_provider_tables(catalog: DataFrame, read: Callable[[str], DataFrame]) -> DataFrame:
     """Combine one table per catalogue row into a frame that carries ``provider``.
 
-    ``read`` turns a ``market_name`` into that market's table; see :func:`parquet_tables`. Tables are
-    combined by column name, and a column that one lacks is null.
+    ``read`` turns a ``market_name`` into that market's table. Tables are combined by column name, and a column
+    that one lacks is null. Each is a scan of its own, so for Parquet use :func:`scan_market_folders`.
     """
     markets = catalog.select("provider", "market_name").toLocalIterator()
     tables = [read(market).withColumn("provider", F.lit(provider)) for provider, market in markets]
@@ -121,7 +122,33 @@ def scan_provider_tables(catalog: DataFrame, read: Callable[[str], DataFrame]) -
     return tables[0]
 
 
-def parquet_tables(spark: SparkSession, root: str, schema: str) -> Callable[[str], DataFrame]:
-    """A reader of ``<root>/<market>`` with ``schema``, less its ``provider`` column."""
+def scan_market_folders(catalog: DataFrame, root: str, schema: str) -> DataFrame:
+    """:func:`scan_provider_tables` for the Parquet tables ``<root>/<market_name>``, read with ``schema``.
+
+    All plain tables share one scan, in which a row's market is read off its file's path, so the plan does not grow
+    with the catalogue. Only a table with partition folders takes a scan of its own, since Spark discovers those
+    under one root at a time. A market without a table fails the read.
+    """
+    spark, pattern = catalog.sparkSession, literal_pattern(root)
     declared = StructType([field for field in StructType.fromDDL(schema) if field.name != "provider"])
-    return lambda market: spark.read.schema(declared).parquet(join_path(root, market))
+
+    def read(*names: str) -> DataFrame:
+        return spark.read.schema(declared).parquet(*(join_path(pattern, literal_pattern(name)) for name in names))
+
+    owners = catalog.select("provider", "market_name")
+    markets = {market for (market,) in owners.select("market_name").toLocalIterator()}
+    if not markets:
+        raise ValueError("the catalogue names no provider to load")
+    partitioned = {folder.split("/")[-2] for folder in matching_paths(spark, join_path(pattern, "*", "*=*"))}
+    apart = {market for market in markets if market in partitioned or "/" in market}
+    tables = [scan_provider_tables(owners.where(F.col("market_name").isin(apart)), read)] if apart else []
+    if plain := sorted(markets - apart):
+        rows = read(*plain).withColumn("market_name", _name_under(spark, root))
+        tables.append(lookup(rows, owners, ["market_name"], "inner").drop("market_name"))
+    return union_feeds(tables)
+
+
+def _name_under(spark: SparkSession, root: str) -> Column:
+    """The entry of folder ``root`` that a row's file is, or lies in. Spark gives paths as URIs, where + is no space."""
+    name = F.regexp_extract("_metadata.file_path", prefix_pattern(spark, root) + "([^/]+)", 1)
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

@@ -9,6 +9,7 @@ from contextlib import closing
 from functools import cache
 from itertools import count
 from typing import Any
+from urllib.parse import quote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,6 +61,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toString()
 
 
+def prefix_pattern(spark: SparkSession, root: str) -> str:
+    """A regular expression for ``root`` and a slash at the start of a file's full path, however that is escaped."""
+    depth = urlparse(quote(qualified(spark, root), safe="/:")).path.rstrip("/").count("/")
+    return rf"\A[^:/]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/"
+
+
 def literal_pattern(path: str) -> str:
     """A glob pattern that matches just this path."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
