@@ -1,7 +1,8 @@
 """Byte-pair encoding and decoding of whole texts, with the ids of the ``tokenizers`` library.
 
 A span of text starts as a doubly linked list of its bytes. A priority queue holds the neighbours that
-can merge, lowest rank first and then leftmost, so a span of ``n`` bytes takes ``n log n`` steps however long it is.
+can merge, lowest rank first and then leftmost. A span goes through the queue in overlapping windows, so that an
+unbroken run of megabytes needs no queue of its own size. The ids do not depend on the windows.
 
 The library only normalizes texts and cuts them into spans, because its Unicode tables define those steps.
 """
@@ -31,14 +32,39 @@ _BYTE_OF_SYMBOL = {chr(symbol): byte for byte, symbol in enumerate(BYTE_SYMBOLS)
 
 
 class MergeTable:
-    """The ranked ``merges`` of a ``vocabulary``, applied to lists of ids."""
+    """The ranked ``merges`` of a ``vocabulary``, applied to lists of ids, a ``window`` of them at a time."""
 
-    def __init__(self, vocabulary: Mapping[str, int], merges: Sequence[Sequence[str]]) -> None:
+    def __init__(self, vocabulary: Mapping[str, int], merges: Sequence[Sequence[str]], window: int = 1024) -> None:
+        self._window = window
         self._ranks = {(vocabulary[left], vocabulary[right]): rank for rank, (left, right) in enumerate(merges)}
         self._products = [vocabulary[left + right] for left, right in merges]
 
     def apply(self, ids: Sequence[int]) -> list[int]:
-        """Merge neighbours until none can be.
+        """Merge neighbours until none can be."""
+        symbols = self._merge(ids[: self._window])
+        while len(symbols) < len(ids):
+            self._merge_next_window(symbols, ids)
+        return [symbol for symbol in symbols if symbol is not None]
+
+    def _merge_next_window(self, symbols: list[int | None], ids: Sequence[int]) -> None:
+        """Extend the merged ``symbols`` of a prefix of ``ids``, merging its last few again with what follows.
+
+        Symbols are the encoding of their text exactly if every two neighbours, merged by themselves, stay those
+        two. So if the first symbol comes out as it was, all before it stand; otherwise the overlap is doubled.
+        """
+        overlap = self._window // 32 + 1
+        while True:
+            start = max(len(symbols) - overlap, 0)
+            while symbols[start] is None:
+                start -= 1
+            merged = self._merge(ids[start : len(symbols) + self._window])
+            if start == 0 or merged[0] == symbols[start]:
+                symbols[start:] = merged
+                return
+            overlap *= 2
+
+    def _merge(self, ids: Sequence[int]) -> list[int | None]:
+        """Each merged symbol at the place of its first id, and None at the places that it has absorbed.
 
         ``due`` holds the rank of the pair that now starts at each place. An entry in the queue that
         disagrees with it is stale, since one of its symbols has merged otherwise, and is skipped.
@@ -66,7 +92,7 @@ class MergeTable:
                 due[before] = rank = rank_of((symbols[before], product))
                 if rank is not None:
                     heappush(queue, (rank, before))
-        return [symbol for symbol in symbols if symbol is not None]
+        return symbols
 
 
 class BytePairEncoder:

@@ -3,6 +3,7 @@
 import hashlib
 import json
 import random
+import tracemalloc
 from itertools import pairwise
 from pathlib import Path
 
@@ -24,8 +25,9 @@ def merge_by_rescanning(symbols: list[str], merges: list[tuple[str, str]]) -> li
     return symbols
 
 
+@pytest.mark.parametrize("window", [1, 5, 1024])
 @pytest.mark.parametrize("seed", range(20))
-def test_the_queue_merges_as_a_rescan_after_every_step_would(seed):
+def test_the_queue_merges_as_a_rescan_after_every_step_would(seed, window):
     chance, pieces, merges = random.Random(seed), ["a", "b"], []
     while len(merges) < 14:
         pair = tuple(chance.choices(pieces[:7], k=2))
@@ -33,13 +35,31 @@ def test_the_queue_merges_as_a_rescan_after_every_step_would(seed):
             merges.append(pair)
             pieces = list(dict.fromkeys([*pieces, "".join(pair)]))
     chance.shuffle(merges)
-    table = MergeTable({piece: number for number, piece in enumerate(pieces)}, merges)
+    table = MergeTable({piece: number for number, piece in enumerate(pieces)}, merges, window)
     for length in range(40):
         word = chance.choices("ab", k=length)
         merged = table.apply([pieces.index(letter) for letter in word])
         assert [pieces[number] for number in merged] == merge_by_rescanning(word, merges)
 
 
+def test_the_last_letter_can_change_the_merges_of_every_earlier_window():
+    letters = list("abcdefghijklmnopqrstuvwxy")
+    merges = list(pairwise(letters))[::-1]
+    pieces = [*letters, *map("".join, merges)]
+    table = MergeTable({piece: number for number, piece in enumerate(pieces)}, merges, window=4)
+    assert [pieces[number] for number in table.apply(range(len(letters)))] == merge_by_rescanning(letters, merges)
+
+
+def test_a_long_span_takes_little_more_memory_than_its_ids():
+    table, ids = MergeTable({"a": 0, "aa": 1}, [("a", "a")]), [0] * 50_001
+    tracemalloc.start()
+    merged = table.apply(ids)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert merged == [1] * 25_000 + [0]
+    assert peak < 24 * len(ids)
+
+
 @pytest.mark.parametrize("name", [WORDS, BYTES])
 def test_ids_and_decoded_texts_are_the_librarys(spark, name):
     # Made-up strings of arbitrary characters, one very long text, and unbroken words of many thousand bytes.
