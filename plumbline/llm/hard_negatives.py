@@ -32,6 +32,9 @@ _SCORES_AT_ONCE = 1 << 17
 # Blocks are made smaller than they may be so that every task has one, but not smaller than this.
 _LEAST_BLOCK_ROWS = 512
 
+# What a block may hold. Every vector is shuffled once per block that it faces, so blocks are as large as is safe.
+_BLOCK_COMPONENTS, _MOST_BLOCK_ROWS = 1 << 22, 1 << 16
+
 
 @dataclass(frozen=True)
 class _Miner:
@@ -63,7 +66,7 @@ class _Miner:
         found = []
         for strip, scores in _score_strips(anchors, rows):
             scores[anchor_labels[strip, None] == row_labels] = _RULED_OUT
-            pairs = np.flatnonzero(np.isin(owners, strip))
+            pairs = np.concatenate([np.arange(offsets[anchor], offsets[anchor + 1]) for anchor in strip])
             by_pair = scores[strip.searchsorted(owners[pairs])]
             by_pair[by_pair > highest[pairs, None]] = _RULED_OUT
             found += _best(by_pair, pairs, self.negatives)
@@ -135,7 +138,7 @@ def mine_hard_negatives(
     negatives: int = 3,
     band_percent: tuple[int, int] = (50, 95),
     scale: float = 256,
-    block_rows: int = 8192,
+    block_rows: int | None = None,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     label_col: str = "label",
@@ -153,17 +156,22 @@ def mine_hard_negatives(
     counts as continued with zeros. An id takes part once, however often it is repeated, with its least label
     and then vector. Vectors too long for exact 64-bit scores fail the job.
 
-    The work is anchors times rows, in tiles of about ``block_rows`` of each at most.
+    The work is anchors times rows, in tiles of about ``block_rows`` of each at most. By default that is
+    :func:`rows_per_block` of the vectors' mean length, so that a task's memory does not grow with their dimensions.
     """
-    if min(positives, negatives, block_rows) < 1 or not 0 <= band_percent[0] <= band_percent[1] <= 100:
+    counts = (count for count in (positives, negatives, block_rows) if count is not None)
+    if min(counts) < 1 or not 0 <= band_percent[0] <= band_percent[1] <= 100:
         raise ValueError("counts must be positive, and band_percent must be two ascending numbers from 0 to 100")
     supply_package(vectors.sparkSession)
     miner, scratch = _Miner(positives, negatives, band_percent), Scratch(vectors.sparkSession, "hard-negatives")
     named = vectors.select(id_col, label_col, F.col(vector_col).cast("array<double>"), holds(is_anchor))
     rows = scratch.materialize(_quantized(named.toDF("id", "label", "vector", "is_anchor"), scale))
-    anchors = scratch.materialize(_anchors_with_positives(rows, miner, block_rows, scratch))
+    n_rows, dimensions = rows.agg(F.count("*"), F.avg(F.size("vector"))).first()
+    block_rows = block_rows or rows_per_block(dimensions or 0)
+    task_rows = min(max(math.ceil(n_rows / shuffle_tasks(rows)), _LEAST_BLOCK_ROWS), block_rows)
+    anchors = scratch.materialize(_anchors_with_positives(rows, miner, block_rows, task_rows, scratch))
 
-    n_rows, anchor_blocks = rows.count(), math.ceil(anchors.count() / block_rows)
+    anchor_blocks = math.ceil(anchors.count() / block_rows)
     for_every_task = min(shuffle_tasks(rows) / max(anchor_blocks, 1), n_rows / _LEAST_BLOCK_ROWS)
     row_blocks = math.ceil(max(n_rows / block_rows, for_every_task))
     grid = {"anchor_blocks": F.lit(anchor_blocks), "row_blocks": F.lit(row_blocks)}
@@ -174,6 +182,11 @@ def mine_hard_negatives(
     return ranked.select(*pair, "rank", "negative_id", "positive_score", "negative_score")
 
 
+def rows_per_block(dimensions: float) -> int:
+    """How many vectors of a length one block may hold."""
+    return min(math.ceil(_BLOCK_COMPONENTS / max(dimensions, 1)), _MOST_BLOCK_ROWS)
+
+
 def _quantized(rows: DataFrame, scale: float) -> DataFrame:
     """The rows that take part, one per id, with integer vectors."""
 
@@ -187,10 +200,12 @@ def _quantized(rows: DataFrame, scale: float) -> DataFrame:
     return first_per_key(whole, ["id"], ["label", "vector", F.desc("is_anchor")])
 
 
-def _anchors_with_positives(rows: DataFrame, miner: _Miner, block_rows: int, scratch: Scratch) -> DataFrame:
+def _anchors_with_positives(
+    rows: DataFrame, miner: _Miner, block_anchors: int, block_rows: int, scratch: Scratch
+) -> DataFrame:
     """The anchors that have positives, with ``positive_ids`` and ``positive_scores``. Each label has its own tiles."""
     grids = rows.groupBy("label").agg(
-        F.ceil(F.count_if("is_anchor") / block_rows).alias("anchor_blocks"),
+        F.ceil(F.count_if("is_anchor") / block_anchors).alias("anchor_blocks"),
         F.ceil(F.count("*") / block_rows).alias("row_blocks"),
     )
     sought = scratch.materialize(grids.where(F.col("anchor_blocks") > 0))

@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from plumbline.llm.hard_negatives import mine_hard_negatives
+from plumbline.llm.hard_negatives import mine_hard_negatives, rows_per_block
 from plumbline.llm.packed_products import PackedCandidates, greatest_length
-from tests.helpers import AT_SCALE, bag, frame, plan, rows, settings
+from tests.helpers import AT_SCALE, bag, frame, plan, rows, settings, shuffled_rows
 from tests.llm.corpus import with_clutter
 
 VECTORS = "vec_id long, embedding array<double>, label int"
@@ -59,6 +59,18 @@ def test_triples_match_brute_force_despite_ties_and_a_large_label(spark, session
         assert not any(step in plan(mined) for step in ("Cartesian", "NestedLoop", "Broadcast"))
 
 
+def test_blocks_of_long_vectors_hold_no_more_components_than_those_of_short_ones():
+    assert len({dimensions * rows_per_block(dimensions) for dimensions in (64, 1024, 16_384)}) == 1
+    assert (rows_per_block(0), rows_per_block(10**9)) == (rows_per_block(64), 1)
+
+
+def test_short_vectors_are_shuffled_once_for_many_thousand_anchors(spark):
+    vectors = spark.range(9_000).selectExpr("id AS vec_id", "array(1 + id % 97) AS embedding", "id % 50 AS label")
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        mined = mine_hard_negatives(vectors, F.lit(True), positives=1, negatives=1)
+        assert shuffled_rows(mined, "vector") == 9_000
+
+
 def test_the_band_includes_both_ends(spark):
     data = [(0, [1.0], 1), (1, [100.0], 1), *((score, [float(score)], 2) for score in (49, 50, 95, 96))]
     mined = mine_hard_negatives(frame(spark, VECTORS, data), F.expr(FIRST), scale=1)
