@@ -187,6 +187,7 @@ def embedding_groups(
     repeated row counts as a copy. Different vectors under one id each have their own links, and share a component.
 
     The direction that vectors have in common is estimated from up to ``sample_rows``, and hashing ignores it.
+    The same sample shows whether they form clusters, which longer hash keys then split.
 
     Copies cost nothing. ``m`` different vectors that are all close to each other take ``m * m`` steps, as
     their links must be counted, but spread over tiles of ``block_rows`` by ``block_rows``.

@@ -6,11 +6,16 @@ contain their common *axis*, and see only what is left of a vector beside it, wh
 The rests of two vectors at angle ``a`` are at most ``asin(sin(a) / r)`` apart, ``r`` being the greater radius.
 Each vector joins as many tables as that angle takes at its own radius, so a pair shares at least those that it
 needs. Vectors so near the axis that they would need too many form the *core*, which is one bucket of its own.
+
+Vectors that gather in several clusters still crowd some buckets. Extra hyperplanes part them at the price of more
+tables, so their number is fitted too, from the angles within a sample. The longer keys are folded into as many
+buckets as before, since very many small ones would cost more than they save.
 """
 
 import math
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +23,11 @@ import numpy as np
 # A vector's key in table 0, which is the core's, if it is not in the core.
 NO_BUCKET = -1
 
+_MOST_EXTRA_BITS = 24
+
+# How crowded a sampled vector's buckets are is estimated from its angles to so many others.
+_WITNESSES = 512
+
 
 class Hashing(NamedTuple):
     """So many hash ``tables``, each with a key of so many hyperplane ``bits``."""
@@ -38,6 +48,15 @@ def _tables_for(angles: np.ndarray, bits: int, miss_rate: float) -> np.ndarray:
     return np.ceil(math.log(miss_rate) / np.log(parted)).astype(np.int64)
 
 
+def _same_side_chances(rests: np.ndarray) -> np.ndarray:
+    """For each vector and each of some evenly spaced witnesses other than itself, the chance that a bit agrees."""
+    directions = rests / np.maximum(np.linalg.norm(rests, axis=1, keepdims=True), 1e-12)
+    witnesses = np.arange(0, len(rests), math.ceil(len(rests) / _WITNESSES))
+    chances = 1 - np.arccos(np.clip(directions @ directions[witnesses].T, -1, 1)) / math.pi
+    chances[witnesses, np.arange(len(witnesses))] = 0
+    return chances
+
+
 @dataclass(frozen=True)
 class Hyperplanes:
     """The hash tables for pairs at cosine ``threshold``, with the unit axis, if any, of each length of vector."""
@@ -48,22 +67,41 @@ class Hyperplanes:
     seed: int
     axes: Mapping[int, np.ndarray] = field(default_factory=dict)
     core_radius: float = 1.0
+    extra_bits: int = 0
 
     def fitted(self, samples: Iterable[np.ndarray], n_blocks: float) -> "Hyperplanes":
         """With the axes of some ``samples`` of unit vectors, one to a length, from a table of so many blocks.
 
-        The core is made as wide as is cheapest: a vector is shuffled once per table, and in the core once per block
-        of that. The sample decides only this cost, never the chance of a miss.
+        Keys are made as long, and the core as wide, as is cheapest: a vector is shuffled once per block of each
+        bucket that it joins. The sample decides only this cost, never the chance of a miss.
         """
         samples = list(samples)
+        if not samples:
+            return self
         sums = [units.sum(axis=0) for units in samples]
         leaning = replace(self, axes={len(each): each / np.linalg.norm(each) for each in sums if each @ each > 1e-9})
-        radii = np.sort(np.concatenate([[1.0], *(leaning._rests(units)[1] for units in samples)]))
-        radii_beyond = radii > math.sqrt(1 - self.threshold**2)
-        tables, inner = leaning._tables_at(radii), np.arange(len(radii))
-        joined = (inner * tables + tables[::-1].cumsum()[::-1]) / len(radii)
-        costs = np.where(radii_beyond, joined + n_blocks * (inner / len(radii)) ** 2, np.inf)
-        return replace(leaning, core_radius=float(radii[costs.argmin()]))
+        rests, radii = zip(*map(leaning._rests, samples), strict=True)
+        radii, sides = np.concatenate(radii), list(map(_same_side_chances, rests))
+        plans, together = [], [chances**self.bits for chances in sides]
+        for extra_bits in range(_MOST_EXTRA_BITS + 1):
+            shares = np.concatenate([chances.mean(axis=1) * len(chances) for chances in together]) / len(radii)
+            folded_in = (1 - 0.5**extra_bits) * 0.5**self.bits
+            # A bucket's last block is half empty on average.
+            blocks = np.maximum(n_blocks * (shares + folded_in) + 0.5, 1)
+            plans.append(replace(leaning, extra_bits=extra_bits)._with_cheapest_core(radii, blocks, n_blocks))
+            together = list(map(np.multiply, together, sides))
+        return min(plans, key=itemgetter(0))[1]
+
+    def _with_cheapest_core(
+        self, radii: np.ndarray, blocks: np.ndarray, n_blocks: float
+    ) -> tuple[float, "Hyperplanes"]:
+        """The shuffled rows per vector and the best core, for vectors whose buckets fill so many ``blocks``."""
+        order = np.argsort(radii)
+        radii, blocks = np.append(radii[order], 1.0), np.append(blocks[order], 1.0)
+        tables, inner = self._tables_at(radii), np.arange(len(radii)) / len(radii)
+        joined = ((blocks.cumsum() - blocks) * tables + (blocks * tables)[::-1].cumsum()[::-1]) / len(radii)
+        costs = np.where(radii > math.sqrt(1 - self.threshold**2), joined + n_blocks * inner**2, np.inf)
+        return costs.min(), replace(self, core_radius=float(radii[costs.argmin()]))
 
     def buckets(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The keys of all vectors in turn, in the core's table and the others that they join, and their numbers."""
@@ -73,8 +111,9 @@ class Hyperplanes:
         keys[firsts] = np.where(radii < self.core_radius, 0, NO_BUCKET)
         chance = np.random.default_rng([self.seed, units.shape[1], self.bits])
         for table in range(1, counts.max()):
-            planes, members = chance.standard_normal((units.shape[1], self.bits)), counts > table
-            keys[firsts[members] + table] = (rests[members] @ planes > 0) @ (1 << np.arange(self.bits))
+            planes, members = chance.standard_normal((units.shape[1], self.bits + self.extra_bits)), counts > table
+            weights = np.append(1 << np.arange(self.bits), chance.integers(1, 1 << self.bits, self.extra_bits))
+            keys[firsts[members] + table] = (rests[members] @ planes > 0) @ weights % (1 << self.bits)
         return keys, counts
 
     def _rests(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -84,4 +123,5 @@ class Hyperplanes:
 
     def _tables_at(self, radii: np.ndarray) -> np.ndarray:
         sine = math.sqrt(1 - self.threshold**2)
-        return _tables_for(np.arctan2(sine, np.sqrt(np.maximum(radii**2 - sine**2, 0))), self.bits, self.miss_rate)
+        angles = np.arctan2(sine, np.sqrt(np.maximum(radii**2 - sine**2, 0)))
+        return _tables_for(angles, self.bits + self.extra_bits, self.miss_rate)

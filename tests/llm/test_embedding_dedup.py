@@ -1,5 +1,7 @@
 """Binary codes against their theory, and groups of vectors against brute force."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -95,6 +97,37 @@ def test_vectors_with_a_common_direction_match_brute_force(spark):
     assert rows(groups) == brute_force(matrix)
 
 
+def clustered(count: int, chance: np.random.Generator) -> np.ndarray:
+    """Unit vectors in four clusters, within each of which the cosine is about 0.7."""
+    return at_cosine(np.eye(64)[chance.integers(4, size=count)], np.sqrt(0.7), chance)
+
+
+def test_longer_keys_split_clusters_and_keep_the_miss_rate():
+    def tile_rows(planes):
+        tables = keys_by_table(planes, units, 400).T
+        sizes = np.concatenate([np.unique(keys[keys != NO_BUCKET], return_counts=True)[1] for keys in tables])
+        return (sizes * np.ceil(sizes / 4)).sum()
+
+    chance = np.random.default_rng(7)
+    units = clustered(10_000, chance)
+    even = Hyperplanes(plan_hashing(len(units), 0.95, 0.01, 4).bits, 0.95, 0.01, 0)
+    fitted = even.fitted([units[:2048]], len(units) / 4)
+    others = (0, fitted.extra_bits - 3, fitted.extra_bits + 3)
+    plain, shorter, longer = (tile_rows(replace(fitted, extra_bits=extra_bits)) for extra_bits in others)
+    assert tile_rows(fitted) < min(0.6 * plain, shorter, longer)
+    ours, theirs = (keys_by_table(fitted, each, 400) for each in (units, at_cosine(units, 0.95, chance)))
+    assert ((ours == theirs) & (ours != NO_BUCKET)).any(axis=1).mean() >= 0.985
+    assert ours.max() < 2**even.bits
+
+
+def test_clustered_vectors_match_brute_force(spark):
+    chance = np.random.default_rng(8)
+    spread = clustered(400, chance)
+    matrix = np.vstack([spread, at_cosine(spread[:100], 0.951, chance)])
+    groups = embedding_groups(frame(spark, VECTORS, list(enumerate(matrix.tolist()))), block_rows=64)
+    assert rows(groups) == brute_force(matrix)
+
+
 def test_different_vectors_under_one_id_have_their_own_links_and_one_component(spark):
     given = [(1, [1.0, 0.0]), (5, [1.0, 0.1]), (5, [0.0, 1.0]), (5, [1.0, 2.0, 3.0]), (9, [0.1, 1.0])]
     assert rows(embedding_groups(frame(spark, VECTORS, given))) == bag(
